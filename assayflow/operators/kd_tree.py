@@ -1,0 +1,72 @@
+"""Cutting a space into boxes that hold about equally many points."""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+
+def length(offsets: np.ndarray, power: int) -> np.ndarray:
+    """The Manhattan (1) or Euclidean (2) length of each row.
+
+    Terms are added in a fixed order, so equal offsets tie exactly and a box is never further away
+    than a point inside it.
+    """
+    summed = np.zeros(len(offsets))
+    for column in offsets.T:
+        summed += np.abs(column) if power == 1 else column * column
+    return summed if power == 1 else np.sqrt(summed)
+
+
+class KdTree(NamedTuple):
+    """Nodes as arrays. Values up to `cut` on `axis` go to child `left`, the rest to `left` + 1.
+
+    The leaves have no child (-1), and their boxes from `low` to `high` cover the whole space.
+    """
+
+    axis: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def over(cls, points: np.ndarray, leaf_size: int) -> "KdTree":
+        """Halve the points along their widest axis until a box has few of them, or only copies of one."""
+        everywhere = np.full(points.shape[1], np.inf)
+        boxes, splits = [(points, -everywhere, everywhere)], []
+        for at, (inside, low, high) in enumerate(boxes):
+            boxes[at] = (None, low, high)
+            spread = (inside - inside[0]).var(axis=0) if len(inside) > leaf_size else np.zeros(1)
+            if not spread.any():
+                splits.append((0, 0.0, -1))
+                continue
+            axis = spread.argmax()
+            values = inside[:, axis]
+            cut = min(np.median(values), values[values < values.max()].max())
+            on_axis = np.arange(len(low)) == axis
+            splits.append((axis, cut, len(boxes)))
+            boxes.append((inside[values <= cut], low, np.where(on_axis, cut, high)))
+            boxes.append((inside[values > cut], np.where(on_axis, cut, low), high))
+        _, lows, highs = zip(*boxes)
+        return cls(*map(np.array, zip(*splits)), np.array(lows), np.array(highs))
+
+    def leaf_of(self, points: np.ndarray) -> np.ndarray:
+        """The leaf whose box holds each point."""
+        node = np.zeros(len(points), np.int64)
+        while len(rows := np.flatnonzero(self.left[node] >= 0)):
+            at = node[rows]
+            node[rows] = self.left[at] + (points[rows, self.axis[at]] > self.cut[at])
+        return node
+
+    def leaves_within(self, points: np.ndarray, radius: np.ndarray, power: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the points that have its box within their radius, which may shrink meanwhile."""
+        pending = [(0, np.arange(len(points)))]
+        while pending:
+            node, rows = pending.pop()
+            near = points[rows]
+            rows = rows[length(near - np.clip(near, self.low[node], self.high[node]), power) <= radius[rows]]
+            if len(rows) and self.left[node] < 0:
+                yield node, rows
+            elif len(rows):
+                pending += [(self.left[node], rows), (self.left[node] + 1, rows)]
