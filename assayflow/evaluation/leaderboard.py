@@ -17,7 +17,9 @@ def leaderboard(
     The score is R-squared for `regression_tasks` and accuracy for the others. Scores that agree to nine
     decimals tie and go by run id; runs without a score come last. Logs are reduced before the join.
     """
-    fits = regression_metrics(regression_scores, ["run_id"]).selectExpr("run_id", "true AS is_regression", "n", "r2 AS score")
+    fits = regression_metrics(regression_scores, ["run_id"]).selectExpr(
+        "run_id", "true AS is_regression", "n", "r2 AS score"
+    )
     hits = outcome_counts(classifier_scores, ["run_id"]).selectExpr("run_id", "false", "tp + fn + fp + tn", "accuracy")
     best_first = Window.partitionBy("task").orderBy(F.round("score", 9).desc_nulls_last(), "run_id")
     return (

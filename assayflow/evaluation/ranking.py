@@ -58,7 +58,8 @@ def coarse_thresholds(scores: DataFrame, by: Sequence[str] = (), bits: int = COA
     # A binary search, unrolled so that it stays in generated code: `passed` cuts are below the row.
     located = located.withColumn("passed", F.lit(0))
     for stride in (parts >> halvings for halvings in range(1, bits + 1)):
-        located = located.withColumn("passed", F.expr(f"passed + if(cuts[passed + {stride - 1}] < probability, {stride}, 0)"))
+        step = f"if(cuts[passed + {stride - 1}] < probability, {stride}, 0)"
+        located = located.withColumn("passed", F.expr(f"passed + {step}"))
     counts = (
         located.groupBy(*by, "passed", F.expr("get(cuts, passed) <=> probability AS on_cut"))
         .agg(F.min("probability").alias("threshold"), *map(F.expr, _CLASS_COUNTS))
@@ -79,7 +80,8 @@ def coarse_thresholds(scores: DataFrame, by: Sequence[str] = (), bits: int = COA
 
 def _with_origin(thresholds: DataFrame) -> DataFrame:
     """Add each group's point above all probabilities: a null threshold that selects no row."""
-    doubled = thresholds.withColumn("is_origin", F.expr(f"explode(if({_IS_HIGHEST}, array(true, false), array(false)))"))
+    copies = F.expr(f"if({_IS_HIGHEST}, array(true, false), array(false))")
+    doubled = thresholds.withColumn("is_origin", F.explode(copies))
     origin = {"threshold": "NULL", "tp": "0L", "fp": "0L"}
     return doubled.withColumns({name: F.expr(f"if(is_origin, {value}, {name})") for name, value in origin.items()})
 

@@ -10,13 +10,22 @@ from assayflow.operators.cleaning import drop_incomplete
 from assayflow.operators.joins import attach_summary
 
 _MSE = "avg(residual * residual)"
+
+# A one-pass variance loses digits to a large common offset, so a multiple of 1,024 that the whole group
+# shares comes off first. Every group narrower than 512 shares one on at least one of two staggered grids.
+_VARIANCE = """CASE
+    WHEN rint(min(actual) / 1024) = rint(max(actual) / 1024) THEN var_pop(actual - 1024 * rint(actual / 1024))
+    WHEN rint(min(actual) / 1024 + 0.5D) = rint(max(actual) / 1024 + 0.5D)
+        THEN var_pop(actual - 1024 * rint(actual / 1024 + 0.5D))
+    ELSE var_pop(actual) END"""
+
 _METRICS = (
     "count(*) AS n",
     "avg(abs(residual)) AS mae",
     f"{_MSE} AS mse",
     f"sqrt({_MSE}) AS rmse",
     f"""CASE WHEN count(*) < 2 THEN NULL WHEN min(actual) = max(actual) THEN double({_MSE} = 0)
-             ELSE 1 - try_divide({_MSE}, var_pop(actual)) END AS r2""",
+             ELSE 1 - try_divide({_MSE}, {_VARIANCE}) END AS r2""",
 )
 
 

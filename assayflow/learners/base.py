@@ -5,20 +5,20 @@ as one fold's prepared components, and `x` is a row's array of inputs in that vi
 fit: a setting, on the first `width` inputs of a view.
 """
 
+import copy
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from assayflow.functions import numeric
 from assayflow.functions.columns import LABEL, ROW_ID, quoted
 from assayflow.functions.matrices import split_by, to_matrix, to_vector
-from assayflow.operators.batches import aggregate_batches, merge_by_key
+from assayflow.operators.batches import aggregate_batches, map_batches, merge_by_key
 from assayflow.operators.moments import Moments
 
 EXAMPLES = f"view int, {ROW_ID} bigint, {LABEL} double, x array<double>"
@@ -33,10 +33,24 @@ class Trial(NamedTuple):
     width: int
     setting: Setting
 
+    @property
+    def inputs(self) -> tuple[int, int]:
+        """What trials must have in common to read the same matrix."""
+        return self.view, self.width
+
 
 class Predictor(ABC):
     """The fitted models of some trials."""
 
+    def __init__(self, trials: Sequence[Trial]):
+        self.trials = list(trials)
+
+    def of_trials(self, trials: Iterable[Trial]) -> Self:
+        """The same models, predicting only for the given trials."""
+        wanted, narrowed = {trial.id for trial in trials}, copy.copy(self)
+        narrowed.trials = [trial for trial in self.trials if trial.id in wanted]
+        return narrowed
+
     @abstractmethod
     def predict(self, examples: DataFrame) -> DataFrame:
         """(trial, row_id, label, prediction) for the examples of each trial's view.
@@ -82,7 +96,8 @@ def trials_of(inputs: Sequence[str], settings: Iterable[Setting]) -> list[Trial]
 
 def of_views(examples: DataFrame, trials: Iterable[Trial]) -> DataFrame:
     """The examples that the trials read."""
-    return examples.where(F.col("view").isin(sorted({trial.view for trial in trials})))
+    views = ", ".join(map(str, sorted({trial.view for trial in trials})))
+    return examples.where(f"view IN ({views})" if views else "false")
 
 
 def view_moments(examples: DataFrame, trials: Sequence[Trial]) -> dict[int, Moments]:
@@ -100,9 +115,6 @@ def view_moments(examples: DataFrame, trials: Sequence[Trial]) -> dict[int, Mome
 class BatchPredictor(Predictor):
     """Models that are small enough to send to every task, where they score Arrow batches."""
 
-    def __init__(self, trials: Sequence[Trial]):
-        self.trials = list(trials)
-
     @abstractmethod
     def score(self, x: np.ndarray, trials: Sequence[Trial]) -> Iterable[np.ndarray]:
         """The predictions of trials that share a view and a width, for a matrix of their inputs."""
@@ -110,13 +122,12 @@ class BatchPredictor(Predictor):
     def predict(self, examples: DataFrame) -> DataFrame:
         by_view = grouped(self.trials, lambda trial: trial.view)
 
-        def predict_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for view, rows in split_by(batch, "view"):
-                    x = to_matrix(rows["x"])
-                    for width, trials in grouped(by_view[view], lambda trial: trial.width).items():
-                        for trial, prediction in zip(trials, self.score(x[:, :width], trials)):
-                            columns = [np.full(len(x), trial.id, np.int32), rows[ROW_ID], rows[LABEL], prediction]
-                            yield pa.record_batch(columns, names=["trial", ROW_ID, LABEL, "prediction"])
+        def predict_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for view, rows in split_by(batch, "view"):
+                x = to_matrix(rows["x"])
+                for width, trials in grouped(by_view[view], lambda trial: trial.width).items():
+                    for trial, prediction in zip(trials, self.score(x[:, :width], trials)):
+                        columns = [np.full(len(x), trial.id, np.int32), rows[ROW_ID], rows[LABEL], prediction]
+                        yield pa.record_batch(columns, names=["trial", ROW_ID, LABEL, "prediction"])
 
-        return of_views(examples, self.trials).mapInArrow(predict_partition, PREDICTIONS)
+        return map_batches(of_views(examples, self.trials), predict_batch, PREDICTIONS)

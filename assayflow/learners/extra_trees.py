@@ -6,7 +6,7 @@ Rows find their nodes from the root in each scan, so no per-row state has to be
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,51 +16,14 @@ from pyspark.sql import functions as F
 
 from assayflow.functions.columns import LABEL
 from assayflow.functions.matrices import split_by, to_matrix, to_vector
-from assayflow.learners.base import BatchPredictor, Learner, Trial, grouped, of_views
-from assayflow.learners.mllib import MOST_LEAVES
+from assayflow.learners.base import Learner, Trial, grouped, of_views
+from assayflow.learners.forest import Forest, ForestPredictor, Splits, largest_setting, smallest_node
+from assayflow.operators.batches import map_batches
 from assayflow.operators.splits import SEED
-from assayflow.runtime import cached, partitions_for
+from assayflow.runtime import cached, checkpointed, partitions_for
 
 NODES_PER_SCAN = 2**17
-VIEWS_PER_BATCH = 5
-# How many (row, tree) pairs a task holds at a time.
-PAIRS_PER_CHUNK = 2**15
-
-
-class Forest(NamedTuple):
-    """The trees of several views as node arrays. Values up to `cut` go to `left`, the rest to `left` + 1."""
-
-    roots: dict[int, np.ndarray]
-    feature: np.ndarray
-    cut: np.ndarray
-    left: np.ndarray
-
-    def descend(self, x: np.ndarray, roots: np.ndarray, depth: float = math.inf) -> Iterator[tuple[np.ndarray, ...]]:
-        """For a few trees at a time, every (row, node) at which a row ends within `depth` steps."""
-        for chunk in np.array_split(roots, min(len(roots), math.ceil(len(x) * len(roots) / PAIRS_PER_CHUNK))):
-            row, node = np.tile(np.arange(len(x)), len(chunk)), chunk.repeat(len(x))
-            moving, steps = np.arange(len(row)), 0
-            while steps < depth and len(moving := moving[self.left[node[moving]] >= 0]):
-                at = node[moving]
-                node[moving] = self.left[at] + (x[row[moving], self.feature[at]] > self.cut[at])
-                steps += 1
-            yield row, node
-
-
-class ExtraTreesPredictor(BatchPredictor):
-    """By width, a forest and each node's class-1 share. A trial reads its first trees, down to its depth."""
-
-    def __init__(self, trials: Sequence[Trial], forests: Mapping[int, tuple[Forest, np.ndarray]]):
-        super().__init__(trials)
-        self.forests = forests
-
-    def score(self, x: np.ndarray, trials: Sequence[Trial]) -> Iterable[np.ndarray]:
-        for _, view, width, setting in trials:
-            forest, shares = self.forests[width]
-            summed = np.zeros(len(x))
-            for row, node in forest.descend(x, forest.roots[view][: setting["trees"]], setting["depth"] or math.inf):
-                np.add.at(summed, row, shares[node])
-            yield summed / setting["trees"]
+VIEWS_PER_BATCH = 6
 
 
 class ExtraTrees(Learner):
@@ -75,55 +38,68 @@ class ExtraTrees(Learner):
         views = {view: at for at, view in enumerate(dict.fromkeys(trial.view for trial in trials))}
         return list(grouped(trials, lambda trial: (trial.width, views[trial.view] // VIEWS_PER_BATCH)).values())
 
-    def fit(self, examples: DataFrame, trials: Sequence[Trial]) -> ExtraTreesPredictor:
-        if min(trial.setting["trees"] for trial in trials) < 1:
-            raise ValueError("a forest needs at least one tree")
+    def fit(self, examples: DataFrame, trials: Sequence[Trial]) -> ForestPredictor:
         forests = {}
         for width, sharing in grouped(trials, lambda trial: trial.width).items():
-            trees = max(trial.setting["trees"] for trial in sharing)
-            depth = max(trial.setting["depth"] or math.inf for trial in sharing)
+            trees, depth = largest_setting(sharing)
             own = of_views(examples, sharing)
             counts = F.count("*").cast("double").alias("n"), F.sum(LABEL).alias("positives")
-            totals = sorted(own.groupBy("view").agg(*counts).collect())
+            totals = {view: counted for view, *counted in sorted(own.groupBy("view").agg(*counts).collect())}
             # Copies of a point become one weighted row, however much of the table they fill.
             points = own.groupBy("view", F.slice("x", 1, width).alias("x")).agg(*counts)
-            with cached(points.repartition(partitions_for(int(sum(n for _, n, _ in totals)), 3 * trees), "x")) as rows:
-                forests[width] = _grow(rows, totals, width, trees, depth)
-        return ExtraTreesPredictor([trial for trial in trials if trial.view in forests[trial.width][0].roots], forests)
+            partitions = partitions_for(int(sum(n for n, _ in totals.values())), trees * math.isqrt(width) // 4)
+            with cached(checkpointed(points.repartition(partitions, "x"))) as stored:
+                forests |= _grow(stored, totals, width, trees, depth)
+        return ForestPredictor(trials, forests)
+
 
+class _Frontier(NamedTuple):
+    """The trees so far, the open `nodes` that one scan looks at, and the `inputs` drawn for each."""
 
-def _grow(points: DataFrame, totals: Sequence, width: int, trees: int, depth: float) -> tuple[Forest, np.ndarray]:
-    """Grow the trees of each (view, n, positives) in `totals`; return them with each node's class-1 share."""
+    roots: Mapping[int, np.ndarray]
+    splits: Splits
+    nodes: np.ndarray
+    inputs: np.ndarray
+
+
+def _grow(
+    points: DataFrame, totals: Mapping[int, Sequence[float]], width: int, trees: int, depth: float
+) -> dict[tuple[int, int], Forest]:
+    """Grow a forest for each view, given its (n, positives) in `totals`."""
     random, draws = np.random.default_rng(SEED), math.isqrt(width)
-    roots = {view: np.arange(trees) + at * trees for at, (view, _, _) in enumerate(totals)}
-    counts = np.repeat(np.array([counted for _, *counted in totals]).reshape(-1, 2), trees, axis=0)
-    forest = Forest(roots, np.zeros(len(counts), np.int32), np.zeros(len(counts)), np.full(len(counts), -1, np.int32))
+    roots = {view: np.arange(trees) + at * trees for at, view in enumerate(totals)}
+    counts = np.reshape([*totals.values()], (-1, 2)).repeat(trees, axis=0)
+    splits = Splits(*(np.full(len(counts), -1, kind) for kind in (np.int32, float, np.int32, np.int32)))
     level, waiting = np.zeros(len(counts)), np.arange(len(counts))
-    smallest = counts[:, 0].max(initial=0) / MOST_LEAVES if 2**depth > MOST_LEAVES else 0
+    smallest = smallest_node(counts[:, 0].max(initial=0), depth)
 
     while True:
         n, positives = counts[waiting].T
-        waiting = waiting[(0 < positives) & (positives < n) & (n >= smallest) & (level[waiting] < depth)]
+        waiting = waiting[(0 < positives) & (positives < n) & (n >= 2 * smallest) & (level[waiting] < depth)]
         if not len(waiting):
-            return forest, counts[:, 1] / counts[:, 0]
+            break
         nodes, waiting = waiting[:NODES_PER_SCAN], waiting[NODES_PER_SCAN:]
         inputs = random.random((len(nodes), width), np.float32).argpartition(draws - 1)[:, :draws].astype(np.int32)
-        distinct, low, high = _ranges(points, forest, nodes, inputs)
+        frontier = _Frontier(roots, splits, nodes, inputs)
+        distinct, low, high = _ranges(points, frontier)
         cuts = low + random.random(low.shape) * (high - low)
-        on_left = _left_counts(points, forest, nodes, inputs, cuts)
+        on_left = _left_counts(points, frontier, cuts)
         on_right = counts[nodes, None] - on_left
 
         impurity = _gini(on_left) + _gini(on_right)
-        (split,) = np.nonzero(np.isfinite(impurity.min(axis=1)))
-        best = (split, impurity[split].argmin(axis=1))
-        children = len(counts) + np.arange(2 * len(split))
-        parents = nodes[split]
-        forest.feature[parents], forest.cut[parents], forest.left[parents] = inputs[best], cuts[best], children[::2]
-        forest = Forest(roots, *(np.pad(part, (0, len(children)), constant_values=-1) for part in forest[1:]))
-        counts = np.vstack([counts, np.stack([on_left[best], on_right[best]], axis=1).reshape(-1, 2)])
-        level = np.append(level, level[parents].repeat(2) + 1)
+        (divisible,) = np.nonzero(np.isfinite(impurity.min(axis=1)))
+        parents, best = nodes[divisible], (divisible, impurity[divisible].argmin(axis=1))
+        children = len(counts) + np.arange(2 * len(parents))
+        splits = Splits(*(np.pad(part, (0, len(children)), constant_values=-1) for part in splits))
+        for part, values in zip(splits, (inputs[best], cuts[best], *np.split(children, 2))):
+            part[parents] = values
+        counts, level = np.vstack([counts, on_left[best], on_right[best]]), np.append(level, [level[parents] + 1] * 2)
         # A node of several points whose drawn inputs were all constant draws again.
-        waiting = np.concatenate([waiting, nodes[(forest.left[nodes] < 0) & (distinct > 1)], children])
+        waiting = np.concatenate([waiting, nodes[(splits.left[nodes] < 0) & (distinct > 1)], children])
+
+    n, positives = counts.T
+    shares = positives / n
+    return {(view, width): Forest(own, splits, n, shares) for view, own in roots.items()}
 
 
 def _gini(counts: np.ndarray) -> np.ndarray:
@@ -132,56 +108,52 @@ def _gini(counts: np.ndarray) -> np.ndarray:
     return np.where(n > 0, positives * (n - positives) / np.maximum(n, 1), np.inf)
 
 
-def _ranges(points: DataFrame, forest: Forest, nodes: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+def _ranges(points: DataFrame, frontier: _Frontier) -> tuple[np.ndarray, ...]:
     """For each node, its number of distinct points and the least and greatest value of each drawn input."""
 
     def measure(values: np.ndarray, slot: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
         sizes = np.diff(starts, append=len(slot)).astype(float)
         return [sizes, *np.minimum.reduceat(values, starts, axis=1), *np.maximum.reduceat(values, starts, axis=1)]
 
-    draws = inputs.shape[1]
-    found = _per_node(points, forest, nodes, inputs, measure, ["sum", *["min"] * draws, *["max"] * draws])
+    draws = frontier.inputs.shape[1]
+    found = _per_node(points, frontier, measure, ["sum", *["min"] * draws, *["max"] * draws])
     return found[:, 0], *np.split(found[:, 1:], 2, axis=1)
 
 
-def _left_counts(
-    points: DataFrame, forest: Forest, nodes: np.ndarray, inputs: np.ndarray, cuts: np.ndarray
-) -> np.ndarray:
+def _left_counts(points: DataFrame, frontier: _Frontier, cuts: np.ndarray) -> np.ndarray:
     """The (n, positives) at or below each cut, by node and draw."""
 
     def measure(values: np.ndarray, slot: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
         goes_left = values <= cuts[slot].T
         return [np.add.reduceat(side * count, starts) for side in goes_left for count in counts]
 
-    return _per_node(points, forest, nodes, inputs, measure, ["sum"] * 2 * inputs.shape[1]).reshape(len(nodes), -1, 2)
+    return _per_node(points, frontier, measure, ["sum"] * 2 * cuts.shape[1]).reshape(*cuts.shape, 2)
 
 
-def _per_node(
-    points: DataFrame, forest: Forest, nodes: np.ndarray, inputs: np.ndarray, measure: Callable, merges: Sequence[str]
-) -> np.ndarray:
+def _per_node(points: DataFrame, frontier: _Frontier, measure: Callable, merges: Sequence[str]) -> np.ndarray:
     """One row of statistics per node: `measure`d in every batch, then merged by the named SQL aggregates.
 
     `measure` gets the drawn values of the rows, sorted by their node's slot, and where each slot starts.
     """
+    roots, splits, nodes, inputs = frontier
     names = [f"statistic_{at}" for at in range(len(merges))]
 
-    def measure_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slot_of = np.full(len(forest.left), -1, np.int32)
+    def measure_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        slot_of = np.full(len(splits.left), -1, np.int32)
         slot_of[nodes] = np.arange(len(nodes))
-        for batch in batches:
-            for view, rows in split_by(batch, "view"):
-                x, counts = to_matrix(rows["x"]), np.array([to_vector(rows["n"]), to_vector(rows["positives"])])
-                for row, node in forest.descend(x, forest.roots[view]):
-                    order = np.flatnonzero(slot_of[node] >= 0)
-                    order = order[np.argsort(slot_of[node[order]])]
-                    row, slot = row[order], slot_of[node[order]]
-                    if len(row):
-                        starts = np.flatnonzero(np.diff(slot, prepend=-1))
-                        statistics = measure(x[row, inputs[slot].T.copy()], slot, counts[:, row], starts)
-                        yield pa.record_batch([slot[starts], *statistics], names=["slot", *names])
+        for view, rows in split_by(batch, "view"):
+            x, counts = to_matrix(rows["x"]), np.array([to_vector(rows["n"]), to_vector(rows["positives"])])
+            for row, node in splits.descend(x, roots[view]):
+                order = np.flatnonzero(slot_of[node] >= 0)
+                order = order[np.argsort(slot_of[node[order]])]
+                row, slot = row[order], slot_of[node[order]]
+                if len(row):
+                    starts = np.flatnonzero(np.diff(slot, prepend=-1))
+                    statistics = measure(x[row, inputs[slot].T.copy()], slot, counts[:, row], starts)
+                    yield pa.record_batch([slot[starts], *statistics], names=["slot", *names])
 
     merged = (
-        points.mapInArrow(measure_partition, "slot int, " + ", ".join(f"{name} double" for name in names))
+        map_batches(points, measure_batch, "slot int, " + ", ".join(f"{name} double" for name in names))
         .groupBy("slot")
         .agg(F.expr(f"array({', '.join(f'{merge}({name})' for merge, name in zip(merges, names))}) AS statistics"))
     )

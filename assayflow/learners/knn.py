@@ -1,77 +1,69 @@
 """Regression and classification by nearest neighbours."""
 
-import functools
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.functions.columns import LABEL, ROW_ID
-from assayflow.learners.base import Learner, Predictor, Trial, grouped, of_views
+from assayflow.learners.base import Learner, Predictor, Trial, of_views
 from assayflow.operators.neighbours import POWERS, NeighbourIndex
 from assayflow.runtime import table_of_rows
 
 WEIGHTS = ("uniform", "distance")
 
+_VOTE = f"""CASE WHEN weights = 'uniform' THEN avg({LABEL})
+                 WHEN min(distance) = 0 THEN avg({LABEL}) FILTER (WHERE distance = 0)
+                 ELSE sum(try_divide({LABEL}, distance)) / sum(try_divide(1D, distance)) END"""
+
 
 class NearestNeighbours(Learner):
     """Predicts the mean label of the nearest `neighbours`; for a 0/1 label that is class 1's vote share.
 
     With `weights` "distance", votes weigh 1 / distance, and neighbours at distance 0 share all weight.
-    `metric` is "euclidean" unless set to "manhattan". One search per metric serves all trials.
+    `metric` is "euclidean" unless set to "manhattan". One search serves all trials.
     """
 
     def fit(self, examples: DataFrame, trials: Sequence[Trial]) -> "NeighbourPredictor":
         for trial in trials:
-            if trial.setting["neighbours"] < 1 or trial.setting["weights"] not in WEIGHTS or _metric(trial) not in POWERS:
+            metric, neighbours, weights = _rules(trial)
+            if metric not in POWERS or neighbours < 1 or weights not in WEIGHTS:
                 raise ValueError(f"not a neighbour setting: {dict(trial.setting)}")
+        spaces = {inputs: space for space, inputs in enumerate(sorted({trial.inputs for trial in trials}))}
         most = max(trial.setting["neighbours"] for trial in trials)
-        return NeighbourPredictor(NeighbourIndex(_in_spaces(examples, trials), most), list(trials))
+        return NeighbourPredictor(trials, NeighbourIndex(_in_spaces(examples, trials, spaces), most), spaces)
 
 
-@dataclass(frozen=True)
 class NeighbourPredictor(Predictor):
-    index: NeighbourIndex
-    trials: list[Trial]
+    """The training rows in an index, with one space for each (view, width)."""
 
-    def predict(self, examples: DataFrame) -> DataFrame:
-        queries = _in_spaces(examples, self.trials).withColumnsRenamed({ROW_ID: "query_id", LABEL: "own_label"})
-        by_metric = [self._vote(queries, metric, trials) for metric, trials in grouped(self.trials, _metric).items()]
-        return functools.reduce(DataFrame.union, by_metric)
+    def __init__(self, trials: Sequence[Trial], index: NeighbourIndex, spaces: Mapping[tuple[int, int], int]):
+        super().__init__(trials)
+        self.index, self.spaces = index, spaces
 
-    def _vote(self, queries: DataFrame, metric: str, trials: Sequence[Trial]) -> DataFrame:
-        spaces = _spaces(self.trials)
+    def predict(self, examples: DataFrame) -> DataFrame:
+        queries = _in_spaces(examples, self.trials, self.spaces).toDF("space", "query_id", "own_label", "x")
         ballots = table_of_rows(
-            queries.sparkSession,
-            [(id_, spaces[view, width], each["neighbours"], each["weights"]) for id_, view, width, each in trials],
-            "trial int, space int, neighbours int, weights string",
+            examples.sparkSession,
+            [(trial.id, self.spaces[trial.inputs], *_rules(trial)) for trial in self.trials],
+            "trial int, space int, metric string, neighbours int, weights string",
         )
-        weight = """CASE WHEN weights = 'uniform' THEN 1D WHEN nearest = 0 THEN double(distance = 0)
-                         ELSE try_divide(1D, distance) END"""
         return (
-            self.index.nearest(queries, metric)
-            .withColumn("nearest", F.first("distance").over(Window.partitionBy("space", "query_id").orderBy("place")))
-            .join(F.broadcast(ballots), "space")
+            self.index.nearest(queries, sorted({metric for metric, _, _ in map(_rules, self.trials)}))
+            .join(F.broadcast(ballots), ["space", "metric"])
             .where("place <= neighbours")
-            .withColumn("weight", F.expr(weight))
-            .groupBy("space", "query_id", "trial")
-            .agg(F.first("own_label").alias(LABEL), F.expr(f"sum(weight * {LABEL}) / sum(weight) AS prediction"))
-            .select("trial", F.col("query_id").alias(ROW_ID), LABEL, "prediction")
+            .groupBy("space", "query_id", "trial", "weights")
+            .agg(F.first("own_label").alias("own_label"), F.expr(_VOTE).alias("prediction"))
+            .selectExpr("trial", f"query_id AS {ROW_ID}", f"own_label AS {LABEL}", "prediction")
         )
 
 
-def _metric(trial: Trial) -> str:
-    return trial.setting.get("metric", "euclidean")
-
-
-def _spaces(trials: Sequence[Trial]) -> dict[tuple[int, int], int]:
-    """A number for each (view, width) in which neighbours are sought."""
-    return {inputs: space for space, inputs in enumerate(sorted({(trial.view, trial.width) for trial in trials}))}
+def _rules(trial: Trial) -> tuple[str, int, str]:
+    return trial.setting.get("metric", "euclidean"), trial.setting["neighbours"], trial.setting["weights"]
 
 
-def _in_spaces(examples: DataFrame, trials: Sequence[Trial]) -> DataFrame:
-    rows = [(view, width, space) for (view, width), space in _spaces(trials).items()]
-    spaces = table_of_rows(examples.sparkSession, rows, "view int, width int, space int")
-    spread = of_views(examples, trials).join(F.broadcast(spaces), "view")
+def _in_spaces(examples: DataFrame, trials: Sequence[Trial], spaces: Mapping[tuple[int, int], int]) -> DataFrame:
+    rows = sorted({(*trial.inputs, spaces[trial.inputs]) for trial in trials})
+    numbers = table_of_rows(examples.sparkSession, rows, "view int, width int, space int")
+    spread = of_views(examples, trials).join(F.broadcast(numbers), "view")
     return spread.selectExpr("space", ROW_ID, LABEL, "slice(x, 1, width) AS x")

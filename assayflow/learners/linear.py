@@ -39,8 +39,11 @@ class LinearPredictor(BatchPredictor):
         """One trial's model as a stage over named inputs. It predicts null if the trial was not fitted."""
         if trial_id in self.bases:
             raise ValueError("a kernel model is not linear in its inputs")
-        *weights, intercept = self.weights[trial_id].tolist() if trial_id in self.weights else [None] * (len(inputs) + 1)
-        return LinearModel(columns=list(inputs), weights=weights, intercept=intercept, logistic=self.logistic, output=output)
+        unfitted = [None] * (len(inputs) + 1)
+        *weights, intercept = self.weights[trial_id].tolist() if trial_id in self.weights else unfitted
+        return LinearModel(
+            columns=list(inputs), weights=weights, intercept=intercept, logistic=self.logistic, output=output
+        )
 
 
 class ElasticNet(Learner):

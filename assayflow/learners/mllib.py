@@ -1,36 +1,40 @@
-"""Random forests, gradient boosting and any other MLlib estimator as learners."""
+"""Any MLlib estimator as a learner."""
 
 import functools
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.functions.columns import LABEL, ROW_ID
 from assayflow.learners.base import PREDICTIONS, Learner, Predictor, Trial, of_views
-from assayflow.operators.splits import SEED
-from assayflow.runtime import partitions_for, shared_folder, table_of_rows
-
-# MLlib's deepest tree, which stands in for "unlimited".
-DEEPEST = 30
-# Trees are held in memory, so on large tables their leaves get a least size that allows this many.
-MOST_LEAVES = 2**16
+from assayflow.runtime import partitions_for, table_of_rows
 
 
 def _as_vectors(examples: DataFrame, trial: Trial) -> DataFrame:
     return examples.select(ROW_ID, LABEL, array_to_vector(F.slice("x", 1, trial.width)).alias("features"))
 
 
-@dataclass(frozen=True)
+def training_vectors(examples: DataFrame, trial: Trial, row_cost: int) -> tuple[DataFrame, int]:
+    """A trial's examples as MLlib's `features` and `label`, and their number.
+
+    MLlib seeds its sampling per partition, so the rows get a fixed layout that makes reruns agree.
+    """
+    own = of_views(examples, [trial])
+    rows = own.count()
+    laid_out = own.repartition(partitions_for(rows, row_cost), ROW_ID).sortWithinPartitions(ROW_ID)
+    return _as_vectors(laid_out, trial), rows
+
+
 class MllibPredictor(Predictor):
-    trials: list[Trial]
-    models: Mapping[int, Model]
+    """MLlib models by trial id."""
+
+    def __init__(self, trials: Sequence[Trial], models: Mapping[int, Model]):
+        super().__init__([trial for trial in trials if trial.id in models])
+        self.models = models
 
     def predict(self, examples: DataFrame) -> DataFrame:
         predictions = [table_of_rows(examples.sparkSession, [], PREDICTIONS)]
@@ -40,77 +44,21 @@ class MllibPredictor(Predictor):
             predictions.append(scored.select(F.lit(trial.id), ROW_ID, LABEL, outcome))
         return functools.reduce(DataFrame.union, predictions)
 
-    def importances(self, spark: SparkSession, trial_id: int, inputs: Sequence[str]) -> DataFrame:
-        """Each input's share of a tree ensemble's impurity decrease: (feature, importance)."""
-        shares = self.models[trial_id].featureImportances.toArray().tolist() if trial_id in self.models else []
-        return table_of_rows(spark, zip(inputs, shares), "feature string, importance double")
-
 
+@dataclass(frozen=True)
 class MllibLearner(Learner):
-    """Fits a copy of an estimator per trial; a setting's keys name the estimator's parameters.
-
-    The estimator reads the columns `features` and `label`, and may be a whole `Pipeline` stage list.
-    """
-
-    def __init__(self, template: Estimator | None = None):
-        self.template = template
+    """Fits an estimator of `features` and `label` once per trial. A setting's keys name its parameters."""
 
-    def estimator(self, trial: Trial, rows: int) -> Estimator:
-        """The estimator for a trial that has this many training rows."""
-        return self.template.copy({self.template.getParam(name): value for name, value in trial.setting.items()})
+    estimator: Estimator
 
     def batches(self, trials: Sequence[Trial]) -> list[list[Trial]]:
         return [[trial] for trial in trials]
 
     def fit(self, examples: DataFrame, trials: Sequence[Trial]) -> MllibPredictor:
-        # Boosting cuts its growing lineage with checkpoints, once the session has a folder for them.
-        shared_folder(examples.sparkSession)
         models = {}
         for trial in trials:
-            own = of_views(examples, [trial])
-            if rows := own.count():
-                # MLlib seeds its sampling per partition, so a fixed layout is what makes reruns agree.
-                laid_out = own.repartition(partitions_for(rows, trial.width), ROW_ID).sortWithinPartitions(ROW_ID)
-                models[trial.id] = self.estimator(trial, rows).fit(_as_vectors(laid_out, trial))
-        return MllibPredictor([trial for trial in trials if trial.id in models], models)
-
-
-class RandomForest(MllibLearner):
-    """Bootstrapped trees with the settings `trees`, `depth` (None for unlimited) and `min_split`.
-
-    Regression tries all inputs at each split, and classification the square root of their number.
-    Both grow MLlib's regression trees: on a 0/1 label their variance is half the Gini impurity and
-    their leaves hold class shares, whereas its classifier merges leaves that vote alike. MLlib limits
-    the size of children, not of parents, so each child needs half of `min_split` rows.
-    """
-
-    def __init__(self, classification: bool):
-        super().__init__()
-        self.classification = classification
-
-    def estimator(self, trial: Trial, rows: int) -> Estimator:
-        depth = trial.setting["depth"] or DEEPEST
-        smallest_leaf = math.ceil(trial.setting.get("min_split", 2) / 2)
-        return RandomForestRegressor(
-            numTrees=trial.setting["trees"],
-            maxDepth=depth,
-            minInstancesPerNode=max(smallest_leaf, rows // MOST_LEAVES if 2**depth > MOST_LEAVES else 1),
-            featureSubsetStrategy=str(math.isqrt(trial.width)) if self.classification else "all",
-            seed=SEED,
-        )
-
-
-class GradientBoosting(MllibLearner):
-    """Trees boosted on squared error or log-loss, with the settings `trees`, `rate` and `depth`.
-
-    MLlib starts from a first tree of full weight, not from a constant.
-    """
-
-    def __init__(self, classification: bool):
-        super().__init__()
-        self.classification = classification
-
-    def estimator(self, trial: Trial, rows: int) -> Estimator:
-        booster = GBTClassifier if self.classification else GBTRegressor
-        setting = trial.setting
-        return booster(maxIter=setting["trees"], stepSize=setting["rate"], maxDepth=setting["depth"], seed=SEED)
+            vectors, rows = training_vectors(examples, trial, trial.width)
+            if rows:
+                values = {self.estimator.getParam(name): value for name, value in trial.setting.items()}
+                models[trial.id] = self.estimator.fit(vectors, values)
+        return MllibPredictor(trials, models)

@@ -144,9 +144,12 @@ def descend(
 
 
 def _scan(
-    examples: DataFrame, trials: Sequence[Trial], points: Mapping[int, tuple[Loss, np.ndarray]], bases: Mapping[int, Basis]
+    examples: DataFrame,
+    trials: Sequence[Trial],
+    points: Mapping[int, tuple[Loss, np.ndarray]],
+    bases: Mapping[int, Basis],
 ) -> dict[int, LossSums]:
-    sharing_features = list(grouped(trials, lambda trial: (trial.view, trial.width, id(bases.get(trial.id)))).values())
+    sharing_features = list(grouped(trials, lambda trial: (trial.inputs, id(bases.get(trial.id)))).values())
 
     def summarise(batch: pa.RecordBatch) -> dict[int, LossSums]:
         sums, views = {}, dict(split_by(batch, "view"))
@@ -160,4 +163,4 @@ def _scan(
                 sums[trial.id] = LossSums(summed, smoothing_cost, features @ slope, weighted @ weighted.T)
         return sums
 
-    return aggregate_batches(of_views(examples, trials).select("view", LABEL, "x"), summarise, merge_by_key(LossSums.merge))
+    return aggregate_batches(of_views(examples, trials), summarise, merge_by_key(LossSums.merge))

@@ -1,0 +1,78 @@
+"""Random forests, grown by MLlib."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+
+from assayflow.functions.matrices import to_vector
+from assayflow.learners.base import Learner, Trial, grouped
+from assayflow.learners.forest import Forest, ForestPredictor, Splits, largest_setting, smallest_node
+from assayflow.learners.mllib import training_vectors
+from assayflow.operators.splits import SEED
+from assayflow.runtime import new_run_folder, table_of_rows
+
+# MLlib's deepest tree, which stands in for "unlimited".
+DEEPEST = 30
+# Candidate cuts are shared out among the inputs, so few inputs get fine bins and many get coarse ones.
+CUTS_PER_NODE = 640
+FEWEST_BINS, MOST_BINS = 16, 64
+
+
+@dataclass(frozen=True)
+class RandomForest(Learner):
+    """Bootstrapped trees with the settings `trees`, `depth` (None for unlimited) and `min_split`.
+
+    Regression tries all inputs at each split, and classification the square root of their number.
+    Both grow MLlib's regression trees: on a 0/1 label their variance is half the Gini impurity and
+    their leaves hold class shares, whereas its classifier merges leaves that vote alike. One forest,
+    grown to the largest setting, serves all trials on the same inputs.
+    """
+
+    classification: bool
+
+    def batches(self, trials: Sequence[Trial]) -> list[list[Trial]]:
+        return list(grouped(trials, lambda trial: trial.inputs).values())
+
+    def fit(self, examples: DataFrame, trials: Sequence[Trial]) -> ForestPredictor:
+        models = {sharing[0].inputs: self._grow(examples, sharing) for sharing in self.batches(trials)}
+        forests = {inputs: _as_forest(examples.sparkSession, model) for inputs, model in models.items() if model}
+        return ForestPredictor(trials, forests)
+
+    def importances(self, examples: DataFrame, trial: Trial, names: Sequence[str]) -> DataFrame:
+        """Each input's share of a tree's row-weighted impurity decrease, averaged: (feature, importance)."""
+        model = self._grow(examples, [trial])
+        shares = model.featureImportances.toArray().tolist() if model else [0.0] * len(names)
+        return table_of_rows(examples.sparkSession, zip(names, shares), "feature string, importance double")
+
+    def _grow(self, examples: DataFrame, trials: Sequence[Trial]) -> RandomForestRegressionModel | None:
+        trees, depth = largest_setting(trials)
+        width = trials[0].width
+        tried = math.isqrt(width) if self.classification else width
+        vectors, rows = training_vectors(examples, trials[0], row_cost=max(width, trees * tried // 24))
+        estimator = RandomForestRegressor(
+            numTrees=trees,
+            maxDepth=min(depth, DEEPEST),
+            maxBins=min(max(CUTS_PER_NODE // tried, FEWEST_BINS), MOST_BINS),
+            minInstancesPerNode=smallest_node(rows, depth),
+            featureSubsetStrategy=str(tried),
+            seed=SEED,
+        )
+        return estimator.fit(vectors) if rows else None
+
+
+def _as_forest(spark: SparkSession, model: RandomForestRegressionModel) -> Forest:
+    """Read a model's nodes from its saved form, the only one that shows the inner nodes' predictions."""
+    path = new_run_folder(spark, "forest")
+    model.save(path)
+    columns = "split.featureIndex", "get(split.leftCategoriesOrThreshold, 0)", "leftChild", "rightChild", "rawCount"
+    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    nodes = saved.selectExpr("treeID", "id", *columns, "prediction").toArrow()
+    ordered = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    _, within_tree, feature, cut, left, right, rows, mean = map(to_vector, ordered.columns)
+    root = np.arange(len(within_tree)) - within_tree
+    children = (np.where(child < 0, -1, root + child).astype(np.int32) for child in (left, right))
+    return Forest(np.unique(root), Splits(feature, cut, *children), rows, mean)

@@ -1,5 +1,6 @@
 """Support-vector regression, solved in the primal so that its cost is linear in the rows."""
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from assayflow.learners.newton import Descent, descend
 from assayflow.operators.moments import Moments
 
 KERNELS = ("linear", "rbf")
+# Kernel trials have large Hessians, so only a few of them share a scan.
+KERNEL_TRIALS_PER_BATCH = 9
 
 
 @dataclass(frozen=True)
@@ -59,12 +62,14 @@ class SupportVectorRegression(Learner):
     but only a fixed number of distinct rows serve as support vectors (Williams and Seeger, 2001).
     """
 
-    landmarks: int = 512
+    landmarks: int = 400
     tolerance: float = 2e-4
 
     def batches(self, trials: Sequence[Trial]) -> list[list[Trial]]:
-        """Kernel trials have large Hessians, so only those of one view share a scan."""
-        return list(grouped(trials, lambda trial: trial.setting["kernel"] == "rbf" and (trial.view,)).values())
+        gaussian = sorted((trial for trial in trials if trial.setting["kernel"] == "rbf"), key=lambda trial: trial.view)
+        batches = [list(batch) for batch in itertools.batched(gaussian, KERNEL_TRIALS_PER_BATCH)] or [[]]
+        batches[0] += [trial for trial in trials if trial.setting["kernel"] != "rbf"]
+        return batches
 
     def row_cost(self, trials: Sequence[Trial]) -> int:
         return sum(self.landmarks // 3 if trial.setting["kernel"] == "rbf" else trial.width for trial in trials)
@@ -96,7 +101,7 @@ class SupportVectorRegression(Learner):
         landmarks = {view: to_matrix(rows["x"]) for view, rows in split_by(drawn, "view")}
 
         bases = {}
-        for (view, width), sharing in grouped(trials, lambda trial: (trial.view, trial.width)).items():
+        for (view, width), sharing in grouped(trials, lambda trial: trial.inputs).items():
             n, mean, scatter = moments[view].of_columns(range(width))
             variance = np.diag(scatter).mean() / n + mean.var()
             basis = _GaussianBasis(landmarks[view][:, :width], 1 / (width * variance) if variance else 1.0)

@@ -1,14 +1,15 @@
-"""Aggregates whose state is a matrix: summarised per Arrow batch, then merged as a tree."""
+"""Maps and aggregates over Arrow batches, for work whose state is a matrix."""
 
 import functools
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 State = TypeVar("State")
 
@@ -18,6 +19,21 @@ FAN_IN = 32
 _PARTIALS = "part bigint, state binary"
 
 
+def _with_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A Python worker collects garbage after every task, and tracing the modules of pandas and Arrow
+    # takes longer than most of our tasks do. Freezing what is loaded, once per worker, spares it that.
+    if gc.get_freeze_count() < 10_000:
+        gc.freeze()
+    return filter(len, batches)
+
+
+def map_batches(
+    df: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str | StructType
+) -> DataFrame:
+    """Replace each non-empty batch by the batches that `kernel` makes of it."""
+    return df.mapInArrow(lambda batches: (made for batch in _with_rows(batches) for made in kernel(batch)), schema)
+
+
 def aggregate_batches(
     df: DataFrame,
     summarise: Callable[[pa.RecordBatch], State],
@@ -31,21 +47,22 @@ def aggregate_batches(
     """
 
     def summarise_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states = (summarise(batch) for batch in batches if batch.num_rows)
-        for first in states:
-            yield pa.record_batch({"state": [cloudpickle.dumps(functools.reduce(merge, states, first))]})
+        states = map(summarise, _with_rows(batches))
+        if (first := next(states, None)) is not None:
+            state = cloudpickle.dumps(functools.reduce(merge, states, first))
+            yield pa.record_batch({"part": [TaskContext.get().partitionId()], "state": [state]})
 
     def merged(partials: pa.Table) -> State:
-        states = (cloudpickle.loads(state.as_py()) for state in partials.sort_by("part")["state"])
+        states = (cloudpickle.loads(state.as_buffer()) for state in partials.sort_by("part")["state"])
         return functools.reduce(merge, states)
 
     def merge_group(partials: pa.Table) -> pa.Table:
         return pa.table({"part": partials["parent"][:1], "state": [cloudpickle.dumps(merged(partials))]})
 
-    level = df.mapInArrow(summarise_partition, "state binary").withColumn("part", F.spark_partition_id())
+    level = df.mapInArrow(summarise_partition, _PARTIALS)
     parts = level.rdd.getNumPartitions()
     while parts > fan_in:
-        groups = level.withColumn("parent", F.expr(f"part DIV {fan_in}")).groupBy("parent")
+        groups = level.selectExpr("*", f"part DIV {fan_in} AS parent").groupBy("parent")
         level, parts = groups.applyInArrow(merge_group, _PARTIALS), math.ceil(parts / fan_in)
     remaining = level.toArrow()
     return merged(remaining) if remaining.num_rows else None
@@ -55,6 +72,6 @@ def merge_by_key(merge: Callable[[State, State], State]) -> Callable[[dict, dict
     """Lift a merge of states to dictionaries of states, whose keys need not agree."""
 
     def merge_dictionaries(left: dict, right: dict) -> dict:
-        return {**left, **{key: merge(left[key], state) if key in left else state for key, state in right.items()}}
+        return left | {key: merge(left[key], state) if key in left else state for key, state in right.items()}
 
     return merge_dictionaries

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from assayflow.functions import numeric
 from assayflow.functions.columns import integer_columns, quoted, with_expressions
 from assayflow.operators.quantiles import exact_medians, exact_quantiles
-from assayflow.runtime import cached
+from assayflow.runtime import checkpointed
 
 
 class Rule(NamedTuple):
@@ -39,9 +39,9 @@ def below(name: str, value: str, limit: float) -> Rule:
 def trim_cutoffs(df: DataFrame, columns: Sequence[str], quantile: float) -> dict[str, float | None]:
     """Each column's exact quantile among the rows at or below the cutoffs of the columns before it."""
     cutoffs: dict[str, float | None] = {}
-    with cached(df.selectExpr(*map(quoted, columns))) as values:
-        for name in columns:
-            (cutoffs[name],) = exact_quantiles(apply_rules(values, trims(cutoffs)), [name], [quantile])[name]
+    values = checkpointed(df.selectExpr(*map(quoted, columns)))
+    for name in columns:
+        (cutoffs[name],) = exact_quantiles(apply_rules(values, trims(cutoffs)), [name], [quantile])[name]
     return cutoffs
 
 

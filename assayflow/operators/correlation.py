@@ -36,7 +36,7 @@ class PairMoments(NamedTuple):
         pairs = cls(n, (origin + shift) * (n > 0), raw_squares - sums * shift, a.T @ b - sums[0] * shift[1])
 
         # The rows that a pair shares can lie far from a column's origin; such pairs are centred alone.
-        for i, j in np.argwhere((pairs.squares < CANCELLATION * raw_squares).any(axis=0) & (n > 1)):
+        for i, j in np.argwhere((pairs.squares < CANCELLATION * raw_squares).any(axis=0)):
             shared = np.array([left[:, i], right[:, j]])[:, has_a[:, i] * has_b[:, j] > 0]
             centred = shared - shared[:, :1]
             pairs.mean[:, i, j] = shared[:, 0] + centred.mean(axis=1)

@@ -14,7 +14,7 @@ from assayflow.functions.columns import quoted
 from assayflow.operators.ordering import with_place
 from assayflow.operators.quantiles import ALL_ROWS, OrderStatistics
 from assayflow.operators.reshaping import POSITION, VALUE, array_cells, column_cells, per_column
-from assayflow.runtime import cached, table_of_columns
+from assayflow.runtime import checkpointed, table_of_columns
 
 # Scores that agree to this many significant digits tie, and the later feature goes first.
 TIE_DIGITS = 9
@@ -74,8 +74,8 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str) -> Da
     Equal values share a bin, so a constant scores exactly 0. A gap counts as its feature's median.
     """
     usable = df.where(numeric.is_finite(quoted(label)))
-    with cached(usable.selectExpr(f"{numeric.packed(features)} AS x", f"double({quoted(label)}) AS y")) as rows:
-        (scores,) = mutual_information_by_subset(rows, "x", len(features), "y", ALL_ROWS)
+    rows = checkpointed(usable.selectExpr(f"{numeric.packed(features)} AS x", f"double({quoted(label)}) AS y"))
+    (scores,) = mutual_information_by_subset(rows, "x", len(features), "y", ALL_ROWS)
     columns = [np.arange(len(features)), list(features), scores]
     return table_of_columns(df.sparkSession, columns, f"{POSITION} int, feature string, score double")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from assayflow.functions import numeric
 from assayflow.functions.columns import quoted, with_expressions
 from assayflow.operators.quantiles import exact_medians
-from assayflow.runtime import cached
+from assayflow.runtime import checkpointed
 
 # A constant, or a function that computes the threshold from a table and the name of a column.
 Threshold = float | Callable[[DataFrame, str], float | None]
@@ -58,7 +58,4 @@ def class_balance(df: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 
 def _medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    if not columns:
-        return {}
-    with cached(df.selectExpr(*map(quoted, columns))) as values:
-        return exact_medians(values, columns)
+    return exact_medians(checkpointed(df.selectExpr(*map(quoted, columns))), columns) if columns else {}

@@ -10,7 +10,7 @@ searches apart, so that all folds of a cross-validation share one set of shuffle
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 
 from assayflow.functions.columns import ROW_ID
 from assayflow.functions.matrices import split_by, to_matrix, to_vector
+from assayflow.operators.batches import map_batches
 from assayflow.operators.kd_tree import KdTree, length
-from assayflow.runtime import cached, checkpointed, table_of_rows
+from assayflow.runtime import checkpointed, table_of_rows
 
 POWERS = {"manhattan": 1, "euclidean": 2}
 
@@ -46,16 +47,16 @@ class NeighbourIndex:
     def __init__(self, points: DataFrame, k: int, cell_points: int | None = None, task_queries: int = QUERIES_PER_TASK):
         self.k, self.task_queries = k, task_queries
         copy_number = F.row_number().over(Window.partitionBy("space", "x").orderBy(ROW_ID))
-        with cached(points.withColumn("_copy", copy_number).where(F.col("_copy") <= k).drop("_copy")) as needed:
-            self._trees = _cell_trees(needed, cell_points)
-            self._points = checkpointed(_in_home_cells(needed, self._trees))
+        needed = checkpointed(points.withColumn("_copy", copy_number).where(F.col("_copy") <= k).drop("_copy"))
+        self._trees = _cell_trees(needed, cell_points)
+        self._points = _in_home_cells(needed, self._trees)
 
-    def nearest(self, queries: DataFrame, metric: str = "euclidean") -> DataFrame:
+    def nearest(self, queries: DataFrame, metrics: Sequence[str] = ("euclidean",)) -> DataFrame:
         """The exact k nearest points of each query (`space`, `query_id`, `x`); all of them, if fewer.
 
-        Adds the point's `row_id`, its `distance`, and its `place` from 1, with ties by smaller id.
+        Adds the `metric`, the point's `row_id`, its `distance`, and its `place` from 1, with ties by smaller id.
         """
-        return self._search(queries.withColumn("reach", F.lit(1.0)), POWERS[metric]).drop("reach")
+        return self._search(queries, metrics, reaches=[1.0]).drop("reach")
 
     def nearly_nearest(self, queries: DataFrame, recall: float = 0.96, metric: str = "euclidean") -> DataFrame:
         """Like `nearest`, but skipping the boxes near the rim of each radius, which rarely hold a neighbour.
@@ -64,60 +65,58 @@ class NeighbourIndex:
         much may be skipped depends on the data, so it is measured on a few queries first.
         """
         probe = queries.orderBy(F.xxhash64("space", "query_id"), "query_id").limit(PROBE_QUERIES)
-        tried = self._search(probe.withColumn("reach", F.explode(F.lit(list(REACHES)))), POWERS[metric])
         true_radius = F.max(F.expr("if(reach = 1, distance, NULL)")).over(Window.partitionBy("space", "query_id"))
-        (reach,) = (
-            tried.withColumn("is_hit", (F.col("distance") <= true_radius).cast("int"))
-            .groupBy("reach")
-            .agg(F.avg("is_hit").alias("recall"))
-            .agg(F.min(F.when(F.col("recall") >= recall, F.col("reach"))))
-            .first()
-        )
-        return self._search(queries.withColumn("reach", F.lit(reach or 1.0)), POWERS[metric]).drop("reach")
-
-    def _search(self, queries: DataFrame, power: int) -> DataFrame:
+        hits = self._search(probe, [metric], REACHES).withColumn("hit", (F.col("distance") <= true_radius).cast("int"))
+        enough = [reach for reach, share in hits.groupBy("reach").avg("hit").collect() if share >= recall]
+        return self._search(queries, [metric], [min(enough, default=1.0)]).drop("reach")
+
+    def _search(self, queries: DataFrame, metrics: Sequence[str], reaches: Sequence[float]) -> DataFrame:
         k, trees = self.k, self._trees
+        ways = [F.struct(F.lit(metric), F.lit(POWERS[metric]), F.lit(reach)) for metric in metrics for reach in reaches]
+        queries = queries.select("*", F.inline(F.array(*ways)).alias("metric", "power", "reach"))
         bounded_schema = StructType(list(queries.schema)).add("radius", "double")
         pair_fields = [*queries.drop("x").schema, *self._points.drop("x", *_CELL).schema]
         pair_schema = StructType(pair_fields).add("distance", "double")
 
-        def bound(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            radius = _Cell(residents).radius_holding(k, to_matrix(visitors["x"]), power)
+        def bound(visitors: pa.Table, cell: _Cell, power: int) -> pa.Table:
+            radius = cell.radius_holding(k, to_matrix(visitors["x"]), power)
             return visitors.drop_columns("cell").append_column("radius", [radius])
 
-        def best_in_cell(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            cell = _Cell(residents)
+        def best_in_cell(visitors: pa.Table, cell: _Cell, power: int) -> pa.Table:
             radius, reach = to_vector(visitors["radius"]), to_vector(visitors["reach"])
             query, point, distance = cell.best_within(k, to_matrix(visitors["x"]), radius, reach, power)
             pairs = visitors.drop_columns(["x", "cell", "radius"]).take(query)
             found = cell.rows.drop_columns(["x", *_CELL]).take(point)
             return pa.table([*pairs.columns, *found.columns, distance], names=pair_schema.names)
 
-        with cached(_in_home_cells(queries, trees)) as at_home:
-            with cached(_in_nearby_cells(self._meet(at_home, bound, bounded_schema), trees, power)) as visits:
-                closest = Window.partitionBy("space", "query_id", "reach").orderBy("distance", ROW_ID)
-                pairs = self._meet(visits, best_in_cell, pair_schema).withColumn("place", F.row_number().over(closest))
-                return checkpointed(pairs.where(F.col("place") <= k))
-
-    def _meet(self, visits: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType) -> DataFrame:
-        """Apply `work` to each cell's visitors and points, dividing the visitors of crowded cells."""
-        # Broadcast safely: there is at most one row per cell, and every task holds the cells' trees anyway.
-        loads = visits.groupBy(*_CELL).agg(F.ceil(F.count("*") / self.task_queries).alias("tasks"))
-        visitors = visits.join(F.broadcast(loads), _CELL).withColumn("task", F.expr("pmod(xxhash64(query_id), tasks)"))
-        residents = self._points.join(F.broadcast(loads), _CELL).withColumn(
-            "task", F.expr("explode(sequence(0L, tasks - 1))")
-        )
+        bounded = self._meet(_in_home_cells(queries, trees), bound, bounded_schema)
+        pairs = self._meet(_in_nearby_cells(bounded, trees), best_in_cell, pair_schema)
+        closest = Window.partitionBy("space", "query_id", "power", "reach").orderBy("distance", ROW_ID)
+        placed = pairs.repartition("space", "query_id").withColumn("place", F.row_number().over(closest))
+        return placed.where(F.col("place") <= k).drop("power")
+
+    def _meet(self, visits: DataFrame, work: Callable[..., pa.Table], schema: StructType) -> DataFrame:
+        """Apply `work(visitors, cell, power)` in each cell, dividing the visitors of crowded ones."""
+        spark, visits = visits.sparkSession, checkpointed(visits)
+        # At most one row per cell, so no larger than the trees that every task holds anyway.
+        loads = visits.groupBy(*_CELL).agg(F.ceil(F.count("*") / self.task_queries).alias("tasks")).toArrow()
+        tasks = F.broadcast(spark.createDataFrame(loads))
+        visitors = visits.join(tasks, _CELL).withColumn("task", F.expr("pmod(xxhash64(query_id), tasks)"))
+        residents = self._points.join(tasks, _CELL).withColumn("task", F.expr("explode(sequence(0L, tasks - 1))"))
 
         def meet(left: pa.Table, right: pa.Table) -> pa.Table:
-            return work(left.drop_columns("task"), right.drop_columns("task")) if left.num_rows else pa.table({})
+            if not left.num_rows:
+                return pa.table({})
+            cell = _Cell(right.drop_columns("task"))
+            return pa.concat_tables(
+                work(own.drop_columns("task"), cell, power) for power, own in split_by(left, "power")
+            )
 
         # An explicit count keeps adaptive execution from merging partitions that are small but costly.
-        spark = visits.sparkSession
-        cells = sum(int((tree.left < 0).sum()) for tree in self._trees.values())
-        partitions = max(1, min(cells, 4 * spark.sparkContext.defaultParallelism))
+        partitions = max(1, min(int(to_vector(loads["tasks"]).sum()), 2 * spark.sparkContext.defaultParallelism))
         keys = [*_CELL, "task"]
-        left, right = (side.drop("tasks").repartition(partitions, *keys).groupBy(*keys) for side in (visitors, residents))
-        return left.cogroup(right).applyInArrow(meet, schema)
+        left, right = (side.drop("tasks").repartition(partitions, *keys) for side in (visitors, residents))
+        return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(meet, schema)
 
 
 def _cell_trees(points: DataFrame, cell_points: int | None) -> dict[int, KdTree]:
@@ -140,24 +139,25 @@ def _cell_trees(points: DataFrame, cell_points: int | None) -> dict[int, KdTree]
 def _routed(df: DataFrame, trees: dict[int, KdTree], route: Callable) -> DataFrame:
     """One row, with its `cell`, for each (row, cell) pair that `route` finds in its space's tree."""
 
-    def add_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for space, rows in split_by(batch, "space"):
-                for chosen, cells in route(trees[space], rows) if space in trees else ():
-                    yield rows.take(chosen).append_column("cell", pa.array(cells, pa.int32()))
+    def add_cells(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for space, rows in split_by(batch, "space"):
+            if space in trees:
+                chosen, cells = map(np.concatenate, zip(*route(trees[space], rows)))
+                yield rows.take(chosen).append_column("cell", pa.array(cells, pa.int32()))
 
-    return df.mapInArrow(add_cells, StructType(list(df.schema)).add("cell", "integer"))
+    return map_batches(df, add_cells, StructType(list(df.schema)).add("cell", "integer"))
 
 
 def _in_home_cells(df: DataFrame, trees: dict[int, KdTree]) -> DataFrame:
     return _routed(df, trees, lambda tree, rows: [(np.arange(len(rows)), tree.leaf_of(to_matrix(rows["x"])))])
 
 
-def _in_nearby_cells(queries: DataFrame, trees: dict[int, KdTree], power: int) -> DataFrame:
+def _in_nearby_cells(queries: DataFrame, trees: dict[int, KdTree]) -> DataFrame:
     def nearby(tree: KdTree, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        radius = to_vector(rows["radius"]) * to_vector(rows["reach"])
-        for cell, chosen in tree.leaves_within(to_matrix(rows["x"]), radius, power):
-            yield chosen, np.full(len(chosen), cell)
+        x, radius = to_matrix(rows["x"]), to_vector(rows["radius"]) * to_vector(rows["reach"])
+        for power, own in _positions_by_value(to_vector(rows["power"])).items():
+            for cell, chosen in tree.leaves_within(x[own], radius[own], power):
+                yield own[chosen], np.full(len(chosen), cell)
 
     return _routed(queries, trees, nearby)
 

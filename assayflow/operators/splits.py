@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayflow.functions.columns import ROW_ID
+from assayflow.runtime import checkpointed
 
 IS_TEST = "is_test"
 FOLD = "fold"
@@ -37,11 +38,11 @@ def holdout(df: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, key
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1: {test_share}")
-    order = digest(seed, key)
+    order, keys = digest(seed, key), checkpointed(df.select(key))
     boundary, wanted = "", None
     while len(boundary) < DIGEST_LENGTH:
         prefix = F.substring(order, 1, len(boundary) + SLICE_DIGITS)
-        slices = sorted(df.where(order.startswith(boundary)).groupBy(prefix).count().collect())
+        slices = sorted(keys.where(order.startswith(boundary)).groupBy(prefix).count().collect())
         running = list(itertools.accumulate((size for _, size in slices), initial=0))
         if wanted is None:
             wanted = math.ceil(Fraction(str(test_share)) * running[-1])

@@ -4,59 +4,48 @@ Reports land in `<output>/<report>/task=<task>/model=<model>`, so a rerun replac
 reading `<output>/<report>` gives one table over all tasks and models.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from assayflow.errors import FitError
 from assayflow.evaluation import classification, ranking, regression
-from assayflow.functions.columns import LABEL, ROW_ID, quoted
+from assayflow.functions.columns import LABEL, ROW_ID
 from assayflow.operators.embedding import MAP_COLUMNS, add_tsne_maps
 from assayflow.operators.labels import class_balance
 from assayflow.operators.splits import IS_TEST
 from assayflow.plans.grids import ModelSpec
 from assayflow.plans.presets import STANDARD, CleaningPreset, clean
-from assayflow.plans.search import CrossValidation, SearchResult, cross_validation
-from assayflow.plans.tasks import CLASSIFICATION, REGRESSION, Task
-from assayflow.runtime import checkpointed, in_parallel, table_of_rows
+from assayflow.plans.search import CrossValidation, SearchResult, as_scores, cross_validation
+from assayflow.plans.tasks import Task
+from assayflow.runtime import checkpointed, in_parallel, side_by_side, table_of_rows
 from assayflow.sources.reports import Reports
 from assayflow.sources.tables import read_assays
-from assayflow.stages.preparation import FEATURES, PreparationModel
+from assayflow.stages.preparation import PreparationModel
 
-SUMMARY_SCHEMAS = {
-    REGRESSION: """model string, n_train bigint, n_test bigint, n_settings int, best_params string,
-                   cv_r2 double, mae double, mse double, rmse double, r2 double""",
-    CLASSIFICATION: """model string, n_train bigint, n_test bigint, n_test_positive bigint, n_settings int,
-                       best_params string, cv_accuracy double, accuracy double, f1 double, auc double,
-                       avg_precision double""",
-}
+BY_MODEL = ["model"]
 
-# The measure by which each kind of task is tuned and compared.
-SCORE_NAMES = {REGRESSION: "r2", CLASSIFICATION: "accuracy"}
+_BEST_SETTING = "n_train bigint, n_test bigint, n_settings int, best_params string, cv_score double"
+_VALUES = "actual double, predicted double"
+_CLASSES = "actual_class int, predicted_class int, probability double"
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """One model's search, its row of the task summary and its stored test predictions."""
+    """One model's search on a task, and its stored test predictions."""
 
     task: Task
     spec: ModelSpec
     search: SearchResult
-    summary: Mapping[str, Any]
+    n_train: int
+    n_test: int
     predictions: DataFrame
 
 
-def summary_table(spark: SparkSession, kind: str, summaries: Sequence[Mapping[str, Any]]) -> DataFrame:
-    """One row per model of a task. Regression errors are on the ln(1 + target) scale."""
-    schema = StructType.fromDDL(SUMMARY_SCHEMAS[kind])
-    return table_of_rows(spark, [[summary.get(name) for name in schema.names] for summary in summaries], schema)
-
-
 def run_task(
     spark: SparkSession,
     input_path: str,
@@ -66,10 +55,10 @@ def run_task(
     tsne: bool = False,
     text_as_missing: bool = False,
 ) -> DataFrame:
-    """Load CSV or Parquet assays, clean them, and tune and report every model of the task."""
+    """Load CSV or Parquet assays, clean them, tune and report every model, and return one row for each."""
     cleaned = clean(read_assays(spark, input_path, text_as_missing), preset)
-    outcomes = run_experiments(cleaned, task, Reports(output_folder), tsne)
-    return summary_table(spark, task.kind, [outcome.summary for outcome in outcomes])
+    summary, _ = run_experiments(cleaned, task, Reports(output_folder), tsne)
+    return summary
 
 
 def run_experiments(
@@ -77,81 +66,98 @@ def run_experiments(
     task: Task,
     reports: Reports,
     tsne: bool = False,
-    on_finished: Callable[[Outcome], None] | None = None,
-) -> list[Outcome]:
-    """Tune the task's models side by side on one split. `on_finished` hears of each once it is written.
-
-    Classification reports place the test rows by principal components, or by t-SNE if asked.
+    on_finished: Callable[[Outcome], None] = lambda outcome: None,
+) -> tuple[DataFrame, list[Outcome]]:
+    """Tune the task's models side by side on one split; return its summary and each model's outcome.
+
+    Regression errors are on the ln(1 + target) scale. Classification predictions come with map
+    coordinates, from principal components or, if asked, t-SNE. `on_finished` hears of each model once its
+    predictions are stored, but of the last one only after the diagnostics of all: a caller that has heard
+    of every model knows that nothing is left to write.
     """
-    spark, task_reports = cleaned.sparkSession, reports.keyed(task=task.name)
-    with cross_validation(task.table(cleaned), task.models, task.kind == CLASSIFICATION, task.feature_scorer) as folds:
-        shared = {"n_train": folds.n_train, "n_test": folds.n_test}
-        if task.kind == CLASSIFICATION:
-            task_reports.write("class_balance", class_balance(folds.rows, [LABEL]).drop("label_name"))
-            coordinates = checkpointed(_plot_coordinates(folds, tsne))
-            shared["n_test_positive"] = coordinates.where(F.col(LABEL) == 1).count()
+    spark, reports = cleaned.sparkSession, reports.keyed(task=task.name)
+    finished: list[Outcome] = []
+    finishing = threading.Lock()
+
+    with cross_validation(task.packed(cleaned), task.models, task.is_classification, task.feature_scorer) as folds:
+        if task.is_classification:
+            reports.write("class_balance", class_balance(folds.rows, [LABEL]).drop("label_name"))
+            coordinates = checkpointed(_map_coordinates(folds, tsne))
+            positives = coordinates.where(F.col(LABEL) == 1).count()
 
         def run(spec: ModelSpec) -> Outcome:
-            own, search = task_reports.keyed(model=spec.name), folds.search(spec)
-            if task.kind == CLASSIFICATION:
-                predictions, metrics = _report_classes(folds.test_predictions(search), coordinates, own)
+            own, search = reports.keyed(model=spec.name), folds.search(spec)
+            scores = as_scores(folds.test_predictions(search), task.is_classification)
+            if task.is_classification:
+                scores = scores.join(coordinates.drop(LABEL), ROW_ID)
             else:
-                predictions, metrics = _report_values(folds.test_predictions(search), own)
-            summary = {
-                "model": spec.name,
-                "n_settings": len(search.settings),
-                "best_params": search.best_params,
-                f"cv_{SCORE_NAMES[task.kind]}": search.best_score,
-                **shared,
-                **metrics,
-            }
+                scores = regression.with_residuals(scores)
+            best = folds.n_train, folds.n_test, len(search.settings), search.best_params, search.best_score
+            own.write("best_setting", table_of_rows(spark, [best], _BEST_SETTING))
             own.write("fold_scores", search.fold_table(spark))
-            own.write(f"{task.kind}_summary", summary_table(spark, task.kind, [summary]).drop("model"))
-            outcome = Outcome(task, spec, search, summary, predictions)
-            if on_finished:
-                on_finished(outcome)
+            predictions = own.write(f"{task.kind}_predictions", scores)
+            outcome = Outcome(task, spec, search, folds.n_train, folds.n_test, predictions)
+            with finishing:
+                finished.append(outcome)
+                if len(finished) < len(task.models):
+                    on_finished(outcome)
             return outcome
 
-        return in_parallel(spark, run, task.models, len(task.models))
-
+        outcomes = in_parallel(spark, run, task.models, len(task.models))
 
-def _only_row(df: DataFrame) -> dict[str, Any]:
-    return next((row.asDict() for row in df.collect()), {})
+    if task.is_classification:
+        summary = _diagnose_classes(spark, reports, positives)
+    else:
+        summary = _diagnose_values(spark, reports)
+    stored = reports.write(f"{task.kind}_summary", summary, BY_MODEL)
+    on_finished(finished[-1])
+    return stored.where(F.col("model").isin([spec.name for spec in task.models])), outcomes
 
 
-def _report_values(predicted: DataFrame, reports: Reports) -> tuple[DataFrame, dict[str, Any]]:
-    pairs = predicted.withColumnsRenamed({LABEL: "actual", "prediction": "predicted"})
-    written = reports.write("regression_predictions", regression.with_residuals(pairs))
-    reports.write("residual_histogram", regression.residual_histogram(written))
-    reports.write("residual_density", regression.residual_density(written))
-    return written, _only_row(regression.regression_metrics(written))
-
-
-def _report_classes(predicted: DataFrame, coordinates: DataFrame, reports: Reports) -> tuple[DataFrame, dict[str, Any]]:
-    classes = predicted.select(
-        ROW_ID,
-        F.col(LABEL).cast("int").alias("actual_class"),
-        classification.likelier_class("prediction").alias("predicted_class"),
-        F.col("prediction").alias("probability"),
+def _diagnose_values(spark: SparkSession, reports: Reports) -> DataFrame:
+    """Write the diagnostics of all of a task's stored regressors at once, and return their summary."""
+    scores = reports.read(spark, "regression_predictions", f"model string, {_VALUES}")
+    side_by_side(
+        spark,
+        lambda: reports.write("residual_histogram", regression.residual_histogram(scores, BY_MODEL), BY_MODEL),
+        lambda: reports.write("residual_density", regression.residual_density(scores, BY_MODEL), BY_MODEL),
+    )
+    best = reports.read(spark, "best_setting", f"model string, {_BEST_SETTING}").withColumnRenamed("cv_score", "cv_r2")
+    return best.join(regression.regression_metrics(scores, BY_MODEL).drop("n"), BY_MODEL, "left")
+
+
+def _diagnose_classes(spark: SparkSession, reports: Reports, test_positives: int) -> DataFrame:
+    """Write the diagnostics of all of a task's stored classifiers at once, and return their summary."""
+    scores = reports.read(spark, "classification_predictions", f"model string, {_CLASSES}")
+    thresholds = checkpointed(ranking.exact_thresholds(scores, BY_MODEL))
+    per_class, *_ = side_by_side(
+        spark,
+        lambda: reports.write("class_report", classification.class_report(scores, BY_MODEL), BY_MODEL),
+        lambda: reports.write("confusion_matrix", classification.confusion_matrix(scores, BY_MODEL), BY_MODEL),
+        lambda: reports.write("roc_curve", ranking.roc_curve(thresholds, BY_MODEL), BY_MODEL),
+        lambda: reports.write("precision_recall_curve", ranking.precision_recall_curve(thresholds, BY_MODEL), BY_MODEL),
+    )
+    hits = per_class.groupBy(*BY_MODEL, "accuracy").agg(F.expr("max(if(entry = '1', f1, 0D)) AS f1"))
+    areas = ranking.ranking_metrics(thresholds, BY_MODEL).drop("n", "n_positive")
+    best = reports.read(spark, "best_setting", f"model string, {_BEST_SETTING}").selectExpr(
+        "model",
+        "n_train",
+        "n_test",
+        f"{test_positives}L AS n_test_positive",
+        "n_settings",
+        "best_params",
+        "cv_score AS cv_accuracy",
     )
-    written = reports.write("classification_predictions", classes.join(coordinates.drop(LABEL), ROW_ID))
-    per_class = reports.write("class_report", classification.class_report(written))
-    reports.write("confusion_matrix", classification.confusion_matrix(written))
-    thresholds = checkpointed(ranking.exact_thresholds(written))
-    reports.write("roc_curve", ranking.roc_curve(thresholds))
-    reports.write("precision_recall_curve", ranking.precision_recall_curve(thresholds))
-    hits = per_class.selectExpr("max(accuracy) AS accuracy", "max(if(entry = '1', f1, 0D)) AS f1")
-    return written, _only_row(hits) | _only_row(ranking.ranking_metrics(thresholds))
+    return best.join(hits, BY_MODEL, "left").join(areas, BY_MODEL, "left")
 
 
-def _plot_coordinates(folds: CrossValidation, tsne: bool) -> DataFrame:
+def _map_coordinates(folds: CrossValidation, tsne: bool) -> DataFrame:
     """The test rows' labels and places on 2-D and 3-D maps of the features that the default selection keeps."""
     test, components = folds.rows.where(IS_TEST), []
     with suppress(FitError):
         projection = folds.profiles[None].projection()
         preparation = PreparationModel.of(projection if tsne else projection.leading(3), folds.features)
-        named = [f"{FEATURES}[{at}] AS {quoted(folds.features[at])}" for at in projection.positions]
-        test, components = preparation.transform(test.selectExpr(ROW_ID, LABEL, *named)), preparation.outputs()
+        test, components = preparation.transform_packed(test, folds.features), preparation.outputs()
     if tsne and components:
         return add_tsne_maps(checkpointed(test), components).select(ROW_ID, LABEL, *MAP_COLUMNS)
     x, y, z = [*components, "0D", "0D", "0D"][:3]

@@ -8,7 +8,7 @@ from assayflow.operators.features import add_logs
 from assayflow.operators.labels import add_labels, class_balance
 from assayflow.operators.ordering import with_row_index
 from assayflow.plans.presets import EXPLORATORY, LABEL_RULES, clean
-from assayflow.runtime import checkpointed, in_parallel
+from assayflow.runtime import checkpointed, side_by_side
 from assayflow.sources.reports import Reports
 from assayflow.sources.schema import LOG_TARGETS, TARGETS, feature_columns, value_columns
 from assayflow.sources.tables import read_assays, read_ratings
@@ -51,12 +51,10 @@ def explore(
     assays, reports = read_assays(spark, input_path, text_as_missing), Reports(output_folder)
     columns = value_columns(assays)
 
-    def side_by_side(*steps):
-        return in_parallel(spark, lambda step: step(), steps, len(steps))
-
     def before_trimming() -> None:
         targets = checkpointed(drop_incomplete(assays, columns).select(*TARGETS))
         side_by_side(
+            spark,
             lambda: reports.write("target_histograms", distributions.column_histograms(targets, TARGETS)),
             lambda: reports.write("target_densities", distributions.column_densities(targets, TARGETS)),
             lambda: reports.write("target_box_stats", distributions.box_stats(targets, TARGETS)),
@@ -65,6 +63,7 @@ def explore(
     def trimmed_targets(trimmed: DataFrame) -> None:
         targets = checkpointed(trimmed.select(*ALL_TARGETS))
         side_by_side(
+            spark,
             lambda: reports.write("trimmed_histograms", distributions.column_histograms(targets, ALL_TARGETS)),
             lambda: reports.write("trimmed_densities", distributions.column_densities(targets, ALL_TARGETS)),
             lambda: reports.write("target_correlation_matrix", correlation.correlations(targets, ALL_TARGETS)),
@@ -74,12 +73,14 @@ def explore(
     def after_trimming() -> DataFrame:
         trimmed = exploratory_table(assays)
         strongest, _ = side_by_side(
+            spark,
             lambda: reports.write("top_correlated", correlation.top_correlated(descriptor_correlations(trimmed))),
             lambda: trimmed_targets(trimmed),
         )
         return strongest
 
     strongest, *_ = side_by_side(
+        spark,
         after_trimming,
         before_trimming,
         lambda: reports.write("column_types", profiling.schema_profile(assays)),

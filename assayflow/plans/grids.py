@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from assayflow.learners.base import Learner, Setting
+from assayflow.learners.boosting import GradientBoosting
 from assayflow.learners.extra_trees import ExtraTrees
 from assayflow.learners.knn import NearestNeighbours
 from assayflow.learners.linear import ElasticNet, Lasso, Logistic, Ridge
-from assayflow.learners.mllib import GradientBoosting, RandomForest
+from assayflow.learners.random_forest import RandomForest
 from assayflow.learners.svr import SupportVectorRegression
 
 

@@ -18,7 +18,7 @@ from assayflow.plans.presets import clean
 from assayflow.plans.recipes import add_base_features, learn_charge_components
 from assayflow.plans.tasks import REGRESSION_TASKS, Task
 from assayflow.runtime import in_parallel
-from assayflow.sources.schema import CANDIDATE_ID, CORE_DESCRIPTORS, feature_columns
+from assayflow.sources.schema import CANDIDATE_ID, CORE_DESCRIPTORS
 from assayflow.stages.columnwise import FillModel, RobustScaler
 from assayflow.stages.linear import LinearModel
 from assayflow.stages.preparation import Preparation
@@ -45,11 +45,12 @@ def save_screening_models(assays: DataFrame, model_folder: str, tasks: Sequence[
     cleaned = clean(assays, charge_components=components)
 
     def save(task: Task) -> None:
-        table = task.table(cleaned).where(F.col(LABEL).isNotNull())
-        training = holdout(table).where(f"NOT {IS_TEST}")
+        rows, features = task.packed(cleaned)
+        training = holdout(rows).where(f"NOT {IS_TEST}")
         try:
-            preparation = Preparation(columns=feature_columns(table)).fit(training)
-            stages = [preparation, _ridge(preparation.transform(training), preparation.outputs(), _output_of(task))]
+            preparation = Preparation(columns=features).fit_packed(training)
+            scores = preparation.transform_packed(training, features)
+            stages = [preparation, _ridge(scores, preparation.outputs(), _output_of(task))]
         except FitError:
             # With no feature to go by, the best prediction is the mean label, or null without rows.
             (mean,) = training.agg(F.avg(LABEL)).first()

@@ -10,7 +10,8 @@ import logging
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +26,27 @@ from assayflow.functions import numeric
 from assayflow.functions.columns import LABEL, ROW_ID
 from assayflow.functions.matrices import to_lists, to_matrix, to_vector
 from assayflow.learners.base import EXAMPLES, PREDICTIONS, Learner, Predictor, Setting, Trial
+from assayflow.operators.batches import map_batches
 from assayflow.operators.splits import FOLD, FOLDS, IS_TEST, split_and_fold
 from assayflow.plans.grids import PREPARATION_GRID, ModelSpec
 from assayflow.runtime import cached, checkpointed, in_parallel, partitions_for, table_of_rows
-from assayflow.sources.schema import feature_columns
 from assayflow.stages.columnwise import KEPT_FEATURES
-from assayflow.stages.preparation import FEATURES, Projection, Scorer, TrainingProfile, profile_training_sets
+from assayflow.stages.preparation import (
+    FEATURES,
+    PackedTable,
+    Projection,
+    Scorer,
+    TrainingProfile,
+    profile_training_sets,
+)
 
 logger = logging.getLogger(__name__)
 
 FITS_AT_ONCE = 10
 
+# A grid this small refits every setting in the scans of its folds, which is quicker than a second series of scans.
+FEW_SETTINGS = 2
+
 # What an impossible setting raises. Anything else, such as a lost cluster, must stop the search,
 # or its scores would depend on luck.
 FIT_FAILURES = (ValueError, TypeError, LookupError, ArithmeticError, IllegalArgumentException)
@@ -73,14 +84,14 @@ class SearchResult:
     fold_scores: Sequence[Sequence[float | None]]
     model: TunedModel | None = None
 
-    @property
+    @cached_property
     def mean_scores(self) -> list[float | None]:
         return [
             None if None in scores else round(math.fsum(scores) / len(scores), SCORE_DECIMALS)
             for scores in self.fold_scores
         ]
 
-    @property
+    @cached_property
     def best(self) -> int | None:
         """The position of the setting with the highest mean score, the first in a tie."""
         scored = {at: score for at, score in enumerate(self.mean_scores) if score is not None}
@@ -125,22 +136,21 @@ def _examples(rows: DataFrame, views: Iterable[_View]) -> DataFrame:
     """
     views = list(views)
 
-    def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            features, folds = to_matrix(batch[FEATURES]), to_vector(batch[FOLD].fill_null(-1))
-            for view in views:
-                used = (folds >= 0) | (view.fold is None)
-                yield pa.record_batch(
-                    {
-                        "view": np.full(used.sum(), view.id, np.int32),
-                        ROW_ID: batch[ROW_ID].filter(used),
-                        LABEL: batch[LABEL].filter(used),
-                        "x": to_lists(view.projection.scores(features)[used]),
-                        "held_out": folds[used] == (-1 if view.fold is None else view.fold),
-                    }
-                )
+    def project(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        features, folds = to_matrix(batch[FEATURES]), to_vector(batch[FOLD].fill_null(-1))
+        for view in views:
+            used = (folds >= 0) | (view.fold is None)
+            yield pa.record_batch(
+                {
+                    "view": np.full(used.sum(), view.id, np.int32),
+                    ROW_ID: batch[ROW_ID].filter(used),
+                    LABEL: batch[LABEL].filter(used),
+                    "x": to_lists(view.projection.scores(features)[used]),
+                    "held_out": folds[used] == (-1 if view.fold is None else view.fold),
+                }
+            )
 
-    return rows.mapInArrow(project, f"{EXAMPLES}, held_out boolean")
+    return map_batches(rows, project, f"{EXAMPLES}, held_out boolean")
 
 
 def _preparation_of(setting: Setting) -> tuple[int | str, int | float | None]:
@@ -185,14 +195,30 @@ class CrossValidation:
         settings, folds = spec.settings(), [fold for fold in self.profiles if fold is not None]
         distinct: dict[tuple, Trial] = {}
         trials = [[self._trial(setting, fold, distinct) for fold in folds] for setting in settings]
+        if len(settings) <= FEW_SETTINGS:
+            for setting in settings:
+                self._trial(setting, None, distinct)
+
+        scores: dict[int, float | None] = {}
+        refitted: dict[int, Predictor] = {}
+        final_views = {view.id for view in self.views.values() if view.fold is None}
+
+        def run(batch: Sequence[Trial]) -> None:
+            for fitted, predictor in self._fit(spec.learner, batch):
+                refitted.update({trial.id: predictor for trial in fitted if trial.view in final_views})
+                if on_folds := [trial for trial in fitted if trial.view not in final_views]:
+                    scores.update(self._scores(predictor, on_folds))
 
-        batches = spec.learner.batches(list(distinct.values())) if distinct else []
-        found = in_parallel(self.rows.sparkSession, lambda batch: self._scores(spec.learner, batch), batches, at_once)
-        scores = {trial_id: score for part in found for trial_id, score in part.items()}
+        in_parallel(self.rows.sparkSession, run, spec.learner.batches(list(distinct.values())), at_once)
         result = SearchResult(settings, [[trial and scores.get(trial.id) for trial in row] for row in trials])
-        if result.best is None:
+        winner = None if result.best is None else self._trial(result.best_setting, None, distinct)
+        if winner and winner.id not in refitted:
+            run([winner])
+        if not (winner and winner.id in refitted):
             return result
-        return SearchResult(settings, result.fold_scores, self._refit(spec.learner, result.best_setting))
+        projection = self.views[None, _preparation_of(result.best_setting)[0]].projection.leading(winner.width)
+        predictor = refitted[winner.id].of_trials([winner])
+        return replace(result, model=TunedModel(self.features, projection, winner, predictor))
 
     def test_predictions(self, result: SearchResult) -> DataFrame:
         """(row_id, label, prediction) of the test rows under the refitted model; empty if there is none."""
@@ -211,10 +237,10 @@ class CrossValidation:
             return None
         return distinct.setdefault((view.id, width, repr(own)), Trial(len(distinct), view.id, width, own))
 
-    def _fit(self, learner: Learner, trials: Sequence[Trial]) -> list[Predictor]:
+    def _fit(self, learner: Learner, trials: Sequence[Trial]) -> list[tuple[Sequence[Trial], Predictor]]:
         """Fit trials together. If that fails, halve the group until the failing trials stand alone."""
         try:
-            return [learner.fit(self.examples.where("NOT held_out"), trials)]
+            return [(trials, learner.fit(self.examples.where("NOT held_out"), trials))] if trials else []
         except FIT_FAILURES as error:
             if len(trials) == 1:
                 logger.warning("%s could not fit %s: %s", type(learner).__name__, dict(trials[0].setting), error)
@@ -222,49 +248,42 @@ class CrossValidation:
         middle = len(trials) // 2
         return self._fit(learner, trials[:middle]) + self._fit(learner, trials[middle:])
 
-    def _scores(self, learner: Learner, trials: Sequence[Trial]) -> dict[int, float | None]:
-        scores = {}
-        for predictor in self._fit(learner, trials):
-            predictions = predictor.predict(self.examples.where("held_out"))
-            if self.classification:
-                classes = {"actual_class": F.col(LABEL), "predicted_class": likelier_class("prediction")}
-                by_trial = outcome_counts(predictions.withColumns(classes), ["trial"]).select("trial", "accuracy")
-            else:
-                values = predictions.withColumnsRenamed({LABEL: "actual", "prediction": "predicted"})
-                by_trial = regression_metrics(values, ["trial"]).select("trial", "r2")
-            scores.update(by_trial.collect())
-        return scores
-
-    def _refit(self, learner: Learner, setting: Setting) -> TunedModel | None:
-        trial = self._trial(setting, None, {})
-        for predictor in self._fit(learner, [trial]) if trial else []:
-            return TunedModel(self.features, self.views[None, _preparation_of(setting)[0]].projection, trial, predictor)
-        return None
-
-
-def packed_rows(table: DataFrame) -> DataFrame:
-    """The labelled rows of a task table as (row_id, label, features), with all features in one array."""
-    return table.where(numeric.is_finite(LABEL)).selectExpr(
-        f"bigint({ROW_ID}) AS {ROW_ID}",
-        f"double({LABEL}) AS {LABEL}",
-        f"{numeric.packed(feature_columns(table))} AS {FEATURES}",
-    )
+    def _scores(self, predictor: Predictor, trials: Sequence[Trial]) -> dict[int, float | None]:
+        predictions = predictor.of_trials(trials).predict(self.examples.where("held_out"))
+        return dict(model_scores(as_scores(predictions, self.classification), self.classification, ["trial"]).collect())
+
+
+def as_scores(predictions: DataFrame, classification: bool) -> DataFrame:
+    """A learner's `label` and `prediction` under the names that evaluation reads."""
+    if not classification:
+        return predictions.withColumnsRenamed({LABEL: "actual", "prediction": "predicted"})
+    classes = {"actual_class": F.col(LABEL).cast("int"), "predicted_class": likelier_class("prediction")}
+    return predictions.withColumns(classes | {"probability": F.col("prediction")}).drop(LABEL, "prediction")
+
+
+def model_scores(scores: DataFrame, classification: bool, by: Sequence[str] = ()) -> DataFrame:
+    """The `score` by which models are tuned and compared: accuracy or R-squared."""
+    if classification:
+        return outcome_counts(scores, by).selectExpr(*by, "accuracy AS score")
+    return regression_metrics(scores, by).selectExpr(*by, "r2 AS score")
 
 
 @contextmanager
 def cross_validation(
-    table: DataFrame, specs: Sequence[ModelSpec], classification: bool, scorer: Scorer, folds: int = FOLDS
+    table: PackedTable, specs: Sequence[ModelSpec], classification: bool, scorer: Scorer, folds: int = FOLDS
 ) -> Iterator[CrossValidation]:
-    """Split and fold a table of `row_id`, `label` and features, and prepare it for the given models.
+    """Split and fold a task's rows, and prepare them for the given models.
 
-    Rows without a label are left out. Folds keep the class shares if the task is a classification.
+    Folds keep the class shares if the task is a classification.
     """
-    features = feature_columns(table)
-    with cached(packed_rows(table)) as packed:
-        n = packed.count()
-        folded = split_and_fold(packed, LABEL if classification else None, folds)
-        # The checkpoint also cuts the wide plan, which would otherwise travel with each of many small jobs.
-        rows = checkpointed(folded.repartition(partitions_for(n, len(features)), ROW_ID).sortWithinPartitions(ROW_ID))
+    if not specs:
+        raise ValueError("a search needs at least one model")
+    packed, features = table
+    # Folds are dealt on the keys alone, so that the wide rows are shuffled once, into their final layout.
+    keys = checkpointed(packed.select(ROW_ID, LABEL))
+    n, sides = keys.count(), split_and_fold(keys, LABEL if classification else None, folds).drop(LABEL)
+    wide, narrow = (part.repartition(partitions_for(n, len(features)), ROW_ID) for part in (packed, sides))
+    rows = checkpointed(wide.join(narrow.hint("merge"), ROW_ID).sortWithinPartitions(ROW_ID))
 
     training_sets = {fold: f"{FOLD} != {fold}" for fold in range(folds)} | {None: f"NOT {IS_TEST}"}
     profiles = dict(zip(training_sets, profile_training_sets(rows, len(features), scorer, [*training_sets.values()])))

@@ -13,7 +13,7 @@ from assayflow.plans import grids, recipes
 from assayflow.plans.grids import CLASSIFIERS, REGRESSORS, ModelSpec
 from assayflow.plans.presets import PROMISING_SELECTIVITY
 from assayflow.sources.schema import feature_columns
-from assayflow.stages.preparation import Scorer, by_anova_f, by_correlation, by_mutual_information
+from assayflow.stages.preparation import PackedTable, Scorer, by_anova_f, by_correlation, by_mutual_information
 
 REGRESSION, CLASSIFICATION = "regression", "classification"
 
@@ -32,13 +32,17 @@ class Task:
     threshold: Threshold | None = None
     scorer: Scorer | None = None
 
+    @property
+    def is_classification(self) -> bool:
+        return self.threshold is not None
+
     @property
     def kind(self) -> str:
-        return REGRESSION if self.threshold is None else CLASSIFICATION
+        return CLASSIFICATION if self.is_classification else REGRESSION
 
     @property
     def feature_scorer(self) -> Scorer:
-        return self.scorer or (by_correlation if self.kind == REGRESSION else by_anova_f)
+        return self.scorer or (by_anova_f if self.is_classification else by_correlation)
 
     def with_models(self, *names: str) -> "Task":
         """The same task with only the named models."""
@@ -54,15 +58,29 @@ class Task:
         Regression keeps rows with undefined features, which the preparation fills. Classification drops
         them before its threshold is worked out.
         """
-        rows = self.recipe(cleaned)
-        features = feature_columns(rows)
-        if self.kind == REGRESSION:
-            rows = with_expressions(rows, {LABEL: numeric.log1p(quoted(self.target))})
+        rows, features = self._unlabelled(cleaned)
+        if self.is_classification:
+            rows = add_labels(rows, {LABEL: LabelRule(self.target, self.threshold)})
         else:
-            complete = drop_incomplete(rows, [self.target, *features])
-            rows = add_labels(complete, {LABEL: LabelRule(self.target, self.threshold)})
+            rows = with_expressions(rows, {LABEL: numeric.log1p(quoted(self.target))})
         return rows.selectExpr(ROW_ID, LABEL, *map(quoted, features))
 
+    def packed(self, cleaned: DataFrame) -> PackedTable:
+        """The labelled rows of `table`, stored with all features in one array."""
+        key = [f"bigint({ROW_ID}) AS {ROW_ID}"]
+        if self.threshold is not median:
+            table = self.table(cleaned)
+            return PackedTable.of(table, feature_columns(table), keep=key)
+        # The median comes from the stored rows, which saves deriving all features a second time.
+        measured = PackedTable.of(*self._unlabelled(cleaned), quoted(self.target), key)
+        labelled = add_labels(measured.rows, {LABEL: LabelRule(LABEL, median)})
+        return measured._replace(rows=with_expressions(labelled, {LABEL: f"double({LABEL})"}))
+
+    def _unlabelled(self, cleaned: DataFrame) -> tuple[DataFrame, list[str]]:
+        rows = self.recipe(cleaned)
+        features = [name for name in feature_columns(rows) if name != self.target]
+        return drop_incomplete(rows, [self.target, *features]) if self.is_classification else rows, features
+
 
 TASKS = {
     task.name: task

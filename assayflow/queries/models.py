@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from assayflow.evaluation.classification import likelier_class
 from assayflow.functions.columns import LABEL, ROW_ID
-from assayflow.learners.base import Learner, Setting
+from assayflow.learners.base import Learner, Setting, trials_of
+from assayflow.learners.boosting import GradientBoosting
 from assayflow.learners.extra_trees import ExtraTrees
 from assayflow.learners.knn import WEIGHTS, NearestNeighbours
 from assayflow.learners.linear import ElasticNet, Lasso, Logistic, Ridge
-from assayflow.learners.mllib import GradientBoosting, RandomForest
+from assayflow.learners.random_forest import RandomForest
 from assayflow.learners.svr import SupportVectorRegression
 from assayflow.operators.embedding import MAP_COLUMNS, add_tsne_maps
 from assayflow.operators.neighbours import POWERS
@@ -103,7 +104,8 @@ def random_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gbt_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log IC50 by gradient-boosted trees on all descriptors."""
-    return _as_values(_tested(_activity(spark, data_dir, DESCRIPTORS), GradientBoosting(classification=False), BOOSTING))
+    study = _activity(spark, data_dir, DESCRIPTORS)
+    return _as_values(_tested(study, GradientBoosting(classification=False), BOOSTING))
 
 
 def knn_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +113,8 @@ def knn_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = [{"neighbours": NEIGHBOURS, "weights": weights} for weights in WEIGHTS]
     predictions = _tested(_activity(spark, data_dir, BULK_PROPERTIES).scaled(), NearestNeighbours(), *settings)
     return predictions.groupBy(ROW_ID, F.col(LABEL).alias("actual")).agg(
-        *(F.expr(f"max(if(trial = {at}, prediction, NULL)) AS predicted_{name}") for at, name in enumerate(("uniform", "weighted")))
+        F.expr("max(if(trial = 0, prediction, NULL)) AS predicted_uniform"),
+        F.expr("max(if(trial = 1, prediction, NULL)) AS predicted_weighted"),
     )
 
 
@@ -127,7 +130,9 @@ def logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """SI above 8 by a vote of the five nearest training compounds, under each metric and weighting."""
-    settings = [{"neighbours": NEIGHBOURS, "metric": metric, "weights": weights} for metric in POWERS for weights in WEIGHTS]
+    settings = [
+        {"neighbours": NEIGHBOURS, "metric": metric, "weights": weights} for metric in POWERS for weights in WEIGHTS
+    ]
     predictions = _tested(_promise(spark, data_dir, BULK_PROPERTIES).scaled(), NearestNeighbours(), *settings)
     return _as_classes(predictions, ROW_ID, _of_trial(settings, "metric"), _of_trial(settings, "weights"))
 
@@ -150,8 +155,9 @@ def gbt_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 descriptors that a random forest relies on most for SI above 8; all importances are written."""
-    forest = _promise(spark, data_dir, DESCRIPTORS).fit(RandomForest(classification=True), CLASSIFYING_FOREST)
-    stored = Reports.of_new_run(spark, "top_importances").write("importances", forest.importances(spark, 0, DESCRIPTORS))
+    study, (trial,) = _promise(spark, data_dir, DESCRIPTORS), trials_of(DESCRIPTORS, [CLASSIFYING_FOREST])
+    importances = RandomForest(classification=True).importances(study.training_examples(), trial, DESCRIPTORS)
+    stored = Reports.of_new_run(spark, "top_importances").write("importances", importances)
     return with_place(stored, [F.desc("importance"), "feature"], TOP_IMPORTANCES).select("place", *stored.columns)
 
 

@@ -16,6 +16,12 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 # Bounds on the numbers held by one partition of a table that is scanned again and again.
 SMALLEST_PARTITION_CELLS = 60_000
 LARGEST_PARTITION_CELLS = 16_000_000
@@ -23,9 +29,7 @@ LARGEST_PARTITION_CELLS = 16_000_000
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, spark-submit or the Spark defaults choose it."""
-    builder = SparkSession.builder.appName("assayflow").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("assayflow").config(map=SESSION_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -51,7 +55,10 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute `df` into the shared folder, so that it outlives caches and lost executors."""
+    """Compute `df` into the shared folder, where it survives lost executors.
+
+    Unlike a cache this also cuts the plan, which over hundreds of columns is slow to optimise and to ship.
+    """
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
@@ -88,13 +95,18 @@ def in_parallel(spark: SparkSession, work: Callable[[Any], Any], items: Iterable
             pool.shutdown(cancel_futures=True)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at the same time, and return their results in order."""
+    return in_parallel(spark, lambda step: step(), steps, len(steps))
+
+
 def table_of_columns(spark: SparkSession, columns: Sequence, schema: str | StructType) -> DataFrame:
     """A small table of fitted values, given column by column. NaN becomes null."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(struct)
     columns = columns or [[] for _ in fields]
     arrays = [pa.array(values, field.type, from_pandas=True) for values, field in zip(columns, fields, strict=True)]
-    return spark.createDataFrame(pa.Table.from_arrays(arrays, schema=fields), struct)
+    return spark.createDataFrame(pa.Table.from_arrays(arrays, schema=fields), struct).coalesce(1)
 
 
 def table_of_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

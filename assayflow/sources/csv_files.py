@@ -15,6 +15,12 @@ from assayflow.sources.export_lines import is_integer, is_missing, number, trimm
 # The plain names of an exported index: an empty header, "Unnamed: 0" or an explicit key.
 INDEX_NAMES = (ROW_ID, "c0", "unnamed_0", "")
 
+# What a field holds. An infinity is a number that cannot be used, so it is missing and not text.
+_MISSING, _WHOLE, _FRACTIONAL, _TEXT = range(4)
+_FIELD_KIND = f"""CASE
+    WHEN parsed IS NOT NULL THEN if(length(field) < 16 AND {is_integer("field")}, {_WHOLE}, {_FRACTIONAL})
+    WHEN {is_missing("field")} OR field RLIKE '(?i)^[+-]?inf(inity)?$' THEN {_MISSING} ELSE {_TEXT} END"""
+
 
 def plain_name(header: str) -> str:
     """A header as a lower-case identifier: "IC50, mM" becomes ic50_mm."""
@@ -35,8 +41,6 @@ def read_numeric_csv(spark: SparkSession, path: str, text_as_missing: bool = Fal
     index = next((headers[name] for name in INDEX_NAMES if name in headers), "NULL")
     names = [name for name in headers if name not in INDEX_NAMES]
 
-    kind = f"""CASE WHEN {is_missing("field")} THEN 0 WHEN {number("field")} IS NULL THEN 3
-                    WHEN {is_integer("field")} AND length(field) < 16 THEN 1 ELSE 2 END"""
     parsed = checkpointed(
         raw.selectExpr(
             f"try_cast({index} AS bigint) AS {ROW_ID}",
@@ -45,13 +49,14 @@ def read_numeric_csv(spark: SparkSession, path: str, text_as_missing: bool = Fal
             "monotonically_increasing_id() AS serial",
             f"transform(array({', '.join(headers[name] for name in names)}), field -> {trimmed('field')}) AS fields",
         )
-        .withColumn("kinds", F.expr(f"transform(fields, field -> tinyint({kind}))"))
-        .withColumn("fields", F.expr(f"transform(fields, field -> {number('field')})"))
+        .withColumn("numbers", F.expr(f"transform(fields, field -> {number('field')})"))
+        .withColumn("kinds", F.expr(f"zip_with(fields, numbers, (field, parsed) -> tinyint({_FIELD_KIND}))"))
+        .drop("fields")
     )
     types = _column_types(parsed, names, text_as_missing)
     keyed = parsed if has_unique_key(parsed) else _numbered_in_file_order(parsed)
     return keyed.selectExpr(
-        ROW_ID, *(f"CAST(fields[{at}] AS {types[name]}) AS {quoted(name)}" for at, name in enumerate(names))
+        ROW_ID, *(f"CAST(numbers[{at}] AS {types[name]}) AS {quoted(name)}" for at, name in enumerate(names))
     )
 
 
@@ -61,12 +66,13 @@ def has_unique_key(df: DataFrame) -> bool:
 
 
 def _column_types(parsed: DataFrame, names: list[str], text_as_missing: bool) -> dict[str, str]:
-    """Each column's type, from the kinds of its fields: 0 missing, 1 whole, 2 fractional, 3 text."""
+    """Each column's type, from the kinds of its fields."""
     seen = {(names[at], kind) for at, kind in parsed.select(F.posexplode("kinds")).distinct().collect()}
-    with_text = [name for name in names if (name, 3) in seen]
+    with_text = [name for name in names if (name, _TEXT) in seen]
     if with_text and not text_as_missing:
         raise InputError(f"columns are not numeric: {', '.join(with_text)}")
-    return {name: "bigint" if (name, 1) in seen and (name, 2) not in seen else "double" for name in names}
+    counts = {name for name in names if (name, _WHOLE) in seen and (name, _FRACTIONAL) not in seen}
+    return {name: "bigint" if name in counts else "double" for name in names}
 
 
 def _numbered_in_file_order(parsed: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Named result tables in an output folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,17 +39,21 @@ class Reports:
         return Reports(self.folder, (*self.keys, *keys.items()))
 
     def path(self, name: str) -> str:
+        """Where the named report is stored."""
         return "/".join([self.folder.rstrip("/"), name, *(f"{key}={value}" for key, value in self.keys)])
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Store a table as Parquet."""
-        df.write.parquet(self.path(name), mode="overwrite")
-        return df.sparkSession.read.schema(df.schema).parquet(self.path(name))
+    def write(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Store a table as Parquet, with the columns in `by` as further keys."""
+        df.write.partitionBy(*by).parquet(self.path(name), mode="overwrite")
+        return self.read(df.sparkSession, name, df.schema)
+
+    def read(self, spark: SparkSession, name: str, schema: str | StructType) -> DataFrame:
+        """The given columns of a stored Parquet report, which may include keys below these."""
+        wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        stored = spark.read.schema(wanted).parquet(self.path(name))
+        return stored if stored.columns == wanted.names else stored.select(*wanted.names)
 
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Store a table as CSV with a header, in its present order. Empty text reads back as null."""
         df.write.options(**CSV_OPTIONS, emptyValue="").csv(self.path(name), mode="overwrite")
-        return self._read_csv(df.sparkSession, name, df.schema)
-
-    def _read_csv(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-        return spark.read.options(**CSV_OPTIONS, multiLine=True).schema(schema).csv(self.path(name))
+        return df.sparkSession.read.options(**CSV_OPTIONS, multiLine=True).schema(df.schema).csv(self.path(name))

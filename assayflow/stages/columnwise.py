@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.functions import numeric
-from assayflow.functions.columns import LABEL, quoted, with_expressions
+from assayflow.functions.columns import LABEL, present, quoted, with_expressions
 from assayflow.operators import feature_scores
 from assayflow.operators.cleaning import fill_gaps
 from assayflow.operators.correlation import near_duplicates
@@ -28,8 +28,7 @@ class _OnColumns(Stage):
 
     def remaining_columns(self, df: DataFrame) -> list[str]:
         """The stage's columns, less those that an earlier stage dropped."""
-        available = set(df.columns)
-        return [name for name in self["columns"] if name in available]
+        return present(df, self["columns"])
 
 
 class FillModel(Stage, Model):

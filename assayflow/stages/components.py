@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayflow.functions import numeric
-from assayflow.functions.columns import quoted
+from assayflow.functions.columns import present, quoted
 from assayflow.functions.matrices import projected
 from assayflow.operators.moments import component_count, moments
 from assayflow.runtime import table_of_rows
@@ -32,8 +32,8 @@ class _OfColumns(Stage):
     fill = param("fill", "what a missing input counts as; with null, its row is not learned from or scored")
     prefix = param("prefix", "the start of the names of the score columns")
 
-    def inputs(self) -> list[str]:
-        return [numeric.finite(quoted(name), self["fill"]) for name in self["columns"]]
+    def inputs(self, columns: Sequence[str]) -> list[str]:
+        return [numeric.finite(quoted(name), self["fill"]) for name in columns]
 
 
 class ComponentsModel(_OfColumns, Model):
@@ -45,7 +45,7 @@ class ComponentsModel(_OfColumns, Model):
     total_variance = param("total_variance", "the summed training variance of all inputs")
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return with_scores(df, self.inputs(), self["means"], self["loadings"], self["prefix"])
+        return with_scores(df, self.inputs(self["columns"]), self["means"], self["loadings"], self["prefix"])
 
     def explained_variance(self, spark: SparkSession) -> DataFrame:
         """What each component explains: (component, explained, share, cumulative_share)."""
@@ -61,19 +61,22 @@ class ComponentsModel(_OfColumns, Model):
 
 
 class PrincipalComponents(_OfColumns, Estimator):
-    """Learns the directions of greatest variance from one scan."""
+    """Learns the directions of greatest variance from one scan, among the columns that the table still has."""
 
     components = param("components", "how many to keep: a number, a share of variance to exceed, or null for all")
     defaults = {"components": None, "fill": None, "prefix": "pc"}
 
     def _fit(self, df: DataFrame) -> ComponentsModel:
-        learned = moments(df, self.inputs())
+        columns = present(df, self["columns"])
+        learned = moments(df, self.inputs(columns))
         variances, loadings = learned.principal_axes()
         count = component_count(variances, self["components"])
         if count > len(variances):
             raise ValueError(f"{count} components need at least as many columns, not {len(variances)}")
         return ComponentsModel(
-            **{name: self[name] for name in ("columns", "fill", "prefix")},
+            columns=columns,
+            fill=self["fill"],
+            prefix=self["prefix"],
             means=learned.mean.tolist(),
             loadings=loadings[:count].tolist(),
             variances=variances[:count].tolist(),

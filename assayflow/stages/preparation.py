@@ -22,7 +22,7 @@ from assayflow.operators.feature_scores import PERFECT_FIT, best_positions, mutu
 from assayflow.operators.moments import Moments, component_count
 from assayflow.operators.profiling import QUARTILES
 from assayflow.operators.quantiles import ALL_ROWS, OrderStatistics
-from assayflow.runtime import cached
+from assayflow.runtime import checkpointed
 from assayflow.stages.base import Stage, param
 from assayflow.stages.columnwise import KEPT_FEATURES, MIN_VARIANCE
 from assayflow.stages.components import component_names, with_scores
@@ -57,6 +57,19 @@ def by_mutual_information(rows: DataFrame, subsets: Sequence[str], moments: Sequ
 SCORERS = {"correlation": by_correlation, "anova_f": by_anova_f, "mutual_information": by_mutual_information}
 
 
+class PackedTable(NamedTuple):
+    """Stored `rows` that have a `label` and all `features` in one array column, and the features' names."""
+
+    rows: DataFrame
+    features: Sequence[str]
+
+    @classmethod
+    def of(cls, df: DataFrame, features: Sequence[str], label: str = LABEL, keep: Sequence[str] = ()) -> "PackedTable":
+        """Pack the rows for which the SQL expression `label` is usable, together with those in `keep`."""
+        packed = df.selectExpr(*keep, f"double({label}) AS {LABEL}", f"{numeric.packed(features)} AS {FEATURES}")
+        return cls(checkpointed(packed.where(numeric.is_finite(LABEL))), features)
+
+
 class Projection(NamedTuple):
     """What the five steps come to: which features are read, and how they turn into component scores."""
 
@@ -150,6 +163,11 @@ class PreparationModel(Stage, Model):
         """The names of the score columns."""
         return component_names(len(self["loadings"]))
 
+    def transform_packed(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Replace the `features` array of packed rows by the component scores."""
+        selected = [f"{FEATURES}[{features.index(name)}] AS {quoted(name)}" for name in self["columns"]]
+        return self.transform(rows.selectExpr("*", *selected)).drop(FEATURES, *self["columns"])
+
     def _transform(self, df: DataFrame) -> DataFrame:
         scaled = [
             f"({numeric.finite(quoted(name), median)} - {numeric.literal(median)}) / {numeric.literal(scale)}"
@@ -180,10 +198,7 @@ class Preparation(Stage, Estimator):
     }
 
     def _fit(self, df: DataFrame) -> PreparationModel:
-        features, label = self["columns"], quoted(self["label"])
-        packed = df.selectExpr(f"{numeric.packed(features)} AS {FEATURES}", f"double({label}) AS {LABEL}")
-        with cached(packed.where(numeric.is_finite(LABEL))) as rows:
-            return self.fit_packed(rows)
+        return self.fit_packed(PackedTable.of(df, self["columns"], quoted(self["label"])).rows)
 
     def fit_packed(self, rows: DataFrame) -> PreparationModel:
         """Fit to labelled rows that already hold the stage's columns as one `features` array."""
