@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.functions import numeric
-from assayflow.functions.columns import quoted
 from assayflow.functions.matrices import to_vector
-from assayflow.operators.reshaping import POSITION, VALUE, array_cells, per_column
-from assayflow.runtime import table_of_columns
+from assayflow.operators.reshaping import POSITION, VALUE, array_cells
+from assayflow.runtime import table_of_columns, table_of_rows
 
 ALL_ROWS = ("true",)
 
@@ -87,8 +86,11 @@ class OrderStatistics:
         self.n_present = self._coarse.totals(~gaps, width)
         self.n_missing = self._coarse.totals(gaps, width)
 
-    def at(self, ranks: np.ndarray) -> np.ndarray:
-        """The present values at `ranks[subset, element, :]`, counted from 0; NaN where there is none."""
+    def at(self, ranks: np.ndarray, rank_error: float = 0.0) -> np.ndarray:
+        """The present values at `ranks[subset, element, :]`, counted from 0; NaN where there is none.
+
+        With a `rank_error`, a value may come from up to that share of its column earlier.
+        """
         values = np.full(ranks.shape, np.nan)
         wanted = np.flatnonzero((ranks >= 0) & (ranks < self.n_present[..., None]))
         subset, element, _ = np.unravel_index(wanted, ranks.shape)
@@ -96,7 +98,8 @@ class OrderStatistics:
         while True:
             bucket, rank = buckets.locate(subset, range_id, rank)
             values.flat[wanted] = buckets.low[bucket]
-            unsettled = buckets.low[bucket] < buckets.high[bucket]
+            too_many = buckets.counts[subset, bucket] >= rank_error * self.n_present[subset, element]
+            unsettled = too_many & (buckets.low[bucket] < buckets.high[bucket])
             if not unsettled.any():
                 return values
             wanted, subset, element, rank = (part[unsettled] for part in (wanted, subset, element, rank))
@@ -156,20 +159,17 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | No
 def approximate_percentiles(
     df: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.001
 ) -> DataFrame:
-    """Percentiles from one scan with mergeable sketches: (column_name, pct, n, estimate).
+    """Percentiles that usually take two scans at any size: (column_name, pct, n, estimate).
 
-    The rank of an estimate is off by at most `rank_error` times the column's `n` usable values.
+    The search stops at buckets that hold under `rank_error` of the column's `n` usable values, so an
+    estimate is a value of the column whose rank is off by no more than that. This is several times
+    quicker than the one scan of `percentile_approx`, which sorts every cell into a sketch.
     """
-    # Merging sketches can use up the whole tolerance, so they are built for a quarter of it.
-    accuracy = int(4 / rank_error)
-    shares = ", ".join(numeric.literal(percent / 100) for percent in percents)
-    sketches = ", ".join(
-        f"struct(count({value}) AS n, percentile_approx({value}, array({shares}), {accuracy}) AS estimates)"
-        for value in (numeric.finite(quoted(name)) for name in columns)
-    )
-    stats = df.selectExpr(f"array({sketches}) AS stats").selectExpr(f"posexplode(stats) AS ({POSITION}, stat)")
-    return (
-        per_column(stats, columns)
-        .select("column_name", "stat.*", F.posexplode(F.lit(list(percents))).alias("at", "pct"))
-        .selectExpr("column_name", "pct", "n", "estimates[at] AS estimate")
-    )
+    order = OrderStatistics(df, numeric.packed(columns), len(columns))
+    (estimates,) = order.at((order.n_present[..., None] - 1) * np.array(percents) // 100, rank_error)
+    rows = [
+        (name, percent, n, estimate)
+        for name, n, own in zip(columns, order.n_present[0], estimates)
+        for percent, estimate in zip(percents, own)
+    ]
+    return table_of_rows(df.sparkSession, rows, "column_name string, pct int, n bigint, estimate double")

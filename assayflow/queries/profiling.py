@@ -48,7 +48,7 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column's quartiles and trimming cutoff from a single scan, to a thousandth in rank."""
+    """Every column's quartiles and trimming cutoff, to a thousandth in rank."""
     assays = compounds(spark, data_dir)
     return quantiles.approximate_percentiles(assays, value_columns(assays), percents=(25, 50, 75, 99))
 

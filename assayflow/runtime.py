@@ -78,11 +78,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def partitions_for(rows: int, width: int) -> int:
     """How many partitions suit a table that is scanned many times.
 
-    Small tables get few, because starting tasks would cost more than running them. The count
-    depends on the table alone, so seeded fits repeat on a cluster of any size.
+    Small tables get few, because starting tasks would cost more than running them: the count doubles
+    as the table quadruples. It depends on the table alone, so seeded fits repeat on any cluster.
     """
     cells = rows * width
-    return max(1, math.isqrt(cells // SMALLEST_PARTITION_CELLS), math.ceil(cells / LARGEST_PARTITION_CELLS))
+    doublings = round(math.log(max(cells / SMALLEST_PARTITION_CELLS, 1), 4))
+    return max(2**doublings, math.ceil(cells / LARGEST_PARTITION_CELLS))
 
 
 def in_parallel(spark: SparkSession, work: Callable[[Any], Any], items: Iterable, at_once: int) -> list:

@@ -56,7 +56,7 @@ def test_overlapping_subsets_with_filled_gaps(spark):
             np.testing.assert_allclose(found, np.quantile(np.nan_to_num(subset, nan=np.nanmedian(subset)), SHARES))
 
 
-def test_sketched_percentiles_hold_their_error_once_sketches_compress(spark):
+def test_approximate_percentiles_hold_their_rank_error(spark):
     table = spark.range(0, 200_000, numPartitions=7).selectExpr("double(pmod(id * 7919, 200000)) AS x")
     for _, pct, n, estimate in quantiles.approximate_percentiles(table, ["x"], (25, 50, 99)).collect():
         assert n == 200_000
