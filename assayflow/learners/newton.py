@@ -21,7 +21,7 @@ from assayflow.operators.batches import aggregate_batches, merge_by_key
 logger = logging.getLogger(__name__)
 
 MOST_SCANS = 200
-MOST_SWEEPS = 10_000
+MOST_SIGN_CHANGES = 10_000
 # Added to the Hessian's diagonal, relative to it, so that copies of an input do not make it singular.
 DAMPING = 1e-13
 
@@ -50,28 +50,33 @@ class LossSums(NamedTuple):
 def penalised_step(hessian: np.ndarray, gradient: np.ndarray, l1: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The step s that minimises gradient·s + s·hessian·s / 2 + l1·|weights + s|.
 
-    Coordinate descent finds out which weights end up at zero, and a linear solve then gives the rest.
+    With the signs of the weights fixed this is a linear solve. So a weight is dropped when it would cross
+    zero, and admitted when its slope outweighs its penalty, until neither happens (Lee et al., 2007).
     """
     unit = np.sqrt(np.where(np.diag(hessian) > 0, np.diag(hessian), 1.0))
-    hessian, gradient, l1, weights = hessian / np.outer(unit, unit), gradient / unit, l1 / unit, weights * unit
+    hessian, gradient, l1, start = hessian / np.outer(unit, unit), gradient / unit, l1 / unit, weights * unit
     np.fill_diagonal(hessian, 1 + DAMPING)
-
-    reached = weights.copy()
-    for _ in range(MOST_SWEEPS):
-        free, signs = (reached != 0) | (l1 == 0), np.sign(reached)
-        step = np.where(free, 0.0, -weights)
-        step[free] = np.linalg.solve(hessian[np.ix_(free, free)], -(gradient + hessian @ step + l1 * signs)[free])
-        keeps_sign = (l1 == 0) | (np.sign(weights + step) == signs)
-        if np.where(free, keeps_sign, np.abs(gradient + hessian @ step) <= l1 * (1 + 1e-9)).all():
-            return step / unit
-
-        before = reached.copy()
-        for at, row in enumerate(hessian):
-            unpenalised = reached[at] - gradient[at] - row @ (reached - weights)
-            reached[at] = np.sign(unpenalised) * max(abs(unpenalised) - l1[at], 0.0)
-        if np.abs(reached - before).max() <= 1e-12 * np.abs(reached).max():
+    noise = 1e-12 * (np.abs(gradient).max() + np.abs(start).max())
+
+    reached, signs = start.copy(), np.sign(start)
+    for _ in range(MOST_SIGN_CHANGES):
+        free, move = (signs != 0) | (l1 == 0), np.zeros(len(start))
+        slope = gradient + hessian @ (reached - start)
+        move[free] = np.linalg.solve(hessian[np.ix_(free, free)], -(slope + l1 * signs)[free])
+        (crossing,) = np.nonzero((l1 > 0) & (signs * (reached + move) < 0))
+        if len(crossing):
+            shares = -reached[crossing] / move[crossing]
+            reached += shares.min() * move
+            dropped = crossing[shares.argmin()]
+            reached[dropped] = signs[dropped] = 0.0
+            continue
+
+        reached, slope = reached + move, slope + hessian @ move
+        excess = np.where(free, 0.0, np.abs(slope) - l1)
+        if excess.max() <= noise:
             break
-    return (reached - weights) / unit
+        signs[excess.argmax()] = -np.sign(slope[excess.argmax()])
+    return np.where(reached == 0, -weights, (reached - start) / unit)
 
 
 class Descent:

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.ml.classification import LogisticRegression
 
@@ -52,6 +52,7 @@ def test_known_least_squares_weights(spark, learner, setting, weights):
 
 @settings(deadline=None, database=None)
 @given(st.integers(0, 10_000), st.floats(0, 30))
+@example(seed=16, strength=0.0078125)
 def test_a_penalised_step_meets_the_optimality_conditions(seed, strength):
     random = np.random.default_rng(seed)
     x = (random.normal(size=(40, 5)) @ random.normal(size=(5, 5)))[:, [0, 1, 2, 3, 4, 0]] * [1, 1, 0, 50, 1, 1]
