@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayflow.functions.columns import quoted
+
 BROADCAST_BYTES = 32 * 2**20
-SALTS = 256
+# Only the largest groups are salted, which leaves any other with under a thousandth of the rows.
+SALTED_GROUPS = 1024
+SALTS = 512
 
 
 def attach_summary(
@@ -31,8 +35,11 @@ def attach_summary(
     if head.num_rows <= most_rows:
         return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema)), list(keys))
 
+    group = f"xxhash64({', '.join(map(quoted, keys))})"
+    largest = rows.groupBy(F.expr(group)).count().orderBy(F.desc("count")).limit(SALTED_GROUPS).collect()
+    salts = f"if({group} IN ({', '.join(f'{hashed}L' for hashed, _ in largest) or 'NULL'}), {SALTS}, 1)"
     # Each input partition has one salt, so that even exact copies of a row spread out. Every salt
     # finds the same summary row, so the result does not depend on which one a retried task gets.
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.expr(f"pmod(spark_partition_id(), {salts})"))
+    copies = summary.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")

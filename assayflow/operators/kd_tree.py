@@ -51,6 +51,11 @@ class KdTree(NamedTuple):
         _, lows, highs = zip(*boxes)
         return cls(*map(np.array, zip(*splits)), np.array(lows), np.array(highs))
 
+    @property
+    def leaves(self) -> int:
+        """How many boxes the space is cut into."""
+        return int((self.left < 0).sum())
+
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf whose box holds each point."""
         node = np.zeros(len(points), np.int64)

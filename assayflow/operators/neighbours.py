@@ -1,12 +1,12 @@
 """A k-nearest-neighbour join that never compares all pairs.
 
 1. Copies of a point are cut to the k with the smallest ids, since no others can be neighbours.
-2. A k-d tree over a small sample divides the space into cells of bounded size.
+2. A k-d tree over a sample of bounded size divides the space into cells.
 3. Each query meets the points of its own cell, and learns a radius that holds k of them.
 4. It then visits only the cells within that radius, and the best k of all visits are kept.
 
-Cells that attract very many queries are served by several tasks. The column `space` keeps unrelated
-searches apart, so that all folds of a cross-validation share one set of shuffles.
+Cells that hold very many points or attract very many queries are served by several tasks. The column
+`space` keeps unrelated searches apart, so that all folds of a cross-validation share one set of shuffles.
 """
 
 import math
@@ -22,18 +22,22 @@ from assayflow.functions.columns import ROW_ID
 from assayflow.functions.matrices import split_by, to_matrix, to_vector
 from assayflow.operators.batches import map_batches
 from assayflow.operators.kd_tree import KdTree, length
-from assayflow.runtime import checkpointed, table_of_rows
+from assayflow.runtime import checkpointed
 
 POWERS = {"manhattan": 1, "euclidean": 2}
 
-SMALLEST_CELL, LARGEST_CELL = 1024, 2**20
+SMALLEST_CELL = 1024
+# Every task holds the trees of all spaces, so together they get only about this many cells.
+MOST_CELLS = 2**15
 SAMPLES_PER_CELL = 32
 LEAF_POINTS = 256
-QUERIES_PER_TASK = 50_000
+POINTS_PER_TASK, QUERIES_PER_TASK = 2**19, 50_000
 
 # What an approximate search may shrink its radius to, and how many queries it tries that on.
 REACHES = (0.2, 0.3, 0.4, 0.5, 0.65, 0.8, 1.0)
 PROBE_QUERIES = 400
+# With no more cells than this, searching them all is quicker than finding out how many may be skipped.
+FEW_CELLS = 16
 
 _CELL = ["space", "cell"]
 
@@ -44,12 +48,26 @@ class NeighbourIndex:
     Any other columns of points and of queries are carried into the result.
     """
 
-    def __init__(self, points: DataFrame, k: int, cell_points: int | None = None, task_queries: int = QUERIES_PER_TASK):
+    def __init__(
+        self,
+        points: DataFrame,
+        k: int,
+        cell_points: int | None = None,
+        task_points: int = POINTS_PER_TASK,
+        task_queries: int = QUERIES_PER_TASK,
+    ):
         self.k, self.task_queries = k, task_queries
-        copy_number = F.row_number().over(Window.partitionBy("space", "x").orderBy(ROW_ID))
+        # The leading hash spares the sort most comparisons of whole arrays.
+        copy_number = F.row_number().over(Window.partitionBy(F.xxhash64("x"), "space", "x").orderBy(ROW_ID))
         needed = checkpointed(points.withColumn("_copy", copy_number).where(F.col("_copy") <= k).drop("_copy"))
-        self._trees = _cell_trees(needed, cell_points)
-        self._points = _in_home_cells(needed, self._trees)
+        spaces = needed.groupBy("space").agg(F.count("*").alias("n"), F.min(ROW_ID).alias("first_id")).collect()
+        cell_points = cell_points or _cell_size([space.n for space in spaces])
+        # One draw decides both sample and shard, so every space has a sample and every cell a shard 0.
+        is_first = F.col(ROW_ID).isin(sorted({space.first_id for space in spaces}))
+        draw = F.when(is_first, 0.0).otherwise(F.pmod(F.xxhash64(ROW_ID), F.lit(2**52)) / 2**52)
+        self._trees = _cell_trees(needed.where(draw < SAMPLES_PER_CELL / cell_points))
+        self._shards = math.ceil(cell_points / task_points)
+        self._points = _in_home_cells(needed, self._trees).withColumn("shard", (draw * self._shards).cast("int"))
 
     def nearest(self, queries: DataFrame, metrics: Sequence[str] = ("euclidean",)) -> DataFrame:
         """The exact k nearest points of each query (`space`, `query_id`, `x`); all of them, if fewer.
@@ -64,22 +82,37 @@ class NeighbourIndex:
         Distances are true, and about `recall` of the rows are among their query's true k nearest. How
         much may be skipped depends on the data, so it is measured on a few queries first.
         """
+        if all(tree.leaves <= FEW_CELLS for tree in self._trees.values()):
+            return self.nearest(queries, [metric])
         probe = queries.orderBy(F.xxhash64("space", "query_id"), "query_id").limit(PROBE_QUERIES)
         true_radius = F.max(F.expr("if(reach = 1, distance, NULL)")).over(Window.partitionBy("space", "query_id"))
         hits = self._search(probe, [metric], REACHES).withColumn("hit", (F.col("distance") <= true_radius).cast("int"))
         enough = [reach for reach, share in hits.groupBy("reach").avg("hit").collect() if share >= recall]
         return self._search(queries, [metric], [min(enough, default=1.0)]).drop("reach")
 
+    def patches(self, size: int) -> DataFrame:
+        """The indexed points in groups of up to `size` nearby ones, each named by its least id as `patch`."""
+
+        def divide(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by(ROW_ID).drop_columns(["cell", "shard"])
+            points = to_matrix(rows["x"])
+            leaves = KdTree.over(points, size).leaf_of(points)
+            _, first, group = np.unique(leaves, return_index=True, return_inverse=True)
+            return rows.append_column("patch", rows[ROW_ID].take(first[group]))
+
+        schema = StructType(list(self._points.drop("cell", "shard").schema)).add("patch", "long")
+        return self._points.groupBy(*_CELL, "shard").applyInArrow(divide, schema)
+
     def _search(self, queries: DataFrame, metrics: Sequence[str], reaches: Sequence[float]) -> DataFrame:
         k, trees = self.k, self._trees
         ways = [F.struct(F.lit(metric), F.lit(POWERS[metric]), F.lit(reach)) for metric in metrics for reach in reaches]
         queries = queries.select("*", F.inline(F.array(*ways)).alias("metric", "power", "reach"))
         bounded_schema = StructType(list(queries.schema)).add("radius", "double")
-        pair_fields = [*queries.drop("x").schema, *self._points.drop("x", *_CELL).schema]
+        pair_fields = [*queries.drop("x").schema, *self._points.drop("x", "shard", *_CELL).schema]
         pair_schema = StructType(pair_fields).add("distance", "double")
 
         def bound(visitors: pa.Table, cell: _Cell, power: int) -> pa.Table:
-            radius = cell.radius_holding(k, to_matrix(visitors["x"]), power)
+            radius = cell.radius_holding(k, to_matrix(visitors["x"]), to_vector(visitors["reach"]), power)
             return visitors.drop_columns("cell").append_column("radius", [radius])
 
         def best_in_cell(visitors: pa.Table, cell: _Cell, power: int) -> pa.Table:
@@ -87,52 +120,48 @@ class NeighbourIndex:
             query, point, distance = cell.best_within(k, to_matrix(visitors["x"]), radius, reach, power)
             pairs = visitors.drop_columns(["x", "cell", "radius"]).take(query)
             found = cell.rows.drop_columns(["x", *_CELL]).take(point)
-            return pa.table([*pairs.columns, *found.columns, distance], names=pair_schema.names)
+            names = [*pairs.column_names, *found.column_names, "distance"]
+            return pa.table([*pairs.columns, *found.columns, distance], names=names)
 
-        bounded = self._meet(_in_home_cells(queries, trees), bound, bounded_schema)
-        pairs = self._meet(_in_nearby_cells(bounded, trees), best_in_cell, pair_schema)
+        bounded = self._meet(_in_home_cells(queries, trees), bound, bounded_schema, shards=1)
+        pairs = self._meet(_in_nearby_cells(bounded, trees), best_in_cell, pair_schema, self._shards)
         closest = Window.partitionBy("space", "query_id", "power", "reach").orderBy("distance", ROW_ID)
         placed = pairs.repartition("space", "query_id").withColumn("place", F.row_number().over(closest))
         return placed.where(F.col("place") <= k).drop("power")
 
-    def _meet(self, visits: DataFrame, work: Callable[..., pa.Table], schema: StructType) -> DataFrame:
-        """Apply `work(visitors, cell, power)` in each cell, dividing the visitors of crowded ones."""
+    def _meet(self, visits: DataFrame, work: Callable[..., pa.Table], schema: StructType, shards: int) -> DataFrame:
+        """Apply `work(visitors, cell, power)` in the first `shards` of each cell, dividing crowds of visitors."""
         spark, visits = visits.sparkSession, checkpointed(visits)
         # At most one row per cell, so no larger than the trees that every task holds anyway.
         loads = visits.groupBy(*_CELL).agg(F.ceil(F.count("*") / self.task_queries).alias("tasks")).toArrow()
         tasks = F.broadcast(spark.createDataFrame(loads))
-        visitors = visits.join(tasks, _CELL).withColumn("task", F.expr("pmod(xxhash64(query_id), tasks)"))
-        residents = self._points.join(tasks, _CELL).withColumn("task", F.expr("explode(sequence(0L, tasks - 1))"))
+        visitors = visits.join(tasks, _CELL).selectExpr(
+            "*", "pmod(xxhash64(query_id), tasks) AS task", f"explode(sequence(0, {shards - 1})) AS shard"
+        )
+        residents = self._points.where(F.col("shard") < shards).join(tasks, _CELL)
+        residents = residents.withColumn("task", F.expr("explode(sequence(0L, tasks - 1))"))
 
         def meet(left: pa.Table, right: pa.Table) -> pa.Table:
-            if not left.num_rows:
+            if not (left.num_rows and right.num_rows):
                 return pa.table({})
-            cell = _Cell(right.drop_columns("task"))
-            return pa.concat_tables(
-                work(own.drop_columns("task"), cell, power) for power, own in split_by(left, "power")
-            )
+            left, cell = left.drop_columns(["task", "shard"]), _Cell(right.drop_columns(["task", "shard"]))
+            return pa.concat_tables(work(own, cell, power) for power, own in split_by(left, "power"))
 
         # An explicit count keeps adaptive execution from merging partitions that are small but costly.
-        partitions = max(1, min(int(to_vector(loads["tasks"]).sum()), 2 * spark.sparkContext.defaultParallelism))
-        keys = [*_CELL, "task"]
+        meetings = shards * int(to_vector(loads["tasks"]).sum())
+        partitions, keys = max(1, min(meetings, 2 * spark.sparkContext.defaultParallelism)), [*_CELL, "task", "shard"]
         left, right = (side.drop("tasks").repartition(partitions, *keys) for side in (visitors, residents))
         return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(meet, schema)
 
 
-def _cell_trees(points: DataFrame, cell_points: int | None) -> dict[int, KdTree]:
-    """A tree per space whose leaves are the cells, grown on a few sampled points for each cell."""
-    sizes = points.groupBy("space").agg(F.count("*"), F.min(ROW_ID)).collect()
-    rates = table_of_rows(
-        points.sparkSession,
-        [
-            (space, SAMPLES_PER_CELL / (cell_points or min(max(16 * math.sqrt(n), SMALLEST_CELL), LARGEST_CELL)), first)
-            for space, n, first in sizes
-        ],
-        "space int, rate double, first_id bigint",
-    )
-    drawn = f"pmod(xxhash64({ROW_ID}), {2**30}) < rate * {2**30} OR {ROW_ID} = first_id"
-    sample = points.join(F.broadcast(rates), "space").where(drawn).select("space", ROW_ID, "x").toArrow()
-    by_space = split_by(sample.sort_by(ROW_ID), "space")
+def _cell_size(sizes: Sequence[int]) -> int:
+    """How many points a cell should hold, given the number in each space."""
+    return int(max(SMALLEST_CELL, 16 * math.sqrt(max(sizes, default=0)), sum(sizes) / MOST_CELLS))
+
+
+def _cell_trees(sample: DataFrame) -> dict[int, KdTree]:
+    """A tree per space whose leaves are the cells."""
+    by_space = split_by(sample.select("space", ROW_ID, "x").toArrow().sort_by(ROW_ID), "space")
     return {space: KdTree.over(to_matrix(rows["x"]), SAMPLES_PER_CELL) for space, rows in by_space}
 
 
@@ -171,14 +200,17 @@ class _Cell:
         self.tree = KdTree.over(self.points, LEAF_POINTS)
         self.members = _positions_by_value(self.tree.leaf_of(self.points))
 
-    def radius_holding(self, k: int, queries: np.ndarray, power: int) -> np.ndarray:
-        """A radius around each query that holds k points; infinite where the cell has fewer."""
+    def radius_holding(self, k: int, queries: np.ndarray, reach: np.ndarray, power: int) -> np.ndarray:
+        """A radius in which a search of that reach finds k points; infinite where the cell has fewer."""
         radius = np.full(len(queries), np.inf)
         for leaf, rows in _positions_by_value(self.tree.leaf_of(queries)).items():
             near = self.points[self.members[leaf]] if len(self.members[leaf]) >= k else self.points[:k]
             if len(near) >= k:
                 closest = _lower_bounds(queries[rows], near, power).argpartition(k - 1, axis=1)[:, :k]
                 radius[rows] = np.max([length(queries[rows] - near[each], power) for each in closest.T], axis=0)
+            if len(self.members[leaf]) < k:
+                # Points outside the query's own leaf are only sure to be found within the search's reach.
+                radius[rows] *= (1 + 1e-12) / reach[rows]
         return radius
 
     def best_within(

@@ -32,8 +32,8 @@ def test_exact_neighbours_equal_brute_force(spark):
         for place, point in enumerate(np.argsort(row, kind="stable")[:5])
     ]
     columns = ["space", "metric", "query_id", "place", "row_id", "distance"]
-    for cell_points in (40, 1500):
-        index = NeighbourIndex(located(spark, "row_id", points), 5, cell_points, task_queries=30)
+    for cell_points, task_points in ((40, 40), (1500, 1500), (1500, 400)):
+        index = NeighbourIndex(located(spark, "row_id", points), 5, cell_points, task_points, task_queries=30)
         found = index.nearest(located(spark, "query_id", queries | {7: np.zeros((1, 2))}), list(POWERS))
         assert_same_rows(found.select(columns), pd.DataFrame(expected, columns=columns))
     assert "Cartesian" not in physical_plan(found) and "NestedLoop" not in physical_plan(found)
@@ -49,13 +49,28 @@ def test_the_approximate_search_adapts_to_keep_its_recall(spark, width):
     assert 0.93 < np.mean(found.distance <= fifth[found.query_id] * (1 + 1e-12)) < 1
 
 
-def test_rows_beyond_the_landmarks_land_in_their_own_cluster(spark):
+def test_every_row_is_mapped_into_its_own_cluster(spark):
     random = np.random.default_rng(11)
     cluster = np.arange(600) % 6
     points = 6 * np.eye(6)[cluster] + random.normal(size=(600, 6))
     table = table_of(spark, **{f"x{at}": values for at, values in enumerate(points.T)})
-    mapped = add_tsne_maps(table, table.columns[1:], landmarks=120).toPandas().sort_values("row_id")
+    mapped = add_tsne_maps(table, table.columns[1:]).toPandas().sort_values("row_id")
     for axes in (MAP_COLUMNS[:2], MAP_COLUMNS[2:]):
         layout = mapped[list(axes)].to_numpy()
         assert len(np.unique(layout, axis=0)) == 600
         assert np.mean(cluster[brute.distances(layout, layout).argsort(axis=1)[:, 1]] == cluster) > 0.97
+
+
+@pytest.mark.parametrize("values", [[3] * 5, [0.0, -0.0, 2], [1, 1, 2, 4, 4, 4, 9]])
+def test_copies_share_a_finite_place_however_few_the_points(spark, values):
+    mapped = add_tsne_maps(table_of(spark, x=values), ["x"], iterations=80).toPandas()
+    assert len(mapped) == len(values) and np.isfinite(mapped.to_numpy()).all()
+    assert len(mapped.drop(columns="row_id").drop_duplicates()) == len(set(values))
+
+
+def test_an_approximate_search_finds_k_points_beside_a_lone_one(spark):
+    # The points on the second axis are cut off one by one, into boxes of their own.
+    line = np.column_stack([np.linspace(0, 1, 12_000), np.zeros(12_000)])
+    points = np.vstack([line, [[0.5, 9.0], [0.2, -7.0]]])
+    index = NeighbourIndex(located(spark, "row_id", {0: points}), 5, cell_points=500)
+    assert index.nearly_nearest(located(spark, "query_id", {0: points[-500:]})).count() == 5 * 500
