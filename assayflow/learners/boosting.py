@@ -17,16 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.functions.columns import LABEL, ROW_ID
+from assayflow.functions.columns import LABEL
 from assayflow.functions.matrices import split_by, to_matrix, to_vector
 from assayflow.learners.base import BatchPredictor, Learner, Trial, grouped, of_views
 from assayflow.learners.linear import sigmoid
 from assayflow.operators.batches import aggregate_batches, map_batches, merge_by_key
+from assayflow.operators.quantiles import OrderStatistics
 from assayflow.runtime import cached, checkpointed
 
 BINS = 32
-# Bin edges are the quantiles of about this many rows.
-EDGE_SAMPLE_ROWS = 4096
 DEEPEST = 10
 ENSEMBLES_PER_BATCH = 40
 # Stored margins catch up with the finished trees this often; in between, scans apply the new trees.
@@ -153,13 +152,13 @@ class GradientBoosting(Learner):
         return [sum(batch, []) for batch in itertools.batched(ensembles, ENSEMBLES_PER_BATCH)]
 
     def row_cost(self, trials: Sequence[Trial]) -> int:
-        return sum(trial.width for trial in trials) // 4
+        return 1 + sum(width * depth for _, width, _, depth in grouped(trials, _ensemble_key)) // 24
 
     def fit(self, examples: DataFrame, trials: Sequence[Trial]) -> BoostedPredictor:
-        totals = of_views(examples, trials).groupBy("view").agg(F.count("*"), F.avg(LABEL)).collect()
+        means = of_views(examples, trials).groupBy("view").agg(F.avg(LABEL)).collect()
         starts = {
             view: np.log(mean / (1 - mean)) if self.classification else mean
-            for view, _, mean in totals
+            for view, mean in means
             if 0 < mean < 1 or not self.classification
         }
         trials = [trial for trial in trials if trial.view in starts]
@@ -171,7 +170,7 @@ class GradientBoosting(Learner):
             return BoostedPredictor([], {}, {})
 
         own = of_views(examples, trials)
-        edges = _bin_edges(own, max(rows for _, rows, _ in totals))
+        edges = _bin_edges(own, trials)
         by_view = {view: [ensemble for key, ensemble in ensembles.items() if key[0] == view] for view in edges}
         blocks = _first_blocks(own, edges, by_view)
         scans = range(max(ensemble.trees + ensemble.depth - 1 for ensemble in ensembles.values()))
@@ -180,17 +179,12 @@ class GradientBoosting(Learner):
         return BoostedPredictor(trials, edges, ensembles)
 
 
-def _bin_edges(examples: DataFrame, rows: int) -> dict[int, np.ndarray]:
-    """By view and input, the upper edges of all bins but the last."""
-    sample = examples.where(F.pmod(F.xxhash64(ROW_ID), F.lit(rows)) < EDGE_SAMPLE_ROWS)
-    quantiles = (
-        sample.select("view", F.posexplode("x").alias("input", "value"))
-        .groupBy("view", "input")
-        .agg(F.sort_array(F.collect_list("value")).alias("values"))
-        .withColumn("edges", F.expr(f"transform(sequence(1, {BINS - 1}), at -> values[size(values) * at DIV {BINS}])"))
-        .drop("values")
-    )
-    return {view: to_matrix(rows["edges"]) for view, rows in split_by(quantiles.toArrow().sort_by("input"), "view")}
+def _bin_edges(examples: DataFrame, trials: Sequence[Trial]) -> dict[int, np.ndarray]:
+    """By view and input, the upper edges of all bins but the last: quantiles, to within half a bin."""
+    views, width = sorted({trial.view for trial in trials}), max(trial.width for trial in trials)
+    order = OrderStatistics(examples, f"slice(x, 1, {width})", width, [f"view = {view}" for view in views])
+    ranks = order.n_present[..., None] * np.arange(1, BINS) // BINS
+    return dict(zip(views, order.at(ranks, rank_error=0.5 / BINS)))
 
 
 def _first_blocks(

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from assayflow.functions.matrices import times
-from assayflow.learners.base import BatchPredictor, Learner, Setting, Trial, view_moments
+from assayflow.learners.base import BatchPredictor, Learner, Setting, Trial, as_examples, trials_of, view_moments
 from assayflow.learners.newton import Basis, Descent, descend, penalised_step
 from assayflow.stages.linear import LinearModel
 
@@ -70,6 +70,10 @@ class ElasticNet(Learner):
             weights[trial_id] = np.append(slopes, mean[-1] - mean[:width] @ slopes)
         return LinearPredictor(feasible, weights)
 
+    def fit_columns(self, df: DataFrame, inputs: Sequence[str], setting: Setting, output: str) -> LinearModel:
+        """Fit one setting to the named columns and the `label` of a table, as a stage that adds `output`."""
+        return self.fit(as_examples(df, inputs), trials_of(inputs, [setting])).stage(0, inputs, output)
+
 
 class Lasso(ElasticNet):
     """Minimises SSE / 2n + alpha * sum(|w|)."""

@@ -18,15 +18,12 @@ def _as_vectors(examples: DataFrame, trial: Trial) -> DataFrame:
     return examples.select(ROW_ID, LABEL, array_to_vector(F.slice("x", 1, trial.width)).alias("features"))
 
 
-def training_vectors(examples: DataFrame, trial: Trial, row_cost: int) -> tuple[DataFrame, int]:
-    """A trial's examples as MLlib's `features` and `label`, and their number.
+def training_vectors(examples: DataFrame, trial: Trial, partitions: int) -> DataFrame:
+    """A trial's examples as MLlib's `features` and `label`.
 
     MLlib seeds its sampling per partition, so the rows get a fixed layout that makes reruns agree.
     """
-    own = of_views(examples, [trial])
-    rows = own.count()
-    laid_out = own.repartition(partitions_for(rows, row_cost), ROW_ID).sortWithinPartitions(ROW_ID)
-    return _as_vectors(laid_out, trial), rows
+    return _as_vectors(of_views(examples, [trial]).repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID), trial)
 
 
 class MllibPredictor(Predictor):
@@ -57,8 +54,8 @@ class MllibLearner(Learner):
     def fit(self, examples: DataFrame, trials: Sequence[Trial]) -> MllibPredictor:
         models = {}
         for trial in trials:
-            vectors, rows = training_vectors(examples, trial, trial.width)
-            if rows:
+            if rows := of_views(examples, [trial]).count():
+                vectors = training_vectors(examples, trial, partitions_for(rows, trial.width))
                 values = {self.estimator.getParam(name): value for name, value in trial.setting.items()}
                 models[trial.id] = self.estimator.fit(vectors, values)
         return MllibPredictor(trials, models)

@@ -5,21 +5,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from assayflow.functions.matrices import to_vector
-from assayflow.learners.base import Learner, Trial, grouped
-from assayflow.learners.forest import Forest, ForestPredictor, Splits, largest_setting, smallest_node
+from assayflow.learners.base import Learner, Trial, grouped, of_views
+from assayflow.learners.forest import MOST_LEAVES, Forest, ForestPredictor, Splits, largest_setting, smallest_node
 from assayflow.learners.mllib import training_vectors
 from assayflow.operators.splits import SEED
-from assayflow.runtime import new_run_folder, table_of_rows
+from assayflow.runtime import in_parallel, new_run_folder, partitions_for, table_of_rows
 
 # MLlib's deepest tree, which stands in for "unlimited".
 DEEPEST = 30
 # Candidate cuts are shared out among the inputs, so few inputs get fine bins and many get coarse ones.
 CUTS_PER_NODE = 640
 FEWEST_BINS, MOST_BINS = 16, 64
+MOST_GROVES = 8
 
 
 @dataclass(frozen=True)
@@ -38,40 +40,61 @@ class RandomForest(Learner):
         return list(grouped(trials, lambda trial: trial.inputs).values())
 
     def fit(self, examples: DataFrame, trials: Sequence[Trial]) -> ForestPredictor:
-        models = {sharing[0].inputs: self._grow(examples, sharing) for sharing in self.batches(trials)}
-        forests = {inputs: _as_forest(examples.sparkSession, model) for inputs, model in models.items() if model}
+        grown = {sharing[0].inputs: self._grow(examples, sharing) for sharing in self.batches(trials)}
+        forests = {inputs: _as_forest(examples.sparkSession, groves) for inputs, groves in grown.items() if groves}
         return ForestPredictor(trials, forests)
 
     def importances(self, examples: DataFrame, trial: Trial, names: Sequence[str]) -> DataFrame:
         """Each input's share of a tree's row-weighted impurity decrease, averaged: (feature, importance)."""
-        model = self._grow(examples, [trial])
-        shares = model.featureImportances.toArray().tolist() if model else [0.0] * len(names)
-        return table_of_rows(examples.sparkSession, zip(names, shares), "feature string, importance double")
+        shares = np.zeros(len(names))
+        for grove in self._grow(examples, [trial]):
+            shares += grove.featureImportances.toArray() * grove.getNumTrees
+        rows = zip(names, shares / (shares.sum() or 1))
+        return table_of_rows(examples.sparkSession, rows, "feature string, importance double")
 
-    def _grow(self, examples: DataFrame, trials: Sequence[Trial]) -> RandomForestRegressionModel | None:
+    def _grow(self, examples: DataFrame, trials: Sequence[Trial]) -> list[RandomForestRegressionModel]:
+        """The trials' largest forest, as groves that grew side by side; none without rows.
+
+        Every partition ships a histogram for every node, which for deep trees on few rows costs more than
+        filling them. Such work is divided by trees instead of by rows.
+        """
+        rows, width = of_views(examples, trials).count(), trials[0].width
         trees, depth = largest_setting(trials)
-        width = trials[0].width
+        if not rows:
+            return []
         tried = math.isqrt(width) if self.classification else width
-        vectors, rows = training_vectors(examples, trials[0], row_cost=max(width, trees * tried // 24))
-        estimator = RandomForestRegressor(
-            numTrees=trees,
-            maxDepth=min(depth, DEEPEST),
-            maxBins=min(max(CUTS_PER_NODE // tried, FEWEST_BINS), MOST_BINS),
-            minInstancesPerNode=smallest_node(rows, depth),
-            featureSubsetStrategy=str(tried),
-            seed=SEED,
-        )
-        return estimator.fit(vectors) if rows else None
-
-
-def _as_forest(spark: SparkSession, model: RandomForestRegressionModel) -> Forest:
-    """Read a model's nodes from its saved form, the only one that shows the inner nodes' predictions."""
-    path = new_run_folder(spark, "forest")
-    model.save(path)
-    columns = "split.featureIndex", "get(split.leftCategoriesOrThreshold, 0)", "leftChild", "rightChild", "rawCount"
-    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    nodes = saved.selectExpr("treeID", "id", *columns, "prediction").toArrow()
-    ordered = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
+        bins = min(max(CUTS_PER_NODE // tried, FEWEST_BINS), MOST_BINS)
+        tasks = partitions_for(rows, max(width, trees * tried // 24))
+        partitions = min(tasks, math.ceil(rows / (bins * min(2**depth, MOST_LEAVES))))
+        groves = min(tasks // partitions, trees, MOST_GROVES)
+        vectors = training_vectors(examples, trials[0], partitions)
+
+        def grow(grove: int) -> RandomForestRegressionModel:
+            return RandomForestRegressor(
+                numTrees=len(range(grove, trees, groves)),
+                maxDepth=min(depth, DEEPEST),
+                maxBins=bins,
+                minInstancesPerNode=smallest_node(rows, depth),
+                featureSubsetStrategy=str(tried),
+                # MLlib adds the partition's number to the seed, so groves keep their seeds that far apart.
+                seed=SEED + grove * partitions,
+            ).fit(vectors)
+
+        return in_parallel(examples.sparkSession, grow, range(groves), groves)
+
+
+def _as_forest(spark: SparkSession, groves: Sequence[RandomForestRegressionModel]) -> Forest:
+    """Read the models' nodes from their saved form, the only one that shows the inner nodes' predictions."""
+    folder = new_run_folder(spark, "forest")
+
+    def nodes_of(grove: int) -> pa.Table:
+        groves[grove].save(f"{folder}/{grove}")
+        saved = spark.read.parquet(f"{folder}/{grove}/data").select("treeID", "nodeData.*")
+        split = "split.featureIndex", "get(split.leftCategoriesOrThreshold, 0)", "leftChild", "rightChild"
+        nodes = saved.selectExpr("treeID", "id", *split, "rawCount", "prediction").toArrow()
+        return nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
+
+    ordered = pa.concat_tables(in_parallel(spark, nodes_of, range(len(groves)), len(groves)))
     _, within_tree, feature, cut, left, right, rows, mean = map(to_vector, ordered.columns)
     root = np.arange(len(within_tree)) - within_tree
     children = (np.where(child < 0, -1, root + child).astype(np.int32) for child in (left, right))

@@ -22,7 +22,7 @@ _PARTIALS = "part bigint, state binary"
 def _with_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # A Python worker collects garbage after every task, and tracing the modules of pandas and Arrow
     # takes longer than most of our tasks do. Freezing what is loaded, once per worker, spares it that.
-    if gc.get_freeze_count() < 10_000:
+    if len(gc.get_objects()) > 20_000:
         gc.freeze()
     return filter(len, batches)
 

@@ -10,6 +10,10 @@ from assayflow.functions.columns import integer_columns, quoted, with_expression
 from assayflow.operators.quantiles import exact_medians, exact_quantiles
 from assayflow.runtime import checkpointed
 
+# More checks than this become a loop. Spelled out, they would make the generated code of the whole scan
+# too long for the JVM to compile, and it would run several times slower.
+MOST_SPELLED_OUT_CHECKS = 6
+
 
 class Rule(NamedTuple):
     """A named SQL condition that rows must meet to stay."""
@@ -20,10 +24,11 @@ class Rule(NamedTuple):
 
 def is_complete(df: DataFrame, columns: Sequence[str]) -> str:
     """SQL that is true for rows without a null, NaN or infinite value in `columns`."""
-    integers = integer_columns(df)
-    return numeric.all_of(
-        [f"{quoted(name)} IS NOT NULL" if name in integers else numeric.is_finite(quoted(name)) for name in columns]
-    )
+    never_missing = integer_columns(df) - {field.name for field in df.schema if field.nullable}
+    checked = [name for name in columns if name not in never_missing]
+    if len(checked) <= MOST_SPELLED_OUT_CHECKS:
+        return numeric.all_of([numeric.is_finite(quoted(name)) for name in checked])
+    return f"forall({numeric.packed(checked)}, cell -> {numeric.is_finite('cell')})"
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:

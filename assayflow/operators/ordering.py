@@ -33,34 +33,38 @@ def running_totals(
     """Add, for each amount, its `running_` total, its group's `total_` and the `next_` row's amount.
 
     `order` is a numeric column, finite and unique within a group. Windows run inside the slices that
-    `edges` cut from it, and a second window over one row per slice carries totals across slices.
+    `edges` cut from it. Each slice is headed by one extra row that brings in the other slices' totals.
     """
     slicer = Bucketizer(splits=[-float("inf"), *(edges or [0.0]), float("inf")], inputCol="_at", outputCol=SLICE)
     # Adding zero turns -0.0 into 0.0, which the bucketizer would tell apart.
     sliced = slicer.transform(df.withColumn("_at", F.col(order).cast("double") + 0.0)).drop("_at")
-    sliced = sliced.withColumn(SLICE, F.col(SLICE).cast("int") * (-1 if descending else 1))
-    first_of = F.max_by if descending else F.min_by
+    in_order, first_of = (F.desc, F.max_by) if descending else (F.asc, F.min_by)
 
     slices = sliced.groupBy(*by, SLICE).agg(
         *(F.sum(amount).alias(amount) for amount in amounts),
         *(first_of(amount, order).alias(f"_first_{amount}") for amount in amounts),
     )
     group = Window.partitionBy(*by)
-    across = group.orderBy(SLICE)
-    carried = slices.select(
+    across = group.orderBy(in_order(SLICE))
+    heads = slices.select(
         *by,
         SLICE,
+        F.lit(True).alias("_is_head"),
         *((F.sum(amount).over(across) - F.col(amount)).alias(f"running_{amount}") for amount in amounts),
         *(F.sum(amount).over(group).alias(f"total_{amount}") for amount in amounts),
         *(F.lead(f"_first_{amount}").over(across).alias(f"next_{amount}") for amount in amounts),
     )
 
-    within = Window.partitionBy(*by, SLICE).orderBy(F.desc(order) if descending else F.asc(order))
+    within = Window.partitionBy(*by, SLICE).orderBy(F.asc_nulls_last("_is_head"), in_order(order))
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(carried, [*by, SLICE]).withColumns(
-        {f"running_{amount}": F.col(f"running_{amount}") + F.sum(amount).over(so_far) for amount in amounts}
-        | {f"next_{amount}": F.coalesce(F.lead(amount).over(within), f"next_{amount}") for amount in amounts}
-    ).drop(SLICE)
+    totals = {}
+    for amount in amounts:
+        before, total, after = (F.first(f"{kind}_{amount}").over(so_far) for kind in ("running", "total", "next"))
+        totals[f"running_{amount}"] = before + F.sum(amount).over(so_far)
+        totals[f"total_{amount}"] = total
+        totals[f"next_{amount}"] = F.coalesce(F.lead(amount).over(within), after)
+    headed = sliced.unionByName(heads, allowMissingColumns=True)
+    return headed.withColumns(totals).where("_is_head IS NULL").drop(SLICE, "_is_head")
 
 
 def with_row_index(df: DataFrame, order: str, name: str = "row_index") -> DataFrame:

@@ -7,12 +7,15 @@ exist: not on their order, their partitioning or a retried task.
 import bisect
 import itertools
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayflow.functions.columns import ROW_ID
+from assayflow.functions.matrices import to_vector
 from assayflow.runtime import checkpointed
 
 IS_TEST = "is_test"
@@ -24,6 +27,8 @@ FOLDS = 5
 DIGEST_LENGTH = 32
 # Digests are uniform, so three hex digits cut any table into 4,096 slices of about equal size.
 SLICE_DIGITS = 3
+# The start of every stratum's slices is broadcast, so there is a limit to them.
+MOST_STRATA = 64
 
 
 def digest(seed: int = SEED, key: str = ROW_ID) -> Column:
@@ -63,24 +68,25 @@ def deal_folds(
     With `stratify_by`, a column of a few classes, they are dealt class after class, which also keeps
     each class's counts within one. Rows are numbered per digest prefix, so no task sees a whole class.
     """
-    order = digest(seed, key)
-    slice_columns = [F.col(stratify_by).alias("stratum")] if stratify_by else []
-    sliced = df.withColumn("_slice", F.struct(*slice_columns, F.substring(order, 1, SLICE_DIGITS).alias("prefix")))
-
-    # One row per class and prefix: a bounded table, whatever the number of rows.
-    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        sliced.groupBy("_slice")
-        .count()
-        .select("_slice", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
-    )
-    number = F.col("_start") + F.row_number().over(Window.partitionBy("_slice").orderBy(order)) - 1
-    dealt = sliced.join(F.broadcast(starts), "_slice").withColumn(FOLD, (number % folds).cast("int"))
-    return dealt.drop("_slice", "_start")
+    numbered = _numbered(df, [stratify_by] if stratify_by else [], digest(seed, key))
+    return numbered.withColumn(FOLD, (F.col("_number") % folds).cast("int")).drop("_number")
 
 
 def split_and_fold(df: DataFrame, stratify_by: str | None = None, folds: int = FOLDS) -> DataFrame:
     """Add `is_test`, and `fold` for the training rows. Test rows have a null fold."""
-    split = holdout(df)
-    training = deal_folds(split.where(~F.col(IS_TEST)), stratify_by, folds)
-    return training.unionByName(split.where(IS_TEST), allowMissingColumns=True)
+    # Training rows sort first, so they get the numbers that they would get alone.
+    numbered = _numbered(holdout(df), [IS_TEST, stratify_by] if stratify_by else [IS_TEST], digest())
+    return numbered.withColumn(FOLD, F.when(~F.col(IS_TEST), F.col("_number") % folds).cast("int")).drop("_number")
+
+
+def _numbered(df: DataFrame, strata: Sequence[str], order: Column) -> DataFrame:
+    """Add `_number`, from 0 by strata and then digest: a slice's start plus the row's number within it."""
+    sliced = df.withColumn("_slice", F.struct(*strata, F.substring(order, 1, SLICE_DIGITS).alias("_prefix")))
+    most_slices = MOST_STRATA * 16**SLICE_DIGITS
+    slices = sliced.groupBy("_slice").count().orderBy("_slice").limit(most_slices + 1).toArrow()
+    if slices.num_rows > most_slices:
+        raise ValueError(f"cannot stratify by more than {MOST_STRATA} classes")
+    sizes = to_vector(slices["count"])
+    starts = df.sparkSession.createDataFrame(pa.table({"_slice": slices["_slice"], "_start": sizes.cumsum() - sizes}))
+    number = F.col("_start") + F.row_number().over(Window.partitionBy("_slice").orderBy(order)) - 1
+    return sliced.join(F.broadcast(starts), "_slice").withColumn("_number", number).drop("_slice", "_start")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from assayflow.errors import FitError
 from assayflow.functions.columns import LABEL
-from assayflow.learners.base import as_examples, trials_of
 from assayflow.learners.linear import Ridge
 from assayflow.operators.ordering import with_place
 from assayflow.operators.splits import IS_TEST, holdout
@@ -30,8 +29,7 @@ _CHARGE_COMPONENTS = "charge_components"
 
 
 def _ridge(rows: DataFrame, inputs: Sequence[str], output: str) -> LinearModel:
-    fitted = Ridge().fit(as_examples(rows, inputs), trials_of(inputs, [{"alpha": RIDGE_ALPHA}]))
-    return fitted.stage(0, inputs, output)
+    return Ridge().fit_columns(rows, inputs, {"alpha": RIDGE_ALPHA}, output)
 
 
 def _output_of(task: Task) -> str:

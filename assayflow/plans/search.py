@@ -239,8 +239,13 @@ class CrossValidation:
 
     def _fit(self, learner: Learner, trials: Sequence[Trial]) -> list[tuple[Sequence[Trial], Predictor]]:
         """Fit trials together. If that fails, halve the group until the failing trials stand alone."""
+        if not trials:
+            return []
         try:
-            return [(trials, learner.fit(self.examples.where("NOT held_out"), trials))] if trials else []
+            training, cost = self.examples.where("NOT held_out"), learner.row_cost(trials)
+            if cost is not None:
+                training = training.coalesce(partitions_for(self.n_train, cost))
+            return [(trials, learner.fit(training, trials))]
         except FIT_FAILURES as error:
             if len(trials) == 1:
                 logger.warning("%s could not fit %s: %s", type(learner).__name__, dict(trials[0].setting), error)
@@ -281,7 +286,8 @@ def cross_validation(
     packed, features = table
     # Folds are dealt on the keys alone, so that the wide rows are shuffled once, into their final layout.
     keys = checkpointed(packed.select(ROW_ID, LABEL))
-    n, sides = keys.count(), split_and_fold(keys, LABEL if classification else None, folds).drop(LABEL)
+    sides = split_and_fold(keys, LABEL if classification else None, folds).drop(LABEL)
+    n = keys.count()
     wide, narrow = (part.repartition(partitions_for(n, len(features)), ROW_ID) for part in (packed, sides))
     rows = checkpointed(wide.join(narrow.hint("merge"), ROW_ID).sortWithinPartitions(ROW_ID))
 

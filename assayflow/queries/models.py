@@ -61,7 +61,7 @@ def _of_trial(settings: Sequence[Setting], key: str):
 
 def _least_squares(spark: SparkSession, data_dir: str, learner: ElasticNet, setting: Setting) -> DataFrame:
     study = _activity(spark, data_dir, CORE_DESCRIPTORS).scaled()
-    model = study.fit(learner, setting).stage(0, study.inputs, "prediction")
+    model = learner.fit_columns(study.training, study.inputs, setting, "prediction")
     Reports.of_new_run(spark, "linear_model").write("weights", model.terms(spark))
     return _as_values(model.transform(study.test))
 

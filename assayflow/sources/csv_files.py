@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayflow.errors import InputError
+from assayflow.functions import numeric
 from assayflow.functions.columns import ROW_ID, quoted
 from assayflow.operators.joins import attach_summary
 from assayflow.runtime import checkpointed, table_of_rows
-from assayflow.sources.export_lines import is_integer, is_missing, number, trimmed
+from assayflow.sources.export_lines import is_integer, is_missing, is_plain, number, numbers, shapes, trimmed
 
 # The plain names of an exported index: an empty header, "Unnamed: 0" or an explicit key.
 INDEX_NAMES = (ROW_ID, "c0", "unnamed_0", "")
@@ -18,7 +19,7 @@ INDEX_NAMES = (ROW_ID, "c0", "unnamed_0", "")
 # What a field holds. An infinity is a number that cannot be used, so it is missing and not text.
 _MISSING, _WHOLE, _FRACTIONAL, _TEXT = range(4)
 _FIELD_KIND = f"""CASE
-    WHEN parsed IS NOT NULL THEN if(length(field) < 16 AND {is_integer("field")}, {_WHOLE}, {_FRACTIONAL})
+    WHEN {number("field")} IS NOT NULL THEN if(length(field) < 16 AND {is_integer("field")}, {_WHOLE}, {_FRACTIONAL})
     WHEN {is_missing("field")} OR field RLIKE '(?i)^[+-]?inf(inity)?$' THEN {_MISSING} ELSE {_TEXT} END"""
 
 
@@ -47,17 +48,18 @@ def read_numeric_csv(spark: SparkSession, path: str, text_as_missing: bool = Fal
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
-            f"transform(array({', '.join(headers[name] for name in names)}), field -> {trimmed('field')}) AS fields",
+            f"array({', '.join(headers[name] for name in names)}) AS fields",
         )
-        .withColumn("numbers", F.expr(f"transform(fields, field -> {number('field')})"))
-        .withColumn("kinds", F.expr(f"zip_with(fields, numbers, (field, parsed) -> tinyint({_FIELD_KIND}))"))
-        .drop("fields")
+        .withColumn("plain", F.expr(is_plain("replace(concat_ws('', fields), ',', ';')")))
+        .withColumn("numbers", F.expr(numbers("fields", "plain")))
+        .withColumn("shapes", F.expr(f"""if(plain, split({shapes("array_join(fields, ',', '')")}, ','), fields)"""))
+        .drop("fields", "plain")
     )
     types = _column_types(parsed, names, text_as_missing)
     keyed = parsed if has_unique_key(parsed) else _numbered_in_file_order(parsed)
-    return keyed.selectExpr(
-        ROW_ID, *(f"CAST(numbers[{at}] AS {types[name]}) AS {quoted(name)}" for at, name in enumerate(names))
-    )
+    values = (numeric.finite(f"numbers[{at}]") for at in range(len(names)))
+    typed = (f"CAST({value} AS {types[name]}) AS {quoted(name)}" for value, name in zip(values, names))
+    return keyed.selectExpr(ROW_ID, *typed)
 
 
 def has_unique_key(df: DataFrame) -> bool:
@@ -67,7 +69,9 @@ def has_unique_key(df: DataFrame) -> bool:
 
 def _column_types(parsed: DataFrame, names: list[str], text_as_missing: bool) -> dict[str, str]:
     """Each column's type, from the kinds of its fields."""
-    seen = {(names[at], kind) for at, kind in parsed.select(F.posexplode("kinds")).distinct().collect()}
+    fields = parsed.selectExpr("posexplode(shapes) AS (at, field)").distinct()
+    kinds = fields.withColumn("field", F.expr(trimmed("field"))).selectExpr("at", _FIELD_KIND).distinct()
+    seen = {(names[at], kind) for at, kind in kinds.collect()}
     with_text = [name for name in names if (name, _TEXT) in seen]
     if with_text and not text_as_missing:
         raise InputError(f"columns are not numeric: {', '.join(with_text)}")

@@ -19,6 +19,7 @@ MISSING_TOKENS = ("", "na", "n/a", "#n/a", "nan", "null", "none")
 _FIELD_AND_COMMA = r'(\s*+"(?:[^"]++|"")*+"\s*+|[^,]*+),'
 _DECIMAL = r"^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _INTEGER = r"^[+-]?+[0-9]++\z"
+_ORDINARY_NUMBER = r"(?<![^,])-?+[0-9]{1,15}+(?:(\.)[0-9]*+)?+(?![^,])"
 
 
 def trimmed(text: str) -> str:
@@ -41,12 +42,34 @@ def number(field: str) -> str:
     return f"if({field} RLIKE r'{_DECIMAL}', {numeric.finite(f'try_cast({field} AS double)')}, NULL)"
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither headers nor blank, with their unquoted and trimmed `fields`."""
+def is_plain(text: str) -> str:
+    """SQL that is true for comma-separated text with only the characters of decimal numbers."""
+    return f"NOT {text} RLIKE '[^-+.,0-9eE]'"
+
+
+def numbers(fields: str, all_plain: str) -> str:
+    """SQL for an array of fields as doubles: null for anything but a decimal number, infinite for a huge one.
+
+    Of plain fields a cast accepts just the decimal numbers, so most lines need no pattern per field.
+    """
+    one_by_one = f"transform(transform({fields}, field -> {trimmed('field')}), field -> {number('field')})"
+    return f"if({all_plain}, try_cast({fields} AS array<double>), {one_by_one})"
+
+
+def shapes(text: str) -> str:
+    """SQL for comma-separated text with each ordinary number cut to "0" or "0.", which keeps only its type.
+
+    A column then has few distinct fields, so they can be counted first and examined afterwards.
+    """
+    return f"regexp_replace({text}, r'{_ORDINARY_NUMBER}', '0$1')"
+
+
+def data_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
+    """The lines that are neither headers nor blank, with the unquoted and trimmed `fields` of their `text`."""
     unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    pieces = f"regexp_extract_all(concat(line_text, ','), r'{_FIELD_AND_COMMA}', 1)"
+    pieces = f"regexp_extract_all(concat({text}, ','), r'{_FIELD_AND_COMMA}', 1)"
     careful = f"transform(transform({pieces}, field -> {trimmed('field')}), field -> {trimmed(unquoted)})"
-    fields = rf"""if(line_text RLIKE r'["\s]', {careful}, split(line_text, ','))"""
+    fields = f"if({is_plain('line_text')}, split({text}, ','), {careful})"
     return lines.where(f"line_no != 1 AND {trimmed('line_text')} != ''").withColumn("fields", F.expr(fields))
 
 
@@ -55,24 +78,21 @@ def field_profile(lines: DataFrame, names: Sequence[str] = EXPORT_FIELDS) -> Dat
 
     Lines with too many fields are ignored, and the absent fields of short lines are missing.
     """
+    conditions = {
+        "n_fields": "true",
+        "n_filled": f"NOT {is_missing('field')}",
+        "n_text": f"NOT {is_missing('field')} AND {number('field')} IS NULL",
+        "n_integer": is_integer("field"),
+    }
     counts = (
-        data_lines(lines)
+        data_lines(lines, shapes("line_text"))
         .selectExpr(f"posexplode(if(size(fields) <= {len(names)}, fields, NULL)) AS ({POSITION}, field)")
-        .selectExpr(
-            POSITION,
-            f"NOT {is_missing('field')} AS filled",
-            f"{number('field')} IS NOT NULL AS is_number",
-            f"{is_integer('field')} AS is_integer",
-        )
+        .groupBy(POSITION, "field")
+        .count()
         .groupBy(POSITION)
-        .agg(
-            F.count("*").alias("n_fields"),
-            F.count_if("filled").alias("n_filled"),
-            F.expr("count_if(filled AND NOT is_number) AS n_text"),
-            F.count_if("is_integer").alias("n_integer"),
-        )
+        .agg(*(F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in conditions.items()))
     )
-    return per_column(counts, names, zero=["n_fields", "n_filled", "n_text", "n_integer"]).selectExpr(
+    return per_column(counts, names, zero=list(conditions)).selectExpr(
         f"{POSITION} AS field_no",
         "column_name",
         """CASE WHEN n_text > 0 THEN 'string' WHEN n_filled > 0 AND n_integer = n_filled THEN 'long'

@@ -8,7 +8,7 @@ from assayflow.functions import numeric
 from assayflow.plans.presets import PROMISING_SELECTIVITY, SELECTIVITY, STANDARD
 from assayflow.runtime import cached, table_of_rows
 from assayflow.sources import storage
-from assayflow.sources.export_lines import data_lines, is_missing, number
+from assayflow.sources.export_lines import data_lines, is_missing, is_plain, numbers
 from assayflow.sources.schema import DESCRIPTORS, EXPORT_FIELDS, TARGETS
 from assayflow.streaming.runner import StreamJob, start
 
@@ -19,17 +19,20 @@ QUARANTINED_LINES = f"{EXPORT_LINES}, reason string"
 def judged_lines(lines: DataFrame) -> DataFrame:
     """Each data line with its `numbers` and the `reason` for dropping it, which is null for a usable one."""
     values = f"slice(fields, 2, {len(EXPORT_FIELDS) - 1})"
+    # Looking for a value that cannot occur gives null exactly if an element is null.
+    has_gap = "array_contains(numbers, double('NaN')) IS NULL"
+    overflows = f"greatest(array_max(numbers), -array_min(numbers)) = {numeric.INFINITY}"
     reason = f"""CASE
         WHEN size(fields) < {len(EXPORT_FIELDS)} THEN 'too_few_fields'
         WHEN size(fields) > {len(EXPORT_FIELDS)} THEN 'too_many_fields'
-        WHEN array_contains(numbers, double('NaN')) IS NULL
+        WHEN {has_gap} OR {overflows}
             THEN if(exists({values}, field -> {is_missing("field")}), 'missing_value', 'not_a_number')
         WHEN ic50 = 0 THEN 'zero_ic50'
         WHEN ic50 >= {STANDARD.limits["ic50"]} THEN 'ic50_limit'
         WHEN {SELECTIVITY} >= {STANDARD.limits["si"]} THEN 'si_limit' END"""
     return (
         data_lines(lines)
-        .withColumn("numbers", F.expr(f"transform({values}, field -> {number('field')})"))
+        .withColumn("numbers", F.expr(numbers(values, is_plain("line_text"))))
         .withColumns({"ic50": F.expr("get(numbers, 0)"), "cc50": F.expr("get(numbers, 1)")})
         .withColumn("reason", F.expr(reason))
         .drop("fields")
