@@ -143,7 +143,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
     try:
-        result = options.run(build_session(), options)
+        result = options.run(SparkSession.getActiveSession() or build_session(), options)
     except InputError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if result is not None:

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.functions.matrices import split_by, to_matrix
+from assayflow.functions.columns import ROW_ID
+from assayflow.functions.matrices import split_by, to_matrix, to_vector
 from assayflow.learners.base import Learner, Trial, grouped, of_views, view_moments
 from assayflow.learners.linear import LinearPredictor
 from assayflow.learners.newton import Descent, descend
+from assayflow.operators.batches import aggregate_batches, merge_by_key
 from assayflow.operators.moments import Moments
 
 KERNELS = ("linear", "rbf")
@@ -95,15 +98,26 @@ class SupportVectorRegression(Learner):
     ) -> dict[int, _GaussianBasis]:
         if not trials:
             return {}
-        draw = F.row_number().over(Window.partitionBy("view").orderBy(F.xxhash64("first_id"), "first_id"))
-        distinct = of_views(examples, trials).groupBy("view", "x").agg(F.min("row_id").alias("first_id"))
-        drawn = distinct.withColumn("draw", draw).where(F.col("draw") <= self.landmarks).toArrow().sort_by("draw")
-        landmarks = {view: to_matrix(rows["x"]) for view, rows in split_by(drawn, "view")}
-
-        bases = {}
+        landmarks, bases = _distinct_points(of_views(examples, trials), self.landmarks), {}
         for (view, width), sharing in grouped(trials, lambda trial: trial.inputs).items():
             n, mean, scatter = moments[view].of_columns(range(width))
             variance = np.diag(scatter).mean() / n + mean.var()
             basis = _GaussianBasis(landmarks[view][:, :width], 1 / (width * variance) if variance else 1.0)
             bases |= {trial.id: basis for trial in sharing}
         return bases
+
+
+def _distinct_points(examples: DataFrame, count: int) -> dict[int, np.ndarray]:
+    """By view, the first `count` distinct points in a shuffled order of the rows, from one scan."""
+
+    def first(draws: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(draws)
+        kept = order[np.sort(np.unique(points[order], axis=0, return_index=True)[1])[:count]]
+        return draws[kept], points[kept]
+
+    def summarise(batch: pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        return {view: first(to_vector(rows["draw"]), to_matrix(rows["x"])) for view, rows in split_by(batch, "view")}
+
+    merge = merge_by_key(lambda left, right: first(*map(np.concatenate, zip(left, right))))
+    found = aggregate_batches(examples.select("view", "x", F.xxhash64(ROW_ID).alias("draw")), summarise, merge)
+    return {view: points for view, (_, points) in found.items()}

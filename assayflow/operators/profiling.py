@@ -1,16 +1,17 @@
 """One row of statistics per column of a wide table."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from assayflow.functions.columns import quoted
+from assayflow.functions.columns import quoted, with_expressions
 from assayflow.operators.ordering import with_place
 from assayflow.operators.quantiles import exact_quantiles
-from assayflow.operators.reshaping import POSITION, VALUE, array_cells, column_cells, per_column
-from assayflow.runtime import table_of_rows
+from assayflow.operators.reshaping import POSITION, VALUE, column_cells, per_column
+from assayflow.runtime import checkpointed, side_by_side, table_of_rows
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -19,7 +20,7 @@ def column_summaries(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The mergeable statistics of each column, by `position`; `df` may be a stream.
 
     Columns: n, n_missing, mean, std (sample), pop_variance, min_value, max_value. A constant column
-    has a spread of exactly 0.
+    has a spread of exactly 0. Of a column that is not numeric, only the counts mean anything.
     """
     constant = f"min({VALUE}) = max({VALUE})"
     statistics = (
@@ -31,7 +32,9 @@ def column_summaries(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"min({VALUE}) AS min_value",
         f"max({VALUE}) AS max_value",
     )
-    return column_cells(df, columns).groupBy(POSITION).agg(*map(F.expr, statistics))
+    not_numeric = {field.name for field in df.schema if not isinstance(field.dataType, NumericType)}
+    markers = {name: f"if({quoted(name)} IS NULL, NULL, 0D)" for name in columns if name in not_numeric}
+    return column_cells(with_expressions(df, markers), columns).groupBy(POSITION).agg(*map(F.expr, statistics))
 
 
 def quartile_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -41,38 +44,38 @@ def quartile_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table_of_rows(df.sparkSession, rows, f"{POSITION} int, q1 double, q2 double, q3 double")
 
 
-def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles, in the order of `columns`."""
-    return (
-        per_column(column_summaries(df, columns), columns, zero=["n"])
-        .join(F.broadcast(quartile_table(df, columns)), POSITION)
-        .orderBy(POSITION)
-        .select("column_name", "n", "mean", "std", "min_value", "q1", "q2", "q3", "max_value")
-    )
+class TableProfile:
+    """Reports on the columns of any table. They share one scan, made when the first of them is asked for."""
 
+    def __init__(self, df: DataFrame):
+        self.df = df
 
-def missing_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The columns that have gaps, the worst first: (column_name, n_missing, place)."""
-    gaps = per_column(column_summaries(df, columns), columns).where("n_missing > 0").select("column_name", "n_missing")
-    return with_place(gaps, [F.desc("n_missing"), "column_name"], len(columns))
+    @cached_property
+    def _summaries(self) -> DataFrame:
+        summaries = per_column(column_summaries(self.df, self.df.columns), self.df.columns, zero=["n", "n_missing"])
+        return checkpointed(summaries)
 
+    def column_types(self) -> DataFrame:
+        """The table's shape: (position, column_name, data_type, n_rows, n_filled)."""
+        types = table_of_rows(self.df.sparkSession, self.df.dtypes, "column_name string, data_type string")
+        return self._summaries.join(F.broadcast(types), "column_name").selectExpr(
+            POSITION, "column_name", "data_type", "n + n_missing AS n_rows", "n AS n_filled"
+        )
 
-def schema_profile(df: DataFrame) -> DataFrame:
-    """The shape of any table: (position, column_name, data_type, n_rows, n_filled)."""
-    markers = ", ".join(
-        f"double({quoted(field.name)})"
-        if isinstance(field.dataType, NumericType)
-        else f"if({quoted(field.name)} IS NULL, NULL, 0D)"
-        for field in df.schema
-    )
-    counts = (
-        array_cells(df, f"array({markers})")
-        .groupBy(POSITION)
-        .agg(F.count("*").alias("n_rows"), F.count(VALUE).alias("n_filled"))
-    )
-    types = table_of_rows(df.sparkSession, df.dtypes, "column_name string, data_type string")
-    return (
-        per_column(counts, df.columns, zero=["n_rows", "n_filled"])
-        .join(F.broadcast(types), "column_name")
-        .select(POSITION, "column_name", "data_type", "n_rows", "n_filled")
-    )
+    def missing_counts(self, columns: Sequence[str]) -> DataFrame:
+        """Those of `columns` that have gaps, the worst first: (column_name, n_missing, place)."""
+        others = [name for name in self.df.columns if name not in columns]
+        gaps = self._summaries.where("n_missing > 0").where(~F.col("column_name").isin(others))
+        return with_place(gaps.select("column_name", "n_missing"), [F.desc("n_missing"), "column_name"], len(columns))
+
+    def describe(self, columns: Sequence[str]) -> DataFrame:
+        """Count, mean, sample standard deviation, extremes and exact quartiles, in the order of `columns`."""
+        summaries, quartiles = side_by_side(
+            self.df.sparkSession, lambda: self._summaries, lambda: quartile_table(self.df, columns)
+        )
+        return (
+            per_column(quartiles, columns)
+            .join(F.broadcast(summaries.drop(POSITION)), "column_name")
+            .orderBy(POSITION)
+            .select("column_name", "n", "mean", "std", "min_value", "q1", "q2", "q3", "max_value")
+        )

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayflow.operators import correlation, distributions, profiling
+from assayflow.functions.columns import ROW_ID
+from assayflow.operators import correlation, distributions
 from assayflow.operators.cleaning import drop_incomplete
 from assayflow.operators.features import add_logs
 from assayflow.operators.labels import add_labels, class_balance
 from assayflow.operators.ordering import with_row_index
-from assayflow.plans.presets import EXPLORATORY, LABEL_RULES, clean
+from assayflow.operators.profiling import TableProfile
+from assayflow.plans.presets import EXPLORATORY, LABEL_RULES, clean, outlier_rules, rows_passing
 from assayflow.runtime import checkpointed, side_by_side
 from assayflow.sources.reports import Reports
 from assayflow.sources.schema import LOG_TARGETS, TARGETS, feature_columns, value_columns
@@ -16,6 +18,11 @@ from assayflow.sources.tables import read_assays, read_ratings
 ALL_TARGETS = (*TARGETS, *LOG_TARGETS)
 
 
+def complete_targets(assays: DataFrame) -> DataFrame:
+    """The ids and targets of the complete rows, stored so that the descriptors are read only once."""
+    return checkpointed(drop_incomplete(assays, value_columns(assays)).select(ROW_ID, *TARGETS))
+
+
 def exploratory_table(assays: DataFrame) -> DataFrame:
     """The trimmed rows that exploration works on, with the logarithm of each target."""
     return add_logs(clean(assays, EXPLORATORY), TARGETS)
@@ -49,43 +56,42 @@ def explore(
     Returns the ten descriptors most correlated with each target: (target, place, feature, abs_r).
     """
     assays, reports = read_assays(spark, input_path, text_as_missing), Reports(output_folder)
-    columns = value_columns(assays)
-
-    def before_trimming() -> None:
-        targets = checkpointed(drop_incomplete(assays, columns).select(*TARGETS))
-        side_by_side(
-            spark,
-            lambda: reports.write("target_histograms", distributions.column_histograms(targets, TARGETS)),
-            lambda: reports.write("target_densities", distributions.column_densities(targets, TARGETS)),
-            lambda: reports.write("target_box_stats", distributions.box_stats(targets, TARGETS)),
-        )
-
-    def trimmed_targets(trimmed: DataFrame) -> None:
-        targets = checkpointed(trimmed.select(*ALL_TARGETS))
-        side_by_side(
-            spark,
-            lambda: reports.write("trimmed_histograms", distributions.column_histograms(targets, ALL_TARGETS)),
-            lambda: reports.write("trimmed_densities", distributions.column_densities(targets, ALL_TARGETS)),
-            lambda: reports.write("target_correlation_matrix", correlation.correlations(targets, ALL_TARGETS)),
-            lambda: reports.write("label_balance", label_balance(targets)),
-        )
-
-    def after_trimming() -> DataFrame:
-        trimmed = exploratory_table(assays)
-        strongest, _ = side_by_side(
-            spark,
-            lambda: reports.write("top_correlated", correlation.top_correlated(descriptor_correlations(trimmed))),
-            lambda: trimmed_targets(trimmed),
-        )
-        return strongest
+    steps = [lambda: _report_targets(assays, reports), lambda: _report_columns(assays, reports)]
+    if ratings_path:
+        steps.append(lambda: export_ratings(read_ratings(spark, ratings_path), reports))
+    return side_by_side(spark, *steps)[0]
+
+
+def _report_columns(assays: DataFrame, reports: Reports) -> None:
+    profile, columns = TableProfile(assays), value_columns(assays)
+    reports.write_csv("statistics", profile.describe(columns))
+    reports.write("column_types", profile.column_types())
+    reports.write("missing_counts", profile.missing_counts(columns))
+
+
+def _report_targets(assays: DataFrame, reports: Reports) -> DataFrame:
+    """Write the reports on the targets before and after trimming, and return the top-ten table."""
+    targets = complete_targets(assays)
+    strongest, *_ = side_by_side(
+        assays.sparkSession,
+        lambda: _report_trimmed(assays, targets, reports),
+        lambda: reports.write("target_histograms", distributions.column_histograms(targets, TARGETS)),
+        lambda: reports.write("target_densities", distributions.column_densities(targets, TARGETS)),
+        lambda: reports.write("target_box_stats", distributions.box_stats(targets, TARGETS)),
+    )
+    return strongest
+
 
+def _report_trimmed(assays: DataFrame, untrimmed: DataFrame, reports: Reports) -> DataFrame:
+    """Cutoffs come from the stored targets, so only the correlations read the descriptors again."""
+    rules, complete = outlier_rules(untrimmed, EXPLORATORY), drop_incomplete(assays, value_columns(assays))
+    targets, described = (add_logs(rows_passing(rows, rules), TARGETS) for rows in (untrimmed, complete))
     strongest, *_ = side_by_side(
-        spark,
-        after_trimming,
-        before_trimming,
-        lambda: reports.write("column_types", profiling.schema_profile(assays)),
-        lambda: reports.write("missing_counts", profiling.missing_counts(assays, columns)),
-        lambda: reports.write_csv("statistics", profiling.describe(assays, columns)),
-        lambda: ratings_path and export_ratings(read_ratings(spark, ratings_path), reports),
+        assays.sparkSession,
+        lambda: reports.write("top_correlated", correlation.top_correlated(descriptor_correlations(described))),
+        lambda: reports.write("trimmed_histograms", distributions.column_histograms(targets, ALL_TARGETS)),
+        lambda: reports.write("trimmed_densities", distributions.column_densities(targets, ALL_TARGETS)),
+        lambda: reports.write("target_correlation_matrix", correlation.correlations(targets, ALL_TARGETS)),
+        lambda: reports.write("label_balance", label_balance(targets)),
     )
     return strongest

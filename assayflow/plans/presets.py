@@ -44,17 +44,26 @@ LABEL_RULES = {
 }
 
 
-def cleaning_rules(df: DataFrame, preset: CleaningPreset) -> list[Rule]:
-    """A preset's rules for this table, in order. Finding the cutoffs of a trim scans the table."""
-    rules = [Rule("complete", cleaning.is_complete(df, value_columns(df)))]
-    if preset.trim is not None:
-        rules += cleaning.trims(cleaning.trim_cutoffs(cleaning.apply_rules(df, rules), TARGETS, preset.trim))
-    return rules + [
+def outlier_rules(complete: DataFrame, preset: CleaningPreset) -> list[Rule]:
+    """A preset's trims and limits for a table's complete rows. Finding the cutoffs of a trim scans them."""
+    cutoffs = {} if preset.trim is None else cleaning.trim_cutoffs(complete, TARGETS, preset.trim)
+    return cleaning.trims(cutoffs) + [
         cleaning.below(target, SELECTIVITY if target == "si" else target, limit)
         for target, limit in preset.limits.items()
     ]
 
 
+def cleaning_rules(df: DataFrame, preset: CleaningPreset) -> list[Rule]:
+    """All of a preset's rules for this table, in order."""
+    complete = Rule("complete", cleaning.is_complete(df, value_columns(df)))
+    return [complete, *outlier_rules(cleaning.apply_rules(df, [complete]), preset)]
+
+
+def rows_passing(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that meet the rules, with `si` recomputed."""
+    return with_expressions(cleaning.apply_rules(df, rules), {"si": SELECTIVITY})
+
+
 def clean(
     assays: DataFrame, preset: CleaningPreset = STANDARD, charge_components: Transformer | None = None
 ) -> DataFrame:
@@ -63,7 +72,7 @@ def clean(
     Unless given, the charge components are learned from all rows, before any is dropped.
     """
     rows = add_row_features(assays) if preset.base_features else assays
-    kept = with_expressions(cleaning.apply_rules(rows, cleaning_rules(rows, preset)), {"si": SELECTIVITY})
+    kept = rows_passing(rows, cleaning_rules(rows, preset))
     if not preset.base_features:
         return kept
     return (charge_components or learn_charge_components(assays)).transform(kept)

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayflow.functions.columns import ROW_ID
-from assayflow.operators import correlation, distributions, profiling, quantiles
-from assayflow.operators.cleaning import drop_incomplete
+from assayflow.operators import correlation, distributions, quantiles
+from assayflow.operators.profiling import TableProfile
 from assayflow.plans import exploration
 from assayflow.queries.inputs import compounds
-from assayflow.runtime import checkpointed, new_run_folder
+from assayflow.runtime import new_run_folder
 from assayflow.sources.export_lines import field_profile
 from assayflow.sources.reports import Reports
 from assayflow.sources.schema import TARGETS, value_columns
@@ -37,13 +36,13 @@ def applicability_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and the number of usable values of each column of the compound table."""
-    return profiling.schema_profile(compounds(spark, data_dir))
+    return TableProfile(compounds(spark, data_dir)).column_types()
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of every uncleaned target and descriptor, saved as a CSV report."""
     assays = compounds(spark, data_dir)
-    statistics = profiling.describe(assays, value_columns(assays))
+    statistics = TableProfile(assays).describe(value_columns(assays))
     return Reports.of_new_run(spark, "describe_columns").write_csv("statistics", statistics)
 
 
@@ -56,7 +55,7 @@ def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The targets and descriptors that have gaps, the worst first."""
     assays = compounds(spark, data_dir)
-    return profiling.missing_counts(assays, value_columns(assays))
+    return TableProfile(assays).missing_counts(value_columns(assays))
 
 
 def column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +65,7 @@ def column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _complete_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The targets of the complete rows, stored so that the descriptors are read only once."""
-    assays = compounds(spark, data_dir)
-    return checkpointed(drop_incomplete(assays, value_columns(assays)).select(ROW_ID, *TARGETS))
+    return exploration.complete_targets(compounds(spark, data_dir))
 
 
 def target_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +96,4 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How balanced the four labels are after exploratory cleaning."""
-    targets = exploration.exploratory_table(compounds(spark, data_dir)).select(*TARGETS)
-    return exploration.label_balance(checkpointed(targets))
+    return exploration.label_balance(exploration.exploratory_table(_complete_targets(spark, data_dir)))

@@ -16,10 +16,18 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Results are the same in any session. These settings suit the sessions that the library starts itself.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Inferring hundreds of not-null filters costs more planning time than they can ever save.
+    "spark.sql.constraintPropagation.enabled": "false",
+    # The JVM only interprets methods of more than 8,000 bytes, which a scan of 60 to 100 columns generates.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Searches run many plans in turn, and should find their compiled code again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Bounds on the numbers held by one partition of a table that is scanned again and again.

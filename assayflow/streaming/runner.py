@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from assayflow.sources.keyed_table import KeyedTable
 
+# A backlog is worked off in batches of this size, so that a crash repeats minutes of work and not hours.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -30,6 +33,8 @@ def read_parquet_stream(
     reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # The file source refuses the path of a single file, but accepts a pattern that matches only it.
     folder, separator, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{folder}{separator}{{{name}}}")
