@@ -42,12 +42,14 @@ def regression_metrics(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_residuals(scores).groupBy(*by).agg(*map(F.expr, _METRICS))
 
 
-def residual_points(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each row with its residual and the range, `axis_low` to `axis_high`, of its group's diagonal."""
-    points = with_residuals(scores)
+def residual_points(scores: DataFrame, by: Sequence[str] = (), actual_only: bool = False) -> DataFrame:
+    """Each row with its residual and the range, `axis_low` to `axis_high`, of its group's diagonal.
+
+    The diagonal spans the actual values and, unless `actual_only`, the predicted ones.
+    """
+    points, spanned = with_residuals(scores), ("actual", "actual" if actual_only else "predicted")
     axes = points.groupBy(*by).agg(
-        F.min(F.least("actual", "predicted")).alias("axis_low"),
-        F.max(F.greatest("actual", "predicted")).alias("axis_high"),
+        F.min(F.least(*spanned)).alias("axis_low"), F.max(F.greatest(*spanned)).alias("axis_high")
     )
     return attach_summary(points, axes, by)
 

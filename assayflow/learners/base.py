@@ -13,13 +13,14 @@ from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from assayflow.functions import numeric
 from assayflow.functions.columns import LABEL, ROW_ID, quoted
 from assayflow.functions.matrices import split_by, to_matrix, to_vector
 from assayflow.operators.batches import aggregate_batches, map_batches, merge_by_key
 from assayflow.operators.moments import Moments
+from assayflow.runtime import table_of_rows
 
 EXAMPLES = f"view int, {ROW_ID} bigint, {LABEL} double, x array<double>"
 PREDICTIONS = f"trial int, {ROW_ID} bigint, {LABEL} double, prediction double"
@@ -131,3 +132,16 @@ class BatchPredictor(Predictor):
                         yield pa.record_batch(columns, names=["trial", ROW_ID, LABEL, "prediction"])
 
         return map_batches(of_views(examples, self.trials), predict_batch, PREDICTIONS)
+
+
+class TreePredictor(BatchPredictor):
+    """Ensembles of trees, which can tell how much they rely on each input."""
+
+    @abstractmethod
+    def input_gains(self, trial: Trial) -> np.ndarray:
+        """How much the splits on each input improved a fitted trial's trees, on any scale."""
+
+    def importances(self, spark: SparkSession, trial_id: int, inputs: Sequence[str]) -> DataFrame:
+        """Each input's share of those gains: (feature, importance). All are 0 if nothing was split."""
+        gains = sum((self.input_gains(trial) for trial in self.trials if trial.id == trial_id), np.zeros(len(inputs)))
+        return table_of_rows(spark, zip(inputs, gains / (gains.sum() or 1)), "feature string, importance double")

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from assayflow.functions.columns import LABEL
 from assayflow.functions.matrices import split_by, to_matrix, to_vector
-from assayflow.learners.base import BatchPredictor, Learner, Trial, grouped, of_views
+from assayflow.learners.base import Learner, TreePredictor, Trial, grouped, of_views
 from assayflow.learners.linear import sigmoid
-from assayflow.operators.batches import aggregate_batches, map_batches, merge_by_key
+from assayflow.operators.batches import aggregate_batches, fan_in_for, map_batches, merge_by_key
 from assayflow.operators.quantiles import OrderStatistics
 from assayflow.runtime import cached, checkpointed
 
@@ -45,7 +45,7 @@ class Ensemble:
         self.width, self.start, self.logistic = trial.width, start, logistic
         self.feature = np.zeros((self.trees, 2**self.depth - 1), np.int32)
         self.last_left = np.full(self.feature.shape, BINS, np.uint8)
-        self.leaves = np.zeros((self.trees, 2**self.depth))
+        self.gain, self.leaves = np.zeros(self.feature.shape), np.zeros((self.trees, 2**self.depth))
 
     def finished(self, scan: int) -> int:
         """How many trees are complete before a scan."""
@@ -82,10 +82,13 @@ class Ensemble:
         errors, curvatures = np.stack([left, left[..., -1:] - left], axis=-1).reshape(2, left.shape[1], -1, 2)
         # One row's worth of damping keeps a nearly pure log-loss leaf from taking a huge step.
         steps = errors / np.maximum(curvatures + self.logistic, 1)
-        best = (steps * errors).sum(axis=-1).astype(np.float32).argmax(axis=1)
+        merits = (steps * errors).sum(axis=-1).astype(np.float32)
+        best = merits.argmax(axis=1)
         for tree, level in self.growing(scan):
             nodes = np.arange(2**level - 1, 2 ** (level + 1) - 1)
             self.feature[tree, nodes], self.last_left[tree, nodes] = np.divmod(best[nodes], BINS)
+            # The last candidate sends every row left, so its merit is that of not splitting.
+            self.gain[tree, nodes] = merits[nodes, best[nodes]] - merits[nodes, -1]
             if level == self.depth - 1:
                 self.leaves[tree] = self.rate * steps[nodes, best[nodes]].ravel()
 
@@ -126,7 +129,7 @@ def _ensemble_key(trial: Trial) -> tuple:
     return *trial.inputs, trial.setting["rate"], trial.setting["depth"]
 
 
-class BoostedPredictor(BatchPredictor):
+class BoostedPredictor(TreePredictor):
     """Bin edges by view, and ensembles of which a trial reads its own number of trees."""
 
     def __init__(self, trials: Sequence[Trial], edges: Mapping[int, np.ndarray], ensembles: Mapping[tuple, Ensemble]):
@@ -140,6 +143,10 @@ class BoostedPredictor(BatchPredictor):
             margin = ensemble.applied(np.full(len(x), ensemble.start), bins, range(trial.setting["trees"]))
             yield sigmoid(margin) if ensemble.logistic else margin
 
+    def input_gains(self, trial: Trial) -> np.ndarray:
+        ensemble, trees = self.ensembles[_ensemble_key(trial)], trial.setting["trees"]
+        return np.bincount(ensemble.feature[:trees].ravel(), ensemble.gain[:trees].ravel(), trial.width)
+
 
 @dataclass(frozen=True)
 class GradientBoosting(Learner):
@@ -200,6 +207,7 @@ def _first_blocks(
 
 def _boost(blocks: DataFrame, ensembles: Mapping[int, Sequence[Ensemble]], scans: Sequence[int]) -> DataFrame:
     """Run consecutive scans over blocks that were stored just before them; return the blocks after them."""
+    fan_in = fan_in_for(sum(2 * BINS * each.width * 2**each.depth for own in ensembles.values() for each in own))
 
     def current(batch: pa.RecordBatch, scan: int) -> Iterator[_Block]:
         return (block.advanced(ensembles[block.view], scans[0], scan) for block in _Block.all_in(batch))
@@ -213,7 +221,7 @@ def _boost(blocks: DataFrame, ensembles: Mapping[int, Sequence[Ensemble]], scans
                         sums[view, at] = sums.get((view, at), 0) + ensemble.histograms(bins, labels, margins[at], scan)
             return sums
 
-        for (view, at), histograms in aggregate_batches(stored, summarise, merge_by_key(np.add)).items():
+        for (view, at), histograms in aggregate_batches(stored, summarise, merge_by_key(np.add), fan_in).items():
             ensembles[view][at].split(histograms, scan)
 
     with cached(blocks) as stored:

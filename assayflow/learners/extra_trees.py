@@ -99,7 +99,7 @@ def _grow(
 
     n, positives = counts.T
     shares = positives / n
-    return {(view, width): Forest(own, splits, n, shares) for view, own in roots.items()}
+    return {(view, width): Forest(own, splits, n, n, shares) for view, own in roots.items()}
 
 
 def _gini(counts: np.ndarray) -> np.ndarray:

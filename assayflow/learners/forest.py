@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from assayflow.learners.base import BatchPredictor, Trial
+from assayflow.learners.base import TreePredictor, Trial
 
 # Trees are held in memory, so on large tables deep ones get a least node size that allows this many leaves.
 MOST_LEAVES = 2**14
@@ -35,21 +35,36 @@ class Splits(NamedTuple):
 
 
 class Forest(NamedTuple):
-    """The root of each tree, the splits, and each node's number of training rows and their mean label."""
+    """The root of each tree, the splits, and each node's distinct training rows, their weight and mean label."""
 
     roots: np.ndarray
     splits: Splits
     rows: np.ndarray
+    weight: np.ndarray
     mean: np.ndarray
 
     def predict(self, x: np.ndarray, trees: int, depth: int | None, min_split: int = 2) -> np.ndarray:
         """The mean over the first `trees`, had they stopped at `depth` and at nodes of under `min_split` rows."""
-        stopped = self.splits._replace(left=np.where(self.rows < min_split, -1, self.splits.left))
         summed = np.zeros(len(x))
-        for row, node in stopped.descend(x, self.roots[:trees], depth or math.inf):
+        for row, node in self._stopped(min_split).descend(x, self.roots[:trees], depth or math.inf):
             np.add.at(summed, row, self.mean[node])
         return np.clip(summed / trees, self.mean.min(), self.mean.max())
 
+    def input_gains(self, width: int, trees: int, depth: int | None, min_split: int = 2) -> np.ndarray:
+        """Each input's share of a tree's row-weighted decrease in impurity, summed over the same trees."""
+        feature, _, left, right = self._stopped(min_split)
+        gains, tree, node, level = np.zeros((trees, width)), np.arange(trees), self.roots[:trees], 0
+        while level < (depth or math.inf) and (is_split := left[node] >= 0).any():
+            tree, node = tree[is_split], node[is_split]
+            tree, parent, node = np.tile(tree, 2), np.tile(node, 2), np.append(left[node], right[node])
+            np.add.at(gains, (tree, feature[parent]), self.weight[node] * (self.mean[node] - self.mean[parent]) ** 2)
+            level += 1
+        totals = gains.sum(axis=1, keepdims=True)
+        return (gains / np.where(totals > 0, totals, 1)).sum(axis=0)
+
+    def _stopped(self, min_split: int) -> Splits:
+        return self.splits._replace(left=np.where(self.rows < min_split, -1, self.splits.left))
+
 
 def largest_setting(trials: Sequence[Trial]) -> tuple[int, float]:
     """The trees and the depth of a forest that contains those of all the trials."""
@@ -64,7 +79,7 @@ def smallest_node(rows: float, depth: float) -> int:
     return max(int(rows // MOST_LEAVES), 1) if 2**depth > MOST_LEAVES else 1
 
 
-class ForestPredictor(BatchPredictor):
+class ForestPredictor(TreePredictor):
     """One forest for each (view, width)."""
 
     def __init__(self, trials: Sequence[Trial], forests: Mapping[tuple[int, int], Forest]):
@@ -73,3 +88,6 @@ class ForestPredictor(BatchPredictor):
 
     def score(self, x: np.ndarray, trials: Sequence[Trial]) -> Iterable[np.ndarray]:
         return (self.forests[trial.inputs].predict(x, **trial.setting) for trial in trials)
+
+    def input_gains(self, trial: Trial) -> np.ndarray:
+        return self.forests[trial.inputs].input_gains(trial.width, **trial.setting)

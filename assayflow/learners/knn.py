@@ -1,6 +1,7 @@
 """Regression and classification by nearest neighbours."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +18,17 @@ _VOTE = f"""CASE WHEN weights = 'uniform' THEN avg({LABEL})
                  ELSE sum(try_divide({LABEL}, distance)) / sum(try_divide(1D, distance)) END"""
 
 
+@dataclass(frozen=True)
 class NearestNeighbours(Learner):
     """Predicts the mean label of the nearest `neighbours`; for a 0/1 label that is class 1's vote share.
 
     With `weights` "distance", votes weigh 1 / distance, and neighbours at distance 0 share all weight.
-    `metric` is "euclidean" unless set to "manhattan". One search serves all trials.
+    `metric` is "euclidean" unless set to "manhattan". One search serves all trials. It is exact, unless a
+    `recall` below 1 allows near misses, which pays on large tables with many inputs.
     """
 
+    recall: float = 1.0
+
     def fit(self, examples: DataFrame, trials: Sequence[Trial]) -> "NeighbourPredictor":
         for trial in trials:
             metric, neighbours, weights = _rules(trial)
@@ -31,15 +36,18 @@ class NearestNeighbours(Learner):
                 raise ValueError(f"not a neighbour setting: {dict(trial.setting)}")
         spaces = {inputs: space for space, inputs in enumerate(sorted({trial.inputs for trial in trials}))}
         most = max(trial.setting["neighbours"] for trial in trials)
-        return NeighbourPredictor(trials, NeighbourIndex(_in_spaces(examples, trials, spaces), most), spaces)
+        index = NeighbourIndex(_in_spaces(examples, trials, spaces), most)
+        return NeighbourPredictor(trials, index, spaces, self.recall)
 
 
 class NeighbourPredictor(Predictor):
     """The training rows in an index, with one space for each (view, width)."""
 
-    def __init__(self, trials: Sequence[Trial], index: NeighbourIndex, spaces: Mapping[tuple[int, int], int]):
+    def __init__(
+        self, trials: Sequence[Trial], index: NeighbourIndex, spaces: Mapping[tuple[int, int], int], recall: float
+    ):
         super().__init__(trials)
-        self.index, self.spaces = index, spaces
+        self.index, self.spaces, self.recall = index, spaces, recall
 
     def predict(self, examples: DataFrame) -> DataFrame:
         queries = _in_spaces(examples, self.trials, self.spaces).toDF("space", "query_id", "own_label", "x")
@@ -48,8 +56,9 @@ class NeighbourPredictor(Predictor):
             [(trial.id, self.spaces[trial.inputs], *_rules(trial)) for trial in self.trials],
             "trial int, space int, metric string, neighbours int, weights string",
         )
+        metrics = sorted({metric for metric, _, _ in map(_rules, self.trials)})
         return (
-            self.index.nearest(queries, sorted({metric for metric, _, _ in map(_rules, self.trials)}))
+            self.index.nearly_nearest(queries, metrics, self.recall)
             .join(F.broadcast(ballots), ["space", "metric"])
             .where("place <= neighbours")
             .groupBy("space", "query_id", "trial", "weights")

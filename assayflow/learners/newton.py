@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from assayflow.functions.columns import LABEL
 from assayflow.functions.matrices import split_by, to_matrix, to_vector
 from assayflow.learners.base import Trial, grouped, of_views
-from assayflow.operators.batches import aggregate_batches, merge_by_key
+from assayflow.operators.batches import aggregate_batches, fan_in_for, merge_by_key
 
 logger = logging.getLogger(__name__)
 
@@ -168,4 +168,5 @@ def _scan(
                 sums[trial.id] = LossSums(summed, smoothing_cost, features @ slope, weighted @ weighted.T)
         return sums
 
-    return aggregate_batches(of_views(examples, trials), summarise, merge_by_key(LossSums.merge))
+    fan_in = fan_in_for(sum(len(weights) ** 2 for _, weights in points.values()))
+    return aggregate_batches(of_views(examples, trials), summarise, merge_by_key(LossSums.merge), fan_in)

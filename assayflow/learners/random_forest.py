@@ -14,7 +14,7 @@ from assayflow.learners.base import Learner, Trial, grouped, of_views
 from assayflow.learners.forest import MOST_LEAVES, Forest, ForestPredictor, Splits, largest_setting, smallest_node
 from assayflow.learners.mllib import training_vectors
 from assayflow.operators.splits import SEED
-from assayflow.runtime import in_parallel, new_run_folder, partitions_for, table_of_rows
+from assayflow.runtime import in_parallel, new_run_folder, partitions_for
 
 # MLlib's deepest tree, which stands in for "unlimited".
 DEEPEST = 30
@@ -24,6 +24,17 @@ FEWEST_BINS, MOST_BINS = 16, 64
 MOST_GROVES = 8
 
 
+class _Grove(RandomForestRegressionModel):
+    """A model without Python handles on its trees, which PySpark otherwise makes in thousands of calls."""
+
+    trees = ()
+
+
+class _GroveRegressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> _Grove:
+        return _Grove(java_model)
+
+
 @dataclass(frozen=True)
 class RandomForest(Learner):
     """Bootstrapped trees with the settings `trees`, `depth` (None for unlimited) and `min_split`.
@@ -44,15 +55,7 @@ class RandomForest(Learner):
         forests = {inputs: _as_forest(examples.sparkSession, groves) for inputs, groves in grown.items() if groves}
         return ForestPredictor(trials, forests)
 
-    def importances(self, examples: DataFrame, trial: Trial, names: Sequence[str]) -> DataFrame:
-        """Each input's share of a tree's row-weighted impurity decrease, averaged: (feature, importance)."""
-        shares = np.zeros(len(names))
-        for grove in self._grow(examples, [trial]):
-            shares += grove.featureImportances.toArray() * grove.getNumTrees
-        rows = zip(names, shares / (shares.sum() or 1))
-        return table_of_rows(examples.sparkSession, rows, "feature string, importance double")
-
-    def _grow(self, examples: DataFrame, trials: Sequence[Trial]) -> list[RandomForestRegressionModel]:
+    def _grow(self, examples: DataFrame, trials: Sequence[Trial]) -> list[_Grove]:
         """The trials' largest forest, as groves that grew side by side; none without rows.
 
         Every partition ships a histogram for every node, which for deep trees on few rows costs more than
@@ -69,8 +72,8 @@ class RandomForest(Learner):
         groves = min(tasks // partitions, trees, MOST_GROVES)
         vectors = training_vectors(examples, trials[0], partitions)
 
-        def grow(grove: int) -> RandomForestRegressionModel:
-            return RandomForestRegressor(
+        def grow(grove: int) -> _Grove:
+            return _GroveRegressor(
                 numTrees=len(range(grove, trees, groves)),
                 maxDepth=min(depth, DEEPEST),
                 maxBins=bins,
@@ -83,7 +86,7 @@ class RandomForest(Learner):
         return in_parallel(examples.sparkSession, grow, range(groves), groves)
 
 
-def _as_forest(spark: SparkSession, groves: Sequence[RandomForestRegressionModel]) -> Forest:
+def _as_forest(spark: SparkSession, groves: Sequence[_Grove]) -> Forest:
     """Read the models' nodes from their saved form, the only one that shows the inner nodes' predictions."""
     folder = new_run_folder(spark, "forest")
 
@@ -91,11 +94,11 @@ def _as_forest(spark: SparkSession, groves: Sequence[RandomForestRegressionModel
         groves[grove].save(f"{folder}/{grove}")
         saved = spark.read.parquet(f"{folder}/{grove}/data").select("treeID", "nodeData.*")
         split = "split.featureIndex", "get(split.leftCategoriesOrThreshold, 0)", "leftChild", "rightChild"
-        nodes = saved.selectExpr("treeID", "id", *split, "rawCount", "prediction").toArrow()
+        nodes = saved.selectExpr("treeID", "id", *split, "rawCount", "impurityStats[0]", "prediction").toArrow()
         return nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
 
     ordered = pa.concat_tables(in_parallel(spark, nodes_of, range(len(groves)), len(groves)))
-    _, within_tree, feature, cut, left, right, rows, mean = map(to_vector, ordered.columns)
+    _, within_tree, feature, cut, left, right, rows, weight, mean = map(to_vector, ordered.columns)
     root = np.arange(len(within_tree)) - within_tree
     children = (np.where(child < 0, -1, root + child).astype(np.int32) for child in (left, right))
-    return Forest(np.unique(root), Splits(feature, cut, *children), rows, mean)
+    return Forest(np.unique(root), Splits(feature, cut, *children), rows, weight, mean)

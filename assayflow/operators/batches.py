@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 State = TypeVar("State")
 
-# The most partial states that meet in one place.
+# The most partial states that meet in one place, and the most numbers in them if they are large.
 FAN_IN = 32
+FAN_IN_NUMBERS = 2**23
 
 _PARTIALS = "part bigint, state binary"
 
@@ -68,6 +69,11 @@ def aggregate_batches(
     return merged(remaining) if remaining.num_rows else None
 
 
+def fan_in_for(numbers: int) -> int:
+    """How many states of that many numbers may meet in one place."""
+    return min(max(FAN_IN_NUMBERS // numbers, 4), FAN_IN)
+
+
 def merge_by_key(merge: Callable[[State, State], State]) -> Callable[[dict, dict], dict]:
     """Lift a merge of states to dictionaries of states, whose keys need not agree."""
 

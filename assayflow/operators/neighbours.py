@@ -76,19 +76,22 @@ class NeighbourIndex:
         """
         return self._search(queries, metrics, reaches=[1.0]).drop("reach")
 
-    def nearly_nearest(self, queries: DataFrame, recall: float = 0.96, metric: str = "euclidean") -> DataFrame:
+    def nearly_nearest(
+        self, queries: DataFrame, metrics: Sequence[str] = ("euclidean",), recall: float = 0.96
+    ) -> DataFrame:
         """Like `nearest`, but skipping the boxes near the rim of each radius, which rarely hold a neighbour.
 
         Distances are true, and about `recall` of the rows are among their query's true k nearest. How
         much may be skipped depends on the data, so it is measured on a few queries first.
         """
-        if all(tree.leaves <= FEW_CELLS for tree in self._trees.values()):
-            return self.nearest(queries, [metric])
+        if recall >= 1 or all(tree.leaves <= FEW_CELLS for tree in self._trees.values()):
+            return self.nearest(queries, metrics)
         probe = queries.orderBy(F.xxhash64("space", "query_id"), "query_id").limit(PROBE_QUERIES)
-        true_radius = F.max(F.expr("if(reach = 1, distance, NULL)")).over(Window.partitionBy("space", "query_id"))
-        hits = self._search(probe, [metric], REACHES).withColumn("hit", (F.col("distance") <= true_radius).cast("int"))
+        one_search = Window.partitionBy("space", "query_id", "metric")
+        true_radius = F.max(F.expr("if(reach = 1, distance, NULL)")).over(one_search)
+        hits = self._search(probe, metrics, REACHES).withColumn("hit", (F.col("distance") <= true_radius).cast("int"))
         enough = [reach for reach, share in hits.groupBy("reach").avg("hit").collect() if share >= recall]
-        return self._search(queries, [metric], [min(enough, default=1.0)]).drop("reach")
+        return self._search(queries, metrics, [min(enough, default=1.0)]).drop("reach")
 
     def patches(self, size: int) -> DataFrame:
         """The indexed points in groups of up to `size` nearby ones, each named by its least id as `patch`."""

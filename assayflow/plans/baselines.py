@@ -57,13 +57,9 @@ class HoldoutStudy:
         """The same study with inputs scaled by their training medians and interquartile ranges."""
         return HoldoutStudy(RobustScaler(columns=self.inputs).fit(self.training).transform(self.rows), self.inputs)
 
-    def training_examples(self) -> DataFrame:
-        """The training rows as learners read them, stored because they are scanned many times."""
-        return checkpointed(as_examples(self.training, self.inputs))
-
     def fit(self, learner: Learner, *settings: Setting) -> Predictor:
-        """Fit one trial per setting, numbered from 0, to the training rows."""
-        examples, trials = self.training_examples(), trials_of(self.inputs, settings)
+        """Fit one trial per setting, numbered from 0, to a stored copy of the training rows."""
+        examples, trials = checkpointed(as_examples(self.training, self.inputs)), trials_of(self.inputs, settings)
         if (cost := learner.row_cost(trials)) is None:
             return learner.fit(examples, trials)
         spread = examples.repartition(partitions_for(examples.count(), cost), ROW_ID).sortWithinPartitions(ROW_ID)

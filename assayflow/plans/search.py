@@ -12,10 +12,11 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.errors import IllegalArgumentException
+from pyspark.errors import ArithmeticException, IllegalArgumentException, PythonException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +48,12 @@ FITS_AT_ONCE = 10
 # A grid this small refits every setting in the scans of its folds, which is quicker than a second series of scans.
 FEW_SETTINGS = 2
 
-# What an impossible setting raises. Anything else, such as a lost cluster, must stop the search,
-# or its scores would depend on luck.
-FIT_FAILURES = (ValueError, TypeError, LookupError, ArithmeticError, IllegalArgumentException)
+# What an impossible setting raises, here or in a task. Anything else, such as a lost cluster, must stop
+# the search, or its scores would depend on luck.
+FIT_FAILURES = (
+    *(ValueError, TypeError, LookupError, ArithmeticError),
+    *(IllegalArgumentException, ArithmeticException, PythonException, SparkRuntimeException),
+)
 
 # Mean scores are cut to this many decimals, so that equal accuracies tie whatever their order of summing.
 SCORE_DECIMALS = 12
@@ -129,6 +133,13 @@ class _View:
     projection: Projection
 
 
+class _Fit(NamedTuple):
+    """What is kept of a trial: its score if a fold was held out, and otherwise its model."""
+
+    score: float | None = None
+    predictor: Predictor | None = None
+
+
 def _examples(rows: DataFrame, views: Iterable[_View]) -> DataFrame:
     """Each row in each view, marked `held_out` where the view did not learn from it.
 
@@ -199,26 +210,18 @@ class CrossValidation:
             for setting in settings:
                 self._trial(setting, None, distinct)
 
-        scores: dict[int, float | None] = {}
-        refitted: dict[int, Predictor] = {}
-        final_views = {view.id for view in self.views.values() if view.fold is None}
-
-        def run(batch: Sequence[Trial]) -> None:
-            for fitted, predictor in self._fit(spec.learner, batch):
-                refitted.update({trial.id: predictor for trial in fitted if trial.view in final_views})
-                if on_folds := [trial for trial in fitted if trial.view not in final_views]:
-                    scores.update(self._scores(predictor, on_folds))
+        batches = spec.learner.batches(list(distinct.values()))
+        fitted = in_parallel(self.rows.sparkSession, lambda batch: self._fit(spec.learner, batch), batches, at_once)
+        fits = {trial_id: fit for batch in fitted for trial_id, fit in batch.items()}
+        scores = [[fits[trial.id].score if trial and trial.id in fits else None for trial in row] for row in trials]
+        result = SearchResult(settings, scores)
 
-        in_parallel(self.rows.sparkSession, run, spec.learner.batches(list(distinct.values())), at_once)
-        result = SearchResult(settings, [[trial and scores.get(trial.id) for trial in row] for row in trials])
         winner = None if result.best is None else self._trial(result.best_setting, None, distinct)
-        if winner and winner.id not in refitted:
-            run([winner])
-        if not (winner and winner.id in refitted):
+        refit = winner and (fits.get(winner.id) or self._fit(spec.learner, [winner]).get(winner.id))
+        if not refit:
             return result
         projection = self.views[None, _preparation_of(result.best_setting)[0]].projection.leading(winner.width)
-        predictor = refitted[winner.id].of_trials([winner])
-        return replace(result, model=TunedModel(self.features, projection, winner, predictor))
+        return replace(result, model=TunedModel(self.features, projection, winner, refit.predictor))
 
     def test_predictions(self, result: SearchResult) -> DataFrame:
         """(row_id, label, prediction) of the test rows under the refitted model; empty if there is none."""
@@ -237,25 +240,30 @@ class CrossValidation:
             return None
         return distinct.setdefault((view.id, width, repr(own)), Trial(len(distinct), view.id, width, own))
 
-    def _fit(self, learner: Learner, trials: Sequence[Trial]) -> list[tuple[Sequence[Trial], Predictor]]:
-        """Fit trials together. If that fails, halve the group until the failing trials stand alone."""
-        if not trials:
-            return []
+    def _fit(self, learner: Learner, trials: Sequence[Trial]) -> dict[int, _Fit]:
+        """Fit trials together, by id. If that fails, halve the group until the failing trials stand alone."""
         try:
-            training, cost = self.examples.where("NOT held_out"), learner.row_cost(trials)
-            if cost is not None:
-                training = training.coalesce(partitions_for(self.n_train, cost))
-            return [(trials, learner.fit(training, trials))]
+            return self._fit_and_score(learner, trials) if trials else {}
         except FIT_FAILURES as error:
             if len(trials) == 1:
                 logger.warning("%s could not fit %s: %s", type(learner).__name__, dict(trials[0].setting), error)
-                return []
+                return {}
         middle = len(trials) // 2
-        return self._fit(learner, trials[:middle]) + self._fit(learner, trials[middle:])
+        return self._fit(learner, trials[:middle]) | self._fit(learner, trials[middle:])
 
-    def _scores(self, predictor: Predictor, trials: Sequence[Trial]) -> dict[int, float | None]:
-        predictions = predictor.of_trials(trials).predict(self.examples.where("held_out"))
-        return dict(model_scores(as_scores(predictions, self.classification), self.classification, ["trial"]).collect())
+    def _fit_and_score(self, learner: Learner, trials: Sequence[Trial]) -> dict[int, _Fit]:
+        training, cost = self.examples.where("NOT held_out"), learner.row_cost(trials)
+        if cost is not None:
+            training = training.coalesce(partitions_for(self.n_train, cost))
+        predictor = learner.fit(training, trials)
+
+        final_views = {view.id for view in self.views.values() if view.fold is None}
+        fits = {trial.id: _Fit(predictor=predictor.of_trials([trial])) for trial in trials if trial.view in final_views}
+        if on_folds := [trial for trial in trials if trial.view not in final_views]:
+            predictions = predictor.of_trials(on_folds).predict(self.examples.where("held_out"))
+            scores = model_scores(as_scores(predictions, self.classification), self.classification, ["trial"])
+            fits |= {trial_id: _Fit(score) for trial_id, score in scores.collect()}
+        return fits
 
 
 def as_scores(predictions: DataFrame, classification: bool) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assayflow.evaluation.classification import likelier_class
 from assayflow.functions.columns import LABEL, ROW_ID
-from assayflow.learners.base import Learner, Setting, trials_of
+from assayflow.learners.base import Learner, Setting
 from assayflow.learners.boosting import GradientBoosting
 from assayflow.learners.extra_trees import ExtraTrees
 from assayflow.learners.knn import WEIGHTS, NearestNeighbours
@@ -155,8 +155,8 @@ def gbt_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 descriptors that a random forest relies on most for SI above 8; all importances are written."""
-    study, (trial,) = _promise(spark, data_dir, DESCRIPTORS), trials_of(DESCRIPTORS, [CLASSIFYING_FOREST])
-    importances = RandomForest(classification=True).importances(study.training_examples(), trial, DESCRIPTORS)
+    forest = _promise(spark, data_dir, DESCRIPTORS).fit(RandomForest(classification=True), CLASSIFYING_FOREST)
+    importances = forest.importances(spark, 0, DESCRIPTORS)
     stored = Reports.of_new_run(spark, "top_importances").write("importances", importances)
     return with_place(stored, [F.desc("importance"), "feature"], TOP_IMPORTANCES).select("place", *stored.columns)
 

@@ -17,7 +17,7 @@ from assayflow.errors import FitError
 from assayflow.functions import numeric
 from assayflow.functions.columns import LABEL, quoted
 from assayflow.functions.matrices import times, to_matrix, to_vector
-from assayflow.operators.batches import aggregate_batches, merge_by_key
+from assayflow.operators.batches import aggregate_batches, fan_in_for, merge_by_key
 from assayflow.operators.feature_scores import PERFECT_FIT, best_positions, mutual_information_by_subset
 from assayflow.operators.moments import Moments, component_count
 from assayflow.operators.profiling import QUARTILES
@@ -139,7 +139,8 @@ def profile_training_sets(
     flagged = rows.where(numeric.balanced(subsets, "OR", "false")).selectExpr(
         FEATURES, LABEL, f"array({memberships}) AS members"
     )
-    found = aggregate_batches(flagged, summarise, merge_by_key(Moments.merge))
+    fan_in = fan_in_for(len(subsets) * (width + 1) ** 2)
+    found = aggregate_batches(flagged, summarise, merge_by_key(Moments.merge), fan_in)
     moments = [found[at] if found else Moments.of(np.empty((0, width + 1))) for at in range(len(subsets))]
     scales = np.where(q3 > q1, q3 - q1, 1.0)
     return [TrainingProfile(*parts) for parts in zip(medians, scales, moments, scorer(rows, subsets, moments))]

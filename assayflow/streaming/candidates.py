@@ -11,6 +11,7 @@ from assayflow.operators.profiling import column_summaries
 from assayflow.operators.reshaping import POSITION
 from assayflow.plans.baselines import LOG_IC50
 from assayflow.plans.screening import core_descriptor_model
+from assayflow.runtime import table_of_columns
 from assayflow.sources import storage
 from assayflow.sources.keyed_table import COMMITTED, KeyedTable
 from assayflow.sources.schema import CANDIDATE_ID, CORE_DESCRIPTORS, value_columns
@@ -28,7 +29,10 @@ def profile_descriptors(candidates: DataFrame, folder: str, interval: str | None
     profile = column_summaries(candidates, descriptors).select(
         F.lit(descriptors)[F.col(POSITION)].alias("feature"), "n", "n_missing", "mean", "std", "min_value", "max_value"
     )
-    return start_upserts(profile, folder, ["feature"], interval)
+    job = start_upserts(profile, folder, ["feature"], interval)
+    names = table_of_columns(candidates.sparkSession, [descriptors], "feature string")
+    # Before the first row arrives, every descriptor is still listed, with counts of 0.
+    return StreamJob(job.query, lambda: names.join(job.read(), "feature", "left").fillna(0, ["n", "n_missing"]))
 
 
 def score_submissions(
