@@ -152,7 +152,7 @@ class NeighbourIndex:
 
         # An explicit count keeps adaptive execution from merging partitions that are small but costly.
         meetings = shards * int(to_vector(loads["tasks"]).sum())
-        partitions, keys = max(1, min(meetings, 2 * spark.sparkContext.defaultParallelism)), [*_CELL, "task", "shard"]
+        partitions, keys = 2 * min(meetings or 1, spark.sparkContext.defaultParallelism), [*_CELL, "task", "shard"]
         left, right = (side.drop("tasks").repartition(partitions, *keys) for side in (visitors, residents))
         return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(meet, schema)
 

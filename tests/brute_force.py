@@ -57,9 +57,8 @@ def base_features(frame: pd.DataFrame, learn_from: pd.DataFrame) -> pd.DataFrame
     for name in ("molwt", "labuteasa", "tpsa", "numrotatablebonds"):
         new |= {f"log_{name}": np.log(1 + frame[name]), f"sqrt_{name}": frame[name] ** 0.5}
     counts = frame.filter(regex="^fr_").fillna(0)
-    nitro, amine = counts.eval(
-        "fr_nitro + fr_nitro_arom + fr_nitro_arom_nonortho"
-    ), counts.eval("fr_nh0 + fr_nh1 + fr_nh2")
+    nitro = counts.eval("fr_nitro + fr_nitro_arom + fr_nitro_arom_nonortho")
+    amine = counts.eval("fr_nh0 + fr_nh1 + fr_nh2")
     scores = components(learn_from[CHARGE].fillna(0).to_numpy())[0](frame[CHARGE].fillna(0))
     new |= {
         "logp_per_weight": frame.eval("mollogp / (molwt + 1)"),
@@ -141,9 +140,8 @@ def anova_score(values: pd.Series, label: pd.Series) -> float:
 
 def information_score(values: pd.Series, label: pd.Series) -> float:
     joint = np.zeros((10, 10))
-    np.add.at(
-        joint, tuple(10 * np.searchsorted(np.sort(each), each) // len(each) for each in (values, label)), 1 / len(label)
-    )
+    bins = tuple(10 * np.searchsorted(np.sort(each), each) // len(each) for each in (values, label))
+    np.add.at(joint, bins, 1 / len(label))
     expected = np.outer(joint.sum(axis=1), joint.sum(axis=0))
     return (joint[joint > 0] * np.log(joint[joint > 0] / expected[joint > 0])).sum()
 

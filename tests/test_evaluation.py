@@ -6,13 +6,20 @@ import pytest
 
 from assayflow.evaluation import classification, ranking, regression
 from assayflow.operators import distributions
+from assayflow.runtime import checkpointed
 from tests.tables import assert_same_rows, column_of, table_of
 
 
 def test_rmse_is_the_root_of_mse(spark):
-    assert regression.regression_metrics(
-        table_of(spark, actual=[0, 4], predicted=[2, 2])
-    ).collect() == [(2, 2, 4, 2, 0)]
+    scores = table_of(spark, actual=[0, 4], predicted=[2, 2])
+    assert regression.regression_metrics(scores).collect() == [(2, 2, 4, 2, 0)]
+
+
+@pytest.mark.parametrize(("actual_only", "axis"), [(False, (-1, 9)), (True, (0, 4))])
+def test_the_diagonal_spans_the_plotted_values(spark, actual_only, axis):
+    scores = table_of(spark, actual=[0, 4, 50], predicted=[-1, 9, None])
+    points = regression.residual_points(scores, actual_only=actual_only)
+    assert points.select("axis_low", "axis_high").collect() == [axis] * 2
 
 
 def test_average_precision_is_a_step_sum(spark):
@@ -28,9 +35,8 @@ def test_a_class_that_is_only_predicted_scores_zero(spark):
 
 def test_the_greatest_value_falls_in_the_last_bin(spark):
     table = table_of(spark, x=[0, 1, 4, 4, None])
-    assert sorted(distributions.histogram(table, "x", bins=4).collect()) == [
-        (0, 0, 1, 1), (1, 1, 2, 1), (2, 2, 3, 0), (3, 3, 4, 2)
-    ]
+    bins = distributions.histogram(table, "x", bins=4)
+    assert sorted(bins.collect()) == [(0, 0, 1, 1), (1, 1, 2, 1), (2, 2, 3, 0), (3, 3, 4, 2)]
     assert distributions.histogram(table.limit(0), "x").isEmpty()
     assert distributions.density(table.where("x = 4"), "x").isEmpty()
 
@@ -49,7 +55,7 @@ def test_coarse_curves_stay_small_and_close_on_any_distribution(spark):
         pd.DataFrame({"run": run, "actual_class": 1 * label, "probability": score})
         for run, (label, score) in runs.items()
     ]
-    scores = spark.createDataFrame(pd.concat(frames)).checkpoint()
+    scores = checkpointed(spark.createDataFrame(pd.concat(frames)))
     coarse, exact = ranking.coarse_thresholds(scores, ["run"]), ranking.exact_thresholds(scores, ["run"])
     assert max(row["count"] for row in coarse.groupBy("run").count().collect()) < 4096
     assert_same_rows(ranking.ranking_metrics(coarse, ["run"]), ranking.ranking_metrics(exact, ["run"]).toArrow(), 1e-3)

@@ -1,12 +1,14 @@
 """Searches, tasks, the sweep and the command line, from input to reports."""
 
 import json
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from assayflow import cli
 from assayflow.learners.linear import Ridge
@@ -39,9 +41,8 @@ def planted_table(spark, spoil_test_rows: bool = False):
 
 
 def searched(table, spec: ModelSpec):
-    with cross_validation(
-        PackedTable.of(table, ["a", "b", "c"], keep=["row_id"]), [spec], False, by_correlation
-    ) as folds:
+    packed = PackedTable.of(table, ["a", "b", "c"], keep=["row_id"])
+    with cross_validation(packed, [spec], classification=False, scorer=by_correlation) as folds:
         result = folds.search(spec)
         return result, folds.test_predictions(result).drop("label").toArrow()
 
@@ -54,6 +55,21 @@ def test_failed_fits_score_null_and_the_first_of_equal_settings_wins(spark):
     assert result.best_score > 0.98
 
 
+class FailingInTasks(Ridge):
+    """Raises a made-up error on the executors whenever it is asked for an alpha of 10."""
+
+    def fit(self, examples, trials):
+        if any(trial.setting["alpha"] == 10 for trial in trials):
+            examples = examples.withColumn("label", F.raise_error("made-up failure in a task").cast("double"))
+        return super().fit(examples, trials)
+
+
+def test_a_fit_that_fails_in_a_task_does_not_stop_the_search(spark):
+    result, tested = searched(planted_table(spark), ModelSpec("ridge", FailingInTasks(), {"alpha": (10, 1)}))
+    assert result.mean_scores[0] is None and result.best_setting == {"alpha": 1}
+    assert tested.num_rows == 60
+
+
 def test_test_rows_never_shape_the_model_which_then_predicts_any_table(spark):
     table, (spec,) = planted_table(spark), grids.named(REGRESSORS, "ridge")
     (honest, tested), (spoiled, _) = searched(table, spec), searched(planted_table(spark, spoil_test_rows=True), spec)
@@ -66,9 +82,8 @@ def reports_in(folder: Path) -> set[str]:
 
 
 def test_a_regression_task_reports_its_written_predictions(spark, medium_dir, tmp_path):
-    summary = run_task(
-        spark, f"{medium_dir}/compounds.parquet", str(tmp_path), TASKS["si"].quick()
-    ).toPandas().set_index("model")
+    summary = run_task(spark, f"{medium_dir}/compounds.parquet", str(tmp_path), TASKS["si"].quick())
+    summary = summary.toPandas().set_index("model")
     training, test = brute.split(brute.task_table(brute.compounds(medium_dir), "si").dropna(subset="label"))
     assert sorted(summary.index) == sorted(spec.name for spec in REGRESSORS)
     assert set(zip(summary.n_train, summary.n_test)) == {(len(training), len(test))}
@@ -83,9 +98,8 @@ def test_a_regression_task_reports_its_written_predictions(spark, medium_dir, tm
     weights = brute.ridge(project(training), training.label, json.loads(summary.best_params["ridge"])["alpha"])
     ridge = written[written.model == "ridge"].predicted[test.index]
     np.testing.assert_allclose(ridge, brute.with_intercept(project(test)) @ weights, atol=1e-7)
-    for report, rows in (
-        ("residual_histogram", 30), ("residual_density", 200), ("best_setting", 1), ("regression_summary", 1)
-    ):
+    rows_per_model = {"residual_histogram": 30, "residual_density": 200, "best_setting": 1, "regression_summary": 1}
+    for report, rows in rows_per_model.items():
         counts = spark.read.parquet(str(tmp_path / report)).groupBy("task", "model").count()
         assert sorted(counts.collect()) == [("si", model, rows) for model in sorted(summary.index)]
 
@@ -100,13 +114,11 @@ def test_a_classification_task_reports_its_written_predictions(spark, odd_dir, t
         row, correct = summary.loc[model], own.actual_class == own.predicted_class
         assert (row.n_test, row.n_test_positive) == (len(own), own.actual_class.sum())
         assert row.accuracy == pytest.approx(correct.mean())
-        assert row.f1 == pytest.approx(
-            2 * own.actual_class[correct].sum() / (own.actual_class + own.predicted_class).sum()
-        )
+        true_positives = own.actual_class[correct].sum()
+        assert row.f1 == pytest.approx(2 * true_positives / (own.actual_class + own.predicted_class).sum())
         assert row.auc == pytest.approx(brute.roc_area(own.actual_class, own.probability))
-    assert reports_in(tmp_path) > {
-        "class_balance", "class_report", "confusion_matrix", "roc_curve", "precision_recall_curve"
-    }
+    diagnostics = {"class_balance", "class_report", "confusion_matrix", "roc_curve", "precision_recall_curve"}
+    assert reports_in(tmp_path) > diagnostics
 
 
 class WatchedRidge(Ridge):
@@ -147,9 +159,8 @@ def test_a_stopped_sweep_resumes_to_the_rows_of_an_unbroken_one(spark, small_dir
         "hopeless": True,
         "logistic": False,
     }
-    assert reports_in(
-        tmp_path / "stopped" / "residual_histogram" / "task=own_task"
-    ) >= {"model=steady", "model=fragile"}
+    histograms = tmp_path / "stopped" / "residual_histogram" / "task=own_task"
+    assert reports_in(histograms) >= {"model=steady", "model=fragile"}
 
 
 def test_an_unknown_mode_is_refused_before_any_work(tmp_path):
@@ -160,13 +171,9 @@ def test_an_unknown_mode_is_refused_before_any_work(tmp_path):
 
 def test_the_command_line_explores_a_csv_export(spark, small_dir, tmp_path, capsys):
     frame = pd.read_parquet(f"{small_dir}/compounds.parquet").drop(columns=["row_id", "compound_id"])
-    frame.rename(
-        columns={"ic50_mm": "IC50, mM", "cc50_mm": "CC50, mM", "molwt": "MolWt"}
-    ).to_csv(tmp_path / "assays.csv")
-    ratings = f"{small_dir}/feature_applicability.parquet"
-    cli.main(
-        ["explore", "--input", str(tmp_path / "assays.csv"), "--output", str(tmp_path / "out"), "--ratings", ratings]
-    )
+    export, ratings = str(tmp_path / "assays.csv"), f"{small_dir}/feature_applicability.parquet"
+    frame.rename(columns={"ic50_mm": "IC50, mM", "cc50_mm": "CC50, mM", "molwt": "MolWt"}).to_csv(export)
+    cli.main(["explore", "--input", export, "--output", str(tmp_path / "out"), "--ratings", ratings])
 
     assert "log_ic50" in capsys.readouterr().out
     expected = run_sql(profiling_sql.MOST_CORRELATED_DESCRIPTORS, small_dir)
@@ -174,6 +181,21 @@ def test_the_command_line_explores_a_csv_export(spark, small_dir, tmp_path, caps
     assert len(reports_in(tmp_path / "out")) == 12
 
 
+def test_the_command_line_screens_with_saved_models(spark, small_dir, tmp_path):
+    saved, candidates = str(tmp_path / "models"), f"{small_dir}/screening_compounds.parquet"
+    cli.main(["train-screening", "--input", f"{small_dir}/compounds.parquet", "--output", saved])
+    cli.main(["screen", "--input", candidates, "--model-folder", saved, "--output", str(tmp_path)])
+    predictions = pd.read_parquet(tmp_path / "predictions").dropna()
+    assert sorted(predictions.candidate_id) == sorted(brute.candidates(small_dir).index)
+
+
+def test_the_example_in_the_readme_runs(spark, small_dir, tmp_path):
+    (example,) = re.findall(r"```python\n(.*?)```", (Path(__file__).parents[1] / "README.md").read_text(), re.DOTALL)
+    exec(example, {"spark": spark, "assay_path": f"{small_dir}/compounds.parquet", "output_folder": str(tmp_path)})
+    (summary,) = spark.read.parquet(str(tmp_path / "classification_summary")).collect()
+    assert (summary.task, summary.model, summary.n_settings) == ("potent", "tree", 2) and summary.accuracy > 0.5
+
+
 def test_the_command_line_defaults_to_full_grids_and_refuses_unknown_names():
     common = ["task", "ic50", "--input", "nowhere", "--output", "nowhere"]
     (full,) = cli.configured([TASKS["ic50"]], cli.build_parser().parse_args(common))

@@ -21,10 +21,8 @@ from tests.tables import table_of
 
 
 def examples_of(spark, x: np.ndarray, label, partitions: int = 3):
-    table = table_of(
-        spark, partitions, label=np.asarray(label, float), **{f"x{at}": each for at, each in enumerate(x.T)}
-    )
-    return as_examples(table, table.columns[2:])
+    inputs = {f"x{at}": each for at, each in enumerate(x.T)}
+    return as_examples(table_of(spark, partitions, label=np.asarray(label, float), **inputs), list(inputs))
 
 
 def predictions(spark, learner, settings, x, label, unseen=None, partitions: int = 3) -> np.ndarray:
@@ -69,9 +67,8 @@ def test_logistic_regression_agrees_with_mllib(spark, small_batches):
     x = random.normal(size=(300, 3))
     label = x @ [1, -2, 0] + random.logistic(size=300) > 0.5
     mllib = MllibLearner(LogisticRegression(standardization=False, tol=1e-12))
-    expected = predictions(
-        spark, mllib, [{"regParam": 1 / 30, "elasticNetParam": share} for share in (0.0, 1.0)], x, label
-    )
+    same_penalties = [{"regParam": 1 / 30, "elasticNetParam": share} for share in (0.0, 1.0)]
+    expected = predictions(spark, mllib, same_penalties, x, label)
     found = predictions(spark, Logistic(), [{"c": 0.1, "penalty": penalty} for penalty in ("l2", "l1")], x, label)
     np.testing.assert_allclose(found, expected, atol=1e-4)
 
@@ -97,9 +94,8 @@ def test_support_vectors_ignore_errors_inside_the_tube(spark):
 
 
 def test_exact_matches_take_all_the_weight(spark):
-    x, ways = np.array([[0.0], [0.0], [1.0], [4.0]]), [
-        {"neighbours": 3, "weights": each} for each in ("uniform", "distance")
-    ]
+    x = np.array([[0.0], [0.0], [1.0], [4.0]])
+    ways = [{"neighbours": 3, "weights": each} for each in ("uniform", "distance")]
     found = predictions(spark, NearestNeighbours(), ways, x, [1, 3, 8, 100], unseen=np.array([[0.0], [2.0]]))
     np.testing.assert_allclose(found, [[4, 4], [2, 5]])
 
@@ -147,6 +143,27 @@ def test_a_ring_is_learned_alike_under_any_partitioning(spark, learner, setting)
     np.testing.assert_allclose(once, again, atol=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("learner", "setting"),
+    [(ExtraTrees(), {"trees": 30, "depth": 4}), (GradientBoosting(True), {"trees": 8, "rate": 0.3, "depth": 2})],
+    ids=lambda value: type(value).__name__,
+)
+def test_importances_single_out_the_informative_input(spark, learner, setting):
+    x, names = np.random.default_rng(19).normal(size=(400, 4)) * [1, 1, 0, 1], ["noise", "signal", "constant", "other"]
+    fitted = learner.fit(examples_of(spark, x, x[:, 1] > 0.3), trials_of(names, [setting]))
+    shares = dict(fitted.importances(spark, 0, names).collect())
+    assert sum(shares.values()) == pytest.approx(1)
+    assert shares["signal"] > 0.8 and shares["constant"] == 0
+
+
+def test_a_forest_that_is_grown_in_groves_has_all_its_trees(spark):
+    x = np.random.default_rng(20).normal(size=(3000, 40))
+    fitted = RandomForest(False).fit(examples_of(spark, x, x[:, 0]), trials_of(x.T, [{"trees": 31, "depth": 8}]))
+    (forest,) = fitted.forests.values()
+    assert len(set(forest.mean[forest.roots])) == 31
+    assert brute.r_squared(x[:, 0], forest.predict(x, trees=31, depth=8)) > 0.95
+
+
 @pytest.mark.parametrize("query", [models.random_forest_regressor, models.gbt_regressor])
 def test_tree_regressors_predict_held_out_compounds(spark, medium_dir, query):
     frame = brute.compounds(medium_dir).drop(columns=["cc50", "si"]).dropna().query("0 < ic50 < 1001")

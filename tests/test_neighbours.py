@@ -69,7 +69,7 @@ def test_copies_share_a_finite_place_however_few_the_points(spark, values):
 
 
 def test_an_approximate_search_finds_k_points_beside_a_lone_one(spark):
-    # The points on the second axis are cut off one by one, into boxes of their own.
+    # The two points off the line end up in boxes of their own.
     line = np.column_stack([np.linspace(0, 1, 12_000), np.zeros(12_000)])
     points = np.vstack([line, [[0.5, 9.0], [0.2, -7.0]]])
     index = NeighbourIndex(located(spark, "row_id", {0: points}), 5, cell_points=500)

@@ -15,9 +15,8 @@ from tests.tables import column_of, physical_plan, table_of
 
 def test_literals_survive_sql_bit_for_bit(spark):
     values = [0.1, -1e-8, 5e-324, 1.7976931348623157e308, 1 / 3, INF, -INF]
-    assert list(
-        spark.sql(f"SELECT {', '.join(map(numeric.literal, [*values, NAN, None]))}").first()
-    ) == [*values, None, None]
+    literals = ", ".join(map(numeric.literal, [*values, NAN, None]))
+    assert list(spark.sql(f"SELECT {literals}").first()) == [*values, None, None]
 
 
 def test_undefined_logs_and_roots_are_null(spark):

@@ -47,9 +47,8 @@ def test_overlapping_subsets_with_filled_gaps(spark):
         f"x{at}": np.where(random.random(61) < gaps, NAN, random.normal(size=61))
         for at, gaps in enumerate((0, 0.2, 0.7))
     }
-    order = OrderStatistics(
-        table_of(spark, **columns), "array(x0, x1, x2)", 3, [f"row_id % 4 != {at}" for at in range(4)]
-    )
+    subsets = [f"row_id % 4 != {at}" for at in range(4)]
+    order = OrderStatistics(table_of(spark, **columns), "array(x0, x1, x2)", 3, subsets)
     for held, by_column in enumerate(order.quantiles(SHARES, fill_gaps=True)):
         for values, found in zip(columns.values(), by_column):
             subset = values[np.arange(61) % 4 != held]

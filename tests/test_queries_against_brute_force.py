@@ -84,10 +84,8 @@ def test_surface_components(spark, data_dir, frame):
 
     kept = variances[: brute.enough_components(variances)]
     share = kept / variances.sum()
-    explained = {
-        "component": np.arange(len(kept)) + 1, "explained": kept, "share": share, "cumulative_share": share.cumsum()
-    }
-    assert_same_rows(preparation.pca_variance(spark, data_dir), pd.DataFrame(explained))
+    explained = pd.DataFrame({"component": np.arange(len(kept)) + 1, "explained": kept, "share": share})
+    assert_same_rows(preparation.pca_variance(spark, data_dir), explained.assign(cumulative_share=share.cumsum()))
 
 
 def test_prepared_regression_inputs(spark, data_dir, frame):
@@ -189,17 +187,13 @@ def mean_r_squared(prepared: list[tuple], fit, *penalty) -> float:
 
 
 def test_grid_search_regression(spark, data_dir, frame):
-    prepared = prepared_folds(
-        brute.split(brute.task_table(frame, "cc50").dropna(subset="label"))[0], brute.correlation_score
-    )
+    training, _ = brute.split(brute.task_table(frame, "cc50").dropna(subset="label"))
+    prepared = prepared_folds(training, brute.correlation_score)
     rows = [("ridge", alpha, 0.0, mean_r_squared(prepared, brute.ridge, alpha)) for alpha in (0.01, 0.1, 1, 10, 100)]
-    for model, alphas, ratios in (
-        ("lasso", (0.001, 0.01, 0.1, 1), (1.0,)), ("elastic_net", (0.01, 0.1, 1), (0.2, 0.5, 0.8))
-    ):
-        rows += [
-            (model, *each, mean_r_squared(prepared, brute.elastic_net, *each))
-            for each in itertools.product(alphas, ratios)
-        ]
+    grids = {"lasso": [(0.001, 0.01, 0.1, 1), (1.0,)], "elastic_net": [(0.01, 0.1, 1), (0.2, 0.5, 0.8)]}
+    for model, grid in grids.items():
+        for penalty in itertools.product(*grid):
+            rows.append((model, *penalty, mean_r_squared(prepared, brute.elastic_net, *penalty)))
     expected = pd.DataFrame(rows, columns=["model", "alpha", "l1_ratio", "cv_r2"])
     expected.insert(1, "setting", expected.groupby("model").cumcount() + 1)
     expected["is_best"] = expected.index.isin(expected.groupby("model").cv_r2.idxmax())
@@ -232,9 +226,8 @@ def test_grid_search_classification(spark, data_dir, frame):
         lowest, highest = 0.0, 0.0
         for x, y, held, truth, variances in prepared[kept]:
             width = brute.enough_components(variances) if components < 1 else components
-            lean = (
-                brute.probability(held[:, :width], brute.logistic(x[:, :width], y, c, penalty)) - 0.5
-            ) * (2 * truth - 1)
+            chance = brute.probability(held[:, :width], brute.logistic(x[:, :width], y, c, penalty))
+            lean = (chance - 0.5) * (2 * truth - 1)
             lowest, highest = lowest + np.mean(lean > 1e-5) / 5, highest + np.mean(lean > -1e-5) / 5
         assert lowest - 1e-9 <= row.cv_accuracy <= highest + 1e-9, row
 

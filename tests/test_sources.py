@@ -47,13 +47,20 @@ def test_text_in_a_numeric_column_is_refused_unless_allowed(spark, tmp_path):
     assert column_of(read_assays(spark, str(path), text_as_missing=True), "ic50") == [None, 2]
 
 
+@pytest.mark.parametrize("field", ["1.2.3", "-", "e5", "2024-05-01", '"1,5"'])
+def test_text_made_of_the_characters_of_numbers_is_refused(spark, tmp_path, field):
+    path = tmp_path / "assays.csv"
+    path.write_text(f",{HEADER}0,1,1,,{field},1\n")
+    with pytest.raises(InputError, match="numeric: molwt$"):
+        read_assays(spark, str(path))
+
+
 @pytest.mark.parametrize(
     ("columns", "message"), [(["1D AS molwt"], "missing: si"), (["1D AS si", "'x' AS tpsa"], "numeric: tpsa")]
 )
 def test_unusable_parquet_is_refused(spark, tmp_path, columns, message):
-    spark.range(1).selectExpr(
-        "id AS row_id", "1D AS ic50_mm", "1D AS cc50_mm", *columns
-    ).write.parquet(str(tmp_path / "t"))
+    table = spark.range(1).selectExpr("id AS row_id", "1D AS ic50_mm", "1D AS cc50_mm", *columns)
+    table.write.parquet(str(tmp_path / "t"))
     with pytest.raises(InputError, match=message):
         read_assays(spark, str(tmp_path / "t"))
 

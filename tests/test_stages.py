@@ -33,10 +33,8 @@ def test_the_correlation_filter_keeps_the_earlier_column(spark):
 
 @pytest.mark.parametrize("score", ["regression_f", "anova_f"])
 def test_perfect_features_go_first_later_copies_win_and_constants_go_last(spark, score):
-    noisy = [0.3, 0.1, 0.9, 0.7, 0.8, 1.1]
-    table = table_of(
-        spark, label=[0, 0, 0, 1, 1, 1], perfect=[0.1] * 3 + [0.7] * 3, noisy=noisy, copy=noisy, constant=[0.1] * 6
-    )
+    perfect, noisy = [0.1] * 3 + [0.7] * 3, [0.3, 0.1, 0.9, 0.7, 0.8, 1.1]
+    table = table_of(spark, label=[0, 0, 0, 1, 1, 1], perfect=perfect, noisy=noisy, copy=noisy, constant=[0.1] * 6)
     report = BestFeatures(columns=table.columns[2:], score=score, count=2).report(table)
     assert column_of(report, "feature", order="place") == ["perfect", "copy", "noisy", "constant"]
     assert column_of(report, "score", order="place")[::3] == [float("inf"), None]
@@ -46,12 +44,10 @@ def test_perfect_features_go_first_later_copies_win_and_constants_go_last(spark,
 def test_the_fused_preparation_equals_its_five_stages(spark, tmp_path, small_batches, fused, single):
     random = np.random.default_rng(12)
     label = random.normal(size=200)
-    columns = {
-        f"x{at}": np.where(
-            random.random(200) < at / 40, NAN, (at + 1) * (label * random.random() + random.normal(size=200))
-        )
-        for at in range(12)
-    }
+    columns = {}
+    for at in range(12):
+        gaps = random.random(200) < at / 40
+        columns[f"x{at}"] = np.where(gaps, NAN, (at + 1) * (label * random.random() + random.normal(size=200)))
     columns |= {"faint": 0.01 * label, "empty": [None] * 200}
     table, names = table_of(spark, label=label, **columns), list(columns)
     training = table.where("row_id < 150")

@@ -59,19 +59,16 @@ def test_aggregates_neither_lose_nor_repeat_rows(spark, odd_dir, tmp_path, crash
 
 def test_every_data_line_is_kept_or_quarantined_once(spark, odd_dir, tmp_path, crash_once):
     source = Path(odd_dir) / "export_lines.parquet"
-    kept, unbroken = run_interrupted(
-        spark, source, tmp_path, exports.clean_exports
-    ), streams.stream_clean_exports(spark, odd_dir)
+    kept = run_interrupted(spark, source, tmp_path, exports.clean_exports)
+    unbroken = streams.stream_clean_exports(spark, odd_dir)
     assert_same_rows(kept.select(unbroken.columns), unbroken.toArrow())
     assert len(kept.columns) == len(unbroken.columns) + 210
-    assert kept.where("line_id = -6").select(
-        "maxabsestateindex", "maxestateindex", "fr_urea"
-    ).collect() == [(5, -0.001, 1)]
+    (padded,) = kept.where("line_id = -6").collect()
+    assert (padded.maxabsestateindex, padded.maxestateindex, padded.fr_urea) == (5, -0.001, 1)
 
     dropped = exports.read_quarantine(spark, str(tmp_path / "out")).collect()
-    assert len(dropped) + kept.count() == spark.read.parquet(str(source)).where(
-        "line_no > 1 AND trim(line_text) != ''"
-    ).count()
+    data_lines = spark.read.parquet(str(source)).where("line_no > 1 AND trim(line_text) != ''")
+    assert len(dropped) + kept.count() == data_lines.count()
     assert {row.line_id: row.reason for row in dropped if row.line_id < -7} == {
         -8: "zero_ic50",
         -9: "ic50_limit",
