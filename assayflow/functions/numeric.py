@@ -79,6 +79,16 @@ def all_of(conditions: Sequence[str]) -> str:
     return balanced(conditions, "AND", "true")
 
 
+def any_of(conditions: Sequence[str]) -> str:
+    """The disjunction of the conditions, false if there are none."""
+    return balanced(conditions, "OR", "false")
+
+
+def flags(conditions: Sequence[str]) -> str:
+    """The conditions as one array of booleans, in which null counts as false."""
+    return f"array({', '.join(f'coalesce({condition}, false)' for condition in conditions)})"
+
+
 def weighted_sum(values: Sequence[str], weights: Sequence[float]) -> str:
     """The dot product of a row's values with fixed weights."""
     return total([f"{value} * {literal(weight)}" for value, weight in zip(values, weights, strict=True)])

@@ -47,7 +47,8 @@ class ExtraTrees(Learner):
             totals = {view: counted for view, *counted in sorted(own.groupBy("view").agg(*counts).collect())}
             # Copies of a point become one weighted row, however much of the table they fill.
             points = own.groupBy("view", F.slice("x", 1, width).alias("x")).agg(*counts)
-            partitions = partitions_for(int(sum(n for n, _ in totals.values())), trees * math.isqrt(width) // 4)
+            rows = int(sum(n for n, _ in totals.values()))
+            partitions = partitions_for(rows, trees * math.isqrt(width) // 4, examples.sparkSession)
             with cached(checkpointed(points.repartition(partitions, "x"))) as stored:
                 forests |= _grow(stored, totals, width, trees, depth)
         return ForestPredictor(trials, forests)

@@ -5,7 +5,9 @@ those few numbers. Ten or twenty scans fit a whole grid to full precision, where
 solver such as MLlib's takes up to a hundred for every single trial and stalls on badly scaled inputs.
 """
 
+import functools
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple, Protocol
 
@@ -24,6 +26,8 @@ MOST_SCANS = 200
 MOST_SIGN_CHANGES = 10_000
 # Added to the Hessian's diagonal, relative to it, so that copies of an input do not make it singular.
 DAMPING = 1e-13
+# Rows are expanded into features a few at a time, so that those stay in the processor's cache.
+FEATURES_PER_CHUNK = 2**19
 
 # Turns a matrix of inputs into the features that a linear model weighs.
 Basis = Callable[[np.ndarray], np.ndarray]
@@ -155,18 +159,27 @@ def _scan(
     bases: Mapping[int, Basis],
 ) -> dict[int, LossSums]:
     sharing_features = list(grouped(trials, lambda trial: (trial.inputs, id(bases.get(trial.id)))).values())
+    merge = merge_by_key(LossSums.merge)
+
+    def sums_of(sharing: Sequence[Trial], x: np.ndarray, label: np.ndarray) -> dict[int, LossSums]:
+        basis, sums = bases.get(sharing[0].id), {}
+        features = np.vstack([(basis(x) if basis else x).T, np.ones(len(x))])
+        for trial in sharing:
+            loss, weights = points[trial.id]
+            summed, smoothing_cost, slope, curvature = loss.terms(weights @ features, label)
+            weighted = features * np.sqrt(curvature)
+            sums[trial.id] = LossSums(summed, smoothing_cost, features @ slope, weighted @ weighted.T)
+        return sums
 
     def summarise(batch: pa.RecordBatch) -> dict[int, LossSums]:
         sums, views = {}, dict(split_by(batch, "view"))
-        for first, *others in (group for group in sharing_features if group[0].view in views):
-            x, label = to_matrix(views[first.view]["x"])[:, : first.width], to_vector(views[first.view][LABEL])
-            features = np.vstack([(bases[first.id](x) if first.id in bases else x).T, np.ones(len(x))])
-            for trial in (first, *others):
-                loss, weights = points[trial.id]
-                summed, smoothing_cost, slope, curvature = loss.terms(weights @ features, label)
-                weighted = features * np.sqrt(curvature)
-                sums[trial.id] = LossSums(summed, smoothing_cost, features @ slope, weighted @ weighted.T)
+        for sharing in (group for group in sharing_features if group[0].view in views):
+            trial_id, view, width, _ = sharing[0]
+            x, label = to_matrix(views[view]["x"])[:, :width], to_vector(views[view][LABEL])
+            chunks = math.ceil(len(x) * len(points[trial_id][1]) / FEATURES_PER_CHUNK)
+            parts = zip(np.array_split(x, chunks), np.array_split(label, chunks))
+            sums |= functools.reduce(merge, (sums_of(sharing, *part) for part in parts))
         return sums
 
     fan_in = fan_in_for(sum(len(weights) ** 2 for _, weights in points.values()))
-    return aggregate_batches(of_views(examples, trials), summarise, merge_by_key(LossSums.merge), fan_in)
+    return aggregate_batches(of_views(examples, trials), summarise, merge, fan_in)

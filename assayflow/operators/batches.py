@@ -15,7 +15,7 @@ State = TypeVar("State")
 
 # The most partial states that meet in one place, and the most numbers in them if they are large.
 FAN_IN = 32
-FAN_IN_NUMBERS = 2**23
+FAN_IN_NUMBERS = 2**24
 
 _PARTIALS = "part bigint, state binary"
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from assayflow.functions import numeric
 from assayflow.functions.matrices import to_matrix
 from assayflow.operators.batches import aggregate_batches
+from assayflow.operators.moments import Moments
 from assayflow.operators.reshaping import POSITION, per_column
 from assayflow.runtime import table_of_columns
 
@@ -25,6 +26,12 @@ class PairMoments(NamedTuple):
     squares: np.ndarray
     products: np.ndarray
 
+    @classmethod
+    def of_complete(cls, moments: Moments, left: Sequence[int], right: Sequence[int]) -> "PairMoments":
+        sides = np.array(np.meshgrid(left, right, indexing="ij"))
+        n = np.full(sides.shape[1:], float(moments.n))
+        return cls(n, moments.mean[sides], np.diag(moments.scatter)[sides], moments.scatter[*sides])
+
     @classmethod
     def of(cls, left: np.ndarray, right: np.ndarray) -> "PairMoments":
         (a, has_a, origin_a), (b, has_b, origin_b) = _shifted(left), _shifted(right)
@@ -73,7 +80,11 @@ def _pair_table(df: DataFrame, left: Sequence[str], right: Sequence[str]) -> Dat
 
     def summarise(batch) -> PairMoments:
         matrix = to_matrix(batch["row"])
-        return PairMoments.of(matrix[:, left_at], matrix[:, right_at])
+        # Complete rows need one matrix product, where rows with gaps need six.
+        is_complete = np.isfinite(matrix).all(axis=1)
+        complete, others = matrix[is_complete], matrix[~is_complete]
+        pairs = PairMoments.of_complete(Moments.of(complete), left_at, right_at)
+        return pairs.merge(PairMoments.of(others[:, left_at], others[:, right_at])) if len(others) else pairs
 
     pairs = aggregate_batches(df.selectExpr(f"{numeric.packed(columns)} AS row"), summarise, PairMoments.merge)
     shape = (len(left), len(right))

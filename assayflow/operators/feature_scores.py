@@ -6,14 +6,17 @@ Every score function returns (position, feature, score), with null for an undefi
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayflow.functions import numeric
 from assayflow.functions.columns import quoted
+from assayflow.functions.matrices import to_matrix
+from assayflow.operators.batches import aggregate_batches
 from assayflow.operators.ordering import with_place
 from assayflow.operators.quantiles import ALL_ROWS, OrderStatistics
-from assayflow.operators.reshaping import POSITION, VALUE, array_cells, column_cells, per_column
+from assayflow.operators.reshaping import POSITION, VALUE, column_cells, per_column
 from assayflow.runtime import checkpointed, table_of_columns
 
 # Scores that agree to this many significant digits tie, and the later feature goes first.
@@ -84,42 +87,30 @@ def mutual_information_by_subset(
     rows: DataFrame, array: str, width: int, label: str, subsets: Sequence[str], bins: int = INFORMATION_BINS
 ) -> np.ndarray:
     """`mutual_information` of each element of an array column, by subset of rows and element."""
-    order = OrderStatistics(rows, f"array_append({array}, double({label}))", width + 1, subsets)
+    with_label = f"array_append({array}, double({label}))"
+    order = OrderStatistics(rows, with_label, width + 1, subsets)
     sizes = (order.n_present + order.n_missing)[..., None]
     # A value with k smaller ones is in bin floor(bins * k / n): it exceeds that many of these edges.
     edge_ranks = -(-np.arange(1, bins) * sizes // bins) - 1
     found = order.after_filling(np.concatenate([order.n_present[..., None] // 2, edge_ranks], axis=-1))
     fills, edges = found[..., 0], found[..., 1:]
 
-    def bin_of(value: str, limits: Sequence[str]) -> str:
-        return numeric.total([f"int({value} > {limit})" for limit in limits])
-
-    memberships = ", ".join(
-        f"struct({at} AS subset, if({condition}, {bin_of(label, [*map(numeric.literal, own)])}, NULL) AS y_bin)"
-        for at, (condition, own) in enumerate(zip(subsets, edges[:, width]))
-    )
-    members = rows.selectExpr(f"{array} AS x", f"inline(array({memberships}))").where("y_bin IS NOT NULL")
-    edge_names = [f"edge_{at}" for at in range(1, bins)]
-    edge_table = table_of_columns(
-        rows.sparkSession,
-        [*np.indices(fills.shape).reshape(2, -1), fills.ravel(), *edges.reshape(-1, bins - 1).T],
-        f"subset int, {POSITION} int, fill double, " + ", ".join(f"{name} double" for name in edge_names),
-    )
-    keys = ["subset", POSITION]
-    joint = (
-        array_cells(members, "x", ["subset", "y_bin"])
-        .join(F.broadcast(edge_table), keys)
-        .groupBy(*keys, "y_bin", F.expr(bin_of(f"coalesce({VALUE}, fill)", edge_names)).alias("x_bin"))
-        .agg(F.count("*").cast("double").alias("n"))
-    )
-    n = F.col("n")
-    n_all, n_x, n_y = (F.sum(n).over(Window.partitionBy(*keys, *side)) for side in ([], ["x_bin"], ["y_bin"]))
-    terms = joint.repartition(*keys).select(*keys, (n / n_all * F.log(n * n_all / (n_x * n_y))).alias("term"))
-
-    scores = np.zeros((len(subsets), width))
-    for subset, element, score in terms.groupBy(*keys).agg(F.sum("term")).collect():
-        scores[subset, element] = score
-    return scores
+    def joint_counts(batch: pa.RecordBatch) -> np.ndarray:
+        values, counts = to_matrix(batch["values"]), []
+        for members, own_fills, own_edges in zip(to_matrix(batch["members"]).T, fills, edges):
+            filled = np.where(np.isfinite(own := values[members]), own, own_fills)
+            binned = sum((filled > edge).view(np.uint8) for edge in own_edges.T)
+            cells = (np.arange(width) * bins + binned[:, :-1]) * bins + binned[:, -1:]
+            counts.append(np.bincount(cells.ravel(), minlength=width * bins**2))
+        return np.reshape(counts, (len(subsets), width, bins, bins)).astype(float)
+
+    columns = f"{with_label} AS values", f"{numeric.flags(subsets)} AS members"
+    joint = aggregate_batches(rows.where(numeric.any_of(subsets)).selectExpr(*columns), joint_counts, np.add)
+    if joint is None:
+        return np.zeros((len(subsets), width))
+    n, n_x, n_y = (joint.sum(axis=axes, keepdims=True) for axes in ((2, 3), 3, 2))
+    lift = np.divide(joint * n, n_x * n_y, out=np.ones_like(joint), where=joint > 0)
+    return (joint / np.maximum(n, 1) * np.log(lift)).sum(axis=(2, 3))
 
 
 def ranked(scores: DataFrame, features: int) -> DataFrame:

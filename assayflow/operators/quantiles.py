@@ -80,7 +80,7 @@ class OrderStatistics:
     def __init__(self, df: DataFrame, array: str, width: int, subsets: Sequence[str] = ALL_ROWS):
         self._members = [f"in_subset_{at}" for at in range(len(subsets))]
         flags = [f"({condition}) AS {member}" for condition, member in zip(subsets, self._members)]
-        self._cells = array_cells(df.where(numeric.balanced(subsets, "OR", "false")), array, flags)
+        self._cells = array_cells(df.where(numeric.any_of(subsets)), array, flags)
         self._coarse = _Buckets.count(self._cells, POSITION, _LOGARITHMIC_BUCKET, self._members)
         gaps = np.isnan(self._coarse.low)
         self.n_present = self._coarse.totals(~gaps, width)

@@ -62,8 +62,8 @@ class HoldoutStudy:
         examples, trials = checkpointed(as_examples(self.training, self.inputs)), trials_of(self.inputs, settings)
         if (cost := learner.row_cost(trials)) is None:
             return learner.fit(examples, trials)
-        spread = examples.repartition(partitions_for(examples.count(), cost), ROW_ID).sortWithinPartitions(ROW_ID)
-        with cached(spread) as training:
+        partitions = partitions_for(examples.count(), cost, examples.sparkSession)
+        with cached(examples.repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID)) as training:
             return learner.fit(training, trials)
 
     def predict(self, predictor: Predictor) -> DataFrame:

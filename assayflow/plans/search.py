@@ -254,7 +254,7 @@ class CrossValidation:
     def _fit_and_score(self, learner: Learner, trials: Sequence[Trial]) -> dict[int, _Fit]:
         training, cost = self.examples.where("NOT held_out"), learner.row_cost(trials)
         if cost is not None:
-            training = training.coalesce(partitions_for(self.n_train, cost))
+            training = training.coalesce(partitions_for(self.n_train, cost, training.sparkSession))
         predictor = learner.fit(training, trials)
 
         final_views = {view.id for view in self.views.values() if view.fold is None}
@@ -296,7 +296,8 @@ def cross_validation(
     keys = checkpointed(packed.select(ROW_ID, LABEL))
     sides = split_and_fold(keys, LABEL if classification else None, folds).drop(LABEL)
     n = keys.count()
-    wide, narrow = (part.repartition(partitions_for(n, len(features)), ROW_ID) for part in (packed, sides))
+    partitions = partitions_for(n, len(features), packed.sparkSession)
+    wide, narrow = (part.repartition(partitions, ROW_ID) for part in (packed, sides))
     rows = checkpointed(wide.join(narrow.hint("merge"), ROW_ID).sortWithinPartitions(ROW_ID))
 
     training_sets = {fold: f"{FOLD} != {fold}" for fold in range(folds)} | {None: f"NOT {IS_TEST}"}

@@ -83,15 +83,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def partitions_for(rows: int, width: int) -> int:
+def partitions_for(rows: int, width: int, spark: SparkSession | None = None) -> int:
     """How many partitions suit a table that is scanned many times.
 
     Small tables get few, because starting tasks would cost more than running them: the count doubles
-    as the table quadruples. It depends on the table alone, so seeded fits repeat on any cluster.
+    as the table quadruples, up to the session's cores. Without `spark` it depends on the table alone,
+    so that fits which are seeded by partition repeat on any cluster.
     """
-    cells = rows * width
+    cells, cores = rows * width, spark.sparkContext.defaultParallelism if spark else math.inf
     doublings = round(math.log(max(cells / SMALLEST_PARTITION_CELLS, 1), 4))
-    return max(2**doublings, math.ceil(cells / LARGEST_PARTITION_CELLS))
+    return max(min(2**doublings, cores), math.ceil(cells / LARGEST_PARTITION_CELLS))
 
 
 def in_parallel(spark: SparkSession, work: Callable[[Any], Any], items: Iterable, at_once: int) -> list:

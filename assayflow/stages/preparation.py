@@ -135,10 +135,7 @@ def profile_training_sets(
             found[subset] = Moments.of(matrix[members])
         return found
 
-    memberships = ", ".join(f"coalesce({condition}, false)" for condition in subsets)
-    flagged = rows.where(numeric.balanced(subsets, "OR", "false")).selectExpr(
-        FEATURES, LABEL, f"array({memberships}) AS members"
-    )
+    flagged = rows.where(numeric.any_of(subsets)).selectExpr(FEATURES, LABEL, f"{numeric.flags(subsets)} AS members")
     fan_in = fan_in_for(len(subsets) * (width + 1) ** 2)
     found = aggregate_batches(flagged, summarise, merge_by_key(Moments.merge), fan_in)
     moments = [found[at] if found else Moments.of(np.empty((0, width + 1))) for at in range(len(subsets))]
