@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -14,6 +15,7 @@ from assayflow.plans.exploration import explore
 from assayflow.plans.presets import PRESETS, STANDARD
 from assayflow.plans.sweep import MODES, SWEEP_TASKS, run_sweep
 from assayflow.plans.tasks import TASKS, Task
+from assayflow.queries.catalog import REPORTS
 from assayflow.runtime import build_session
 from assayflow.sources.reports import Reports
 from assayflow.sources.tables import read_assays, read_candidates
@@ -87,6 +89,10 @@ def _stream_scores(spark: SparkSession, options: argparse.Namespace) -> DataFram
     return job.result()
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return Reports(options.output).write(options.name, REPORTS[options.name](spark, options.data))
+
+
 def build_parser() -> argparse.ArgumentParser:
     assays = argparse.ArgumentParser(add_help=False)
     assays.add_argument("--input", required=True, help="assays as a CSV or Parquet file or folder")
@@ -127,6 +133,9 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=STREAMS)
     job = add_job("stream-scores", _stream_scores, "predict the activity of compounds as they arrive", arriving)
     job.add_argument("--assays", required=True, help="the assays to train on at the first start")
+    job = add_job("report", _report, "store one of the ready-made reports")
+    job.add_argument("name", choices=REPORTS, metavar="name", help=f"one of {', '.join(REPORTS)}")
+    job.add_argument("--data", required=True, help="a folder with the report's tables, each as <table>.parquet")
     return parser
 
 
@@ -142,6 +151,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = options.run(SparkSession.getActiveSession() or build_session(), options)
     except InputError as error:

@@ -1,5 +1,6 @@
 """Named result tables in an output folder."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from assayflow.runtime import new_run_folder
 
+logger = logging.getLogger(__name__)
+
 # Standard CSV quoting, under which spaces, commas, quotes and line breaks in text all survive.
 CSV_OPTIONS = {
     "header": True,
@@ -45,6 +48,7 @@ class Reports:
     def write(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Store a table as Parquet, with the columns in `by` as further keys."""
         df.write.partitionBy(*by).parquet(self.path(name), mode="overwrite")
+        logger.info("wrote %s", self.path(name))
         return self.read(df.sparkSession, name, df.schema)
 
     def read(self, spark: SparkSession, name: str, schema: str | StructType) -> DataFrame:
@@ -56,4 +60,5 @@ class Reports:
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Store a table as CSV with a header, in its present order. Empty text reads back as null."""
         df.write.options(**CSV_OPTIONS, emptyValue="").csv(self.path(name), mode="overwrite")
+        logger.info("wrote %s", self.path(name))
         return df.sparkSession.read.options(**CSV_OPTIONS, multiLine=True).schema(df.schema).csv(self.path(name))

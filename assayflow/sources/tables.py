@@ -10,7 +10,7 @@ from assayflow.errors import InputError
 from assayflow.functions.columns import ROW_ID
 from assayflow.runtime import checkpointed
 from assayflow.sources import storage
-from assayflow.sources.csv_files import read_numeric_csv
+from assayflow.sources.csv_files import plain_name, read_numeric_csv
 from assayflow.sources.schema import CANDIDATE_ID, STORED_TARGET_NAMES, TARGETS, value_columns
 
 
@@ -30,9 +30,11 @@ def is_csv(spark: SparkSession, path: str) -> bool:
 
 
 def read_assays(spark: SparkSession, path: str, text_as_missing: bool = False) -> DataFrame:
-    """Measured compounds from CSV or Parquet, with the targets named ic50, cc50 and si."""
+    """Measured compounds from CSV or Parquet, with plain column names and the targets as ic50, cc50 and si."""
     table = read_numeric_csv(spark, path, text_as_missing) if is_csv(spark, path) else spark.read.parquet(path)
-    return checked(table.withColumnsRenamed(STORED_TARGET_NAMES), required=(ROW_ID, *TARGETS))
+    names = (STORED_TARGET_NAMES.get(name, name) for name in map(plain_name, table.columns))
+    renamed = {stored: name for stored, name in zip(table.columns, names) if stored != name}
+    return checked(table.withColumnsRenamed(renamed), required=(ROW_ID, *TARGETS))
 
 
 def read_candidates(spark: SparkSession, path: str) -> DataFrame:

@@ -15,6 +15,7 @@ from assayflow.learners.linear import Ridge
 from assayflow.plans import grids
 from assayflow.plans.experiment import run_task
 from assayflow.plans.grids import CLASSIFIERS, REGRESSORS, ModelSpec
+from assayflow.plans.presets import STRICT
 from assayflow.plans.search import cross_validation
 from assayflow.plans.sweep import SWEEP_TASKS, run_sweep
 from assayflow.plans.tasks import TASKS, Task
@@ -162,6 +163,9 @@ def test_a_stopped_sweep_resumes_to_the_rows_of_an_unbroken_one(spark, small_dir
     histograms = tmp_path / "stopped" / "residual_histogram" / "task=own_task"
     assert reports_in(histograms) >= {"model=steady", "model=fragile"}
 
+    stricter = run_sweep(spark, "regression", source, str(tmp_path / "unbroken"), tasks, STRICT).collect()
+    assert len(stricter) == 3 and max(row.n_train for row in stricter) < min(row.n_train for row in resumed.collect())
+
 
 def test_an_unknown_mode_is_refused_before_any_work(tmp_path):
     with pytest.raises(ValueError, match="unknown mode"):
@@ -189,6 +193,12 @@ def test_the_command_line_screens_with_saved_models(spark, small_dir, tmp_path):
     assert sorted(predictions.candidate_id) == sorted(brute.candidates(small_dir).index)
 
 
+def test_the_command_line_stores_a_ready_made_report(spark, small_dir, tmp_path):
+    cli.main(["report", "missing_counts", "--data", small_dir, "--output", str(tmp_path)])
+    stored = spark.read.parquet(str(tmp_path / "missing_counts"))
+    assert_same_rows(stored, run_sql(profiling_sql.GAPS_PER_COLUMN, small_dir))
+
+
 def test_the_example_in_the_readme_runs(spark, small_dir, tmp_path):
     (example,) = re.findall(r"```python\n(.*?)```", (Path(__file__).parents[1] / "README.md").read_text(), re.DOTALL)
     exec(example, {"spark": spark, "assay_path": f"{small_dir}/compounds.parquet", "output_folder": str(tmp_path)})

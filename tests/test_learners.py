@@ -15,6 +15,7 @@ from assayflow.learners.mllib import MllibLearner
 from assayflow.learners.newton import penalised_step
 from assayflow.learners.random_forest import RandomForest
 from assayflow.learners.svr import SupportVectorRegression
+from assayflow.operators.batches import aggregate_batches
 from assayflow.queries import models
 from tests import brute_force as brute
 from tests.tables import table_of
@@ -109,6 +110,19 @@ def test_boosting_shrinks_each_step_by_its_rate(spark):
     np.testing.assert_allclose(found, [label - 0.9**trees * (label - label.mean()) for trees in (1, 20)], atol=1e-9)
 
 
+def test_boosting_survives_the_loss_of_its_cached_rows(spark, monkeypatch):
+    x = np.random.default_rng(21).normal(size=(200, 3))
+    fit = [GradientBoosting(False), [{"trees": 18, "rate": 0.2, "depth": 2}], x, x[:, 0] * x[:, 1]]
+    undisturbed = predictions(spark, *fit)
+
+    def after_losing_the_cache(*arguments):
+        spark.catalog.clearCache()
+        return aggregate_batches(*arguments)
+
+    monkeypatch.setattr("assayflow.learners.boosting.aggregate_batches", after_losing_the_cache)
+    np.testing.assert_allclose(predictions(spark, *fit), undisturbed, atol=1e-12)
+
+
 def test_unlimited_extra_trees_separate_all_distinct_points(spark):
     x = np.vstack([np.eye(9), np.zeros((4, 9))])
     label = [0, 1] * 4 + [0] + [1, 1, 1, 0]

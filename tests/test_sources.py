@@ -31,6 +31,12 @@ def test_an_export_is_typed_and_keyed_by_its_index(spark, tmp_path, index_name):
     assert sorted(assays.collect()) == [(7, 1.5, 30, 20, None, 2), (9, 2, None, None, 180.5, None)]
 
 
+def test_parquet_may_keep_the_names_of_an_export(spark, tmp_path):
+    names = ["row_id", "IC50, mM", "CC50, mM", "SI", "MolWt"]
+    spark.createDataFrame([(1, 2.0, 4.0, 2.0, 180.0)], names).write.parquet(str(tmp_path / "t"))
+    assert read_assays(spark, str(tmp_path / "t")).columns == ["row_id", "ic50", "cc50", "si", "molwt"]
+
+
 def test_files_whose_indexes_clash_are_numbered_in_order(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f",{HEADER}0,1,1,1,1,1\n1,2,1,1,1,1\n1,2,1,1,1,1\n")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(f",{HEADER}0,3,1,1,1,1\n,4,1,1,1,1\n".encode()))
