@@ -9,9 +9,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from assayflow.errors import InputError
+from assayflow.learners.knn import NearestNeighbours
 from assayflow.plans import screening
 from assayflow.plans.experiment import run_task
 from assayflow.plans.exploration import explore
+from assayflow.plans.grids import ModelSpec
 from assayflow.plans.presets import PRESETS, STANDARD
 from assayflow.plans.sweep import MODES, SWEEP_TASKS, run_sweep
 from assayflow.plans.tasks import TASKS, Task
@@ -39,10 +41,14 @@ def configured(tasks: Sequence[Task], options: argparse.Namespace) -> list[Task]
     if unknown := {*options.models, *options.grid} - known:
         raise ValueError(f"unknown models {', '.join(sorted(unknown))}; choose from {', '.join(sorted(known))}")
 
+    def with_options(spec: ModelSpec) -> ModelSpec:
+        if isinstance(spec.learner, NearestNeighbours):
+            spec = replace(spec, learner=NearestNeighbours(options.recall))
+        return spec.narrowed(**options.grid.get(spec.name, {}))
+
     def adjusted(task: Task) -> Task:
         offered = (task.quick() if options.quick else task).models
-        specs = [spec for spec in offered if spec.name in (options.models or known)]
-        return replace(task, models=[spec.narrowed(**options.grid.get(spec.name, {})) for spec in specs])
+        return replace(task, models=[with_options(spec) for spec in offered if spec.name in (options.models or known)])
 
     return [task for task in map(adjusted, tasks) if task.models]
 
@@ -103,6 +109,7 @@ def build_parser() -> argparse.ArgumentParser:
     tuning.add_argument("--models", nargs="+", default=[], metavar="MODEL", help="run only these models")
     tuning.add_argument("--quick", action="store_true", help="use narrowed grids instead of the full ones")
     tuning.add_argument("--grid", type=json.loads, default={}, help='values by model, as {"ridge": {"alpha": [1, 10]}}')
+    tuning.add_argument("--recall", type=float, default=1.0, help="below 1, knn may miss some true neighbours")
 
     arriving = argparse.ArgumentParser(add_help=False)
     arriving.add_argument("--input", required=True, help="a folder in which Parquet files arrive")

@@ -38,29 +38,36 @@ _BLOCKS = "view int, bins binary, labels binary, margins binary"
 class Ensemble:
     """Complete binary trees in heap order. A row goes right if its bin is above the node's `last_left`."""
 
-    def __init__(self, trial: Trial, start: float, logistic: bool):
+    def __init__(self, trial: Trial, start: float, logistic: bool, overlap: bool):
         self.trees, self.rate, self.depth = (trial.setting[key] for key in ("trees", "rate", "depth"))
         if not (self.trees >= 1 and self.rate > 0 and 1 <= self.depth <= DEEPEST):
             raise ValueError(f"not a boosting setting: {dict(trial.setting)}")
         self.width, self.start, self.logistic = trial.width, start, logistic
+        self.scans_per_tree = 1 if overlap else self.depth
+        self.scans = (self.trees - 1) * self.scans_per_tree + self.depth
         self.feature = np.zeros((self.trees, 2**self.depth - 1), np.int32)
         self.last_left = np.full(self.feature.shape, BINS, np.uint8)
         self.gain, self.leaves = np.zeros(self.feature.shape), np.zeros((self.trees, 2**self.depth))
 
     def finished(self, scan: int) -> int:
         """How many trees are complete before a scan."""
-        return min(max(scan - self.depth + 1, 0), self.trees)
+        return min(max((scan - self.depth) // self.scans_per_tree + 1, 0), self.trees)
 
     def growing(self, scan: int) -> list[tuple[int, int]]:
         """The (tree, level) pairs that a scan splits."""
-        return [(scan - level, level) for level in range(self.depth) if 0 <= scan - level < self.trees]
+        started = min(scan // self.scans_per_tree + 1, self.trees)
+        return [(tree, scan - tree * self.scans_per_tree) for tree in range(self.finished(scan), started)]
 
     def position(self, bins: np.ndarray, tree: int, level: int) -> np.ndarray:
         """Each row's node among those of one level of a tree."""
-        node, rows = np.zeros(bins.shape[1], np.int64), np.arange(bins.shape[1])
-        for _ in range(level):
-            node = 2 * node + 1 + (bins[self.feature[tree][node], rows] > self.last_left[tree][node])
-        return node - (2**level - 1)
+        # For the few nodes of a boosted tree, byte-wide tests of all rows beat looking up each row's node.
+        position = np.zeros(bins.shape[1], np.uint16)
+        for first in (2**above - 1 for above in range(level)):
+            goes_right = np.zeros(len(position), bool)
+            for node in range(first, 2 * first + 1):
+                goes_right |= (position == node - first) & (bins[self.feature[tree, node]] > self.last_left[tree, node])
+            position = 2 * position + goes_right
+        return position.astype(np.intp)
 
     def applied(self, margin: np.ndarray, bins: np.ndarray, trees: range) -> np.ndarray:
         """The margins after some more trees."""
@@ -150,9 +157,13 @@ class BoostedPredictor(TreePredictor):
 
 @dataclass(frozen=True)
 class GradientBoosting(Learner):
-    """Boosts from the mean label or its log-odds, with the settings `trees`, `rate` and `depth`."""
+    """Boosts from the mean label or its log-odds, with the settings `trees`, `rate` and `depth`.
+
+    Without `overlap` a tree starts only when the one before it is complete, which takes a scan per level.
+    """
 
     classification: bool
+    overlap: bool = True
 
     def batches(self, trials: Sequence[Trial]) -> list[list[Trial]]:
         ensembles = grouped(sorted(trials, key=lambda trial: trial.view), _ensemble_key).values()
@@ -169,10 +180,10 @@ class GradientBoosting(Learner):
             if 0 < mean < 1 or not self.classification
         }
         trials = [trial for trial in trials if trial.view in starts]
-        ensembles = {
-            key: Ensemble(max(sharing, key=lambda trial: trial.setting["trees"]), starts[key[0]], self.classification)
-            for key, sharing in grouped(trials, _ensemble_key).items()
-        }
+        ensembles = {}
+        for key, sharing in grouped(trials, _ensemble_key).items():
+            largest = max(sharing, key=lambda trial: trial.setting["trees"])
+            ensembles[key] = Ensemble(largest, starts[largest.view], self.classification, self.overlap)
         if not ensembles:
             return BoostedPredictor([], {}, {})
 
@@ -180,7 +191,7 @@ class GradientBoosting(Learner):
         edges = _bin_edges(own, trials)
         by_view = {view: [ensemble for key, ensemble in ensembles.items() if key[0] == view] for view in edges}
         blocks = _first_blocks(own, edges, by_view)
-        scans = range(max(ensemble.trees + ensemble.depth - 1 for ensemble in ensembles.values()))
+        scans = range(max(ensemble.scans for ensemble in ensembles.values()))
         for stretch in itertools.batched(scans, SCANS_PER_CHECKPOINT):
             blocks = _boost(checkpointed(blocks), by_view, stretch)
         return BoostedPredictor(trials, edges, ensembles)

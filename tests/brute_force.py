@@ -238,6 +238,17 @@ def support_vectors(kernel: np.ndarray, y: np.ndarray, c: float, epsilon: float)
         dual[up], dual[down], error = dual[up] + step, dual[down] - step, error - step * (kernel[up] - kernel[down])
 
 
+def tree_fit(x: np.ndarray, y: np.ndarray, depth: int) -> np.ndarray:
+    """What a squared-error tree that tries every cut predicts for its own rows."""
+    sides = [column <= cut for column in x.T for cut in np.unique(column)[:-1]]
+    fitted = np.full(len(y), y.mean())
+    if depth and sides:
+        left = min(sides, key=lambda side: y[side].var() * side.sum() + y[~side].var() * (~side).sum())
+        for side in (left, ~left):
+            fitted[side] = tree_fit(x[side], y[side], depth - 1)
+    return fitted
+
+
 def r_squared(actual, predicted) -> float:
     return 1 - np.mean((np.asarray(actual) - np.asarray(predicted)) ** 2) / np.var(actual)
 

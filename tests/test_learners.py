@@ -110,6 +110,21 @@ def test_boosting_shrinks_each_step_by_its_rate(spark):
     np.testing.assert_allclose(found, [label - 0.9**trees * (label - label.mean()) for trees in (1, 20)], atol=1e-9)
 
 
+def test_boosting_equals_the_textbook_without_overlap_and_stays_close_with_it(spark):
+    random = np.random.default_rng(22)
+    x = random.integers(0, 8, (500, 4)).astype(float)
+    label = x[:, 0] * np.sin(x[:, 1]) + x[:, 2] + random.normal(size=500)
+    expected = np.full(500, label.mean())
+    for _ in range(12):
+        expected += 0.1 * brute.tree_fit(x, label - expected, depth=3)
+
+    setting = [{"trees": 12, "rate": 0.1, "depth": 3}]
+    (exact,) = predictions(spark, GradientBoosting(False, overlap=False), setting, x, label)
+    (overlapped,) = predictions(spark, GradientBoosting(False), setting, x, label)
+    np.testing.assert_allclose(exact, expected, atol=1e-9)
+    assert brute.r_squared(label, overlapped) > brute.r_squared(label, expected) - 0.02
+
+
 def test_boosting_survives_the_loss_of_its_cached_rows(spark, monkeypatch):
     x = np.random.default_rng(21).normal(size=(200, 3))
     fit = [GradientBoosting(False), [{"trees": 18, "rate": 0.2, "depth": 2}], x, x[:, 0] * x[:, 1]]
