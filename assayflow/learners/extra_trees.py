@@ -49,7 +49,8 @@ class ExtraTrees(Learner):
             points = own.groupBy("view", F.slice("x", 1, width).alias("x")).agg(*counts)
             rows = int(sum(n for n, _ in totals.values()))
             partitions = partitions_for(rows, trees * math.isqrt(width) // 4, examples.sparkSession)
-            with cached(checkpointed(points.repartition(partitions, "x"))) as stored:
+            # A batch reports once per node that it touches, so it should hold many rows of one view.
+            with cached(checkpointed(points.repartition(partitions, "x").sortWithinPartitions("view"))) as stored:
                 forests |= _grow(stored, totals, width, trees, depth)
         return ForestPredictor(trials, forests)
 
@@ -123,9 +124,10 @@ def _ranges(points: DataFrame, frontier: _Frontier) -> tuple[np.ndarray, ...]:
 
 def _left_counts(points: DataFrame, frontier: _Frontier, cuts: np.ndarray) -> np.ndarray:
     """The (n, positives) at or below each cut, by node and draw."""
+    by_draw = cuts.T.copy()
 
     def measure(values: np.ndarray, slot: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-        goes_left = values <= cuts[slot].T
+        goes_left = values <= by_draw.take(slot, axis=1)
         return [np.add.reduceat(side * count, starts) for side in goes_left for count in counts]
 
     return _per_node(points, frontier, measure, ["sum"] * 2 * cuts.shape[1]).reshape(*cuts.shape, 2)
@@ -137,24 +139,26 @@ def _per_node(points: DataFrame, frontier: _Frontier, measure: Callable, merges:
     `measure` gets the drawn values of the rows, sorted by their node's slot, and where each slot starts.
     """
     roots, splits, nodes, inputs = frontier
-    names = [f"statistic_{at}" for at in range(len(merges))]
+    by_draw, names = inputs.T.copy(), [f"statistic_{at}" for at in range(len(merges))]
 
     def measure_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        slot_of = np.full(len(splits.left), -1, np.int32)
+        slot_of = np.full(len(splits.left), -1, np.int64)
         slot_of[nodes] = np.arange(len(nodes))
         for view, rows in split_by(batch, "view"):
             x, counts = to_matrix(rows["x"]), np.array([to_vector(rows["n"]), to_vector(rows["positives"])])
             for row, node in splits.descend(x, roots[view]):
-                order = np.flatnonzero(slot_of[node] >= 0)
-                order = order[np.argsort(slot_of[node[order]])]
-                row, slot = row[order], slot_of[node[order]]
+                # Sorting slot and row as one number is several times quicker than an indirect sort.
+                pairs = np.sort(slot_of[node] << 32 | row)
+                pairs = pairs[np.searchsorted(pairs, 0) :]
+                slot, row = pairs >> 32, pairs & (2**32 - 1)
                 if len(row):
                     starts = np.flatnonzero(np.diff(slot, prepend=-1))
-                    statistics = measure(x[row, inputs[slot].T.copy()], slot, counts[:, row], starts)
+                    values = x.take(row * x.shape[1] + by_draw.take(slot, axis=1))
+                    statistics = measure(values, slot, counts.take(row, axis=1), starts)
                     yield pa.record_batch([slot[starts], *statistics], names=["slot", *names])
 
     merged = (
-        map_batches(points, measure_batch, "slot int, " + ", ".join(f"{name} double" for name in names))
+        map_batches(points, measure_batch, "slot bigint, " + ", ".join(f"{name} double" for name in names))
         .groupBy("slot")
         .agg(F.expr(f"array({', '.join(f'{merge}({name})' for merge, name in zip(merges, names))}) AS statistics"))
     )

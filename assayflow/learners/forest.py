@@ -11,7 +11,8 @@ from assayflow.learners.base import TreePredictor, Trial
 # Trees are held in memory, so on large tables deep ones get a least node size that allows this many leaves.
 MOST_LEAVES = 2**14
 # How many (row, tree) pairs a task holds at a time.
-PAIRS_PER_CHUNK = 2**15
+PAIRS_PER_CHUNK = 2**14
+STEPS_PER_CHECK = 3
 
 
 class Splits(NamedTuple):
@@ -24,13 +25,18 @@ class Splits(NamedTuple):
 
     def descend(self, x: np.ndarray, roots: np.ndarray, depth: float = math.inf) -> Iterator[tuple[np.ndarray, ...]]:
         """For a few trees at a time, every (row, node) at which a row ends within `depth` steps."""
+        # A leaf is its own child, so rows that have arrived need not be set aside after every step.
+        is_leaf, values = self.left < 0, np.ascontiguousarray(x).ravel()
+        children = np.where(is_leaf, np.arange(len(is_leaf)), [self.left, self.right]).T.ravel()
+        feature = np.where(is_leaf, 0, self.feature).astype(np.intp)
         for chunk in np.array_split(roots, min(len(roots), math.ceil(len(x) * len(roots) / PAIRS_PER_CHUNK))):
             row, node = np.tile(np.arange(len(x)), len(chunk)), chunk.repeat(len(x))
-            moving, steps = np.arange(len(row)), 0
-            while steps < depth and len(moving := moving[self.left[node[moving]] >= 0]):
-                at = node[moving]
-                node[moving] = np.where(x[row[moving], self.feature[at]] <= self.cut[at], self.left[at], self.right[at])
-                steps += 1
+            steps_left = depth
+            while steps_left > 0 and len(moving := np.flatnonzero(~is_leaf[node])):
+                at, row_start = node[moving], row[moving] * x.shape[1]
+                for _ in range(min(steps_left, STEPS_PER_CHECK)):
+                    at = children.take(2 * at + (values.take(row_start + feature.take(at)) > self.cut.take(at)))
+                node[moving], steps_left = at, steps_left - STEPS_PER_CHECK
             yield row, node
 
 
