@@ -6,11 +6,17 @@ ERRORS = """errors AS (
     SELECT *, actual - predicted AS v FROM regression_scores WHERE isfinite(actual) AND isfinite(predicted))"""
 CLASSES = "classes AS (SELECT * FROM classifier_scores WHERE actual_class IN (0, 1) AND predicted_class IN (0, 1))"
 
-ERROR_MEASURES = """count(*) AS n, avg(abs(v)) AS mae, avg(v * v) AS mse, sqrt(avg(v * v)) AS rmse,
-    CASE WHEN count(*) < 2 THEN NULL WHEN min(actual) = max(actual) THEN (sum(v * v) = 0)::DOUBLE
-         ELSE 1 - sum(v * v) / (count(*) * var_pop(actual)) END AS r2"""
 
-ERRORS_PER_RUN = f"WITH {ERRORS} SELECT run_id, {ERROR_MEASURES} FROM errors GROUP BY run_id"
+def error_measures(errors: str, keys: str) -> str:
+    """The measures for each key of a named subquery. Centring first keeps R-squared exact on large values."""
+    return f"""
+    SELECT {keys}, count(*) AS n, avg(abs(v)) AS mae, avg(v * v) AS mse, sqrt(avg(v * v)) AS rmse,
+           CASE WHEN count(*) < 2 THEN NULL WHEN min(actual) = max(actual) THEN (sum(v * v) = 0)::DOUBLE
+                ELSE 1 - sum(v * v) / sum(centred * centred) END AS r2
+    FROM (SELECT *, actual - avg(actual) OVER (PARTITION BY {keys}) AS centred FROM {errors}) GROUP BY {keys}"""
+
+
+ERRORS_PER_RUN = f"WITH {ERRORS} {error_measures('errors', 'run_id')}"
 
 RESIDUAL_POINTS = f"""
 WITH {ERRORS}
@@ -90,7 +96,7 @@ FROM thresholds GROUP BY run_id
 
 RUNS_BY_SCORE = f"""
 WITH {ERRORS}, {CLASSES},
-    fits AS (SELECT run_id, {ERROR_MEASURES} FROM errors GROUP BY run_id),
+    fits AS ({error_measures("errors", "run_id")}),
     hits AS (
         SELECT run_id, count(*) AS n, avg((actual_class = predicted_class)::INT) AS accuracy FROM classes GROUP BY ALL),
     scored AS (

@@ -1,6 +1,6 @@
 """The final tables of `streams` as batch statements in DuckDB's SQL."""
 
-from assayflow.queries.evaluation_sql import CLASSES, ERROR_MEASURES, ERRORS
+from assayflow.queries.evaluation_sql import CLASSES, ERRORS, error_measures
 from assayflow.queries.inputs_sql import cells, log1p
 from assayflow.sources.schema import DESCRIPTORS
 
@@ -28,8 +28,8 @@ FROM {cells("screening_compounds", DESCRIPTORS, "candidate_id")} GROUP BY column
 """
 
 DAILY_ERRORS = f"""
-WITH {ERRORS}
-SELECT run_id, scored_at::DATE AS day, {ERROR_MEASURES} FROM errors WHERE scored_at IS NOT NULL GROUP BY ALL
+WITH {ERRORS}, dated AS (SELECT *, scored_at::DATE AS day FROM errors WHERE scored_at IS NOT NULL)
+{error_measures("dated", "run_id, day")}
 """
 
 DAILY_CONFUSION_COUNTS = f"""
