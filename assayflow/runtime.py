@@ -14,7 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from assayflow.sources.storage import new_scratch_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Small row groups, measured after every row, keep readers and writers lean even if a row has megabytes.
+SCRATCH_TABLE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": str(16 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+}
 
 # Results are the same in any session. These settings suit the sessions that the library starts itself.
 SESSION_SETTINGS = {
@@ -49,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="assayflow-")
     if context.getCheckpointDir() is None:
@@ -71,6 +81,25 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as a table in the shared folder and read it back. The table goes when the application ends.
+
+    This suits large results: it is compressed, readers skip the columns they do not need, and the shuffle files
+    behind it are released at once unless the caller has chosen otherwise.
+    """
+    spark = df.sparkSession
+    path = new_scratch_path(spark, f"{shared_folder(spark)}/assayflow", name)
+    is_unset = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    try:
+        if is_unset:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        df.write.options(**SCRATCH_TABLE_OPTIONS).parquet(path)
+    finally:
+        if is_unset:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for the length of a block. A cache that the caller made is left alone."""

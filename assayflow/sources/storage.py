@@ -1,5 +1,7 @@
 """Listing and marking paths on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -24,3 +26,18 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, as the last step of a write that must count entirely or not at all."""
     file_system, location = _located(spark, path)
     file_system.create(location, True).close()
+
+
+def new_scratch_path(spark: SparkSession, parent: str, name: str) -> str:
+    """A path under `parent` that nothing has used yet. What is written there goes when the application ends."""
+    path = f"{parent}/{name}-{uuid.uuid4().hex}"
+    file_system, location = _located(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{path}/table"
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that other libraries than Spark find the same place."""
+    file_system, location = _located(spark, path)
+    return file_system.makeQualified(location).toString()
