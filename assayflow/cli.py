@@ -17,8 +17,10 @@ from assayflow.plans.grids import ModelSpec
 from assayflow.plans.presets import PRESETS, STANDARD
 from assayflow.plans.sweep import MODES, SWEEP_TASKS, run_sweep
 from assayflow.plans.tasks import TASKS, Task
+from assayflow.plans.tuned_screening import screen_with_winners
 from assayflow.queries.catalog import REPORTS
 from assayflow.runtime import build_session
+from assayflow.sources.ingest import ingest_exports
 from assayflow.sources.reports import Reports
 from assayflow.sources.tables import read_assays, read_candidates
 from assayflow.streaming import candidates, exports, monitoring
@@ -81,6 +83,15 @@ def _screen(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Reports(options.output).write("predictions", predictions)
 
 
+def _screen_best(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    paths, preset = (options.input, options.candidates, options.output), PRESETS[options.cleaning]
+    return screen_with_winners(spark, *paths, options.tasks, preset, options.text_as_missing)
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return ingest_exports(spark, options.input, options.output, options.strict).groupBy("status").count()
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job, schema = STREAMS[options.name]
     arriving = read_parquet_stream(spark, options.input, schema, options.files_per_batch)
@@ -136,6 +147,12 @@ def build_parser() -> argparse.ArgumentParser:
     job = add_job("screen", _screen, "predict activity, toxicity and selectivity of unmeasured compounds")
     job.add_argument("--input", required=True, help="candidates as a Parquet file or folder")
     job.add_argument("--model-folder", required=True, help="the output of train-screening")
+    job = add_job("screen-best", _screen_best, "tune all models and score candidates with the winners", assays, tuning)
+    job.add_argument("names", nargs="+", choices=TASKS, metavar="task", help=f"any of {', '.join(TASKS)}")
+    job.add_argument("--candidates", required=True, help="candidates as a Parquet file or folder")
+    job = add_job("ingest", _ingest, "load raw CSV exports into one table, setting bad lines aside")
+    job.add_argument("--input", required=True, help="a folder of CSV files, each with its own header")
+    job.add_argument("--strict", action="store_true", help="load nothing if any line is bad")
     job = add_job("stream", _stream, "run a streaming job, resuming after a stop", arriving)
     job.add_argument("name", choices=STREAMS)
     job = add_job("stream-scores", _stream_scores, "predict the activity of compounds as they arrive", arriving)
@@ -153,6 +170,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         if options.job == "task":
             options.tasks = configured([TASKS[options.name]], options)
+        elif options.job == "screen-best":
+            options.tasks = configured([TASKS[name] for name in dict.fromkeys(options.names)], options)
         elif options.job == "sweep":
             options.tasks = configured([task for task in SWEEP_TASKS if options.mode in (task.kind, "all")], options)
     except ValueError as error:

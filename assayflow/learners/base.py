@@ -13,7 +13,9 @@ from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from assayflow.functions import numeric
 from assayflow.functions.columns import LABEL, ROW_ID, quoted
@@ -25,6 +27,9 @@ from assayflow.runtime import table_of_rows
 EXAMPLES = f"view int, {ROW_ID} bigint, {LABEL} double, x array<double>"
 PREDICTIONS = f"trial int, {ROW_ID} bigint, {LABEL} double, prediction double"
 
+# Up to this many input values, a fit of many steps may take them all inside one task.
+TASK_CELLS = 2**22
+
 Setting = Mapping[str, Any]
 
 
@@ -76,11 +81,11 @@ class Learner(ABC):
         return None
 
 
-def grouped(trials: Iterable[Trial], key: Callable[[Trial], Hashable]) -> dict[Hashable, list[Trial]]:
-    """Trials by a key, in order of first appearance."""
+def grouped[Item](items: Iterable[Item], key: Callable[[Item], Hashable]) -> dict[Hashable, list[Item]]:
+    """Trials or the like by a key, in order of first appearance."""
     groups = defaultdict(list)
-    for trial in trials:
-        groups[key(trial)].append(trial)
+    for item in items:
+        groups[key(item)].append(item)
     return dict(groups)
 
 
@@ -113,6 +118,47 @@ def view_moments(examples: DataFrame, trials: Sequence[Trial]) -> dict[int, Mome
     return aggregate_batches(of_views(examples, trials), summarise, merge_by_key(Moments.merge)) or {}
 
 
+class Labels(NamedTuple):
+    """How many rows a view has, their mean, least and greatest label, and their least id."""
+
+    n: int
+    mean: float
+    least: float
+    greatest: float
+    first_id: int
+
+
+def view_labels(examples: DataFrame, trials: Sequence[Trial]) -> dict[int, Labels]:
+    """A summary of the labels, for each of the trials' views that has rows."""
+    summaries = F.count("*"), F.avg(LABEL), F.min(LABEL), F.max(LABEL), F.min(ROW_ID)
+    return {view: Labels(*own) for view, *own in of_views(examples, trials).groupBy("view").agg(*summaries).collect()}
+
+
+def by_job(examples: DataFrame, views: Mapping[int, int]) -> GroupedData:
+    """One group for each numbered `job`, with all rows of its view. The caller has checked that those fit a task."""
+    spark = examples.sparkSession
+    copies = examples.join(F.broadcast(table_of_rows(spark, views.items(), "job int, view int")), "view")
+    return copies.repartitionById(min(len(views), 2 * spark.sparkContext.defaultParallelism), "job").groupBy("job")
+
+
+def in_tasks(examples: DataFrame, views: Sequence[int], fit: Callable[[int, np.ndarray, np.ndarray], Any]) -> list:
+    """The small results of `fit(job, inputs, labels)` for a view each. A fit's own `ValueError` is raised here."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(ROW_ID)
+        try:
+            result = fit(rows["job"][0].as_py(), to_matrix(rows["x"]), to_vector(rows[LABEL]))
+        except ValueError as error:
+            result = error
+        return pa.table({"job": rows["job"][:1], "result": [cloudpickle.dumps(result)]})
+
+    done = by_job(examples, dict(enumerate(views))).applyInArrow(run, "job int, result binary").toArrow()
+    results = [cloudpickle.loads(result.as_buffer()) for result in done.sort_by("job")["result"]]
+    for error in (result for result in results if isinstance(result, ValueError)):
+        raise error
+    return results
+
+
 class BatchPredictor(Predictor):
     """Models that are small enough to send to every task, where they score Arrow batches."""
 
@@ -134,7 +180,7 @@ class BatchPredictor(Predictor):
         return map_batches(of_views(examples, self.trials), predict_batch, PREDICTIONS)
 
 
-class TreePredictor(BatchPredictor):
+class TreePredictor(Predictor):
     """Ensembles of trees, which can tell how much they rely on each input."""
 
     @abstractmethod

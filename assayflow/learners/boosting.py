@@ -1,241 +1,312 @@
-"""Gradient-boosted trees on squared error or log-loss (Friedman, 2001), at one scan per tree.
+"""Gradient-boosted trees on squared error or log-loss (Friedman, 2001).
 
-MLlib's booster scans once per tree level, for each fold and setting separately; it also starts from a
-full-weight tree and gives log-loss leaves no Newton step, so a learning rate means something else there.
-Here all the ensembles of a search share their scans, and consecutive trees overlap: the scan that
-finishes one tree also adds a level to each of the next few. Upper splits thus see slightly older
-errors, but every tree's last level and leaf values are fitted to the true errors of all trees before it.
+Each tree is fitted to the errors of all earlier ones, a level at a time, from histograms of those errors. Only the
+smaller of two siblings is counted; the other is what is left of their parent. MLlib's booster starts from a
+full-weight tree, gives log-loss leaves no Newton step, and scans for each fold and setting separately. Here all
+ensembles of a search share their scans, or, if their rows fit a task, take the same steps there side by side.
 """
 
 import itertools
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from assayflow.functions.columns import LABEL
 from assayflow.functions.matrices import split_by, to_matrix, to_vector
-from assayflow.learners.base import Learner, TreePredictor, Trial, grouped, of_views
+from assayflow.learners.base import (
+    TASK_CELLS,
+    BatchPredictor,
+    Learner,
+    TreePredictor,
+    Trial,
+    grouped,
+    in_tasks,
+    of_views,
+    view_labels,
+)
+from assayflow.learners.binning import MOST_BINS, bin_edges, binned
 from assayflow.learners.linear import sigmoid
 from assayflow.operators.batches import aggregate_batches, fan_in_for, map_batches, merge_by_key
-from assayflow.operators.quantiles import OrderStatistics
-from assayflow.runtime import cached, checkpointed
+from assayflow.runtime import cached, checkpointed, table_of_rows
 
-BINS = 32
 DEEPEST = 10
-ENSEMBLES_PER_BATCH = 40
+ENSEMBLES_PER_BATCH = 112
 # Stored margins catch up with the finished trees this often; in between, scans apply the new trees.
-SCANS_PER_CHECKPOINT = 16
+SCANS_PER_CHECKPOINT = 32
+# No bin is above this one, so a node that is not split sends all its rows left.
+NOT_SPLIT = MOST_BINS - 1
+# A split must take more than rounding noise from each row's squared error.
+LEAST_GAIN = 1e-20
 
 # Examples are stored a batch per row, as packed arrays that tasks read without conversion.
-_BLOCKS = "view int, bins binary, labels binary, margins binary"
+_BLOCKS = "view long, bins binary, labels binary, margins binary"
 
 
 class Ensemble:
-    """Complete binary trees in heap order. A row goes right if its bin is above the node's `last_left`."""
+    """Complete binary trees in heap order, as far as they have grown: up to `level` of the tree numbered `tree`.
 
-    def __init__(self, trial: Trial, start: float, logistic: bool, overlap: bool):
+    A row goes right if its bin is above the node's `last_left`.
+    """
+
+    def __init__(self, trial: Trial, start: float, logistic: bool, bins: int):
         self.trees, self.rate, self.depth = (trial.setting[key] for key in ("trees", "rate", "depth"))
-        if not (self.trees >= 1 and self.rate > 0 and 1 <= self.depth <= DEEPEST):
-            raise ValueError(f"not a boosting setting: {dict(trial.setting)}")
-        self.width, self.start, self.logistic = trial.width, start, logistic
-        self.scans_per_tree = 1 if overlap else self.depth
-        self.scans = (self.trees - 1) * self.scans_per_tree + self.depth
-        self.feature = np.zeros((self.trees, 2**self.depth - 1), np.int32)
-        self.last_left = np.full(self.feature.shape, BINS, np.uint8)
-        self.gain, self.leaves = np.zeros(self.feature.shape), np.zeros((self.trees, 2**self.depth))
-
-    def finished(self, scan: int) -> int:
-        """How many trees are complete before a scan."""
-        return min(max((scan - self.depth) // self.scans_per_tree + 1, 0), self.trees)
-
-    def growing(self, scan: int) -> list[tuple[int, int]]:
-        """The (tree, level) pairs that a scan splits."""
-        started = min(scan // self.scans_per_tree + 1, self.trees)
-        return [(tree, scan - tree * self.scans_per_tree) for tree in range(self.finished(scan), started)]
-
-    def position(self, bins: np.ndarray, tree: int, level: int) -> np.ndarray:
-        """Each row's node among those of one level of a tree."""
-        # For the few nodes of a boosted tree, byte-wide tests of all rows beat looking up each row's node.
-        position = np.zeros(bins.shape[1], np.uint16)
-        for first in (2**above - 1 for above in range(level)):
-            goes_right = np.zeros(len(position), bool)
-            for node in range(first, 2 * first + 1):
-                goes_right |= (position == node - first) & (bins[self.feature[tree, node]] > self.last_left[tree, node])
-            position = 2 * position + goes_right
-        return position.astype(np.intp)
-
-    def applied(self, margin: np.ndarray, bins: np.ndarray, trees: range) -> np.ndarray:
-        """The margins after some more trees."""
-        return sum((self.leaves[tree][self.position(bins, tree, self.depth)] for tree in trees), start=margin)
-
-    def histograms(self, bins: np.ndarray, labels: np.ndarray, margin: np.ndarray, scan: int) -> np.ndarray:
-        """Summed errors and curvatures by input, node and bin, for the levels that the scan splits."""
-        fitted = sigmoid(margin) if self.logistic else margin
-        terms = np.array([labels - fitted, fitted * (1 - fitted) if self.logistic else np.ones(len(labels))])
-        nodes = np.array([2**level - 1 + self.position(bins, tree, level) for tree, level in self.growing(scan)])
-        cells, terms, size = nodes * BINS, np.tile(terms, len(nodes)), self.feature.shape[1] * BINS
-        by_input = ((cells + own).ravel() for own in bins[: self.width])
-        sums = [[np.bincount(cell, term, size) for term in terms] for cell in by_input]
-        return np.reshape(sums, (self.width, 2, -1, BINS))
-
-    def split(self, histograms: np.ndarray, scan: int) -> None:
-        """Give each growing node the split of highest gain, and finished trees their leaf values."""
-        left = histograms.cumsum(axis=-1).transpose(1, 2, 0, 3)
-        errors, curvatures = np.stack([left, left[..., -1:] - left], axis=-1).reshape(2, left.shape[1], -1, 2)
-        # One row's worth of damping keeps a nearly pure log-loss leaf from taking a huge step.
-        steps = errors / np.maximum(curvatures + self.logistic, 1)
-        merits = (steps * errors).sum(axis=-1).astype(np.float32)
-        best = merits.argmax(axis=1)
-        for tree, level in self.growing(scan):
-            nodes = np.arange(2**level - 1, 2 ** (level + 1) - 1)
-            self.feature[tree, nodes], self.last_left[tree, nodes] = np.divmod(best[nodes], BINS)
-            # The last candidate sends every row left, so its merit is that of not splitting.
-            self.gain[tree, nodes] = merits[nodes, best[nodes]] - merits[nodes, -1]
-            if level == self.depth - 1:
-                self.leaves[tree] = self.rate * steps[nodes, best[nodes]].ravel()
-
-
-class _Block(NamedTuple):
-    """Some rows of one view: bins by input, labels, and margins by ensemble of that view."""
-
-    view: int
-    bins: np.ndarray
-    labels: np.ndarray
-    margins: np.ndarray
-
-    @classmethod
-    def all_in(cls, batch: pa.RecordBatch) -> Iterator["_Block"]:
-        for view, bins, labels, margins in zip(*batch.columns):
-            labels = np.frombuffer(labels.as_buffer())
-            bins, margins = np.frombuffer(bins.as_buffer(), np.uint8), np.frombuffer(margins.as_buffer())
-            yield cls(view.as_py(), bins.reshape(-1, len(labels)), labels, margins.reshape(-1, len(labels)))
-
-    def stored(self) -> pa.RecordBatch:
-        columns = [pa.array([self.view], pa.int32()), *([part.tobytes()] for part in self[1:])]
-        return pa.record_batch(columns, names=self._fields)
-
-    def advanced(self, ensembles: Sequence[Ensemble], stored_at: int, scan: int) -> "_Block":
-        """The block with the trees applied that were finished between two scans."""
-        margins = [
-            ensemble.applied(margin, self.bins, range(ensemble.finished(stored_at), ensemble.finished(scan)))
-            for ensemble, margin in zip(ensembles, self.margins)
-        ]
-        return self._replace(margins=np.array(margins))
-
-
-def _binned(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    return np.array([np.searchsorted(own, column) for column, own in zip(x.T, edges)], np.uint8)
+        self.width, self.start, self.logistic, self.bins = trial.width, start, logistic, bins
+        inner, leaves = (self.trees, 2**self.depth - 1), (self.trees, 2**self.depth)
+        self.feature, self.gain = np.zeros(inner, np.int16), np.zeros(inner, np.float32)
+        self.last_left = np.full(inner, NOT_SPLIT, np.uint8)
+        self.leaves, self.leaf_rows = np.zeros(leaves), np.zeros(leaves, np.int64)
+        self.tree = self.level = 0
+        # Which nodes of the level have to be counted, and the histograms of their parents.
+        self.is_counted, self._parents = np.ones(1, bool), None
+
+    @property
+    def is_complete(self) -> bool:
+        return self.tree == self.trees
+
+    def descended(self, bins: np.ndarray, tree: int | np.ndarray, level: int, position: np.ndarray) -> np.ndarray:
+        """The rows' positions in the next level, given those in this one."""
+        node = tree * self.feature.shape[1] + 2**level - 1 + position
+        return 2 * position + (bins[np.arange(len(bins)), self.feature.take(node)] > self.last_left.take(node))
+
+    def margins(self, bins: np.ndarray) -> np.ndarray:
+        """By tree and row, the margin once that tree has been added."""
+        trees, position = np.arange(self.trees)[:, None], np.zeros(len(bins), np.intp)
+        for level in range(self.depth):
+            position = self.descended(bins, trees, level, position)
+        return self.start + np.cumsum(self.leaves[trees, position], axis=0)
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take the next step, given the `_Rows.sums` of all rows: split a level, or give the leaves their values."""
+        if self.level < self.depth:
+            sums, self.level = self._split(sums), self.level + 1
+            if self.level < self.depth:
+                return
+            self.leaf_rows[self.tree] = sums[1]
+            # Under log-loss, errors are divided by curvatures instead of counts, which takes one more step.
+            if self.logistic:
+                return
+        self.leaves[self.tree] = self.rate * sums[0] / np.where(sums[1] > 1e-150, sums[1], np.inf)
+        self.tree, self.level, self.is_counted, self._parents = self.tree + 1, 0, np.ones(1, bool), None
+
+    def _split(self, counted: np.ndarray) -> np.ndarray:
+        """Split the level where the variance of the errors falls most. Returns the children's errors and counts."""
+        left = counted.reshape(2, -1, self.width, self.bins).cumsum(axis=3).reshape(2, -1, self.width * self.bins)
+        if self.level:
+            siblings = np.empty((2, 2**self.level, left.shape[2]))
+            siblings[:, self.is_counted], siblings[:, ~self.is_counted] = left, self._parents - left
+            left = siblings
+        whole = left[:, :, -1:]
+        balance = left[1] * (whole[1] - left[1]) / np.maximum(whole[1], 1)
+        excess = left[0] - left[1] * (whole[0] / np.maximum(whole[1], 1))
+        # In single precision, cuts that part the rows alike tie however their errors were added up.
+        gains = (excess * excess / np.where(balance > 0, balance, np.inf)).astype(np.float32)
+
+        best, whole = (np.arange(len(gains)), gains.argmax(axis=1)), whole[:, :, 0]
+        is_split, nodes = gains[best] > LEAST_GAIN * whole[1], (self.tree, slice(len(gains) - 1, 2 * len(gains) - 1))
+        self.feature[nodes], self.gain[nodes] = best[1] // self.bins * is_split, gains[best] * is_split
+        self.last_left[nodes] = np.where(is_split, best[1] % self.bins, NOT_SPLIT)
+        on_left = np.where(is_split, left[:, *best], whole)
+        left_is_smaller = 2 * on_left[1] <= whole[1]
+        self.is_counted, self._parents = (left_is_smaller[:, None] ^ [False, True]).ravel(), left
+        return np.stack([on_left, whole - on_left], axis=2).reshape(2, -1)
+
+
+class _Rows:
+    """Some rows on their way through one ensemble: their margins before `tree`, and their positions in it."""
+
+    def __init__(self, ensemble: Ensemble, bins: np.ndarray, labels: np.ndarray, margin: np.ndarray, tree: int):
+        self.ensemble, self.bins, self.labels, self.margin = ensemble, bins[:, : ensemble.width], labels, margin
+        self._cells = self.bins + np.arange(ensemble.width) * ensemble.bins
+        self._tree, self._level, self._position, self._fitted = tree, 0, np.zeros(len(labels), np.intp), None
+
+    def caught_up(self) -> "_Rows":
+        """Move the rows on to where the ensemble has grown."""
+        ensemble = self.ensemble
+        while (self._tree, self._level) < (ensemble.tree, ensemble.level):
+            if self._level < ensemble.depth:
+                self._position = ensemble.descended(self.bins, self._tree, self._level, self._position)
+                self._level += 1
+            else:
+                self.margin, self._fitted = self.margin + ensemble.leaves[self._tree][self._position], None
+                self._tree, self._level, self._position = self._tree + 1, 0, np.zeros_like(self._position)
+        return self
+
+    def sums(self) -> np.ndarray:
+        """Errors and counts by counted node, input and bin; below the last level, errors and curvatures by leaf."""
+        ensemble, position = self.ensemble, self.caught_up()._position
+        if self._fitted is None:
+            self._fitted = sigmoid(self.margin) if ensemble.logistic else self.margin
+        errors, cells, node_cells = self.labels - self._fitted, self._cells, ensemble.width * ensemble.bins
+        if ensemble.level == ensemble.depth:
+            terms = errors, self._fitted * (1 - self._fitted)
+            return np.array([np.bincount(position, term, 2**ensemble.depth) for term in terms])
+        if ensemble.level:
+            rows = np.flatnonzero(ensemble.is_counted[position])
+            errors, cells = errors[rows], cells.take(rows, axis=0) + (position[rows, None] >> 1) * node_cells
+        cells, size = cells.ravel(), max(2**ensemble.level // 2, 1) * node_cells
+        return np.array([np.bincount(cells, errors.repeat(ensemble.width), size), np.bincount(cells, None, size)])
 
 
 def _ensemble_key(trial: Trial) -> tuple:
     return *trial.inputs, trial.setting["rate"], trial.setting["depth"]
 
 
-class BoostedPredictor(TreePredictor):
+class BoostedPredictor(BatchPredictor, TreePredictor):
     """Bin edges by view, and ensembles of which a trial reads its own number of trees."""
 
     def __init__(self, trials: Sequence[Trial], edges: Mapping[int, np.ndarray], ensembles: Mapping[tuple, Ensemble]):
         super().__init__(trials)
         self.edges, self.ensembles = edges, ensembles
 
+    def of_trials(self, trials: Iterable[Trial]) -> "BoostedPredictor":
+        narrowed = super().of_trials(trials)
+        narrowed.ensembles = {key: self.ensembles[key] for key in map(_ensemble_key, narrowed.trials)}
+        return narrowed
+
     def score(self, x: np.ndarray, trials: Sequence[Trial]) -> Iterable[np.ndarray]:
-        bins = _binned(x, self.edges[trials[0].view])
-        for trial in trials:
-            ensemble = self.ensembles[_ensemble_key(trial)]
-            margin = ensemble.applied(np.full(len(x), ensemble.start), bins, range(trial.setting["trees"]))
-            yield sigmoid(margin) if ensemble.logistic else margin
+        bins, scores = binned(x, self.edges[trials[0].view]), {}
+        for key, sharing in grouped(trials, _ensemble_key).items():
+            margins = self.ensembles[key].margins(bins)[[trial.setting["trees"] - 1 for trial in sharing]]
+            scores |= zip((trial.id for trial in sharing), sigmoid(margins) if self.ensembles[key].logistic else margins)
+        return [scores[trial.id] for trial in trials]
 
     def input_gains(self, trial: Trial) -> np.ndarray:
         ensemble, trees = self.ensembles[_ensemble_key(trial)], trial.setting["trees"]
         return np.bincount(ensemble.feature[:trees].ravel(), ensemble.gain[:trees].ravel(), trial.width)
 
+    def node_table(self, spark: SparkSession, trial_id: int, inputs: Sequence[str]) -> DataFrame:
+        """A trial's model as (tree, node, feature, threshold, n, value); empty if it was not fitted.
+
+        Tree 0 is the starting value. Roots are node 1, and rows up to the threshold go from node k to 2k, the
+        others to 2k + 1. `n` counts training rows, and a row's margin is the sum of the values of its leaves.
+        """
+        rows = [row for trial in self.trials if trial.id == trial_id for row in self._nodes(trial, inputs)]
+        return table_of_rows(spark, rows, "tree int, node int, feature string, threshold double, n bigint, value double")
+
+    def _nodes(self, trial: Trial, inputs: Sequence[str]) -> Iterator[tuple]:
+        ensemble = self.ensembles[_ensemble_key(trial)]
+        yield 0, 1, None, None, ensemble.leaf_rows[0].sum(), ensemble.start
+        for tree in range(trial.setting["trees"]):
+            for node in (waiting := [1]):
+                span = 2**ensemble.depth >> node.bit_length() - 1
+                first_leaf = node * span - 2**ensemble.depth
+                rows = ensemble.leaf_rows[tree, first_leaf : first_leaf + span].sum()
+                if span == 1 or (last_left := ensemble.last_left[tree, node - 1]) == NOT_SPLIT:
+                    yield tree + 1, node, None, None, rows, ensemble.leaves[tree, first_leaf]
+                else:
+                    feature = ensemble.feature[tree, node - 1]
+                    yield tree + 1, node, inputs[feature], self.edges[trial.view][feature, last_left], rows, None
+                    waiting += [2 * node, 2 * node + 1]
+
 
 @dataclass(frozen=True)
 class GradientBoosting(Learner):
     """Boosts from the mean label or its log-odds, with the settings `trees`, `rate` and `depth`.
 
-    Without `overlap` a tree starts only when the one before it is complete, which takes a scan per level.
+    Cuts lie between `bins` quantile bins. Inputs of up to `task_cells` values are boosted inside tasks, since a
+    scan of so few would take longer to start than to run. That changes where the sums are made, not the trees.
     """
 
     classification: bool
-    overlap: bool = True
+    bins: int = 32
+    task_cells: int = TASK_CELLS
 
     def batches(self, trials: Sequence[Trial]) -> list[list[Trial]]:
-        ensembles = grouped(sorted(trials, key=lambda trial: trial.view), _ensemble_key).values()
+        ensembles = grouped(sorted(trials, key=lambda trial: trial.inputs), _ensemble_key).values()
         return [sum(batch, []) for batch in itertools.batched(ensembles, ENSEMBLES_PER_BATCH)]
 
     def row_cost(self, trials: Sequence[Trial]) -> int:
-        return 1 + sum(width * depth for _, width, _, depth in grouped(trials, _ensemble_key)) // 24
+        return 1 + sum(width for _, width, _, _ in grouped(trials, _ensemble_key)) // 8
 
     def fit(self, examples: DataFrame, trials: Sequence[Trial]) -> BoostedPredictor:
-        means = of_views(examples, trials).groupBy("view").agg(F.avg(LABEL)).collect()
+        for _, _, _, setting in trials:
+            if not (setting["trees"] >= 1 and setting["rate"] > 0 and 1 <= (setting["depth"] or 0) <= DEEPEST):
+                raise ValueError(f"not a boosting setting: {dict(setting)}")
+        labels = view_labels(examples, trials)
         starts = {
-            view: np.log(mean / (1 - mean)) if self.classification else mean
-            for view, mean in means
-            if 0 < mean < 1 or not self.classification
+            view: np.log(own.mean / (1 - own.mean)) if self.classification else own.mean
+            for view, own in labels.items()
+            if 0 < own.mean < 1 or not self.classification
         }
-        trials = [trial for trial in trials if trial.view in starts]
+        if not (trials := [trial for trial in trials if trial.view in starts]):
+            return BoostedPredictor([], {}, {})
         ensembles = {}
         for key, sharing in grouped(trials, _ensemble_key).items():
             largest = max(sharing, key=lambda trial: trial.setting["trees"])
-            ensembles[key] = Ensemble(largest, starts[largest.view], self.classification, self.overlap)
-        if not ensembles:
-            return BoostedPredictor([], {}, {})
+            ensembles[key] = Ensemble(largest, starts[largest.view], self.classification, self.bins)
 
         own = of_views(examples, trials)
-        edges = _bin_edges(own, trials)
-        by_view = {view: [ensemble for key, ensemble in ensembles.items() if key[0] == view] for view in edges}
-        blocks = _first_blocks(own, edges, by_view)
-        scans = range(max(ensemble.scans for ensemble in ensembles.values()))
-        for stretch in itertools.batched(scans, SCANS_PER_CHECKPOINT):
-            blocks = _boost(checkpointed(blocks), by_view, stretch)
-        return BoostedPredictor(trials, edges, ensembles)
+        edges = bin_edges(own, trials, self.bins)
+        fits_tasks = all(labels[trial.view].n * trial.width <= self.task_cells for trial in trials)
+        return BoostedPredictor(trials, edges, (_boost_in_tasks if fits_tasks else _boost_by_scans)(own, edges, ensembles))
 
 
-def _bin_edges(examples: DataFrame, trials: Sequence[Trial]) -> dict[int, np.ndarray]:
-    """By view and input, the upper edges of all bins but the last: quantiles, to within half a bin."""
-    views, width = sorted({trial.view for trial in trials}), max(trial.width for trial in trials)
-    order = OrderStatistics(examples, f"slice(x, 1, {width})", width, [f"view = {view}" for view in views])
-    ranks = order.n_present[..., None] * np.arange(1, BINS) // BINS
-    return dict(zip(views, order.at(ranks, rank_error=0.5 / BINS)))
+def _boost_in_tasks(
+    examples: DataFrame, edges: Mapping[int, np.ndarray], ensembles: dict[tuple, Ensemble]
+) -> dict[tuple, Ensemble]:
+    jobs = list(grouped(ensembles, lambda key: key[:2]).values())
 
+    def boost(job: int, x: np.ndarray, labels: np.ndarray) -> list[Ensemble]:
+        bins = binned(x, edges[jobs[job][0][0]])
+        for ensemble in (own := [ensembles[key] for key in jobs[job]]):
+            rows = _Rows(ensemble, bins, labels, np.full(len(labels), ensemble.start), tree=0)
+            while not ensemble.is_complete:
+                ensemble.advance(rows.sums())
+        return own
 
-def _first_blocks(
-    examples: DataFrame, edges: Mapping[int, np.ndarray], ensembles: Mapping[int, Sequence[Ensemble]]
-) -> DataFrame:
-    def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for view, rows in split_by(batch, "view"):
-            margins = np.array([np.full(len(rows), ensemble.start) for ensemble in ensembles[view]])
-            yield _Block(view, _binned(to_matrix(rows["x"]), edges[view]), to_vector(rows[LABEL]), margins).stored()
-
-    return map_batches(examples, pack, _BLOCKS)
+    boosted = in_tasks(examples, [keys[0][0] for keys in jobs], boost)
+    return dict(zip(itertools.chain(*jobs), itertools.chain(*boosted)))
 
 
-def _boost(blocks: DataFrame, ensembles: Mapping[int, Sequence[Ensemble]], scans: Sequence[int]) -> DataFrame:
-    """Run consecutive scans over blocks that were stored just before them; return the blocks after them."""
-    fan_in = fan_in_for(sum(2 * BINS * each.width * 2**each.depth for own in ensembles.values() for each in own))
+def _boost_by_scans(
+    examples: DataFrame, edges: Mapping[int, np.ndarray], ensembles: dict[tuple, Ensemble]
+) -> dict[tuple, Ensemble]:
+    by_view = grouped(ensembles, lambda key: key[0])
+    starts = {view: [ensembles[key].start for key in keys] for view, keys in by_view.items()}
 
-    def current(batch: pa.RecordBatch, scan: int) -> Iterator[_Block]:
-        return (block.advanced(ensembles[block.view], scans[0], scan) for block in _Block.all_in(batch))
+    def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for view, rows in split_by(batch, "view"):
+            arrays = binned(to_matrix(rows["x"]), edges[view]), to_vector(rows[LABEL]), np.repeat(starts[view], len(rows))
+            yield pa.record_batch([[view], *([array.tobytes()] for array in arrays)], ["view", "bins", "labels", "margins"])
 
-    def run(stored: DataFrame, scan: int) -> None:
-        def summarise(batch: pa.RecordBatch) -> dict[tuple[int, int], np.ndarray]:
-            sums = {}
-            for view, bins, labels, margins in current(batch, scan):
-                for at, ensemble in enumerate(ensembles[view]):
-                    if ensemble.growing(scan):
-                        sums[view, at] = sums.get((view, at), 0) + ensemble.histograms(bins, labels, margins[at], scan)
-            return sums
+    blocks = map_batches(examples, pack, _BLOCKS)
+    while not all(ensemble.is_complete for ensemble in ensembles.values()):
+        blocks = _after_some_scans(checkpointed(blocks), by_view, ensembles)
+    return ensembles
 
-        for (view, at), histograms in aggregate_batches(stored, summarise, merge_by_key(np.add), fan_in).items():
-            ensembles[view][at].split(histograms, scan)
 
-    with cached(blocks) as stored:
-        for scan in scans:
-            run(stored, scan)
-    return map_batches(blocks, lambda batch: map(_Block.stored, current(batch, scans[-1] + 1)), _BLOCKS)
+def _after_some_scans(
+    blocks: DataFrame, by_view: Mapping[int, Sequence[tuple]], ensembles: Mapping[tuple, Ensemble]
+) -> DataFrame:
+    """Advance the ensembles over blocks whose margins have all finished trees, and return such blocks again."""
+    stored_trees = {key: ensemble.tree for key, ensemble in ensembles.items()}
+    fan_in = fan_in_for(sum(each.bins * each.width * 2**each.depth for each in ensembles.values()))
+
+    def unpacked(block: dict) -> Iterator[tuple[tuple, _Rows]]:
+        labels = np.frombuffer(block["labels"])
+        bins = np.frombuffer(block["bins"], np.uint8).reshape(len(labels), -1)
+        for key, margin in zip(by_view[block["view"]], np.frombuffer(block["margins"]).reshape(-1, len(labels))):
+            yield key, _Rows(ensembles[key], bins, labels, margin, stored_trees[key])
+
+    def summarise(batch: pa.RecordBatch) -> dict[tuple, np.ndarray]:
+        sums = {}
+        for key, rows in itertools.chain.from_iterable(map(unpacked, batch.to_pylist())):
+            if not rows.ensemble.is_complete:
+                sums[key] = sums.get(key, 0) + rows.sums()
+        return sums
+
+    def catch_up(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for block in batch.to_pylist():
+            margins = np.array([rows.caught_up().margin for _, rows in unpacked(block)])
+            yield pa.RecordBatch.from_pylist([block | {"margins": margins.tobytes()}])
+
+    with cached(blocks) as held:
+        for _ in range(SCANS_PER_CHECKPOINT):
+            if all(ensemble.is_complete for ensemble in ensembles.values()):
+                break
+            for key, sums in aggregate_batches(held, summarise, merge_by_key(np.add), fan_in).items():
+                ensembles[key].advance(sums)
+    return map_batches(blocks, catch_up, _BLOCKS)

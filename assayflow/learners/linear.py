@@ -6,7 +6,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from assayflow.functions.matrices import times
-from assayflow.learners.base import BatchPredictor, Learner, Setting, Trial, as_examples, trials_of, view_moments
+from assayflow.learners.base import (
+    BatchPredictor,
+    Learner,
+    Setting,
+    Trial,
+    as_examples,
+    trials_of,
+    view_labels,
+    view_moments,
+)
 from assayflow.learners.newton import Basis, Descent, descend, penalised_step
 from assayflow.stages.linear import LinearModel
 
@@ -113,10 +122,13 @@ class Logistic(Learner):
         return sum(trial.width for trial in trials)
 
     def fit(self, examples: DataFrame, trials: Sequence[Trial]) -> LinearPredictor:
-        shares = {view: moments.mean[-1] for view, moments in view_moments(examples, trials).items()}
+        if unknown := {trial.setting["penalty"] for trial in trials} - self.PENALTIES.keys():
+            raise ValueError(f"penalty must be one of {tuple(self.PENALTIES)}: {unknown}")
+        labels = view_labels(examples, trials)
+        shares, rows = {view: own.mean for view, own in labels.items()}, max((own.n for own in labels.values()), default=0)
         feasible, descents = [trial for trial in trials if 0 < shares.get(trial.view, 0) < 1], {}
         for trial_id, view, width, setting in feasible:
             l1, l2 = self.PENALTIES[setting["penalty"]]
             log_odds = np.log(shares[view] / (1 - shares[view]))
             descents[trial_id] = Descent(_LogLoss(), setting["c"], l1, l2 * np.eye(width), log_odds, self.TOLERANCE)
-        return LinearPredictor(feasible, descend(examples, feasible, descents), logistic=True)
+        return LinearPredictor(feasible, descend(examples, feasible, descents, rows), logistic=True)

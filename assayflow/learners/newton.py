@@ -6,7 +6,7 @@ solver such as MLlib's takes up to a hundred for every single trial and stalls o
 """
 
 import functools
-import logging
+import itertools
 import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple, Protocol
@@ -15,19 +15,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from assayflow.errors import FitError
 from assayflow.functions.columns import LABEL
 from assayflow.functions.matrices import split_by, to_matrix, to_vector
-from assayflow.learners.base import Trial, grouped, of_views
+from assayflow.learners.base import TASK_CELLS, Trial, grouped, in_tasks, of_views
 from assayflow.operators.batches import aggregate_batches, fan_in_for, merge_by_key
 
-logger = logging.getLogger(__name__)
-
 MOST_SCANS = 200
 MOST_SIGN_CHANGES = 10_000
 # Added to the Hessian's diagonal, relative to it, so that copies of an input do not make it singular.
 DAMPING = 1e-13
 # Rows are expanded into features a few at a time, so that those stay in the processor's cache.
 FEATURES_PER_CHUNK = 2**19
+# Trials that descend inside tasks share one, and their features, up to this many weights.
+WEIGHTS_PER_TASK = 1250
 
 # Turns a matrix of inputs into the features that a linear model weighs.
 Basis = Callable[[np.ndarray], np.ndarray]
@@ -41,6 +42,10 @@ class Loss(Protocol):
         """The same loss with less smoothing."""
 
 
+# By trial id, a loss and the weights at which it is to be summed.
+Points = Mapping[int, tuple[Loss, np.ndarray]]
+
+
 class LossSums(NamedTuple):
     loss: float
     smoothing_cost: float
@@ -78,9 +83,9 @@ def penalised_step(hessian: np.ndarray, gradient: np.ndarray, l1: np.ndarray, we
         reached, slope = reached + move, slope + hessian @ move
         excess = np.where(free, 0.0, np.abs(slope) - l1)
         if excess.max() <= noise:
-            break
+            return np.where(reached == 0, -weights, (reached - start) / unit)
         signs[excess.argmax()] = -np.sign(slope[excess.argmax()])
-    return np.where(reached == 0, -weights, (reached - start) / unit)
+    raise FitError(f"the signs of the weights have not settled after {MOST_SIGN_CHANGES} changes")
 
 
 class Descent:
@@ -118,68 +123,85 @@ class Descent:
             if gain < smoothing_cost:
                 self.loss, self._objective = self.loss.sharper(), np.inf
 
-    def stop(self) -> None:
-        """Settle for the best weights so far."""
-        self.weights, self.is_done = self._origin, True
-
     def _back_off(self, objective: float) -> None:
         """The step overshot: shorten it to the bottom of the parabola through what is known."""
         share = np.clip(-self._slope / (2 * (objective - self._objective - self._slope)), 0.1, 0.5)
         self.weights, self._slope = self._origin + share * (self.weights - self._origin), share * self._slope
         if -self._slope < 1e-15 * self._objective:
-            self.stop()
+            # No step is left that rounding would not swallow, so this is the minimum.
+            self.weights, self.is_done = self._origin, True
 
 
 def descend(
     examples: DataFrame,
     trials: Sequence[Trial],
     descents: Mapping[int, Descent],
+    rows: int,
     bases: Mapping[int, Basis] | None = None,
 ) -> dict[int, np.ndarray]:
-    """Run each trial's descent to its end and return the weights by trial id. `bases` expands inputs."""
-    for _ in range(MOST_SCANS):
-        active = [trial for trial in trials if not descents[trial.id].is_done]
-        if not active:
-            break
-        points = {trial.id: (descents[trial.id].loss, descents[trial.id].weights) for trial in active}
-        for trial_id, sums in _scan(examples, active, points, bases or {}).items():
-            descents[trial_id].advance(sums)
-
-    for trial in trials:
-        if not descents[trial.id].is_done:
-            logger.warning("%s has not converged after %d scans", dict(trial.setting), MOST_SCANS)
-            descents[trial.id].stop()
-    return {trial.id: descents[trial.id].weights for trial in trials}
+    """Run each trial's descent to its end and return the weights by trial id. `bases` expands inputs.
+
+    If no view has more `rows` than fit a task, a grid is divided by trials instead of by rows, and each task takes
+    the same steps on its own. A descent that does not converge raises `FitError`.
+    """
+    bases = bases or {}
+    groups = list(grouped(trials, lambda trial: (trial.inputs, id(bases.get(trial.id)))).values())
+    sizes = [len(descents[sharing[0].id].weights) for sharing in groups]
+    jobs = [job for own, size in zip(groups, sizes) for job in itertools.batched(own, WEIGHTS_PER_TASK // size or 1)]
+    if len(jobs) < 2 or rows * max(sizes) > TASK_CELLS:
+        return _minima(trials, descents, lambda points: _scan(examples, groups, points, bases))
+
+    def fit(job: int, x: np.ndarray, label: np.ndarray) -> dict[int, np.ndarray]:
+        features = _features(jobs[job][0], x, bases)
+        return _minima(jobs[job], descents, lambda points: _sums(features, label, points))
+
+    return functools.reduce(dict.__or__, in_tasks(examples, [job[0].view for job in jobs], fit))
+
+
+def _minima(
+    trials: Sequence[Trial], descents: Mapping[int, Descent], sums_at: Callable[[Points], dict[int, LossSums]]
+) -> dict[int, np.ndarray]:
+    active = own = {trial.id: descents[trial.id] for trial in trials}
+    for scans in itertools.count():
+        if not (active := {trial_id: descent for trial_id, descent in active.items() if not descent.is_done}):
+            return {trial_id: descent.weights for trial_id, descent in own.items()}
+        if scans == MOST_SCANS:
+            raise FitError(f"{len(active)} fits have not converged after {MOST_SCANS} steps")
+        for trial_id, sums in sums_at({at: (descent.loss, descent.weights) for at, descent in active.items()}).items():
+            active[trial_id].advance(sums)
+
+
+def _features(trial: Trial, x: np.ndarray, bases: Mapping[int, Basis]) -> np.ndarray:
+    """By feature and row, with the intercept's ones last."""
+    x = x[:, : trial.width]
+    return np.vstack([(bases[trial.id](x) if trial.id in bases else x).T, np.ones(len(x))])
+
+
+def _sums(features: np.ndarray, label: np.ndarray, points: Points) -> dict[int, LossSums]:
+    sums = {}
+    for trial_id, (loss, weights) in points.items():
+        summed, smoothing_cost, slope, curvature = loss.terms(weights @ features, label)
+        weighted = features * np.sqrt(curvature)
+        sums[trial_id] = LossSums(summed, smoothing_cost, features @ slope, weighted @ weighted.T)
+    return sums
 
 
 def _scan(
-    examples: DataFrame,
-    trials: Sequence[Trial],
-    points: Mapping[int, tuple[Loss, np.ndarray]],
-    bases: Mapping[int, Basis],
+    examples: DataFrame, groups: Sequence[Sequence[Trial]], points: Points, bases: Mapping[int, Basis]
 ) -> dict[int, LossSums]:
-    sharing_features = list(grouped(trials, lambda trial: (trial.inputs, id(bases.get(trial.id)))).values())
+    """The sums at the given points. The trials of each group read the same features."""
+    groups = [own for sharing in groups if (own := [trial for trial in sharing if trial.id in points])]
     merge = merge_by_key(LossSums.merge)
 
-    def sums_of(sharing: Sequence[Trial], x: np.ndarray, label: np.ndarray) -> dict[int, LossSums]:
-        basis, sums = bases.get(sharing[0].id), {}
-        features = np.vstack([(basis(x) if basis else x).T, np.ones(len(x))])
-        for trial in sharing:
-            loss, weights = points[trial.id]
-            summed, smoothing_cost, slope, curvature = loss.terms(weights @ features, label)
-            weighted = features * np.sqrt(curvature)
-            sums[trial.id] = LossSums(summed, smoothing_cost, features @ slope, weighted @ weighted.T)
-        return sums
-
     def summarise(batch: pa.RecordBatch) -> dict[int, LossSums]:
         sums, views = {}, dict(split_by(batch, "view"))
-        for sharing in (group for group in sharing_features if group[0].view in views):
-            trial_id, view, width, _ = sharing[0]
-            x, label = to_matrix(views[view]["x"])[:, :width], to_vector(views[view][LABEL])
-            chunks = math.ceil(len(x) * len(points[trial_id][1]) / FEATURES_PER_CHUNK)
+        for first, *others in (sharing for sharing in groups if sharing[0].view in views):
+            x, label = to_matrix(views[first.view]["x"]), to_vector(views[first.view][LABEL])
+            own = {trial.id: points[trial.id] for trial in (first, *others)}
+            chunks = math.ceil(len(x) * len(points[first.id][1]) / FEATURES_PER_CHUNK)
             parts = zip(np.array_split(x, chunks), np.array_split(label, chunks))
-            sums |= functools.reduce(merge, (sums_of(sharing, *part) for part in parts))
+            sums |= functools.reduce(merge, (_sums(_features(first, some, bases), known, own) for some, known in parts))
         return sums
 
     fan_in = fan_in_for(sum(len(weights) ** 2 for _, weights in points.values()))
-    return aggregate_batches(of_views(examples, trials), summarise, merge, fan_in)
+    return aggregate_batches(of_views(examples, itertools.chain(*groups)), summarise, merge, fan_in)

@@ -91,7 +91,8 @@ class SupportVectorRegression(Learner):
             basis = bases.get(trial_id)
             norm = basis(basis.landmarks) + 1e-8 * np.eye(len(basis.landmarks)) if basis else np.eye(width)
             descents[trial_id] = Descent(loss, setting["c"], 0.0, norm, mean[-1], self.tolerance)
-        return LinearPredictor(feasible, descend(examples, feasible, descents, bases), bases=bases)
+        rows = max((own.n for own in moments.values()), default=0)
+        return LinearPredictor(feasible, descend(examples, feasible, descents, rows, bases), bases=bases)
 
     def _bases(
         self, examples: DataFrame, trials: Sequence[Trial], moments: dict[int, Moments]

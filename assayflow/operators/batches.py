@@ -1,7 +1,6 @@
 """Maps and aggregates over Arrow batches, for work whose state is a matrix."""
 
 import functools
-import gc
 import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
@@ -20,19 +19,11 @@ FAN_IN_NUMBERS = 2**24
 _PARTIALS = "part bigint, state binary"
 
 
-def _with_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # A Python worker collects garbage after every task, and tracing the modules of pandas and Arrow
-    # takes longer than most of our tasks do. Freezing what is loaded, once per worker, spares it that.
-    if len(gc.get_objects()) > 20_000:
-        gc.freeze()
-    return filter(len, batches)
-
-
 def map_batches(
     df: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
     """Replace each non-empty batch by the batches that `kernel` makes of it."""
-    return df.mapInArrow(lambda batches: (made for batch in _with_rows(batches) for made in kernel(batch)), schema)
+    return df.mapInArrow(lambda batches: (made for batch in filter(len, batches) for made in kernel(batch)), schema)
 
 
 def aggregate_batches(
@@ -48,7 +39,7 @@ def aggregate_batches(
     """
 
     def summarise_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states = map(summarise, _with_rows(batches))
+        states = map(summarise, filter(len, batches))
         if (first := next(states, None)) is not None:
             state = cloudpickle.dumps(functools.reduce(merge, states, first))
             yield pa.record_batch({"part": [TaskContext.get().partitionId()], "state": [state]})

@@ -47,7 +47,7 @@ class _Buckets(NamedTuple):
                 F.min(VALUE).alias("low"),
                 F.max(VALUE).alias("high"),
                 F.count("*").alias("size"),
-                *(F.expr(f"count_if({member}) AS {member}") for member in members),
+                *(F.expr(f"sum({member}) AS {member}") for member in members),
             )
             .toArrow()
             .sort_by([("range_id", "ascending"), ("low", "ascending")])
@@ -79,7 +79,8 @@ class OrderStatistics:
 
     def __init__(self, df: DataFrame, array: str, width: int, subsets: Sequence[str] = ALL_ROWS):
         self._members = [f"in_subset_{at}" for at in range(len(subsets))]
-        flags = [f"({condition}) AS {member}" for condition, member in zip(subsets, self._members)]
+        # Flags that merely renamed the filter's conditions would have the planner list every mix of old and new names.
+        flags = [f"if({condition}, 1, 0) AS {member}" for condition, member in zip(subsets, self._members)]
         self._cells = array_cells(df.where(numeric.any_of(subsets)), array, flags)
         self._coarse = _Buckets.count(self._cells, POSITION, _LOGARITHMIC_BUCKET, self._members)
         gaps = np.isnan(self._coarse.low)
@@ -130,7 +131,11 @@ class OrderStatistics:
             [np.arange(len(low)), element, low, high, size <= divisions],
             f"open_range int, {POSITION} int, start double, stop double, is_small boolean",
         )
-        inside = self._cells.join(F.broadcast(ranges), POSITION).where(f"{VALUE} >= start AND {VALUE} <= stop")
+        # A range lies within one bucket of the first pass, so a cell is compared with few ranges however many are open.
+        coarse = F.expr(_LOGARITHMIC_BUCKET).alias("coarse")
+        keyed = ranges.withColumn(VALUE, F.col("start")).select(*ranges.columns, coarse)
+        nearby = self._cells.select("*", coarse).join(F.broadcast(keyed), [POSITION, "coarse"])
+        inside = nearby.where(f"{VALUE} >= start AND {VALUE} <= stop")
         bucket = f"if(is_small, {VALUE}, floor(({VALUE} - start) / (stop - start) * {divisions}))"
         return _Buckets.count(inside, "open_range", bucket, self._members)
 

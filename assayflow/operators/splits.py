@@ -25,7 +25,7 @@ TEST_SHARE = 0.3
 FOLDS = 5
 
 DIGEST_LENGTH = 32
-# Digests are uniform, so three hex digits cut any table into 4,096 slices of about equal size.
+# Digests are uniform, so three hex digits cut any table into 4,096 slices of about equal size. Huge ones take four.
 SLICE_DIGITS = 3
 # The start of every stratum's slices is broadcast, so there is a limit to them.
 MOST_STRATA = 64
@@ -41,9 +41,12 @@ def holdout(df: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, key
 
     Counts per digest prefix locate the boundary, so the rows themselves are neither sorted nor moved.
     """
+    return df.withColumn(IS_TEST, _is_test(checkpointed(df.select(key)), test_share, digest(seed, key)))
+
+
+def _is_test(keys: DataFrame, test_share: float, order: Column) -> Column:
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1: {test_share}")
-    order, keys = digest(seed, key), checkpointed(df.select(key))
     boundary, wanted = "", None
     while len(boundary) < DIGEST_LENGTH:
         prefix = F.substring(order, 1, len(boundary) + SLICE_DIGITS)
@@ -52,12 +55,12 @@ def holdout(df: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, key
         if wanted is None:
             wanted = math.ceil(Fraction(str(test_share)) * running[-1])
         if not wanted:
-            return df.withColumn(IS_TEST, F.lit(False))
+            return F.lit(False)
         last = bisect.bisect_left(running, wanted) - 1
         (boundary, size), wanted = slices[last], wanted - running[last]
         if wanted == size:
             break
-    return df.withColumn(IS_TEST, F.substring(order, 1, len(boundary)) <= boundary)
+    return F.substring(order, 1, len(boundary)) <= boundary
 
 
 def deal_folds(
@@ -68,25 +71,44 @@ def deal_folds(
     With `stratify_by`, a column of a few classes, they are dealt class after class, which also keeps
     each class's counts within one. Rows are numbered per digest prefix, so no task sees a whole class.
     """
-    numbered = _numbered(df, [stratify_by] if stratify_by else [], digest(seed, key))
+    numbered = _numbered(df, df, [stratify_by] if stratify_by else [], digest(seed, key))
     return numbered.withColumn(FOLD, (F.col("_number") % folds).cast("int")).drop("_number")
 
 
-def split_and_fold(df: DataFrame, stratify_by: str | None = None, folds: int = FOLDS) -> DataFrame:
-    """Add `is_test`, and `fold` for the training rows. Test rows have a null fold."""
+def split_and_fold(
+    df: DataFrame,
+    stratify_by: str | None = None,
+    folds: int = FOLDS,
+    keys: DataFrame | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add `is_test`, and `fold` for the training rows. Test rows have a null fold.
+
+    All counting is done on `keys`, a stored table of the same rows' ids and classes. The rows themselves are
+    read once and shuffled once, into so many `partitions` if that is given.
+    """
+    classes = [stratify_by] if stratify_by else []
+    keys = checkpointed(df.select(ROW_ID, *classes)) if keys is None else keys
+    is_test = _is_test(keys, TEST_SHARE, digest())
     # Training rows sort first, so they get the numbers that they would get alone.
-    numbered = _numbered(holdout(df), [IS_TEST, stratify_by] if stratify_by else [IS_TEST], digest())
+    sides = (table.withColumn(IS_TEST, is_test) for table in (df, keys))
+    numbered = _numbered(*sides, [IS_TEST, *classes], digest(), partitions)
     return numbered.withColumn(FOLD, F.when(~F.col(IS_TEST), F.col("_number") % folds).cast("int")).drop("_number")
 
 
-def _numbered(df: DataFrame, strata: Sequence[str], order: Column) -> DataFrame:
+def _numbered(
+    df: DataFrame, keys: DataFrame, strata: Sequence[str], order: Column, partitions: int | None = None
+) -> DataFrame:
     """Add `_number`, from 0 by strata and then digest: a slice's start plus the row's number within it."""
-    sliced = df.withColumn("_slice", F.struct(*strata, F.substring(order, 1, SLICE_DIGITS).alias("_prefix")))
-    most_slices = MOST_STRATA * 16**SLICE_DIGITS
-    slices = sliced.groupBy("_slice").count().orderBy("_slice").limit(most_slices + 1).toArrow()
+    digits = SLICE_DIGITS + (4 * (partitions or 0) > 16**SLICE_DIGITS)
+    own_slice = F.struct(*strata, F.substring(order, 1, digits).alias("_prefix")).alias("_slice")
+    most_slices = MOST_STRATA * 16**digits
+    slices = keys.groupBy(own_slice).count().orderBy("_slice").limit(most_slices + 1).toArrow()
     if slices.num_rows > most_slices:
         raise ValueError(f"cannot stratify by more than {MOST_STRATA} classes")
     sizes = to_vector(slices["count"])
     starts = df.sparkSession.createDataFrame(pa.table({"_slice": slices["_slice"], "_start": sizes.cumsum() - sizes}))
+    sliced = df.select("*", own_slice).join(F.broadcast(starts), "_slice")
+    dealt = sliced.repartition(partitions, "_slice") if partitions else sliced
     number = F.col("_start") + F.row_number().over(Window.partitionBy("_slice").orderBy(order)) - 1
-    return sliced.join(F.broadcast(starts), "_slice").withColumn("_number", number).drop("_slice", "_start")
+    return dealt.withColumn("_number", number).drop("_slice", "_start")

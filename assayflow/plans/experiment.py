@@ -29,7 +29,7 @@ from assayflow.stages.preparation import PreparationModel
 
 BY_MODEL = ["model"]
 
-_BEST_SETTING = "n_train bigint, n_test bigint, n_settings int, best_params string, cv_score double"
+_BEST_SETTING = "n_train bigint, n_test bigint, n_test_positive bigint, n_settings int, best_params string, cv_score double"
 _VALUES = "actual double, predicted double"
 _CLASSES = "actual_class int, predicted_class int, probability double"
 
@@ -77,7 +77,7 @@ def run_experiments(
     """
     spark, reports = cleaned.sparkSession, reports.keyed(task=task.name)
     finished: list[Outcome] = []
-    finishing = threading.Lock()
+    finishing, positives = threading.Lock(), None
 
     with cross_validation(task.packed(cleaned), task.models, task.is_classification, task.feature_scorer) as folds:
         if task.is_classification:
@@ -92,7 +92,7 @@ def run_experiments(
                 scores = scores.join(coordinates.drop(LABEL), ROW_ID)
             else:
                 scores = regression.with_residuals(scores)
-            best = folds.n_train, folds.n_test, len(search.settings), search.best_params, search.best_score
+            best = folds.n_train, folds.n_test, positives, len(search.settings), search.best_params, search.best_score
             own.write("best_setting", table_of_rows(spark, [best], _BEST_SETTING))
             own.write("fold_scores", search.fold_table(spark))
             predictions = own.write(f"{task.kind}_predictions", scores)
@@ -106,7 +106,7 @@ def run_experiments(
         outcomes = in_parallel(spark, run, task.models, len(task.models))
 
     if task.is_classification:
-        summary = _diagnose_classes(spark, reports, positives)
+        summary = _diagnose_classes(spark, reports)
     else:
         summary = _diagnose_values(spark, reports)
     stored = reports.write(f"{task.kind}_summary", summary, BY_MODEL)
@@ -123,10 +123,10 @@ def _diagnose_values(spark: SparkSession, reports: Reports) -> DataFrame:
         lambda: reports.write("residual_density", regression.residual_density(scores, BY_MODEL), BY_MODEL),
     )
     best = reports.read(spark, "best_setting", f"model string, {_BEST_SETTING}").withColumnRenamed("cv_score", "cv_r2")
-    return best.join(regression.regression_metrics(scores, BY_MODEL).drop("n"), BY_MODEL, "left")
+    return best.join(regression.regression_metrics(scores, BY_MODEL), BY_MODEL, "left").drop("n", "n_test_positive")
 
 
-def _diagnose_classes(spark: SparkSession, reports: Reports, test_positives: int) -> DataFrame:
+def _diagnose_classes(spark: SparkSession, reports: Reports) -> DataFrame:
     """Write the diagnostics of all of a task's stored classifiers at once, and return their summary."""
     scores = reports.read(spark, "classification_predictions", f"model string, {_CLASSES}")
     thresholds = checkpointed(ranking.exact_thresholds(scores, BY_MODEL))
@@ -139,16 +139,8 @@ def _diagnose_classes(spark: SparkSession, reports: Reports, test_positives: int
     )
     hits = per_class.groupBy(*BY_MODEL, "accuracy").agg(F.expr("max(if(entry = '1', f1, 0D)) AS f1"))
     areas = ranking.ranking_metrics(thresholds, BY_MODEL).drop("n", "n_positive")
-    best = reports.read(spark, "best_setting", f"model string, {_BEST_SETTING}").selectExpr(
-        "model",
-        "n_train",
-        "n_test",
-        f"{test_positives}L AS n_test_positive",
-        "n_settings",
-        "best_params",
-        "cv_score AS cv_accuracy",
-    )
-    return best.join(hits, BY_MODEL, "left").join(areas, BY_MODEL, "left")
+    best = reports.read(spark, "best_setting", f"model string, {_BEST_SETTING}")
+    return best.withColumnRenamed("cv_score", "cv_accuracy").join(hits, BY_MODEL, "left").join(areas, BY_MODEL, "left")
 
 
 def _map_coordinates(folds: CrossValidation, tsne: bool) -> DataFrame:

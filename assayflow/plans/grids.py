@@ -2,24 +2,46 @@
 
 import itertools
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+
+from pyspark.ml import Estimator, Pipeline, Transformer
 
 from assayflow.learners.base import Learner, Setting
 from assayflow.learners.boosting import GradientBoosting
-from assayflow.learners.extra_trees import ExtraTrees
+from assayflow.learners.forest import ExtraTrees, RandomForest
 from assayflow.learners.knn import NearestNeighbours
 from assayflow.learners.linear import ElasticNet, Lasso, Logistic, Ridge
-from assayflow.learners.random_forest import RandomForest
 from assayflow.learners.svr import SupportVectorRegression
 
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """A learner and its grid. The keys `kept_features` and `components` tune the preparation."""
+    """A learner and its grid. The keys `kept_features` and `components` tune the preparation.
+
+    `stages` are the caller's own steps by name. They come before the preparation, in order, and every fit relearns
+    them from its own rows. They see `row_id`, `label` and the features, and whatever features they leave are used.
+    A grid key `<stage>.<parameter>` tunes one of them.
+    """
 
     name: str
     learner: Learner
     grid: Mapping[str, Sequence]
+    stages: Mapping[str, Estimator | Transformer] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if unknown := {key for key in self.grid if "." in key} - self._stage_keys():
+            raise ValueError(f"the stages of {self.name} have no parameter {', '.join(sorted(unknown))}")
+
+    def _stage_keys(self) -> set[str]:
+        return {f"{name}.{param.name}" for name, stage in self.stages.items() for param in stage.params}
+
+    def pipeline(self, setting: Setting) -> Pipeline:
+        """The stages with a setting's values for their parameters."""
+
+        def configured(name: str, stage: Estimator | Transformer) -> Estimator | Transformer:
+            return stage.copy({param: setting[key] for param in stage.params if (key := f"{name}.{param.name}") in setting})
+
+        return Pipeline(stages=[configured(*named) for named in self.stages.items()])
 
     def settings(self) -> list[Setting]:
         """Every combination of the grid's values, the last key changing fastest."""
@@ -27,7 +49,7 @@ class ModelSpec:
 
     def narrowed(self, **values: Sequence) -> "ModelSpec":
         """The same model with other values for some keys."""
-        if unknown := values.keys() - self.grid.keys() - PREPARATION_GRID.keys():
+        if unknown := values.keys() - self.grid.keys() - PREPARATION_GRID.keys() - self._stage_keys():
             raise ValueError(f"{self.name} has no setting {', '.join(sorted(unknown))}")
         return replace(self, grid={**self.grid, **values})
 
@@ -90,6 +112,15 @@ def quick(specs: Sequence[ModelSpec]) -> tuple[ModelSpec, ...]:
     return tuple(narrowed(spec) if spec.name in _QUICK_VALUES else spec for spec in specs)
 
 
+def with_one_preparation(specs: Sequence[ModelSpec]) -> tuple[ModelSpec, ...]:
+    """The same models with all settings of their own, the tree models on a single selection size and width."""
+    is_costly = (isinstance(spec.learner, RandomForest | ExtraTrees | GradientBoosting) for spec in specs)
+    return tuple(
+        spec.narrowed(**_QUICK_PREPARATION) if costly and spec.grid.keys() >= _QUICK_PREPARATION.keys() else spec
+        for spec, costly in zip(specs, is_costly)
+    )
+
+
 def named(specs: Sequence[ModelSpec], *names: str) -> tuple[ModelSpec, ...]:
     """The specs with the given names."""
     by_name = {spec.name: spec for spec in specs}

@@ -43,7 +43,7 @@ def save_screening_models(assays: DataFrame, model_folder: str, tasks: Sequence[
     cleaned = clean(assays, charge_components=components)
 
     def save(task: Task) -> None:
-        rows, features = task.packed(cleaned)
+        rows, features = task.packed(cleaned).stored()
         training = holdout(rows).where(f"NOT {IS_TEST}")
         try:
             preparation = Preparation(columns=features).fit_packed(training)

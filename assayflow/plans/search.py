@@ -5,11 +5,13 @@ classification task. Here the rows are profiled once for all folds, and one more
 component scores under every fold and selection size. Learners then fit on that narrow table.
 """
 
+import itertools
 import json
 import logging
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager, nullcontext, suppress
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -17,21 +19,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.errors import ArithmeticException, IllegalArgumentException, PythonException, SparkRuntimeException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayflow.errors import FitError
+from assayflow.errors import FitError, InputError
 from assayflow.evaluation.classification import likelier_class, outcome_counts
 from assayflow.evaluation.regression import regression_metrics
 from assayflow.functions import numeric
-from assayflow.functions.columns import LABEL, ROW_ID
+from assayflow.functions.columns import LABEL, ROW_ID, quoted
 from assayflow.functions.matrices import to_lists, to_matrix, to_vector
-from assayflow.learners.base import EXAMPLES, PREDICTIONS, Learner, Predictor, Setting, Trial
+from assayflow.learners.base import EXAMPLES, PREDICTIONS, Learner, Predictor, Setting, Trial, grouped
 from assayflow.operators.batches import map_batches
 from assayflow.operators.splits import FOLD, FOLDS, IS_TEST, split_and_fold
 from assayflow.plans.grids import PREPARATION_GRID, ModelSpec
-from assayflow.runtime import cached, checkpointed, in_parallel, partitions_for, table_of_rows
-from assayflow.stages.columnwise import KEPT_FEATURES
+from assayflow.runtime import cached, checkpointed, in_parallel, partitions_for, short_lived_tables, table_of_rows
+from assayflow.sources.schema import feature_columns
+from assayflow.stages.columnwise import KEPT_FEATURES, DropModel
 from assayflow.stages.preparation import (
     FEATURES,
     PackedTable,
@@ -48,57 +52,69 @@ FITS_AT_ONCE = 10
 # A grid this small refits every setting in the scans of its folds, which is quicker than a second series of scans.
 FEW_SETTINGS = 2
 
-# What an impossible setting raises, here or in a task. Anything else, such as a lost cluster, must stop
-# the search, or its scores would depend on luck.
-FIT_FAILURES = (
-    *(ValueError, TypeError, LookupError, ArithmeticError),
-    *(IllegalArgumentException, ArithmeticException, PythonException, SparkRuntimeException),
-)
+# Mean scores are compared to this many decimals, so that equal accuracies tie whatever their order of summing.
+SCORE_DECIMALS = 9
+
 
-# Mean scores are cut to this many decimals, so that equal accuracies tie whatever their order of summing.
-SCORE_DECIMALS = 12
+def is_failed_fit(error: Exception) -> bool:
+    """Whether an error comes from an impossible setting or a numeric failure, and so would come every time.
+
+    Anything else, such as a task out of memory or a lost cluster, must stop a search, or scores would depend on luck.
+    """
+    if isinstance(error, PythonException):
+        raised = re.findall(r"^(?:\w+\.)*(\w+(?:Error|Exception))\b", str(error), re.MULTILINE)
+        return raised[-1:] in (["FitError"], ["LinAlgError"], ["FloatingPointError"], ["ZeroDivisionError"])
+    if isinstance(error, SparkRuntimeException):
+        # This is how MLlib refuses labels and values that an estimator cannot take.
+        return error.getCondition() == "USER_RAISED_EXCEPTION"
+    return isinstance(error, ValueError | ArithmeticError | IllegalArgumentException | ArithmeticException)
 
 
 @dataclass(frozen=True)
 class TunedModel:
-    """A preparation and a model, fitted together on all training rows."""
+    """The caller's `stages`, if any, a preparation and a model, fitted together on all training rows."""
 
     features: Sequence[str]
     projection: Projection
     trial: Trial
     predictor: Predictor
+    stages: PipelineModel | None = None
+
+    def predict(self, df: DataFrame, key: str = ROW_ID, label: str | None = None) -> DataFrame:
+        """(key, prediction) for any table that has the task's features and a whole-number key.
 
-    def predict(self, df: DataFrame, key: str = ROW_ID) -> DataFrame:
-        """(key, prediction) for any table that has the task's features and a unique whole-number key."""
-        rows = df.selectExpr(
+        Rows that share a key must be copies, and count once. A column named as the `label` is carried along.
+        """
+        rows = (self.stages.transform(df) if self.stages else df).selectExpr(
             f"bigint({key}) AS {ROW_ID}",
-            f"double(NULL) AS {LABEL}",
+            f"double({quoted(label) if label else 'NULL'}) AS {LABEL}",
             f"0 AS {FOLD}",
             f"{numeric.packed(self.features)} AS {FEATURES}",
         )
-        examples = _examples(rows, [_View(self.trial.view, None, self.projection)])
-        return self.predictor.predict(examples).select(F.col(ROW_ID).alias(key), "prediction")
+        predictions = self.predictor.predict(_examples(rows.distinct(), [_View(self.trial.view, None, self.projection)]))
+        return predictions.select(F.col(ROW_ID).alias(key), *([LABEL] if label else []), "prediction")
 
 
 @dataclass(frozen=True)
 class SearchResult:
-    """Every setting's score on every fold, None where the fit failed, and the refitted winner if any."""
+    """Every setting's score on every fold, None where the fit failed, and the refitted winner if any.
+
+    If the model has stages of the caller's, `fold_stages` holds them as each of those fits learned them.
+    """
 
     settings: Sequence[Setting]
     fold_scores: Sequence[Sequence[float | None]]
     model: TunedModel | None = None
+    fold_stages: Sequence[Sequence[PipelineModel | None]] = ()
 
     @cached_property
     def mean_scores(self) -> list[float | None]:
-        return [
-            None if None in scores else round(math.fsum(scores) / len(scores), SCORE_DECIMALS)
-            for scores in self.fold_scores
-        ]
+        return [None if None in scores else math.fsum(scores) / len(scores) for scores in self.fold_scores]
 
     @cached_property
     def best(self) -> int | None:
         """The position of the setting with the highest mean score, the first in a tie."""
-        scored = {at: score for at, score in enumerate(self.mean_scores) if score is not None}
+        scored = {at: round(score, SCORE_DECIMALS) for at, score in enumerate(self.mean_scores) if score is not None}
         return max(scored, key=scored.get, default=None)
 
     @property
@@ -164,6 +180,11 @@ def _examples(rows: DataFrame, views: Iterable[_View]) -> DataFrame:
     return map_batches(rows, project, f"{EXAMPLES}, held_out boolean")
 
 
+def _training_set(fold: int | None) -> str:
+    """SQL for the rows that are learned from when that fold, or none, is held out."""
+    return f"NOT {IS_TEST}" if fold is None else f"{FOLD} != {fold}"
+
+
 def _preparation_of(setting: Setting) -> tuple[int | str, int | float | None]:
     return setting.get("kept_features", KEPT_FEATURES), setting.get("components")
 
@@ -195,6 +216,7 @@ class CrossValidation:
     rows: DataFrame
     features: Sequence[str]
     classification: bool
+    scorer: Scorer
     n_train: int
     n_test: int
     profiles: Mapping[int | None, TrainingProfile]
@@ -203,32 +225,112 @@ class CrossValidation:
 
     def search(self, spec: ModelSpec, at_once: int = FITS_AT_ONCE) -> SearchResult:
         """Score every setting on every fold, by accuracy or R-squared, and refit the best on all of them."""
-        settings, folds = spec.settings(), [fold for fold in self.profiles if fold is not None]
-        distinct: dict[tuple, Trial] = {}
-        trials = [[self._trial(setting, fold, distinct) for fold in folds] for setting in settings]
+        if spec.stages:
+            return self._search_with_stages(spec, at_once)
+        settings, distinct = spec.settings(), {}
         if len(settings) <= FEW_SETTINGS:
             for setting in settings:
                 self._trial(setting, None, distinct)
-
-        batches = spec.learner.batches(list(distinct.values()))
-        fitted = in_parallel(self.rows.sparkSession, lambda batch: self._fit(spec.learner, batch), batches, at_once)
-        fits = {trial_id: fit for batch in fitted for trial_id, fit in batch.items()}
-        scores = [[fits[trial.id].score if trial and trial.id in fits else None for trial in row] for row in trials]
+        scores, fits = self._fold_scores(spec.learner, settings, distinct, at_once)
         result = SearchResult(settings, scores)
-
-        winner = None if result.best is None else self._trial(result.best_setting, None, distinct)
-        refit = winner and (fits.get(winner.id) or self._fit(spec.learner, [winner]).get(winner.id))
-        if not refit:
+        if result.best is None:
             return result
-        projection = self.views[None, _preparation_of(result.best_setting)[0]].projection.leading(winner.width)
-        return replace(result, model=TunedModel(self.features, projection, winner, refit.predictor))
+        return replace(result, model=self._refitted(spec.learner, result.best_setting, distinct, fits))
 
     def test_predictions(self, result: SearchResult) -> DataFrame:
         """(row_id, label, prediction) of the test rows under the refitted model; empty if there is none."""
         if result.model is None:
             return table_of_rows(self.rows.sparkSession, [], PREDICTIONS).drop("trial")
+        if result.model.stages:
+            return result.model.predict(self._named_rows(IS_TEST), label=LABEL)
         return result.model.predictor.predict(self.examples.where("held_out")).drop("trial")
 
+    @property
+    def _folds(self) -> list[int]:
+        return [fold for fold in self.profiles if fold is not None]
+
+    def _fold_scores(
+        self, learner: Learner, settings: Sequence[Setting], distinct: dict[tuple, Trial], at_once: int
+    ) -> tuple[list[list[float | None]], dict[int, _Fit]]:
+        """The scores by setting and fold, and the fits of all trials, those already in `distinct` included."""
+        trials = [[self._trial(setting, fold, distinct) for fold in self._folds] for setting in settings]
+        batches = learner.batches(list(distinct.values()))
+        fitted = in_parallel(self.rows.sparkSession, lambda batch: self._fit(learner, batch), batches, at_once)
+        fits = {trial_id: fit for batch in fitted for trial_id, fit in batch.items()}
+        return [[fits[trial.id].score if trial and trial.id in fits else None for trial in row] for row in trials], fits
+
+    def _refitted(
+        self, learner: Learner, setting: Setting, distinct: dict[tuple, Trial], fits: Mapping[int, _Fit]
+    ) -> TunedModel | None:
+        """A setting's model of all training rows, which may be among the `fits` already."""
+        trial = self._trial(setting, None, distinct)
+        if not (fit := trial and (fits.get(trial.id) or self._fit(learner, [trial]).get(trial.id))):
+            return None
+        projection = self.views[None, _preparation_of(setting)[0]].projection.leading(trial.width)
+        selected = [self.features[at] for at in projection.positions]
+        return TunedModel(selected, projection._replace(positions=np.arange(len(selected))), trial, fit.predictor)
+
+    def _search_with_stages(self, spec: ModelSpec, at_once: int) -> SearchResult:
+        """Settings that agree on the stages share each fold's fit of them, and all that is prepared after it."""
+        settings = spec.settings()
+        plain = [{key: value for key, value in setting.items() if "." not in key} for setting in settings]
+        alike = grouped(range(len(settings)), lambda at: repr([settings[at][key] for key in spec.grid if "." in key]))
+        scores, learned = ([[None] * len(self._folds) for _ in settings] for _ in range(2))
+
+        def score(job: tuple[list[int], int]) -> None:
+            positions, fold = job
+            with self._after_stages(spec, settings[positions[0]], fold) as (stages, prepared):
+                found, _ = prepared._fold_scores(spec.learner, [plain[at] for at in positions], {}, at_once=1)
+            for at, (own,) in zip(positions, found):
+                scores[at][fold], learned[at][fold] = own, stages
+
+        in_parallel(self.rows.sparkSession, score, itertools.product(alike.values(), self._folds), at_once)
+        result = SearchResult(settings, scores, fold_stages=learned)
+        if result.best is None:
+            return result
+        with self._after_stages(spec, result.best_setting, None) as (stages, prepared):
+            model = prepared._refitted(spec.learner, plain[result.best], {}, {})
+        return replace(result, model=model and replace(model, stages=stages))
+
+    def _named_rows(self, condition: str) -> DataFrame:
+        return PackedTable(self.rows.where(condition).drop(IS_TEST, FOLD), self.features).unpacked()
+
+    @contextmanager
+    def _after_stages(
+        self, spec: ModelSpec, setting: Setting, fold: int | None
+    ) -> Iterator[tuple[PipelineModel | None, "CrossValidation"]]:
+        """The stages as learned without one fold, and that fold alone as they leave it. If they fail, it has no view."""
+        training, prepared, stages, views = _training_set(fold), replace(self, profiles={fold: self.profiles[fold]}), None, {}
+        try:
+            stages = spec.pipeline(setting).fit(self._named_rows(training))
+        except Exception as error:
+            if not is_failed_fit(error):
+                raise
+            logger.warning("the stages of %s could not be fitted with %s: %s", spec.name, dict(setting), error)
+        else:
+            prepared = prepared._transformed(stages, fold)
+            views = _views_for(prepared.profiles, [spec])
+        with cached(_examples(prepared.rows, views.values())) as examples:
+            yield stages, replace(prepared, views=views, examples=examples)
+
+    def _transformed(self, stages: PipelineModel, fold: int | None) -> "CrossValidation":
+        if all(isinstance(stage, DropModel) for stage in stages.stages):
+            # The other features keep their values, so their profile still holds.
+            dropped = {name for stage in stages.stages for name in stage["dropped"]}
+            excluded = [at for at, name in enumerate(self.features) if name in dropped]
+            return replace(self, profiles={fold: replace(self.profiles[fold], excluded=excluded)})
+
+        def packed(condition: str, as_fold: int) -> PackedTable:
+            named = stages.transform(self._named_rows(condition))
+            return PackedTable.of(named, feature_columns(named), keep=[ROW_ID, f"{as_fold} AS {FOLD}"])
+
+        # The stages never see the folds, so the rows they learned from all count as the next one.
+        next_fold = (fold or 0) + 1
+        rows, features = packed(_training_set(fold), next_fold)
+        rows = checkpointed(rows if fold is None else rows.union(packed(f"{FOLD} = {fold}", fold).rows))
+        (profile,) = profile_training_sets(rows, len(features), self.scorer, [f"{FOLD} = {next_fold}"])
+        return replace(self, rows=rows, features=features, profiles={fold: profile})
+
     def _trial(self, setting: Setting, fold: int | None, distinct: dict[tuple, Trial]) -> Trial | None:
         """A setting's fit without one fold, or None if impossible. Settings that come to the same fit share it."""
         kept, components = _preparation_of(setting)
@@ -244,7 +346,9 @@ class CrossValidation:
         """Fit trials together, by id. If that fails, halve the group until the failing trials stand alone."""
         try:
             return self._fit_and_score(learner, trials) if trials else {}
-        except FIT_FAILURES as error:
+        except Exception as error:
+            if not is_failed_fit(error):
+                raise
             if len(trials) == 1:
                 logger.warning("%s could not fit %s: %s", type(learner).__name__, dict(trials[0].setting), error)
                 return {}
@@ -255,14 +359,17 @@ class CrossValidation:
         training, cost = self.examples.where("NOT held_out"), learner.row_cost(trials)
         if cost is not None:
             training = training.coalesce(partitions_for(self.n_train, cost, training.sparkSession))
-        predictor = learner.fit(training, trials)
-
         final_views = {view.id for view in self.views.values() if view.fold is None}
-        fits = {trial.id: _Fit(predictor=predictor.of_trials([trial])) for trial in trials if trial.view in final_views}
-        if on_folds := [trial for trial in trials if trial.view not in final_views]:
-            predictions = predictor.of_trials(on_folds).predict(self.examples.where("held_out"))
-            scores = model_scores(as_scores(predictions, self.classification), self.classification, ["trial"])
-            fits |= {trial_id: _Fit(score) for trial_id, score in scores.collect()}
+        on_folds = [trial for trial in trials if trial.view not in final_views]
+
+        with short_lived_tables() if len(on_folds) == len(trials) else nullcontext():
+            predictor = learner.fit(training, trials)
+            final = (trial for trial in predictor.trials if trial.view in final_views)
+            fits = {trial.id: _Fit(predictor=predictor.of_trials([trial])) for trial in final}
+            if on_folds:
+                predictions = predictor.of_trials(on_folds).predict(self.examples.where("held_out"))
+                scores = model_scores(as_scores(predictions, self.classification), self.classification, ["trial"])
+                fits |= {trial_id: _Fit(score) for trial_id, score in scores.collect()}
         return fits
 
 
@@ -292,17 +399,16 @@ def cross_validation(
     if not specs:
         raise ValueError("a search needs at least one model")
     packed, features = table
-    # Folds are dealt on the keys alone, so that the wide rows are shuffled once, into their final layout.
     keys = checkpointed(packed.select(ROW_ID, LABEL))
-    sides = split_and_fold(keys, LABEL if classification else None, folds).drop(LABEL)
-    n = keys.count()
+    n, distinct = keys.agg(F.count("*"), F.count_distinct(ROW_ID)).first()
+    if distinct < n:
+        raise InputError(f"{ROW_ID} must be unique, but {n} rows have only {distinct} values of it")
     partitions = partitions_for(n, len(features), packed.sparkSession)
-    wide, narrow = (part.repartition(partitions, ROW_ID) for part in (packed, sides))
-    rows = checkpointed(wide.join(narrow.hint("merge"), ROW_ID).sortWithinPartitions(ROW_ID))
+    rows = checkpointed(split_and_fold(packed, LABEL if classification else None, folds, keys, partitions))
 
-    training_sets = {fold: f"{FOLD} != {fold}" for fold in range(folds)} | {None: f"NOT {IS_TEST}"}
-    profiles = dict(zip(training_sets, profile_training_sets(rows, len(features), scorer, [*training_sets.values()])))
-    views, n_train = _views_for(profiles, specs), profiles[None].moments.n
+    held_out = [*range(folds), None]
+    profiles = dict(zip(held_out, profile_training_sets(rows, len(features), scorer, [*map(_training_set, held_out)])))
+    views, n_train = _views_for(profiles, [spec for spec in specs if not spec.stages]), profiles[None].moments.n
     with cached(_examples(rows, views.values())) as examples:
         examples.count()
-        yield CrossValidation(rows, features, classification, n_train, n - n_train, profiles, views, examples)
+        yield CrossValidation(rows, features, classification, scorer, n_train, n - n_train, profiles, views, examples)

@@ -58,28 +58,19 @@ class Task:
         Regression keeps rows with undefined features, which the preparation fills. Classification drops
         them before its threshold is worked out.
         """
-        rows, features = self._unlabelled(cleaned)
+        rows = self.recipe(cleaned)
+        features = [name for name in feature_columns(rows) if name != self.target]
         if self.is_classification:
-            rows = add_labels(rows, {LABEL: LabelRule(self.target, self.threshold)})
+            complete = drop_incomplete(rows, [self.target, *features])
+            rows = add_labels(complete, {LABEL: LabelRule(self.target, self.threshold)})
         else:
             rows = with_expressions(rows, {LABEL: numeric.log1p(quoted(self.target))})
         return rows.selectExpr(ROW_ID, LABEL, *map(quoted, features))
 
     def packed(self, cleaned: DataFrame) -> PackedTable:
-        """The labelled rows of `table`, stored with all features in one array."""
-        key = [f"bigint({ROW_ID}) AS {ROW_ID}"]
-        if self.threshold is not median:
-            table = self.table(cleaned)
-            return PackedTable.of(table, feature_columns(table), keep=key)
-        # The median comes from the stored rows, which saves deriving all features a second time.
-        measured = PackedTable.of(*self._unlabelled(cleaned), quoted(self.target), key)
-        labelled = add_labels(measured.rows, {LABEL: LabelRule(LABEL, median)})
-        return measured._replace(rows=with_expressions(labelled, {LABEL: f"double({LABEL})"}))
-
-    def _unlabelled(self, cleaned: DataFrame) -> tuple[DataFrame, list[str]]:
-        rows = self.recipe(cleaned)
-        features = [name for name in feature_columns(rows) if name != self.target]
-        return drop_incomplete(rows, [self.target, *features]) if self.is_classification else rows, features
+        """The labelled rows of `table`, with all features in one array."""
+        table = self.table(cleaned)
+        return PackedTable.of(table, feature_columns(table), keep=[f"bigint({ROW_ID}) AS {ROW_ID}"])
 
 
 TASKS = {

@@ -9,15 +9,15 @@ from assayflow.evaluation.classification import likelier_class
 from assayflow.functions.columns import LABEL, ROW_ID
 from assayflow.learners.base import Learner, Setting
 from assayflow.learners.boosting import GradientBoosting
-from assayflow.learners.extra_trees import ExtraTrees
+from assayflow.learners.forest import ExtraTrees, RandomForest
 from assayflow.learners.knn import WEIGHTS, NearestNeighbours
 from assayflow.learners.linear import ElasticNet, Lasso, Logistic, Ridge
-from assayflow.learners.random_forest import RandomForest
 from assayflow.learners.svr import SupportVectorRegression
 from assayflow.operators.embedding import MAP_COLUMNS, add_tsne_maps
 from assayflow.operators.neighbours import POWERS
 from assayflow.operators.ordering import with_place
 from assayflow.plans.baselines import HoldoutStudy
+from assayflow.plans.tree_studies import boosted_nodes, forest_scores
 from assayflow.queries.inputs import compounds
 from assayflow.sources.reports import Reports
 from assayflow.sources.schema import BULK_PROPERTIES, CORE_DESCRIPTORS, DESCRIPTORS
@@ -93,7 +93,7 @@ def svr_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 def svr_rbf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log IC50 by support-vector regression with a Gaussian kernel."""
     study = _activity(spark, data_dir, CORE_DESCRIPTORS).scaled()
-    return _as_values(_tested(study, SupportVectorRegression(landmarks=800), {"c": 1, "epsilon": 0.1, "kernel": "rbf"}))
+    return _as_values(_tested(study, SupportVectorRegression(), {"c": 1, "epsilon": 0.1, "kernel": "rbf"}))
 
 
 def random_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +153,16 @@ def gbt_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_classes(_tested(_promise(spark, data_dir, DESCRIPTORS), GradientBoosting(classification=True), BOOSTING))
 
 
+def full_depth_forests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three forests of unlimited depth, scoring training and test rows alike to show how far they overfit."""
+    return forest_scores(compounds(spark, data_dir), trees=100, depth=None)
+
+
+def boosting_tree_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models behind `gbt_regressor` and `gbt_classifier`, node by node."""
+    return boosted_nodes(compounds(spark, data_dir), **BOOSTING)
+
+
 def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 descriptors that a random forest relies on most for SI above 8; all importances are written."""
     forest = _promise(spark, data_dir, DESCRIPTORS).fit(RandomForest(classification=True), CLASSIFYING_FOREST)

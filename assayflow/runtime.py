@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from assayflow.sources.storage import new_scratch_path
+from assayflow.sources.storage import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -44,6 +45,8 @@ SESSION_SETTINGS = {
 SMALLEST_PARTITION_CELLS = 60_000
 LARGEST_PARTITION_CELLS = 16_000_000
 
+_SHORT_LIVED: ContextVar[list[ScratchFolder]] = ContextVar("short_lived")
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, spark-submit or the Spark defaults choose it."""
@@ -88,7 +91,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     behind it are released at once unless the caller has chosen otherwise.
     """
     spark = df.sparkSession
-    path = new_scratch_path(spark, f"{shared_folder(spark)}/assayflow", name)
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/assayflow", name)
+    _SHORT_LIVED.get([]).append(folder)
+    path = f"{folder.path}/table"
     is_unset = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
     try:
         if is_unset:
@@ -100,6 +105,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Delete, at the end of a block, the tables that this thread has `stored` within it."""
+    token = _SHORT_LIVED.set(made := [])
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for the length of a block. A cache that the caller made is left alone."""

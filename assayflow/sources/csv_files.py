@@ -1,20 +1,32 @@
 """CSV files of assays as typed tables."""
 
-import itertools
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayflow.errors import InputError
 from assayflow.functions import numeric
 from assayflow.functions.columns import ROW_ID, quoted
 from assayflow.operators.joins import attach_summary
-from assayflow.runtime import checkpointed, table_of_rows
-from assayflow.sources.export_lines import is_integer, is_missing, is_plain, number, numbers, shapes, trimmed
+from assayflow.runtime import checkpointed
+from assayflow.sources.export_lines import (
+    field_count,
+    header_names,
+    is_integer,
+    is_missing,
+    is_plain,
+    number,
+    numbers,
+    read_lines,
+    shapes,
+    trimmed,
+)
 
 # The plain names of an exported index: an empty header, "Unnamed: 0" or an explicit key.
 INDEX_NAMES = (ROW_ID, "c0", "unnamed_0", "")
+# One header may be spelled in this many ways among the files, in its punctuation and the name of its index.
+MOST_SPELLINGS = 256
 
 # What a field holds. An infinity is a number that cannot be used, so it is missing and not text.
 _MISSING, _WHOLE, _FRACTIONAL, _TEXT = range(4)
@@ -33,8 +45,10 @@ def read_numeric_csv(spark: SparkSession, path: str, text_as_missing: bool = Fal
 
     Columns of whole numbers become bigint and the others double; tokens such as NA become null.
     Other text is refused, unless `text_as_missing` is set. The exported index becomes `row_id` if
-    it is a usable key; otherwise rows are numbered in file order. The text is parsed only once.
+    it is a usable key; otherwise rows are numbered in file order. Files whose headers differ and lines
+    with more fields than their header are refused, since their values would land in the wrong columns.
     """
+    _check_layout(spark, path)
     raw = spark.read.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=True)
     headers = {plain_name(header): quoted(header) for header in raw.columns}
     if len(headers) < len(raw.columns):
@@ -62,6 +76,21 @@ def read_numeric_csv(spark: SparkSession, path: str, text_as_missing: bool = Fal
     return keyed.selectExpr(ROW_ID, *typed)
 
 
+def _check_layout(spark: SparkSession, path: str) -> None:
+    files = read_lines(spark, path).groupBy("file").agg(
+        F.min_by("line_text", "place").alias("header"), F.expr(f"max({field_count('line_text')}) AS widest")
+    )
+    layouts = files.withColumn("names", F.expr(header_names("header"))).groupBy("names")
+    examples = layouts.agg(F.min("file"), F.expr("min(if(widest > size(names), file, NULL))")).take(MOST_SPELLINGS + 1)
+    by_columns = {}
+    for names, file, with_long_line in examples:
+        if with_long_line:
+            raise InputError(f"{with_long_line} has a line with more fields than its header")
+        by_columns[tuple("" if name in INDEX_NAMES else name for name in map(plain_name, names))] = file
+    if len(by_columns) > 1 or len(examples) > MOST_SPELLINGS:
+        raise InputError(f"the files' headers differ, as in {' and '.join(sorted(by_columns.values())[:2])}")
+
+
 def has_unique_key(df: DataFrame) -> bool:
     """Whether every row has a `row_id` of its own."""
     return df.agg(F.count("*") == F.count_distinct(ROW_ID)).first()[0]
@@ -81,11 +110,7 @@ def _column_types(parsed: DataFrame, names: list[str], text_as_missing: bool) ->
 
 def _numbered_in_file_order(parsed: DataFrame) -> DataFrame:
     """Number rows from 0 by file and line, from one count per input split."""
-    splits = sorted(parsed.groupBy("file", "block").agg(F.min("serial"), F.count("*")).collect())
-    starts = itertools.accumulate((size for *_, size in splits), initial=0)
-    shifts = table_of_rows(
-        parsed.sparkSession,
-        [(file, block, start - first) for (file, block, first, _), start in zip(splits, starts)],
-        "file string, block bigint, shift bigint",
-    )
+    splits = parsed.groupBy("file", "block").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
+    before = F.sum("size").over(Window.orderBy("file", "block")) - F.col("size")
+    shifts = splits.select("file", "block", (before - F.col("first")).alias("shift"))
     return attach_summary(parsed, shifts, ["file", "block"]).withColumn(ROW_ID, F.col("serial") + F.col("shift"))

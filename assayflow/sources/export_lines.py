@@ -6,7 +6,7 @@ for exports depend on the number of fields, so lines are split with string funct
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayflow.functions import numeric
@@ -64,13 +64,36 @@ def shapes(text: str) -> str:
     return f"regexp_replace({text}, r'{_ORDINARY_NUMBER}', '0$1')"
 
 
-def data_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
-    """The lines that are neither headers nor blank, with the unquoted and trimmed `fields` of their `text`."""
+def fields_of(text: str, plain: str | None = None) -> str:
+    """SQL for the unquoted and trimmed fields of a line. `plain` may say more cheaply whether it `is_plain`."""
     unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     pieces = f"regexp_extract_all(concat({text}, ','), r'{_FIELD_AND_COMMA}', 1)"
     careful = f"transform(transform({pieces}, field -> {trimmed('field')}), field -> {trimmed(unquoted)})"
-    fields = f"if({is_plain('line_text')}, split({text}, ','), {careful})"
-    return lines.where(f"line_no != 1 AND {trimmed('line_text')} != ''").withColumn("fields", F.expr(fields))
+    return f"if({plain or is_plain(text)}, split({text}, ','), {careful})"
+
+
+def field_count(text: str) -> str:
+    """SQL for the number of fields in a line, empty ones included."""
+    commas = f"octet_length({text}) - octet_length(replace({text}, ','))"
+    return f"""if(contains({text}, '"'), regexp_count(concat({text}, ','), r'{_FIELD_AND_COMMA}'), {commas} + 1)"""
+
+
+def data_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
+    """The lines that are neither headers nor blank, with the unquoted and trimmed `fields` of their `text`."""
+    fields = F.expr(fields_of(text, is_plain("line_text")))
+    return lines.where(f"line_no != 1 AND {trimmed('line_text')} != ''").withColumn("fields", fields)
+
+
+def read_lines(spark: SparkSession, path: str, **options: bool) -> DataFrame:
+    """The `line_text` of all lines that are not blank, with their `file` and a `place` that rises within it."""
+    place = "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS serial) AS place"
+    lines = spark.read.options(**options).text(path).selectExpr("_metadata.file_path AS file", place, "value AS line_text")
+    return lines.where(f"{trimmed('line_text')} != ''")
+
+
+def header_names(text: str) -> str:
+    """SQL for the names in a header, in lower case and without a byte-order mark."""
+    return fields_of(f"lower(ltrim('\N{ZERO WIDTH NO-BREAK SPACE}', {text}))")
 
 
 def field_profile(lines: DataFrame, names: Sequence[str] = EXPORT_FIELDS) -> DataFrame:

@@ -28,13 +28,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
-def new_scratch_path(spark: SparkSession, parent: str, name: str) -> str:
-    """A path under `parent` that nothing has used yet. What is written there goes when the application ends."""
-    path = f"{parent}/{name}-{uuid.uuid4().hex}"
-    file_system, location = _located(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return f"{path}/table"
+class ScratchFolder:
+    """A new folder under `parent`. It goes, with what was written there, on `remove` or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, name: str):
+        self.path = f"{parent}/{name}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _located(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder now."""
+        self._file_system.delete(self._location, True)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -32,14 +32,20 @@ def is_csv(spark: SparkSession, path: str) -> bool:
 def read_assays(spark: SparkSession, path: str, text_as_missing: bool = False) -> DataFrame:
     """Measured compounds from CSV or Parquet, with plain column names and the targets as ic50, cc50 and si."""
     table = read_numeric_csv(spark, path, text_as_missing) if is_csv(spark, path) else spark.read.parquet(path)
-    names = (STORED_TARGET_NAMES.get(name, name) for name in map(plain_name, table.columns))
-    renamed = {stored: name for stored, name in zip(table.columns, names) if stored != name}
-    return checked(table.withColumnsRenamed(renamed), required=(ROW_ID, *TARGETS))
+    return checked(with_plain_names(table), required=(ROW_ID, *TARGETS))
+
+
+def with_plain_names(table: DataFrame) -> DataFrame:
+    """The table with its columns, however an export spells them, under the names that the library uses."""
+    names = [STORED_TARGET_NAMES.get(name, name) for name in map(plain_name, table.columns)]
+    if len(set(names)) < len(names):
+        raise InputError("some column names differ only in case or punctuation")
+    return table if names == table.columns else table.toDF(*names)
 
 
 def read_candidates(spark: SparkSession, path: str) -> DataFrame:
-    """Unmeasured compounds from Parquet. A candidate can have been delivered more than once."""
-    return checked(spark.read.parquet(path), required=(CANDIDATE_ID,))
+    """Unmeasured compounds from Parquet, with plain column names. A candidate can have been delivered more than once."""
+    return checked(with_plain_names(spark.read.parquet(path)), required=(CANDIDATE_ID,))
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:

@@ -17,6 +17,7 @@ from assayflow.operators.correlation import near_duplicates
 from assayflow.operators.profiling import QUARTILES, column_summaries
 from assayflow.operators.quantiles import exact_medians, exact_quantiles
 from assayflow.operators.reshaping import per_column
+from assayflow.sources.schema import feature_columns
 from assayflow.stages.base import Stage, param
 
 MIN_VARIANCE = 0.01
@@ -24,11 +25,11 @@ KEPT_FEATURES = 20
 
 
 class _OnColumns(Stage):
-    columns = param("columns", "the names of the columns that the stage works on, in order")
+    columns = param("columns", "the names of the columns that the stage works on, in order; by default all features")
 
     def remaining_columns(self, df: DataFrame) -> list[str]:
         """The stage's columns, less those that an earlier stage dropped."""
-        return present(df, self["columns"])
+        return present(df, self["columns"]) if self.isSet(self.columns) else feature_columns(df)
 
 
 class FillModel(Stage, Model):

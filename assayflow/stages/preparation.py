@@ -58,16 +58,25 @@ SCORERS = {"correlation": by_correlation, "anova_f": by_anova_f, "mutual_informa
 
 
 class PackedTable(NamedTuple):
-    """Stored `rows` that have a `label` and all `features` in one array column, and the features' names."""
+    """`rows` that have a `label` and all `features` in one array column, and the features' names."""
 
     rows: DataFrame
     features: Sequence[str]
 
     @classmethod
     def of(cls, df: DataFrame, features: Sequence[str], label: str = LABEL, keep: Sequence[str] = ()) -> "PackedTable":
-        """Pack the rows for which the SQL expression `label` is usable, together with those in `keep`."""
+        """Pack the rows for which the SQL expression `label` is usable, together with the columns in `keep`."""
         packed = df.selectExpr(*keep, f"double({label}) AS {LABEL}", f"{numeric.packed(features)} AS {FEATURES}")
-        return cls(checkpointed(packed.where(numeric.is_finite(LABEL))), features)
+        return cls(packed.where(numeric.is_finite(LABEL)), features)
+
+    def stored(self) -> "PackedTable":
+        """The same table, computed once for many scans."""
+        return self._replace(rows=checkpointed(self.rows))
+
+    def unpacked(self) -> DataFrame:
+        """The rows with one column for each feature."""
+        named = (f"{FEATURES}[{at}] AS {quoted(name)}" for at, name in enumerate(self.features))
+        return self.rows.selectExpr(*(name for name in self.rows.columns if name != FEATURES), *named)
 
 
 class Projection(NamedTuple):
@@ -93,16 +102,21 @@ class Projection(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingProfile:
-    """All that the five steps need to know about one training set. `moments` are of the filled features."""
+    """All that the five steps need to know about one training set.
+
+    `moments` are of the filled features. Those at the `excluded` positions are never selected.
+    """
 
     medians: np.ndarray
     scales: np.ndarray
     moments: Moments
     scores: np.ndarray
+    excluded: Sequence[int] = ()
 
     def projection(self, kept_features: int | str = KEPT_FEATURES, min_variance: float = MIN_VARIANCE) -> Projection:
         """The projection onto all components of the best `kept_features`, which may be "all"."""
         varied = np.flatnonzero(np.diag(self.moments.scatter)[:-1] / max(self.moments.n, 1) > min_variance)
+        varied = varied[~np.isin(varied, self.excluded)]
         if not len(varied):
             raise FitError("no feature varies in the training rows")
         chosen = varied if kept_features == "all" else varied[best_positions(self.scores[varied], kept_features)]
@@ -196,7 +210,7 @@ class Preparation(Stage, Estimator):
     }
 
     def _fit(self, df: DataFrame) -> PreparationModel:
-        return self.fit_packed(PackedTable.of(df, self["columns"], quoted(self["label"])).rows)
+        return self.fit_packed(PackedTable.of(df, self["columns"], quoted(self["label"])).stored().rows)
 
     def fit_packed(self, rows: DataFrame) -> PreparationModel:
         """Fit to labelled rows that already hold the stage's columns as one `features` array."""

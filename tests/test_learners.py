@@ -1,24 +1,32 @@
 """Every model type recovers a planted signal, and linear ones reach known optima."""
 
+from dataclasses import replace
+
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.ml.classification import LogisticRegression
 
-from assayflow.learners.base import as_examples, trials_of
+from assayflow.errors import FitError
+from assayflow.learners.base import TASK_CELLS, as_examples, trials_of
 from assayflow.learners.boosting import GradientBoosting
-from assayflow.learners.extra_trees import ExtraTrees
+from assayflow.learners.forest import ExtraTrees, RandomForest
+from assayflow.learners.growth import bootstrap_weights
 from assayflow.learners.knn import NearestNeighbours
-from assayflow.learners.linear import ElasticNet, Lasso, Logistic, Ridge
+from assayflow.learners.linear import ElasticNet, Lasso, Logistic, Ridge, sigmoid
 from assayflow.learners.mllib import MllibLearner
 from assayflow.learners.newton import penalised_step
-from assayflow.learners.random_forest import RandomForest
 from assayflow.learners.svr import SupportVectorRegression
+from assayflow.learners.trees import Trees
 from assayflow.operators.batches import aggregate_batches
+from assayflow.plans.baselines import HoldoutStudy
 from assayflow.queries import models
+from assayflow.queries.inputs import compounds
+from assayflow.sources.schema import DESCRIPTORS
 from tests import brute_force as brute
-from tests.tables import table_of
+from tests.tables import assert_same_rows, table_of
 
 
 def examples_of(spark, x: np.ndarray, label, partitions: int = 3):
@@ -110,24 +118,28 @@ def test_boosting_shrinks_each_step_by_its_rate(spark):
     np.testing.assert_allclose(found, [label - 0.9**trees * (label - label.mean()) for trees in (1, 20)], atol=1e-9)
 
 
-def test_boosting_equals_the_textbook_without_overlap_and_stays_close_with_it(spark):
+@pytest.mark.parametrize("task_cells", [0, TASK_CELLS], ids=["by_scans", "in_tasks"])
+@pytest.mark.parametrize("classification", [False, True])
+def test_boosting_equals_the_textbook(spark, classification, task_cells):
     random = np.random.default_rng(22)
     x = random.integers(0, 8, (500, 4)).astype(float)
     label = x[:, 0] * np.sin(x[:, 1]) + x[:, 2] + random.normal(size=500)
-    expected = np.full(500, label.mean())
+    label = 1.0 * (label > 4) if classification else label
+    margin = np.full(500, np.log(label.mean() / (1 - label.mean())) if classification else label.mean())
     for _ in range(12):
-        expected += 0.1 * brute.tree_fit(x, label - expected, depth=3)
+        fitted = sigmoid(margin) if classification else margin
+        steps = brute.tree_fit(x, label - fitted, depth=3)
+        curvature = pd.Series(fitted * (1 - fitted)).groupby(steps).transform("mean") if classification else 1
+        margin = margin + 0.1 * steps / np.asarray(curvature)
 
-    setting = [{"trees": 12, "rate": 0.1, "depth": 3}]
-    (exact,) = predictions(spark, GradientBoosting(False, overlap=False), setting, x, label)
-    (overlapped,) = predictions(spark, GradientBoosting(False), setting, x, label)
-    np.testing.assert_allclose(exact, expected, atol=1e-9)
-    assert brute.r_squared(label, overlapped) > brute.r_squared(label, expected) - 0.02
+    learner = GradientBoosting(classification, task_cells=task_cells)
+    (found,) = predictions(spark, learner, [{"trees": 12, "rate": 0.1, "depth": 3}], x, label)
+    np.testing.assert_allclose(found, sigmoid(margin) if classification else margin, atol=1e-9)
 
 
 def test_boosting_survives_the_loss_of_its_cached_rows(spark, monkeypatch):
     x = np.random.default_rng(21).normal(size=(200, 3))
-    fit = [GradientBoosting(False), [{"trees": 18, "rate": 0.2, "depth": 2}], x, x[:, 0] * x[:, 1]]
+    fit = [GradientBoosting(False, task_cells=0), [{"trees": 18, "rate": 0.2, "depth": 2}], x, x[:, 0] * x[:, 1]]
     undisturbed = predictions(spark, *fit)
 
     def after_losing_the_cache(*arguments):
@@ -187,10 +199,99 @@ def test_importances_single_out_the_informative_input(spark, learner, setting):
 
 def test_a_forest_that_is_grown_in_groves_has_all_its_trees(spark):
     x = np.random.default_rng(20).normal(size=(3000, 40))
-    fitted = RandomForest(False).fit(examples_of(spark, x, x[:, 0]), trials_of(x.T, [{"trees": 31, "depth": 8}]))
-    (forest,) = fitted.forests.values()
-    assert len(set(forest.mean[forest.roots])) == 31
-    assert brute.r_squared(x[:, 0], forest.predict(x, trees=31, depth=8)) > 0.95
+    examples = examples_of(spark, x, x[:, 0])
+    fitted = RandomForest(False).fit(examples, trials_of(x.T, [{"trees": 31, "depth": 8}]))
+    parts = fitted.parts.toArrow()
+    groves = [Trees.from_row(parts, row) for row in range(len(parts))]
+    assert len({mean for grove in groves for mean in grove.mean[grove.level == 0]}) == 31
+    found = fitted.predict(examples).toPandas()
+    assert brute.r_squared(found.label, found.prediction) > 0.95
+
+
+def test_a_bootstrapped_tree_equals_the_textbook_tree_of_its_resample(spark):
+    random = np.random.default_rng(23)
+    x = random.integers(0, 8, (400, 3)).astype(float)
+    label = x[:, 0] * np.sin(x[:, 1]) + random.normal(size=400)
+    resample = np.repeat(np.arange(400), bootstrap_weights(np.array([0]), np.arange(400))[0].clip(np.arange(400) == 0))
+    (found,) = predictions(spark, RandomForest(False), [{"trees": 1, "depth": 4}], x, label)
+    np.testing.assert_allclose(found[resample], brute.tree_fit(x[resample], label[resample], depth=4), atol=1e-9)
+
+
+@pytest.mark.parametrize("learner", [RandomForest(True), ExtraTrees()], ids=lambda value: type(value).__name__)
+def test_trees_are_the_same_whether_or_not_their_rows_fit_a_task(spark, learner):
+    random = np.random.default_rng(24)
+    x = random.uniform(size=(600, 5)) * [1, 1, 0, 0, 1]
+    x[::6] = x[0]
+    examples = examples_of(spark, x, x[:, 0] + x[:, 1] + random.normal(size=600) / 3 > 1)
+    sizes = [{"trees": 3, "depth": None}, {"trees": 2, "depth": 1}, {"trees": 3, "depth": 5, "min_split": 30}]
+    whole, divided = (each.fit(examples, trials_of(x.T, sizes)) for each in (learner, replace(learner, task_rows=250)))
+    assert divided.parts.where("stub >= 0").count() > 5
+    assert_same_rows(divided.predict(examples), whole.predict(examples).toArrow(), 0)
+    np.testing.assert_allclose(divided.input_gains(whole.trials[2]), whole.input_gains(whole.trials[2]))
+
+
+def test_large_tables_get_fully_grown_trees(spark):
+    random = np.random.default_rng(25)
+    x, label = random.uniform(size=(100_000, 4)), random.integers(0, 2, 100_000)
+    (pure,) = predictions(spark, ExtraTrees(task_rows=60_000), [{"trees": 1, "depth": None}], x, label)
+    assert (pure == label).all()
+    splits = [{"trees": 1, "depth": None, "min_split": least} for least in (2, 10)]
+    finest, coarser = predictions(spark, RandomForest(True), splits, x, label)
+    assert np.isin(finest, (0, 1)).mean() > 0.999 > 0.7 > np.isin(coarser, (0, 1)).mean()
+
+
+def test_a_fit_that_does_not_converge_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("assayflow.learners.newton.MOST_SCANS", 2)
+    x = np.random.default_rng(26).normal(size=(100, 2))
+    with pytest.raises(FitError, match="converged"):
+        predictions(spark, Logistic(), [{"c": 10, "penalty": "l2"}], x, x[:, 0] > 0)
+
+
+def usable_rows(data_dir: str, classification: bool) -> pd.DataFrame:
+    frame = brute.compounds(data_dir).drop(columns=["si"] if classification else ["cc50", "si"])
+    frame = frame.dropna().query("0 < ic50 < 1001")
+    return frame.assign(label=1.0 * (frame.cc50 / frame.ic50 > 8) if classification else np.log1p(frame.ic50))
+
+
+def test_forests_of_full_depth_overfit_as_they_should(spark, medium_dir):
+    result = models.full_depth_forests(spark, medium_dir).toPandas().set_index("row_id")
+    assert result.model.nunique() == 3
+    for model, own in result.groupby("model"):
+        training, test = brute.split(usable_rows(medium_dir, "classifier" in model))
+        assert sorted(own.index[own.is_test]) == sorted(test.index) and len(own) == len(training) + len(test)
+        copies, errors = training.groupby(list(DESCRIPTORS)).label, (own.actual - own.score) ** 2
+        assert errors[training.index[copies.transform("size") == 1]].mean() < 0.3 * errors[test.index].mean()
+        if model == "extra_trees_classifier":
+            np.testing.assert_allclose(own.score[training.index], copies.transform("mean"), atol=1e-9)
+        quality, floor = (brute.roc_area, 0.68) if "classifier" in model else (brute.r_squared, 0.4)
+        assert quality(test.label, own.score[test.index]) > floor
+
+
+def test_the_node_table_follows_from_the_training_rows(spark, medium_dir):
+    table = models.boosting_tree_table(spark, medium_dir).toPandas().sort_values(["tree", "node"])
+    assert set(table.model) == {"gbt_regressor", "gbt_classifier"}
+    for model, nodes in table.groupby("model"):
+        training, _ = brute.split(usable_rows(medium_dir, logistic := model == "gbt_classifier"))
+        label, (start,) = training.label.to_numpy(), nodes.value[nodes.tree == 0]
+        assert (sigmoid(start) if logistic else start) == pytest.approx(label.mean()) and nodes.tree.nunique() == 101
+        cuts = nodes[["feature", "threshold"]].dropna().drop_duplicates()
+        sides, margin = training[cuts.feature].to_numpy() <= cuts.threshold.to_numpy(), np.full(len(label), start)
+        for _, tree in nodes[nodes.tree > 0].groupby("tree"):
+            fitted, members = sigmoid(margin) if logistic else margin.copy(), {1: np.arange(len(label))}
+            for node in tree.itertuples():
+                errors = (label - fitted)[rows := members.pop(node.node)]
+                assert node.n == len(rows) > 0
+                if node.feature is None:
+                    curvature = (fitted * (1 - fitted))[rows].sum() if logistic else len(rows)
+                    assert node.value == pytest.approx(0.1 * errors.sum() / curvature, abs=1e-9)
+                    margin[rows] += node.value
+                    continue
+                left = training[node.feature].to_numpy()[rows] <= node.threshold
+                members |= {2 * node.node: rows[left], 2 * node.node + 1: rows[~left]}
+                rivals = np.column_stack([left, sides[rows]])
+                gains = ((errors - errors.mean()) @ rivals) ** 2 / np.maximum(rivals.sum(0) * (~rivals).sum(0), 1)
+                assert gains[0] >= gains.max() - 1e-6
+            assert not members
 
 
 @pytest.mark.parametrize("query", [models.random_forest_regressor, models.gbt_regressor])
@@ -218,3 +319,10 @@ def test_importances_are_shares_that_skip_constants(spark, medium_dir):
     assert len(stored) == 210 and stored.sum() == pytest.approx(1)
     assert not stored[brute.compounds(medium_dir)[stored.index].nunique() == 1].any()
     assert top.toPandas().sort_values("place").feature.tolist() == stored.nlargest(30).index.tolist()
+
+    areas = []
+    for inputs in (DESCRIPTORS, stored.nlargest(30).index.tolist()):
+        study = replace(HoldoutStudy.of_promise(compounds(spark, medium_dir), DESCRIPTORS), inputs=inputs)
+        tested = study.predict(study.fit(RandomForest(True), models.CLASSIFYING_FOREST)).toPandas()
+        areas.append(brute.roc_area(tested.label, tested.prediction))
+    assert areas[1] > areas[0] - 0.04

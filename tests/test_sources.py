@@ -8,10 +8,11 @@ import pytest
 from assayflow import runtime
 from assayflow.errors import InputError
 from assayflow.plans.exploration import export_ratings
-from assayflow.sources import schema
+from assayflow.sources import schema, storage
+from assayflow.sources.ingest import ingest_exports
 from assayflow.sources.keyed_table import KeyedTable
 from assayflow.sources.reports import Reports
-from assayflow.sources.tables import read_assays, read_ratings
+from assayflow.sources.tables import read_assays, read_candidates, read_ratings
 from tests.tables import column_of
 
 HEADER = '"IC50, mM","CC50, mM",SI,MolWt,fr_NH0\n'
@@ -45,6 +46,64 @@ def test_files_whose_indexes_clash_are_numbered_in_order(spark, tmp_path):
     assert column_of(assays, "ic50") == [1, 2, 2, 3, 4]
 
 
+@pytest.mark.parametrize("line", ["1,2,5,200,80,190,1", "1,2,200,80,190,1,", '1,"2,5",200,80,190,1,"a, b"'])
+def test_a_line_with_more_fields_than_its_header_is_refused(spark, tmp_path, line):
+    (tmp_path / "a.csv").write_text(f",{HEADER}0,1,1,1,1,1\n{line}\n")
+    with pytest.raises(InputError, match="more fields"):
+        read_assays(spark, str(tmp_path), text_as_missing=True)
+
+
+def test_files_whose_columns_are_in_different_orders_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f",{HEADER}0,1,2,2,1,1\n")
+    (tmp_path / "b.csv").write_text(f"\nUnnamed: 0,{HEADER.upper()}0,3,6,2,1,1\n")
+    assert column_of(read_assays(spark, str(tmp_path)), "ic50") == [1, 3]
+    (tmp_path / "c.csv").write_text(',"CC50, mM","IC50, mM",SI,MolWt,fr_NH0\n0,2,1,2,1,1\n')
+    with pytest.raises(InputError, match="headers differ"):
+        read_assays(spark, str(tmp_path))
+
+
+def test_candidates_may_keep_the_names_of_an_export(spark, tmp_path):
+    spark.createDataFrame([(1, 180.0, 20.0)], ["candidate_id", "MolWt", "TPSA"]).write.parquet(str(tmp_path / "t"))
+    assert read_candidates(spark, str(tmp_path / "t")).columns == ["candidate_id", "molwt", "tpsa"]
+
+
+def test_exports_are_loaded_each_by_its_own_header(spark, tmp_path):
+    names, rest = ['"IC50, mM"', '"CC50, mM"', "SI", *schema.DESCRIPTORS], ["7"] * len(schema.DESCRIPTORS)
+    files = {
+        "a b+.csv": [["\ufeff", *names], ["0", "1", ' "2e1" ', "NA", *rest], [], ["1", "3"], ["2", "1", "2", "3", *rest, ""]],
+        "turned.csv": [[" "], [*reversed(names), "Comment"], [*rest, "3", "2", "1", '"x, y"'], [*rest, "1e999", "2", "1"]],
+        "repeated.csv": [[*names, "si"], ["1", "2", "3", *rest, "3", "4"]],
+        "short.csv": [names[:-1], ["1"]],
+    }
+    (source := tmp_path / "raw files").mkdir()
+    for name, lines in files.items():
+        (source / name).write_text("".join(",".join(fields) + "\r\n" for fields in lines), encoding="utf-8")
+
+    with pytest.raises(InputError, match="4 lines are bad"):
+        ingest_exports(spark, str(source), str(tmp_path / "out"), strict=True)
+    assert not (tmp_path / "out").exists()
+    ingest_exports(spark, str(source / "short.csv"), str(tmp_path / "out"))
+    assert set(ingest_exports(spark, str(source), str(tmp_path / "out")).collect()) == {
+        ("a b+.csv", "loaded", 1, 20, None, 7, 1),
+        ("a b+.csv", "loaded", 3, None, None, None, 212),
+        ("a b+.csv", "too_many_fields", *[None] * 5),
+        ("turned.csv", "loaded", 1, 2, 3, 7, 0),
+        ("turned.csv", "not_numeric", *[None] * 5),
+        ("repeated.csv", "bad_header", *[None] * 5),
+        ("short.csv", "bad_header", *[None] * 5),
+    }
+    assert read_assays(spark, str(tmp_path / "out" / "assays")).select("row_id").distinct().count() == 3
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    assert len(quarantine) == 4 and ("short.csv", "1", "bad_header") in quarantine
+
+
+def test_only_tables_stored_within_a_block_go_at_its_end(spark):
+    lasting = runtime.stored(spark.range(3), "lasting")
+    with runtime.short_lived_tables():
+        (file, *_) = runtime.stored(lasting, "passing").inputFiles()
+    assert lasting.count() == 3 and not storage.exists(spark, file)
+
+
 def test_text_in_a_numeric_column_is_refused_unless_allowed(spark, tmp_path):
     path = tmp_path / "assays.csv"
     path.write_text(f',{HEADER}0,>2000,1,1,"1,5",1\n1,2,1,1,1,1\n')
