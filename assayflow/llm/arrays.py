@@ -1,12 +1,9 @@
-"""NumPy helpers for many short sequences laid end to end."""
+"""NumPy helpers for many short sequences laid end to end, and for their Arrow columns."""
 
 import numpy as np
 import pyarrow as pa
 
-
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each sequence begins, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+from assayflow.functions.segments import offsets_of
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -28,20 +25,6 @@ def reduce_each(operation: np.ufunc, values: np.ndarray, offsets: np.ndarray, dt
     return result
 
 
-def run_offsets(*keys: np.ndarray) -> np.ndarray:
-    """The offsets of the runs of neighbours that agree in all keys."""
-    begins = np.ones(len(keys[0]) + 1, bool)
-    begins[1:-1] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
-    return np.flatnonzero(begins)
-
-
-def scrambled(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mixing of unsigned 64-bit values: the finaliser of SplitMix64."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
-
-
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """The sequences as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from assayflow.llm.arrays import offsets_of, ranges
+from assayflow.functions.segments import offsets_of
+from assayflow.llm.arrays import ranges
 
 
 def compact_windows(values: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.llm.joins import HotKeys, look_up
-from assayflow.runtime import stored
+from assayflow.llm.scratch import stored
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.llm.joins import broadcast_if_small, with_verdicts
+from assayflow.llm.scratch import stored
 from assayflow.llm.texts import text_digest, texts_of, whole_text
-from assayflow.runtime import stored
 
 # The bitmap has one 64-bit word for each benchmark shingle, up to this many. A fuller one only spares fewer windows.
 MOST_BITMAP_WORDS = 2**19
@@ -97,7 +97,8 @@ def _once(expression: str, name: str) -> str:
 def _shingled(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Replace `text` by the hashes of its `shingles`, for the rows (`owner`, `text`) that have any."""
     words = texts.selectExpr("owner", _once(r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)", "words"))
-    shingles = f"transform(sequence(1, size(words) - {shingle_words - 1}), at -> xxhash64(slice(words, at, {shingle_words})))"
+    starts = f"sequence(1, size(words) - {shingle_words - 1})"
+    shingles = f"transform({starts}, at -> xxhash64(slice(words, at, {shingle_words})))"
     return words.where(F.size("words") >= shingle_words).selectExpr("owner", _once(shingles, "shingles"))
 
 
@@ -127,7 +128,8 @@ def _block_index(items: DataFrame, matching: Matching) -> DataFrame:
         flips.append(f"array({', '.join(f'{sum(1 << bit for bit in bits)}L' for bits in chosen)})")
     kept = ("item", "size", "item_fingerprint")
     blocks = items.selectExpr(*kept, f"posexplode({matching.block_values('item_fingerprint')}) AS (block, own)")
-    return blocks.selectExpr(*kept, "block", f"explode(transform(array({', '.join(flips)})[block], f -> own ^ f)) AS value")
+    values = f"transform(array({', '.join(flips)})[block], flip -> own ^ flip)"
+    return blocks.selectExpr(*kept, "block", f"explode({values}) AS value")
 
 
 def _is_known(items: DataFrame, shingle: str) -> str:
@@ -149,7 +151,7 @@ def _tiles(shingled: DataFrame, sizes: list[int], is_known: str, matching: Match
     classes: dict[int, list[str]] = {}
     for size in sorted(sizes):
         classes.setdefault(2 ** math.ceil(math.log2(size)), []).append(str(size))
-    listed = ", ".join(f"struct({stride} AS stride, array({', '.join(own)}) AS sizes)" for stride, own in classes.items())
+    listed = ", ".join(f"struct({step} AS stride, array({', '.join(own)}) AS sizes)" for step, own in classes.items())
 
     def part(array: str) -> str:
         return f"slice({array}, origin + 1, 2 * class.stride - 1)"

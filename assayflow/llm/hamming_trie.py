@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.llm.arrays import run_offsets
+from assayflow.functions.segments import run_offsets
 from assayflow.llm.joins import broadcast_if_small
-from assayflow.runtime import stored
+from assayflow.llm.scratch import stored
 
 SUBTRIE_LEAVES = 8192
 PAIRS_AT_ONCE = 2**16

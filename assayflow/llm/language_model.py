@@ -25,9 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.llm.arrays import as_lists, coded, from_lists, offsets_of, reduce_each, run_offsets, scrambled
+from assayflow.functions.segments import offsets_of, run_offsets, scrambled
+from assayflow.llm.arrays import as_lists, coded, from_lists, reduce_each
+from assayflow.llm.scratch import stored
 from assayflow.llm.texts import Words, chunks, document_id, texts_of
-from assayflow.runtime import stored
 
 BLOCK_TOKENS = 2**20
 # The token that ends a text and the context that begins one stand where the hash of a word would.
@@ -144,7 +145,8 @@ def _blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
         yield from map(block, list(waiting))
 
     totals = "block long, role long, n_texts long, n_tokens long"
-    return texts.mapInArrow(pack, f"{totals}, doc_ids array<long>, lengths array<long>, vocabulary binary, ranks binary")
+    contents = "doc_ids array<long>, lengths array<long>, vocabulary binary, ranks binary"
+    return texts.mapInArrow(pack, f"{totals}, {contents}")
 
 
 def _answers(blocks: DataFrame, order: int, shards: int) -> DataFrame:

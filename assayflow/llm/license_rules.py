@@ -38,6 +38,7 @@ class Rule:
 L = "licen[cs]e"
 V = "(?:version |ver |v ?)?"
 LATER = "(?:of the licen[cs]e )?or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?"
+PUBLISHED = "as published by the free software foundation"
 SPDX = "spdx license identifier"
 CC = "creativecommons org"
 NC = "non ?commercial"
@@ -80,7 +81,7 @@ _PERMISSIVE = (
     Rule("bsd", VERSION, "0bsd", f"(?:bsd zero clause|zero clause bsd)(?: {L})?"),
     Rule("bsd", VERSION, "bsd-3-clause-clear", f"clear bsd {L}"),
     Rule("freebsd", NAME, "bsd-2-clause", f"freebsd {L}"),
-    Rule("redistribution", TEXT, "bsd", "redistribution and use in source and binary forms with or without modification"),
+    Rule("redistribution", TEXT, "bsd", "redistribution and use in source and binary forms with or without"),
     Rule("endorse", TEXT, "bsd-3-clause", "be used to endorse or promote products derived from this software"),
     Rule("advertising", TEXT, "bsd-4-clause", "all advertising materials mentioning features or use of this software"),
     Rule("isc", NAME, "isc", f"isc {L}d?"),
@@ -137,8 +138,8 @@ _GNU = (
     Rule("general", VERSION, "gpl-3.0-or-later", f"general public {L} {V}3(?: 0)? {LATER}"),
     Rule("gnu", VERSION, "gpl-2.0", f"version 2 of the gnu general public {L}"),
     Rule("gnu", VERSION, "gpl-3.0", f"version 3 of the gnu general public {L}"),
-    Rule("either", TEXT, "gpl-2.0-or-later", f"gnu general public {L} as published by(?: [a-z]+){{4}} either version 2"),
-    Rule("either", TEXT, "gpl-3.0-or-later", f"gnu general public {L} as published by(?: [a-z]+){{4}} either version 3"),
+    Rule("either", TEXT, "gpl-2.0-or-later", f"gnu general public {L} {PUBLISHED} either version 2"),
+    Rule("either", TEXT, "gpl-3.0-or-later", f"gnu general public {L} {PUBLISHED} either version 3"),
     Rule("copyleft", TEXT, "gpl-3.0", f"gnu general public {L} is a free copyleft {L} for software"),
     Rule("gpl", HINT, "gpl", "gpl"),
     Rule("gpl", NAME, "gpl", f"gnu gpl|gpl {L}d?"),
@@ -157,8 +158,8 @@ _GNU = (
     Rule("lesser", NAME, "lgpl", "lesser gpl"),
     Rule("lesser", VERSION, "lgpl-2.1", f"lesser general public {L} (?:lgpl )?{V}2(?: 1)?(?: {LATER})?"),
     Rule("lesser", VERSION, "lgpl-3.0", f"lesser general public {L} (?:lgpl )?{V}3(?: 0)?(?: {LATER})?"),
-    Rule("lesser", TEXT, "lgpl-2.1", f"lesser general public {L} as published by(?: [a-z]+){{4}} either version 2 1"),
-    Rule("lesser", TEXT, "lgpl-3.0", f"lesser general public {L} as published by(?: [a-z]+){{4}} either version 3"),
+    Rule("lesser", TEXT, "lgpl-2.1", f"lesser general public {L} {PUBLISHED} either version 2 1"),
+    Rule("lesser", TEXT, "lgpl-3.0", f"lesser general public {L} {PUBLISHED} either version 3"),
     Rule("library", VERSION, "lgpl-2.0", f"library general public {L}(?: {V}2(?: 0)?(?: {LATER})?)?"),
     Rule("lgpl", NAME, "lgpl", "lgpl"),
     Rule("lgpl", VERSION, "lgpl-2.1", f"lgpl {V}2 1"),
@@ -167,7 +168,7 @@ _GNU = (
     Rule("lgplv3", VERSION, "lgpl-3.0", "lgplv3"),
     Rule("affero", NAME, "agpl", f"(?:gnu )?affero (?:gpl|general public {L})"),
     Rule("affero", VERSION, "agpl-3.0", f"affero (?:gpl|general public {L}) {V}3(?: 0)?(?: {LATER})?"),
-    Rule("affero", TEXT, "agpl-3.0", f"affero general public {L} as published by(?: [a-z]+){{4}} either version 3"),
+    Rule("affero", TEXT, "agpl-3.0", f"affero general public {L} {PUBLISHED} either version 3"),
     Rule("agpl", NAME, "agpl", "agpl"),
     Rule("agpl", VERSION, "agpl-3.0", f"agpl {V}3(?: 0)?"),
     Rule("agplv3", VERSION, "agpl-3.0", "agplv3"),
@@ -281,7 +282,7 @@ _RESTRICTED = (
     Rule("reservados", NAME, "all-rights-reserved", "todos (?:los derechos|os direitos) reservados"),
     Rule("riservati", NAME, "all-rights-reserved", "tutti i diritti (?:sono )?riservati"),
     Rule("voorbehouden", NAME, "all-rights-reserved", "alle rechten voorbehouden"),
-    Rule("reproduced", TEXT, "all-rights-reserved", "no part of this (?:publication|book|work|document) may be reproduced"),
+    Rule("reproduced", TEXT, "all-rights-reserved", "no part of this [a-z]+ may be reproduced"),
     Rule("rewritten", TEXT, "all-rights-reserved", "may not be published broadcast rewritten or redistributed"),
     Rule("proprietary", NAME, "proprietary", "proprietary and confidential|confidential and proprietary"),
     Rule("copying", TEXT, "proprietary", "unauthori[sz]ed copying of this file via any medium is strictly prohibited"),

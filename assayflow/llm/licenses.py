@@ -16,7 +16,7 @@ from assayflow.llm.texts import map_chunks, texts_of
 # Lower-cases A-Z and blanks every other ASCII character that is no letter or digit.
 _NORMALISED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 _GRANT_BYTES = 80
-_DETECTION = {"label": "string", "evidence": "string", "first_word": "int64", "n_words": "int64", "confidence": "double"}
+_DETECTION = dict(label="string", evidence="string", first_word="int64", n_words="int64", confidence="double")
 _DETECTIONS = "array<struct<label string, evidence string, first_word long, n_words long, confidence double>>"
 
 
@@ -95,7 +95,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, base_rules: Se
         words = text.translate(_NORMALISED).split()
         present = keywords.intersection(words)
         base = sorted(base_scanner.matches(words, present), key=lambda match: (match.start, match.place))
-        resolved = (match for match in resolve(scanner.matches(words, present)) if match.rule.label and match.confidence)
+        resolved = (kept for kept in resolve(scanner.matches(words, present)) if kept.rule.label and kept.confidence)
         return len(words), _described(base), _described(resolved)
 
     def scan(chunk: pa.RecordBatch) -> dict:
@@ -103,7 +103,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, base_rules: Se
         lists = {name: pa.array(own, detections) for name, own in zip(("base", "detections"), found)}
         return {"doc_id": chunk["doc_id"], "n_words": pa.array(n_words, pa.int64())} | lists
 
-    scanned = map_chunks(texts_of(docs), scan, f"doc_id long, n_words long, base {_DETECTIONS}, detections {_DETECTIONS}")
+    schema = f"doc_id long, n_words long, base {_DETECTIONS}, detections {_DETECTIONS}"
+    scanned = map_chunks(texts_of(docs), scan, schema)
     return scanned.select(
         "*",
         F.expr("array_sort(array_union(base.label, detections.label)) AS labels"),

@@ -13,10 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.llm.arrays import as_lists, coded, offsets_of, owners, run_offsets
+from assayflow.functions.segments import offsets_of, run_offsets
+from assayflow.llm.arrays import as_lists, coded, owners
 from assayflow.llm.joins import look_up, with_verdicts
+from assayflow.llm.scratch import stored
 from assayflow.llm.texts import chunks, document_id, hash_each, map_chunks, text_digest, texts_of, whole_text
-from assayflow.runtime import stored
 
 BITS_PER_LINE = 12
 BITS_PER_KEY = 4
@@ -178,7 +179,9 @@ def line_report(docs: DataFrame, rule: Boilerplate = Boilerplate(), filter_bytes
     )
 
 
-def drop_repeated_lines(docs: DataFrame, rule: Boilerplate = Boilerplate(), filter_bytes: int = FILTER_BYTES) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, rule: Boilerplate = Boilerplate(), filter_bytes: int = FILTER_BYTES
+) -> DataFrame:
     """All rows and columns, with `text` rewritten as in `line_report`."""
     judged, dropped = _with_dropped_lines(docs, rule, filter_bytes)
     return judged.withColumn("text", _without(dropped)).drop(dropped)

@@ -18,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayflow.llm.arrays import as_binaries, from_binaries, offsets_of, owners, ranges, run_offsets, scrambled
+from assayflow.functions.segments import offsets_of, run_offsets, scrambled
+from assayflow.llm.arrays import as_binaries, from_binaries, owners, ranges
 from assayflow.llm.compact_windows import compact_windows, sliding_jaccard
 from assayflow.llm.joins import HotKeys, is_small, look_up, with_verdicts
+from assayflow.llm.scratch import stored
 from assayflow.llm.texts import Words, chunk_slices, chunks, map_chunks, text_digest, texts_of, whole_text
-from assayflow.runtime import stored
 
 # The share of the texts from which hot min-hashes are estimated. It decides only which of them are salted.
 PROBED_SHARE = 1 / 32
@@ -46,7 +47,8 @@ class PassageSearch:
     agreeing: int = 2
 
     def __post_init__(self):
-        if not (1 <= self.shingle_words <= self.words and 0 < self.similarity <= 1 and 1 <= self.agreeing <= self.hashes):
+        in_order = 1 <= self.shingle_words <= self.words and 1 <= self.agreeing <= self.hashes
+        if not in_order or not 0 < self.similarity <= 1:
             raise ValueError(f"impossible settings: {self}")
 
     @property
@@ -96,8 +98,9 @@ def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
             found.append((values[centre].view(np.int64), np.full(len(centre), function == 0), centre, first, last))
         signature, is_leading, *places = map(np.concatenate, zip(*found))
         text = np.searchsorted(shingles.offsets, places[0], "right") - 1
-        places = {name: (at - shingles.offsets[text]).astype(np.int32) for name, at in zip(("centre", "first", "last"), places)}
-        return {"signature": signature, "is_leading": is_leading} | {name: chunk[name].take(text) for name in _TEXT} | places
+        within = dict(zip(("centre", "first", "last"), (places - shingles.offsets[text]).astype(np.int32)))
+        holders = {name: chunk[name].take(text) for name in _TEXT}
+        return {"signature": signature, "is_leading": is_leading} | holders | within
 
     schema = "signature long, is_leading boolean, doc_id long, digest long, centre int, first int, last int"
     return map_chunks(texts, windows, schema)
@@ -113,7 +116,9 @@ def _shared(rows: DataFrame, hot: HotKeys, *described: str) -> DataFrame:
     is_shared, is_hot = F.col("source.doc_id") < F.col("last_id"), hot.salts() > 1
     kept = stored(hot.salted(rows).withColumns(extremes).where(is_shared | is_hot).drop("salt"), "shared-windows")
 
-    overall = kept.where(is_hot).groupBy("signature").agg(F.min("source").alias("least"), F.max("last_id").alias("most"))
+    # One row for each hot signature, of which there is a fixed greatest number.
+    of_hot = kept.where(is_hot).groupBy("signature")
+    overall = of_hot.agg(F.min("source").alias("least"), F.max("last_id").alias("most"))
     extremes = {"source": F.coalesce("least", "source"), "last_id": F.coalesce("most", "last_id")}
     mended = kept.join(F.broadcast(overall), "signature", "left").withColumns(extremes)
     return mended.where(is_shared).select(*rows.columns, "source")
@@ -156,7 +161,7 @@ def _excerpts(requests: DataFrame, texts: DataFrame, search: PassageSearch) -> D
 
     `origin` is where the excerpt begins. Requests travel in bundles, so a text is split once for many of them.
     """
-    requests = stored(requests.select(F.struct(*_TEXT).alias("holder"), F.struct("first", "last", "note").alias("ask")), "asks")
+    requests = stored(requests.selectExpr("struct(doc_id, digest) holder", "struct(first, last, note) ask"), "asks")
     rows = requests.groupBy("holder").agg(F.ceil(F.count("*") / REQUESTS_PER_ROW).alias("rows"))
     bundles = look_up(requests, rows, "holder").groupBy("holder", F.pmod(F.xxhash64("ask"), "rows"))
     bundles = stored(bundles.agg(F.collect_list("ask").alias("asks")).select("holder", "asks"), "bundles")
@@ -175,7 +180,7 @@ def _excerpts(requests: DataFrame, texts: DataFrame, search: PassageSearch) -> D
             data, sizes = from_binaries(chunk["text"])[0], ends - starts
             for some in chunk_slices(sizes):
                 cuttings = as_binaries(data[ranges(starts[some], sizes[some])], offsets_of(sizes[some]))
-                yield pa.record_batch({"note": notes[some], "origin": origins[some], "text": cuttings.cast(pa.string())})
+                yield pa.record_batch([notes[some], origins[some], cuttings.cast("string")], ["note", "origin", "text"])
 
     note = requests.select("ask.note").schema[0].dataType.simpleString()
     return asked.select("asks", "text").mapInArrow(cut, f"note {note}, origin long, text string")
@@ -214,7 +219,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
         own, other = (pa.array(hashes + owner.astype(np.uint64)) for hashes in (own, other))
         for side, (prefix, hashes, others) in enumerate([("", own, other), ("source_", other, own)]):
             common = np.flatnonzero(pc.is_in(hashes, others))
-            first, last = (common[at] - offsets[pair] for at in (common.searchsorted(low), common.searchsorted(high) - 1))
+            first, last = common.take([common.searchsorted(low), common.searchsorted(high) - 1]) - offsets[pair]
             start, end = origins[pair, side] + np.array(sides[side].char_spans(pair, first, last))
             named = {"first": first, "last": last - search.length + 1, "start": start, "end": end}
             columns |= {prefix + name: values for name, values in named.items()}
@@ -247,7 +252,8 @@ def _equal_subsequences(windows: DataFrame, texts: DataFrame, search: PassageSea
         text, signature = owners(shingles.offsets)[at], (sums[at + search.length] - sums[at]).view(np.int64)
         runs, at = run_offsets(text, signature), at - shingles.offsets[text]
         text = text[runs[:-1]]
-        start, end = chunk["origin"].to_numpy()[text] + np.array(shingles.char_spans(text, at[runs[:-1]], at[runs[1:] - 1] + search.length - 1))
+        spans = shingles.char_spans(text, at[runs[:-1]], at[runs[1:] - 1] + search.length - 1)
+        start, end = chunk["origin"].to_numpy()[text] + np.array(spans)
         holders = {name: chunk["note"].field(name).take(text) for name in _TEXT}
         return {"signature": signature[runs[:-1]]} | holders | {"start": start, "end": end}
 
@@ -260,7 +266,7 @@ def _equal_subsequences(windows: DataFrame, texts: DataFrame, search: PassageSea
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
-    """The passages that occur in more than one document: `doc_id`, text `digest`, `is_source`, `start`, `end`, `source_id`.
+    """The passages that several documents have: `doc_id`, text `digest`, `is_source`, `start`, `end`, `source_id`.
 
     `start` and `end` count code points from 0, the end excluded. A span that `is_source` is what later documents
     repeat; the others repeat documents with smaller ids, the least of which is `source_id`. Spans of one kind

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from assayflow.llm.arrays import as_binaries, as_lists, coded, from_binaries, offsets_of, ranges, run_offsets
+from assayflow.functions.segments import offsets_of, run_offsets
+from assayflow.llm.arrays import as_binaries, as_lists, coded, from_binaries, ranges
 from assayflow.llm.double_array import DoubleArrayTrie
 from assayflow.llm.texts import SPACE, map_chunks, per_worker, texts_of
 
@@ -63,7 +64,7 @@ class PieceModel:
         )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, which gets a marker in front unless it is empty. Each distinct word is searched once."""
+        """The ids of each text, which gets a marker in front unless it is empty. Each word is searched only once."""
         data, offsets = from_binaries(texts)
         filled = np.diff(offsets) > 0
         data, offsets = np.insert(data, offsets[:-1][filled], SPACE), offsets + offsets_of(filled)

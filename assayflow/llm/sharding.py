@@ -58,7 +58,8 @@ def assign_shards(docs: DataFrame, shards: int, **carried: Column) -> DataFrame:
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("slice")) - F.col("count")
     offsets = rows.groupBy("shard", "slice").count().select("shard", "slice", before.alias("before"))
     place = F.row_number().over(Window.partitionBy("shard", "slice").orderBy(F.xxhash64("row.doc_id"), "row"))
-    placed = rows.withColumn("place", place).join(F.broadcast(offsets) if shards <= SLICES else offsets, ["shard", "slice"])
+    offsets = F.broadcast(offsets) if shards <= SLICES else offsets
+    placed = rows.withColumn("place", place).join(offsets, ["shard", "slice"])
     return placed.selectExpr("row.*", "shard", "before + place - 1 AS slot")
 
 
@@ -73,4 +74,5 @@ def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
 
     A column of the caller's that is named `shard` is replaced.
     """
-    docs.withColumn("shard", shard_of_document(shards)).hint("rebalance", "shard").write.parquet(folder, partitionBy="shard")
+    dealt = docs.withColumn("shard", shard_of_document(shards)).hint("rebalance", "shard")
+    dealt.write.parquet(folder, partitionBy="shard")

@@ -9,12 +9,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.llm.arrays import as_lists, offsets_of, ranges, reduce_each
+from assayflow.functions.segments import offsets_of
+from assayflow.llm.arrays import as_lists, ranges, reduce_each
 from assayflow.llm.components import component_labels
 from assayflow.llm.hamming_trie import SUBTRIE_LEAVES, spanning_links
 from assayflow.llm.joins import look_up, with_verdicts
+from assayflow.llm.scratch import stored
 from assayflow.llm.texts import Words, map_chunks, text_digest, texts_of
-from assayflow.runtime import stored
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4

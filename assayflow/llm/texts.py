@@ -12,7 +12,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayflow.llm.arrays import as_binaries, coded, from_binaries, offsets_of, run_offsets
+from assayflow.functions.segments import offsets_of, run_offsets
+from assayflow.llm.arrays import as_binaries, coded, from_binaries
 
 # Tasks work on this much text at a time, so their memory follows the longest text and not the partition.
 CHUNK_BYTES = 2**20

@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from assayflow.functions.segments import offsets_of
 from assayflow.llm import simple8b
-from assayflow.llm.arrays import as_binaries, coded, from_binaries, offsets_of, reduce_each
+from assayflow.llm.arrays import as_binaries, coded, from_binaries, reduce_each
 from assayflow.llm.texts import Words, chunk_slices, chunks, per_worker, texts_of
 from assayflow.sources import storage
 
@@ -69,7 +70,8 @@ class CachingEncoder:
         return as_binaries(data, 4 * offsets_of(list(map(len, ids)))).to_numpy(zero_copy_only=False).tolist()
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = from_binaries(pa.array([self._id_bytes([text.as_py()])[0] for text in texts], pa.large_binary()))
+        encoded = [self._id_bytes([text.as_py()])[0] for text in texts]
+        data, offsets = from_binaries(pa.array(encoded, pa.large_binary()))
         return data.view(np.uint32), offsets // 4
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

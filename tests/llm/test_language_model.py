@@ -74,7 +74,8 @@ def test_scores_match_brute_force(scored, model):
         base = sum(math.log10((count + 1) / total) for count in counts)
         score = sum(math.log10(model.probability(event, scored.mixture.weights)) for event in events(text))
         expected.append((doc_id, remainder(doc_id) == 1, len(counts), sum(map(bool, counts)), base, score))
-    found, expected = (sorted(rows, key=lambda row: (str(row[0]), row[2])) for rows in (scored.scores.collect(), expected))
+    both = scored.scores.collect(), expected
+    found, expected = (sorted(rows, key=lambda row: (str(row[0]), row[2])) for rows in both)
     assert [row[:4] for row in found] == [row[:4] for row in expected]
     np.testing.assert_allclose([row[4:] for row in found], [row[4:] for row in expected], rtol=1e-9)
     assert (scored.mixture.tokens, scored.mixture.vocabulary) == (model.contexts[()], model.vocabulary)
@@ -104,7 +105,8 @@ def test_probabilities_add_up_to_one(scored, model, context):
 
 
 def test_held_out_texts_are_far_likelier_than_under_unigrams(scored):
-    base, score = scored.scores.where("held_out AND doc_id BETWEEN 0 AND 299").groupBy().sum("base_score", "score").first()
+    unseen = scored.scores.where("held_out AND doc_id BETWEEN 0 AND 299")
+    base, score = unseen.groupBy().sum("base_score", "score").first()
     assert score > 0.75 * base
 
 

@@ -62,7 +62,7 @@ def test_resolution_matches_comparing_all_pairs(spans):
     def rank(match: Match) -> tuple:
         return match.end - match.start, match.rule.evidence.priority, -match.place
 
-    outer = [m for m in matches if not any(o.start <= m.start and m.end <= o.end and rank(o) > rank(m) for o in matches)]
+    outer = [m for m in matches if not any(o.start <= m.start < m.end <= o.end and rank(o) > rank(m) for o in matches)]
     kept = [m for m in outer if not any(o.start < m.end and m.start < o.end and rank(o)[1] > rank(m)[1] for o in outer)]
     assert resolve(matches) == sorted(kept, key=lambda match: match.start)
 
@@ -71,5 +71,6 @@ def test_odd_rows_and_many_notices_in_one_text(spark):
     rows = [(1, "MIT license; " * 5000), *odd_rows()]
     words = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     found = scan_licenses(table(spark, rows)).selectExpr("doc_id", "n_words", "size(base)", "size(detections)")
-    assert bag(found, "*") == Counter((i, len(words.findall(lowered(text))), *[5000 * (i == 1)] * 2) for i, text in rows)
+    expected = Counter((i, len(words.findall(lowered(text))), *[5000 * (i == 1)] * 2) for i, text in rows)
+    assert bag(found, "*") == expected
     assert scan_licenses(table(spark, [])).isEmpty()

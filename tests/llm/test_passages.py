@@ -6,8 +6,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from assayflow.functions.segments import offsets_of
 from assayflow.llm import passages
-from assayflow.llm.arrays import offsets_of
 from assayflow.llm.compact_windows import compact_windows, sliding_jaccard
 from assayflow.llm.passages import PassageSearch, cut_repeated_passages, repeated_passages
 from tests.llm.corpus import bag, edited, kept_rows, lowered, odd_rows, prose, table
@@ -35,7 +35,8 @@ ROWS = [
 @given(st.lists(st.lists(st.integers(0, 12), max_size=40), min_size=1, max_size=3), st.integers(1, 7))
 def test_windows_give_every_subsequence_its_minimum_once(sequences, length):
     values, offsets = np.array(sum(sequences, []), np.uint64), offsets_of(list(map(len, sequences)))
-    found = [(at, values[c]) for c, first, last in zip(*compact_windows(values, offsets, length)) for at in range(first, last + 1)]
+    windows = zip(*compact_windows(values, offsets, length))
+    found = [(at, values[centre]) for centre, first, last in windows for at in range(first, last + 1)]
     starts = [at for low, high in zip(offsets, offsets[1:]) for at in range(low, high - length + 1)]
     assert sorted(found) == [(at, values[at : at + length].min()) for at in starts]
 
@@ -79,7 +80,8 @@ def test_planted_passages_are_found_to_the_character_and_nothing_else(spark, any
 def test_a_verbatim_repeat_is_found_although_earlier_documents_have_all_its_phrases(spark):
     words = PASSAGE.split()
     phrases = [(at, " ".join(words[at : at + 5] * 12)) for at in range(46)]
-    found = repeated_passages(table(spark, [*phrases, (100, PASSAGE), (101, f"a {PASSAGE}")]), PassageSearch(agreeing=6))
+    docs = table(spark, [*phrases, (100, PASSAGE), (101, f"a {PASSAGE}")])
+    found = repeated_passages(docs, PassageSearch(agreeing=6))
     assert bag(found, "doc_id", "source_id", "start", "end") == {
         (100, 100, 0, len(PASSAGE)): 1,
         (101, 100, 2, len(PASSAGE) + 2): 1,
@@ -87,7 +89,8 @@ def test_a_verbatim_repeat_is_found_although_earlier_documents_have_all_its_phra
 
 
 def test_cutting_leaves_the_first_copy(spark):
-    rows = [(1, f"é {PASSAGE} {COMMON}"), (2, f"ü {COMMON} two words {PASSAGE} end"), (3, PASSAGE), (4, None), (None, PASSAGE)]
+    texts = f"é {PASSAGE} {COMMON}", f"ü {COMMON} two words {PASSAGE} end", PASSAGE, None
+    rows = [*enumerate(texts, 1), (None, PASSAGE)]
     docs = table(spark, rows)
     expected = Counter([rows[0], (2, "ü  two words  end"), (3, ""), *rows[3:]])
     assert kept_rows(cut_repeated_passages(docs), docs) == expected

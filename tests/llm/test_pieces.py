@@ -14,7 +14,8 @@ from assayflow.llm.pieces import MARKER, PieceModel, decode_documents, encode_do
 from assayflow.llm.queries import PIECE_MODEL, tokenizer_path
 from tests.llm.corpus import bag, odd_rows, prose, table
 
-TEXTS = st.lists(st.sampled_from([*" \nethrsaé漢😀▁", "ing", "tion", "<s>", "<0x41>"]) | st.characters(codec="utf-8")).map("".join)
+TRICKY = st.sampled_from([*" \nethrsaé漢😀▁", "ing", "tion", "<s>", "<0x41>"])
+TEXTS = st.lists(TRICKY | st.characters(codec="utf-8")).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,8 @@ def test_the_trie_finds_every_key_everywhere(keys, text):
     values, data = {key.encode(): at for at, key in enumerate(keys)}, text.encode() + b"\xff"
     matches = DoubleArrayTrie.of(values).matches(np.frombuffer(data, np.uint8), np.arange(len(data)))
     found = {(start, length, value) for starts, length, own in matches for start, value in zip(starts, own)}
-    assert found == {(at, len(key), values[key]) for key in values for at in range(len(data)) if data.startswith(key, at)}
+    places = ((at, key) for key in values for at in range(len(data)) if data.startswith(key, at))
+    assert found == {(at, len(key), values[key]) for at, key in places}
 
 
 @settings(deadline=None, max_examples=200)

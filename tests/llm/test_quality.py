@@ -63,7 +63,8 @@ def test_ablations_match_judging_again_with_one_rule_switched(ledger):
         for rule in RULES:
             bit = 1 << rule.bit
             changed = [words for bits, words in entries if bool(bits & policy.mask) != bool(bits & (policy.mask ^ bit))]
-            failing, kept = sum(bool(bits & bit) for bits, _ in entries), sum(not bits & policy.mask for bits, _ in entries)
+            failing = sum(bool(bits & bit) for bits, _ in entries)
+            kept = sum(not bits & policy.mask for bits, _ in entries)
             expected[policy.version, rule.name, bool(policy.mask & bit), failing, kept, len(changed), sum(changed)] = 1
     assert bag(quality.ablations(ledger), "*") == expected
 

@@ -46,7 +46,8 @@ def test_reports_match_their_sql(spark, mixed_dir, query, statement):
 
 
 def test_the_standard_policy_follows_the_quality_labels(spark, medium_dir):
-    judged = queries.quality_verdicts(spark, medium_dir).join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
+    judged = queries.quality_verdicts(spark, medium_dir).join(labels, "doc_id")
     assert judged.where("base_failed AND kept").isEmpty()
     assert judged.where("NOT base_failed").selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.99
 
@@ -67,7 +68,8 @@ def test_simhash_groups(spark, medium_dir, texts):
 def test_every_verbatim_leak_is_reported(spark, medium_dir, texts):
     items = pq.read_table(f"{medium_dir}/benchmark.parquet").to_pylist()
     leaks = {(doc_id, item["item_id"]) for doc_id, text in texts.items() for item in items if item["text"] in text}
-    assert leaks and bag(queries.benchmark_leaks(spark, medium_dir).where("similarity = 1"), "doc_id", "item_id").keys() == leaks
+    verbatim = queries.benchmark_leaks(spark, medium_dir).where("similarity = 1")
+    assert leaks and bag(verbatim, "doc_id", "item_id").keys() == leaks
 
 
 def test_language_model_scores(spark, medium_dir, texts):
@@ -77,7 +79,8 @@ def test_language_model_scores(spark, medium_dir, texts):
     total, rows = counts.total(), queries.language_model_scores(spark, medium_dir).orderBy("doc_id").collect()
     for row, (doc_id, own) in zip(rows, tokens.items(), strict=True):
         assert row[:5] == (doc_id, doc_id in held_out, len(own), sum(token in counts for token in own), total)
-        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own))
+        chances = [(counts[token] + 1) / (total + len(counts) + 1) for token in own]
+        assert row.base_score == pytest.approx(sum(map(math.log10, chances)))
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
@@ -90,9 +93,10 @@ def test_token_file_index(spark, medium_dir, texts):
 
 
 def test_shard_assignment(spark, medium_dir, texts):
-    found = bag(queries.shard_assignment(spark, medium_dir), "doc_id", "size", "text_crc32", "law", "shard", "grown_shard")
+    found = bag(queries.shard_assignment(spark, medium_dir).drop("slot"), "*")
     encoded = ((doc_id, text.encode()) for doc_id, text in texts.items())
-    assert found == Counter((i, len(data) + 1, zlib.crc32(data), "key", shard_of(i, 8), shard_of(i, 9)) for i, data in encoded)
+    expected = ((i, len(data) + 1, zlib.crc32(data), "key", shard_of(i, 8), shard_of(i, 9)) for i, data in encoded)
+    assert found == Counter(expected)
 
 
 def test_piece_ids_are_lossless(spark, medium_dir, texts):

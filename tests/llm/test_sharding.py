@@ -36,7 +36,7 @@ def test_every_row_gets_its_shard_and_a_slot_without_gaps(spark, monkeypatch, sl
     monkeypatch.setattr(sharding, "SLICES", slices)
     rows = [(doc_id, "the same") for doc_id in range(400)] + odd_rows()
     found = assign_shards(table(spark, rows), 8, slice=F.length("text")).collect()
-    expected = Counter((doc_id, text and len(text) or (None if text is None else 0), shard_of(doc_id, 8)) for doc_id, text in rows)
+    expected = Counter((doc_id, None if text is None else len(text), shard_of(doc_id, 8)) for doc_id, text in rows)
     assert Counter(row[:3] for row in found) == expected
     sizes = Counter(row.shard for row in found)
     assert sorted(row[2:] for row in found) == [(shard, slot) for shard in range(8) for slot in range(sizes[shard])]

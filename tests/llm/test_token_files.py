@@ -80,7 +80,7 @@ def test_files_hold_every_row_in_order_whatever_else_lies_beside_them(spark, tmp
 
     found = read_token_files(spark, str(folder)).orderBy("start").collect()
     tokenizer = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
-    expected = Counter((doc_id, *tokenizer.encode(text or "", add_special_tokens=False).ids, 1) for doc_id, text in rows)
+    expected = Counter((i, *tokenizer.encode(text or "", add_special_tokens=False).ids, 1) for i, text in rows)
     assert Counter((row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in found) == expected
     assert [row.doc_id for row in found] == [None, None, *sorted(doc_id for doc_id, _ in rows if doc_id is not None)]
     assert [row.start for row in found] == np.cumsum([0] + [row.n_tokens for row in found])[:-1].tolist()
