@@ -170,7 +170,8 @@ class BoostedPredictor(BatchPredictor, TreePredictor):
         bins, scores = binned(x, self.edges[trials[0].view]), {}
         for key, sharing in grouped(trials, _ensemble_key).items():
             margins = self.ensembles[key].margins(bins)[[trial.setting["trees"] - 1 for trial in sharing]]
-            scores |= zip((trial.id for trial in sharing), sigmoid(margins) if self.ensembles[key].logistic else margins)
+            predictions = sigmoid(margins) if self.ensembles[key].logistic else margins
+            scores |= zip((trial.id for trial in sharing), predictions)
         return [scores[trial.id] for trial in trials]
 
     def input_gains(self, trial: Trial) -> np.ndarray:
@@ -184,7 +185,7 @@ class BoostedPredictor(BatchPredictor, TreePredictor):
         others to 2k + 1. `n` counts training rows, and a row's margin is the sum of the values of its leaves.
         """
         rows = [row for trial in self.trials if trial.id == trial_id for row in self._nodes(trial, inputs)]
-        return table_of_rows(spark, rows, "tree int, node int, feature string, threshold double, n bigint, value double")
+        return table_of_rows(spark, rows, "tree int, node int, feature string, threshold double, n long, value double")
 
     def _nodes(self, trial: Trial, inputs: Sequence[str]) -> Iterator[tuple]:
         ensemble = self.ensembles[_ensemble_key(trial)]
@@ -241,7 +242,8 @@ class GradientBoosting(Learner):
         own = of_views(examples, trials)
         edges = bin_edges(own, trials, self.bins)
         fits_tasks = all(labels[trial.view].n * trial.width <= self.task_cells for trial in trials)
-        return BoostedPredictor(trials, edges, (_boost_in_tasks if fits_tasks else _boost_by_scans)(own, edges, ensembles))
+        boost = _boost_in_tasks if fits_tasks else _boost_by_scans
+        return BoostedPredictor(trials, edges, boost(own, edges, ensembles))
 
 
 def _boost_in_tasks(
@@ -269,8 +271,9 @@ def _boost_by_scans(
 
     def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for view, rows in split_by(batch, "view"):
-            arrays = binned(to_matrix(rows["x"]), edges[view]), to_vector(rows[LABEL]), np.repeat(starts[view], len(rows))
-            yield pa.record_batch([[view], *([array.tobytes()] for array in arrays)], ["view", "bins", "labels", "margins"])
+            bins, margins = binned(to_matrix(rows["x"]), edges[view]), np.repeat(starts[view], len(rows))
+            arrays = {"bins": bins, "labels": to_vector(rows[LABEL]), "margins": margins}
+            yield pa.record_batch({"view": [view]} | {name: [array.tobytes()] for name, array in arrays.items()})
 
     blocks = map_batches(examples, pack, _BLOCKS)
     while not all(ensemble.is_complete for ensemble in ensembles.values()):

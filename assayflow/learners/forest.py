@@ -164,7 +164,8 @@ class _CrownRows:
                         node, row, weight = np.cumsum(choice)[node[kept]] - 1, row[kept], weight[kept]
                 if len(order := np.argsort(node, kind="stable")):
                     runs = run_offsets(node[order])
-                    yield node[order[runs[:-1]]], replace(rows, row=row[order], weight=weight[order], sizes=np.diff(runs))
+                    rows = replace(rows, row=row[order], weight=weight[order], sizes=np.diff(runs))
+                    yield node[order[runs[:-1]]], rows
 
         return located
 
@@ -242,7 +243,7 @@ class ForestPredictor(TreePredictor):
         if not by_grove:
             return table_of_rows(spark, [], PREDICTIONS)
         # Trees are added up as whole numbers of this unit, so that the order of adding cannot matter.
-        largest = max(max(-grove.labels.least, grove.labels.greatest) * (grove.numbers[-1] + 1) for grove in groves.values())
+        largest = max(max(-own.labels.least, own.labels.greatest) * (own.numbers[-1] + 1) for own in groves.values())
         unit = 2.0 ** (math.frexp(largest)[1] - 62)
 
         def add_up(visitors: pa.Table, number: int, trees: Trees, ends: np.ndarray) -> pa.Table:
@@ -251,17 +252,20 @@ class ForestPredictor(TreePredictor):
                 units = np.rint(trees.values(*limits, is_subtree)[ends] / unit).astype(np.int64)
                 for trial in sharing:
                     size, of_all = trial.setting["trees"], np.ones(len(visitors), np.int32)
-                    own = {"trial": trial.id * of_all, "trees": size * of_all, "units": units[trees.numbers < size].sum(0)}
+                    summed = units[trees.numbers < size].sum(axis=0)
+                    own = {"trial": trial.id * of_all, "trees": size * of_all, "units": summed}
                     votes.append(pa.table({ROW_ID: visitors[ROW_ID], LABEL: visitors[LABEL]} | own))
             return pa.concat_tables(votes).combine_chunks()
 
         def send_on(visitors: pa.Table, number: int, trees: Trees, ends: np.ndarray) -> pa.Table:
             at_stub = np.nonzero(trees.feature[ends] == STUB)
-            return visitors.select([ROW_ID, LABEL, "x", "grove"]).take(at_stub[1]).append_column("stub", [ends[at_stub]])
+            travellers = visitors.select([ROW_ID, LABEL, "x", "grove"]).take(at_stub[1])
+            return travellers.append_column("stub", [ends[at_stub]])
 
         tops = [(groves[number].view, number, TOP, len(groves[number].numbers)) for number in by_grove]
         points = checkpointed(_points(of_views(examples, self.trials), self.edges))
-        visits = points.join(F.broadcast(table_of_rows(spark, tops, "view int, grove long, stub long, roots int")), "view")
+        hosts = table_of_rows(spark, tops, "view int, grove long, stub long, roots int")
+        visits = points.join(F.broadcast(hosts), "view")
         schema = f"{ROW_ID} bigint, {LABEL} double, trial int, trees int, units long"
         votes = self._meet(visits, add_up, schema)
         if any(groves[number].labels.n > self.task_rows for number in by_grove):
@@ -279,7 +283,7 @@ class ForestPredictor(TreePredictor):
                 yield pa.record_batch([*Trees.from_row(batch, row).gains(*limits)], ["tree", "feature", "gain"])
 
         own = self.parts.where(F.col("grove").isin(list(self._trials_by_grove([trial]))))
-        splits = map_batches(own, gains, "tree int, feature int, gain double").where(F.col("tree") < trial.setting["trees"])
+        splits = map_batches(own, gains, "tree int, feature int, gain double").where(f"tree < {trial.setting['trees']}")
         share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree")))
         shares = splits.groupBy("tree", "feature").agg(F.sum("gain").alias("gain")).withColumn("share", share)
         summed = dict(shares.groupBy("feature").sum("share").collect())
@@ -302,11 +306,12 @@ class ForestPredictor(TreePredictor):
 
         loads = checkpointed(visits.groupBy(*_PART).agg((F.sum("roots") / self.task_rows).alias("load")))
         parts, load = loads.agg(F.count("*"), F.sum("load")).first()
-        visitors = attach_summary(visits, loads, _PART).withColumn("task", F.expr(f"pmod(xxhash64({ROW_ID}), ceil(load))"))
-        hosts = attach_summary(self.parts, loads, _PART).withColumn("task", F.expr("explode(sequence(0L, ceil(load) - 1))"))
+        visitors, hosts = (attach_summary(side, loads, _PART) for side in (visits, self.parts))
+        visitors = visitors.withColumn("task", F.expr(f"pmod(xxhash64({ROW_ID}), ceil(load))"))
+        hosts, keys = hosts.withColumn("task", F.expr("explode(sequence(0L, ceil(load) - 1))")), [*_PART, "task"]
         # An explicit count keeps adaptive execution from merging partitions that are small but costly.
         partitions = max(min(parts, 2 * cores), math.ceil((load or 0) * min(self.task_rows / PAIRS_AT_ONCE, 1) / 4), 1)
-        left, right = (side.repartition(partitions, *_PART, "task").groupBy(*_PART, "task") for side in (visitors, hosts))
+        left, right = (side.repartition(partitions, *keys).groupBy(*keys) for side in (visitors, hosts))
         return left.cogroup(right).applyInArrow(meet, schema)
 
 

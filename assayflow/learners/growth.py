@@ -88,14 +88,16 @@ class NodeRows:
 
     def ranges(self, inputs: np.ndarray) -> np.ndarray:
         """The least and the greatest value."""
-        found = [[way.reduceat(values, self._starts) for way in (np.minimum, np.maximum)] for values in self._values(inputs)]
+        extremes = np.minimum, np.maximum
+        found = [[extreme.reduceat(values, self._starts) for extreme in extremes] for values in self._values(inputs)]
         return np.transpose(found, (1, 2, 0))
 
     def left_sums(self, inputs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """The weight and the sum of steps at or below the cut."""
         terms = self.weight, self.weight * self.steps[self.row]
         sides = (values <= cut.repeat(self.sizes) for values, cut in zip(self._values(inputs), cuts.T))
-        return np.transpose([[np.add.reduceat(term * left, self._starts) for term in terms] for left in sides], (1, 2, 0))
+        found = [[np.add.reduceat(term * left, self._starts) for term in terms] for left in sides]
+        return np.transpose(found, (1, 2, 0))
 
     def cells(self, inputs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each column of binned `inputs`, what `best_bin_cuts` needs, with the nodes as groups."""

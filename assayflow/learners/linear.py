@@ -125,7 +125,8 @@ class Logistic(Learner):
         if unknown := {trial.setting["penalty"] for trial in trials} - self.PENALTIES.keys():
             raise ValueError(f"penalty must be one of {tuple(self.PENALTIES)}: {unknown}")
         labels = view_labels(examples, trials)
-        shares, rows = {view: own.mean for view, own in labels.items()}, max((own.n for own in labels.values()), default=0)
+        shares = {view: own.mean for view, own in labels.items()}
+        rows = max((own.n for own in labels.values()), default=0)
         feasible, descents = [trial for trial in trials if 0 < shares.get(trial.view, 0) < 1], {}
         for trial_id, view, width, setting in feasible:
             l1, l2 = self.PENALTIES[setting["penalty"]]

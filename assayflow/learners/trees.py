@@ -105,7 +105,8 @@ class Trees:
         """For each child of a split in those trees: the tree, the feature and its part of the decrease in impurity."""
         is_made = (self.parent != np.arange(len(self.parent))) & ~self._stops(depth, min_split)[self.parent]
         parent = self.parent[is_made]
-        return self.tree[parent], self.feature[parent], self.weight[is_made] * (self.mean[is_made] - self.mean[parent]) ** 2
+        shift = self.mean[is_made] - self.mean[parent]
+        return self.tree[parent], self.feature[parent], self.weight[is_made] * shift**2
 
     def _stops(self, depth: int | None, min_split: int) -> np.ndarray:
         return (self.level >= (depth or math.inf)) | (self.rows < min_split)

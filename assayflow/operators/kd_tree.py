@@ -21,7 +21,7 @@ def length(offsets: np.ndarray, power: int) -> np.ndarray:
 class KdTree(NamedTuple):
     """Nodes as arrays. Values up to `cut` on `axis` go to child `left`, the rest to `left` + 1.
 
-    The leaves have no child (-1), and their boxes from `low` to `high` cover the whole space.
+    The leaves have no child (-1). A node's box from `low` to `high` is the smallest around its points.
     """
 
     axis: np.ndarray
@@ -33,10 +33,9 @@ class KdTree(NamedTuple):
     @classmethod
     def over(cls, points: np.ndarray, leaf_size: int) -> "KdTree":
         """Halve the points along their widest axis until a box has few of them, or only copies of one."""
-        everywhere = np.full(points.shape[1], np.inf)
-        boxes, splits = [(points, -everywhere, everywhere)], []
-        for at, (inside, low, high) in enumerate(boxes):
-            boxes[at] = (None, low, high)
+        boxes, splits = [points], []
+        for at, inside in enumerate(boxes):
+            boxes[at] = inside.min(axis=0), inside.max(axis=0)
             spread = (inside - inside[0]).var(axis=0) if len(inside) > leaf_size else np.zeros(1)
             if not spread.any():
                 splits.append((0, 0.0, -1))
@@ -44,17 +43,26 @@ class KdTree(NamedTuple):
             axis = spread.argmax()
             values = inside[:, axis]
             cut = min(np.median(values), values[values < values.max()].max())
-            on_axis = np.arange(len(low)) == axis
             splits.append((axis, cut, len(boxes)))
-            boxes.append((inside[values <= cut], low, np.where(on_axis, cut, high)))
-            boxes.append((inside[values > cut], np.where(on_axis, cut, low), high))
-        _, lows, highs = zip(*boxes)
-        return cls(*map(np.array, zip(*splits)), np.array(lows), np.array(highs))
+            boxes += [inside[values <= cut], inside[values > cut]]
+        return cls(*map(np.array, zip(*splits)), *map(np.array, zip(*boxes)))
 
-    @property
-    def leaves(self) -> int:
-        """How many boxes the space is cut into."""
-        return int((self.left < 0).sum())
+    def around(self, points: np.ndarray) -> "KdTree":
+        """The same cuts, with the boxes grown to hold more points."""
+        low, high, leaves = self.low.copy(), self.high.copy(), self.leaf_of(points)
+        np.minimum.at(low, leaves, points)
+        np.maximum.at(high, leaves, points)
+        levels, nodes = [], np.zeros(1, np.int64)
+        while len(nodes := nodes[self.left[nodes] >= 0]):
+            levels.append(nodes)
+            nodes = np.concatenate([self.left[nodes], self.left[nodes] + 1])
+        for nodes, left in ((nodes, self.left[nodes]) for nodes in reversed(levels)):
+            low[nodes], high[nodes] = np.minimum(low[left], low[left + 1]), np.maximum(high[left], high[left + 1])
+        return self._replace(low=low, high=high)
+
+    def merge(self, other: "KdTree") -> "KdTree":
+        """The boxes around the points of two trees with the same cuts."""
+        return self._replace(low=np.minimum(self.low, other.low), high=np.maximum(self.high, other.high))
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf whose box holds each point."""

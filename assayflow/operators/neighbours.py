@@ -1,14 +1,15 @@
 """A k-nearest-neighbour join that never compares all pairs.
 
 1. Copies of a point are cut to the k with the smallest ids, since no others can be neighbours.
-2. A k-d tree over a sample of bounded size divides the space into cells.
-3. Each query meets the points of its own cell, and learns a radius that holds k of them.
-4. It then visits only the cells within that radius, and the best k of all visits are kept.
+2. A k-d tree over a sample of bounded size divides the space into cells, whose boxes are measured on all points.
+3. Each query meets the points of its own cell, and learns the radius of the k nearest there.
+4. It then visits only the cells whose boxes lie within that radius, and the best k of all visits are kept.
 
 Cells that hold very many points or attract very many queries are served by several tasks. The column
 `space` keeps unrelated searches apart, so that all folds of a cross-validation share one set of shuffles.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 
@@ -20,10 +21,12 @@ from pyspark.sql.types import StructType
 
 from assayflow.functions.columns import ROW_ID
 from assayflow.functions.matrices import split_by, to_matrix, to_vector
-from assayflow.operators.batches import map_batches
+from assayflow.operators.batches import aggregate_batches, map_batches, merge_by_key
 from assayflow.operators.kd_tree import KdTree, length
 from assayflow.runtime import checkpointed
 
+logger = logging.getLogger(__name__)
+
 POWERS = {"manhattan": 1, "euclidean": 2}
 
 SMALLEST_CELL = 1024
@@ -36,8 +39,6 @@ POINTS_PER_TASK, QUERIES_PER_TASK = 2**19, 50_000
 # What an approximate search may shrink its radius to, and how many queries it tries that on.
 REACHES = (0.2, 0.3, 0.4, 0.5, 0.65, 0.8, 1.0)
 PROBE_QUERIES = 400
-# With no more cells than this, searching them all is quicker than finding out how many may be skipped.
-FEW_CELLS = 16
 
 _CELL = ["space", "cell"]
 
@@ -65,7 +66,8 @@ class NeighbourIndex:
         # One draw decides both sample and shard, so every space has a sample and every cell a shard 0.
         is_first = F.col(ROW_ID).isin(sorted({space.first_id for space in spaces}))
         draw = F.when(is_first, 0.0).otherwise(F.pmod(F.xxhash64(ROW_ID), F.lit(2**52)) / 2**52)
-        self._trees = _cell_trees(needed.where(draw < SAMPLES_PER_CELL / cell_points))
+        self._trees = _cell_trees(needed, needed.where(draw < SAMPLES_PER_CELL / cell_points))
+        self._task_share = min(cell_points / task_points, 1)
         self._shards = math.ceil(cell_points / task_points)
         self._points = _in_home_cells(needed, self._trees).withColumn("shard", (draw * self._shards).cast("int"))
 
@@ -84,7 +86,7 @@ class NeighbourIndex:
         Distances are true, and about `recall` of the rows are among their query's true k nearest. How
         much may be skipped depends on the data, so it is measured on a few queries first.
         """
-        if recall >= 1 or all(tree.leaves <= FEW_CELLS for tree in self._trees.values()):
+        if recall >= 1:
             return self.nearest(queries, metrics)
         probe = queries.orderBy(F.xxhash64("space", "query_id"), "query_id").limit(PROBE_QUERIES)
         one_search = Window.partitionBy("space", "query_id", "metric")
@@ -110,18 +112,21 @@ class NeighbourIndex:
         k, trees = self.k, self._trees
         ways = [F.struct(F.lit(metric), F.lit(POWERS[metric]), F.lit(reach)) for metric in metrics for reach in reaches]
         queries = queries.select("*", F.inline(F.array(*ways)).alias("metric", "power", "reach"))
-        bounded_schema = StructType(list(queries.schema)).add("radius", "double")
+        bounded_schema = StructType(list(queries.schema)).add("home", "integer").add("radius", "double")
         pair_fields = [*queries.drop("x").schema, *self._points.drop("x", "shard", *_CELL).schema]
         pair_schema = StructType(pair_fields).add("distance", "double")
 
         def bound(visitors: pa.Table, cell: _Cell, power: int) -> pa.Table:
-            radius = cell.radius_holding(k, to_matrix(visitors["x"]), to_vector(visitors["reach"]), power)
-            return visitors.drop_columns("cell").append_column("radius", [radius])
+            radius = cell.radius_holding(k, to_matrix(visitors["x"]), power)
+            settled = visitors.drop_columns("cell").append_column("home", visitors["cell"])
+            return settled.append_column("radius", [radius])
 
         def best_in_cell(visitors: pa.Table, cell: _Cell, power: int) -> pa.Table:
-            radius, reach = to_vector(visitors["radius"]), to_vector(visitors["reach"])
+            # The home cell is searched in full, which makes sure of k points.
+            at_home = to_vector(visitors["home"]) == to_vector(visitors["cell"])
+            radius, reach = to_vector(visitors["radius"]), np.where(at_home, 1, to_vector(visitors["reach"]))
             query, point, distance = cell.best_within(k, to_matrix(visitors["x"]), radius, reach, power)
-            pairs = visitors.drop_columns(["x", "cell", "radius"]).take(query)
+            pairs = visitors.drop_columns(["x", "cell", "home", "radius"]).take(query)
             found = cell.rows.drop_columns(["x", *_CELL]).take(point)
             names = [*pairs.column_names, *found.column_names, "distance"]
             return pa.table([*pairs.columns, *found.columns, distance], names=names)
@@ -136,8 +141,8 @@ class NeighbourIndex:
         """Apply `work(visitors, cell, power)` in the first `shards` of each cell, dividing crowds of visitors."""
         spark, visits = visits.sparkSession, checkpointed(visits)
         # At most one row per cell, so no larger than the trees that every task holds anyway.
-        loads = visits.groupBy(*_CELL).agg(F.ceil(F.count("*") / self.task_queries).alias("tasks")).toArrow()
-        tasks = F.broadcast(spark.createDataFrame(loads))
+        loads = visits.groupBy(*_CELL).agg((F.count("*") / self.task_queries).alias("tasks")).toArrow()
+        tasks = F.broadcast(spark.createDataFrame(loads).withColumn("tasks", F.ceil("tasks")))
         visitors = visits.join(tasks, _CELL).selectExpr(
             "*", "pmod(xxhash64(query_id), tasks) AS task", f"explode(sequence(0, {shards - 1})) AS shard"
         )
@@ -151,8 +156,11 @@ class NeighbourIndex:
             return pa.concat_tables(work(own, cell, power) for power, own in split_by(left, "power"))
 
         # An explicit count keeps adaptive execution from merging partitions that are small but costly.
-        meetings = shards * int(to_vector(loads["tasks"]).sum())
-        partitions, keys = 2 * min(meetings or 1, spark.sparkContext.defaultParallelism), [*_CELL, "task", "shard"]
+        load, keys = to_vector(loads["tasks"]), [*_CELL, "task", "shard"]
+        meetings = shards * int(np.ceil(load).sum())
+        full_tasks = math.ceil(max(shards * load.sum(), meetings * self._task_share))
+        partitions = max(2 * min(meetings or 1, spark.sparkContext.defaultParallelism), full_tasks)
+        logger.debug("%d visits in %d partitions", round(load.sum() * self.task_queries), partitions)
         left, right = (side.drop("tasks").repartition(partitions, *keys) for side in (visitors, residents))
         return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(meet, schema)
 
@@ -162,10 +170,15 @@ def _cell_size(sizes: Sequence[int]) -> int:
     return int(max(SMALLEST_CELL, 16 * math.sqrt(max(sizes, default=0)), sum(sizes) / MOST_CELLS))
 
 
-def _cell_trees(sample: DataFrame) -> dict[int, KdTree]:
-    """A tree per space whose leaves are the cells."""
+def _cell_trees(points: DataFrame, sample: DataFrame) -> dict[int, KdTree]:
+    """A tree per space whose leaves are the cells: cut by the sample, with boxes around all the points."""
     by_space = split_by(sample.select("space", ROW_ID, "x").toArrow().sort_by(ROW_ID), "space")
-    return {space: KdTree.over(to_matrix(rows["x"]), SAMPLES_PER_CELL) for space, rows in by_space}
+    trees = {space: KdTree.over(to_matrix(rows["x"]), SAMPLES_PER_CELL) for space, rows in by_space}
+
+    def measure(batch: pa.RecordBatch) -> dict[int, KdTree]:
+        return {space: trees[space].around(to_matrix(rows["x"])) for space, rows in split_by(batch, "space")}
+
+    return aggregate_batches(points.select("space", "x"), measure, merge_by_key(KdTree.merge)) or {}
 
 
 def _routed(df: DataFrame, trees: dict[int, KdTree], route: Callable) -> DataFrame:
@@ -187,9 +200,11 @@ def _in_home_cells(df: DataFrame, trees: dict[int, KdTree]) -> DataFrame:
 def _in_nearby_cells(queries: DataFrame, trees: dict[int, KdTree]) -> DataFrame:
     def nearby(tree: KdTree, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         x, radius = to_matrix(rows["x"]), to_vector(rows["radius"]) * to_vector(rows["reach"])
+        yield np.arange(len(x)), (home := to_vector(rows["home"]))
         for power, own in _positions_by_value(to_vector(rows["power"])).items():
             for cell, chosen in tree.leaves_within(x[own], radius[own], power):
-                yield own[chosen], np.full(len(chosen), cell)
+                away = own[chosen][home[own[chosen]] != cell]
+                yield away, np.full(len(away), cell)
 
     return _routed(queries, trees, nearby)
 
@@ -203,24 +218,24 @@ class _Cell:
         self.tree = KdTree.over(self.points, LEAF_POINTS)
         self.members = _positions_by_value(self.tree.leaf_of(self.points))
 
-    def radius_holding(self, k: int, queries: np.ndarray, reach: np.ndarray, power: int) -> np.ndarray:
-        """A radius in which a search of that reach finds k points; infinite where the cell has fewer."""
+    def radius_holding(self, k: int, queries: np.ndarray, power: int) -> np.ndarray:
+        """The distance of each query's k-th nearest point; infinite if the cell has fewer."""
         radius = np.full(len(queries), np.inf)
+        if len(self.points) < k:
+            return radius
         for leaf, rows in _positions_by_value(self.tree.leaf_of(queries)).items():
             near = self.points[self.members[leaf]] if len(self.members[leaf]) >= k else self.points[:k]
-            if len(near) >= k:
-                closest = _lower_bounds(queries[rows], near, power).argpartition(k - 1, axis=1)[:, :k]
-                radius[rows] = np.max([length(queries[rows] - near[each], power) for each in closest.T], axis=0)
-            if len(self.members[leaf]) < k:
-                # Points outside the query's own leaf are only sure to be found within the search's reach.
-                radius[rows] *= (1 + 1e-12) / reach[rows]
-        return radius
+            closest = _lower_bounds(queries[rows], near, power).argpartition(k - 1, axis=1)[:, :k]
+            radius[rows] = np.max([length(queries[rows] - near[each], power) for each in closest.T], axis=0)
+        return self.best_within(k, queries, radius, np.ones(len(queries)), power)[2][k - 1 :: k]
 
     def best_within(
         self, k: int, queries: np.ndarray, radius: np.ndarray, reach: np.ndarray, power: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The k nearest points within each query's radius, as (query, point, distance) vectors."""
-        nobody = len(self.points)
+        # Equal queries, such as those of a control compound, are searched once.
+        distinct, copy_of = np.unique(np.column_stack([queries, radius, reach]), axis=0, return_inverse=True)
+        queries, radius, reach, nobody = distinct[:, :-2], distinct[:, -2], distinct[:, -1], len(self.points)
         best, distances = np.full((len(queries), k), nobody), np.repeat(radius[:, None], k, axis=1)
         search_radius = radius * reach
         for leaf, rows in self.tree.leaves_within(queries, search_radius, power):
@@ -235,6 +250,7 @@ class _Cell:
             kept = order[np.searchsorted(query[order], improved)[:, None] + np.arange(k)]
             best[improved], distances[improved] = point[kept], distance[kept]
             search_radius[improved] = np.minimum(search_radius[improved], distances[improved, -1])
+        best, distances = best[copy_of], distances[copy_of]
         found = best < nobody
         return np.nonzero(found)[0], best[found], distances[found]
 

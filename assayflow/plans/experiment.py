@@ -29,7 +29,7 @@ from assayflow.stages.preparation import PreparationModel
 
 BY_MODEL = ["model"]
 
-_BEST_SETTING = "n_train bigint, n_test bigint, n_test_positive bigint, n_settings int, best_params string, cv_score double"
+_BEST_SETTING = "n_train long, n_test long, n_test_positive long, n_settings int, best_params string, cv_score double"
 _VALUES = "actual double, predicted double"
 _CLASSES = "actual_class int, predicted_class int, probability double"
 

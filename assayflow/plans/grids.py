@@ -39,7 +39,8 @@ class ModelSpec:
         """The stages with a setting's values for their parameters."""
 
         def configured(name: str, stage: Estimator | Transformer) -> Estimator | Transformer:
-            return stage.copy({param: setting[key] for param in stage.params if (key := f"{name}.{param.name}") in setting})
+            keys = {param: f"{name}.{param.name}" for param in stage.params}
+            return stage.copy({param: setting[key] for param, key in keys.items() if key in setting})
 
         return Pipeline(stages=[configured(*named) for named in self.stages.items()])
 

@@ -91,7 +91,8 @@ class TunedModel:
             f"0 AS {FOLD}",
             f"{numeric.packed(self.features)} AS {FEATURES}",
         )
-        predictions = self.predictor.predict(_examples(rows.distinct(), [_View(self.trial.view, None, self.projection)]))
+        view = _View(self.trial.view, None, self.projection)
+        predictions = self.predictor.predict(_examples(rows.distinct(), [view]))
         return predictions.select(F.col(ROW_ID).alias(key), *([LABEL] if label else []), "prediction")
 
 
@@ -299,10 +300,10 @@ class CrossValidation:
     def _after_stages(
         self, spec: ModelSpec, setting: Setting, fold: int | None
     ) -> Iterator[tuple[PipelineModel | None, "CrossValidation"]]:
-        """The stages as learned without one fold, and that fold alone as they leave it. If they fail, it has no view."""
-        training, prepared, stages, views = _training_set(fold), replace(self, profiles={fold: self.profiles[fold]}), None, {}
+        """The stages as learned without one fold, and that fold alone as they leave it: viewless if they fail."""
+        prepared, stages, views = replace(self, profiles={fold: self.profiles[fold]}), None, {}
         try:
-            stages = spec.pipeline(setting).fit(self._named_rows(training))
+            stages = spec.pipeline(setting).fit(self._named_rows(_training_set(fold)))
         except Exception as error:
             if not is_failed_fit(error):
                 raise

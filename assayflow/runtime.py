@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 from assayflow.sources.storage import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Small row groups, measured after every row, keep readers and writers lean even if a row has megabytes.
 SCRATCH_TABLE_OPTIONS = {
@@ -87,21 +86,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as a table in the shared folder and read it back. The table goes when the application ends.
 
-    This suits large results: it is compressed, readers skip the columns they do not need, and the shuffle files
-    behind it are released at once unless the caller has chosen otherwise.
+    This suits large results: it is compressed, and readers skip the columns they do not need.
     """
     spark = df.sparkSession
     folder = ScratchFolder(spark, f"{shared_folder(spark)}/assayflow", name)
     _SHORT_LIVED.get([]).append(folder)
     path = f"{folder.path}/table"
-    is_unset = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
-    try:
-        if is_unset:
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-        df.write.options(**SCRATCH_TABLE_OPTIONS).parquet(path)
-    finally:
-        if is_unset:
-            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+    df.write.options(**SCRATCH_TABLE_OPTIONS).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

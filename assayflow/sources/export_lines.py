@@ -87,7 +87,8 @@ def data_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
 def read_lines(spark: SparkSession, path: str, **options: bool) -> DataFrame:
     """The `line_text` of all lines that are not blank, with their `file` and a `place` that rises within it."""
     place = "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS serial) AS place"
-    lines = spark.read.options(**options).text(path).selectExpr("_metadata.file_path AS file", place, "value AS line_text")
+    lines = spark.read.options(**options).text(path)
+    lines = lines.selectExpr("_metadata.file_path AS file", place, "value AS line_text")
     return lines.where(f"{trimmed('line_text')} != ''")
 
 

@@ -44,7 +44,7 @@ def with_plain_names(table: DataFrame) -> DataFrame:
 
 
 def read_candidates(spark: SparkSession, path: str) -> DataFrame:
-    """Unmeasured compounds from Parquet, with plain column names. A candidate can have been delivered more than once."""
+    """Unmeasured compounds from Parquet, with plain column names. A candidate can have been delivered repeatedly."""
     return checked(with_plain_names(spark.read.parquet(path)), required=(CANDIDATE_ID,))
 
 

@@ -61,6 +61,18 @@ def test_every_row_is_mapped_into_its_own_cluster(spark):
         assert np.mean(cluster[brute.distances(layout, layout).argsort(axis=1)[:, 1]] == cluster) > 0.97
 
 
+def test_a_large_map_keeps_nearly_as_many_neighbours_as_exact_tsne(spark, data_root):
+    frame = pd.read_parquet(data_root / "sf0.1" / "compounds.parquet", columns=brute.CORE).pipe(brute.finite).dropna()
+    points = brute.scaler(frame)(frame).drop_duplicates()[:3000]
+    mapped = add_tsne_maps(table_of(spark, **points), brute.CORE).toPandas().sort_values("row_id")
+    nearest = brute.nearest_others(points.to_numpy(), 10)
+
+    def share_kept(layout: np.ndarray) -> float:
+        return (brute.nearest_others(layout, 10)[:, :, None] == nearest[:, None]).any(axis=2).mean()
+
+    assert share_kept(mapped[["x_2d", "y_2d"]].to_numpy()) > share_kept(brute.tsne(points.to_numpy())) - 0.03
+
+
 @pytest.mark.parametrize("values", [[3] * 5, [0.0, -0.0, 2], [1, 1, 2, 4, 4, 4, 9]])
 def test_copies_share_a_finite_place_however_few_the_points(spark, values):
     mapped = add_tsne_maps(table_of(spark, x=values), ["x"], iterations=80).toPandas()

@@ -2,6 +2,7 @@
 
 import itertools
 import json
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -237,6 +238,17 @@ def test_classification_experiment(spark, data_dir, frame):
     (params,) = {row.best_params for row in result.collect()}
     best = json.loads(params)
     training, test = brute.split(brute.task_table(frame, "ic50_median"))
+    own_folds = prepared_folds(training, brute.anova_score, best["kept_features"], stratified=True)
+    reports = Path(result.inputFiles()[0].removeprefix("file:")).parents[3]
+    scores = pd.read_parquet(reports / "fold_scores").groupby(["setting", "params"]).score.mean().round(9)
+    assert len(scores) == 224 and scores.idxmax()[1] == params
+    hits = []
+    for x, y, held, truth, variances in own_folds:
+        width = brute.enough_components(variances) if best["components"] < 1 else best["components"]
+        chance = brute.probability(held[:, :width], brute.logistic(x[:, :width], y, best["c"], best["penalty"]))
+        hits.append(np.mean((chance > 0.5) == truth))
+    assert scores.max() == pytest.approx(np.mean(hits), abs=1e-6)
+
     project, variances = brute.preparation(training, brute.anova_score, best["kept_features"])
     width = brute.enough_components(variances) if best["components"] < 1 else best["components"]
     weights = brute.logistic(project(training)[:, :width], training.label.to_numpy(), best["c"], best["penalty"])

@@ -53,7 +53,8 @@ class Starved(Ridge):
 
 def test_a_sweep_redoes_what_a_worker_failed_at_and_what_new_data_outdates(spark, small_dir, tmp_path):
     source, learner = write_few_columns(small_dir, tmp_path / "assays.parquet"), Starved()
-    sweep = ["regression", source, str(tmp_path / "out"), [Task("t", "cc50", lambda df: df, [ModelSpec("m", learner, {"alpha": (1,)})])]]
+    task = Task("t", "cc50", lambda df: df, [ModelSpec("m", learner, {"alpha": (1,)})])
+    sweep = ["regression", source, str(tmp_path / "out"), [task]]
     with pytest.raises(PythonException, match="MemoryError"):
         run_sweep(spark, *sweep)
     learner.is_starved = False
@@ -92,7 +93,8 @@ def test_rerunning_one_model_on_other_data_leaves_the_other_models_row(spark, sm
     for rows, models in ((None, specs), (120, specs[1:])):
         source = write_few_columns(small_dir, tmp_path / f"{rows}.parquet", rows)
         run_task(spark, source, str(tmp_path / "out"), Task("t", "si", lambda df: df, models, threshold=8.0))
-        summaries.append(spark.read.parquet(str(tmp_path / "out" / "classification_summary")).orderBy("model").collect())
+        summary = spark.read.parquet(str(tmp_path / "out" / "classification_summary"))
+        summaries.append(summary.orderBy("model").collect())
     assert summaries[0][0] == pytest.approx(summaries[1][0]) and summaries[1][1].n_test < summaries[0][1].n_test
 
 
@@ -105,7 +107,7 @@ def test_an_unconverged_fit_scores_null(spark, monkeypatch):
 
 def test_repeated_row_ids_are_refused(spark):
     with pytest.raises(InputError, match="must be unique"):
-        searched(planted_table(spark).union(planted_table(spark).limit(3)), ModelSpec("ridge", Ridge(), {"alpha": (1,)}))
+        searched(planted_table(spark).union(planted_table(spark).limit(3)), ModelSpec("m", Ridge(), {"alpha": (1,)}))
 
 
 def test_a_stage_learns_nothing_from_the_rows_that_its_fit_holds_out(spark):
@@ -121,7 +123,8 @@ def test_stages_may_add_features_and_are_tuned_and_saved_with_the_model(spark, t
     table = planted_table(spark).selectExpr("row_id", "a", "b", "c", "a * b AS label")
     statements = [f"SELECT *, {made} AS made FROM __THIS__" for made in ("a * c", "a * b")]
     stages = {"derive": SQLTransformer(), "scale": RobustScaler()}
-    result, tested = searched(table, ModelSpec("ridge", Ridge(), {"derive.statement": statements, "alpha": (1e-6,)}, stages))
+    grid = {"derive.statement": statements, "alpha": (1e-6,)}
+    result, tested = searched(table, ModelSpec("ridge", Ridge(), grid, stages))
     assert result.best == 1 and result.mean_scores[0] < 0.5 and result.best_score == pytest.approx(1)
 
     save_model(spark, result.model, str(tmp_path))
@@ -141,7 +144,8 @@ def test_every_model_type_predicts_alike_from_its_saved_copy(spark, tmp_path):
         ModelSpec("mllib", MllibLearner(DecisionTreeRegressor()), {"maxDepth": (2,)}),
     ]
     table = planted_table(spark)
-    with cross_validation(PackedTable.of(table, list("abc"), keep=["row_id"]), specs, False, by_correlation, 2) as folds:
+    packed = PackedTable.of(table, ["a", "b", "c"], keep=["row_id"])
+    with cross_validation(packed, specs, classification=False, scorer=by_correlation, folds=2) as folds:
         for spec in specs:
             tested = folds.test_predictions(result := folds.search(spec)).drop("label").toArrow()
             save_model(spark, result.model, str(tmp_path / spec.name))
@@ -179,7 +183,8 @@ def test_the_command_line_screens_with_each_tasks_winner(spark, small_dir, tmp_p
     unmeasured = pd.read_parquet(f"{small_dir}/screening_compounds.parquet").drop(columns="submitted_at")
     unmeasured.rename(columns={"molwt": "MolWt", "tpsa": "TPSA"}).to_parquet(tmp_path / "candidates.parquet")
     paths = ["--input", f"{small_dir}/compounds.parquet", "--candidates", str(tmp_path / "candidates.parquet")]
-    cli.main(["screen-best", "ic50", "si_gt8", *paths, "--output", str(tmp_path), "--models", "ridge", "lasso", "logistic"])
+    models = ["--models", "ridge", "lasso", "logistic"]
+    cli.main(["screen-best", "ic50", "si_gt8", *paths, "--output", str(tmp_path), *models])
 
     found, searches = (spark.read.parquet(str(tmp_path / name)).toPandas() for name in ("predictions", "best_setting"))
     winners = searches.loc[searches.groupby("task").cv_score.idxmax()].set_index("task")

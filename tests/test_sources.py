@@ -70,8 +70,19 @@ def test_candidates_may_keep_the_names_of_an_export(spark, tmp_path):
 def test_exports_are_loaded_each_by_its_own_header(spark, tmp_path):
     names, rest = ['"IC50, mM"', '"CC50, mM"', "SI", *schema.DESCRIPTORS], ["7"] * len(schema.DESCRIPTORS)
     files = {
-        "a b+.csv": [["\ufeff", *names], ["0", "1", ' "2e1" ', "NA", *rest], [], ["1", "3"], ["2", "1", "2", "3", *rest, ""]],
-        "turned.csv": [[" "], [*reversed(names), "Comment"], [*rest, "3", "2", "1", '"x, y"'], [*rest, "1e999", "2", "1"]],
+        "a b+.csv": [
+            ["\ufeff", *names],
+            ["0", "1", ' "2e1" ', "NA", *rest],
+            [],
+            ["1", "3"],
+            ["2", "1", "2", "3", *rest, ""],
+        ],
+        "turned.csv": [
+            [" "],
+            [*reversed(names), "Comment"],
+            [*rest, "3", "2", "1", '"x, y"'],
+            [*rest, "1e999", "2", "1"],
+        ],
         "repeated.csv": [[*names, "si"], ["1", "2", "3", *rest, "3", "4"]],
         "short.csv": [names[:-1], ["1"]],
     }
