@@ -284,7 +284,8 @@ def tsne(points: np.ndarray, perplexity: int = 30) -> np.ndarray:
     for step in range(1000):
         offsets = layout[:, None] - layout[near]
         pulls = offsets * (weights / 2 / (1 + offsets[..., 0] ** 2 + offsets[..., 1] ** 2))[..., None]
-        pull = pulls.sum(axis=1) - np.transpose([np.bincount(near.ravel(), own.T.ravel(), len(near)) for own in pulls.T])
+        returned = [np.bincount(near.ravel(), own.T.ravel(), len(near)) for own in pulls.T]
+        pull = pulls.sum(axis=1) - np.transpose(returned)
         mass, pushes = -len(layout), []
         for some in np.array_split(layout, len(layout) // 40):
             closeness = 1 / (1 + _squared_distances(some, layout))
