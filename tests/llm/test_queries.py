@@ -100,7 +100,7 @@ def test_shard_assignment(spark, medium_dir, texts):
 
 
 def test_piece_ids_are_lossless(spark, medium_dir, texts):
-    assert bag(queries.piece_ids(spark, medium_dir), "doc_id", "is_lossless") == Counter((doc_id, True) for doc_id in texts)
+    assert bag(queries.piece_ids(spark, medium_dir), "doc_id", "is_lossless") == Counter((i, True) for i in texts)
 
 
 def test_shared_passages_cover_every_verbatim_repeat(spark, medium_dir, texts):
