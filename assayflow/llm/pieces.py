@@ -19,7 +19,6 @@ MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_SURFACE = " \N{DOUBLE QUESTION MARK} "
 # How much less than the least likely piece a character without a piece scores.
 UNKNOWN_PENALTY = 10.0
-ENCODED_BYTES = 2 * 2**20
 # UTF-8 never has this byte, so no piece reaches across it.
 _WALL = 0xFF
 
@@ -154,7 +153,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
         return {"doc_id": chunk["doc_id"], "ids": ids, "n_tokens": n_tokens, "is_lossless": is_lossless}
 
     schema = "doc_id long, ids array<int>, n_tokens long, is_lossless boolean"
-    return map_chunks(texts_of(docs), encode, schema, ENCODED_BYTES)
+    return map_chunks(texts_of(docs), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:

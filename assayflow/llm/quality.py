@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from assayflow.functions.segments import offsets_of
 from assayflow.llm.arrays import coded, from_binaries, owners, ranges, reduce_each
-from assayflow.llm.texts import Words, chunk_slices, document_id, whole_text
+from assayflow.llm.texts import Words, chunk_slices, document_id, limit_batches, whole_text
 
 MEASUREMENTS = (
     "n_words",
@@ -174,6 +174,7 @@ def _ledger(docs: DataFrame, carried: Column, name: str, rules: Sequence[Rule])
     if len(set(bits)) < len(bits) or not all(0 <= bit < 63 for bit in bits):
         raise ValueError("every rule needs a bit of its own, from 0 to 62")
     failures = " | ".join(["0L", *(f"if({rule.fails}, {1 << rule.bit}L, 0L)" for rule in rules)])
+    limit_batches(docs.sparkSession)
     measured = docs.select(carried.alias(name), _measured().alias("measured")).select(name, "measured.*")
     return measured.withColumn("failures", F.expr(failures))
 

@@ -16,7 +16,8 @@ from assayflow.functions.segments import offsets_of, run_offsets
 from assayflow.llm.arrays import as_binaries, coded, from_binaries
 
 # Tasks work on this much text at a time, so their memory follows the longest text and not the partition.
-CHUNK_BYTES = 2**20
+CHUNK_BYTES = 2**19
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**23
 SPACE = 0x20
 
 
@@ -35,8 +36,18 @@ def text_digest() -> Column:
     return F.xxhash64(whole_text())
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, have Spark hand texts to Python in small batches from now on.
+
+    By default a batch may hold 64 MB, and every task keeps several copies of it outside the Java heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def texts_of(docs: DataFrame, **more: Column) -> DataFrame:
     """Only `doc_id`, `text` and the given columns, so that no name of the caller's can clash with ours."""
+    limit_batches(docs.sparkSession)
     columns = {"doc_id": document_id(), "text": whole_text()} | more
     return docs.select(*(column.alias(name) for name, column in columns.items()))
 
