@@ -262,36 +262,6 @@ def distances(left: np.ndarray, right: np.ndarray, power: int = 2) -> np.ndarray
     return np.array([np.linalg.norm(right - row, ord=power, axis=1) for row in left])
 
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.maximum((left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T, 0)
-
-
 def nearest_others(points: np.ndarray, count: int) -> np.ndarray:
-    return (_squared_distances(points, points) + np.diag(np.full(len(points), np.inf))).argsort(axis=1)[:, :count]
-
-
-def tsne(points: np.ndarray, perplexity: int = 30) -> np.ndarray:
-    """A 2-D map after 1,000 steps in which all pairs repel each other."""
-    near = nearest_others(points, 3 * perplexity)
-    squared, log_sharpness = np.take_along_axis(_squared_distances(points, points), near, 1), np.zeros((len(points), 1))
-    for step in 16 * 0.5 ** np.arange(30):
-        weights = np.exp(-np.exp(log_sharpness) * (squared - squared[:, :1])) + 1e-300
-        weights /= weights.sum(axis=1, keepdims=True)
-        log_sharpness += step * np.sign(-(weights * np.log(weights)).sum(axis=1, keepdims=True) - np.log(perplexity))
-
-    start = components(points)[0](points)[:, :2]
-    layout, velocity, gain = (1e-4 * start / start[:, 0].std()).astype(np.float32), 0, 1
-    for step in range(1000):
-        offsets = layout[:, None] - layout[near]
-        pulls = offsets * (weights / 2 / (1 + offsets[..., 0] ** 2 + offsets[..., 1] ** 2))[..., None]
-        returned = [np.bincount(near.ravel(), own.T.ravel(), len(near)) for own in pulls.T]
-        pull = pulls.sum(axis=1) - np.transpose(returned)
-        mass, pushes = -len(layout), []
-        for some in np.array_split(layout, len(layout) // 40):
-            closeness = 1 / (1 + _squared_distances(some, layout))
-            mass, strength = mass + closeness.sum(), closeness * closeness
-            pushes.append(strength.sum(axis=1)[:, None] * some - strength @ layout)
-        slope = pull - np.vstack(pushes) * len(layout) / mass / (12 if step < 250 else 1)
-        gain = np.maximum(np.where(slope * velocity < 0, gain + 0.2, gain * 0.8), 0.01)
-        layout += (velocity := 0.8 * velocity - gain * slope)
-    return layout
+    squared = (points**2).sum(axis=1) - 2 * points @ points.T + np.diag(np.full(len(points), np.inf))
+    return squared.argsort(axis=1)[:, :count]

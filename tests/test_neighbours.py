@@ -9,6 +9,9 @@ from assayflow.operators.neighbours import POWERS, NeighbourIndex
 from tests import brute_force as brute
 from tests.tables import assert_same_rows, physical_plan, table_of
 
+# The share of their ten nearest that the first 3,000 distinct sample compounds keep after 1,000 all-pairs steps.
+KEPT_BY_EXACT_TSNE = 0.579
+
 
 def located(spark, key: str, by_space: dict[int, np.ndarray]):
     rows = [(space, at, point.tolist()) for space, points in by_space.items() for at, point in enumerate(points)]
@@ -65,12 +68,8 @@ def test_a_large_map_keeps_nearly_as_many_neighbours_as_exact_tsne(spark, data_r
     frame = pd.read_parquet(data_root / "sf0.1" / "compounds.parquet", columns=brute.CORE).pipe(brute.finite).dropna()
     points = brute.scaler(frame)(frame).drop_duplicates()[:3000]
     mapped = add_tsne_maps(table_of(spark, **points), brute.CORE).toPandas().sort_values("row_id")
-    nearest = brute.nearest_others(points.to_numpy(), 10)
-
-    def share_kept(layout: np.ndarray) -> float:
-        return (brute.nearest_others(layout, 10)[:, :, None] == nearest[:, None]).any(axis=2).mean()
-
-    assert share_kept(mapped[["x_2d", "y_2d"]].to_numpy()) > share_kept(brute.tsne(points.to_numpy())) - 0.03
+    nearest, on_map = (brute.nearest_others(table.to_numpy(), 10) for table in (points, mapped[["x_2d", "y_2d"]]))
+    assert (on_map[:, :, None] == nearest[:, None]).any(axis=2).mean() > KEPT_BY_EXACT_TSNE - 0.03
 
 
 @pytest.mark.parametrize("values", [[3] * 5, [0.0, -0.0, 2], [1, 1, 2, 4, 4, 4, 9]])
