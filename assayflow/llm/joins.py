@@ -16,14 +16,10 @@ MOST_HOT_KEYS = 2**14
 MOST_SALTS = 2**16
 
 
-def is_small(table: DataFrame, row_bytes: Column | int) -> bool:
-    """Whether the table's measured size allows a broadcast."""
-    return (table.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0) <= BROADCAST_BYTES
-
-
 def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """Mark a table for broadcast if it `is_small`, and for a shuffle join otherwise."""
-    return F.broadcast(table) if is_small(table, row_bytes) else table.hint("merge")
+    """Mark a table for broadcast if its measured size allows it, and for a shuffle join otherwise."""
+    size = table.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table.hint("merge")
 
 
 @dataclass(frozen=True)

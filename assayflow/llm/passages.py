@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from assayflow.functions.segments import offsets_of, run_offsets, scrambled
 from assayflow.llm.arrays import as_binaries, from_binaries, owners, ranges
 from assayflow.llm.compact_windows import compact_windows, sliding_jaccard
-from assayflow.llm.joins import HotKeys, is_small, look_up, with_verdicts
+from assayflow.llm.joins import HotKeys, look_up, with_verdicts
 from assayflow.llm.scratch import stored
 from assayflow.llm.texts import Words, chunk_slices, chunks, map_chunks, text_digest, texts_of, whole_text
 
@@ -165,9 +165,7 @@ def _excerpts(requests: DataFrame, texts: DataFrame, search: PassageSearch) -> D
     rows = requests.groupBy("holder").agg(F.ceil(F.count("*") / REQUESTS_PER_ROW).alias("rows"))
     bundles = look_up(requests, rows, "holder").groupBy("holder", F.pmod(F.xxhash64("ask"), "rows"))
     bundles = stored(bundles.agg(F.collect_list("ask").alias("asks")).select("holder", "asks"), "bundles")
-    held = texts.select(F.struct(*_TEXT).alias("holder"), "text")
-    small = is_small(bundles, 128 * F.size("asks"))
-    asked = held.join(F.broadcast(bundles), "holder") if small else look_up(bundles, held, "holder")
+    asked = look_up(bundles.hint("merge"), texts.select(F.struct(*_TEXT).alias("holder"), "text"), "holder")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
