@@ -5,10 +5,12 @@ Fleet, 2012) finds all items of that length within a Hamming radius, and the wei
 shingles decides. Documents are scanned once and never shuffled.
 
 A window can only reach the similarity if most of its shingles occur somewhere in the benchmark. A bitmap of those
-shingles therefore spares nearly all windows their fingerprint, without changing the result.
+shingles therefore spares nearly all windows their fingerprint, without changing the result. Such a window also has a
+run of known shingles, so a document is cleared by looking up one shingle in every stretch of that length.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 
@@ -19,8 +21,9 @@ from assayflow.llm.joins import broadcast_if_small, with_verdicts
 from assayflow.llm.scratch import stored
 from assayflow.llm.texts import text_digest, texts_of, whole_text
 
-# The bitmap has one 64-bit word for each benchmark shingle, up to this many. A fuller one only spares fewer windows.
+# The bitmap has two 64-bit words for each benchmark shingle, up to this many. A fuller one only spares fewer windows.
 MOST_BITMAP_WORDS = 2**19
+BITS_PER_SHINGLE = 4
 
 
 @dataclass(frozen=True)
@@ -40,9 +43,17 @@ class Matching:
         if self.shingle_words < 1 or not 0 < self.similarity <= 1 or self.radius < 0 or not 2 <= self.blocks <= 64:
             raise ValueError(f"impossible settings: {self}")
 
+    @property
+    def _least_share(self) -> float:
+        return 2 * self.similarity / (1 + self.similarity) * (1 - 1e-9)
+
     def least_shared(self, size: str) -> str:
         """SQL for how many shingles two sequences of `size` shingles must share to be similar enough."""
-        return f"{size} * {2 * self.similarity / (1 + self.similarity) - 1e-9}D"
+        return f"{size} * {self._least_share}D"
+
+    def sure_run(self, sizes: Iterable[int]) -> int:
+        """Every match of one of these sizes has so many shared shingles in a row, wherever the others interrupt."""
+        return min(size // (size - math.ceil(size * self._least_share) + 1) for size in sizes)
 
     def block_spans(self) -> list[tuple[int, int]]:
         """The lowest bit and the width of each block."""
@@ -94,12 +105,21 @@ def _once(expression: str, name: str) -> str:
     return f"explode(array({expression})) AS {name}"
 
 
-def _shingled(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Replace `text` by the hashes of its `shingles`, for the rows (`owner`, `text`) that have any."""
+def _split(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Replace `text` by its `words`, for the rows (`owner`, `text`) that have enough for a shingle."""
     words = texts.selectExpr("owner", _once(r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)", "words"))
-    starts = f"sequence(1, size(words) - {shingle_words - 1})"
-    shingles = f"transform({starts}, at -> xxhash64(slice(words, at, {shingle_words})))"
-    return words.where(F.size("words") >= shingle_words).selectExpr("owner", _once(shingles, "shingles"))
+    return words.where(F.size("words") >= shingle_words)
+
+
+def _shingle_hashes(shingle_words: int, step: int = 1) -> str:
+    """SQL for the hashes of every `step`-th shingle of `words`."""
+    starts = f"sequence(1, size(words) - {shingle_words - 1}, {step})"
+    return f"transform({starts}, at -> xxhash64(slice(words, at, {shingle_words})))"
+
+
+def _shingled(split: DataFrame, shingle_words: int) -> DataFrame:
+    """Replace `words` by the hashes of all their `shingles`."""
+    return split.selectExpr("owner", _once(_shingle_hashes(shingle_words), "shingles"))
 
 
 def _items(shingled: DataFrame, votes: _Votes) -> DataFrame:
@@ -133,13 +153,21 @@ def _block_index(items: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _is_known(items: DataFrame, shingle: str) -> str:
-    """SQL that is 1 for every shingle of the benchmark, and 0 for most others."""
-    words = min(items.agg(F.sum("size")).first()[0] or 1, MOST_BITMAP_WORDS)
-    word, bit = f"CAST(pmod(shiftright({shingle}, 6), {words}) AS int)", f"CAST({shingle} & 63 AS int)"
+    """SQL that is true for every shingle of the benchmark, and false for nearly all others: a blocked Bloom filter."""
+    words = min(2 * (items.agg(F.sum("size")).first()[0] or 1), MOST_BITMAP_WORDS)
+    word = f"CAST(pmod(shiftright({shingle}, {6 * BITS_PER_SHINGLE}), {words}) AS int)"
+    places = (f"CAST(shiftright({shingle}, {6 * at}) & 63 AS int)" for at in range(BITS_PER_SHINGLE))
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
     shingles = items.selectExpr(f"explode(wanted) AS {shingle}")
-    filled = dict(shingles.groupBy(F.expr(word)).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))")).collect())
+    filled = dict(shingles.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits})")).collect())
     bitmap = ",".join(str(filled.get(at, 0)) for at in range(words))
-    return f"getbit(CAST(split('{bitmap}', ',') AS array<bigint>)[{word}], {bit})"
+    return f"(({bits}) & ~CAST(split('{bitmap}', ',') AS array<bigint>)[{word}]) = 0"
+
+
+def _suspected(split: DataFrame, sizes: list[int], is_known: str, matching: Matching) -> DataFrame:
+    """The documents that may have the run of known shingles which every match has."""
+    probed = split.selectExpr("*", _once(_shingle_hashes(matching.shingle_words, matching.sure_run(sizes)), "probes"))
+    return probed.where(f"exists(probes, shingle -> {is_known})").drop("probes")
 
 
 def _tiles(shingled: DataFrame, sizes: list[int], is_known: str, matching: Matching) -> DataFrame:
@@ -160,7 +188,7 @@ def _tiles(shingled: DataFrame, sizes: list[int], is_known: str, matching: Match
     origins = f"filter(sequence(0, size(shingles) - 1, class.stride), origin -> {enough})"
     tile = f"""struct(origin AS origin, class.stride AS stride, class.sizes AS sizes,
                       {part('shingles')} AS shingles, {part('known')} AS known)"""
-    marked = shingled.selectExpr("*", _once(f"transform(shingles, shingle -> {is_known})", "known"))
+    marked = shingled.selectExpr("*", _once(f"transform(shingles, shingle -> tinyint({is_known}))", "known"))
     return marked.selectExpr(
         "owner", f"inline(flatten(transform(array({listed}), class -> transform({origins}, origin -> {tile}))))"
     )
@@ -197,14 +225,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
     Repeated rows of either table count once. Null ids are reported as null.
     """
     item_texts = benchmark.select(F.col("item_id").alias("owner"), whole_text().alias("text"))
-    item_shingles = stored(_shingled(item_texts, matching.shingle_words).distinct(), "item-shingles")
+    item_words = _split(item_texts, matching.shingle_words)
+    item_shingles = stored(_shingled(item_words, matching.shingle_words).distinct(), "item-shingles")
     # There are fewer distinct sizes than the longest item has words.
     sizes = [size for (size,) in item_shingles.select(F.size("shingles")).distinct().collect()] or [1]
     votes = _Votes.for_items_up_to(max(sizes))
     items = stored(_items(item_shingles, votes), "items")
 
     texts = texts_of(docs, digest=text_digest()).selectExpr("struct(doc_id, digest) AS owner", "text")
-    tiles = _tiles(_shingled(texts, matching.shingle_words), sizes, _is_known(items, "shingle"), matching)
+    is_known = _is_known(items, "shingle")
+    suspects = _suspected(_split(texts, matching.shingle_words), sizes, is_known, matching)
+    tiles = _tiles(_shingled(suspects, matching.shingle_words), sizes, is_known, matching)
     probes = _windows(tiles, votes, matching).selectExpr(
         "*", f"posexplode({matching.block_values('fingerprint')}) AS (block, value)"
     )

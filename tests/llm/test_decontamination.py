@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -52,11 +53,11 @@ def simhash_bits(shingles: list[int]) -> np.ndarray:
     return 2 * np.unpackbits(np.array(shingles, np.uint64).view(np.uint8)).reshape(-1, 64).sum(0) > len(shingles)
 
 
-def every_window_against_every_item(matching: Matching) -> Counter:
+def every_window_against_every_item(matching: Matching, rows: list = ROWS, items: list = ITEMS) -> Counter:
     found = Counter()
-    for doc_id, text in set(ROWS):
+    for doc_id, text in set(rows):
         shingles = shingles_of(text)
-        for item_id, wanted in ((item_id, shingles_of(item)) for item_id, item in set(ITEMS)):
+        for item_id, wanted in ((item_id, shingles_of(item)) for item_id, item in set(items)):
             passing = []
             for start in range(len(shingles) - len(wanted) + 1 if wanted else 0):
                 seen = shingles[start : start + len(wanted)]
@@ -88,6 +89,26 @@ def test_an_overfull_bitmap_changes_nothing(spark, items, monkeypatch, at_scale)
     assert matches(table(spark, ROWS), items, Matching()) == every_window_against_every_item(Matching())
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 1.0])
+def test_the_sure_run_is_the_shortest_that_any_match_can_have(similarity):
+    for size in range(1, 20):
+        most_changed = max(changed for changed in range(size) if (size - changed) / (size + changed) >= similarity)
+        gaps = (pairwise([-1, *places, size]) for places in combinations(range(size), most_changed))
+        longest_runs = (max(after - before - 1 for before, after in own) for own in gaps)
+        assert Matching(similarity=similarity).sure_run([size]) == min(longest_runs)
+
+
+def test_edited_items_are_found_at_every_offset_from_the_probed_shingles(spark):
+    long_items = [(1, prose(13, 121)), (2, prose(49, 122)), (3, prose(94, 123))]
+    copies = [long_items[0][1], edited(long_items[0][1], 0), edited(long_items[1][1], 24)]
+    copies.append(edited(long_items[2][1], 30, 60))
+    texts = [f"{prose(lead, lead)} {copy} {tail}" for lead in range(9) for copy in copies for tail in ("", "and so on")]
+    rows, benchmark = list(enumerate(texts)), spark.createDataFrame(long_items, "item_id long, text string")
+    expected = every_window_against_every_item(Matching(), rows, long_items)
+    assert Matching().sure_run([9, 45, 90]) == 4 and expected.total() > len(rows) / 2
+    assert matches(table(spark, rows), benchmark, Matching()) == expected
+
+
 def test_only_contaminated_rows_go(spark, items):
     docs = table(spark, ROWS + odd_rows())
     clean = [ROWS[at] for at in (4, 5, 7, 9)]
