@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -30,6 +30,7 @@ from assayflow.functions.segments import offsets_of
 from assayflow.llm import simple8b
 from assayflow.llm.arrays import as_binaries, coded, from_binaries, reduce_each
 from assayflow.llm.texts import Words, chunk_slices, chunks, per_worker, texts_of
+from assayflow.operators.ordering import running_totals, slice_edges
 from assayflow.sources import storage
 
 MAGIC = int.from_bytes(b"S8BIDS01", "little")
@@ -199,7 +200,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.record_batch({"doc_id": file.doc_ids[documents]} | places | {"ids": ids})
 
     manifest = spark.read.parquet(f"{folder}/{MANIFEST}")
-    # The running total is over files, not documents: a hundred terabytes of text make about a million.
-    files = manifest.select("file", (F.sum("n_ids").over(Window.orderBy("place")) - F.col("n_ids")).alias("start"))
-    dealt = files.repartition(max(manifest.count(), 1))
+    totals = running_totals(manifest, [], "place", ["n_ids"], slice_edges(manifest, "place"))
+    dealt = totals.selectExpr("file", "running_n_ids - n_ids AS start").repartition(max(manifest.count(), 1))
     return dealt.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
