@@ -5,12 +5,14 @@ that have the same min-hash. Every window is matched with the first document tha
 in a million documents makes a million candidates and not their square. Where the windows of enough functions
 overlap and name the same document, the two stretches are compared exactly.
 
-That first document may share just a phrase, and hide a later one that shares the whole passage. Subsequences that
-are left over although all their min-hashes occurred before are therefore grouped by their whole content.
+That first document may share just a phrase, and hide a later one that shares the whole passage; in a large corpus
+it usually does. Subsequences that are left over are therefore matched again, with the first document that has enough
+of their min-hashes together, for every choice of these. What is left even then is grouped by its whole content.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +89,7 @@ class _Shingles:
 
 
 def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The subsequences that start from `first` to `last` have the min-hash `signature`, of the shingle at `centre`."""
+    """Subsequences that start from `first` to `last` have one `function`'s min-hash, `signature`, at `centre`."""
 
     def windows(chunk: pa.RecordBatch) -> dict:
         shingles, found = _Shingles(chunk["text"], search.shingle_words), []
@@ -95,14 +97,14 @@ def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
         for function in range(search.hashes):
             values = scrambled(values)
             centre, first, last = compact_windows(values, shingles.offsets, search.length)
-            found.append((values[centre].view(np.int64), np.full(len(centre), function == 0), centre, first, last))
-        signature, is_leading, *places = map(np.concatenate, zip(*found))
+            found.append((values[centre].view(np.int64), np.full(len(centre), function, np.int32), centre, first, last))
+        signature, functions, *places = map(np.concatenate, zip(*found))
         text = np.searchsorted(shingles.offsets, places[0], "right") - 1
         within = dict(zip(("centre", "first", "last"), (places - shingles.offsets[text]).astype(np.int32)))
         holders = {name: chunk[name].take(text) for name in _TEXT}
-        return {"signature": signature, "is_leading": is_leading} | holders | within
+        return {"signature": signature, "function": functions} | holders | within
 
-    schema = "signature long, is_leading boolean, doc_id long, digest long, centre int, first int, last int"
+    schema = "signature long, function int, doc_id long, digest long, centre int, first int, last int"
     return map_chunks(texts, windows, schema)
 
 
@@ -139,8 +141,13 @@ def _edges(intervals: DataFrame, weight: int) -> DataFrame:
     return intervals.selectExpr("*", f"inline({both})")
 
 
-def _candidates(repeats: DataFrame, search: PassageSearch) -> DataFrame:
-    """The interval join: ranges of starts at which enough windows name the same source, `shift` shingles away."""
+def _repeats(shared: DataFrame) -> DataFrame:
+    """The shared windows whose source is an earlier document, once each, dealt by text."""
+    return shared.where("source.doc_id < doc_id").repartition(*_TEXT).distinct()
+
+
+def _candidates(repeats: DataFrame, agreeing: int) -> DataFrame:
+    """The interval join: ranges of starts at which `agreeing` windows name the same source, `shift` shingles away."""
     pairs = repeats.selectExpr(
         *_TEXT,
         "source.doc_id AS source_id",
@@ -150,7 +157,7 @@ def _candidates(repeats: DataFrame, search: PassageSearch) -> DataFrame:
         "last",
     )
     sweep = Window.partitionBy(*_TEXT, *_SOURCE).orderBy("at", "step")
-    deep_at = F.when((F.col("step") > 0) & (F.sum("step").over(sweep) >= search.agreeing), F.col("at"))
+    deep_at = F.when((F.col("step") > 0) & (F.sum("step").over(sweep) >= agreeing), F.col("at"))
     swept = _edges(pairs, 1).withColumn("deep_at", deep_at).withColumn("last_deep", F.max("deep_at").over(sweep))
     agreed = swept.where("step < 0 AND last_deep >= first").withColumn("first", F.expr("greatest(first, -shift)"))
     return _merged(agreed.where("first <= last"), [*_TEXT, *_SOURCE, "shift"], "first", "last")
@@ -228,15 +235,43 @@ def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
     return verified.select(*(f"pair.{name}" for name in (*_TEXT, *_SOURCE)), *verified.columns[1:])
 
 
-def _left_over(repeats: DataFrame, verified: DataFrame, search: PassageSearch) -> DataFrame:
-    """The leading `signature` of the subsequences that are in no span, although all their min-hashes came before."""
-    settled = _edges(verified.select(*_TEXT, "first", "last").where("first <= last"), -1)
+def _left_over(repeats: DataFrame, verified: DataFrame, known: int, search: PassageSearch) -> DataFrame:
+    """Each `signature`, with its `function`, of subsequences in no span of which `known` min-hashes came before."""
+    settled = _edges(verified.select(*_TEXT, "first", "last").where("first <= last"), -search.hashes)
+    edges = _edges(repeats.drop("source"), 1).unionByName(settled, allowMissingColumns=True)
     sweep = Window.partitionBy(*_TEXT).orderBy("at")
-    opens_leading = F.when(F.col("is_leading") & (F.col("step") > 0), F.col("signature"))
-    swept = _edges(repeats.drop("source"), 1).unionByName(settled, allowMissingColumns=True).select(
-        F.sum("step").over(sweep).alias("depth"), F.last(opens_leading, ignorenulls=True).over(sweep).alias("signature")
+    deep_at = F.when(F.sum("step").over(sweep) >= known, F.col("at"))
+    last_deep = F.max("deep_at").over(sweep.rangeBetween(Window.unboundedPreceding, -1))
+    swept = edges.withColumn("deep_at", deep_at).withColumn("last_deep", last_deep)
+    holding = swept.where("signature IS NOT NULL AND step < 0 AND last_deep >= first")
+    return holding.select("signature", "function").distinct()
+
+
+def _joint_windows(windows: DataFrame, search: PassageSearch) -> DataFrame:
+    """One window, with a `signature` of them all, for every `agreeing` windows of a text that have a start in common.
+
+    The windows of one function never overlap, so the last of each that opened before is all that a window can meet.
+    """
+    functions, own = range(search.hashes), F.struct("signature", "centre", "first", "last")
+    before = Window.partitionBy(*_TEXT).orderBy("first", "function").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.array(*(F.last(F.when(F.col("function") == at, own), ignorenulls=True).over(before) for at in functions))
+    swept = windows.drop("source").repartition(*_TEXT).distinct().withColumn("latest", latest)
+    choices = combinations((F.col("latest")[at] for at in functions), search.agreeing - 1)
+    joined = swept.withColumn("members", F.explode(F.array(*(F.array(own, *others) for others in choices))))
+    return joined.where("forall(members, member -> member.last >= first)").selectExpr(
+        "xxhash64(sort_array(members.signature)) AS signature",
+        *_TEXT,
+        "array_min(members).centre AS centre",
+        "array_min(members.first) AS first",
+        "array_max(members.last) AS last",
     )
-    return swept.where(F.col("depth") == search.hashes).select("signature").distinct()
+
+
+def _hidden_repeats(windows: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The `_verified` spans between the windows and the first text that has enough of their min-hashes together."""
+    joint = stored(_joint_windows(windows, search), "joint-windows")
+    shared = _shared(joint, HotKeys.of(joint, "signature"), "centre")
+    return stored(_verified(_candidates(_repeats(shared), agreeing=1), texts, search), "hidden-passages")
 
 
 def _equal_subsequences(windows: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -277,9 +312,15 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     texts = texts_of(docs, digest=text_digest()).where("doc_id IS NOT NULL")
     hot = HotKeys.of(_windows(texts.sample(PROBED_SHARE, 0), search), "signature", PROBED_SHARE)
     shared = _shared(_windows(texts, search), hot, "centre")
-    repeats = shared.where("source.doc_id < doc_id").repartition(*_TEXT).distinct()
-    verified = stored(_verified(_candidates(repeats, search), texts, search), "verified-passages")
-    doubtful = look_up(shared, _left_over(repeats, verified, search), "signature", hot=hot)
+    repeats = _repeats(shared)
+    verified = stored(_verified(_candidates(repeats, search.agreeing), texts, search), "verified-passages")
+
+    unexplained = _left_over(repeats, verified, search.agreeing, search)
+    doubtful = stored(look_up(shared, unexplained.select("signature"), "signature", hot=hot), "doubtful-windows")
+    verified = verified.union(_hidden_repeats(doubtful, texts, search))
+    # Equal subsequences agree in all min-hashes, so the windows of one function reach them all.
+    unexplained = _left_over(_repeats(doubtful), verified, search.hashes, search).where("function = 0")
+    doubtful = look_up(doubtful, unexplained.select("signature"), "signature", hot=hot)
 
     spans = (
         verified.select(*_TEXT, "start", "end", "source_id")

@@ -88,6 +88,25 @@ def test_a_verbatim_repeat_is_found_although_earlier_documents_have_all_its_phra
     }
 
 
+def test_near_repeats_are_found_although_earlier_documents_have_all_their_phrases(spark, at_scale):
+    originals = {10_000 + 2 * at: prose(70, 500 + at) for at in range(12)}
+    phrases = [" ".join(text.split()[at : at + 5] * 12) for text in originals.values() for at in range(66)]
+    # The edit leaves no fifty words in a row untouched.
+    copies = [(doc_id + 1, edited(text, 35)) for doc_id, text in originals.items()]
+    found = repeated_passages(table(spark, [*enumerate(phrases), *originals.items(), *copies, *copies]))
+    expected = Counter((doc_id, doc_id // 2 * 2, 0, len(text)) for doc_id, text in [*originals.items(), *copies])
+    assert bag(found, "doc_id", "source_id", "start", "end") == expected
+
+
+def test_a_verbatim_repeat_is_found_although_an_earlier_near_copy_has_its_min_hashes(spark):
+    originals = {10 * at: prose(50, 600 + at) for at in range(5)}
+    copies = [(doc_id + copy, text) for doc_id, text in originals.items() for copy in (1, 2)]
+    docs = table(spark, [*((doc_id, edited(text, 0)) for doc_id, text in originals.items()), *copies])
+    found = repeated_passages(docs, PassageSearch(similarity=1.0))
+    expected = Counter((doc_id, doc_id // 10 * 10 + 1, 0, len(text)) for doc_id, text in copies)
+    assert bag(found, "doc_id", "source_id", "start", "end") == expected
+
+
 def test_cutting_leaves_the_first_copy(spark):
     texts = f"é {PASSAGE} {COMMON}", f"ü {COMMON} two words {PASSAGE} end", PASSAGE, None
     rows = [*enumerate(texts, 1), (None, PASSAGE)]
