@@ -2,14 +2,19 @@
 
 A first scan fills two Bloom filters, of keys seen once and of keys seen again. In a second scan only the lines in
 the latter leave their task; they are counted by their exact text, so a false alarm costs time but never a line.
+
+The filters have a greatest size, so a very large corpus raises many false alarms. The suspects' hashes are therefore
+counted first, and the text of a line is shuffled only if its hash may be frequent enough.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,15 +99,20 @@ def _keys(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, pa.Array, pa.Lis
     return text[heads], keys.take(heads).cast(pa.binary()), as_lists(numbers, runs)
 
 
-def _seen_twice(texts: DataFrame, min_chars: int, filter_bytes: int) -> np.ndarray:
-    """The Bloom filter of the keys that more than one row has."""
-    lines = texts.agg(F.expr(r"sum(octet_length(text) - octet_length(replace(text, '\n')) + 1)")).first()[0] or 0
+def _shared_filter(
+    rows: DataFrame,
+    hashes_of: Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]],
+    which: Literal["once", "twice"],
+    lines: int,
+    filter_bytes: int,
+) -> Broadcast:
+    """One of the two filters over the hashes of all rows, sized for so many `lines` and sent to every executor."""
     words = max(min(lines * BITS_PER_LINE // 64, filter_bytes // 8), 1)
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = RepeatFilter.empty(words)
-        for chunk in chunks(batches):
-            seen.add(hash_each(_keys(chunk["text"], min_chars)[1]))
+        for hashes in hashes_of(batches):
+            seen.add(hashes)
         for start in range(0, words, SLICE_WORDS):
             once, twice = (bloom[start : start + SLICE_WORDS] for bloom in (seen.once, seen.twice))
             if once.any():
@@ -115,31 +125,52 @@ def _seen_twice(texts: DataFrame, min_chars: int, filter_bytes: int) -> np.ndarr
                 part = RepeatFilter(*(np.frombuffer(bloom.as_py(), np.uint64) for bloom in blooms))
                 slices[start] = slices[start].merged(part) if start in slices else part
         for start, seen in slices.items():
-            yield pa.record_batch({"start": [start], "twice": [seen.twice.tobytes()]})
+            yield pa.record_batch({"start": [start], "bits": [getattr(seen, which).tobytes()]})
 
-    partial = texts.select("text").mapInArrow(fill, "start long, once binary, twice binary")
-    twice = np.zeros(words, np.uint64)
-    for start, bits in partial.repartition("start").mapInArrow(merge, "start long, twice binary").collect():
-        twice[start : start + SLICE_WORDS] = np.frombuffer(bits, np.uint64)
-    return twice
+    partial = rows.mapInArrow(fill, "start long, once binary, twice binary")
+    bloom = np.zeros(words, np.uint64)
+    for start, bits in partial.repartition("start").mapInArrow(merge, "start long, bits binary").collect():
+        bloom[start : start + SLICE_WORDS] = np.frombuffer(bits, np.uint64)
+    return rows.sparkSession.sparkContext.broadcast(bloom)
 
 
 def suspected_lines(docs: DataFrame, min_chars: int, filter_bytes: int = FILTER_BYTES) -> DataFrame:
-    """`doc_id`, text `digest`, `key` and its `lines` (from 0) for all keys of two or more rows, and a few others."""
+    """`doc_id`, text `digest`, `key`, its `hash` and `lines` (from 0) for all keys of several rows, and a few more."""
     texts = texts_of(docs, digest=text_digest())
-    twice = docs.sparkSession.sparkContext.broadcast(_seen_twice(texts, min_chars, filter_bytes))
+    n_lines = texts.agg(F.expr(r"sum(octet_length(text) - octet_length(replace(text, '\n')) + 1)")).first()[0] or 0
+
+    def key_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (hash_each(_keys(chunk["text"], min_chars)[1]) for chunk in chunks(batches))
+
+    twice = _shared_filter(texts.select("text"), key_hashes, "twice", n_lines, filter_bytes)
 
     def suspect(chunk: pa.RecordBatch) -> dict:
         text, keys, lines = _keys(chunk["text"], min_chars)
-        chosen = np.flatnonzero(may_hold(twice.value, hash_each(keys)))
+        chosen = np.flatnonzero(may_hold(twice.value, hashes := hash_each(keys)))
         holders = {name: chunk[name].take(text[chosen]) for name in ("doc_id", "digest")}
-        return holders | {"key": keys.take(chosen), "lines": lines.take(chosen)}
+        return holders | {"key": keys.take(chosen), "hash": hashes[chosen].view(np.int64), "lines": lines.take(chosen)}
+
+    return map_chunks(texts, suspect, "doc_id long, digest long, key binary, hash long, lines array<int>")
+
+
+def _hashes(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["hash"].to_numpy().view(np.uint64)
+
+
+def frequent_suspects(suspects: DataFrame, min_rows: int, filter_bytes: int = FILTER_BYTES) -> DataFrame:
+    """The `suspected_lines` whose hash has `min_rows` rows or more, and a few others. Only hashes are shuffled."""
+    frequent = stored(suspects.groupBy("hash").count().where(F.col("count") >= min_rows).select("hash"), "line-hashes")
+    bloom = _shared_filter(frequent, lambda batches: map(_hashes, batches), "once", frequent.count(), filter_bytes)
+
+    def sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter(may_hold(bloom.value, _hashes(batch))) for batch in batches)
 
-    return map_chunks(texts, suspect, "doc_id long, digest long, key binary, lines array<int>")
+    return suspects.mapInArrow(sift, suspects.schema)
 
 
 def _with_dropped_lines(docs: DataFrame, rule: Boilerplate, filter_bytes: int) -> tuple[DataFrame, str]:
     suspects = stored(suspected_lines(docs, rule.min_chars, filter_bytes), "suspected-lines")
+    suspects = stored(frequent_suspects(suspects, rule.min_documents, filter_bytes).drop("hash"), "frequent-lines")
     confirmed = (
         suspects.select("key", "doc_id")
         .distinct()

@@ -56,6 +56,14 @@ def test_few_unique_lines_are_suspected(spark):
     assert line_dedup.suspected_lines(table(spark, ROWS), 40).where("doc_id = 9006").count() < 0.03 * 3200
 
 
+def test_rare_lines_are_sifted_out_even_if_all_were_suspected(spark):
+    suspects = line_dedup.suspected_lines(table(spark, ROWS), 40, filter_bytes=8)
+    suspected, sifted = bag(suspects, "hash"), bag(line_dedup.frequent_suspects(suspects, min_rows=5), "hash")
+    frequent = Counter({key: rows for key, rows in suspected.items() if rows >= 5})
+    assert suspected.total() > 3200 and frequent and frequent <= sifted
+    assert (sifted - frequent).total() < 0.03 * 3200
+
+
 def test_merged_filters_miss_no_repeat():
     dice = np.random.default_rng(0)
     hashes = dice.integers(0, 2**64, 3000, np.uint64)
