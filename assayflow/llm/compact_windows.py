@@ -5,6 +5,18 @@ import numpy as np
 from assayflow.functions.segments import offsets_of
 from assayflow.llm.arrays import ranges
 
+# A subsequence of random hashes has about so many that count as small.
+SMALL_PER_SUBSEQUENCE = 6
+
+
+def _possible_minima(values: np.ndarray, length: int) -> np.ndarray:
+    """The positions of the small values, and of all values in stretches of `length` or more that have no small one."""
+    is_possible = values <= (2**64 - 1) * min(SMALL_PER_SUBSEQUENCE, length) // length
+    gap_starts = np.concatenate([[0], np.flatnonzero(is_possible) + 1])
+    gaps = np.diff(gap_starts, append=len(values) + 1) - 1
+    is_possible[ranges(gap_starts[gaps >= length], gaps[gaps >= length])] = True
+    return np.flatnonzero(is_possible)
+
 
 def compact_windows(values: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Group all subsequences of `length` values by their minimum, from the top of each sequence's Cartesian tree.
@@ -17,12 +29,16 @@ def compact_windows(values: np.ndarray, offsets: np.ndarray, length: int) -> tup
     repetitive text makes neither a deep tree nor many windows.
     """
     low, high, found = offsets[:-1], offsets[1:], [np.empty((3, 0), np.int64)]
+    possible = _possible_minima(values, length)
+    possible_values = values[possible]
     while (is_long := high - low >= length).any():
         low, high = low[is_long], high[is_long]
-        positions, bounds = ranges(low, high - low), offsets_of(high - low)
-        inside = values[positions]
-        least = np.flatnonzero(inside == np.repeat(np.minimum.reduceat(inside, bounds[:-1]), high - low))
-        at, node = positions[least], np.searchsorted(bounds, least, "right") - 1
+        begins = np.searchsorted(possible, low)
+        sizes = np.searchsorted(possible, high) - begins
+        positions, bounds = ranges(begins, sizes), offsets_of(sizes)
+        inside = possible_values[positions]
+        least = np.flatnonzero(inside == np.repeat(np.minimum.reduceat(inside, bounds[:-1]), sizes))
+        at, node = possible[positions[least]], np.searchsorted(bounds, least, "right") - 1
 
         is_first, is_last = np.diff(node, prepend=-1) > 0, np.diff(node, append=len(low)) > 0
         left = np.where(is_first, low[node], np.roll(at, 1) + 1)
@@ -34,6 +50,21 @@ def compact_windows(values: np.ndarray, offsets: np.ndarray, length: int) -> tup
     return tuple(np.hstack(found))
 
 
+def meet_often(group: np.ndarray, first: np.ndarray, last: np.ndarray, depth: int) -> np.ndarray:
+    """Which intervals, of 31-bit places, have a place that lies in `depth` or more intervals of their group."""
+    first, last = (group << 32) + first, (group << 32) + last
+    opens = np.sort(first)
+    deep = opens[np.searchsorted(opens, opens, "right") - np.searchsorted(np.sort(last), opens) >= depth]
+    return np.searchsorted(deep, first) < np.searchsorted(deep, last, "right")
+
+
+def united(group: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unite sorted intervals of one group that overlap or touch: the position of each union's first, and its end."""
+    reached = np.maximum.accumulate(np.concatenate([[-2], (group << 32) + last]))[:-1]
+    heads = np.flatnonzero((group << 32) + first > reached + 1)
+    return heads, np.maximum.reduceat(last, heads)
+
+
 def _distinct_in_windows(values: np.ndarray, positions: np.ndarray, length: int) -> np.ndarray:
     """For each start, the number of different values within `length` positions. A value counts where it is first."""
     order = np.argsort(values, kind="stable")

@@ -10,6 +10,7 @@ it usually does. Subsequences that are left over are therefore matched again, wi
 of their min-hashes together, for every choice of these. What is left even then is grouped by its whole content.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -22,17 +23,19 @@ from pyspark.sql import functions as F
 
 from assayflow.functions.segments import offsets_of, run_offsets, scrambled
 from assayflow.llm.arrays import as_binaries, from_binaries, owners, ranges
-from assayflow.llm.compact_windows import compact_windows, sliding_jaccard
-from assayflow.llm.joins import HotKeys, look_up, with_verdicts
+from assayflow.llm.compact_windows import compact_windows, meet_often, sliding_jaccard, united
+from assayflow.llm.first_holders import LEAST_SHARDS, shared_rows
+from assayflow.llm.joins import HotKeys, broadcast_if_small, look_up, narrowed_to_ids, with_keys_in, with_verdicts
 from assayflow.llm.scratch import stored
 from assayflow.llm.texts import Words, chunk_slices, chunks, map_chunks, text_digest, texts_of, whole_text
 
-# The share of the texts from which hot min-hashes are estimated. It decides only which of them are salted.
-PROBED_SHARE = 1 / 32
 REQUESTS_PER_ROW = 1000
+TILE_STARTS = 1024
+WINDOWS_PER_BUCKET = 2**16
 
 _TEXT = ("doc_id", "digest")
 _SOURCE = ("source_id", "source_digest")
+_IS_REPEAT = "source.doc_id < doc_id"
 
 
 @dataclass(frozen=True)
@@ -88,8 +91,12 @@ class _Shingles:
         return start - origin, end - origin
 
 
-def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Subsequences that start from `first` to `last` have one `function`'s min-hash, `signature`, at `centre`."""
+def _shared_windows(texts: DataFrame, search: PassageSearch) -> tuple[DataFrame, HotKeys]:
+    """The `shared_rows` among the windows of all texts, with the `centre` of each one's source.
+
+    Under its `function`, the subsequences of a window, which start from `first` to `last`, have the min-hash
+    `signature`: that of the shingle at `centre`.
+    """
 
     def windows(chunk: pa.RecordBatch) -> dict:
         shingles, found = _Shingles(chunk["text"], search.shingle_words), []
@@ -105,25 +112,7 @@ def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
         return {"signature": signature, "function": functions} | holders | within
 
     schema = "signature long, function int, doc_id long, digest long, centre int, first int, last int"
-    return map_chunks(texts, windows, schema)
-
-
-def _shared(rows: DataFrame, hot: HotKeys, *described: str) -> DataFrame:
-    """The rows whose `signature` two or more documents have, each with the least of those rows as `source`.
-
-    All rows are shuffled once. Those of a hot signature are spread by salt, and put together by an aggregate.
-    """
-    holder, holders = F.struct(*_TEXT, *described), Window.partitionBy("signature", "salt")
-    extremes = {"source": F.min(holder).over(holders), "last_id": F.max("doc_id").over(holders)}
-    is_shared, is_hot = F.col("source.doc_id") < F.col("last_id"), hot.salts() > 1
-    kept = stored(hot.salted(rows).withColumns(extremes).where(is_shared | is_hot).drop("salt"), "shared-windows")
-
-    # One row for each hot signature, of which there is a fixed greatest number.
-    of_hot = kept.where(is_hot).groupBy("signature")
-    overall = of_hot.agg(F.min("source").alias("least"), F.max("last_id").alias("most"))
-    extremes = {"source": F.coalesce("least", "source"), "last_id": F.coalesce("most", "last_id")}
-    mended = kept.join(F.broadcast(overall), "signature", "left").withColumns(extremes)
-    return mended.where(is_shared).select(*rows.columns, "source")
+    return shared_rows(texts, windows, schema, "centre")
 
 
 def _merged(intervals: DataFrame, keys: Sequence[str], low: str, high: str, *summaries: Column) -> DataFrame:
@@ -141,13 +130,13 @@ def _edges(intervals: DataFrame, weight: int) -> DataFrame:
     return intervals.selectExpr("*", f"inline({both})")
 
 
-def _repeats(shared: DataFrame) -> DataFrame:
-    """The shared windows whose source is an earlier document, once each, dealt by text."""
-    return shared.where("source.doc_id < doc_id").repartition(*_TEXT).distinct()
-
-
 def _candidates(repeats: DataFrame, agreeing: int) -> DataFrame:
-    """The interval join: ranges of starts at which `agreeing` windows name the same source, `shift` shingles away."""
+    """The interval join: ranges of starts at which `agreeing` windows name the same source, `shift` shingles away.
+
+    `repeats` is read twice. Its pairs of texts are dealt into buckets of about equal size, and swept together there.
+    """
+    owners_of_pair = (*_TEXT, *_SOURCE)
+    buckets = max(math.ceil(repeats.count() / WINDOWS_PER_BUCKET), LEAST_SHARDS)
     pairs = repeats.selectExpr(
         *_TEXT,
         "source.doc_id AS source_id",
@@ -155,12 +144,20 @@ def _candidates(repeats: DataFrame, agreeing: int) -> DataFrame:
         "source.centre - centre AS shift",
         "first",
         "last",
+        "signature",
     )
-    sweep = Window.partitionBy(*_TEXT, *_SOURCE).orderBy("at", "step")
-    deep_at = F.when((F.col("step") > 0) & (F.sum("step").over(sweep) >= agreeing), F.col("at"))
-    swept = _edges(pairs, 1).withColumn("deep_at", deep_at).withColumn("last_deep", F.max("deep_at").over(sweep))
-    agreed = swept.where("step < 0 AND last_deep >= first").withColumn("first", F.expr("greatest(first, -shift)"))
-    return _merged(agreed.where("first <= last"), [*_TEXT, *_SOURCE, "shift"], "first", "last")
+
+    def sweep(windows: pa.Table) -> pa.Table:
+        windows = windows.sort_by([(name, "ascending") for name in (*owners_of_pair, "shift", "first")])
+        *pair, shift, first, last = (windows[name].to_numpy() for name in (*owners_of_pair, "shift", "first", "last"))
+        pair, inside = owners(run_offsets(*pair)), np.maximum(first, -shift)
+        kept = np.flatnonzero(meet_often(pair, first, last, agreeing) & (inside <= last))
+        heads, ends = united(owners(run_offsets(pair[kept], shift[kept])), inside[kept], last[kept])
+        named = windows.select([*owners_of_pair, "shift"]).take(kept[heads])
+        return named.append_column("first", [inside[kept[heads]]]).append_column("last", [ends])
+
+    dealt = pairs.withColumn("bucket", F.pmod(F.xxhash64(*owners_of_pair), F.lit(buckets))).repartition("bucket")
+    return dealt.distinct().drop("signature").groupBy("bucket").applyInArrow(sweep, pairs.drop("signature").schema)
 
 
 def _excerpts(requests: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -172,7 +169,8 @@ def _excerpts(requests: DataFrame, texts: DataFrame, search: PassageSearch) -> D
     rows = requests.groupBy("holder").agg(F.ceil(F.count("*") / REQUESTS_PER_ROW).alias("rows"))
     bundles = look_up(requests, rows, "holder").groupBy("holder", F.pmod(F.xxhash64("ask"), "rows"))
     bundles = stored(bundles.agg(F.collect_list("ask").alias("asks")).select("holder", "asks"), "bundles")
-    asked = look_up(bundles.hint("merge"), texts.select(F.struct(*_TEXT).alias("holder"), "text"), "holder")
+    wanted = narrowed_to_ids(texts, bundles.select("holder.doc_id")).select(F.struct(*_TEXT).alias("holder"), "text")
+    asked = look_up(bundles.hint("merge"), wanted, "holder")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -236,30 +234,45 @@ def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
 
 
 def _left_over(repeats: DataFrame, verified: DataFrame, known: int, search: PassageSearch) -> DataFrame:
-    """Each `signature`, with its `function`, of subsequences in no span of which `known` min-hashes came before."""
+    """The windows with a subsequence that is in no span, although `known` of its min-hashes came before."""
     settled = _edges(verified.select(*_TEXT, "first", "last").where("first <= last"), -search.hashes)
-    edges = _edges(repeats.drop("source"), 1).unionByName(settled, allowMissingColumns=True)
+    edges = _edges(repeats, 1).unionByName(settled, allowMissingColumns=True)
     sweep = Window.partitionBy(*_TEXT).orderBy("at")
     deep_at = F.when(F.sum("step").over(sweep) >= known, F.col("at"))
     last_deep = F.max("deep_at").over(sweep.rangeBetween(Window.unboundedPreceding, -1))
     swept = edges.withColumn("deep_at", deep_at).withColumn("last_deep", last_deep)
-    holding = swept.where("signature IS NOT NULL AND step < 0 AND last_deep >= first")
-    return holding.select("signature", "function").distinct()
+    return swept.where("signature IS NOT NULL AND step < 0 AND last_deep >= first").select(*repeats.columns)
+
+
+def _outside_spans(repeats: DataFrame, verified: DataFrame) -> DataFrame:
+    """The windows that do not lie wholly within one span. They meet the spans by tiles, never all of a text's."""
+    tiles = F.explode(F.expr(f"sequence(first DIV {TILE_STARTS}, last DIV {TILE_STARTS})"))
+    spans = verified.where("first <= last").select(*_TEXT, tiles, "first", "last")
+    within = f"""doc_id = span_id AND digest = span_digest AND first DIV {TILE_STARTS} = tile
+                 AND first >= low AND last <= high"""
+    spans = broadcast_if_small(spans.toDF("span_id", "span_digest", "tile", "low", "high"), 64)
+    return repeats.join(spans, F.expr(within), "anti")
 
 
 def _joint_windows(windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """One window, with a `signature` of them all, for every `agreeing` windows of a text that have a start in common.
+    """One window, with one `signature` for those of its `parts`, for any `agreeing` windows with a start in common.
 
     The windows of one function never overlap, so the last of each that opened before is all that a window can meet.
+    Windows that all name one source are left out, since they have been candidates already.
     """
-    functions, own = range(search.hashes), F.struct("signature", "centre", "first", "last")
+    functions, own = range(search.hashes), F.struct("signature", "centre", "first", "last", "source")
     before = Window.partitionBy(*_TEXT).orderBy("first", "function").rowsBetween(Window.unboundedPreceding, -1)
     latest = F.array(*(F.last(F.when(F.col("function") == at, own), ignorenulls=True).over(before) for at in functions))
-    swept = windows.drop("source").repartition(*_TEXT).distinct().withColumn("latest", latest)
+    named = windows.withColumn("source", F.xxhash64("source.doc_id", "source.digest"))
+    swept = named.repartition(*_TEXT).distinct().withColumn("latest", latest)
     choices = combinations((F.col("latest")[at] for at in functions), search.agreeing - 1)
     joined = swept.withColumn("members", F.explode(F.array(*(F.array(own, *others) for others in choices))))
-    return joined.where("forall(members, member -> member.last >= first)").selectExpr(
+    members = [f"members[{at}]" for at in range(search.agreeing)]
+    overlap = " AND ".join(f"{member}.last >= first" for member in members)
+    disagree = " OR ".join(f"{member}.source <> source" for member in members)
+    return joined.where(overlap).where(disagree).selectExpr(
         "xxhash64(sort_array(members.signature)) AS signature",
+        "members.signature AS parts",
         *_TEXT,
         "array_min(members).centre AS centre",
         "array_min(members.first) AS first",
@@ -267,11 +280,13 @@ def _joint_windows(windows: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
-def _hidden_repeats(windows: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The `_verified` spans between the windows and the first text that has enough of their min-hashes together."""
-    joint = stored(_joint_windows(windows, search), "joint-windows")
-    shared = _shared(joint, HotKeys.of(joint, "signature"), "centre")
-    return stored(_verified(_candidates(_repeats(shared), agreeing=1), texts, search), "hidden-passages")
+def _hidden_candidates(left_over: DataFrame, shared: DataFrame, hot: HotKeys, search: PassageSearch) -> DataFrame:
+    """`_candidates` between left-over windows and the first text that has enough of their min-hashes together."""
+    asking = stored(_joint_windows(left_over, search), "joint-windows")
+    holding = _joint_windows(with_keys_in(shared, asking.select(F.explode("parts")), hot), search)
+    firsts = holding.groupBy("signature").agg(F.min(F.struct(*_TEXT, "centre")).alias("source"))
+    repeats = look_up(asking.drop("parts"), firsts, "signature").where(_IS_REPEAT)
+    return _candidates(stored(repeats, "joint-repeats"), agreeing=1)
 
 
 def _equal_subsequences(windows: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -290,12 +305,8 @@ def _equal_subsequences(windows: DataFrame, texts: DataFrame, search: PassageSea
         holders = {name: chunk["note"].field(name).take(text) for name in _TEXT}
         return {"signature": signature[runs[:-1]]} | holders | {"start": start, "end": end}
 
-    def spans_of(excerpts: DataFrame) -> DataFrame:
-        return map_chunks(excerpts, subsequences, "signature long, doc_id long, digest long, start long, end long")
-
     excerpts = stored(_excerpts(requests, texts, search), "excerpts")
-    hot = HotKeys.of(spans_of(excerpts.sample(PROBED_SHARE, 0)), "signature", PROBED_SHARE)
-    return _shared(spans_of(excerpts), hot)
+    return shared_rows(excerpts, subsequences, "signature long, doc_id long, digest long, start long, end long")[0]
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -310,17 +321,18 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     one document, or between rows that share an id, do not count. Repeated rows are reported once.
     """
     texts = texts_of(docs, digest=text_digest()).where("doc_id IS NOT NULL")
-    hot = HotKeys.of(_windows(texts.sample(PROBED_SHARE, 0), search), "signature", PROBED_SHARE)
-    shared = _shared(_windows(texts, search), hot, "centre")
-    repeats = _repeats(shared)
+    shared, hot = _shared_windows(texts, search)
+    repeats = shared.where(_IS_REPEAT)
     verified = stored(_verified(_candidates(repeats, search.agreeing), texts, search), "verified-passages")
 
-    unexplained = _left_over(repeats, verified, search.agreeing, search)
-    doubtful = stored(look_up(shared, unexplained.select("signature"), "signature", hot=hot), "doubtful-windows")
-    verified = verified.union(_hidden_repeats(doubtful, texts, search))
+    outside = _outside_spans(repeats, verified).repartition(*_TEXT).distinct()
+    left_over = stored(_left_over(outside, verified, search.agreeing, search), "left-over-windows")
+    hidden = stored(_verified(_hidden_candidates(left_over, shared, hot, search), texts, search), "hidden-passages")
+    verified = verified.union(hidden)
+
     # Equal subsequences agree in all min-hashes, so the windows of one function reach them all.
-    unexplained = _left_over(_repeats(doubtful), verified, search.hashes, search).where("function = 0")
-    doubtful = look_up(doubtful, unexplained.select("signature"), "signature", hot=hot)
+    left_over = _left_over(left_over, verified, search.hashes, search).where("function = 0")
+    doubtful = with_keys_in(shared, left_over.select("signature"), hot)
 
     spans = (
         verified.select(*_TEXT, "start", "end", "source_id")

@@ -7,8 +7,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from assayflow.functions.segments import offsets_of
-from assayflow.llm import passages
-from assayflow.llm.compact_windows import compact_windows, sliding_jaccard
+from assayflow.llm import first_holders, passages
+from assayflow.llm.compact_windows import compact_windows, meet_often, sliding_jaccard, united
 from assayflow.llm.passages import PassageSearch, cut_repeated_passages, repeated_passages
 from tests.llm.corpus import bag, edited, kept_rows, lowered, odd_rows, prose, table
 
@@ -32,15 +32,25 @@ ROWS = [
 ]
 
 
-@given(st.lists(st.lists(st.integers(0, 12), max_size=40), min_size=1, max_size=3), st.integers(1, 7))
+@given(st.lists(st.lists(st.integers(0, 12), max_size=40), min_size=1, max_size=3), st.integers(1, 20))
 def test_windows_give_every_subsequence_its_minimum_once(sequences, length):
     values, offsets = np.array(sum(sequences, []), np.uint64), offsets_of(list(map(len, sequences)))
+    values *= 2**64 // 13
     windows = zip(*compact_windows(values, offsets, length))
     found = [(at, values[centre]) for centre, first, last in windows for at in range(first, last + 1)]
     starts = [at for low, high in zip(offsets, offsets[1:]) for at in range(low, high - length + 1)]
     assert sorted(found) == [(at, values[at : at + length].min()) for at in starts]
 
 
+def test_stretches_without_a_small_value_have_their_windows_too():
+    values = np.random.default_rng(1).integers(0, 2**64, 900, np.uint64)
+    for low, high in [(0, 46), (100, 145), (200, 246), (400, 600), (854, 900)]:
+        values[low:high] |= 2**63
+    windows = zip(*compact_windows(values, np.array([0, 500, 900]), 46))
+    found = [(at, values[centre]) for centre, first, last in windows for at in range(first, last + 1)]
+    assert sorted(found) == [(at, values[at : at + 46].min()) for at in [*range(455), *range(500, 855)]]
+
+
 def test_windows_are_few_even_for_repetitive_text():
     values = np.random.default_rng(0).integers(0, 2**64, 47_000, np.uint64)
     assert len(compact_windows(values, np.array([0, 47_000]), 46)[0]) == pytest.approx(2000, rel=0.05)
@@ -54,6 +64,18 @@ def test_sliding_similarity_matches_sets(pairs, length):
     assert sliding_jaccard(one, other, length).tolist() == [len(a & b) / len(a | b) for a, b in windows]
 
 
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 20), st.integers(0, 5)), max_size=15), st.integers(1, 3))
+def test_sweeps_over_intervals_match_counting_their_places(drawn, depth):
+    group, first, extent = np.array(sorted(drawn), np.int64).reshape(-1, 3).T
+    places = [[(own, at) for at in range(low, low + more + 1)] for own, low, more in sorted(drawn)]
+    covered = Counter(sum(places, []))
+    is_deep = [any(covered[place] >= depth for place in own) for own in places]
+    assert meet_often(group, first, first + extent, depth).tolist() == is_deep
+    heads, ends = united(group, first, first + extent)
+    assert list(zip(group[heads], first[heads])) == sorted((own, at) for own, at in covered if not covered[own, at - 1])
+    assert list(zip(group[heads], ends)) == sorted((own, at) for own, at in covered if not covered[own, at + 1])
+
+
 def span_of(row: tuple, passage: str, source_id: int) -> tuple:
     """The stretch of a row from the first two words of a passage to its last two."""
     words = passage.split()
@@ -72,7 +94,8 @@ EXPECTED = Counter(
 
 
 def test_planted_passages_are_found_to_the_character_and_nothing_else(spark, any_scale, monkeypatch):
-    monkeypatch.setattr(passages, "PROBED_SHARE", 0.5)
+    monkeypatch.setattr(first_holders, "PROBED_SHARE", 0.5)
+    monkeypatch.setattr(first_holders, "BLOCK_ROWS", 1000)
     monkeypatch.setattr(passages, "REQUESTS_PER_ROW", 5)
     assert bag(repeated_passages(table(spark, ROWS)), "doc_id", "source_id", "start", "end", "is_source") == EXPECTED
 
