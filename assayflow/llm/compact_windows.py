@@ -3,7 +3,7 @@
 import numpy as np
 
 from assayflow.functions.segments import offsets_of
-from assayflow.llm.arrays import ranges
+from assayflow.llm.arrays import coded, ranges
 
 # A subsequence of random hashes has about so many that count as small.
 SMALL_PER_SUBSEQUENCE = 6
@@ -65,10 +65,10 @@ def united(group: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.n
     return heads, np.maximum.reduceat(last, heads)
 
 
-def _distinct_in_windows(values: np.ndarray, positions: np.ndarray, length: int) -> np.ndarray:
+def _distinct_in_windows(codes: np.ndarray, positions: np.ndarray, length: int) -> np.ndarray:
     """For each start, the number of different values within `length` positions. A value counts where it is first."""
-    order = np.argsort(values, kind="stable")
-    values, positions = values[order], positions[order]
+    ordered = np.sort(codes << 32 | positions)
+    values, positions = ordered >> 32, ordered & 2**32 - 1
     previous = np.concatenate([[-1], np.where(values[1:] == values[:-1], positions[:-1], -1)])
     ends = np.bincount(positions + 1)
     return np.cumsum(np.bincount(np.maximum(previous, positions - length) + 1, minlength=len(ends)) - ends)[:-1]
@@ -76,6 +76,6 @@ def _distinct_in_windows(values: np.ndarray, positions: np.ndarray, length: int)
 
 def sliding_jaccard(one: np.ndarray, other: np.ndarray, length: int) -> np.ndarray:
     """For each start in two equally long sequences, the Jaccard similarity of their next `length` values as sets."""
-    positions = np.arange(len(one))
-    union = _distinct_in_windows(np.column_stack([one, other]).ravel(), np.repeat(positions, 2), length)
-    return (sum(_distinct_in_windows(side, positions, length) for side in (one, other)) - union) / union
+    positions, codes = np.arange(len(one)), coded(np.column_stack([one, other]).ravel())[0]
+    union = _distinct_in_windows(codes, np.repeat(positions, 2), length)
+    return (sum(_distinct_in_windows(codes[side::2], positions, length) for side in (0, 1)) - union) / union

@@ -25,6 +25,8 @@ PROBED_SHARE = 1 / 32
 # About so many rows are packed at a time, and so many meet in a shard.
 BLOCK_ROWS = 2**19
 LEAST_SHARDS = 512
+# A kernel of many small steps needs this much text at a time to spread their fixed cost.
+KERNEL_BYTES = 2**21
 
 
 def _blocks(parts: Iterable[dict], layout: np.dtype, block_rows: int) -> Iterator[np.ndarray]:
@@ -58,7 +60,7 @@ def shared_rows(
     shards = max(math.ceil(signatures.count() / PROBED_SHARE / block_rows), LEAST_SHARDS)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _blocks(map(kernel, chunks(batches)), layout, block_rows):
+        for rows in _blocks(map(kernel, chunks(batches, KERNEL_BYTES)), layout, block_rows):
             salt = (rows["doc_id"] ^ rows["digest"]) * _is_in(rows["signature"], hot_signatures)
             shard = (scrambled((rows["signature"] ^ salt).view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
             order = np.argsort(shard, kind="stable")

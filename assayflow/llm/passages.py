@@ -306,7 +306,11 @@ def _equal_subsequences(windows: DataFrame, texts: DataFrame, search: PassageSea
         return {"signature": signature[runs[:-1]]} | holders | {"start": start, "end": end}
 
     excerpts = stored(_excerpts(requests, texts, search), "excerpts")
-    return shared_rows(excerpts, subsequences, "signature long, doc_id long, digest long, start long, end long")[0]
+    equal, _ = shared_rows(excerpts, subsequences, "signature long, doc_id long, digest long, start long, end long")
+    # No passage has fewer characters than a tile, so those that begin in the same one overlap.
+    tiled = equal.groupBy(*_TEXT, F.expr(_IS_REPEAT), F.expr(f"start DIV {2 * search.words - 1}"))
+    ends = F.min("start").alias("start"), F.max("end").alias("end")
+    return tiled.agg(*ends, F.min("source.doc_id").alias("source_id")).select(*_TEXT, "start", "end", "source_id")
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -337,7 +341,7 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     spans = (
         verified.select(*_TEXT, "start", "end", "source_id")
         .union(verified.select(*_SOURCE, "source_start", "source_end", "source_id").distinct())
-        .union(_equal_subsequences(doubtful, texts, search).select(*_TEXT, "start", "end", "source.doc_id"))
+        .union(_equal_subsequences(doubtful, texts, search))
         .withColumn("is_source", F.expr("doc_id = source_id"))
     )
     return _merged(spans, [*_TEXT, "is_source"], "start", "end", F.min("source_id").alias("source_id"))
