@@ -7,7 +7,9 @@ overlap and name the same document, the two stretches are compared exactly.
 
 That first document may share just a phrase, and hide a later one that shares the whole passage; in a large corpus
 it usually does. Subsequences that are left over are therefore matched again, with the first document that has enough
-of their min-hashes together, for every choice of these. What is left even then is grouped by its whole content.
+of their min-hashes together, for every choice of these. Among variants of one text even that document may be too far
+off, so what still has no partner is searched for exactly, in all earlier holders of those min-hashes. Last, the
+subsequences that reach out of their spans are grouped by their whole content.
 """
 
 import math
@@ -26,6 +28,7 @@ from assayflow.llm.arrays import as_binaries, from_binaries, owners, ranges
 from assayflow.llm.compact_windows import compact_windows, meet_often, sliding_jaccard, united
 from assayflow.llm.first_holders import LEAST_SHARDS, shared_rows
 from assayflow.llm.joins import HotKeys, broadcast_if_small, look_up, narrowed_to_ids, with_keys_in, with_verdicts
+from assayflow.llm.prefix_filter import earlier_partners
 from assayflow.llm.scratch import stored
 from assayflow.llm.texts import Words, chunk_slices, chunks, map_chunks, text_digest, texts_of, whole_text
 
@@ -35,6 +38,7 @@ WINDOWS_PER_BUCKET = 2**16
 
 _TEXT = ("doc_id", "digest")
 _SOURCE = ("source_id", "source_digest")
+_ROLES = ("asked", "held", "settled")
 _IS_REPEAT = "source.doc_id < doc_id"
 
 
@@ -192,7 +196,8 @@ def _excerpts(requests: DataFrame, texts: DataFrame, search: PassageSearch) -> D
 def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Runs of similar subsequences, cut to their first and last common shingle, as spans of both texts.
 
-    `first` and `last` are the starts of the subsequences that lie wholly in the span.
+    `first` and `last` are the starts of the subsequences that lie wholly in the span, and `run_first` and `run_last`
+    those of all the similar ones.
     """
     sides = F.expr("""array(struct(doc_id, digest, 0 AS by, false AS is_source),
                             struct(source_id AS doc_id, source_digest AS digest, shift AS by, true AS is_source))""")
@@ -219,6 +224,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
         pair, origins = owner[low], chunk["origins"].flatten().to_numpy().reshape(-1, 2)
 
         columns = {"pair": chunk["pair"].take(pair)}
+        columns |= {"run_first": low - offsets[pair], "run_last": high - search.length - offsets[pair]}
         own, other = (pa.array(hashes + owner.astype(np.uint64)) for hashes in (own, other))
         for side, (prefix, hashes, others) in enumerate([("", own, other), ("source_", other, own)]):
             common = np.flatnonzero(pc.is_in(hashes, others))
@@ -229,8 +235,12 @@ def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
         return columns
 
     spans = (f"{side}{name} long" for side in ("", "source_") for name in ("first", "last", "start", "end"))
-    verified = map_chunks(pairs, verify, ", ".join([f"pair {pairs.schema['pair'].dataType.simpleString()}", *spans]))
-    return verified.select(*(f"pair.{name}" for name in (*_TEXT, *_SOURCE)), *verified.columns[1:])
+    runs = f"pair {pairs.schema['pair'].dataType.simpleString()}, run_first long, run_last long"
+    return map_chunks(pairs, verify, ", ".join([runs, *spans])).selectExpr(
+        *(f"pair.{name}" for name in (*_TEXT, *_SOURCE)),
+        *(f"pair.first + {name} AS {name}" for name in ("first", "last", "run_first", "run_last")),
+        *(f"{side}{name}" for side in ("", "source_") for name in ("start", "end")),
+    )
 
 
 def _left_over(repeats: DataFrame, verified: DataFrame, known: int, search: PassageSearch) -> DataFrame:
@@ -258,7 +268,7 @@ def _joint_windows(windows: DataFrame, search: PassageSearch) -> DataFrame:
     """One window, with one `signature` for those of its `parts`, for any `agreeing` windows with a start in common.
 
     The windows of one function never overlap, so the last of each that opened before is all that a window can meet.
-    Windows that all name one source are left out, since they have been candidates already.
+    All of them have the starts from `low` to `high`.
     """
     functions, own = range(search.hashes), F.struct("signature", "centre", "first", "last", "source")
     before = Window.partitionBy(*_TEXT).orderBy("first", "function").rowsBetween(Window.unboundedPreceding, -1)
@@ -270,25 +280,76 @@ def _joint_windows(windows: DataFrame, search: PassageSearch) -> DataFrame:
     members = [f"members[{at}]" for at in range(search.agreeing)]
     overlap = " AND ".join(f"{member}.last >= first" for member in members)
     disagree = " OR ".join(f"{member}.source <> source" for member in members)
-    return joined.where(overlap).where(disagree).selectExpr(
+    return joined.where(overlap).selectExpr(
         "xxhash64(sort_array(members.signature)) AS signature",
         "members.signature AS parts",
         *_TEXT,
         "array_min(members).centre AS centre",
         "array_min(members.first) AS first",
         "array_max(members.last) AS last",
+        "array_max(members.first) AS low",
+        "array_min(members.last) AS high",
+        f"{disagree} AS sources_differ",
     )
 
 
 def _hidden_candidates(left_over: DataFrame, shared: DataFrame, hot: HotKeys, search: PassageSearch) -> DataFrame:
-    """`_candidates` between left-over windows and the first text that has enough of their min-hashes together."""
-    asking = stored(_joint_windows(left_over, search), "joint-windows")
+    """`_candidates` between left-over windows and the first text that has enough of their min-hashes together.
+
+    Windows that all name one source have been compared with it already, and wait for `_remaining_candidates`.
+    """
+    asking = _joint_windows(left_over, search).where("sources_differ")
+    asking = stored(asking.select("signature", "parts", *_TEXT, "centre", "first", "last"), "joint-windows")
     holding = _joint_windows(with_keys_in(shared, asking.select(F.explode("parts")), hot), search)
-    firsts = holding.groupBy("signature").agg(F.min(F.struct(*_TEXT, "centre")).alias("source"))
+    firsts = holding.where("sources_differ").groupBy("signature").agg(F.min(F.struct(*_TEXT, "centre")).alias("source"))
     repeats = look_up(asking.drop("parts"), firsts, "signature").where(_IS_REPEAT)
     return _candidates(stored(repeats, "joint-repeats"), agreeing=1)
 
 
+def _contested(windows: DataFrame, settled: DataFrame) -> DataFrame:
+    """Requests for the stretches in which a window holds, or `asks` at starts that are not `settled`."""
+    roles = windows.selectExpr(*_TEXT, "first", "last", "IF(asks, 'asked', 'held') AS role")
+    edges = _edges(roles.union(settled.withColumn("role", F.lit("settled"))), 1)
+    sweep = Window.partitionBy(*_TEXT).orderBy("at")
+    is_open = {role: F.sum(F.expr(f"IF(role = '{role}', step, 0)")).over(sweep) > 0 for role in _ROLES}
+    pieces = edges.withColumns(is_open | {"first": F.col("at"), "last": F.lead("at").over(sweep) - 1})
+    pieces = pieces.withColumn("ask", F.expr("IF(asked AND NOT settled, struct(first, last), NULL)"))
+    pieces = pieces.where("first <= last AND (held OR ask IS NOT NULL)")
+    stretches = _merged(pieces, _TEXT, "first", "last", F.sort_array(F.collect_list("ask")).alias("asks"))
+    note = "struct(doc_id, digest, first, asks.first AS ask_first, asks.last AS ask_last) AS note"
+    return stretches.selectExpr(*_TEXT, "first", "last", note)
+
+
+def _remaining_candidates(
+    left_over: DataFrame, verified: DataFrame, shared: DataFrame, hot: HotKeys, texts: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """A similar partner for each subsequence that has none yet, if any earlier holder of enough min-hashes is one."""
+    settled = verified.selectExpr(*_TEXT, "run_first AS first", "run_last AS last")
+    unsettled = stored(_left_over(left_over, settled, search.agreeing, search), "unsettled-windows")
+    asking = _joint_windows(unsettled, search).withColumn("asks", F.lit(True))
+    holding = _joint_windows(with_keys_in(shared, unsettled.select("signature"), hot), search)
+    both = asking.union(holding.withColumn("asks", F.lit(False)))
+    both = stored(both.selectExpr("signature", *_TEXT, "low AS first", "high AS last", "asks"), "rival-windows")
+    ends = F.expr("min(IF(asks, NULL, doc_id)) AS first_holder"), F.expr("max(IF(asks, doc_id, NULL)) AS last_asker")
+    rivals = look_up(both, both.groupBy("signature").agg(*ends).where("first_holder < last_asker"), "signature")
+    requests = _contested(rivals.where("IF(asks, first_holder < doc_id, doc_id < last_asker)"), settled)
+    excerpts = stored(_excerpts(requests, texts, search).select("note.*", "text"), "contested-excerpts")
+
+    def shingling(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        shingles = _Shingles(column, search.shingle_words)
+        return shingles.hashes(), shingles.offsets
+
+    pairs = earlier_partners(excerpts, shingling, search.length, search.similarity).selectExpr(
+        *_TEXT,
+        "source.doc_id AS source_id",
+        "source.digest AS source_digest",
+        "source.first - first AS shift",
+        "first",
+        "first AS last",
+    )
+    return _merged(pairs, [*_TEXT, *_SOURCE, "shift"], "first", "last")
+
+
 def _equal_subsequences(windows: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Among all subsequences of the windows, the spans of those whose shingles are just those of another document's."""
     requests = windows.select(*_TEXT, "first", "last", F.struct(*_TEXT).alias("note"))
@@ -333,6 +394,8 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     left_over = stored(_left_over(outside, verified, search.agreeing, search), "left-over-windows")
     hidden = stored(_verified(_hidden_candidates(left_over, shared, hot, search), texts, search), "hidden-passages")
     verified = verified.union(hidden)
+    remaining = _remaining_candidates(left_over, verified, shared, hot, texts, search)
+    verified = verified.union(stored(_verified(remaining, texts, search), "remaining-passages"))
 
     # Equal subsequences agree in all min-hashes, so the windows of one function reach them all.
     left_over = _left_over(left_over, verified, search.hashes, search).where("function = 0")

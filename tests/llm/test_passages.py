@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -130,6 +131,60 @@ def test_a_verbatim_repeat_is_found_although_an_earlier_near_copy_has_its_min_ha
     assert bag(found, "doc_id", "source_id", "start", "end") == expected
 
 
+def variants(count: int, seed: int) -> list[str]:
+    """Made up for the test: a template whose slots are filled from a few words, after openings of their own."""
+    dice, words = random.Random(seed), prose(130, seed).split()
+    filled = (
+        [f"slot{at}{dice.choice('abc')}" if at % 12 == 6 else word for at, word in enumerate(words)]
+        for _ in range(count)
+    )
+    return [" ".join([*prose(at % 4 * 20, 1000 * seed + at).split(), *own]) for at, own in enumerate(filled)]
+
+
+def revisions(count: int, seed: int) -> list[str]:
+    """Made up for the test: each text differs from the one before it in one more word."""
+    places = random.Random(seed).sample(range(90), count)
+    return [edited(prose(90, seed), *places[:at]) for at in range(count)]
+
+
+def against_all_pairs(texts: list[str], spans: list) -> tuple[set, set, set]:
+    """The stretches with a similar earlier one; those that the spans miss; and covered words that are in none."""
+    covered = {
+        (row.doc_id, at)
+        for row in spans
+        for at in range(len(texts[row.doc_id][: row.start].split()), len(texts[row.doc_id][: row.end].split()))
+    }
+    earlier, repeats, missed = set(), set(), set()
+    for doc_id, words in enumerate(map(str.split, texts)):
+        shingles = [" ".join(words[at : at + 5]) for at in range(len(words) - 4)]
+        stretches = [frozenset(shingles[at : at + 46]) for at in range(len(words) - 49)]
+        for start, own in enumerate(stretches):
+            similar = [other for other in earlier if (both := len(own & other)) / (len(own) + len(other) - both) >= 0.8]
+            common = [[at for at in range(start, start + 46) if shingles[at] in other] for other in similar]
+            if common:
+                repeats.add((doc_id, start))
+                if not any(all((doc_id, at) in covered for at in range(each[0], each[-1] + 5)) for each in common):
+                    missed.add((doc_id, start))
+        earlier.update(stretches)
+    return repeats, missed, covered - {(doc_id, start + at) for doc_id, start in repeats for at in range(50)}
+
+
+def test_near_repeats_among_variants_match_a_comparison_of_all_pairs(spark, at_scale):
+    texts = [*variants(30, 7), *revisions(12, 8)]
+    spans = repeated_passages(table(spark, list(enumerate(texts)))).where("NOT is_source").collect()
+    repeats, missed, wrong = against_all_pairs(texts, spans)
+    assert len(repeats) > 1000
+    assert (len(missed), len(wrong)) == (0, 0), f"of {len(repeats)}"
+
+
+def test_verified_starts_count_from_the_start_of_the_text(spark):
+    rows = [(1, 0, PASSAGE), (2, 0, f"{LONG} {PASSAGE}")]
+    texts = spark.createDataFrame(rows, "doc_id long, digest long, text string")
+    pair = "doc_id long, digest long, source_id long, source_digest long, shift int, first int, last int"
+    verified = passages._verified(spark.createDataFrame([(2, 0, 1, 0, -200, 200, 200)], pair), texts, PassageSearch())
+    assert bag(verified, "doc_id", "first", "last") == {(2, 200, 200): 1}
+
+
 def test_cutting_leaves_the_first_copy(spark):
     texts = f"é {PASSAGE} {COMMON}", f"ü {COMMON} two words {PASSAGE} end", PASSAGE, None
     rows = [*enumerate(texts, 1), (None, PASSAGE)]
