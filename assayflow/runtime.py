@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -45,6 +46,7 @@ SMALLEST_PARTITION_CELLS = 60_000
 LARGEST_PARTITION_CELLS = 16_000_000
 
 _SHORT_LIVED: ContextVar[list[ScratchFolder]] = ContextVar("short_lived")
+_FOLDERS: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -93,7 +95,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     _SHORT_LIVED.get([]).append(folder)
     path = f"{folder.path}/table"
     df.write.options(**SCRATCH_TABLE_OPTIONS).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that `stored` returned, once nothing will read them again."""
+    for table in tables:
+        _FOLDERS.pop(table).remove()
 
 
 @contextmanager
