@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from assayflow.llm import quality
 from assayflow.llm.decontamination import benchmark_matches
+from assayflow.llm.divergence import audit_sources
 from assayflow.llm.language_model import score_documents
 from assayflow.llm.licenses import scan_licenses
 from assayflow.llm.line_dedup import Boilerplate, line_report
 from assayflow.llm.passages import repeated_passages
 from assayflow.llm.pieces import encode_documents
+from assayflow.llm.ranking import rank_documents
 from assayflow.llm.sharding import assign_shards, shard_of_document
 from assayflow.llm.simhash import near_duplicate_groups
 from assayflow.llm.texts import whole_text
@@ -23,6 +25,7 @@ WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 1
 PIECE_MODEL = "piece_bpe_32k.model"
 BOILERPLATE = Boilerplate(min_chars=40, min_documents=5, descending=True)
 SHARDS = 8
+PASSING_SCORE = 0.7
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -108,3 +111,19 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of fifty words or more that another document has too, verbatim or nearly."""
     return repeated_passages(_documents(spark, data_dir)).select("doc_id", "source_id", "start", "end", "is_source")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance from every other of its language, and the fifty terms that it favours most."""
+    audit = audit_sources(_documents(spark, data_dir))
+    pairs = audit.distances().selectExpr("lang", "source", "'pair'", "other", "distance", "rank")
+    terms = audit.telling_terms(top=50).selectExpr("lang", "source", "'term'", "term", "excess", "rank")
+    return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality from 0 to 1, learned from three in four of the `labels`. The cut lies at 0.7."""
+    held_out = F.expr("crc32(CAST(doc_id AS string)) % 4 <=> 2")
+    ranked = rank_documents(_documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~held_out))
+    score, predicted = ranked.cut.score(PASSING_SCORE), F.col("kept").cast("int")
+    return ranked.scores.select("doc_id", held_out, score, predicted).toDF("doc_id", "held_out", "score", "predicted")

@@ -55,3 +55,31 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+SOURCE_DISTANCES_AND_TERMS = rf"""
+WITH texts AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           regexp_extract_all({_LOWER}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents),
+uses AS (SELECT document, lang, source, unnest(terms) AS term FROM texts),
+kept AS (SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT document) >= 30),
+overall AS (
+    SELECT lang, term, 1 + 1000000000 * (n::HUGEINT + 5) // sum(n + 5) OVER (PARTITION BY lang) AS q FROM kept),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (
+    SELECT lang, source, term, q, coalesce(n, 0) AS n
+    FROM sources JOIN overall USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL) USING (lang, source, term)),
+shares AS (
+    SELECT *, 1 + 1000000000 * (n::HUGEINT + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS p FROM counts),
+gaps AS (
+    SELECT lang, one.source, other.source AS item, abs(one.p - other.p) AS gap
+    FROM shares AS one JOIN shares AS other USING (lang, term)
+    UNION ALL SELECT lang, one.source, other.source, 0 FROM sources AS one JOIN sources AS other USING (lang)),
+found AS (
+    SELECT lang, source, 'pair' AS part, item, sum(gap) AS value FROM gaps WHERE source != item GROUP BY ALL
+    UNION ALL SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM found QUALIFY part = 'pair' OR rank <= 50
+"""
