@@ -1,29 +1,51 @@
 """Maps and aggregates over Arrow batches, for work whose state is a matrix."""
 
 import functools
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator
-from typing import TypeVar
+from contextlib import contextmanager
+from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import RDD, StorageLevel, TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from assayflow.runtime import release, stored
+
 State = TypeVar("State")
 
 # The most partial states that meet in one place, and the most numbers in them if they are large.
 FAN_IN = 32
 FAN_IN_NUMBERS = 2**24
+# A Python worker has far more objects than this once it has imported its libraries.
+MODULE_OBJECTS = 10_000
+# Held rows are put together into batches of about this size.
+HELD_BYTES = 2**23
 
 _PARTIALS = "part bigint, state binary"
 
 
+def settle_worker() -> None:
+    """Exempt what a Python worker has imported from the garbage collection that follows each of its tasks.
+
+    Walking those objects takes longer than a short task does.
+    """
+    if gc.get_freeze_count() < MODULE_OBJECTS:
+        gc.freeze()
+
+
+def _non_empty(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    settle_worker()
+    return filter(len, batches)
+
+
 def map_batches(
     df: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
     """Replace each non-empty batch by the batches that `kernel` makes of it."""
-    return df.mapInArrow(lambda batches: (made for batch in filter(len, batches) for made in kernel(batch)), schema)
+    return df.mapInArrow(lambda batches: (made for batch in _non_empty(batches) for made in kernel(batch)), schema)
 
 
 def aggregate_batches(
@@ -39,25 +61,77 @@ def aggregate_batches(
     """
 
     def summarise_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states = map(summarise, filter(len, batches))
+        states = map(summarise, _non_empty(batches))
         if (first := next(states, None)) is not None:
             state = cloudpickle.dumps(functools.reduce(merge, states, first))
             yield pa.record_batch({"part": [TaskContext.get().partitionId()], "state": [state]})
 
-    def merged(partials: pa.Table) -> State:
-        states = (cloudpickle.loads(state.as_buffer()) for state in partials.sort_by("part")["state"])
-        return functools.reduce(merge, states)
+    def merged(partials: Iterable[tuple[int, bytes]]) -> State:
+        return functools.reduce(merge, (cloudpickle.loads(state) for _, state in sorted(partials)))
 
     def merge_group(partials: pa.Table) -> pa.Table:
-        return pa.table({"part": partials["parent"][:1], "state": [cloudpickle.dumps(merged(partials))]})
+        state = merged(zip(partials["part"].to_pylist(), partials["state"].to_pylist()))
+        return pa.table({"part": partials["parent"][:1], "state": [cloudpickle.dumps(state)]})
 
     level = df.mapInArrow(summarise_partition, _PARTIALS)
     parts = level.rdd.getNumPartitions()
     while parts > fan_in:
         groups = level.selectExpr("*", f"part DIV {fan_in} AS parent").groupBy("parent")
         level, parts = groups.applyInArrow(merge_group, _PARTIALS), math.ceil(parts / fan_in)
-    remaining = level.toArrow()
-    return merged(remaining) if remaining.num_rows else None
+    return merged(remaining) if (remaining := level.collect()) else None
+
+
+class HeldTable(NamedTuple):
+    """A stored `table` of a few large rows, whose `batches` stay on the executors for hundreds of scans.
+
+    Such a scan has nothing to optimise, and planning it would take longer than running it, so it is a plain job.
+    """
+
+    table: DataFrame
+    batches: RDD
+
+    def aggregate(
+        self, summarise: Callable[[pa.RecordBatch], State], merge: Callable[[State, State], State], fan_in: int = FAN_IN
+    ) -> State | None:
+        """One scan, with the result of `aggregate_batches`."""
+
+        def merged(states: Iterator[State]) -> list[State]:
+            return [functools.reduce(merge, states, first) for first in states]
+
+        def merge_group(partials: Iterable[tuple[int, State]]) -> list[State]:
+            return merged(state for _, state in sorted(partials))
+
+        def summarise_partition(part: int, batches: Iterable[pa.RecordBatch]) -> list[tuple[int, State]]:
+            return [(part, state) for state in merged(map(summarise, _non_empty(batches)))]
+
+        level, parts = self.batches.mapPartitionsWithIndex(summarise_partition), self.batches.getNumPartitions()
+        while parts > fan_in:
+            parts = math.ceil(parts / fan_in)
+            level = level.groupBy(lambda partial: partial[0] // fan_in, parts).flatMapValues(merge_group)
+        return next(iter(merge_group(level.collect())), None)
+
+
+def _batches_of(rows: Iterable) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(pa.RecordBatch.from_pylist([row.asDict()]))
+        if (size := size + waiting[-1].nbytes) >= HELD_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+@contextmanager
+def held_for_scans(df: DataFrame) -> Iterator[HeldTable]:
+    """Store and cache `df` for the length of a block. What a lost executor held is read again, not recomputed."""
+    table = stored(df, "scanned")
+    batches = table.rdd.mapPartitions(_batches_of).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield HeldTable(table, batches)
+    finally:
+        batches.unpersist()
+        release(table)
 
 
 def fan_in_for(numbers: int) -> int:

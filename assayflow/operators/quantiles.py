@@ -74,23 +74,26 @@ class OrderStatistics:
     """Finds the values at given ranks, for each element of an array expression and each subset of rows.
 
     Subsets are SQL conditions and may overlap, as the training rows of cross-validation folds do; all
-    are served by the same scans. `n_present` and `n_missing` are indexed by subset and element.
+    are served by the same scans. `n_present` and `n_missing` are indexed by subset and element. A row's
+    elements are numbered from the SQL expression `first`, so groups of rows can have elements of their own.
     """
 
-    def __init__(self, df: DataFrame, array: str, width: int, subsets: Sequence[str] = ALL_ROWS):
+    def __init__(self, df: DataFrame, array: str, width: int, subsets: Sequence[str] = ALL_ROWS, first: str = "0"):
         self._members = [f"in_subset_{at}" for at in range(len(subsets))]
         # Flags that merely renamed the filter's conditions would have the planner list every mix of old and new names.
         flags = [f"if({condition}, 1, 0) AS {member}" for condition, member in zip(subsets, self._members)]
-        self._cells = array_cells(df.where(numeric.any_of(subsets)), array, flags)
+        cells = array_cells(df.where(numeric.any_of(subsets)), array, [*flags, f"{first} AS first_element"])
+        self._cells = cells.withColumn(POSITION, F.col(POSITION) + F.col("first_element"))
         self._coarse = _Buckets.count(self._cells, POSITION, _LOGARITHMIC_BUCKET, self._members)
         gaps = np.isnan(self._coarse.low)
         self.n_present = self._coarse.totals(~gaps, width)
         self.n_missing = self._coarse.totals(gaps, width)
 
-    def at(self, ranks: np.ndarray, rank_error: float = 0.0) -> np.ndarray:
+    def at(self, ranks: np.ndarray, rank_error: float = 0.0, divisions: int | None = None) -> np.ndarray:
         """The present values at `ranks[subset, element, :]`, counted from 0; NaN where there is none.
 
-        With a `rank_error`, a value may come from up to that share of its column earlier.
+        With a `rank_error`, a value may come from up to that share of its column earlier. With a fixed number
+        of `divisions` a pass, it then depends on its own column alone.
         """
         values = np.full(ranks.shape, np.nan)
         wanted = np.flatnonzero((ranks >= 0) & (ranks < self.n_present[..., None]))
@@ -105,7 +108,9 @@ class OrderStatistics:
                 return values
             wanted, subset, element, rank = (part[unsettled] for part in (wanted, subset, element, rank))
             divided, first, range_id = np.unique(bucket[unsettled], return_index=True, return_inverse=True)
-            buckets = self._divide(element[first], buckets.low[divided], buckets.high[divided], buckets.size[divided])
+            ranges = element[first], buckets.low[divided], buckets.high[divided], buckets.size[divided]
+            shared = min(max(BUCKETS_PER_PASS // len(divided), FEWEST_DIVISIONS), MOST_DIVISIONS)
+            buckets = self._divide(*ranges, divisions or shared)
 
     def after_filling(self, ranks: np.ndarray) -> np.ndarray:
         """The values that would be at `ranks` once every gap is filled with its column's median."""
@@ -123,9 +128,10 @@ class OrderStatistics:
         ranks = np.concatenate([np.floor(position), np.ceil(position)], axis=-1).astype(np.int64)
         return _between(*np.split(find(ranks), 2, axis=-1), position - np.floor(position))
 
-    def _divide(self, element: np.ndarray, low: np.ndarray, high: np.ndarray, size: np.ndarray) -> _Buckets:
+    def _divide(
+        self, element: np.ndarray, low: np.ndarray, high: np.ndarray, size: np.ndarray, divisions: int
+    ) -> _Buckets:
         """Count the cells of each range in equal slices, or value by value if they are few."""
-        divisions = min(max(BUCKETS_PER_PASS // len(low), FEWEST_DIVISIONS), MOST_DIVISIONS)
         ranges = table_of_columns(
             self._cells.sparkSession,
             [np.arange(len(low)), element, low, high, size <= divisions],

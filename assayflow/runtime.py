@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -108,7 +108,7 @@ def release(*tables: DataFrame) -> None:
 
 @contextmanager
 def short_lived_tables() -> Iterator[None]:
-    """Delete, at the end of a block, the tables that this thread has `stored` within it."""
+    """Delete, at the end of a block, the tables that were `stored` within it, by this thread or `in_parallel`."""
     token = _SHORT_LIVED.set(made := [])
     try:
         yield
@@ -145,7 +145,7 @@ def partitions_for(rows: int, width: int, spark: SparkSession | None = None) ->
 def in_parallel(spark: SparkSession, work: Callable[[Any], Any], items: Iterable, at_once: int) -> list:
     """Apply `work` to each item on its own thread, so that Spark overlaps their jobs."""
     with ThreadPoolExecutor(max_workers=max(1, at_once)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:
