@@ -6,12 +6,6 @@ import pyarrow as pa
 from assayflow.functions.segments import offsets_of
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of all the given ranges, one range after the other."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each position, the number of the sequence that holds it."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

@@ -1,14 +1,46 @@
-"""The arithmetic of passage search: compact windows (Feng and Deng, 2021), and exact sliding similarity."""
+"""The arithmetic of passage search: compact windows (Feng and Deng, 2021), and the join of their intervals."""
+
+from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 
-from assayflow.functions.segments import offsets_of
-from assayflow.llm.arrays import coded, ranges
+from assayflow.functions.segments import offsets_of, ranges
 
 # A subsequence of random hashes has about so many that count as small.
 SMALL_PER_SUBSEQUENCE = 6
 
 
+@dataclass(frozen=True)
+class PassageSearch:
+    """Stretches of `words` words repeat if their sets of shingles have this Jaccard `similarity`.
+
+    They are compared if `agreeing` of `hashes` min-hashes are equal: by default 99.8% of the just similar enough.
+    """
+
+    words: int = 50
+    shingle_words: int = 5
+    similarity: float = 0.8
+    hashes: int = 6
+    agreeing: int = 2
+
+    def __post_init__(self):
+        in_order = 1 <= self.shingle_words <= self.words < 2**12 and 1 <= self.agreeing <= self.hashes < 2**8
+        if not in_order or not 0 < self.similarity <= 1:
+            raise ValueError(f"impossible settings: {self}")
+
+    @property
+    def length(self) -> int:
+        """The number of shingles in the shortest passage."""
+        return self.words - self.shingle_words + 1
+
+    def most_sizes(self) -> np.ndarray:
+        """For each overlap, the largest sum of two sets' sizes at which it makes them similar."""
+        overlap, union = np.ogrid[: self.length + 1, 1 : 2 * self.length + 1]
+        most = overlap[:, 0] + np.count_nonzero(overlap / union >= self.similarity, axis=1)
+        return most.clip(0, 2 * self.length).astype(np.int16)
+
+
 def _possible_minima(values: np.ndarray, length: int) -> np.ndarray:
     """The positions of the small values, and of all values in stretches of `length` or more that have no small one."""
     is_possible = values <= (2**64 - 1) * min(SMALL_PER_SUBSEQUENCE, length) // length
@@ -30,52 +62,39 @@ def compact_windows(values: np.ndarray, offsets: np.ndarray, length: int) -> tup
     """
     low, high, found = offsets[:-1], offsets[1:], [np.empty((3, 0), np.int64)]
     possible = _possible_minima(values, length)
-    possible_values = values[possible]
-    while (is_long := high - low >= length).any():
-        low, high = low[is_long], high[is_long]
-        begins = np.searchsorted(possible, low)
-        sizes = np.searchsorted(possible, high) - begins
-        positions, bounds = ranges(begins, sizes), offsets_of(sizes)
+    # Each range is also known by the part of the possible minima that lies in it.
+    possible_values, begin, end = values[possible], possible.searchsorted(low), possible.searchsorted(high)
+    while len(long := np.flatnonzero(high - low >= length)):
+        low, high, begin, end = low[long], high[long], begin[long], end[long]
+        bounds, owner = offsets_of(end - begin), np.arange(len(long)).repeat(end - begin)
+        positions = (begin - bounds[:-1])[owner] + np.arange(len(owner))
         inside = possible_values[positions]
-        least = np.flatnonzero(inside == np.repeat(np.minimum.reduceat(inside, bounds[:-1]), sizes))
-        at, node = possible[positions[least]], np.searchsorted(bounds, least, "right") - 1
-
-        is_first, is_last = np.diff(node, prepend=-1) > 0, np.diff(node, append=len(low)) > 0
-        left = np.where(is_first, low[node], np.roll(at, 1) + 1)
-        opens = is_first | (at - left >= length)
-        closes = np.roll(opens, -1)
+        least = np.flatnonzero(inside == np.minimum.reduceat(inside, bounds[:-1])[owner])
+        at, node = possible[chosen := positions[least]], owner[least]
+
+        is_edge = np.concatenate([[True], node[1:] > node[:-1], [True]])
+        (firsts,), (lasts,) = np.nonzero(is_edge[:-1]), np.nonzero(is_edge[1:])
+        left, left_begin = np.append(0, at[:-1] + 1), np.append(0, chosen[:-1] + 1)
+        left[firsts], left_begin[firsts] = low, begin
+        is_edge[:-1] |= at - left >= length
+        opens, closes = np.flatnonzero(is_edge[:-1]), np.flatnonzero(is_edge[1:])
         first, last = np.maximum(low[node], at - length + 1)[opens], np.minimum(at, high[node] - length)[closes]
         found.append(np.array([at[opens], first, last]))
-        low, high = np.concatenate([left, at[is_last] + 1]), np.concatenate([at, high])
+        low, high = np.concatenate([left, at[lasts] + 1]), np.concatenate([at, high])
+        begin, end = np.concatenate([left_begin, chosen[lasts] + 1]), np.concatenate([chosen, end])
     return tuple(np.hstack(found))
 
 
-def meet_often(group: np.ndarray, first: np.ndarray, last: np.ndarray, depth: int) -> np.ndarray:
-    """Which intervals, of 31-bit places, have a place that lies in `depth` or more intervals of their group."""
-    first, last = (group << 32) + first, (group << 32) + last
-    opens = np.sort(first)
-    deep = opens[np.searchsorted(opens, opens, "right") - np.searchsorted(np.sort(last), opens) >= depth]
-    return np.searchsorted(deep, first) < np.searchsorted(deep, last, "right")
-
-
-def united(group: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unite sorted intervals of one group that overlap or touch: the position of each union's first, and its end."""
-    reached = np.maximum.accumulate(np.concatenate([[-2], (group << 32) + last]))[:-1]
-    heads = np.flatnonzero((group << 32) + first > reached + 1)
-    return heads, np.maximum.reduceat(last, heads)
+def overlapping(function: np.ndarray, first: np.ndarray, last: np.ndarray, depth: int) -> np.ndarray:
+    """The interval join: every choice of `depth` intervals that have a place in common, as a column of their positions.
 
-
-def _distinct_in_windows(codes: np.ndarray, positions: np.ndarray, length: int) -> np.ndarray:
-    """For each start, the number of different values within `length` positions. A value counts where it is first."""
-    ordered = np.sort(codes << 32 | positions)
-    values, positions = ordered >> 32, ordered & 2**32 - 1
-    previous = np.concatenate([[-1], np.where(values[1:] == values[:-1], positions[:-1], -1)])
-    ends = np.bincount(positions + 1)
-    return np.cumsum(np.bincount(np.maximum(previous, positions - length) + 1, minlength=len(ends)) - ends)[:-1]
-
-
-def sliding_jaccard(one: np.ndarray, other: np.ndarray, length: int) -> np.ndarray:
-    """For each start in two equally long sequences, the Jaccard similarity of their next `length` values as sets."""
-    positions, codes = np.arange(len(one)), coded(np.column_stack([one, other]).ravel())[0]
-    union = _distinct_in_windows(codes, np.repeat(positions, 2), length)
-    return (sum(_distinct_in_windows(codes[side::2], positions, length) for side in (0, 1)) - union) / union
+    Intervals ascend by `first`, and those of one function never overlap. So at a place where one opens, the last
+    of each function that opened before is all that it can meet.
+    """
+    opens, covering, found = np.unique(first), [], [np.empty((depth, 0), np.int64)]
+    for own in (np.flatnonzero(function == each) for each in np.unique(function)):
+        latest = own[np.searchsorted(first[own], opens, "right") - 1]
+        covering.append(np.where((first[latest] <= opens) & (opens <= last[latest]), latest, -1))
+    for members in map(np.array, combinations(covering, depth)):
+        found.append(members[:, (members >= 0).all(axis=0) & (first[members].max(axis=0) == opens)])
+    return np.hstack(found)

@@ -1,97 +1,148 @@
-"""For a great many narrow rows, the first document that has the same signature.
+"""For a great many narrow rows, the first document that has the same key.
 
-Most signatures occur once, and shuffling and sorting their rows one by one would cost more than making them. So rows
-travel packed, a bundle from each block to each shard of the signatures, and only those that are shared are unpacked.
+Most keys occur once, and shuffling and sorting their rows one by one would cost more than making them. So rows are
+made in *blocks* and travel packed. A block sends one row for each of its distinct keys to the shard that owns the
+key, and only those that several documents share come back to it. However frequent a key is, it travels once a block.
 """
 
+import itertools
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from assayflow.functions.segments import run_offsets, scrambled
 from assayflow.llm.arrays import as_binaries, coded, from_binaries
-from assayflow.llm.joins import HotKeys
-from assayflow.llm.scratch import stored
-from assayflow.llm.texts import chunks, map_chunks
-
-# The share of the texts from which hot signatures and the number of rows are estimated. It decides only where rows go.
-PROBED_SHARE = 1 / 32
-# About so many rows are packed at a time, and so many meet in a shard.
-BLOCK_ROWS = 2**19
-LEAST_SHARDS = 512
-# A kernel of many small steps needs this much text at a time to spread their fixed cost.
-KERNEL_BYTES = 2**21
-
-
-def _blocks(parts: Iterable[dict], layout: np.dtype, block_rows: int) -> Iterator[np.ndarray]:
-    """The rows of all parts as records, in non-empty blocks of about `block_rows`."""
-    waiting, size = [], 0
-    for columns in parts:
-        waiting.append(np.rec.fromarrays([np.asarray(columns[name]) for name in layout.names], layout))
-        size += len(waiting[-1])
-        if size >= block_rows:
-            yield np.concatenate(waiting)
-            waiting, size = [], 0
-    if size:
-        yield np.concatenate(waiting)
-
-
-def shared_rows(
-    texts: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema: str, *described: str
-) -> tuple[DataFrame, HotKeys]:
-    """Of the rows that `kernel` makes of the texts, those whose `signature` several documents have; and the hot ones.
-
-    Rows consist of whole numbers that are never null, `doc_id` and `digest` among them. Each gets as `source` these
-    two and the `described` columns of the least row with its signature. The rows of a hot signature are spread over
-    all shards, and put together by an aggregate.
-    """
-    probed = map_chunks(texts.sample(PROBED_SHARE, 0), kernel, schema)
-    layout = np.dtype([(field.name, field.type.to_pandas_dtype()) for field in to_arrow_schema(probed.schema)])
-    holder, block_rows = ("doc_id", "digest", *described), BLOCK_ROWS
-    signatures = stored(probed.select("signature"), "probed-signatures")
-    hot = HotKeys.of(signatures, "signature", PROBED_SHARE)
-    hot_signatures = np.array([own for (own,) in signatures.where(hot.salts() > 1).distinct().collect()], np.int64)
-    shards = max(math.ceil(signatures.count() / PROBED_SHARE / block_rows), LEAST_SHARDS)
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _blocks(map(kernel, chunks(batches, KERNEL_BYTES)), layout, block_rows):
-            salt = (rows["doc_id"] ^ rows["digest"]) * _is_in(rows["signature"], hot_signatures)
-            shard = (scrambled((rows["signature"] ^ salt).view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
-            order = np.argsort(shard, kind="stable")
-            runs = run_offsets(shard := shard[order].astype(np.int64))
-            bundles = as_binaries(rows.take(order).view(np.uint8), runs * layout.itemsize).cast(pa.binary())
-            yield pa.record_batch({"shard": shard[runs[:-1]], "rows": bundles})
-
-    def unpack_shared(bundles: pa.Table) -> pa.Table:
-        rows = np.concatenate([from_binaries(part)[0] for part in bundles["rows"].chunks]).view(layout)
-        codes = coded(rows["signature"])[0]
-        rows = rows.compress((np.bincount(codes)[codes] > 1) | _is_in(rows["signature"], hot_signatures))
-        rows = rows.take(np.lexsort([rows[name] for name in reversed(("signature", *holder))]))
-        runs = run_offsets(rows["signature"])
-        least, greatest = (ends.repeat(np.diff(runs)) for ends in (runs[:-1], runs[1:] - 1))
-        source = pa.StructArray.from_arrays([rows[name][least] for name in holder], holder)
-        extremes = {"source": source, "last_id": rows["doc_id"][greatest]}
-        return pa.table({name: rows[name] for name in layout.names} | extremes)
-
-    dealt = texts.mapInArrow(pack, "shard long, rows binary").groupBy("shard")
-    source_type = probed.select(*holder).schema.simpleString()
-    found = dealt.applyInArrow(unpack_shared, f"{schema}, source {source_type}, last_id long")
-    is_shared, is_hot = F.col("source.doc_id") < F.col("last_id"), hot.salts() > 1
-    kept = stored(found.where(is_shared | is_hot), "shared-rows")
-
-    # One row for each hot signature, of which there is a fixed greatest number.
-    of_hot = kept.where(is_hot).groupBy("signature")
-    overall = stored(of_hot.agg(F.min("source").alias("least"), F.max("last_id").alias("most")), "hot-sources")
-    extremes = {"source": F.coalesce("least", "source"), "last_id": F.coalesce("most", "last_id")}
-    mended = kept.join(F.broadcast(overall), "signature", "left").withColumns(extremes)
-    return mended.where(is_shared).select(*layout.names, "source"), hot
-
-
-def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return np.asarray(pc.is_in(pa.array(values), pa.array(wanted)))
+from assayflow.llm.texts import chunks
+from assayflow.operators.batches import settle_worker
+
+# A block is made of this much text, and a shard answers for the rows of so many blocks.
+BLOCK_BYTES, BLOCKS_PER_SHARD = 2**22, 2
+# A block's own data has a negative shard, and passes through unread.
+BUNDLES = "shard int, block long, rows binary"
+
+# Columns of equal length, among them an unsigned 64-bit `key` and a `doc_id`.
+Rows = dict[str, np.ndarray]
+
+
+class Answers(NamedTuple):
+    """What a block `kept`, and its `rows` whose key is shared, each with its first holder's and its key's `count`."""
+
+    block: int
+    kept: Any
+    rows: Rows
+    source: Rows
+    count: np.ndarray
+
+
+def _firsts(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's number among the distinct keys; by key, its first row of least id, and whether other ids have it."""
+    codes, distinct = coded(np.ascontiguousarray(keys))
+    least, first = np.full((2, len(distinct)), np.iinfo(np.int64).max)
+    np.minimum.at(least, codes, doc_ids)
+    is_least = doc_ids == least[codes]
+    np.minimum.at(first, codes[is_least], np.flatnonzero(is_least))
+    return codes, first, np.bincount(codes[~is_least], minlength=len(distinct)) > 0
+
+
+def _records(layout: np.dtype, columns: Rows) -> np.ndarray:
+    return np.rec.fromarrays([columns[name] for name in layout.names], layout).view(np.ndarray)
+
+
+def _packed(records: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return as_binaries(records.view(np.uint8), offsets * records.itemsize).cast(pa.binary())
+
+
+def _unpacked(bundles: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    settle_worker()
+    data, offsets = from_binaries(bundles["rows"].combine_chunks())
+    return data.view(layout), offsets // layout.itemsize
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """A round trip of rows with these `fields` besides their key and id. Answers name the first holder's `told` ones."""
+
+    fields: dict[str, str]
+    told: tuple[str, ...]
+    shards: int
+
+    @classmethod
+    def sized_for(cls, texts: DataFrame, fields: dict[str, str], told: tuple[str, ...] = ()) -> "Exchange":
+        """An exchange with enough shards for the rows of these texts."""
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        return cls(fields, told, max(math.ceil(size / BLOCK_BYTES / BLOCKS_PER_SHARD), cores))
+
+    @property
+    def _question(self) -> np.dtype:
+        return np.dtype([("key", "u8"), *self.fields.items(), ("count", "u4"), ("is_shared", "?"), ("doc_id", "i8")])
+
+    @property
+    def _answer(self) -> np.dtype:
+        source = [("source_doc_id", "i8"), *((f"source_{name}", self.fields[name]) for name in self.told)]
+        return np.dtype([("key", "u8"), *self.fields.items(), ("count", "u4"), *source])
+
+    def questions(self, block: int, kept: Any, rows: Rows) -> pa.Table:
+        """A block as `BUNDLES`. It will get back whatever it has `kept`."""
+        codes, first, is_shared = _firsts(rows["key"], rows["doc_id"])
+        shard = (scrambled(rows["key"][first]) % self.shards).astype(np.min_scalar_type(self.shards))
+        order, follows = np.argsort(shard, kind="stable"), first[codes] != np.arange(len(codes))
+        sent = {name: column[first[order]] for name, column in rows.items()}
+        records = _records(self._question, sent | {"count": np.bincount(codes)[order], "is_shared": is_shared[order]})
+        runs = run_offsets(shard := shard[order].astype(np.int32))
+        staying = pickle.dumps((kept, {name: column[follows] for name, column in rows.items() if name != "doc_id"}))
+        shards = np.append(shard[runs[:-1]], np.int32(-1 - block % self.shards))
+        bundles = pa.concat_arrays([_packed(records, runs), pa.array([staying])])
+        return pa.table({"shard": shards, "block": np.full(len(shards), block), "rows": bundles})
+
+    def ask(self, texts: DataFrame, kernel: Callable[[pa.RecordBatch], tuple[Any, Rows]]) -> DataFrame:
+        """The `questions` of what `kernel` keeps and makes of each block. A retried task must get the same order."""
+        partitions = texts.rdd.getNumPartitions()
+
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            numbers = itertools.count(TaskContext.get().partitionId(), partitions)
+            for block, chunk in zip(numbers, chunks(batches, BLOCK_BYTES)):
+                yield from self.questions(block, *kernel(chunk)).to_batches()
+
+        return texts.mapInArrow(pack, BUNDLES)
+
+    def answered(self, questions: DataFrame) -> DataFrame:
+        """The bundles that go back to the blocks. Storing them frees the larger shuffle of the questions."""
+
+        def answer(bundles: pa.Table) -> pa.Table:
+            if bundles["shard"][0].as_py() < 0:
+                return bundles
+            asked, offsets = _unpacked(bundles := bundles.sort_by("block"), self._question)
+            codes, first, is_shared = _firsts(asked["key"], asked["doc_id"].copy())
+            is_shared[codes[asked["is_shared"]]] = True
+            count, shared = np.bincount(codes, asked["count"]).clip(0, 2**32 - 1), np.flatnonzero(is_shared[codes])
+            columns = {name: asked[name][shared] for name in ("key", *self.fields)} | {"count": count[codes[shared]]}
+            columns |= {f"source_{name}": asked[name][first[codes[shared]]] for name in ("doc_id", *self.told)}
+            return bundles.set_column(2, "rows", _packed(_records(self._answer, columns), shared.searchsorted(offsets)))
+
+        by_shard = questions.repartitionById(self.shards, "shard").groupBy("shard")
+        return by_shard.applyInArrow(answer, BUNDLES)
+
+    def at_home(self, answered: DataFrame, work: Callable[[Answers], pa.Table], schema: str) -> DataFrame:
+        """Apply `work` to each block's answers, whose rows come in a fixed order."""
+
+        def unpack(bundles: pa.Table) -> pa.Table:
+            bundles = bundles.sort_by("shard")
+            (kept, followers), (found, _) = pickle.loads(bundles["rows"][0].as_py()), _unpacked(bundles[1:], self._answer)
+            leader = pc.index_in(followers["key"], pa.array(found["key"])).fill_null(-1).to_numpy()
+            rows = {name: np.append(found[name], column[leader >= 0]) for name, column in followers.items()}
+            told = np.append(np.arange(len(found)), leader[leader >= 0])
+            source = {name: found[f"source_{name}"][told] for name in ("doc_id", *self.told)}
+            return work(Answers(bundles["block"][0].as_py(), kept, rows, source, found["count"][told]))
+
+        homed = answered.withColumn("home", (F.col("block") % self.shards).cast("int"))
+        return homed.repartitionById(self.shards, "home").groupBy("home", "block").applyInArrow(unpack, schema)

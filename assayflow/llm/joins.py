@@ -7,11 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.llm.scratch import stored
 from assayflow.llm.texts import document_id, text_digest
 
 BROADCAST_BYTES = 32 * 2**20
-KEY_BYTES = 32
 # A key is hot from so many rows on. Only the largest are salted, which leaves any other a 16,384th of the rows at most.
 HOT_ROWS = 1000
 MOST_HOT_KEYS = 2**14
@@ -54,7 +52,7 @@ class HotKeys:
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
-    """Join rows to a table that has one row for each key, spreading every hot key over many tasks.
+    """Join rows to a table that has few rows for each key, spreading every hot key over many tasks.
 
     `rows` is read twice unless its `hot` keys are given.
     """
@@ -65,19 +63,6 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", hot
     return hot.salted(rows).join(copies, [key, "salt"], how).drop("salt")
 
 
-def with_keys_in(rows: DataFrame, keys: DataFrame, hot: HotKeys) -> DataFrame:
-    """The rows whose key, a long, is in the single column of `keys`. They are not shuffled if the keys prove few."""
-    keys = stored(keys.toDF(hot.key).distinct(), "keys")
-    if keys.count() * KEY_BYTES <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(keys), hot.key, "semi")
-    return look_up(rows.hint("merge"), keys, hot.key, hot=hot)
-
-
-def narrowed_to_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Spare a coming join the texts whose `doc_id` is not among the stored `ids`, if those prove few."""
-    return texts.join(F.broadcast(ids), "doc_id", "semi") if ids.count() * KEY_BYTES <= BROADCAST_BYTES else texts
-
-
 def with_verdicts(docs: DataFrame, verdicts: DataFrame, row_bytes: Column | int = 64) -> tuple[DataFrame, str]:
     """Give each row of `docs` the `verdict` stored for its `doc_id` and text `digest`, or null.
 

@@ -1,413 +1,229 @@
 """Passages that documents share, verbatim or nearly, and their removal.
 
-A text is the sequence of its shingles. Under each of several hash functions, compact windows group the subsequences
-that have the same min-hash. Every window is matched with the first document that has its min-hash, so a passage
-in a million documents makes a million candidates and not their square. Where the windows of enough functions
-overlap and name the same document, the two stretches are compared exactly.
-
-That first document may share just a phrase, and hide a later one that shares the whole passage; in a large corpus
-it usually does. Subsequences that are left over are therefore matched again, with the first document that has enough
-of their min-hashes together, for every choice of these. Among variants of one text even that document may be too far
-off, so what still has no partner is searched for exactly, in all earlier holders of those min-hashes. Last, the
-subsequences that reach out of their spans are grouped by their whole content.
+1. A text is the sequence of its shingles. Under each of several hash functions, compact windows group the
+   subsequences that have the same min-hash. Only the windows whose min-hash several documents have go on.
+2. A window whose whole content an earlier document has is a verbatim repeat. It is settled at once, and since that
+   document stands in for it, copies cost nothing from here on.
+3. An interval join finds the starts at which windows of enough functions overlap. Where several documents have
+   those min-hashes together, the stretch is a candidate, and is cut from its text in tiles.
+4. Each tile is verified exactly against the first holders of its min-hashes, so a passage in a million documents
+   makes a million comparisons and not their square. What those leave open is tried on the later holders.
 """
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import combinations
+from dataclasses import replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayflow.functions.segments import offsets_of, run_offsets, scrambled
-from assayflow.llm.arrays import as_binaries, from_binaries, owners, ranges
-from assayflow.llm.compact_windows import compact_windows, meet_often, sliding_jaccard, united
-from assayflow.llm.first_holders import LEAST_SHARDS, shared_rows
-from assayflow.llm.joins import HotKeys, broadcast_if_small, look_up, narrowed_to_ids, with_keys_in, with_verdicts
-from assayflow.llm.prefix_filter import earlier_partners
-from assayflow.llm.scratch import stored
-from assayflow.llm.texts import Words, chunk_slices, chunks, map_chunks, text_digest, texts_of, whole_text
-
-REQUESTS_PER_ROW = 1000
-TILE_STARTS = 1024
-WINDOWS_PER_BUCKET = 2**16
-
-_TEXT = ("doc_id", "digest")
-_SOURCE = ("source_id", "source_digest")
-_ROLES = ("asked", "held", "settled")
-_IS_REPEAT = "source.doc_id < doc_id"
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """Stretches of `words` words repeat if their sets of shingles have this Jaccard `similarity`.
-
-    They are compared if `agreeing` of `hashes` min-hashes are equal: by default 99.8% of the just similar enough.
+from assayflow.functions.segments import offsets_of, ranges, run_offsets, scrambled
+from assayflow.llm.arrays import as_binaries, as_lists, coded, from_binaries, owners
+from assayflow.llm.compact_windows import PassageSearch, compact_windows, overlapping
+from assayflow.llm.first_holders import BUNDLES, Answers, Exchange, Rows
+from assayflow.llm.joins import HotKeys, with_verdicts
+from assayflow.llm.prefix_filter import later_matches
+from assayflow.llm.scratch import release, stored
+from assayflow.llm.texts import map_chunks, text_digest, texts_of, whole_text
+from assayflow.llm.tiles import TILE_STARTS, Occurrences, Shingles, as_masks, stirred, verified
+
+# Shingles are ordered by their counts, told apart in so many steps for each doubling.
+RARITY_STEPS = 7
+
+_TEXT = ["doc_id", "digest"]
+# The subsequences of a window start at `first`, counted through its block, and at `extent` more shingles.
+# Their min-hash is that of the shingle `lead` after the first.
+_WINDOW = {"first": "i4", "extent": "i4", "lead": "i2", "function": "u1"}
+# A joint window also names its text's first `tile`, and the place of one of its min-hashes in that text.
+_JOINT_WINDOW = {"first": "i4", "extent": "i4", "tile": "i8", "centre": "i4"}
+# The starts from `first` to `last` are either verbatim those of `source_id`, or a tile with its partners.
+_STRETCH = "struct<first: long, last: long, source_id: long, tile: long, partners: array<long>>"
+_TILE = "doc_id long, digest long, tile long, partners array<long>, start long, text string"
+
+
+def _windows(chunk: pa.RecordBatch, search: PassageSearch) -> tuple[Rows, Rows]:
+    """A block's texts and their windows. One more function keys the windows of the first by their whole content."""
+    shingles, found = Shingles(chunk["text"], search.shingle_words), []
+    values = shingles.hashes()
+    for function in range(search.hashes):
+        values = stirred(values)
+        centre, first, last = compact_windows(values, shingles.offsets, search.length)
+        found.append((values[centre], first, last - first, centre - first, np.full(len(first), function)))
+    # Neighbouring shingles overlap, yet they can repeat in another order, so each is hashed with its place.
+    _, first, extent, lead, _ = found[0]
+    bounds, places = offsets_of(extent + search.length), ranges(first, extent + search.length)
+    placed = scrambled(values[places] + (places - first[owners(bounds)]).astype(np.uint64))
+    found.append((np.add.reduceat(placed, bounds[:-1]), first, extent, lead, np.full(len(first), search.hashes)))
+
+    key, *columns = map(np.concatenate, zip(*found))
+    texts = {name: chunk[name].to_numpy() for name in _TEXT} | {"offsets": shingles.offsets}
+    rows = {name: column.astype(kind) for (name, kind), column in zip(_WINDOW.items(), columns)}
+    return texts, rows | {"key": key, "doc_id": texts["doc_id"][_text_at(texts, rows["first"])]}
+
+
+def _text_at(texts: Rows, places: np.ndarray) -> np.ndarray:
+    return np.searchsorted(texts["offsets"], places, "right") - 1
+
+
+def _joint_windows(shared: Answers, search: PassageSearch) -> tuple[tuple[Rows, Rows], Rows]:
+    """A block's texts and verbatim stretches, and one window for any `agreeing` that have an open start in common."""
+    texts, order = shared.kept, np.argsort(shared.rows["first"], kind="stable")
+    key, first, extent, lead, function = (shared.rows[name][order] for name in ("key", *_WINDOW))
+    text, last, source_id = _text_at(texts, first), first + extent, shared.source["doc_id"][order]
+
+    whole = np.flatnonzero(function == search.hashes)
+    runs = run_offsets(source_id[whole], first[whole] - offsets_of(extent[whole] + 1)[:-1])
+    heads, tails = whole[runs[:-1]], whole[runs[1:] - 1]
+    verbatim = {"first": first[heads], "last": last[tails], "source_id": source_id[heads]}
+    repeats = whole[source_id[whole] < texts["doc_id"][text[whole]]]
+    open_starts = np.delete(np.arange(texts["offsets"][-1]), ranges(first[repeats], extent[repeats] + 1))
+    low, high = open_starts.searchsorted(first), open_starts.searchsorted(last, "right") - 1
+
+    unsettled = np.flatnonzero((function < search.hashes) & (low <= high))
+    members = unsettled[overlapping(function[unsettled], low[unsettled], high[unsettled], search.agreeing)]
+    low, high, one = open_starts[low[members].max(axis=0)], open_starts[high[members].min(axis=0)], members[0]
+    first_tiles = scrambled(scrambled(texts["doc_id"].view(np.uint64)) + texts["digest"].view(np.uint64))
+    columns = low, high - low, first_tiles[text[one]], first[one] + lead[one] - texts["offsets"][text[one]]
+    rows = {name: column.astype(kind) for (name, kind), column in zip(_JOINT_WINDOW.items(), columns)}
+    return (texts, verbatim), rows | {"key": key[members].sum(axis=0), "doc_id": texts["doc_id"][text[one]]}
+
+
+def _candidate_tiles(shared: Answers, texts: Rows) -> dict:
+    """The tiles that shared joint windows reach into, each with the tiles across from it in their first holders."""
+    text = _text_at(texts, shared.rows["first"])
+    first = shared.rows["first"] - texts["offsets"][text]
+    last = first + shared.rows["extent"]
+    reach = last // TILE_STARTS - first // TILE_STARTS + 1
+    window, number = np.arange(len(first)).repeat(reach), ranges(first // TILE_STARTS, reach)
+    order = np.argsort(text[window] << 32 | number)
+    window, number = window[order], number[order]
+    runs = run_offsets(text[window], number)
+    tile, heads = owners(runs), runs[:-1]
+    low = np.maximum(np.minimum.reduceat(first[window], heads), number[heads] * TILE_STARTS)
+    high = np.minimum(np.maximum.reduceat(last[window], heads), (number[heads] + 1) * TILE_STARTS - 1)
+
+    asks = np.flatnonzero((shared.source["doc_id"] < texts["doc_id"][text])[window])
+    tile, source = tile[asks], shared.source["tile"][window[asks]]
+    shift = (shared.source["centre"] - shared.rows["centre"])[window[asks]]
+    across = np.concatenate([source + np.maximum(end[tile] + shift, 0) // TILE_STARTS for end in (low, high)])
+    codes, partners = coded(across)
+    tile, code = np.divmod(np.unique(np.tile(tile, 2) << 32 | codes), 2**32)
+    origin = texts["offsets"][text[window[heads]]]
+    return {
+        "first": origin + low,
+        "last": origin + high,
+        "source_id": pa.nulls(len(heads), pa.int64()),
+        "tile": shared.rows["tile"][window[heads]] + number[heads],
+        "partners": as_lists(partners.take(code), tile.searchsorted(np.arange(len(runs)))),
+    }
+
+
+def _stretches(shared: Answers) -> pa.Table:
+    """For each text of a block that has any, its verbatim stretches and its tiles."""
+    texts, verbatim = shared.kept
+    kinds = pa.table(_candidate_tiles(shared, texts)), pa.table(verbatim)
+    found = pa.concat_tables(kinds, promote_options="permissive").sort_by("first")
+    text = _text_at(texts, found["first"].to_numpy())
+    columns = {name: found[name].combine_chunks() for name in found.column_names}
+    columns |= {name: found[name].to_numpy() - texts["offsets"][text] for name in ("first", "last")}
+    runs, stretches = run_offsets(text), pa.record_batch(columns).to_struct_array()
+    return pa.table({name: texts[name][text[runs[:-1]]] for name in _TEXT} | {"stretches": as_lists(stretches, runs)})
+
+
+def _excerpts(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """All stretches as a stored table, with their `start` and `end` in code points, and the `text` of the tiles."""
+    single = Exchange.sized_for(texts, _WINDOW)
+    joint = replace(single, fields=_JOINT_WINDOW, told=("tile", "centre"))
+    asked = single.ask(texts.sortWithinPartitions(_TEXT), partial(_windows, search=search))
+    windows = stored(single.answered(asked), "shared-windows")
+    asked = single.at_home(windows, lambda own: joint.questions(own.block, *_joint_windows(own, search)), BUNDLES)
+    joint_windows = stored(joint.answered(asked), "shared-joint-windows")
+    release(windows)
+    wanted = joint.at_home(joint_windows, _stretches, f"doc_id long, digest long, stretches array<{_STRETCH}>")
+    wanted = stored(wanted, "stretches")
+    release(joint_windows)
+
+    def cut(chunk: pa.RecordBatch) -> dict:
+        shingles, stretches = Shingles(chunk["text"], search.shingle_words), chunk["stretches"].flatten()
+        text = owners(offsets_of(chunk["stretches"].value_lengths().to_numpy()))
+        first, last, source_id, tile, partners = stretches.flatten()
+        spans = text, first.to_numpy(), last.to_numpy() + search.length - 1
+        (low, high), (start, end) = shingles.byte_spans(*spans), shingles.char_spans(*spans)
+        sizes = (high - low) * np.asarray(tile.is_valid())
+        cuttings = as_binaries(from_binaries(chunk["text"])[0][ranges(low, sizes)], offsets_of(sizes)).cast(pa.string())
+        own = {"tile": tile, "partners": partners, "start": start, "text": cuttings, "end": end, "source_id": source_id}
+        return {name: chunk[name].take(text) for name in _TEXT} | own
+
+    met = texts.dropDuplicates(_TEXT).join(wanted.dropDuplicates(_TEXT).hint("merge"), _TEXT)
+    excerpts = stored(map_chunks(met, cut, f"{_TILE}, end long, source_id long"), "excerpts")
+    release(wanted)
+    return excerpts
+
+
+def _hopeful(tiles: DataFrame, search: PassageSearch) -> DataFrame:
+    """The tiles with starts that can have a partner, as a stored table with the `rarity` of each shingle.
+
+    Starts are `held` if enough of their shingles occur in other documents' tiles, and `wanted` if in earlier ones.
     """
 
-    words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 6
-    agreeing: int = 2
-
-    def __post_init__(self):
-        in_order = 1 <= self.shingle_words <= self.words and 1 <= self.agreeing <= self.hashes
-        if not in_order or not 0 < self.similarity <= 1:
-            raise ValueError(f"impossible settings: {self}")
-
-    @property
-    def length(self) -> int:
-        """The number of shingles in the shortest passage."""
-        return self.words - self.shingle_words + 1
-
-
-class _Shingles:
-    """The shingle `hashes` of a column of texts, with their `offsets` and their places in the texts."""
-
-    def __init__(self, texts: pa.Array, shingle_words: int):
-        self._texts, self._width = pc.ascii_lower(texts), shingle_words
-        self._words = Words.of(self._texts)
-        self.counts = np.maximum(self._words.counts - shingle_words + 1, 0)
-        self.offsets = offsets_of(self.counts)
-
-    def hashes(self) -> np.ndarray:
-        hashes = words = self._words.hashes()
-        for further in range(1, self._width):
-            hashes = scrambled(hashes[:-1]) + words[further:]
-        return hashes[ranges(self._words.offsets[:-1], self.counts)]
-
-    def byte_spans(self, text: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the shingles `first` to `last` of the given texts lie in the bytes of the column."""
-        before = self._words.offsets[text]
-        return self._words.starts[before + first], self._words.ends[before + last + self._width - 1]
-
-    def char_spans(self, text: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The same in code points from the start of each text."""
-        data, offsets = from_binaries(self._texts)
-        continuations = np.flatnonzero(data & 0xC0 == 0x80)
-        places = (offsets[text], *self.byte_spans(text, first, last))
-        origin, start, end = (at - np.searchsorted(continuations, at) for at in places)
-        return start - origin, end - origin
-
-
-def _shared_windows(texts: DataFrame, search: PassageSearch) -> tuple[DataFrame, HotKeys]:
-    """The `shared_rows` among the windows of all texts, with the `centre` of each one's source.
-
-    Under its `function`, the subsequences of a window, which start from `first` to `last`, have the min-hash
-    `signature`: that of the shingle at `centre`.
-    """
-
-    def windows(chunk: pa.RecordBatch) -> dict:
-        shingles, found = _Shingles(chunk["text"], search.shingle_words), []
-        values = shingles.hashes()
-        for function in range(search.hashes):
-            values = scrambled(values)
-            centre, first, last = compact_windows(values, shingles.offsets, search.length)
-            found.append((values[centre].view(np.int64), np.full(len(centre), function, np.int32), centre, first, last))
-        signature, functions, *places = map(np.concatenate, zip(*found))
-        text = np.searchsorted(shingles.offsets, places[0], "right") - 1
-        within = dict(zip(("centre", "first", "last"), (places - shingles.offsets[text]).astype(np.int32)))
-        holders = {name: chunk[name].take(text) for name in _TEXT}
-        return {"signature": signature, "function": functions} | holders | within
-
-    schema = "signature long, function int, doc_id long, digest long, centre int, first int, last int"
-    return shared_rows(texts, windows, schema, "centre")
-
-
-def _merged(intervals: DataFrame, keys: Sequence[str], low: str, high: str, *summaries: Column) -> DataFrame:
-    """Unite the intervals of each key that overlap or lie next to each other."""
-    in_order = Window.partitionBy(*keys).orderBy(low, high)
-    reached = F.max(high).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = intervals.withColumn("opens", F.when(reached.isNull() | (F.col(low) > reached + 1), F.col(low)))
-    islands = opened.withColumn(low, F.max("opens").over(in_order))
-    return islands.groupBy(*keys, low).agg(F.max(high).alias(high), *summaries)
-
-
-def _edges(intervals: DataFrame, weight: int) -> DataFrame:
-    """Two rows for each interval of starts: the `step` up `at` its first, and the step down after its last."""
-    both = f"array(struct(first AS at, {weight} AS step), struct(last + 1 AS at, {-weight} AS step))"
-    return intervals.selectExpr("*", f"inline({both})")
-
-
-def _candidates(repeats: DataFrame, agreeing: int) -> DataFrame:
-    """The interval join: ranges of starts at which `agreeing` windows name the same source, `shift` shingles away.
-
-    `repeats` is read twice. Its pairs of texts are dealt into buckets of about equal size, and swept together there.
-    """
-    owners_of_pair = (*_TEXT, *_SOURCE)
-    buckets = max(math.ceil(repeats.count() / WINDOWS_PER_BUCKET), LEAST_SHARDS)
-    pairs = repeats.selectExpr(
-        *_TEXT,
-        "source.doc_id AS source_id",
-        "source.digest AS source_digest",
-        "source.centre - centre AS shift",
-        "first",
-        "last",
-        "signature",
-    )
-
-    def sweep(windows: pa.Table) -> pa.Table:
-        windows = windows.sort_by([(name, "ascending") for name in (*owners_of_pair, "shift", "first")])
-        *pair, shift, first, last = (windows[name].to_numpy() for name in (*owners_of_pair, "shift", "first", "last"))
-        pair, inside = owners(run_offsets(*pair)), np.maximum(first, -shift)
-        kept = np.flatnonzero(meet_often(pair, first, last, agreeing) & (inside <= last))
-        heads, ends = united(owners(run_offsets(pair[kept], shift[kept])), inside[kept], last[kept])
-        named = windows.select([*owners_of_pair, "shift"]).take(kept[heads])
-        return named.append_column("first", [inside[kept[heads]]]).append_column("last", [ends])
-
-    dealt = pairs.withColumn("bucket", F.pmod(F.xxhash64(*owners_of_pair), F.lit(buckets))).repartition("bucket")
-    return dealt.distinct().drop("signature").groupBy("bucket").applyInArrow(sweep, pairs.drop("signature").schema)
-
-
-def _excerpts(requests: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """For rows (`doc_id`, `digest`, `first`, `last`, `note`): the `note`, and the `text` of those subsequences.
-
-    `origin` is where the excerpt begins. Requests travel in bundles, so a text is split once for many of them.
-    """
-    requests = stored(requests.selectExpr("struct(doc_id, digest) holder", "struct(first, last, note) ask"), "asks")
-    rows = requests.groupBy("holder").agg(F.ceil(F.count("*") / REQUESTS_PER_ROW).alias("rows"))
-    bundles = look_up(requests, rows, "holder").groupBy("holder", F.pmod(F.xxhash64("ask"), "rows"))
-    bundles = stored(bundles.agg(F.collect_list("ask").alias("asks")).select("holder", "asks"), "bundles")
-    wanted = narrowed_to_ids(texts, bundles.select("holder.doc_id")).select(F.struct(*_TEXT).alias("holder"), "text")
-    asked = look_up(bundles.hint("merge"), wanted, "holder")
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            shingles, asks = _Shingles(chunk["text"], search.shingle_words), chunk["asks"].flatten()
-            text, first = owners(offsets_of(chunk["asks"].value_lengths().to_numpy())), asks.field("first").to_numpy()
-            last = np.minimum(asks.field("last").to_numpy() + search.length, shingles.counts[text]) - 1
-            fits = np.flatnonzero(last - first + 1 >= search.length)
-            spans, notes = (text[fits], first[fits], last[fits]), asks.field("note").take(fits)
-            (starts, ends), (origins, _) = shingles.byte_spans(*spans), shingles.char_spans(*spans)
-            data, sizes = from_binaries(chunk["text"])[0], ends - starts
-            for some in chunk_slices(sizes):
-                cuttings = as_binaries(data[ranges(starts[some], sizes[some])], offsets_of(sizes[some]))
-                yield pa.record_batch([notes[some], origins[some], cuttings.cast("string")], ["note", "origin", "text"])
-
-    note = requests.select("ask.note").schema[0].dataType.simpleString()
-    return asked.select("asks", "text").mapInArrow(cut, f"note {note}, origin long, text string")
-
-
-def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Runs of similar subsequences, cut to their first and last common shingle, as spans of both texts.
-
-    `first` and `last` are the starts of the subsequences that lie wholly in the span, and `run_first` and `run_last`
-    those of all the similar ones.
-    """
-    sides = F.expr("""array(struct(doc_id, digest, 0 AS by, false AS is_source),
-                            struct(source_id AS doc_id, source_digest AS digest, shift AS by, true AS is_source))""")
-    requests = candidates.select(F.struct("*").alias("pair"), F.inline(sides)).selectExpr(
-        *_TEXT, "pair.first + by AS first", "pair.last + by AS last", "struct(pair, is_source) AS note"
-    )
-    pairs = (
-        _excerpts(requests, texts, search)
-        .groupBy("note.pair")
-        .agg(F.expr("sort_array(collect_set(struct(note.is_source, origin, text))) AS sides"))
-        .where("size(sides) = 2")
-        .selectExpr("pair", "sides.origin AS origins", "sides[0].text AS text", "sides[1].text AS source_text")
-    )
-
-    def verify(chunk: pa.RecordBatch) -> dict:
-        sides = [_Shingles(chunk[name], search.shingle_words) for name in ("text", "source_text")]
-        sizes = np.minimum(sides[0].counts, sides[1].counts)
-        own, other = (side.hashes()[ranges(side.offsets[:-1], sizes)] for side in sides)
-        offsets = offsets_of(sizes)
-        owner, starts = owners(offsets), ranges(offsets[:-1], sizes - search.length + 1)
-        starts = starts[sliding_jaccard(own, other, search.length)[starts] >= search.similarity]
-        runs = run_offsets(starts - np.arange(len(starts)), owner[starts])
-        low, high = starts[runs[:-1]], starts[runs[1:] - 1] + search.length
-        pair, origins = owner[low], chunk["origins"].flatten().to_numpy().reshape(-1, 2)
-
-        columns = {"pair": chunk["pair"].take(pair)}
-        columns |= {"run_first": low - offsets[pair], "run_last": high - search.length - offsets[pair]}
-        own, other = (pa.array(hashes + owner.astype(np.uint64)) for hashes in (own, other))
-        for side, (prefix, hashes, others) in enumerate([("", own, other), ("source_", other, own)]):
-            common = np.flatnonzero(pc.is_in(hashes, others))
-            first, last = common.take([common.searchsorted(low), common.searchsorted(high) - 1]) - offsets[pair]
-            start, end = origins[pair, side] + np.array(sides[side].char_spans(pair, first, last))
-            named = {"first": first, "last": last - search.length + 1, "start": start, "end": end}
-            columns |= {prefix + name: values for name, values in named.items()}
-        return columns
-
-    spans = (f"{side}{name} long" for side in ("", "source_") for name in ("first", "last", "start", "end"))
-    runs = f"pair {pairs.schema['pair'].dataType.simpleString()}, run_first long, run_last long"
-    return map_chunks(pairs, verify, ", ".join([runs, *spans])).selectExpr(
-        *(f"pair.{name}" for name in (*_TEXT, *_SOURCE)),
-        *(f"pair.first + {name} AS {name}" for name in ("first", "last", "run_first", "run_last")),
-        *(f"{side}{name}" for side in ("", "source_") for name in ("start", "end")),
-    )
-
-
-def _left_over(repeats: DataFrame, verified: DataFrame, known: int, search: PassageSearch) -> DataFrame:
-    """The windows with a subsequence that is in no span, although `known` of its min-hashes came before."""
-    settled = _edges(verified.select(*_TEXT, "first", "last").where("first <= last"), -search.hashes)
-    edges = _edges(repeats, 1).unionByName(settled, allowMissingColumns=True)
-    sweep = Window.partitionBy(*_TEXT).orderBy("at")
-    deep_at = F.when(F.sum("step").over(sweep) >= known, F.col("at"))
-    last_deep = F.max("deep_at").over(sweep.rangeBetween(Window.unboundedPreceding, -1))
-    swept = edges.withColumn("deep_at", deep_at).withColumn("last_deep", last_deep)
-    return swept.where("signature IS NOT NULL AND step < 0 AND last_deep >= first").select(*repeats.columns)
-
-
-def _outside_spans(repeats: DataFrame, verified: DataFrame) -> DataFrame:
-    """The windows that do not lie wholly within one span. They meet the spans by tiles, never all of a text's."""
-    tiles = F.explode(F.expr(f"sequence(first DIV {TILE_STARTS}, last DIV {TILE_STARTS})"))
-    spans = verified.where("first <= last").select(*_TEXT, tiles, "first", "last")
-    within = f"""doc_id = span_id AND digest = span_digest AND first DIV {TILE_STARTS} = tile
-                 AND first >= low AND last <= high"""
-    spans = broadcast_if_small(spans.toDF("span_id", "span_digest", "tile", "low", "high"), 64)
-    return repeats.join(spans, F.expr(within), "anti")
-
-
-def _joint_windows(windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """One window, with one `signature` for those of its `parts`, for any `agreeing` windows with a start in common.
-
-    The windows of one function never overlap, so the last of each that opened before is all that a window can meet.
-    All of them have the starts from `low` to `high`.
-    """
-    functions, own = range(search.hashes), F.struct("signature", "centre", "first", "last", "source")
-    before = Window.partitionBy(*_TEXT).orderBy("first", "function").rowsBetween(Window.unboundedPreceding, -1)
-    latest = F.array(*(F.last(F.when(F.col("function") == at, own), ignorenulls=True).over(before) for at in functions))
-    named = windows.withColumn("source", F.xxhash64("source.doc_id", "source.digest"))
-    swept = named.repartition(*_TEXT).distinct().withColumn("latest", latest)
-    choices = combinations((F.col("latest")[at] for at in functions), search.agreeing - 1)
-    joined = swept.withColumn("members", F.explode(F.array(*(F.array(own, *others) for others in choices))))
-    members = [f"members[{at}]" for at in range(search.agreeing)]
-    overlap = " AND ".join(f"{member}.last >= first" for member in members)
-    disagree = " OR ".join(f"{member}.source <> source" for member in members)
-    return joined.where(overlap).selectExpr(
-        "xxhash64(sort_array(members.signature)) AS signature",
-        "members.signature AS parts",
-        *_TEXT,
-        "array_min(members).centre AS centre",
-        "array_min(members.first) AS first",
-        "array_max(members.last) AS last",
-        "array_max(members.first) AS low",
-        "array_min(members.last) AS high",
-        f"{disagree} AS sources_differ",
-    )
-
-
-def _hidden_candidates(left_over: DataFrame, shared: DataFrame, hot: HotKeys, search: PassageSearch) -> DataFrame:
-    """`_candidates` between left-over windows and the first text that has enough of their min-hashes together.
-
-    Windows that all name one source have been compared with it already, and wait for `_remaining_candidates`.
-    """
-    asking = _joint_windows(left_over, search).where("sources_differ")
-    asking = stored(asking.select("signature", "parts", *_TEXT, "centre", "first", "last"), "joint-windows")
-    holding = _joint_windows(with_keys_in(shared, asking.select(F.explode("parts")), hot), search)
-    firsts = holding.where("sources_differ").groupBy("signature").agg(F.min(F.struct(*_TEXT, "centre")).alias("source"))
-    repeats = look_up(asking.drop("parts"), firsts, "signature").where(_IS_REPEAT)
-    return _candidates(stored(repeats, "joint-repeats"), agreeing=1)
-
-
-def _contested(windows: DataFrame, settled: DataFrame) -> DataFrame:
-    """Requests for the stretches in which a window holds, or `asks` at starts that are not `settled`."""
-    roles = windows.selectExpr(*_TEXT, "first", "last", "IF(asks, 'asked', 'held') AS role")
-    edges = _edges(roles.union(settled.withColumn("role", F.lit("settled"))), 1)
-    sweep = Window.partitionBy(*_TEXT).orderBy("at")
-    is_open = {role: F.sum(F.expr(f"IF(role = '{role}', step, 0)")).over(sweep) > 0 for role in _ROLES}
-    pieces = edges.withColumns(is_open | {"first": F.col("at"), "last": F.lead("at").over(sweep) - 1})
-    pieces = pieces.withColumn("ask", F.expr("IF(asked AND NOT settled, struct(first, last), NULL)"))
-    pieces = pieces.where("first <= last AND (held OR ask IS NOT NULL)")
-    stretches = _merged(pieces, _TEXT, "first", "last", F.sort_array(F.collect_list("ask")).alias("asks"))
-    note = "struct(doc_id, digest, first, asks.first AS ask_first, asks.last AS ask_last) AS note"
-    return stretches.selectExpr(*_TEXT, "first", "last", note)
-
-
-def _remaining_candidates(
-    left_over: DataFrame, verified: DataFrame, shared: DataFrame, hot: HotKeys, texts: DataFrame, search: PassageSearch
-) -> DataFrame:
-    """A similar partner for each subsequence that has none yet, if any earlier holder of enough min-hashes is one."""
-    settled = verified.selectExpr(*_TEXT, "run_first AS first", "run_last AS last")
-    unsettled = stored(_left_over(left_over, settled, search.agreeing, search), "unsettled-windows")
-    asking = _joint_windows(unsettled, search).withColumn("asks", F.lit(True))
-    holding = _joint_windows(with_keys_in(shared, unsettled.select("signature"), hot), search)
-    both = asking.union(holding.withColumn("asks", F.lit(False)))
-    both = stored(both.selectExpr("signature", *_TEXT, "low AS first", "high AS last", "asks"), "rival-windows")
-    ends = F.expr("min(IF(asks, NULL, doc_id)) AS first_holder"), F.expr("max(IF(asks, doc_id, NULL)) AS last_asker")
-    rivals = look_up(both, both.groupBy("signature").agg(*ends).where("first_holder < last_asker"), "signature")
-    requests = _contested(rivals.where("IF(asks, first_holder < doc_id, doc_id < last_asker)"), settled)
-    excerpts = stored(_excerpts(requests, texts, search).select("note.*", "text"), "contested-excerpts")
-
-    def shingling(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        shingles = _Shingles(column, search.shingle_words)
-        return shingles.hashes(), shingles.offsets
-
-    pairs = earlier_partners(excerpts, shingling, search.length, search.similarity).selectExpr(
-        *_TEXT,
-        "source.doc_id AS source_id",
-        "source.digest AS source_digest",
-        "source.first - first AS shift",
-        "first",
-        "first AS last",
-    )
-    return _merged(pairs, [*_TEXT, *_SOURCE, "shift"], "first", "last")
-
-
-def _equal_subsequences(windows: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Among all subsequences of the windows, the spans of those whose shingles are just those of another document's."""
-    requests = windows.select(*_TEXT, "first", "last", F.struct(*_TEXT).alias("note"))
-
-    def subsequences(chunk: pa.RecordBatch) -> dict:
-        shingles = _Shingles(chunk["text"], search.shingle_words)
-        sums = np.insert(np.cumsum(scrambled(shingles.hashes())), 0, 0)
-        at = ranges(shingles.offsets[:-1], shingles.counts - search.length + 1)
-        text, signature = owners(shingles.offsets)[at], (sums[at + search.length] - sums[at]).view(np.int64)
-        runs, at = run_offsets(text, signature), at - shingles.offsets[text]
-        text = text[runs[:-1]]
-        spans = shingles.char_spans(text, at[runs[:-1]], at[runs[1:] - 1] + search.length - 1)
-        start, end = chunk["origin"].to_numpy()[text] + np.array(spans)
-        holders = {name: chunk["note"].field(name).take(text) for name in _TEXT}
-        return {"signature": signature[runs[:-1]]} | holders | {"start": start, "end": end}
-
-    excerpts = stored(_excerpts(requests, texts, search), "excerpts")
-    equal, _ = shared_rows(excerpts, subsequences, "signature long, doc_id long, digest long, start long, end long")
-    # No passage has fewer characters than a tile, so those that begin in the same one overlap.
-    tiled = equal.groupBy(*_TEXT, F.expr(_IS_REPEAT), F.expr(f"start DIV {2 * search.words - 1}"))
-    ends = F.min("start").alias("start"), F.max("end").alias("end")
-    return tiled.agg(*ends, F.min("source.doc_id").alias("source_id")).select(*_TEXT, "start", "end", "source_id")
+    def shingles_of(chunk: pa.RecordBatch) -> tuple[pa.RecordBatch, Rows]:
+        shingles = Shingles(chunk["text"], search.shingle_words)
+        doc_ids = chunk["doc_id"].to_numpy().repeat(shingles.counts)
+        rows = {"key": shingles.hashes(), "doc_id": doc_ids, "at": np.arange(len(doc_ids), dtype=np.int32)}
+        return chunk.take(np.arange(len(chunk))), rows
+
+    def judge(shared: Answers) -> pa.Table:
+        shingles, at = Shingles(shared.kept["text"], search.shingle_words), shared.rows["at"]
+        tile, rarity = owners(shingles.offsets), np.zeros(shingles.offsets[-1], np.uint8)
+        rarity[at] = RARITY_STEPS * np.log2(shared.count)
+        sets = Occurrences(coded(shingles.hashes() + tile.astype(np.uint64))[0], shingles.offsets, search.length)
+        earlier, sizes = at[shared.source["doc_id"] < shared.kept["doc_id"].to_numpy()[tile[at]]], sets.set_sizes()
+        held, wanted = (as_masks(sets.set_sizes(some) / sizes.clip(1) >= search.similarity) for some in (at, earlier))
+        added = {"rarity": as_binaries(rarity, shingles.offsets).cast(pa.binary()), "held": held, "wanted": wanted}
+        return pa.table(dict(zip(shared.kept.schema.names, shared.kept.columns)) | added).filter(held != 0)
+
+    exchange = Exchange.sized_for(tiles, {"at": "i4"})
+    counted = stored(exchange.answered(exchange.ask(tiles, shingles_of)), "shared-shingles")
+    hopeful = stored(exchange.at_home(counted, judge, f"{_TILE}, rarity binary, held long, wanted long"), "tiles")
+    release(counted)
+    return hopeful
+
+
+def _united(spans: DataFrame) -> DataFrame:
+    """Unite a text's spans of one kind that overlap or lie next to each other."""
+    in_order = Window.partitionBy(*_TEXT, "is_source").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.withColumn("opens", F.when(reached.isNull() | (F.col("start") > reached + 1), F.col("start")))
+    islands = opened.withColumn("start", F.max("opens").over(in_order)).groupBy(*_TEXT, "is_source", "start")
+    return islands.agg(F.max("end").alias("end"), F.min("source_id").alias("source_id"))
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The passages that several documents have: `doc_id`, text `digest`, `is_source`, `start`, `end`, `source_id`.
 
     `start` and `end` count code points from 0, the end excluded. A span that `is_source` is what later documents
-    repeat; the others repeat documents with smaller ids, the least of which is `source_id`. Spans of one kind
-    never overlap. Every span is verified, and no verbatim repeat is missed. Words lie between ASCII white space,
-    and A-Z are lower-cased.
+    repeat. The others repeat documents with smaller ids, and `source_id` is the least of those they were verified
+    against. Spans of one kind never overlap. No verbatim repeat is missed, and no similar subsequence whose min-hashes
+    agree as `search` asks. Words lie between ASCII white space, and A-Z are lower-cased.
 
-    Texts that are null or shorter than a passage have none, and neither have rows without an id. Repeats inside
-    one document, or between rows that share an id, do not count. Repeated rows are reported once.
+    Texts of any length are searched whole. Those that are null or shorter than a passage have none, and neither have
+    rows without an id. Repeats inside one document, or between rows that share an id, do not count. Repeated rows are
+    reported once. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
-    texts = texts_of(docs, digest=text_digest()).where("doc_id IS NOT NULL")
-    shared, hot = _shared_windows(texts, search)
-    repeats = shared.where(_IS_REPEAT)
-    verified = stored(_verified(_candidates(repeats, search.agreeing), texts, search), "verified-passages")
-
-    outside = _outside_spans(repeats, verified).repartition(*_TEXT).distinct()
-    left_over = stored(_left_over(outside, verified, search.agreeing, search), "left-over-windows")
-    hidden = stored(_verified(_hidden_candidates(left_over, shared, hot, search), texts, search), "hidden-passages")
-    verified = verified.union(hidden)
-    remaining = _remaining_candidates(left_over, verified, shared, hot, texts, search)
-    verified = verified.union(stored(_verified(remaining, texts, search), "remaining-passages"))
-
-    # Equal subsequences agree in all min-hashes, so the windows of one function reach them all.
-    left_over = _left_over(left_over, verified, search.hashes, search).where("function = 0")
-    doubtful = with_keys_in(shared, left_over.select("signature"), hot)
-
-    spans = (
-        verified.select(*_TEXT, "start", "end", "source_id")
-        .union(verified.select(*_SOURCE, "source_start", "source_end", "source_id").distinct())
-        .union(_equal_subsequences(doubtful, texts, search))
-        .withColumn("is_source", F.expr("doc_id = source_id"))
-    )
-    return _merged(spans, [*_TEXT, "is_source"], "start", "end", F.min("source_id").alias("source_id"))
+    excerpts = _excerpts(texts_of(docs, digest=text_digest()).where("doc_id IS NOT NULL"), search)
+    span = ["start", "end", "source_id"]
+    verbatim = stored(excerpts.where("tile IS NULL").select(*_TEXT, *span), "verbatim-passages")
+    tiles = _hopeful(excerpts.where("tile IS NOT NULL").drop("end", "source_id"), search)
+    release(excerpts)
+
+    askers = tiles.where("wanted != 0").withColumn("partner", F.explode("partners")).drop("partners", "rarity", "held")
+    matches = verified(askers, tiles, HotKeys.of(askers, "partner"), search)
+    matches = reduce(DataFrame.union, later_matches(tiles, matches, search), matches)
+    release(tiles)
+
+    sides = matches.selectExpr("if(is_source, source_id, doc_id)", "if(is_source, source_digest, digest)", *span)
+    return _united(verbatim.union(sides).distinct().withColumn("is_source", F.expr("doc_id = source_id")))
 
 
 def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from assayflow.functions.segments import offsets_of, run_offsets
-from assayflow.llm.arrays import as_binaries, as_lists, coded, from_binaries, ranges
+from assayflow.functions.segments import offsets_of, ranges, run_offsets
+from assayflow.llm.arrays import as_binaries, as_lists, coded, from_binaries
 from assayflow.llm.double_array import DoubleArrayTrie
 from assayflow.llm.texts import SPACE, map_chunks, per_worker, texts_of
 

@@ -1,158 +1,115 @@
-"""An exact search for similar subsequences, by prefix and position filtering (Xiao et al., 2008).
+"""The exact way for subsequences that differ too much from the first holders of their min-hashes.
 
-Shingles are ordered from rare to common. Two sets overlap in no more than what is left of either from their first
-common shingle on, so similar sets meet under one of their few rarest shingles: their prefix.
+Among variants of one text, a later holder may be the similar one. Prefix and position filtering (Xiao et al., 2008)
+names the holders that are worth verifying. Shingles are ordered from rare to common. Two sets overlap in no more than
+what is left of either from their first common shingle on, so similar sets meet under one of their few rarest.
+
+Those holders are tried in tiers of growing size, and a subsequence stops at the first tier with a partner. So a family
+of variants costs about as many comparisons as it has members, and only a subsequence without partner tries them all.
 """
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.functions.segments import offsets_of, run_offsets
-from assayflow.llm.arrays import as_lists, from_lists, owners, ranges
-from assayflow.llm.first_holders import shared_rows
+from assayflow.functions.segments import run_offsets
+from assayflow.llm.arrays import coded, from_binaries
+from assayflow.llm.compact_windows import PassageSearch
 from assayflow.llm.joins import HotKeys, look_up
-from assayflow.llm.scratch import stored
+from assayflow.llm.scratch import release, stored
 from assayflow.llm.texts import map_chunks
+from assayflow.llm.tiles import TILE_STARTS, Shingles, from_masks, verified
 
 # Every subsequence of a chunk is spelled out, so chunks are small.
-SPELLED_BYTES = 2**16
-
-_PLACE = ("doc_id", "digest", "first")
-_PLACE_TYPES = "doc_id long, digest long, first long"
+SPELLED_BYTES = 2**17
+# The first tier has a token's first holder and about so many others. Each further one is so many times as large.
+FIRST_TIER, TIER_GROWTH = 2, 16
 
-# The shingle hashes of a column of texts, and the offsets of each text's.
-Shingling = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+def _prefixes(tiles: DataFrame, starts: str, search: PassageSearch) -> DataFrame:
+    """For a mask of each tile's starts: every `token` of a prefix, with the set's `size` and what is `left` of it.
 
-class _Sets:
-    """The subsequences of some excerpts, each a row of `ranks` into the `shingles`, which go from rare to common.
-
-    `left` is how much of a row's set, of `size` shingles, lies at each place or after it.
+    Wanted starts are told apart by both, as a mask of `starts`. Of held ones, only the most that is left matters.
     """
 
-    def __init__(self, chunk: pa.RecordBatch, shingling: Shingling, length: int, similarity: float):
-        hashes, offsets = shingling(chunk["text"])
-        counts, asks = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
-        places, bounds = from_lists(chunk["places"])
-        counts[offsets[owners(bounds)] + places] = from_lists(chunk["counts"])[0]
-        (low, bounds), (high, _) = from_lists(chunk["ask_first"]), from_lists(chunk["ask_last"])
-        origins = offsets[:-1] - chunk["first"].to_numpy()
-        asks[ranges(origins[owners(bounds)] + low, high - low + 1)] = True
-
-        order, ranks = np.lexsort([hashes, counts]), np.empty(len(hashes), np.int32)
-        runs = run_offsets(hashes[order])
-        ranks[order], heads = owners(runs), order[runs[:-1]]
-        at = ranges(offsets[:-1], np.diff(offsets) - length + 1)
-        self.excerpt, self.asks, self.shingles = owners(offsets)[at], asks[at], hashes[heads].view(np.int64)
-        self.first, self.ranks = at - origins[self.excerpt], np.sort(ranks[at[:, None] + np.arange(length)])
-        is_new = np.diff(self.ranks, prepend=np.int32(-1)) > 0
-        self.left = np.cumsum(is_new[:, ::-1], axis=1, dtype=np.int32)[:, ::-1]
-        self.size, self.is_shared = self.left[:, 0], is_new & (self.ranks >= np.count_nonzero(counts[heads] == 0))
-        self.prefixes = np.nonzero(self.is_shared & (self.left / self.size[:, None] >= similarity))
-
-
-def _reaches(overlap: str, sizes: str, similarity: float) -> Column:
-    """Whether two sets, with these `sizes` in sum, are similar if they have this `overlap`."""
-    return F.expr(f"{overlap} / greatest({sizes} - {overlap}, 1)") >= similarity
-
-
-def _with_lists(excerpts: DataFrame, rows: DataFrame, **lists: str) -> DataFrame:
-    """The excerpts that have `rows`, with the named columns of those as lists."""
-    gathered = rows.groupBy(*_PLACE).agg(F.collect_list(F.struct(*lists.values())).alias("rows"))
-    columns = (F.col("rows")[column].alias(name) for name, column in lists.items())
-    return excerpts.hint("merge").join(gathered.select(*_PLACE, *columns), list(_PLACE))
-
-
-def _counted(excerpts: DataFrame, shingling: Shingling) -> DataFrame:
-    """The excerpts with the `places` of the shingles that several documents have, and the `counts` of these."""
-
-    def shingles(chunk: pa.RecordBatch) -> dict:
-        hashes, offsets = shingling(chunk["text"])
-        excerpt = owners(offsets)
-        holders = {name: chunk[name].take(excerpt) for name in _PLACE}
-        return {"signature": hashes.view(np.int64)} | holders | {"at": np.arange(len(hashes)) - offsets[excerpt]}
-
-    shared, hot = shared_rows(excerpts, shingles, f"signature long, {_PLACE_TYPES}, at long")
-    counted = look_up(shared.hint("merge"), shared.groupBy("signature").count(), "signature", hot=hot)
-    return stored(_with_lists(excerpts, counted, places="at", counts="count"), "counted-excerpts")
-
-
-def _contenders(counted: DataFrame, shingling: Shingling, length: int, similarity: float) -> DataFrame:
-    """The subsequences that may have a partner: their `size`, shared `shingles`, and the `prefix` to meet under."""
-
-    def summaries(chunk: pa.RecordBatch) -> dict:
-        sets = _Sets(chunk, shingling, length, similarity)
-        row = sets.prefixes[0]
-        keys = {"excerpt": sets.excerpt[row], "token": sets.shingles[sets.ranks[sets.prefixes]], "asks": sets.asks[row]}
-        found = pa.table(keys | {"size": sets.size[row], "left": sets.left[sets.prefixes]})
-        found = found.group_by(list(keys), use_threads=False).aggregate([("size", "min"), ("left", "max")])
-        holders = {name: chunk[name].take(found["excerpt"].to_numpy()) for name in _PLACE}
-        return holders | {name: found[name].to_numpy() for name in ("token", "asks", "size_min", "left_max")}
-
-    def spelled(chunk: pa.RecordBatch) -> dict:
-        sets = _Sets(chunk, shingling, length, similarity)
-        _, ranks, at = np.intersect1d(sets.shingles, from_lists(chunk["tokens"])[0], return_indices=True)
-        smallest = np.full(len(sets.shingles), np.inf)
-        smallest[ranks] = from_lists(chunk["smallest"])[0][at]
-        row, rank, left = sets.prefixes[0], sets.ranks[sets.prefixes], sets.left[sets.prefixes]
-        is_kept = left / (sets.size[row] + smallest[rank] - left) >= similarity
-        rows, tokens = np.unique(row[is_kept], return_counts=True)
-        is_shared = sets.is_shared[rows]
-        return {name: chunk[name].take(sets.excerpt[rows]) for name in _PLACE[:2]} | {
-            "first": sets.first[rows],
-            "asks": sets.asks[rows],
-            "size": sets.size[rows],
-            "shingles": as_lists(sets.shingles[sets.ranks[rows][is_shared]], offsets_of(is_shared.sum(axis=1))),
-            "prefix": as_lists(sets.shingles[rank[is_kept]], offsets_of(tokens)),
+    def spell(chunk: pa.RecordBatch) -> dict:
+        shingles, (rarity, _) = Shingles(chunk["text"], search.shingle_words), from_binaries(chunk["rarity"])
+        hashes, (tile, start) = shingles.hashes(), np.nonzero(from_masks(chunk[starts]))
+        codes, tokens = coded(hashes)
+        tokens, common = tokens.to_numpy(), np.empty(len(tokens), np.uint8)
+        common[codes], order = rarity, np.argsort(tokens)
+        order = order[np.argsort(common[order], kind="stable")]
+        ranks = np.empty(len(order), np.int32)
+        ranks[order] = np.arange(len(order))
+        sets = np.sort(sliding_window_view(ranks[codes], search.length)[shingles.offsets[tile] + start])
+        is_new = np.diff(sets, prepend=np.int32(-1)) > 0
+        before = np.cumsum(is_new, axis=1, dtype=np.int16) - is_new
+        size = before[:, -1] + is_new[:, -1]
+        is_shared = is_new & (sets >= np.count_nonzero(common == 0))
+        row, place = np.nonzero(is_shared & (before <= (size * (1 + 1e-9 - search.similarity)).astype(np.int16)[:, None]))
+
+        shape = len(chunk), len(order), search.length + 1, search.length, TILE_STARTS
+        entries = tile[row], sets[row, place], size[row], before[row, place], start[row]
+        entries = np.sort(np.ravel_multi_index(entries, shape))
+        firsts = run_offsets(entries // (TILE_STARTS if starts == "wanted" else TILE_STARTS * search.length))[:-1]
+        tile, rank, size, before, _ = np.unravel_index(entries[firsts], shape)
+        return {name: chunk[name].take(tile) for name in ("doc_id", "tile")} | {
+            "token": tokens[order[rank]].view(np.int64),
+            "size": size.astype(np.int32),
+            "left": (size - before).astype(np.int32),
+            "starts": np.bitwise_or.reduceat(1 << entries % TILE_STARTS, firsts),
         }
 
-    schema = f"{_PLACE_TYPES}, token long, asks boolean, size_min int, left_max int"
-    prefixes = stored(map_chunks(counted, summaries, schema, SPELLED_BYTES), "prefixes")
-    tokens = prefixes.groupBy("token").agg(
-        F.expr("min(doc_id) < max(IF(asks, doc_id, NULL)) AS is_asked"),
-        F.expr("max(IF(asks, left_max, NULL)) AS overlap"),
-        F.min("size_min").alias("smallest"),
-    )
-    tokens = tokens.where("is_asked").where(_reaches("overlap", "2 * smallest", similarity))
-    wanted = _with_lists(counted, look_up(prefixes, tokens, "token"), tokens="token", smallest="smallest")
-    schema = f"{_PLACE_TYPES}, asks boolean, size int, shingles array<long>, prefix array<long>"
-    return map_chunks(wanted, spelled, schema, SPELLED_BYTES)
-
-
-def earlier_partners(excerpts: DataFrame, shingling: Shingling, length: int, similarity: float) -> DataFrame:
-    """For every asking subsequence that is similar to any in a document with a smaller id, one such as `source`.
-
-    Subsequences have `length` shingles, and are named by `doc_id`, `digest` and their `first` shingle. So are the
-    stored `excerpts`, in whose `text` those ask that start in the ranges listed by `ask_first` and `ask_last`.
-    Sets that differ only in shingles which no other document has are of one kind, and are compared once.
-    """
-    contenders = _contenders(_counted(excerpts, shingling), shingling, length, similarity)
-    contenders = stored(contenders.withColumn("kind", F.xxhash64("size", "shingles")), "contenders")
-    kinds = contenders.groupBy("kind", "size", "shingles", "prefix").agg(
-        F.min(F.struct(*_PLACE)).alias("source"),
-        F.expr("min(IF(asks, doc_id, NULL)) AS first_asker"),
-        F.expr("max(IF(asks, doc_id, NULL)) AS last_asker"),
-    )
-    kinds = stored(kinds, "kinds").withColumn("token", F.explode("prefix"))
-    kinds = kinds.withColumn("rest", F.expr("size(shingles) + 1 - array_position(shingles, token)"))
-    asking = kinds.where("first_asker IS NOT NULL").drop("source", "prefix")
-    holding = kinds.selectExpr("token", "source", "size AS held_size", "rest AS held_rest", "shingles AS held")
-    hot = HotKeys.of(asking, "token")
-
-    def matched(askers: DataFrame, holders: DataFrame) -> DataFrame:
-        pairs, sizes = look_up(askers.hint("merge"), holders, "token", hot=hot), "size + held_size"
-        may_be = F.expr("source.doc_id < last_asker") & _reaches("least(rest, held_rest)", sizes, similarity)
-        is_similar = _reaches("size(array_intersect(shingles, held))", sizes, similarity)
-        return pairs.where(may_be & is_similar).groupBy("kind").agg(F.min("source").alias("source"))
-
-    # Most variants are close to a plain form, whose rarest shingle they have. Only the others need to meet each other.
-    plain = stored(matched(asking, holding.where("held_rest = held_size")), "plain-partners")
-    waiting = asking.join(plain, "kind", "left").where("source IS NULL OR source.doc_id >= first_asker").drop("source")
-    partners = plain.union(matched(waiting, holding.where("held_rest < held_size")))
-    partners = partners.groupBy("kind").agg(F.min("source").alias("source"))
-    found = look_up(contenders.where("asks").select(*_PLACE, "kind"), partners, "kind")
-    return found.where("source.doc_id < doc_id").drop("kind")
+    schema = "doc_id long, tile long, token long, size int, left int, starts long"
+    return map_chunks(tiles.select("doc_id", "tile", "text", "rarity", starts), spell, schema, SPELLED_BYTES)
+
+
+def _unsettled(rows: DataFrame, starts: str, matches: DataFrame) -> DataFrame:
+    """The rows whose mask has starts that the matches have not settled, with just those."""
+    settled = matches.groupBy("tile", "doc_id").agg(F.bit_or("settled").alias("settled"))
+    joined = rows.join(settled.hint("merge"), ["tile", "doc_id"], "left")
+    return joined.withColumn(starts, F.expr(f"{starts} & ~coalesce(settled, 0)")).where(f"{starts} != 0").drop("settled")
+
+
+def _asks_and_holders(tiles: DataFrame, matches: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
+    """Which starts may be similar to the holders of which `kind`, a token, size and rest; and those, by `tier`."""
+    kind = F.xxhash64("token", "size", "left").alias("kind")
+    held = stored(_prefixes(tiles, "held", search).drop("starts"), "held-prefixes")
+    wanted = stored(_prefixes(_unsettled(tiles, "wanted", matches), "wanted", search), "wanted-prefixes")
+    summaries = F.count("*").alias("holders"), F.min("doc_id").alias("first_id")
+    kinds = held.groupBy("token", "size", "left").agg(*summaries)
+    # A token has no more kinds than there are pairs of a size and a rest.
+    met = look_up(wanted.hint("merge"), kinds.select("token", F.struct(kind, *kinds.columns[1:]).alias("other")), "token")
+    most = F.least("left", "other.left")
+    possible = met.where(most / (F.expr("size + other.size") - most) >= search.similarity)
+    asks = possible.where("other.first_id < doc_id").select("tile", "doc_id", "starts", "other.*")
+    asks = stored(asks.drop("size", "left"), "asks")
+
+    asked = asks.groupBy("kind", "holders", "first_id").agg(F.max("doc_id").alias("last_asker"))
+    holders = look_up(held.select("tile", "doc_id", kind), asked, "kind").where("doc_id < last_asker")
+    # A tile draws the same lot under all of its tokens, so the tiers of neighbouring tokens mostly coincide.
+    turn = F.pmod(F.xxhash64("tile"), F.lit(2**40)) / 2**40 * F.col("holders") / FIRST_TIER
+    tier = F.when((turn >= 1) & F.expr("doc_id > first_id"), F.floor(F.log(float(TIER_GROWTH), turn)) + 1).otherwise(0)
+    holders = stored(holders.select("kind", "tile", "doc_id", tier).toDF("kind", "partner", "source_id", "tier"), "tiers")
+    release(held, wanted)
+    return asks, holders
+
+
+def later_matches(tiles: DataFrame, matches: DataFrame, search: PassageSearch) -> Iterator[DataFrame]:
+    """More `verified` tables, which settle every wanted start that `matches` left open and that has a partner."""
+    asks, holders = _asks_and_holders(tiles, matches, search)
+    hot = HotKeys.of(asks, "kind")
+    for tier in itertools.takewhile(lambda _: not asks.isEmpty(), itertools.count()):
+        met = look_up(asks.hint("merge"), holders.where(f"tier = {tier}"), "kind", hot=hot).where("source_id < doc_id")
+        pairs = stored(met.groupBy("tile", "doc_id", "partner").agg(F.bit_or("starts").alias("wanted")), "tile-pairs")
+        askers = pairs.join(tiles.select("tile", "doc_id", "digest", "start", "text"), ["tile", "doc_id"])
+        yield (matches := verified(askers, tiles, HotKeys.of(pairs, "partner"), search))
+        has_more = F.col("holders") > FIRST_TIER * TIER_GROWTH**tier
+        answered, asks = asks, stored(_unsettled(asks.where(has_more), "starts", matches), "asks")
+        release(pairs, answered)
+    release(asks, holders)

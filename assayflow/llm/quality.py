@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.functions.segments import offsets_of
-from assayflow.llm.arrays import coded, from_binaries, owners, ranges, reduce_each
+from assayflow.functions.segments import offsets_of, ranges
+from assayflow.llm.arrays import coded, from_binaries, owners, reduce_each
 from assayflow.llm.texts import Words, chunk_slices, document_id, limit_batches, whole_text
 
 MEASUREMENTS = (

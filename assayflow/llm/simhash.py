@@ -9,8 +9,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.functions.segments import offsets_of
-from assayflow.llm.arrays import as_lists, ranges, reduce_each
+from assayflow.functions.segments import offsets_of, ranges
+from assayflow.llm.arrays import as_lists, reduce_each
 from assayflow.llm.components import component_labels
 from assayflow.llm.hamming_trie import SUBTRIE_LEAVES, spanning_links
 from assayflow.llm.joins import look_up, with_verdicts

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from assayflow.llm.arrays import coded, from_binaries, owners, ranges
+from assayflow.functions.segments import ranges
+from assayflow.llm.arrays import coded, from_binaries, owners
 from assayflow.llm.texts import Words, hash_each
 
 # Kinds of bytes. All others, those outside ASCII among them, are one more kind.

@@ -1,16 +1,21 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from assayflow.functions.segments import offsets_of
-from assayflow.llm import first_holders, passages
-from assayflow.llm.compact_windows import compact_windows, meet_often, sliding_jaccard, united
+from assayflow.llm import first_holders, passages, prefix_filter
+from assayflow.llm.compact_windows import compact_windows, overlapping
 from assayflow.llm.passages import PassageSearch, cut_repeated_passages, repeated_passages
+from assayflow.llm.tiles import Occurrences, Shingles, stirred, verified
+from assayflow.runtime import shared_folder
+from assayflow.sources import storage
 from tests.llm.corpus import bag, edited, kept_rows, lowered, odd_rows, prose, table
 
 PASSAGE, LONG, COMMON = prose(50, 1), prose(200, 2), prose(70, 3)
@@ -58,23 +63,36 @@ def test_windows_are_few_even_for_repetitive_text():
     assert len(compact_windows(np.tile(values[:30], 100), np.array([0, 3000]), 46)[0]) == 1
 
 
-@given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=1, max_size=30), st.integers(1, 8))
-def test_sliding_similarity_matches_sets(pairs, length):
-    one, other = map(np.array, zip(*pairs))
-    windows = [(set(one[at : at + length]), set(other[at : at + length])) for at in range(len(one))]
-    assert sliding_jaccard(one, other, length).tolist() == [len(a & b) / len(a | b) for a, b in windows]
+@given(*[st.lists(st.integers(0, 6), min_size=8, max_size=64)] * 2, st.integers(1, 8))
+def test_sizes_and_overlaps_of_all_subsequences_match_sets(one, other, length):
+    sets, others = ([set(own[at : at + length]) for at in range(len(own) - length + 1)] for own in (one, other))
+    one, other = (Occurrences(np.array(own), np.array([0, len(own)]), length) for own in (one, other))
+    assert one.set_sizes()[0].tolist() == [*map(len, sets), *[0] * (64 - len(sets))]
+    assert one.overlaps(other)[0, : len(sets), : len(others)].tolist() == [[len(a & b) for b in others] for a in sets]
 
 
-@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 20), st.integers(0, 5)), max_size=15), st.integers(1, 3))
-def test_sweeps_over_intervals_match_counting_their_places(drawn, depth):
-    group, first, extent = np.array(sorted(drawn), np.int64).reshape(-1, 3).T
-    places = [[(own, at) for at in range(low, low + more + 1)] for own, low, more in sorted(drawn)]
-    covered = Counter(sum(places, []))
-    is_deep = [any(covered[place] >= depth for place in own) for own in places]
-    assert meet_often(group, first, first + extent, depth).tolist() == is_deep
-    heads, ends = united(group, first, first + extent)
-    assert list(zip(group[heads], first[heads])) == sorted((own, at) for own, at in covered if not covered[own, at - 1])
-    assert list(zip(group[heads], ends)) == sorted((own, at) for own, at in covered if not covered[own, at + 1])
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(1, 4), st.integers(0, 5)), max_size=15), st.integers(1, 3))
+def test_the_interval_join_matches_trying_every_choice(drawn, depth):
+    reached, intervals = Counter(), []
+    for function, gap, extent in drawn:
+        intervals.append((reached[function] + gap, reached[function] + gap + extent, function))
+        reached[function] += gap + extent
+    first, last, function = np.array(sorted(intervals), np.int64).reshape(-1, 3).T
+    choices = map(list, combinations(range(len(first)), depth))
+    expected = [members for members in choices if first[members].max() <= last[members].min()]
+    assert sorted(map(sorted, overlapping(function, first, last, depth).T.tolist())) == expected
+
+
+def test_min_hashes_agree_as_often_as_independent_ones():
+    texts = [prose(50, 40_000 + at) for at in range(3000)]
+    sides = [Shingles(pa.array(own), 5).hashes() for own in (texts, [edited(text, 25) for text in texts])]
+    agreeing = 0
+    for _ in range(6):
+        sides = list(map(stirred, sides))
+        agreeing += np.equal(*(side.reshape(-1, 46).min(axis=1) for side in sides))
+    share = 41 / 51
+    assert (agreeing.mean(), agreeing.var()) == pytest.approx((6 * share, 6 * share * (1 - share)), abs=0.08)
+    assert np.mean(agreeing >= 2) > 0.996
 
 
 def span_of(row: tuple, passage: str, source_id: int) -> tuple:
@@ -95,9 +113,7 @@ EXPECTED = Counter(
 
 
 def test_planted_passages_are_found_to_the_character_and_nothing_else(spark, any_scale, monkeypatch):
-    monkeypatch.setattr(first_holders, "PROBED_SHARE", 0.5)
-    monkeypatch.setattr(first_holders, "BLOCK_ROWS", 1000)
-    monkeypatch.setattr(passages, "REQUESTS_PER_ROW", 5)
+    monkeypatch.setattr(first_holders, "BLOCK_BYTES", 2**15)
     assert bag(repeated_passages(table(spark, ROWS)), "doc_id", "source_id", "start", "end", "is_source") == EXPECTED
 
 
@@ -147,6 +163,16 @@ def revisions(count: int, seed: int) -> list[str]:
     return [edited(prose(90, seed), *places[:at]) for at in range(count)]
 
 
+def reworded(count: int, seed: int) -> list[str]:
+    """Made up for the test: each text has one word more, or one word less, than the one before it."""
+    dice, words, texts = random.Random(seed), prose(150, seed).split(), []
+    for number in range(count):
+        at = dice.randrange(len(words))
+        words[at : at + number % 2] = [] if number % 2 else [f"new{number}"]
+        texts.append(" ".join(words))
+    return texts
+
+
 def against_all_pairs(texts: list[str], spans: list) -> tuple[set, set, set]:
     """The stretches with a similar earlier one; those that the spans miss; and covered words that are in none."""
     covered = {
@@ -170,19 +196,28 @@ def against_all_pairs(texts: list[str], spans: list) -> tuple[set, set, set]:
 
 
 def test_near_repeats_among_variants_match_a_comparison_of_all_pairs(spark, at_scale):
-    texts = [*variants(30, 7), *revisions(12, 8)]
+    texts = [*variants(30, 7), *revisions(12, 8), *reworded(10, 9)]
     spans = repeated_passages(table(spark, list(enumerate(texts)))).where("NOT is_source").collect()
     repeats, missed, wrong = against_all_pairs(texts, spans)
-    assert len(repeats) > 1000
+    assert len(repeats) > 2500
     assert (len(missed), len(wrong)) == (0, 0), f"of {len(repeats)}"
 
 
-def test_verified_starts_count_from_the_start_of_the_text(spark):
-    rows = [(1, 0, PASSAGE), (2, 0, f"{LONG} {PASSAGE}")]
-    texts = spark.createDataFrame(rows, "doc_id long, digest long, text string")
-    pair = "doc_id long, digest long, source_id long, source_digest long, shift int, first int, last int"
-    verified = passages._verified(spark.createDataFrame([(2, 0, 1, 0, -200, 200, 200)], pair), texts, PassageSearch())
-    assert bag(verified, "doc_id", "first", "last") == {(2, 200, 200): 1}
+def test_work_on_a_family_of_variants_grows_with_its_size_and_leaves_only_results(spark, monkeypatch):
+    compared, folders = Counter(), f"{shared_folder(spark)}/assayflow/*"
+    earlier = set(storage.matching(spark, folders))
+
+    def counting(askers, *others):
+        compared[size] += askers.count()
+        return verified(askers, *others)
+
+    for module in (passages, prefix_filter):
+        monkeypatch.setattr(module, "verified", counting)
+    for size in (100, 1600):
+        repeated_passages(table(spark, list(enumerate(variants(size, 7)))))
+    # Among all pairs, each variant would cost sixteen times as much.
+    assert compared[1600] / 1600 < 3 * compared[100] / 100
+    assert all("-passages-" in folder for folder in set(storage.matching(spark, folders)) - earlier)
 
 
 def test_cutting_leaves_the_first_copy(spark):
