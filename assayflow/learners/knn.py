@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from assayflow.functions.columns import LABEL, ROW_ID
 from assayflow.learners.base import Learner, Predictor, Trial, of_views
-from assayflow.operators.neighbours import POWERS, NeighbourIndex
+from assayflow.operators.neighbours import NeighbourIndex
+from assayflow.operators.pivots import POWERS
 from assayflow.runtime import table_of_rows
 
 WEIGHTS = ("uniform", "distance")

@@ -1,46 +1,76 @@
-"""A k-nearest-neighbour join that never compares all pairs.
+"""A k-nearest-neighbour join by pivot partitioning (Lu et al., 2012), which never compares all pairs.
 
 1. Copies of a point are cut to the k with the smallest ids, since no others can be neighbours.
-2. A k-d tree over a sample of bounded size divides the space into cells, whose boxes are measured on all points.
-3. Each query meets the points of its own cell, and learns the radius of the k nearest there.
-4. It then visits only the cells whose boxes lie within that radius, and the best k of all visits are kept.
+2. Pivots from a sample of bounded size divide the space into cells, which are measured on all points.
+3. Each query searches its home cell, and so learns a radius that holds k points.
+4. It then visits only the cells that the pivots' bounds cannot rule out, and the best k of all visits are kept.
+   Within a cell, finer pivots rule out most points in the same way.
 
-Cells that hold very many points or attract very many queries are served by several tasks. The column
-`space` keeps unrelated searches apart, so that all folds of a cross-validation share one set of shuffles.
+The approximate search reads the nearest pivot as a hash (Paulevé, Jégou and Amsaleg, 2010), and probes a bounded
+number of the cells next to it.
+
+A crowded cell is dealt into several *buckets*, and a bucket that attracts very many queries is served by several
+tasks. The column `space` keeps unrelated searches apart, so all folds of a cross-validation share their shuffles.
 """
 
-import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assayflow.functions.columns import ROW_ID
 from assayflow.functions.matrices import split_by, to_matrix, to_vector
+from assayflow.functions.segments import offsets_of, scrambled
 from assayflow.operators.batches import aggregate_batches, map_batches, merge_by_key
-from assayflow.operators.kd_tree import KdTree, length
+from assayflow.operators.joins import attach_summary
+from assayflow.operators.pivots import POWERS, Cells, halved, length, powered_distances
 from assayflow.runtime import checkpointed
 
-logger = logging.getLogger(__name__)
-
-POWERS = {"manhattan": 1, "euclidean": 2}
-
 SMALLEST_CELL = 1024
-# Every task holds the trees of all spaces, so together they get only about this many cells.
+# Every task holds the pivots of all spaces, so together they get only about this many.
 MOST_CELLS = 2**15
 SAMPLES_PER_CELL = 32
-LEAF_POINTS = 256
+SMALLEST_LEAF = 64
 POINTS_PER_TASK, QUERIES_PER_TASK = 2**19, 50_000
+# A task keeps the bounds of so many pairs of a query and a leaf at a time.
+BOUNDS_AT_ONCE = 2**22
+# An approximate search is held against the exact one on the queries whose id this divides.
+AUDITED_IDS = 100
+
+_BUCKET = ["space", "bucket"]
+_SEARCH = ["space", "query_id", "metric"]
 
-# What an approximate search may shrink its radius to, and how many queries it tries that on.
-REACHES = (0.2, 0.3, 0.4, 0.5, 0.65, 0.8, 1.0)
-PROBE_QUERIES = 400
 
-_CELL = ["space", "cell"]
+class _Layout(NamedTuple):
+    """One space's `cells`, the number of each one's first bucket with the total last, and each one's least id."""
+
+    cells: Cells
+    buckets: np.ndarray
+    first_ids: np.ndarray
+
+    def bucket_of(self, cell: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The buckets of points. The first of a cell always gets one."""
+        draw = (scrambled(ids.astype(np.uint64)) >> 1).astype(np.int64) * (ids != self.first_ids[cell])
+        return self.buckets[cell] + draw % np.diff(self.buckets)[cell]
+
+    def visits(self, queries: np.ndarray, radius: np.ndarray, power: int, home: int) -> pa.Array:
+        """For each query, the other buckets that may have a point in its radius. `probe` counts their cells from 1."""
+        cell_of, found = np.arange(len(self.first_ids)).repeat(np.diff(self.buckets)), []
+        for part, least, nearness in self.cells.bounds(queries, power):
+            is_open = least <= radius[part, None]
+            probe = np.where(is_open, nearness, np.inf).argsort(axis=1).argsort(axis=1) + 1
+            # A query that has fewer than k points so far needs all its visits.
+            probe *= np.isfinite(radius[part, None])
+            query, bucket = np.nonzero(is_open[:, cell_of] & (np.arange(len(cell_of)) != home))
+            stops = pa.StructArray.from_arrays([bucket, probe[query, cell_of[bucket]]], ["bucket", "probe"])
+            found.append(pa.ListArray.from_arrays(query.searchsorted(np.arange(len(least) + 1)), stops))
+        return pa.concat_arrays(found)
 
 
 class NeighbourIndex:
@@ -57,216 +87,224 @@ class NeighbourIndex:
         task_points: int = POINTS_PER_TASK,
         task_queries: int = QUERIES_PER_TASK,
     ):
+        if k < 1:
+            raise ValueError(f"the number of neighbours must be positive: {k}")
         self.k, self.task_queries = k, task_queries
         # The leading hash spares the sort most comparisons of whole arrays.
         copy_number = F.row_number().over(Window.partitionBy(F.xxhash64("x"), "space", "x").orderBy(ROW_ID))
         needed = checkpointed(points.withColumn("_copy", copy_number).where(F.col("_copy") <= k).drop("_copy"))
         spaces = needed.groupBy("space").agg(F.count("*").alias("n"), F.min(ROW_ID).alias("first_id")).collect()
         cell_points = cell_points or _cell_size([space.n for space in spaces])
-        # One draw decides both sample and shard, so every space has a sample and every cell a shard 0.
         is_first = F.col(ROW_ID).isin(sorted({space.first_id for space in spaces}))
-        draw = F.when(is_first, 0.0).otherwise(F.pmod(F.xxhash64(ROW_ID), F.lit(2**52)) / 2**52)
-        self._trees = _cell_trees(needed, needed.where(draw < SAMPLES_PER_CELL / cell_points))
-        self._task_share = min(cell_points / task_points, 1)
-        self._shards = math.ceil(cell_points / task_points)
-        self._points = _in_home_cells(needed, self._trees).withColumn("shard", (draw * self._shards).cast("int"))
+        sample = needed.where(is_first | (F.pmod(F.xxhash64(ROW_ID), F.lit(cell_points)) < SAMPLES_PER_CELL))
+        by_space = split_by(sample.select("space", ROW_ID, "x").toArrow().sort_by(ROW_ID), "space")
+        pivots = {space: Cells.over(to_matrix(rows["x"]), SAMPLES_PER_CELL) for space, rows in by_space}
+
+        placed = checkpointed(_numbered(needed, "cell", pivots, lambda cells, rows: cells.of(to_matrix(rows["x"]))))
+        self._layouts, self._task_share = _layouts(placed, pivots, task_points), min(cell_points / task_points, 1)
 
-    def nearest(self, queries: DataFrame, metrics: Sequence[str] = ("euclidean",)) -> DataFrame:
+        def bucket_of(layout: _Layout, rows: pa.RecordBatch) -> np.ndarray:
+            return layout.bucket_of(to_vector(rows["cell"]), to_vector(rows[ROW_ID]))
+
+        self._points = _numbered(placed, "bucket", self._layouts, bucket_of).drop("cell")
+
+    def nearest(
+        self, queries: DataFrame, metrics: Sequence[str] = ("euclidean",), tally: Accumulator | None = None
+    ) -> DataFrame:
         """The exact k nearest points of each query (`space`, `query_id`, `x`); all of them, if fewer.
 
         Adds the `metric`, the point's `row_id`, its `distance`, and its `place` from 1, with ties by smaller id.
+        A `tally` counts the distances, to points and to pivots, that are worked out for it.
+        """
+        return self._search(queries, metrics, None, tally).drop("probe")
+
+    def probed(self, queries: DataFrame, probes: int | None, metrics: Sequence[str] = ("euclidean",)) -> DataFrame:
+        """Like `nearest`, but a query that has k points at home looks into the `probes` nearest cells at most."""
+        return self._search(queries, metrics, probes, None).drop("probe")
+
+    def probes_for(self, queries: DataFrame, recall: float, metrics: Sequence[str] = ("euclidean",)) -> int | None:
+        """How many probes find that share of the audited queries' true neighbours; None for as many as it takes.
+
+        The share is raised by two standard errors. If the queries are too few for that, twice the most they need.
         """
-        return self._search(queries, metrics, reaches=[1.0]).drop("reach")
+        if recall >= 1:
+            return None
+        found = self._search(audited(queries), metrics, None, None).groupBy("probe").count()
+        if not (counts := sorted(found.collect())):
+            return None
+        probes, reached = [probe for probe, _ in counts], np.cumsum([count for _, count in counts])
+        share = recall + 2 * math.sqrt(recall * (1 - recall) * self.k / reached[-1])
+        return probes[reached.searchsorted(share * reached[-1])] if share < 1 else 2 * max(probes[-1], 2)
 
     def nearly_nearest(
         self, queries: DataFrame, metrics: Sequence[str] = ("euclidean",), recall: float = 0.96
     ) -> DataFrame:
-        """Like `nearest`, but skipping the boxes near the rim of each radius, which rarely hold a neighbour.
+        """A `probed` search in which about `recall` of the rows are among the true k nearest. Distances are true."""
+        return self.probed(queries, self.probes_for(queries, recall, metrics), metrics)
 
-        Distances are true, and about `recall` of the rows are among their query's true k nearest. How
-        much may be skipped depends on the data, so it is measured on a few queries first.
-        """
-        if recall >= 1:
-            return self.nearest(queries, metrics)
-        probe = queries.orderBy(F.xxhash64("space", "query_id"), "query_id").limit(PROBE_QUERIES)
-        one_search = Window.partitionBy("space", "query_id", "metric")
-        true_radius = F.max(F.expr("if(reach = 1, distance, NULL)")).over(one_search)
-        hits = self._search(probe, metrics, REACHES).withColumn("hit", (F.col("distance") <= true_radius).cast("int"))
-        enough = [reach for reach, share in hits.groupBy("reach").avg("hit").collect() if share >= recall]
-        return self._search(queries, metrics, [min(enough, default=1.0)]).drop("reach")
+    def recall_of(self, found: DataFrame, queries: DataFrame, metrics: Sequence[str] = ("euclidean",)) -> DataFrame:
+        """By metric, the audited `queries`, and the share of their `found` rows that are no further than the k-th."""
+        radii = self.nearest(audited(queries), metrics).groupBy(*_SEARCH).agg(F.max("distance").alias("radius"))
+        summaries = "count_if(place = 1) AS queries", "avg(int(distance <= radius)) AS recall"
+        return audited(found).join(radii, _SEARCH).groupBy("metric").agg(*map(F.expr, summaries))
 
     def patches(self, size: int) -> DataFrame:
         """The indexed points in groups of up to `size` nearby ones, each named by its least id as `patch`."""
 
         def divide(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by(ROW_ID).drop_columns(["cell", "shard"])
-            points = to_matrix(rows["x"])
-            leaves = KdTree.over(points, size).leaf_of(points)
-            _, first, group = np.unique(leaves, return_index=True, return_inverse=True)
-            return rows.append_column("patch", rows[ROW_ID].take(first[group]))
-
-        schema = StructType(list(self._points.drop("cell", "shard").schema)).add("patch", "long")
-        return self._points.groupBy(*_CELL, "shard").applyInArrow(divide, schema)
-
-    def _search(self, queries: DataFrame, metrics: Sequence[str], reaches: Sequence[float]) -> DataFrame:
-        k, trees = self.k, self._trees
-        ways = [F.struct(F.lit(metric), F.lit(POWERS[metric]), F.lit(reach)) for metric in metrics for reach in reaches]
-        queries = queries.select("*", F.inline(F.array(*ways)).alias("metric", "power", "reach"))
-        bounded_schema = StructType(list(queries.schema)).add("home", "integer").add("radius", "double")
-        pair_fields = [*queries.drop("x").schema, *self._points.drop("x", "shard", *_CELL).schema]
-        pair_schema = StructType(pair_fields).add("distance", "double")
-
-        def bound(visitors: pa.Table, cell: _Cell, power: int) -> pa.Table:
-            radius = cell.radius_holding(k, to_matrix(visitors["x"]), power)
-            settled = visitors.drop_columns("cell").append_column("home", visitors["cell"])
-            return settled.append_column("radius", [radius])
-
-        def best_in_cell(visitors: pa.Table, cell: _Cell, power: int) -> pa.Table:
-            # The home cell is searched in full, which makes sure of k points.
-            at_home = to_vector(visitors["home"]) == to_vector(visitors["cell"])
-            radius, reach = to_vector(visitors["radius"]), np.where(at_home, 1, to_vector(visitors["reach"]))
-            query, point, distance = cell.best_within(k, to_matrix(visitors["x"]), radius, reach, power)
-            pairs = visitors.drop_columns(["x", "cell", "home", "radius"]).take(query)
-            found = cell.rows.drop_columns(["x", *_CELL]).take(point)
-            names = [*pairs.column_names, *found.column_names, "distance"]
-            return pa.table([*pairs.columns, *found.columns, distance], names=names)
-
-        bounded = self._meet(_in_home_cells(queries, trees), bound, bounded_schema, shards=1)
-        pairs = self._meet(_in_nearby_cells(bounded, trees), best_in_cell, pair_schema, self._shards)
-        closest = Window.partitionBy("space", "query_id", "power", "reach").orderBy("distance", ROW_ID)
-        placed = pairs.repartition("space", "query_id").withColumn("place", F.row_number().over(closest))
+            rows = rows.sort_by(ROW_ID).drop_columns("bucket")
+            first = np.empty(len(rows), np.int64)
+            for group in halved(to_matrix(rows["x"]), size):
+                first[group] = group.min()
+            return rows.append_column("patch", rows[ROW_ID].take(first))
+
+        schema = StructType(list(self._points.drop("bucket").schema)).add("patch", "long")
+        return self._points.groupBy(*_BUCKET).applyInArrow(divide, schema)
+
+    def _search(
+        self, queries: DataFrame, metrics: Sequence[str], probes: int | None, tally: Accumulator | None
+    ) -> DataFrame:
+        if unknown := set(metrics) - POWERS.keys():
+            raise ValueError(f"the metric must be one of {tuple(POWERS)}: {unknown}")
+        k, layouts = self.k, self._layouts
+        ways = [F.struct(F.lit(metric), F.lit(POWERS[metric]), F.lit(0).cast("long")) for metric in metrics]
+        queries = queries.select("*", F.inline(F.array(*ways)).alias("metric", "power", "probe"))
+        of_query, of_point = queries.drop("x").schema, self._points.drop("x", *_BUCKET).schema
+        pair = StructType([*of_query, *of_point]).add("distance", "double")
+        onward = StructType.fromDDL("x array<double>, radius double, visits array<struct<bucket: long, probe: long>>")
+
+        def visit(visitors: pa.Table, bucket: _Bucket, power: int) -> pa.Table:
+            query, point, distance, work = bucket.best(k, to_matrix(visitors["x"]), to_vector(visitors["radius"]), power)
+            if tally:
+                tally.add(work)
+            sides = visitors.select(of_query.names).take(query), bucket.rows.select(of_point.names).take(point)
+            return pa.table([*sides[0].columns, *sides[1].columns, distance], names=pair.names)
+
+        def set_out(visitors: pa.Table, bucket: _Bucket, power: int) -> pa.Table:
+            """The best at home, and one more row for each query that says where it goes next."""
+            pairs, layout = visit(visitors, bucket, power), layouts[visitors["space"][0].as_py()]
+            radius = to_vector(pairs["distance"])[k - 1 :: k] if len(bucket.rows) >= k else to_vector(visitors["radius"])
+            visits = layout.visits(to_matrix(visitors["x"]), radius, power, visitors["bucket"][0].as_py())
+            if tally:
+                tally.add(len(visitors) * len(layout.first_ids))
+            plans = visitors.select([*of_query.names, "x"]).append_column("radius", [radius])
+            both = pa.concat_tables([pairs, plans.append_column("visits", visits)], promote_options="default")
+            return both.combine_chunks()
+
+        def home_of(layout: _Layout, rows: pa.RecordBatch) -> np.ndarray:
+            return layout.buckets[layout.cells.home(to_matrix(rows["x"]), k)]
+
+        starting = checkpointed(_numbered(queries, "bucket", layouts, home_of).withColumn("radius", F.lit(math.inf)))
+        at_home = checkpointed(self._meet(starting, set_out, StructType([*pair, *onward]).toNullable()))
+        away = at_home.drop("probe").select(*queries.drop("probe").columns, "radius", F.inline("visits"))
+        pairs = self._meet(away if probes is None else away.where(F.col("probe") <= probes), visit, pair)
+        pairs = pairs.union(at_home.where("visits IS NULL").select(pair.names)).repartition("space", "query_id")
+        placed = pairs.withColumn("place", F.row_number().over(Window.partitionBy(*_SEARCH).orderBy("distance", ROW_ID)))
         return placed.where(F.col("place") <= k).drop("power")
 
-    def _meet(self, visits: DataFrame, work: Callable[..., pa.Table], schema: StructType, shards: int) -> DataFrame:
-        """Apply `work(visitors, cell, power)` in the first `shards` of each cell, dividing crowds of visitors."""
-        spark, visits = visits.sparkSession, checkpointed(visits)
-        # At most one row per cell, so no larger than the trees that every task holds anyway.
-        loads = visits.groupBy(*_CELL).agg((F.count("*") / self.task_queries).alias("tasks")).toArrow()
-        tasks = F.broadcast(spark.createDataFrame(loads).withColumn("tasks", F.ceil("tasks")))
-        visitors = visits.join(tasks, _CELL).selectExpr(
-            "*", "pmod(xxhash64(query_id), tasks) AS task", f"explode(sequence(0, {shards - 1})) AS shard"
-        )
-        residents = self._points.where(F.col("shard") < shards).join(tasks, _CELL)
+    def _meet(self, visits: DataFrame, work: Callable[..., pa.Table], schema: StructType) -> DataFrame:
+        """Apply `work(visitors, bucket, power)` in each visited bucket, dividing crowds of visitors."""
+        spark = visits.sparkSession
+        # One row for each bucket, of which there are as many as pivots and full tasks of points.
+        loads = visits.groupBy(*_BUCKET).agg((F.count("*") / self.task_queries).alias("load")).toArrow()
+        tasks = spark.createDataFrame(loads).select(*_BUCKET, F.ceil("load").alias("tasks"))
+        visitors, residents = (attach_summary(side, tasks, _BUCKET, row_bytes=32) for side in (visits, self._points))
+        visitors = visitors.withColumn("task", F.expr("pmod(xxhash64(query_id), tasks)"))
         residents = residents.withColumn("task", F.expr("explode(sequence(0L, tasks - 1))"))
 
         def meet(left: pa.Table, right: pa.Table) -> pa.Table:
             if not (left.num_rows and right.num_rows):
                 return pa.table({})
-            left, cell = left.drop_columns(["task", "shard"]), _Cell(right.drop_columns(["task", "shard"]))
-            return pa.concat_tables(work(own, cell, power) for power, own in split_by(left, "power"))
+            bucket = _Bucket(right)
+            return pa.concat_tables(work(own, bucket, power) for power, own in split_by(left, "power"))
 
         # An explicit count keeps adaptive execution from merging partitions that are small but costly.
-        load, keys = to_vector(loads["tasks"]), [*_CELL, "task", "shard"]
-        meetings = shards * int(np.ceil(load).sum())
-        full_tasks = math.ceil(max(shards * load.sum(), meetings * self._task_share))
+        load, keys = to_vector(loads["load"]), [*_BUCKET, "task"]
+        meetings = int(np.ceil(load).sum())
+        full_tasks = math.ceil(max(load.sum(), meetings * self._task_share))
         partitions = max(2 * min(meetings or 1, spark.sparkContext.defaultParallelism), full_tasks)
-        logger.debug("%d visits in %d partitions", round(load.sum() * self.task_queries), partitions)
         left, right = (side.drop("tasks").repartition(partitions, *keys) for side in (visitors, residents))
         return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(meet, schema)
 
 
-def _cell_size(sizes: Sequence[int]) -> int:
-    """How many points a cell should hold, given the number in each space."""
-    return int(max(SMALLEST_CELL, 16 * math.sqrt(max(sizes, default=0)), sum(sizes) / MOST_CELLS))
-
+def audited(queries: DataFrame) -> DataFrame:
+    """The rows of the queries on which recall is measured."""
+    return queries.where(F.col("query_id") % AUDITED_IDS == 0)
 
-def _cell_trees(points: DataFrame, sample: DataFrame) -> dict[int, KdTree]:
-    """A tree per space whose leaves are the cells: cut by the sample, with boxes around all the points."""
-    by_space = split_by(sample.select("space", ROW_ID, "x").toArrow().sort_by(ROW_ID), "space")
-    trees = {space: KdTree.over(to_matrix(rows["x"]), SAMPLES_PER_CELL) for space, rows in by_space}
 
-    def measure(batch: pa.RecordBatch) -> dict[int, KdTree]:
-        return {space: trees[space].around(to_matrix(rows["x"])) for space, rows in split_by(batch, "space")}
-
-    return aggregate_batches(points.select("space", "x"), measure, merge_by_key(KdTree.merge)) or {}
+def _cell_size(sizes: Sequence[int]) -> int:
+    """How many points a cell should hold, given the number in each space."""
+    return int(max(SMALLEST_CELL, 8 * math.sqrt(max(sizes, default=0)), sum(sizes) / MOST_CELLS))
 
 
-def _routed(df: DataFrame, trees: dict[int, KdTree], route: Callable) -> DataFrame:
-    """One row, with its `cell`, for each (row, cell) pair that `route` finds in its space's tree."""
+def _numbered(df: DataFrame, name: str, by_space: dict, number: Callable[..., np.ndarray]) -> DataFrame:
+    """Add a column that `number` works out from a space's entry and its rows. Rows of other spaces go."""
 
-    def add_cells(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def add(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for space, rows in split_by(batch, "space"):
-            if space in trees:
-                chosen, cells = map(np.concatenate, zip(*route(trees[space], rows)))
-                yield rows.take(chosen).append_column("cell", pa.array(cells, pa.int32()))
-
-    return map_batches(df, add_cells, StructType(list(df.schema)).add("cell", "integer"))
+            if space in by_space:
+                yield rows.append_column(name, pa.array(number(by_space[space], rows), pa.int64()))
 
+    return map_batches(df, add, StructType(list(df.schema)).add(name, "long"))
 
-def _in_home_cells(df: DataFrame, trees: dict[int, KdTree]) -> DataFrame:
-    return _routed(df, trees, lambda tree, rows: [(np.arange(len(rows)), tree.leaf_of(to_matrix(rows["x"])))])
 
+def _layouts(placed: DataFrame, pivots: dict[int, Cells], task_points: int) -> dict[int, _Layout]:
+    def measure(batch: pa.RecordBatch) -> dict[int, tuple[Cells, np.ndarray]]:
+        found = {}
+        for space, rows in split_by(batch, "space"):
+            cell, first_ids = to_vector(rows["cell"]), np.full(len(pivots[space].pivots), np.iinfo(np.int64).max)
+            np.minimum.at(first_ids, cell, to_vector(rows[ROW_ID]))
+            found[space] = pivots[space].measured(to_matrix(rows["x"]), cell), first_ids
+        return found
 
-def _in_nearby_cells(queries: DataFrame, trees: dict[int, KdTree]) -> DataFrame:
-    def nearby(tree: KdTree, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        x, radius = to_matrix(rows["x"]), to_vector(rows["radius"]) * to_vector(rows["reach"])
-        yield np.arange(len(x)), (home := to_vector(rows["home"]))
-        for power, own in _positions_by_value(to_vector(rows["power"])).items():
-            for cell, chosen in tree.leaves_within(x[own], radius[own], power):
-                away = own[chosen][home[own[chosen]] != cell]
-                yield away, np.full(len(away), cell)
-
-    return _routed(queries, trees, nearby)
+    merge = merge_by_key(lambda left, right: (left[0].merge(right[0]), np.minimum(left[1], right[1])))
+    measured = aggregate_batches(placed.select("space", ROW_ID, "x", "cell"), measure, merge) or {}
+    return {
+        space: _Layout(cells, offsets_of(-(-cells.sizes // task_points)), first_ids)
+        for space, (cells, first_ids) in measured.items()
+    }
 
 
-class _Cell:
-    """The points of one cell, in id order, divided once more so that a query measures few of them."""
+class _Bucket:
+    """The points of one bucket, in id order, divided once more into *leaves* so that a query measures few of them."""
 
     def __init__(self, rows: pa.Table):
         self.rows = rows.sort_by(ROW_ID)
         self.points = to_matrix(self.rows["x"])
-        self.tree = KdTree.over(self.points, LEAF_POINTS)
-        self.members = _positions_by_value(self.tree.leaf_of(self.points))
-
-    def radius_holding(self, k: int, queries: np.ndarray, power: int) -> np.ndarray:
-        """The distance of each query's k-th nearest point; infinite if the cell has fewer."""
-        radius = np.full(len(queries), np.inf)
-        if len(self.points) < k:
-            return radius
-        for leaf, rows in _positions_by_value(self.tree.leaf_of(queries)).items():
-            near = self.points[self.members[leaf]] if len(self.members[leaf]) >= k else self.points[:k]
-            closest = _lower_bounds(queries[rows], near, power).argpartition(k - 1, axis=1)[:, :k]
-            radius[rows] = np.max([length(queries[rows] - near[each], power) for each in closest.T], axis=0)
-        return self.best_within(k, queries, radius, np.ones(len(queries)), power)[2][k - 1 :: k]
-
-    def best_within(
-        self, k: int, queries: np.ndarray, radius: np.ndarray, reach: np.ndarray, power: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The k nearest points within each query's radius, as (query, point, distance) vectors."""
+        leaves = Cells.over(self.points, max(SMALLEST_LEAF, math.isqrt(len(self.points))))
+        self.leaves = leaves.measured(self.points, leaf := leaves.of(self.points))
+        self.members = np.split(np.argsort(leaf, kind="stable"), np.cumsum(self.leaves.sizes)[:-1])
+
+    def best(self, k: int, queries: np.ndarray, radius: np.ndarray, power: int) -> tuple:
+        """The k nearest points in each query's radius as vectors of query, point and distance; and the work done."""
         # Equal queries, such as those of a control compound, are searched once.
-        distinct, copy_of = np.unique(np.column_stack([queries, radius, reach]), axis=0, return_inverse=True)
-        queries, radius, reach, nobody = distinct[:, :-2], distinct[:, -2], distinct[:, -1], len(self.points)
-        best, distances = np.full((len(queries), k), nobody), np.repeat(radius[:, None], k, axis=1)
-        search_radius = radius * reach
-        for leaf, rows in self.tree.leaves_within(queries, search_radius, power):
-            members = self.members[leaf]
-            bounds = _lower_bounds(queries[rows], self.points[members], power)
-            query, point = np.nonzero(bounds <= distances[rows, -1:] ** power)
-            query, point, improved = rows[query], members[point], rows[np.unique(query)]
-
-            distance = np.append(length(queries[query] - self.points[point], power), distances[improved])
-            query, point = np.append(query, improved.repeat(k)), np.append(point, best[improved])
-            order = np.lexsort((point, distance, query))
-            kept = order[np.searchsorted(query[order], improved)[:, None] + np.arange(k)]
-            best[improved], distances[improved] = point[kept], distance[kept]
-            search_radius[improved] = np.minimum(search_radius[improved], distances[improved, -1])
-        best, distances = best[copy_of], distances[copy_of]
-        found = best < nobody
-        return np.nonzero(found)[0], best[found], distances[found]
-
-
-def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(values, kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
-
-
-def _lower_bounds(queries: np.ndarray, points: np.ndarray, power: int) -> np.ndarray:
-    """distance ** power between queries and the points of a leaf, quickly, and never too high."""
-    if power == 1:
-        return sum(np.abs(own[:, None] - other) for own, other in zip(queries.T, points.T.copy()))
-    queries, points = queries - points[0], points - points[0]
-    bounds = queries @ (-2 * points.T)
-    bounds += (1 - 1e-12) * (queries * queries).sum(axis=1)[:, None]
-    bounds += (1 - 1e-12) * (points * points).sum(axis=1)
-    return bounds
+        distinct, copy_of = np.unique(np.column_stack([queries, radius]), axis=0, return_inverse=True)
+        parts = np.array_split(distinct, math.ceil(len(distinct) * len(self.members) / BOUNDS_AT_ONCE))
+        best, distances, work = zip(*(self._search(k, part[:, :-1], part[:, -1], power) for part in parts))
+        best, distances = np.vstack(best)[copy_of], np.vstack(distances)[copy_of]
+        found = best < len(self.points)
+        return np.nonzero(found)[0], best[found], distances[found], sum(work)
+
+    def _search(self, k: int, queries: np.ndarray, radius: np.ndarray, power: int) -> tuple:
+        best, distances = np.full((len(queries), k), len(self.points)), np.repeat(radius[:, None], k, axis=1)
+        least, home = np.vstack([own for _, own, _ in self.leaves.bounds(queries, power)]), self.leaves.home(queries, k)
+        work = least.size
+        # Each query begins with its nearest leaf, after which its radius is nearly as small as it will get.
+        for at_home in (True, False):
+            for leaf, members in enumerate(self.members):
+                (rows,) = np.nonzero(((home == leaf) == at_home) & (least[:, leaf] <= distances[:, -1]))
+                if len(rows):
+                    work += len(rows) * len(members)
+                    self._improve(queries, rows, members, power, best, distances)
+        return best, distances, work
+
+    def _improve(self, queries: np.ndarray, rows: np.ndarray, members: np.ndarray, power: int, *held: np.ndarray) -> None:
+        best, distances = held
+        near = powered_distances(queries[rows], self.points[members], power) <= distances[rows, -1:] ** power
+        (query, point), improved, k = np.nonzero(near), rows[near.any(axis=1)], best.shape[1]
+        query, point = rows[query], members[point]
+        distance = np.append(length(queries[query] - self.points[point], power), distances[improved])
+        query, point = np.append(query, improved.repeat(k)), np.append(point, best[improved])
+        order = np.lexsort((point, distance, query))
+        kept = order[np.searchsorted(query[order], improved)[:, None] + np.arange(k)]
+        best[improved], distances[improved] = point[kept], distance[kept]

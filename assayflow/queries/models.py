@@ -14,8 +14,8 @@ from assayflow.learners.knn import WEIGHTS, NearestNeighbours
 from assayflow.learners.linear import ElasticNet, Lasso, Logistic, Ridge
 from assayflow.learners.svr import SupportVectorRegression
 from assayflow.operators.embedding import MAP_COLUMNS, add_tsne_maps
-from assayflow.operators.neighbours import POWERS
 from assayflow.operators.ordering import with_place
+from assayflow.operators.pivots import POWERS
 from assayflow.plans.baselines import HoldoutStudy
 from assayflow.plans.tree_studies import boosted_nodes, forest_scores
 from assayflow.queries.inputs import compounds

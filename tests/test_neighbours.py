@@ -3,9 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from assayflow.operators.embedding import MAP_COLUMNS, add_tsne_maps
-from assayflow.operators.neighbours import POWERS, NeighbourIndex
+from assayflow.operators.neighbours import NeighbourIndex
+from assayflow.operators.pivots import POWERS, Cells
+from assayflow.plans.similarity import nearest_rows
+from assayflow.queries import preparation
 from tests import brute_force as brute
 from tests.tables import assert_same_rows, physical_plan, table_of
 
@@ -42,14 +47,70 @@ def test_exact_neighbours_equal_brute_force(spark):
     assert "Cartesian" not in physical_plan(found) and "NestedLoop" not in physical_plan(found)
 
 
+@settings(deadline=None, database=None)
+@given(st.integers(0, 10_000), st.sampled_from([0, 1]), st.sampled_from([0, 1e9]), st.sampled_from([1, 2]))
+def test_no_point_is_nearer_than_the_bound_of_its_cell(seed, space, offset, power):
+    points, queries = np.split(awkward_points(np.random.default_rng(seed), 330)[space] ** 3 + offset, [300])
+    cells = Cells.over(points, 20)
+    ((_, least, _),) = cells.measured(points, cell := cells.of(points)).bounds(queries, power)
+    assert (least[:, cell] <= brute.distances(queries, points, power)).all()
+
+
+def prepared(data_dir: str) -> list[pd.DataFrame]:
+    sides = brute.split(brute.task_table(brute.compounds(data_dir), "ic50").dropna(subset="label"))
+    project, _ = brute.preparation(sides[0], brute.correlation_score)
+    return [pd.DataFrame(project(side), side.index).join(side.label).sort_index() for side in sides]
+
+
+def test_held_out_compounds_get_exactly_their_nine_nearest(spark, medium_dir):
+    training, test = prepared(medium_dir)
+    expected = [
+        (row_id, metric, place + 1, training.index[at], row[at], training.label.iloc[at])
+        for metric, power in POWERS.items()
+        for row_id, row in zip(test.index, brute.distances(test.values[:, :-1], training.values[:, :-1], power))
+        for place, at in enumerate(np.argsort(row.round(9), kind="stable")[:9])
+    ]
+    columns = ["row_id", "metric", "place", "neighbour_id", "distance", "neighbour_label"]
+    assert_same_rows(preparation.exact_neighbours(spark, medium_dir), pd.DataFrame(expected, columns=columns), 1e-7)
+
+
+def test_a_query_measures_an_ever_smaller_share_of_a_growing_table(spark, data_root):
+    training, test = (side.values[:, :-1] for side in prepared(str(data_root / "sf0.1")))
+    queries, work = located(spark, "query_id", {0: np.unique(test, axis=0)[::20]}), {}
+    for rows in (2000, 16_000):
+        index = NeighbourIndex(located(spark, "row_id", {0: training[:rows]}), 9)
+        for metric in POWERS:
+            tally = spark.sparkContext.accumulator(0)
+            searched = len(index.nearest(queries, [metric], tally).collect()) / 9
+            work[metric, rows] = tally.value / searched
+    assert work["euclidean", 16_000] < min(5 * work["euclidean", 2000], 4000), work
+    assert work["manhattan", 16_000] < 7 * work["manhattan", 2000], work
+
+
+def test_rows_with_gaps_and_tables_without_inputs_have_no_neighbours(spark):
+    table = table_of(spark, a=[0, 1, None, 4], b=[0, 0, 0, np.inf])
+    assert sorted(nearest_rows(table, table, ["a", "b"], 3).drop("metric").collect()) == [
+        (0, 1, 0, 0),
+        (0, 2, 1, 1),
+        (1, 1, 1, 0),
+        (1, 2, 0, 1),
+    ]
+    assert nearest_rows(table, table, [], 3).isEmpty()
+
+
 @pytest.mark.parametrize("width", [2, 12])
 def test_the_approximate_search_adapts_to_keep_its_recall(spark, width):
     points, queries = np.split(np.random.default_rng(10).normal(size=(4800, width)), [4000])
     index = NeighbourIndex(located(spark, "row_id", {0: points}), 5, cell_points=64)
-    found = index.nearly_nearest(located(spark, "query_id", {0: queries})).toPandas()
+    # Every second id is divisible by 100.
+    asked = located(spark, "query_id", {0: queries}).selectExpr("space", "50 * query_id AS query_id", "x")
+    probes = index.probes_for(asked, recall=0.95)
+    found = (probed := index.probed(asked, probes)).toPandas()
     fifth = np.sort(brute.distances(queries, points), axis=1)[:, 4]
-    assert len(found) == 5 * len(queries)
-    assert 0.93 < np.mean(found.distance <= fifth[found.query_id] * (1 + 1e-12)) < 1
+    hits = found.distance <= fifth[found.query_id // 50] * (1 + 1e-12)
+    assert len(found) == 5 * len(queries) and probes <= 2 * width
+    assert 0.93 < hits.mean() < 1
+    assert index.recall_of(probed, asked).first()[1:] == (400, pytest.approx(hits[found.query_id % 100 == 0].mean()))
 
 
 def test_every_row_is_mapped_into_its_own_cluster(spark):
