@@ -13,8 +13,7 @@ from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayflow.functions import numeric
@@ -27,9 +26,6 @@ from assayflow.runtime import table_of_rows
 EXAMPLES = f"view int, {ROW_ID} bigint, {LABEL} double, x array<double>"
 PREDICTIONS = f"trial int, {ROW_ID} bigint, {LABEL} double, prediction double"
 
-# Up to this many input values, a fit of many steps may take them all inside one task.
-TASK_CELLS = 2**22
-
 Setting = Mapping[str, Any]
 
 
@@ -68,6 +64,9 @@ class Predictor(ABC):
 class Learner(ABC):
     """A model type."""
 
+    # Whether a fit takes so many scans that a search had better refit all settings in those of its folds.
+    refits_alongside = False
+
     @abstractmethod
     def fit(self, examples: DataFrame, trials: Sequence[Trial]) -> Predictor:
         """Fit each trial to all examples of its view. They are scanned often, so they should be cached."""
@@ -76,10 +75,6 @@ class Learner(ABC):
         """The groups of trials that are worth fitting in one call."""
         return [list(trials)]
 
-    def row_cost(self, trials: Sequence[Trial]) -> int | None:
-        """About how many numbers each of many scans computes per example; None if it reads them only once."""
-        return None
-
 
 def grouped[Item](items: Iterable[Item], key: Callable[[Item], Hashable]) -> dict[Hashable, list[Item]]:
     """Trials or the like by a key, in order of first appearance."""
@@ -134,31 +129,6 @@ def view_labels(examples: DataFrame, trials: Sequence[Trial]) -> dict[int, Label
     return {view: Labels(*own) for view, *own in of_views(examples, trials).groupBy("view").agg(*summaries).collect()}
 
 
-def by_job(examples: DataFrame, views: Mapping[int, int]) -> GroupedData:
-    """One group for each numbered `job`, with all rows of its view. The caller has checked that those fit a task."""
-    spark = examples.sparkSession
-    copies = examples.join(F.broadcast(table_of_rows(spark, views.items(), "job int, view int")), "view")
-    return copies.repartitionById(min(len(views), 2 * spark.sparkContext.defaultParallelism), "job").groupBy("job")
-
-
-def in_tasks(examples: DataFrame, views: Sequence[int], fit: Callable[[int, np.ndarray, np.ndarray], Any]) -> list:
-    """The small results of `fit(job, inputs, labels)` for a view each. A fit's own `ValueError` is raised here."""
-
-    def run(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(ROW_ID)
-        try:
-            result = fit(rows["job"][0].as_py(), to_matrix(rows["x"]), to_vector(rows[LABEL]))
-        except ValueError as error:
-            result = error
-        return pa.table({"job": rows["job"][:1], "result": [cloudpickle.dumps(result)]})
-
-    done = by_job(examples, dict(enumerate(views))).applyInArrow(run, "job int, result binary").toArrow()
-    results = [cloudpickle.loads(result.as_buffer()) for result in done.sort_by("job")["result"]]
-    for error in (result for result in results if isinstance(result, ValueError)):
-        raise error
-    return results
-
-
 class BatchPredictor(Predictor):
     """Models that are small enough to send to every task, where they score Arrow batches."""
 

@@ -5,20 +5,24 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from assayflow.learners.base import Trial
-from assayflow.operators.quantiles import OrderStatistics
+from assayflow.learners.base import Trial, of_views
+from assayflow.operators.quantiles import FEWEST_DIVISIONS, OrderStatistics
 
 MOST_BINS = 256
 
 
 def bin_edges(examples: DataFrame, trials: Sequence[Trial], bins: int) -> dict[int, np.ndarray]:
-    """By view and input, the upper edges of all bins but the last: quantiles of all rows, to within half a bin."""
+    """By view and input, the upper edges of all bins but the last: quantiles of all rows, to within half a bin.
+
+    A view's edges do not depend on which others are asked for with it.
+    """
     if not 2 <= bins <= MOST_BINS:
         raise ValueError(f"the number of bins must lie between 2 and {MOST_BINS}: {bins}")
     views, width = sorted({trial.view for trial in trials}), max(trial.width for trial in trials)
-    order = OrderStatistics(examples, f"slice(x, 1, {width})", width, [f"view = {view}" for view in views])
+    first = f"{width} * int(array_position(array({', '.join(map(str, views))}), view) - 1)"
+    order = OrderStatistics(of_views(examples, trials), f"slice(x, 1, {width})", width * len(views), first=first)
     ranks = order.n_present[..., None] * np.arange(1, bins) // bins
-    return dict(zip(views, order.at(ranks, rank_error=0.5 / bins)))
+    return dict(zip(views, order.at(ranks, 0.5 / bins, FEWEST_DIVISIONS).reshape(len(views), width, -1)))
 
 
 def binned(x: np.ndarray, edges: np.ndarray) -> np.ndarray:

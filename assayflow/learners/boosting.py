@@ -1,14 +1,20 @@
 """Gradient-boosted trees on squared error or log-loss (Friedman, 2001).
 
-Each tree is fitted to the errors of all earlier ones, a level at a time, from histograms of those errors. Only the
-smaller of two siblings is counted; the other is what is left of their parent. MLlib's booster starts from a
-full-weight tree, gives log-loss leaves no Newton step, and scans for each fold and setting separately. Here all
-ensembles of a search share their scans, or, if their rows fit a task, take the same steps there side by side.
+Each tree is fitted to the errors of all earlier ones, a level a scan. The rows stay in their partitions, and only
+histograms of their errors are merged. Just the smaller of two siblings is counted; the other is what is left of their
+parent. MLlib's booster starts from a full-weight tree, gives log-loss leaves no Newton step, and scans for each fold
+and setting separately. Here hundreds of ensembles share each scan, and those of one shape advance as one *team*.
+
+Rows keep no state between scans but what is stored with them from time to time, and replay the few levels since.
+So a lost executor costs no more than reading its partitions again.
 """
 
 import itertools
+import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,138 +22,151 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayflow.functions.columns import LABEL
 from assayflow.functions.matrices import split_by, to_matrix, to_vector
-from assayflow.learners.base import (
-    TASK_CELLS,
-    BatchPredictor,
-    Learner,
-    TreePredictor,
-    Trial,
-    grouped,
-    in_tasks,
-    of_views,
-    view_labels,
-)
+from assayflow.functions.segments import offsets_of, ranges
+from assayflow.learners.base import BatchPredictor, Learner, TreePredictor, Trial, grouped, view_labels
 from assayflow.learners.binning import MOST_BINS, bin_edges, binned
+from assayflow.learners.blocks import spread
 from assayflow.learners.linear import sigmoid
-from assayflow.operators.batches import aggregate_batches, fan_in_for, map_batches, merge_by_key
-from assayflow.runtime import cached, checkpointed, table_of_rows
+from assayflow.operators.batches import HeldTable, fan_in_for, held_for_scans, map_batches, merge_by_key
+from assayflow.runtime import table_of_rows
 
+# The histograms of a level double with each one, and all of an ensemble's must fit a task.
 DEEPEST = 10
-ENSEMBLES_PER_BATCH = 112
-# Stored margins catch up with the finished trees this often; in between, scans apply the new trees.
-SCANS_PER_CHECKPOINT = 32
+# Ensembles share their scans while their histograms have about so many cells at most.
+CELLS_PER_BATCH = 2**21
+# The rows' margins are stored anew after a scan for each input, within these limits. A replay then costs about a scan.
+FEWEST_SCANS_PER_CHECKPOINT, MOST_SCANS_PER_CHECKPOINT = 32, 100
 # No bin is above this one, so a node that is not split sends all its rows left.
 NOT_SPLIT = MOST_BINS - 1
 # A split must take more than rounding noise from each row's squared error.
 LEAST_GAIN = 1e-20
 
-# Examples are stored a batch per row, as packed arrays that tasks read without conversion.
-_BLOCKS = "view long, bins binary, labels binary, margins binary"
-
+# A slab is a batch of examples in order of view: their views, bins and labels, and by team their margins and nodes.
+_SLABS = "slab binary"
 
-class Ensemble:
-    """Complete binary trees in heap order, as far as they have grown: up to `level` of the tree numbered `tree`.
 
-    A row goes right if its bin is above the node's `last_left`.
-    """
+class Ensemble(NamedTuple):
+    """Complete binary trees, by tree and node in heap order. A row goes right if its bin is above `last_left`."""
 
-    def __init__(self, trial: Trial, start: float, logistic: bool, bins: int):
-        self.trees, self.rate, self.depth = (trial.setting[key] for key in ("trees", "rate", "depth"))
-        self.width, self.start, self.logistic, self.bins = trial.width, start, logistic, bins
-        inner, leaves = (self.trees, 2**self.depth - 1), (self.trees, 2**self.depth)
-        self.feature, self.gain = np.zeros(inner, np.int16), np.zeros(inner, np.float32)
-        self.last_left = np.full(inner, NOT_SPLIT, np.uint8)
-        self.leaves, self.leaf_rows = np.zeros(leaves), np.zeros(leaves, np.int64)
-        self.tree = self.level = 0
-        # Which nodes of the level have to be counted, and the histograms of their parents.
-        self.is_counted, self._parents = np.ones(1, bool), None
-
-    @property
-    def is_complete(self) -> bool:
-        return self.tree == self.trees
-
-    def descended(self, bins: np.ndarray, tree: int | np.ndarray, level: int, position: np.ndarray) -> np.ndarray:
-        """The rows' positions in the next level, given those in this one."""
-        node = tree * self.feature.shape[1] + 2**level - 1 + position
-        return 2 * position + (bins[np.arange(len(bins)), self.feature.take(node)] > self.last_left.take(node))
+    start: float
+    logistic: bool
+    depth: int
+    feature: np.ndarray
+    last_left: np.ndarray
+    gain: np.ndarray
+    leaves: np.ndarray
+    leaf_rows: np.ndarray
 
     def margins(self, bins: np.ndarray) -> np.ndarray:
         """By tree and row, the margin once that tree has been added."""
-        trees, position = np.arange(self.trees)[:, None], np.zeros(len(bins), np.intp)
+        trees, position = np.arange(len(self.leaves))[:, None], np.zeros(len(bins), np.intp)
         for level in range(self.depth):
-            position = self.descended(bins, trees, level, position)
+            node = trees * self.feature.shape[1] + 2**level - 1 + position
+            position = 2 * position + (bins[np.arange(len(bins)), self.feature.take(node)] > self.last_left.take(node))
         return self.start + np.cumsum(self.leaves[trees, position], axis=0)
 
-    def advance(self, sums: np.ndarray) -> None:
-        """Take the next step, given the `_Rows.sums` of all rows: split a level, or give the leaves their values."""
-        if self.level < self.depth:
-            sums, self.level = self._split(sums), self.level + 1
-            if self.level < self.depth:
-                return
-            self.leaf_rows[self.tree] = sums[1]
-            # Under log-loss, errors are divided by curvatures instead of counts, which takes one more step.
-            if self.logistic:
-                return
-        self.leaves[self.tree] = self.rate * sums[0] / np.where(sums[1] > 1e-150, sums[1], np.inf)
-        self.tree, self.level, self.is_counted, self._parents = self.tree + 1, 0, np.ones(1, bool), None
-
-    def _split(self, counted: np.ndarray) -> np.ndarray:
-        """Split the level where the variance of the errors falls most. Returns the children's errors and counts."""
-        left = counted.reshape(2, -1, self.width, self.bins).cumsum(axis=3).reshape(2, -1, self.width * self.bins)
-        if self.level:
-            siblings = np.empty((2, 2**self.level, left.shape[2]))
+
+class _Team:
+    """Ensembles of one width and depth. A level's nodes are numbered through them all, so k has children 2k, 2k + 1."""
+
+    def __init__(self, trials: Sequence[Trial], starts: Mapping[int, float], logistic: bool, bins: int):
+        self.keys = sorted(set(map(_ensemble_key, trials)))
+        self.views, (self.width, *_), self.rates, (self.depth, *_) = map(np.array, zip(*self.keys))
+        self.starts, self.logistic, self.bins = np.array([starts[view] for view in self.views]), logistic, bins
+        self.scans = self.depth * max(trial.setting["trees"] for trial in trials)
+        # For each level so far: the features, the last bins on the left and, below a tree's last, the leaves' values.
+        self.moves, self._gains, self._leaf_rows = [], [], []
+        # Which nodes of the level have to be counted, and the running histograms of their parents. Roots have neither.
+        self.is_counted = self._parents = None
+
+    def task(self, since: int) -> "_Errand":
+        """What tasks need to know if their rows have made the moves before that one."""
+        return _Errand(self.views, self.width, self.bins, self.logistic, self.moves[since:], self.is_counted)
+
+    def advance(self, counted: np.ndarray) -> None:
+        """Split a level where the variance of the errors falls most, given the histograms of all rows."""
+        left = counted.reshape(-1, self.bins).cumsum(axis=1).reshape(len(counted), -1, self.width * self.bins)
+        if self._parents is not None:
+            siblings = np.empty((len(left), len(self.is_counted), left.shape[2]))
             siblings[:, self.is_counted], siblings[:, ~self.is_counted] = left, self._parents - left
             left = siblings
         whole = left[:, :, -1:]
-        balance = left[1] * (whole[1] - left[1]) / np.maximum(whole[1], 1)
-        excess = left[0] - left[1] * (whole[0] / np.maximum(whole[1], 1))
+        share = left[1] / np.maximum(whole[1], 1)
+        balance, excess = share * (whole[1] - left[1]), left[0] - share * whole[0]
         # In single precision, cuts that part the rows alike tie however their errors were added up.
         gains = (excess * excess / np.where(balance > 0, balance, np.inf)).astype(np.float32)
 
         best, whole = (np.arange(len(gains)), gains.argmax(axis=1)), whole[:, :, 0]
-        is_split, nodes = gains[best] > LEAST_GAIN * whole[1], (self.tree, slice(len(gains) - 1, 2 * len(gains) - 1))
-        self.feature[nodes], self.gain[nodes] = best[1] // self.bins * is_split, gains[best] * is_split
-        self.last_left[nodes] = np.where(is_split, best[1] % self.bins, NOT_SPLIT)
+        is_split = gains[best] > LEAST_GAIN * whole[1]
         on_left = np.where(is_split, left[:, *best], whole)
-        left_is_smaller = 2 * on_left[1] <= whole[1]
-        self.is_counted, self._parents = (left_is_smaller[:, None] ^ [False, True]).ravel(), left
-        return np.stack([on_left, whole - on_left], axis=2).reshape(2, -1)
-
-
-class _Rows:
-    """Some rows on their way through one ensemble: their margins before `tree`, and their positions in it."""
-
-    def __init__(self, ensemble: Ensemble, bins: np.ndarray, labels: np.ndarray, margin: np.ndarray, tree: int):
-        self.ensemble, self.bins, self.labels, self.margin = ensemble, bins[:, : ensemble.width], labels, margin
-        self._cells = self.bins + np.arange(ensemble.width) * ensemble.bins
-        self._tree, self._level, self._position, self._fitted = tree, 0, np.zeros(len(labels), np.intp), None
-
-    def caught_up(self) -> "_Rows":
-        """Move the rows on to where the ensemble has grown."""
-        ensemble = self.ensemble
-        while (self._tree, self._level) < (ensemble.tree, ensemble.level):
-            if self._level < ensemble.depth:
-                self._position = ensemble.descended(self.bins, self._tree, self._level, self._position)
-                self._level += 1
-            else:
-                self.margin, self._fitted = self.margin + ensemble.leaves[self._tree][self._position], None
-                self._tree, self._level, self._position = self._tree + 1, 0, np.zeros_like(self._position)
-        return self
-
-    def sums(self) -> np.ndarray:
-        """Errors and counts by counted node, input and bin; below the last level, errors and curvatures by leaf."""
-        ensemble, position = self.ensemble, self.caught_up()._position
-        if self._fitted is None:
-            self._fitted = sigmoid(self.margin) if ensemble.logistic else self.margin
-        errors, cells, node_cells = self.labels - self._fitted, self._cells, ensemble.width * ensemble.bins
-        if ensemble.level == ensemble.depth:
-            terms = errors, self._fitted * (1 - self._fitted)
-            return np.array([np.bincount(position, term, 2**ensemble.depth) for term in terms])
-        if ensemble.level:
-            rows = np.flatnonzero(ensemble.is_counted[position])
-            errors, cells = errors[rows], cells.take(rows, axis=0) + (position[rows, None] >> 1) * node_cells
-        cells, size = cells.ravel(), max(2**ensemble.level // 2, 1) * node_cells
-        return np.array([np.bincount(cells, errors.repeat(ensemble.width), size), np.bincount(cells, None, size)])
+        self.is_counted, self._parents = ((2 * on_left[1] <= whole[1])[:, None] ^ [False, True]).ravel(), left
+        leaves = None
+        if (len(self.moves) + 1) % self.depth == 0:
+            sums = np.stack([on_left, whole - on_left], axis=2).reshape(len(whole), -1)
+            # Errors are divided by counts, or under log-loss by the curvatures that follow those.
+            divisor = np.where((sums[1] > 0) & (sums[-1] > 1e-150), sums[-1], np.inf)
+            leaves, self.is_counted, self._parents = self.rates.repeat(2**self.depth) * sums[0] / divisor, None, None
+            self._leaf_rows.append(sums[1].astype(np.int64))
+        feature, last_left = best[1] // self.bins * is_split, np.where(is_split, best[1] % self.bins, NOT_SPLIT)
+        self.moves.append((feature.astype(np.min_scalar_type(self.width)), last_left.astype(np.uint8), leaves))
+        self._gains.append(gains[best] * is_split)
+
+    def ensembles(self) -> dict[tuple, Ensemble]:
+        """The finished members."""
+
+        def by_member(levels: Sequence[np.ndarray], per_tree: int) -> np.ndarray:
+            trees = itertools.batched((level.reshape(len(self.keys), -1) for level in levels), per_tree)
+            return np.stack([np.hstack(tree) for tree in trees], axis=1)
+
+        (feature, last_left, leaves), depth = zip(*self.moves), int(self.depth)
+        inner = [by_member(levels, depth) for levels in (feature, last_left, self._gains)]
+        outer = [by_member(levels, 1) for levels in (leaves[depth - 1 :: depth], self._leaf_rows)]
+        members = zip(self.keys, self.starts, *inner, *outer)
+        return {key: Ensemble(start, self.logistic, depth, *arrays) for key, start, *arrays in members}
+
+
+class _Errand(NamedTuple):
+    """A team as a task sees it. A slab has one entry for each member and row of that member's view."""
+
+    views: np.ndarray
+    width: int
+    bins: int
+    logistic: bool
+    moves: Sequence[tuple]
+    is_counted: np.ndarray | None
+
+    def entries(self, views: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each entry's member and row."""
+        first = views.searchsorted(self.views)
+        sizes = views.searchsorted(self.views, "right") - first
+        return np.arange(len(sizes)).repeat(sizes), ranges(first, sizes)
+
+    def caught_up(self, views: np.ndarray, bins: np.ndarray, margin: np.ndarray, node: np.ndarray) -> tuple:
+        """Each entry's margin and node after the moves."""
+        member, row = self.entries(views)
+        row_start = row * bins.shape[1]
+        for feature, last_left, leaves in self.moves:
+            node = 2 * node + (bins.take(row_start + feature.take(node)) > last_left.take(node))
+            if leaves is not None:
+                margin, node = margin + leaves.take(node), member
+        return margin, node
+
+    def histograms(self, slabs: Iterable[tuple]) -> np.ndarray:
+        """The errors, the counts and under log-loss the curvatures, by counted node, input and bin."""
+        nodes, node_cells = len(self.views) if self.is_counted is None else len(self.is_counted) // 2, self.width * self.bins
+        sums = np.zeros((2 + self.logistic, nodes * node_cells))
+        for views, bins, labels, state in slabs:
+            (margin, node), (_, row) = self.caught_up(views, bins, *state), self.entries(views)
+            if self.is_counted is not None:
+                chosen = np.flatnonzero(self.is_counted.take(node))
+                margin, node, row = margin[chosen], node[chosen] >> 1, row[chosen]
+            first, fitted = node.min(initial=nodes), sigmoid(margin) if self.logistic else margin
+            cells = (node[:, None] - first) * node_cells + np.arange(self.width) * self.bins
+            cells += bins[:, : self.width][row]
+            for whole, term in zip(sums, (labels[row] - fitted, None, fitted * (1 - fitted))):
+                part = np.bincount(cells.ravel(), None if term is None else term.repeat(self.width))
+                whole[first * node_cells :][: len(part)] += part
+        return sums
 
 
 def _ensemble_key(trial: Trial) -> tuple:
@@ -207,20 +226,22 @@ class BoostedPredictor(BatchPredictor, TreePredictor):
 class GradientBoosting(Learner):
     """Boosts from the mean label or its log-odds, with the settings `trees`, `rate` and `depth`.
 
-    Cuts lie between `bins` quantile bins. Inputs of up to `task_cells` values are boosted inside tasks, since a
-    scan of so few would take longer to start than to run. That changes where the sums are made, not the trees.
+    Cuts lie between `bins` quantile bins.
     """
 
     classification: bool
     bins: int = 32
-    task_cells: int = TASK_CELLS
 
-    def batches(self, trials: Sequence[Trial]) -> list[list[Trial]]:
-        ensembles = grouped(sorted(trials, key=lambda trial: trial.inputs), _ensemble_key).values()
-        return [sum(batch, []) for batch in itertools.batched(ensembles, ENSEMBLES_PER_BATCH)]
+    refits_alongside = True
 
-    def row_cost(self, trials: Sequence[Trial]) -> int:
-        return 1 + sum(width for _, width, _, _ in grouped(trials, _ensemble_key)) // 8
+    def batches(self, trials: Sequence[Trial]) -> list[list[Trial]]:
+        found = []
+        for depth, alike in grouped(trials, lambda trial: trial.setting["depth"]).items():
+            ensembles = grouped(sorted(alike, key=lambda trial: trial.width), _ensemble_key)
+            cells = [width * self.bins * 2 ** min(depth or 0, DEEPEST) // 4 for _, width, _, _ in ensembles]
+            number = dict(zip(ensembles, offsets_of(cells) // CELLS_PER_BATCH))
+            found += grouped(alike, lambda trial: number[_ensemble_key(trial)]).values()
+        return found
 
     def fit(self, examples: DataFrame, trials: Sequence[Trial]) -> BoostedPredictor:
         for _, _, _, setting in trials:
@@ -234,82 +255,59 @@ class GradientBoosting(Learner):
         }
         if not (trials := [trial for trial in trials if trial.view in starts]):
             return BoostedPredictor([], {}, {})
-        ensembles = {}
-        for key, sharing in grouped(trials, _ensemble_key).items():
-            largest = max(sharing, key=lambda trial: trial.setting["trees"])
-            ensembles[key] = Ensemble(largest, starts[largest.view], self.classification, self.bins)
+        shapes = grouped(trials, lambda trial: (trial.width, trial.setting["depth"])).values()
+        teams = [_Team(alike, starts, self.classification, self.bins) for alike in shapes]
+        rows, cost = max(own.n for own in labels.values()), sum(int(team.width) * len(team.keys) for team in teams)
+        edges = bin_edges(examples, trials, self.bins)
+        _boost(_slabs(spread(examples, trials, rows, cost // 4 + 1), edges, teams), teams)
+        return BoostedPredictor(trials, edges, {key: own for team in teams for key, own in team.ensembles().items()})
 
-        own = of_views(examples, trials)
-        edges = bin_edges(own, trials, self.bins)
-        fits_tasks = all(labels[trial.view].n * trial.width <= self.task_cells for trial in trials)
-        boost = _boost_in_tasks if fits_tasks else _boost_by_scans
-        return BoostedPredictor(trials, edges, boost(own, edges, ensembles))
 
+def _slabs(examples: DataFrame, edges: Mapping[int, np.ndarray], teams: Sequence[_Team]) -> DataFrame:
+    errands, width = [(team.task(0), team.starts) for team in teams], max(team.width for team in teams)
 
-def _boost_in_tasks(
-    examples: DataFrame, edges: Mapping[int, np.ndarray], ensembles: dict[tuple, Ensemble]
-) -> dict[tuple, Ensemble]:
-    jobs = list(grouped(ensembles, lambda key: key[:2]).values())
+    def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        views, bins = to_vector(batch["view"]), np.zeros((len(batch), width), np.uint8)
+        for view, rows in split_by(batch, "view"):
+            own = binned(to_matrix(rows["x"]), edges[view])
+            bins[views == view, : own.shape[1]] = own
+        states = [(starts[member := errand.entries(views)[0]], member) for errand, starts in errands]
+        yield pa.record_batch({"slab": [pickle.dumps((views, bins, to_vector(batch[LABEL]), dict(enumerate(states))))]})
 
-    def boost(job: int, x: np.ndarray, labels: np.ndarray) -> list[Ensemble]:
-        bins = binned(x, edges[jobs[job][0][0]])
-        for ensemble in (own := [ensembles[key] for key in jobs[job]]):
-            rows = _Rows(ensemble, bins, labels, np.full(len(labels), ensemble.start), tree=0)
-            while not ensemble.is_complete:
-                ensemble.advance(rows.sums())
-        return own
+    return map_batches(examples, pack, _SLABS)
 
-    boosted = in_tasks(examples, [keys[0][0] for keys in jobs], boost)
-    return dict(zip(itertools.chain(*jobs), itertools.chain(*boosted)))
 
+def _histograms(slabs: HeldTable, errands: Mapping[int, _Errand], numbers: int) -> dict[int, np.ndarray]:
+    def summarise(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
+        own = [pickle.loads(slab.as_buffer()) for slab in batch["slab"]]
+        return {at: errand.histograms((*rows, states[at]) for *rows, states in own) for at, errand in errands.items()}
 
-def _boost_by_scans(
-    examples: DataFrame, edges: Mapping[int, np.ndarray], ensembles: dict[tuple, Ensemble]
-) -> dict[tuple, Ensemble]:
-    by_view = grouped(ensembles, lambda key: key[0])
-    starts = {view: [ensembles[key].start for key in keys] for view, keys in by_view.items()}
+    return slabs.aggregate(summarise, merge_by_key(np.add), fan_in_for(numbers))
 
-    def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for view, rows in split_by(batch, "view"):
-            bins, margins = binned(to_matrix(rows["x"]), edges[view]), np.repeat(starts[view], len(rows))
-            arrays = {"bins": bins, "labels": to_vector(rows[LABEL]), "margins": margins}
-            yield pa.record_batch({"view": [view]} | {name: [array.tobytes()] for name, array in arrays.items()})
-
-    blocks = map_batches(examples, pack, _BLOCKS)
-    while not all(ensemble.is_complete for ensemble in ensembles.values()):
-        blocks = _after_some_scans(checkpointed(blocks), by_view, ensembles)
-    return ensembles
-
-
-def _after_some_scans(
-    blocks: DataFrame, by_view: Mapping[int, Sequence[tuple]], ensembles: Mapping[tuple, Ensemble]
-) -> DataFrame:
-    """Advance the ensembles over blocks whose margins have all finished trees, and return such blocks again."""
-    stored_trees = {key: ensemble.tree for key, ensemble in ensembles.items()}
-    fan_in = fan_in_for(sum(each.bins * each.width * 2**each.depth for each in ensembles.values()))
-
-    def unpacked(block: dict) -> Iterator[tuple[tuple, _Rows]]:
-        labels = np.frombuffer(block["labels"])
-        bins = np.frombuffer(block["bins"], np.uint8).reshape(len(labels), -1)
-        for key, margin in zip(by_view[block["view"]], np.frombuffer(block["margins"]).reshape(-1, len(labels))):
-            yield key, _Rows(ensembles[key], bins, labels, margin, stored_trees[key])
-
-    def summarise(batch: pa.RecordBatch) -> dict[tuple, np.ndarray]:
-        sums = {}
-        for key, rows in itertools.chain.from_iterable(map(unpacked, batch.to_pylist())):
-            if not rows.ensemble.is_complete:
-                sums[key] = sums.get(key, 0) + rows.sums()
-        return sums
 
+def _caught_up(slabs: DataFrame, errands: Mapping[int, _Errand]) -> DataFrame:
     def catch_up(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for block in batch.to_pylist():
-            margins = np.array([rows.caught_up().margin for _, rows in unpacked(block)])
-            yield pa.RecordBatch.from_pylist([block | {"margins": margins.tobytes()}])
-
-    with cached(blocks) as held:
-        for _ in range(SCANS_PER_CHECKPOINT):
-            if all(ensemble.is_complete for ensemble in ensembles.values()):
-                break
-            for key, sums in aggregate_batches(held, summarise, merge_by_key(np.add), fan_in).items():
-                ensembles[key].advance(sums)
-    return map_batches(blocks, catch_up, _BLOCKS)
+        for views, bins, labels, states in (pickle.loads(slab.as_buffer()) for slab in batch["slab"]):
+            states = {at: errand.caught_up(views, bins, *states[at]) for at, errand in errands.items()}
+            yield pa.record_batch({"slab": [pickle.dumps((views, bins, labels, states))]})
+
+    return map_batches(slabs, catch_up, _SLABS)
+
+
+def _boost(slabs: DataFrame, teams: Sequence[_Team]) -> None:
+    """Advance the teams until they are complete. At most two versions of the slabs exist at a time."""
+
+    def errands(since: int) -> dict[int, _Errand]:
+        return {at: team.task(since) for at, team in enumerate(teams) if len(team.moves) < team.scans}
+
+    scans = max(team.scans for team in teams)
+    numbers = sum(len(team.keys) * int(team.width * team.bins << team.depth) for team in teams)
+    interval = int(np.clip(teams[0].width, FEWEST_SCANS_PER_CHECKPOINT, MOST_SCANS_PER_CHECKPOINT))
+    with ExitStack() as current:
+        for since in range(0, scans, interval):
+            with current.pop_all():
+                held = current.enter_context(held_for_scans(slabs))
+            for _ in range(since, min(since + interval, scans)):
+                for at, sums in _histograms(held, errands(since), numbers).items():
+                    teams[at].advance(sums)
+            slabs = _caught_up(held.table, errands(since))

@@ -1,16 +1,15 @@
 """Random forests (Breiman, 2001) and extra trees (Geurts, Ernst and Wehenkel, 2006) of any depth, on any table.
 
-Trees grow in *groves*. While a node has more rows than a task can hold, it is split by sums over the whole table.
-Those nodes make a grove's crown, of bounded size. The rows are then shuffled to the stubs of the crown, and tasks
-finish the subtrees. On a table that fits a task the crown is empty, and the same trees grow from their roots.
-MLlib's forests stop at 30 levels and live in one process; these stay a table, and rows travel to them.
+The top of every tree comes from sums over the partitioned rows, and tasks finish the subtrees below, each from the
+rows that reach it. MLlib's forests stop at 30 levels and live in one process; these stay a table, and the rows to be
+predicted travel to them.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,206 +17,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayflow.functions.columns import LABEL, ROW_ID
-from assayflow.functions.matrices import split_by, to_matrix, to_vector
 from assayflow.functions.segments import offsets_of, run_offsets
-from assayflow.learners.base import (
-    PREDICTIONS,
-    Labels,
-    Learner,
-    TreePredictor,
-    Trial,
-    by_job,
-    grouped,
-    of_views,
-    view_labels,
-)
-from assayflow.learners.binning import MOST_BINS, bin_edges, binned
-from assayflow.learners.growth import (
-    BIN_BITS,
-    LABEL_STEPS,
-    Growth,
-    NodeRows,
-    best_bin_cuts,
-    bootstrap_weights,
-    root_keys,
-)
-from assayflow.learners.trees import STUB, TREE_COLUMNS, Trees
-from assayflow.operators.batches import aggregate_batches, fan_in_for, map_batches
+from assayflow.learners.base import PREDICTIONS, Labels, Learner, TreePredictor, Trial, grouped, of_views, view_labels
+from assayflow.learners.binning import MOST_BINS, bin_edges
+from assayflow.learners.blocks import BLOCKS, Block, as_blocks, spread
+from assayflow.learners.crowns import PAIRS_AT_ONCE, TOP, VISITS, Crown, Grove, grown, visit
+from assayflow.learners.growth import Growth
+from assayflow.learners.trees import Trees
+from assayflow.operators.batches import held_for_scans, map_batches
 from assayflow.operators.joins import attach_summary
 from assayflow.runtime import checkpointed, in_parallel, stored, table_of_rows
 
 # What a task may hold of one node, and what it needs for a row besides the inputs.
 TASK_BYTES, WORKING_BYTES = 2**26, 200
-# How many (row, tree) pairs a task works on at a time, and how many nodes of a crown are open at once.
-PAIRS_AT_ONCE = 2**17
+# How many nodes of a crown are open at once, and how many crowns grow at a time.
 OPEN_NODES = 2**14
 CROWNS_AT_ONCE = 4
-# In place of a stub's number: the part of a grove that has its roots.
-TOP = -1
+FORESTS_PER_BATCH = 50
 
-_POINTS = f"view int, {ROW_ID} bigint, {LABEL} double, x binary"
-_PARTS = f"grove bigint, stub bigint, {TREE_COLUMNS}"
-_PART = ["grove", "stub"]
-
-
-class _Grove(NamedTuple):
-    """The trees with some `numbers` of one view's forest, and how they read its points."""
-
-    view: int
-    labels: Labels
-    growth: Growth
-    numbers: np.ndarray
-
-    def inputs_of(self, points: pa.Table | pa.RecordBatch) -> np.ndarray:
-        x = np.frombuffer(b"".join(points["x"].to_pylist()), float if self.growth.random_cuts else np.uint8)
-        return np.ascontiguousarray(x.reshape(len(points), -1)[:, : self.growth.width])
-
-    def weights_of(self, points: pa.Table | pa.RecordBatch, numbers: np.ndarray) -> np.ndarray:
-        """By tree and row. Every resample holds the row with the least id, so that none is empty."""
-        ids = to_vector(points[ROW_ID])
-        if self.growth.random_cuts:
-            return np.ones((len(numbers), len(ids)), np.int64)
-        return np.maximum(bootstrap_weights(numbers, ids), ids == self.labels.first_id)
-
-    def at_roots(self, points: pa.Table | pa.RecordBatch, numbers: np.ndarray) -> NodeRows:
-        """The points in the roots of some trees."""
-        label, weights = to_vector(points[LABEL]), self.weights_of(points, numbers)
-        steps = np.rint((label - self.labels.least) / (self.labels.greatest - self.labels.least or 1) * LABEL_STEPS)
-        drawn = np.nonzero(weights)
-        sizes = np.count_nonzero(weights, axis=1)
-        return NodeRows(self.inputs_of(points), label, steps.astype(np.int64), drawn[1], weights[drawn], sizes)
-
-
-def _points(examples: DataFrame, edges: Mapping[int, np.ndarray] | None) -> DataFrame:
-    """Examples with their inputs as bytes: one for each bin if there are `edges`, or else eight for each value."""
-
-    def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for view, rows in split_by(batch, "view"):
-            x = to_matrix(rows["x"]) if edges is None else binned(to_matrix(rows["x"]), edges[view])
-            yield rows.select(["view", ROW_ID, LABEL]).append_column("x", pa.array([own.tobytes() for own in x]))
-
-    return map_batches(examples, pack, _POINTS)
-
-
-@dataclass(frozen=True)
-class _CrownRows:
-    """The rows of a crown's open nodes, spread over the cluster. It answers like `NodeRows`, by one scan each time.
-
-    Rows find their nodes by replaying the `moves` from the roots, so no state per row has to be kept or recovered.
-    """
-
-    points: DataFrame
-    grove: _Grove
-    nodes: int
-    moves: tuple = ()
-
-    def only(self, is_kept: np.ndarray) -> "_CrownRows":
-        return replace(self, nodes=int(is_kept.sum()), moves=(*self.moves, (is_kept, None)))
-
-    def divided(self, feature: np.ndarray, cut: np.ndarray) -> "_CrownRows":
-        return replace(self, nodes=2 * self.nodes, moves=(*self.moves, (feature, cut)))
-
-    def totals(self) -> list[np.ndarray]:
-        return self._merged(NodeRows.totals, [np.add] * 4 + [np.minimum, np.maximum])
-
-    def ranges(self, inputs: np.ndarray) -> list[np.ndarray]:
-        return self._merged(NodeRows.ranges, [np.minimum, np.maximum], inputs)
-
-    def left_sums(self, inputs: np.ndarray, cuts: np.ndarray) -> list[np.ndarray]:
-        return self._merged(NodeRows.left_sums, [np.add, np.add], inputs, cuts)
-
-    def best_cuts(self, inputs: np.ndarray) -> list[np.ndarray]:
-        """Histograms are summed and searched on the executors. Only each one's best cut comes back."""
-        located, nodes = self._locator(), self.nodes
-
-        def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            for present, rows in located(batch):
-                for slot, (cells, weights, sums) in enumerate(rows.cells(inputs[present])):
-                    cells = (slot * nodes + present[cells >> BIN_BITS]) << BIN_BITS | cells % 2**BIN_BITS
-                    yield pa.record_batch({"cell": cells, "weight": np.diff(weights), "steps": np.diff(sums)})
-
-        def search(summed: pa.Table) -> pa.Table:
-            cells, *sums = map(to_vector, summed.sort_by("cell").select(["cell", "weight", "steps"]).columns)
-            merit, cut = best_bin_cuts(cells, *map(offsets_of, sums))
-            return pa.table({"histogram": np.unique(cells >> BIN_BITS), "merit": merit, "cut": cut})
-
-        counted = map_batches(self.points, count, "cell long, weight long, steps long")
-        summed = counted.groupBy("cell").agg(F.sum("weight").alias("weight"), F.sum("steps").alias("steps"))
-        bundles = summed.withColumn("bundle", F.shiftright("cell", BIN_BITS + 4)).groupBy("bundle")
-        best = bundles.applyInArrow(search, "histogram long, merit double, cut double").toArrow().sort_by("histogram")
-        return [to_vector(best[name]).reshape(-1, nodes).T for name in ("merit", "cut")]
-
-    def _locator(self) -> Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, NodeRows]]]:
-        """A function that gives, for a few trees at a time, the open nodes that a batch reaches and its rows there."""
-        grove, moves = self.grove, self.moves
-
-        def located(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, NodeRows]]:
-            trees = len(grove.numbers)
-            for roots in np.array_split(np.arange(trees), min(math.ceil(trees * len(batch) / PAIRS_AT_ONCE), trees)):
-                rows = grove.at_roots(batch, grove.numbers[roots])
-                node, row, weight = roots.repeat(rows.sizes), rows.row, rows.weight
-                for choice, cut in moves:
-                    if cut is not None:
-                        node = node + len(cut) * (rows.x[row, choice[node]] > cut[node])
-                    elif not choice.all():
-                        kept = choice[node]
-                        node, row, weight = np.cumsum(choice)[node[kept]] - 1, row[kept], weight[kept]
-                if len(order := np.argsort(node, kind="stable")):
-                    runs = run_offsets(node[order])
-                    rows = replace(rows, row=row[order], weight=weight[order], sizes=np.diff(runs))
-                    yield node[order[runs[:-1]]], rows
-
-        return located
-
-    def _merged(self, measure: Callable, merges: Sequence[np.ufunc], *by_node: np.ndarray) -> list[np.ndarray]:
-        located, shape = self._locator(), by_node[0].shape if by_node else (self.nodes,)
-
-        def summarise(batch: pa.RecordBatch) -> list[np.ndarray]:
-            found = [np.full(shape, {np.minimum: np.inf, np.maximum: -np.inf}.get(merge, 0.0)) for merge in merges]
-            for present, rows in located(batch):
-                for whole, part in zip(found, measure(rows, *(given[present] for given in by_node))):
-                    whole[present] = part
-            return found
-
-        def merge_all(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
-            return [merge(*sides) for merge, *sides in zip(merges, left, right)]
-
-        return aggregate_batches(self.points, summarise, merge_all, fan_in_for(len(merges) * math.prod(shape)))
-
-
-def _grown_from_roots(points: DataFrame, groves: Mapping[int, _Grove]) -> DataFrame:
-    """Groves whose rows fit a task, each as one part."""
-
-    def grow(rows: pa.Table) -> pa.Table:
-        grove = groves[number := rows["job"][0].as_py()]
-        at_roots = grove.at_roots(rows.sort_by(ROW_ID), grove.numbers)
-        trees, _ = grove.growth.grow(at_roots, grove.numbers, root_keys(grove.numbers))
-        return pa.table({"grove": [number], "stub": [TOP]} | trees.as_row())
-
-    return by_job(points, {number: grove.view for number, grove in groves.items()}).applyInArrow(grow, _PARTS)
-
-
-def _grown_under_crown(points: DataFrame, number: int, grove: _Grove, task_rows: int) -> DataFrame:
-    """A grove as its crown and one part for each stub."""
-    points = points.where(F.col("view") == grove.view)
-    spread = _CrownRows(points, grove, len(grove.numbers))
-    crown, keys = grove.growth.grow(spread, grove.numbers, root_keys(grove.numbers), stub_rows=task_rows)
-
-    def deal(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for ends, weights in zip(crown.ends(grove.inputs_of(batch)), grove.weights_of(batch, grove.numbers)):
-            is_dealt = (crown.feature[ends] == STUB) & (weights > 0)
-            yield batch.filter(is_dealt).append_column("stub", pa.array(ends[is_dealt]))
-
-    def finish(rows: pa.Table) -> pa.Table:
-        stub = [rows["stub"][0].as_py()]
-        at_stub = grove.at_roots(rows.sort_by(ROW_ID), crown.tree[stub])
-        subtree, _ = grove.growth.grow(at_stub, crown.tree[stub], keys[stub], crown.level[stub].item())
-        return pa.table({"grove": [number], "stub": stub} | subtree.as_row())
-
-    partitions = math.ceil(grove.labels.n * len(grove.numbers) / max(task_rows, PAIRS_AT_ONCE))
-    dealt = map_batches(points, deal, f"{_POINTS}, stub long").repartition(partitions, "stub")
-    top = points.sparkSession.createDataFrame(pa.table({"grove": [number], "stub": [TOP]} | crown.as_row()))
-    return dealt.groupBy("stub").applyInArrow(finish, _PARTS).union(top)
+_PART = ["grove", "bundle"]
 
 
 def _limits(trial: Trial) -> tuple[int | None, int]:
@@ -225,12 +43,12 @@ def _limits(trial: Trial) -> tuple[int | None, int]:
 
 
 class ForestPredictor(TreePredictor):
-    """Forests as a table of `parts`. Rows visit the top part of each grove, and then the subtrees it sends them to."""
+    """Forests as a table of `parts`. Rows visit the crown of each grove, and then the bundles it sends them to."""
 
     def __init__(
         self,
         trials: Sequence[Trial],
-        groves: Mapping[int, _Grove],
+        groves: Sequence[Grove],
         parts: DataFrame | None,
         edges: Mapping[int, np.ndarray] | None,
         task_rows: int,
@@ -239,122 +57,141 @@ class ForestPredictor(TreePredictor):
         self.groves, self.parts, self.edges, self.task_rows = groves, parts, edges, task_rows
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        spark, groves, by_grove = examples.sparkSession, self.groves, self._trials_by_grove(self.trials)
-        if not by_grove:
+        spark, groves, by_inputs = examples.sparkSession, self.groves, grouped(self.trials, lambda trial: trial.inputs)
+        if not by_inputs:
             return table_of_rows(spark, [], PREDICTIONS)
-        # Trees are added up as whole numbers of this unit, so that the order of adding cannot matter.
-        largest = max(max(-own.labels.least, own.labels.greatest) * (own.numbers[-1] + 1) for own in groves.values())
-        unit = 2.0 ** (math.frexp(largest)[1] - 62)
-
-        def add_up(visitors: pa.Table, number: int, trees: Trees, ends: np.ndarray) -> pa.Table:
-            votes, is_subtree = [], visitors["stub"][0].as_py() != TOP
-            for limits, sharing in grouped(by_grove[number], _limits).items():
-                units = np.rint(trees.values(*limits, is_subtree)[ends] / unit).astype(np.int64)
-                for trial in sharing:
-                    size, of_all = trial.setting["trees"], np.ones(len(visitors), np.int32)
-                    summed = units[trees.numbers < size].sum(axis=0)
-                    own = {"trial": trial.id * of_all, "trees": size * of_all, "units": summed}
-                    votes.append(pa.table({ROW_ID: visitors[ROW_ID], LABEL: visitors[LABEL]} | own))
-            return pa.concat_tables(votes).combine_chunks()
-
-        def send_on(visitors: pa.Table, number: int, trees: Trees, ends: np.ndarray) -> pa.Table:
-            at_stub = np.nonzero(trees.feature[ends] == STUB)
-            travellers = visitors.select([ROW_ID, LABEL, "x", "grove"]).take(at_stub[1])
-            return travellers.append_column("stub", [ends[at_stub]])
-
-        tops = [(groves[number].view, number, TOP, len(groves[number].numbers)) for number in by_grove]
-        points = checkpointed(_points(of_views(examples, self.trials), self.edges))
-        hosts = table_of_rows(spark, tops, "view int, grove long, stub long, roots int")
-        visits = points.join(F.broadcast(hosts), "view")
-        schema = f"{ROW_ID} bigint, {LABEL} double, trial int, trees int, units long"
-        votes = self._meet(visits, add_up, schema)
-        if any(groves[number].labels.n > self.task_rows for number in by_grove):
-            onward = self._meet(visits, send_on, f"{ROW_ID} bigint, {LABEL} double, x binary, grove long, stub long")
-            votes = votes.union(self._meet(stored(onward, "visits").withColumn("roots", F.lit(1)), add_up, schema))
-        mean = F.sum("units") * unit / F.first("trees")
-        return votes.groupBy("trial", ROW_ID, LABEL).agg(mean.alias("prediction"))
+        # Trees are added up as whole numbers of their trial's unit, so that the order of adding cannot matter.
+        largest = {view: max(-own.least, own.greatest) for view, own in groves[0].labels.items()}
+        unit = {at: 2.0 ** (math.frexp(largest[view] * setting["trees"])[1] - 62) for at, view, _, setting in self.trials}
+
+        def send_on(visitors: pa.Table, number: int, trees: Trees) -> list[dict]:
+            crown, found = Crown(trees, grove := groves[number]), []
+            for at, serial in enumerate(visitors["block"].to_pylist()):
+                pairs = grove.pairs(block := grove.block(visitors[at : at + 1]))
+                visits = visit(block, TOP, *pairs), *crown.visits(block, *pairs)
+                found += [own | {"grove": number, "block": serial} for own in visits]
+            return found
+
+        def vote(visitors: pa.Table, number: int, trees: Trees) -> list[dict]:
+            """For each visit, a block whose `x` is what these trees add to each trial."""
+            block, offsets, seat, row = groves[number].visitors(visitors)
+            trials, order = by_inputs[block.view, (width := block.x.shape[1])], np.argsort(row)
+            ends, numbers = trees.ends(block.x, seat[order], row[order]), groves[number].numbers[trees.numbers[seat[order]]]
+            is_subtree, firsts = visitors["bundle"][0].as_py() != TOP, run_offsets(row[order])[:-1]
+            values = {limits: trees.values(*limits, is_subtree)[ends] for limits in set(map(_limits, trials))}
+            units = (np.rint(values[_limits(own)] / unit[own.id]) * (numbers < own.setting["trees"]) for own in trials)
+            votes = block._replace(x=np.column_stack([np.add.reduceat(own.astype(np.int64), firsts) for own in units]))
+            spans = zip(itertools.pairwise(offsets), visitors["block"].to_pylist())
+            return [votes.take(slice(*span)).as_row() | {"width": width, "block": serial} for span, serial in spans]
+
+        def add_up(votes: pa.Table) -> pa.Table:
+            block = Block.of(votes, np.int64)
+            block, trials = block.take(np.argsort(block.ids)), by_inputs[block.view, votes["width"][0].as_py()]
+            firsts = run_offsets(block.ids)[:-1]
+            summed = np.add.reduceat(block.x, firsts) * [unit[trial.id] for trial in trials]
+            columns = {
+                "trial": np.tile(np.array([trial.id for trial in trials], np.int32), len(firsts)),
+                ROW_ID: block.ids[firsts].repeat(len(trials)),
+                LABEL: block.labels[firsts].repeat(len(trials)),
+                "prediction": (summed / [trial.setting["trees"] for trial in trials]).ravel(),
+            }
+            return pa.table(columns)
+
+        blocks = as_blocks(of_views(examples, self.trials), self.edges)
+        blocks = checkpointed(blocks.withColumn("block", F.monotonically_increasing_id()))
+        tops = [(view, number, TOP, trees) for view, width in by_inputs for number, trees in self._groves_of(view, width)]
+        hosts = table_of_rows(spark, tops, "view long, grove long, bundle long, trees long")
+        at_crowns = blocks.join(F.broadcast(hosts), "view")
+        visits = self._meet(at_crowns, "trees * length(ids) / 8", send_on, f"{VISITS}, grove long, block long")
+        votes = self._meet(stored(visits, "visits"), "length(seats) / 8", vote, f"{BLOCKS}, width long, block long")
+        return votes.groupBy("block", "width").applyInArrow(add_up, PREDICTIONS)
 
     def input_gains(self, trial: Trial) -> np.ndarray:
         """Each input's share of a tree's row-weighted decrease in impurity, summed over the trial's trees."""
-        limits = _limits(trial)
+        limits, wanted = _limits(trial), {number: self.groves[number] for number, _ in self._groves_of(*trial.inputs)}
 
         def gains(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            for row in range(len(batch)):
-                yield pa.record_batch([*Trees.from_row(batch, row).gains(*limits)], ["tree", "feature", "gain"])
+            for row, number in enumerate(batch["grove"].to_pylist()):
+                tree, *split = Trees.from_row(batch, row).gains(*limits)
+                found = pa.record_batch([wanted[number].numbers[tree], *split], ["tree", "feature", "gain"])
+                yield found.filter(wanted[number].views[tree] == trial.view)
 
-        own = self.parts.where(F.col("grove").isin(list(self._trials_by_grove([trial]))))
-        splits = map_batches(own, gains, "tree int, feature int, gain double").where(f"tree < {trial.setting['trees']}")
+        own = self.parts.where(F.col("grove").isin(list(wanted)))
+        splits = map_batches(own, gains, "tree long, feature int, gain double").where(f"tree < {trial.setting['trees']}")
         share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree")))
         shares = splits.groupBy("tree", "feature").agg(F.sum("gain").alias("gain")).withColumn("share", share)
         summed = dict(shares.groupBy("feature").sum("share").collect())
         return np.array([summed.get(feature) or 0.0 for feature in range(trial.width)])
 
-    def _trials_by_grove(self, trials: Sequence[Trial]) -> dict[int, list[Trial]]:
-        by_inputs = grouped(trials, lambda trial: trial.inputs)
-        found = {number: by_inputs.get((grove.view, grove.growth.width)) for number, grove in self.groves.items()}
-        return {number: own for number, own in found.items() if own}
+    def _groves_of(self, view: int, width: int) -> list[tuple[int, int]]:
+        """The groves that have trees of one forest, and how many."""
+        trees = (np.count_nonzero(grove.views == view) * (grove.growth.width == width) for grove in self.groves)
+        return [(number, count) for number, count in enumerate(trees) if count]
 
-    def _meet(self, visits: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
-        """Apply `work(visitors, grove, trees, ends)` in every part that is visited, a crowded one in several tasks."""
-        groves, cores = self.groves, visits.sparkSession.sparkContext.defaultParallelism
+    def _meet(self, visits: DataFrame, pairs: str, work: Callable[..., list[dict]], schema: str) -> DataFrame:
+        """Apply `work(visitors, grove, trees)` in every visited part; in several tasks if they bring many `pairs`."""
 
         def meet(visitors: pa.Table, part: pa.Table) -> pa.Table:
-            if not visitors.num_rows:
-                return pa.table({})
-            number, trees = part["grove"][0].as_py(), Trees.from_row(part)
-            return work(visitors, number, trees, trees.ends(groves[number].inputs_of(visitors)))
+            found = work(visitors, part["grove"][0].as_py(), Trees.from_row(part)) if visitors.num_rows else []
+            return pa.Table.from_pylist(found)
 
-        loads = checkpointed(visits.groupBy(*_PART).agg((F.sum("roots") / self.task_rows).alias("load")))
-        parts, load = loads.agg(F.count("*"), F.sum("load")).first()
+        loads = checkpointed(visits.groupBy(*_PART).agg((F.expr(f"sum({pairs})") / self.task_rows).alias("load")))
+        (parts, load), cores = loads.agg(F.count("*"), F.sum("load")).first(), visits.sparkSession.sparkContext.defaultParallelism
         visitors, hosts = (attach_summary(side, loads, _PART) for side in (visits, self.parts))
-        visitors = visitors.withColumn("task", F.expr(f"pmod(xxhash64({ROW_ID}), ceil(load))"))
+        visitors = visitors.withColumn("task", F.expr("pmod(xxhash64(block), ceil(load))"))
         hosts, keys = hosts.withColumn("task", F.expr("explode(sequence(0L, ceil(load) - 1))")), [*_PART, "task"]
         # An explicit count keeps adaptive execution from merging partitions that are small but costly.
-        partitions = max(min(parts, 2 * cores), math.ceil((load or 0) * min(self.task_rows / PAIRS_AT_ONCE, 1) / 4), 1)
+        partitions = max(min(parts, cores), math.ceil((load or 0) * min(self.task_rows / PAIRS_AT_ONCE, 1) / 8), 1)
         left, right = (side.repartition(partitions, *keys).groupBy(*keys) for side in (visitors, hosts))
         return left.cogroup(right).applyInArrow(meet, schema)
 
 
+def _groves(trials: Sequence[Trial], growth: Growth, labels: Mapping[int, Labels], task_rows: int) -> list[Grove]:
+    """The forests of one width, each as large as its largest trial, in groves whose crowns stay small."""
+    by_view = grouped(trials, lambda trial: trial.view)
+    sizes = {view: max(trial.setting["trees"] for trial in sharing) for view, sharing in by_view.items()}
+    views, numbers = np.array([(view, number) for view, trees in sizes.items() for number in range(trees)]).T
+    open_nodes = offsets_of([math.ceil(labels[view].n / task_rows) for view in views])
+    spans = itertools.pairwise(run_offsets(open_nodes[:-1] // OPEN_NODES))
+    return [Grove(growth, views[start:end], numbers[start:end], labels) for start, end in spans]
+
+
 def _fit_forests(
     examples: DataFrame, trials: Sequence[Trial], tried: Callable[[int], int], bins: int | None, task_rows: int | None
 ) -> ForestPredictor:
-    """One forest for each set of inputs, as large as its largest trial. Cuts are random if there are no `bins`."""
+    """One forest for each set of inputs. Cuts are random if there are no `bins`."""
     for trial in trials:
         depth, min_split = _limits(trial)
         if trial.setting["trees"] < 1 or not (depth is None or depth >= 1) or min_split < 2:
             raise ValueError(f"not a forest setting: {dict(trial.setting)}")
-    spark, labels = examples.sparkSession, view_labels(examples, trials)
+    labels = view_labels(examples, trials)
     if not (trials := [trial for trial in trials if trial.view in labels]):
-        return ForestPredictor([], {}, None, None, 0)
-    examples = of_views(examples, trials)
+        return ForestPredictor([], [], None, None, 0)
     edges = bin_edges(examples, trials, bins) if bins else None
     task_rows = task_rows or TASK_BYTES // (WORKING_BYTES + max(trial.width for trial in trials) * (1 if bins else 8))
 
-    forests, groves = grouped(trials, lambda trial: trial.inputs), {}
-    for (view, width), sharing in forests.items():
-        trees, rows = max(trial.setting["trees"] for trial in sharing), labels[view].n
+    groves = []
+    for width, sharing in grouped(trials, lambda trial: trial.width).items():
         growth = Growth(width, tried(width), max(trial.setting["depth"] or math.inf for trial in sharing), not bins)
-        if rows > task_rows:
-            wanted = trees * rows / task_rows / OPEN_NODES
-        else:
-            wanted = max(trees * rows / PAIRS_AT_ONCE, spark.sparkContext.defaultParallelism / len(forests))
-        for numbers in np.array_split(np.arange(trees), min(math.ceil(wanted), trees)):
-            groves[len(groves)] = _Grove(view, labels[view], growth, numbers)
-
-    small = {number: grove for number, grove in groves.items() if grove.labels.n <= task_rows}
-    points = _points(examples, edges) if len(small) == len(groves) else checkpointed(_points(examples, edges))
-
-    def crowned(number: int) -> DataFrame:
-        return stored(_grown_under_crown(points, number, groves[number], task_rows), "forest")
-
-    parts = in_parallel(spark, crowned, groves.keys() - small.keys(), CROWNS_AT_ONCE)
-    if small:
-        parts.append(stored(_grown_from_roots(points, small), "forest"))
+        groves += _groves(sharing, growth, labels, task_rows)
+    rows, cost = max(own.n for own in labels.values()), max(len(grove.views) * grove.growth.tried for grove in groves)
+    with held_for_scans(as_blocks(spread(examples, trials, rows, cost), edges)) as blocks:
+
+        def grow(number: int) -> DataFrame:
+            return stored(grown(blocks, number, groves[number], task_rows), "forest")
+
+        parts = in_parallel(examples.sparkSession, grow, range(len(groves)), CROWNS_AT_ONCE)
     return ForestPredictor(trials, groves, reduce(DataFrame.union, parts), edges, task_rows)
 
 
+class _Forests(Learner):
+    def batches(self, trials: Sequence[Trial]) -> list[list[Trial]]:
+        forests = grouped(sorted(trials, key=lambda trial: trial.width), lambda trial: trial.inputs).values()
+        return [sum(batch, []) for batch in itertools.batched(forests, FORESTS_PER_BATCH)]
+
+
 @dataclass(frozen=True)
-class RandomForest(Learner):
+class RandomForest(_Forests):
     """Bootstrapped trees with the settings `trees`, `depth` (None for unlimited) and `min_split` (default 2).
 
     Regression tries all inputs at each split, and classification the square root of their number; on a 0/1 label
@@ -371,7 +208,7 @@ class RandomForest(Learner):
 
 
 @dataclass(frozen=True)
-class ExtraTrees(Learner):
+class ExtraTrees(_Forests):
     """A classifier with the settings of `RandomForest`, whose trees all see all rows.
 
     A split draws the square root of the number of inputs from those that vary in the node, and one uniform cut in

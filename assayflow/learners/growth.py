@@ -141,7 +141,7 @@ class Growth:
     def grow(
         self, rows: NodeRows, numbers: np.ndarray, keys: np.ndarray, level: int = 0, stub_rows: int = 0
     ) -> tuple[Trees, np.ndarray]:
-        """Grow from the nodes of `rows`, leaving those of up to `stub_rows` rows as stubs. Also gives all nodes' keys.
+        """Grow from the nodes of `rows`, leaving later ones of up to `stub_rows` rows as stubs. Also gives all keys.
 
         Above the depth limit, a node is a leaf only if its labels agree or no input separates its rows.
         """
@@ -149,9 +149,10 @@ class Growth:
         while True:
             count, weight, steps, labels, least, greatest = rows.totals()
             is_open = (least < greatest) & (level + len(grown) < self.depth)
-            feature, cut = np.where(is_open & (count <= stub_rows), STUB, LEAF), np.zeros(len(keys))
+            is_stub = is_open & (count <= (stub_rows if grown else 0))
+            feature, cut = np.where(is_stub, STUB, LEAF), np.zeros(len(keys))
             grown.append((feature, cut, count, weight, (labels / np.maximum(weight, 1)), keys))
-            if not (is_open := is_open & (count > stub_rows)).any():
+            if not (is_open := is_open & ~is_stub).any():
                 break
             rows, choose = rows.only(is_open), self._random_splits if self.random_cuts else self._best_splits
             feature[is_open], cut[is_open] = choose(rows, keys[is_open], weight[is_open], steps[is_open])

@@ -16,7 +16,7 @@ from assayflow.learners.base import (
     view_labels,
     view_moments,
 )
-from assayflow.learners.newton import Basis, Descent, descend, penalised_step
+from assayflow.learners.newton import Basis, Objective, descend, penalised_step
 from assayflow.stages.linear import LinearModel
 
 
@@ -118,18 +118,15 @@ class Logistic(Learner):
     PENALTIES = {"l1": (1.0, 0.0), "l2": (0.0, 1.0)}
     TOLERANCE = 1e-13
 
-    def row_cost(self, trials: Sequence[Trial]) -> int:
-        return sum(trial.width for trial in trials)
-
     def fit(self, examples: DataFrame, trials: Sequence[Trial]) -> LinearPredictor:
         if unknown := {trial.setting["penalty"] for trial in trials} - self.PENALTIES.keys():
             raise ValueError(f"penalty must be one of {tuple(self.PENALTIES)}: {unknown}")
         labels = view_labels(examples, trials)
         shares = {view: own.mean for view, own in labels.items()}
         rows = max((own.n for own in labels.values()), default=0)
-        feasible, descents = [trial for trial in trials if 0 < shares.get(trial.view, 0) < 1], {}
+        feasible, objectives = [trial for trial in trials if 0 < shares.get(trial.view, 0) < 1], {}
         for trial_id, view, width, setting in feasible:
             l1, l2 = self.PENALTIES[setting["penalty"]]
-            log_odds = np.log(shares[view] / (1 - shares[view]))
-            descents[trial_id] = Descent(_LogLoss(), setting["c"], l1, l2 * np.eye(width), log_odds, self.TOLERANCE)
-        return LinearPredictor(feasible, descend(examples, feasible, descents, rows), logistic=True)
+            start = np.append(np.zeros(width), np.log(shares[view] / (1 - shares[view])))
+            objectives[trial_id] = Objective(_LogLoss(), setting["c"], l1, l2, start, self.TOLERANCE)
+        return LinearPredictor(feasible, descend(examples, feasible, objectives, rows), logistic=True)

@@ -1,34 +1,41 @@
-"""Newton's method for penalised linear models, for many trials in the same scans.
+"""Newton's method for penalised linear models, along paths of penalty strengths, for many trials in the same scans.
 
-A scan sums each trial's loss, gradient and Hessian over the examples; the step then follows from
-those few numbers. Ten or twenty scans fit a whole grid to full precision, where a quasi-Newton
-solver such as MLlib's takes up to a hundred for every single trial and stalls on badly scaled inputs.
+A scan sums each trial's loss, gradient and curvature over the partitioned examples; the step then follows from those
+few numbers. Some twenty scans fit a whole grid to full precision, where a quasi-Newton solver such as MLlib's takes up
+to a hundred for every single trial and stalls on badly scaled inputs.
+
+Of the Hessian, only blocks of bounded size along its diagonal are ever formed. They precondition conjugate gradients,
+which need no more than its product with a vector from each scan, so sums grow with the weights and not their square.
+With a single block the first guess is already exact.
 """
 
 import functools
 import itertools
-import math
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple, Protocol
+from collections import defaultdict
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from assayflow.errors import FitError
-from assayflow.functions.columns import LABEL
-from assayflow.functions.matrices import split_by, to_matrix, to_vector
-from assayflow.learners.base import TASK_CELLS, Trial, grouped, in_tasks, of_views
-from assayflow.operators.batches import aggregate_batches, fan_in_for, merge_by_key
+from assayflow.learners.base import Trial, grouped
+from assayflow.learners.blocks import Block, as_blocks, spread
+from assayflow.operators.batches import HeldTable, fan_in_for, held_for_scans, merge_by_key
 
 MOST_SCANS = 200
 MOST_SIGN_CHANGES = 10_000
 # Added to the Hessian's diagonal, relative to it, so that copies of an input do not make it singular.
-DAMPING = 1e-13
+DAMPING, PRECONDITIONER_DAMPING = 1e-13, 1e-9
 # Rows are expanded into features a few at a time, so that those stay in the processor's cache.
 FEATURES_PER_CHUNK = 2**19
-# Trials that descend inside tasks share one, and their features, up to this many weights.
-WEIGHTS_PER_TASK = 1250
+BLOCK_WEIGHTS = 512
+# Conjugate gradients stop once this share of a step's promise is left, or after so many products.
+RESIDUAL_SHARE, MOST_PRODUCTS = 1e-3, 200
+# A fit is near its end, and a good start for the next on its path, with this share of its objective left to gain.
+NEAR = 0.2
 
 # Turns a matrix of inputs into the features that a linear model weighs.
 Basis = Callable[[np.ndarray], np.ndarray]
@@ -42,18 +49,17 @@ class Loss(Protocol):
         """The same loss with less smoothing."""
 
 
-# By trial id, a loss and the weights at which it is to be summed.
-Points = Mapping[int, tuple[Loss, np.ndarray]]
+class Probe(NamedTuple):
+    """Where a loss is to be summed. With a `direction`, only the Hessian's product with that is wanted."""
 
+    loss: Loss
+    weights: np.ndarray
+    is_near: bool = False
+    direction: np.ndarray | None = None
 
-class LossSums(NamedTuple):
-    loss: float
-    smoothing_cost: float
-    gradient: np.ndarray
-    hessian: np.ndarray
 
-    def merge(self, other: "LossSums") -> "LossSums":
-        return LossSums(*(own + added for own, added in zip(self, other)))
+# A computation that yields a probe for each scan that it needs, and is sent the sums.
+Scanning = Generator[Probe, np.ndarray, TypeVar("Result")]
 
 
 def penalised_step(hessian: np.ndarray, gradient: np.ndarray, l1: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -88,120 +94,206 @@ def penalised_step(hessian: np.ndarray, gradient: np.ndarray, l1: np.ndarray, we
     raise FitError(f"the signs of the weights have not settled after {MOST_SIGN_CHANGES} changes")
 
 
-class Descent:
-    """One trial's way to the minimum of c * loss + w·l2·w / 2 + l1 * |w|.
+@dataclass(frozen=True)
+class Objective:
+    """c * the summed `loss` + l1 * sum(|w|) + l2 * sum(w^2) / 2, to be minimised to within `tolerance` of its size.
 
-    The last weight is the intercept, which is not penalised.
+    `start` has the weights to begin with if no like fit offers better ones. The last is the unpenalised intercept.
     """
 
-    def __init__(self, loss: Loss, c: float, l1: float, l2: np.ndarray, intercept: float, tolerance: float):
-        if not c > 0:
-            raise ValueError(f"c must be positive: {c}")
-        self.loss, self.c, self.tolerance = loss, c, tolerance
-        self.l1, self.l2 = np.append(np.full(len(l2), float(l1)), 0.0), np.pad(l2, (0, 1))
-        self.weights = np.append(np.zeros(len(l2)), intercept)
-        self.is_done = False
-        # The last accepted point and its objective, and the slope of the step that is being tried from it.
-        self._origin, self._objective, self._slope = self.weights, np.inf, 0.0
-
-    def advance(self, sums: LossSums) -> None:
-        """Choose the next weights to try, given the sums at the present ones."""
-        weights = self.weights
-        objective = self.c * sums.loss + weights @ self.l2 @ weights / 2 + self.l1 @ np.abs(weights)
-        if objective > self._objective + 1e-4 * self._slope:
-            self._back_off(objective)
-            return
-
-        gradient = self.c * sums.gradient + self.l2 @ weights
-        step = penalised_step(self.c * sums.hessian + self.l2, gradient, self.l1, weights)
-        slope = gradient @ step + self.l1 @ (np.abs(weights + step) - np.abs(weights))
-        gain, smoothing_cost = -slope / 2, self.c * sums.smoothing_cost
-        self._origin, self._objective, self._slope = weights, objective, slope
-        self.is_done = gain + smoothing_cost <= self.tolerance * max(objective, 1e-6)
-        if not self.is_done:
-            self.weights = weights + step
-            if gain < smoothing_cost:
-                self.loss, self._objective = self.loss.sharper(), np.inf
-
-    def _back_off(self, objective: float) -> None:
-        """The step overshot: shorten it to the bottom of the parabola through what is known."""
-        share = np.clip(-self._slope / (2 * (objective - self._objective - self._slope)), 0.1, 0.5)
-        self.weights, self._slope = self._origin + share * (self.weights - self._origin), share * self._slope
-        if -self._slope < 1e-15 * self._objective:
-            # No step is left that rounding would not swallow, so this is the minimum.
-            self.weights, self.is_done = self._origin, True
+    loss: Loss
+    c: float
+    l1: float
+    l2: float
+    start: np.ndarray
+    tolerance: float
+
+    def __post_init__(self):
+        if not self.c > 0:
+            raise ValueError(f"c must be positive: {self.c}")
+
+    def value(self, loss: float, weights: np.ndarray) -> float:
+        """The objective at some weights, given the summed loss there."""
+        return self.c * loss + self.l1 * np.abs(weights[:-1]).sum() + self.l2 * weights[:-1] @ weights[:-1] / 2
+
+
+def _parts(size: int) -> list[slice]:
+    return [slice(start, min(start + BLOCK_WEIGHTS, size)) for start in range(0, size, BLOCK_WEIGHTS)]
+
+
+def _sums(features: np.ndarray, label: np.ndarray, probe: Probe) -> np.ndarray:
+    """Over features by row: the Hessian times the direction, or else the loss, its smoothing cost, the gradient and
+    the lower triangles of the Hessian's diagonal blocks."""
+    loss, smoothing_cost, slope, curvature = probe.loss.terms(probe.weights @ features, label)
+    if probe.direction is not None:
+        return features @ (curvature * (probe.direction @ features))
+    weighted = (features[part] * np.sqrt(curvature) for part in _parts(len(features)))
+    triangles = ((rows @ rows.T)[np.tri(len(rows), dtype=bool)] for rows in weighted)
+    return np.concatenate([[loss, smoothing_cost], features @ slope, *triangles])
+
+
+class _Quadratic:
+    """An objective near a probe: its gradient, the diagonal blocks of its Hessian, and the absolute penalty."""
+
+    def __init__(self, objective: Objective, probe: Probe, sums: np.ndarray):
+        self.c, self.probe, self.weights, size = objective.c, probe, probe.weights, len(probe.weights)
+        self.l1, self.l2 = (np.append(np.full(size - 1, float(factor)), 0.0) for factor in (objective.l1, objective.l2))
+        self.gradient, self.blocks, read = self.c * sums[2 : 2 + size] + self.l2 * self.weights, [], 2 + size
+        for part in _parts(size):
+            is_lower = np.tri(part.stop - part.start, dtype=bool)
+            block, triangle = np.empty(is_lower.shape), self.c * sums[read : (read := read + is_lower.sum())]
+            block[is_lower] = block.T[is_lower] = triangle
+            self.blocks.append((part, block + np.diag(self.l2[part])))
+
+    def slope(self, step: np.ndarray) -> float:
+        """What a step changes, without the curvature."""
+        return self.gradient @ step + self.l1 @ (np.abs(self.weights + step) - np.abs(self.weights))
+
+    def step(self) -> Scanning[np.ndarray]:
+        """Newton's step. Each block proposes its own, and with several of them products add what lies between."""
+        own = ((block, self.gradient[part], self.l1[part], self.weights[part]) for part, block in self.blocks)
+        proposal = np.concatenate([penalised_step(*block) for block in own])
+        if len(self.blocks) == 1 or self.slope(proposal) >= 0:
+            return proposal
+        bent = yield from self._product(proposal)
+        share = min(-self.slope(proposal) / (proposal @ bent), 1)
+        assured = self.slope(share * proposal) + share**2 * (proposal @ bent) / 2
+        step = yield from self._conjugated(proposal, bent)
+        return step if self.slope(step) + step @ (yield from self._product(step)) / 2 < assured else share * proposal
+
+    def _product(self, direction: np.ndarray) -> Scanning[np.ndarray]:
+        return self.c * (yield self.probe._replace(direction=direction)) + self.l2 * direction
+
+    def _conjugated(self, step: np.ndarray, bent: np.ndarray) -> Scanning[np.ndarray]:
+        """Improve a step by conjugate gradients, within the signs that it gives the weights.
+
+        A penalised weight that reaches zero stays there, and the search begins anew without it.
+        """
+        signs, enough = np.sign(self.weights + step), -RESIDUAL_SHARE * self.slope(step)
+        residual, inverses = -(self.gradient + bent + self.l1 * signs), None
+        for _ in range(MOST_PRODUCTS):
+            if inverses is None:
+                inverses, direction, size = self._inverses((signs != 0) | (self.l1 == 0)), 0.0, 1.0
+            scaled = np.zeros(len(step))
+            for free, inverse in inverses:
+                scaled[free] = inverse @ residual[free]
+            if residual @ scaled <= enough:
+                break
+            direction, size = scaled + residual @ scaled / size * direction, residual @ scaled
+            bent = yield from self._product(direction)
+            (shrinking,) = np.nonzero((self.l1 > 0) & (signs * direction < 0))
+            room = -(self.weights + step)[shrinking] / direction[shrinking]
+            stride = room.min(initial=size / max(direction @ bent, DAMPING * size))
+            step, residual = step + stride * direction, residual - stride * bent
+            if len(spent := shrinking[room == stride]):
+                step[spent], signs[spent], inverses = -self.weights[spent], 0, None
+        return step
+
+    def _inverses(self, is_free: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each block, its free weights and the inverse of their part of it."""
+        found = []
+        for part, block in self.blocks:
+            block = block[np.ix_(is_free[part], is_free[part])]
+            damped = block + np.diag(PRECONDITIONER_DAMPING * np.diag(block) + 1e-300)
+            found.append((part.start + np.flatnonzero(is_free[part]), np.linalg.inv(damped)))
+        return found
+
+
+def _descent(objective: Objective, probe: Probe) -> Scanning[Probe]:
+    """One trial's way from a first probe to its minimum."""
+    sums = yield probe
+    for _ in range(MOST_SCANS):
+        reached, model = objective.value(sums[0], probe.weights), _Quadratic(objective, probe, sums)
+        step = yield from model.step()
+        slope, smoothing_cost, loss = model.slope(step), objective.c * sums[1], probe.loss
+        if (gap := smoothing_cost - slope / 2) <= objective.tolerance * max(reached, 1e-6):
+            return probe
+        is_near = gap <= NEAR * reached
+        if -slope / 2 < smoothing_cost:
+            # A sharper loss is nowhere greater, so a step that helps the present one must not raise it either.
+            loss = loss.sharper()
+        while True:
+            sums = yield (tried := Probe(loss, probe.weights + step, is_near))
+            if (rise := objective.value(sums[0], tried.weights) - reached) <= 1e-4 * slope:
+                break
+            # The step overshot: shorten it to the bottom of the parabola through what is known.
+            share = np.clip(-slope / (2 * (rise - slope)), 0.1, 0.5)
+            step, slope = share * step, share * slope
+            if not -slope > 1e-15 * reached:
+                # No step is left that rounding would not swallow, so this is the minimum.
+                return probe
+        probe = tried
+    raise FitError(f"a fit has not converged after {MOST_SCANS} steps")
+
+
+def minima(
+    paths: Iterable[Sequence[int]],
+    objectives: Mapping[int, Objective],
+    scan: Callable[[dict[int, Probe]], dict[int, np.ndarray]],
+) -> dict[int, np.ndarray]:
+    """The best weights of each objective. One sets out from the one before it on its path, once that is near its end."""
+    followers, descents, probes, found = {}, {}, {}, {}
+
+    def start(at: int, probe: Probe) -> None:
+        descents[at] = _descent(objectives[at], probe)
+        probes[at] = next(descents[at])
+
+    for path in paths:
+        followers |= itertools.pairwise(path)
+        start(path[0], Probe(objectives[path[0]].loss, objectives[path[0]].start))
+    while probes:
+        for at, sums in scan(probes).items():
+            try:
+                probes[at] = probe = descents[at].send(sums)
+            except StopIteration as end:
+                probe, found[at] = end.value, end.value.weights
+                del probes[at]
+            if at in followers and (probe.is_near or at in found):
+                start(followers.pop(at), Probe(probe.loss, probe.weights))
+    return found
 
 
 def descend(
     examples: DataFrame,
     trials: Sequence[Trial],
-    descents: Mapping[int, Descent],
+    objectives: Mapping[int, Objective],
     rows: int,
     bases: Mapping[int, Basis] | None = None,
 ) -> dict[int, np.ndarray]:
-    """Run each trial's descent to its end and return the weights by trial id. `bases` expands inputs.
+    """The weights that minimise each trial's objective, by id. A view has up to so many `rows`; `bases` expands them.
 
-    If no view has more `rows` than fit a task, a grid is divided by trials instead of by rows, and each task takes
-    the same steps on its own. A descent that does not converge raises `FitError`.
+    Trials that differ only in `c` make a path, from the strongest penalty on. A failure to converge raises `FitError`.
     """
-    bases = bases or {}
-    groups = list(grouped(trials, lambda trial: (trial.inputs, id(bases.get(trial.id)))).values())
-    sizes = [len(descents[sharing[0].id].weights) for sharing in groups]
-    jobs = [job for own, size in zip(groups, sizes) for job in itertools.batched(own, WEIGHTS_PER_TASK // size or 1)]
-    if len(jobs) < 2 or rows * max(sizes) > TASK_CELLS:
-        return _minima(trials, descents, lambda points: _scan(examples, groups, points, bases))
-
-    def fit(job: int, x: np.ndarray, label: np.ndarray) -> dict[int, np.ndarray]:
-        features = _features(jobs[job][0], x, bases)
-        return _minima(jobs[job], descents, lambda points: _sums(features, label, points))
-
-    return functools.reduce(dict.__or__, in_tasks(examples, [job[0].view for job in jobs], fit))
-
-
-def _minima(
-    trials: Sequence[Trial], descents: Mapping[int, Descent], sums_at: Callable[[Points], dict[int, LossSums]]
-) -> dict[int, np.ndarray]:
-    active = own = {trial.id: descents[trial.id] for trial in trials}
-    for scans in itertools.count():
-        if not (active := {trial_id: descent for trial_id, descent in active.items() if not descent.is_done}):
-            return {trial_id: descent.weights for trial_id, descent in own.items()}
-        if scans == MOST_SCANS:
-            raise FitError(f"{len(active)} fits have not converged after {MOST_SCANS} steps")
-        for trial_id, sums in sums_at({at: (descent.loss, descent.weights) for at, descent in active.items()}).items():
-            active[trial_id].advance(sums)
-
-
-def _features(trial: Trial, x: np.ndarray, bases: Mapping[int, Basis]) -> np.ndarray:
-    """By feature and row, with the intercept's ones last."""
-    x = x[:, : trial.width]
-    return np.vstack([(bases[trial.id](x) if trial.id in bases else x).T, np.ones(len(x))])
-
-
-def _sums(features: np.ndarray, label: np.ndarray, points: Points) -> dict[int, LossSums]:
-    sums = {}
-    for trial_id, (loss, weights) in points.items():
-        summed, smoothing_cost, slope, curvature = loss.terms(weights @ features, label)
-        weighted = features * np.sqrt(curvature)
-        sums[trial_id] = LossSums(summed, smoothing_cost, features @ slope, weighted @ weighted.T)
-    return sums
+    if not trials:
+        return {}
+    bases, by_strength = bases or {}, sorted(trials, key=lambda trial: trial.setting["c"])
+    paths = grouped(by_strength, lambda trial: (trial.inputs, repr({**trial.setting, "c": None}))).values()
+    groups = grouped(trials, lambda trial: (trial.inputs, id(bases.get(trial.id)))).values()
+    cost = sum(len(objective.start) for objective in objectives.values())
+    with held_for_scans(as_blocks(spread(examples, trials, rows, cost))) as blocks:
+        scan = functools.partial(_scan, blocks, groups, bases)
+        return minima([[trial.id for trial in path] for path in paths], objectives, scan)
 
 
 def _scan(
-    examples: DataFrame, groups: Sequence[Sequence[Trial]], points: Points, bases: Mapping[int, Basis]
-) -> dict[int, LossSums]:
-    """The sums at the given points. The trials of each group read the same features."""
-    groups = [own for sharing in groups if (own := [trial for trial in sharing if trial.id in points])]
-    merge = merge_by_key(LossSums.merge)
-
-    def summarise(batch: pa.RecordBatch) -> dict[int, LossSums]:
-        sums, views = {}, dict(split_by(batch, "view"))
-        for first, *others in (sharing for sharing in groups if sharing[0].view in views):
-            x, label = to_matrix(views[first.view]["x"]), to_vector(views[first.view][LABEL])
-            own = {trial.id: points[trial.id] for trial in (first, *others)}
-            chunks = math.ceil(len(x) * len(points[first.id][1]) / FEATURES_PER_CHUNK)
-            parts = zip(np.array_split(x, chunks), np.array_split(label, chunks))
-            sums |= functools.reduce(merge, (_sums(_features(first, some, bases), known, own) for some, known in parts))
-        return sums
-
-    fan_in = fan_in_for(sum(len(weights) ** 2 for _, weights in points.values()))
-    return aggregate_batches(of_views(examples, itertools.chain(*groups)), summarise, merge, fan_in)
+    blocks: HeldTable, groups: Iterable[Sequence[Trial]], bases: Mapping[int, Basis], probes: Mapping[int, Probe]
+) -> dict[int, np.ndarray]:
+    """The sums that the probes ask for. The trials of each group read the same features."""
+    by_view, merge = defaultdict(list), merge_by_key(np.add)
+    for first, *others in groups:
+        if own := {trial.id: probes[trial.id] for trial in (first, *others) if trial.id in probes}:
+            by_view[first.view].append((first.width, bases.get(first.id, np.asarray), own))
+
+    def parts(block: Block) -> Iterator[dict[int, np.ndarray]]:
+        for width, basis, own in by_view[block.view]:
+            step = FEATURES_PER_CHUNK // max(len(probe.weights) for probe in own.values()) + 1
+            for some in (block.take(slice(start, start + step)) for start in range(0, len(block.x), step)):
+                features = np.vstack([basis(some.x[:, :width]).T, np.ones(len(some.x))]).copy()
+                yield {at: _sums(features, some.labels, probe) for at, probe in own.items()}
+
+    def summarise(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
+        unpacked = (Block.of(batch[row : row + 1]) for row in range(len(batch)))
+        return functools.reduce(merge, itertools.chain.from_iterable(map(parts, unpacked)), {})
+
+    numbers = sum(len(probe.weights) * min(len(probe.weights), BLOCK_WEIGHTS) for probe in probes.values())
+    return blocks.aggregate(summarise, merge, fan_in_for(numbers))

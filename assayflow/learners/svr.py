@@ -1,25 +1,29 @@
 """Support-vector regression, solved in the primal so that its cost is linear in the rows."""
 
 import itertools
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from assayflow.functions.columns import ROW_ID
 from assayflow.functions.matrices import split_by, to_matrix, to_vector
+from assayflow.functions.segments import scrambled
 from assayflow.learners.base import Learner, Trial, grouped, of_views, view_moments
 from assayflow.learners.linear import LinearPredictor
-from assayflow.learners.newton import Descent, descend
+from assayflow.learners.newton import Objective, descend
 from assayflow.operators.batches import aggregate_batches, merge_by_key
 from assayflow.operators.moments import Moments
 
 KERNELS = ("linear", "rbf")
 # Kernel trials have large Hessians, so only a few of them share a scan.
 KERNEL_TRIALS_PER_BATCH = 9
+# Every task holds the square of the landmarks.
+FEWEST_LANDMARKS, MOST_LANDMARKS = 400, 4096
+KERNEL_RIDGE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -45,27 +49,39 @@ class _TubeLoss:
 
 @dataclass(frozen=True, eq=False)
 class _GaussianBasis:
-    """A row's kernel values exp(-gamma * d^2) at the landmarks."""
+    """A row's kernel values exp(-gamma * d^2) at the landmarks, or the mixtures of them in the columns of `mixing`."""
 
     landmarks: np.ndarray
     gamma: float
+    mixing: np.ndarray | None = None
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
         exponent = x @ (2 * self.gamma * self.landmarks.T)
         exponent -= self.gamma * (x * x).sum(axis=1)[:, None]
         exponent -= self.gamma * (self.landmarks * self.landmarks).sum(axis=1)
-        return np.exp(np.clip(exponent, -50, 0, out=exponent), out=exponent)
+        kernel = np.exp(np.clip(exponent, -50, 0, out=exponent), out=exponent)
+        return kernel if self.mixing is None else kernel @ self.mixing
+
+    def whitened(self, ridge: float) -> "_GaussianBasis":
+        """Mixtures that are orthonormal under the kernel plus a ridge, and nearly uncorrelated over the rows."""
+        sizes, directions = np.linalg.eigh(self(self.landmarks))
+        return replace(self, mixing=directions / np.sqrt(sizes.clip(0) + ridge))
+
+    def leverage(self, x: np.ndarray) -> np.ndarray:
+        """How much of each row whitened landmarks leave unexplained, which is its ridge leverage up to a factor."""
+        return np.maximum(1 - (self(x) ** 2).sum(axis=1), 1e-12)
 
 
 @dataclass(frozen=True)
 class SupportVectorRegression(Learner):
     """Minimises |w|^2 / 2 + c * sum(max(0, |error| - epsilon)), to within `tolerance` of the optimum.
 
-    Kernel "rbf" has gamma = 1 / (inputs * the variance of all input values). Every row enters the loss,
-    but only a fixed number of distinct rows serve as support vectors (Williams and Seeger, 2001).
+    Kernel "rbf" has gamma = 1 / (inputs * the variance of all input values). Every row enters the loss, but only some
+    distinct rows serve as support vectors. These `landmarks` are drawn by their ridge leverage scores (Musco and Musco,
+    2017), and by default grow with the square root of the rows. Their own kernel matrix preconditions the fit.
     """
 
-    landmarks: int = 400
+    landmarks: int | None = None
     tolerance: float = 2e-4
 
     def batches(self, trials: Sequence[Trial]) -> list[list[Trial]]:
@@ -74,9 +90,6 @@ class SupportVectorRegression(Learner):
         batches[0] += [trial for trial in trials if trial.setting["kernel"] != "rbf"]
         return batches
 
-    def row_cost(self, trials: Sequence[Trial]) -> int:
-        return sum(self.landmarks // 3 if trial.setting["kernel"] == "rbf" else trial.width for trial in trials)
-
     def fit(self, examples: DataFrame, trials: Sequence[Trial]) -> LinearPredictor:
         if unknown := {trial.setting["kernel"] for trial in trials} - set(KERNELS):
             raise ValueError(f"kernel must be one of {KERNELS}: {unknown}")
@@ -84,41 +97,53 @@ class SupportVectorRegression(Learner):
         feasible = [trial for trial in trials if trial.view in moments]
         bases = self._bases(examples, [trial for trial in feasible if trial.setting["kernel"] == "rbf"], moments)
 
-        descents = {}
+        objectives = {}
         for trial_id, view, width, setting in feasible:
             n, mean, scatter = moments[view]
             loss = _TubeLoss(setting["epsilon"], smoothing=np.sqrt(scatter[-1, -1] / n) / 2 or 1.0)
-            basis = bases.get(trial_id)
-            norm = basis(basis.landmarks) + 1e-8 * np.eye(len(basis.landmarks)) if basis else np.eye(width)
-            descents[trial_id] = Descent(loss, setting["c"], 0.0, norm, mean[-1], self.tolerance)
-        rows = max((own.n for own in moments.values()), default=0)
-        return LinearPredictor(feasible, descend(examples, feasible, descents, rows, bases), bases=bases)
+            start = np.append(np.zeros(len(bases[trial_id].landmarks) if trial_id in bases else width), mean[-1])
+            objectives[trial_id] = Objective(loss, setting["c"], 0.0, 1.0, start, self.tolerance)
+        weights = descend(examples, feasible, objectives, max((own.n for own in moments.values()), default=0), bases)
+        weights |= {at: np.append(basis.mixing @ weights[at][:-1], weights[at][-1]) for at, basis in bases.items()}
+        return LinearPredictor(feasible, weights, bases={at: replace(basis, mixing=None) for at, basis in bases.items()})
 
     def _bases(
         self, examples: DataFrame, trials: Sequence[Trial], moments: dict[int, Moments]
     ) -> dict[int, _GaussianBasis]:
         if not trials:
             return {}
-        landmarks, bases = _distinct_points(of_views(examples, trials), self.landmarks), {}
-        for (view, width), sharing in grouped(trials, lambda trial: trial.inputs).items():
+        examples, gammas, counts = of_views(examples, trials), {}, {}
+        for view, width in grouped(trials, lambda trial: trial.inputs):
             n, mean, scatter = moments[view].of_columns(range(width))
             variance = np.diag(scatter).mean() / n + mean.var()
-            basis = _GaussianBasis(landmarks[view][:, :width], 1 / (width * variance) if variance else 1.0)
-            bases |= {trial.id: basis for trial in sharing}
-        return bases
+            gammas[view, width] = 1 / (width * variance) if variance else 1.0
+            counts[view, width] = self.landmarks or min(max(4 * math.isqrt(n), FEWEST_LANDMARKS), MOST_LANDMARKS)
+
+        # A first, uniform draw tells roughly which rows the others cannot stand in for.
+        uniform = _drawn_points(examples, counts, dict.fromkeys(counts, lambda x: 1.0), seed=1)
+        pilots = {key: _GaussianBasis(own, gammas[key]).whitened(math.sqrt(len(own))) for key, own in uniform.items()}
+        drawn = _drawn_points(examples, counts, {key: pilot.leverage for key, pilot in pilots.items()}, seed=2)
+        bases = {key: _GaussianBasis(own, gammas[key]).whitened(KERNEL_RIDGE) for key, own in drawn.items()}
+        return {trial.id: bases[trial.inputs] for trial in trials}
 
 
-def _distinct_points(examples: DataFrame, count: int) -> dict[int, np.ndarray]:
-    """By view, the first `count` distinct points in a shuffled order of the rows, from one scan."""
+def _drawn_points(
+    examples: DataFrame, counts: Mapping[tuple, int], weights: Mapping[tuple, Callable], seed: int
+) -> dict[tuple, np.ndarray]:
+    """By view and width, so many distinct points in one scan, each row's chance being in proportion to its weight."""
 
-    def first(draws: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def first(key: tuple, draws: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(draws)
-        kept = order[np.sort(np.unique(points[order], axis=0, return_index=True)[1])[:count]]
+        kept = order[np.sort(np.unique(points[order], axis=0, return_index=True)[1])[: counts[key]]]
         return draws[kept], points[kept]
 
-    def summarise(batch: pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        return {view: first(to_vector(rows["draw"]), to_matrix(rows["x"])) for view, rows in split_by(batch, "view")}
+    def summarise(batch: pa.RecordBatch) -> dict[tuple, tuple]:
+        found, by_view = {}, dict(split_by(batch, "view"))
+        for key in (key for key in counts if key[0] in by_view):
+            x, ids = to_matrix(by_view[key[0]]["x"])[:, : key[1]], to_vector(by_view[key[0]][ROW_ID])
+            chance = ((scrambled(scrambled(ids.view(np.uint64)) + seed) >> 11) + 1) / 2**53
+            found[key] = key, *first(key, -np.log(chance) / weights[key](x), x)
+        return found
 
-    merge = merge_by_key(lambda left, right: first(*map(np.concatenate, zip(left, right))))
-    found = aggregate_batches(examples.select("view", "x", F.xxhash64(ROW_ID).alias("draw")), summarise, merge)
-    return {view: points for view, (_, points) in found.items()}
+    merge = merge_by_key(lambda left, right: (left[0], *first(left[0], *map(np.concatenate, zip(left[1:], right[1:])))))
+    return {key: points for key, _, points in aggregate_batches(examples, summarise, merge).values()}

@@ -28,7 +28,7 @@ TREE_COLUMNS = ", ".join(f"{name} binary" for name in _STORED_TYPES)
 
 @dataclass(frozen=True)
 class Trees:
-    """Some trees or a subtree, level after level, beginning with the roots of the trees with these `numbers`.
+    """Some trees or subtrees, level after level, beginning with the roots of the trees with these `numbers`.
 
     Values of `feature` up to `cut` go left. A level holds the left children of the level above, then the right
     ones. Each node knows its distinct training `rows`, their `weight` and their `mean` label.
@@ -73,23 +73,32 @@ class Trees:
         parent[self.children[split]] = split[:, None]
         return parent
 
+    @cached_property
+    def root(self) -> np.ndarray:
+        """Each node's root."""
+        return self._topmost(np.ones(len(self.feature), bool))
+
+    @cached_property
+    def branch(self) -> np.ndarray:
+        """The child of its root that each node is or lies under."""
+        return self._topmost(self.level > self.levels[0])
+
     @cached_property
     def tree(self) -> np.ndarray:
         """The number of each node's tree."""
-        return self.numbers[self._topmost(np.ones(len(self.feature), bool))]
+        return self.numbers[self.root]
 
-    def ends(self, x: np.ndarray) -> np.ndarray:
-        """By root and row, the leaf or stub at which the row arrives."""
+    def ends(self, x: np.ndarray, root: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """For pairs of a root and a row of `x`, the leaf or stub at which the row arrives."""
         values, feature, children = np.ascontiguousarray(x).ravel(), self.feature.clip(0), self.children.ravel()
-        ends = np.arange(len(self.numbers)).repeat(len(x))
-        moving = np.arange(len(ends))
+        ends, moving = root.astype(np.intp), np.arange(len(root))
         while len(moving := moving[self.feature[ends[moving]] >= 0]):
-            at, row_start = ends[moving], moving % len(x) * x.shape[1]
+            at, row_start = ends[moving], row[moving] * x.shape[1]
             # Rows that have arrived stay where they are, so they need not be set aside after every step.
-            for _ in range(5):
+            for _ in range(min(len(self.levels) - 1, 5)):
                 at = children.take(2 * at + (values.take(row_start + feature.take(at)) > self.cut.take(at)))
             ends[moving] = at
-        return ends.reshape(-1, len(x))
+        return ends
 
     def values(self, depth: int | None, min_split: int, is_subtree: bool) -> np.ndarray:
         """What a row that ends at each node gets, had the trees stopped at `depth` and below `min_split` rows.
@@ -97,9 +106,8 @@ class Trees:
         A stub and its subtree share the answer: the one in which the tree does not stop gives 0.
         """
         stops = self._stops(depth, min_split)
-        if is_subtree and stops[0]:
-            return np.zeros(len(stops))
-        return np.where((self.feature == STUB) & ~stops, 0.0, self.mean[self._topmost(stops)])
+        is_elsewhere = stops[self.root] if is_subtree else (self.feature == STUB) & ~stops
+        return np.where(is_elsewhere, 0.0, self.mean[self._topmost(stops)])
 
     def gains(self, depth: int | None, min_split: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each child of a split in those trees: the tree, the feature and its part of the decrease in impurity."""

@@ -12,7 +12,7 @@ from assayflow.operators.cleaning import drop_incomplete
 from assayflow.operators.splits import IS_TEST, holdout
 from assayflow.plans.presets import PROMISING_SELECTIVITY, SELECTIVITY, STANDARD
 from assayflow.plans.recipes import CONCENTRATION_OFFSET
-from assayflow.runtime import cached, checkpointed, partitions_for
+from assayflow.runtime import checkpointed
 from assayflow.stages.columnwise import RobustScaler
 
 # Labels, as SQL over the measured concentrations.
@@ -59,12 +59,7 @@ class HoldoutStudy:
 
     def fit(self, learner: Learner, *settings: Setting) -> Predictor:
         """Fit one trial per setting, numbered from 0, to a stored copy of the training rows."""
-        examples, trials = checkpointed(as_examples(self.training, self.inputs)), trials_of(self.inputs, settings)
-        if (cost := learner.row_cost(trials)) is None:
-            return learner.fit(examples, trials)
-        partitions = partitions_for(examples.count(), cost, examples.sparkSession)
-        with cached(examples.repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID)) as training:
-            return learner.fit(training, trials)
+        return learner.fit(checkpointed(as_examples(self.training, self.inputs)), trials_of(self.inputs, settings))
 
     def predict(self, predictor: Predictor) -> DataFrame:
         """(trial, row_id, label, prediction) of the test rows."""

@@ -10,7 +10,7 @@ import json
 import logging
 import math
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext, suppress
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -52,8 +52,8 @@ FITS_AT_ONCE = 10
 # A grid this small refits every setting in the scans of its folds, which is quicker than a second series of scans.
 FEW_SETTINGS = 2
 
-# Mean scores are compared to this many decimals, so that equal accuracies tie whatever their order of summing.
-SCORE_DECIMALS = 9
+# Mean scores have this many decimals, so that equal accuracies tie however they are spread over the folds.
+SCORE_DECIMALS = 12
 
 
 def is_failed_fit(error: Exception) -> bool:
@@ -96,6 +96,22 @@ class TunedModel:
         return predictions.select(F.col(ROW_ID).alias(key), *([LABEL] if label else []), "prediction")
 
 
+class FoldScore(NamedTuple):
+    """How the setting at a `position` of its grid did on the `n_rows` of a fold; None if it could not be fitted."""
+
+    position: int
+    fold: int
+    n_rows: int
+    score: float | None
+
+
+class Progress(NamedTuple):
+    """The scores that are `known` from an earlier search, and whom to `record` new ones with as soon as they are."""
+
+    known: Sequence[FoldScore] = ()
+    record: Callable[[Sequence[FoldScore]], None] | None = None
+
+
 @dataclass(frozen=True)
 class SearchResult:
     """Every setting's score on every fold, None where the fit failed, and the refitted winner if any.
@@ -108,14 +124,19 @@ class SearchResult:
     model: TunedModel | None = None
     fold_stages: Sequence[Sequence[PipelineModel | None]] = ()
 
+    @classmethod
+    def of(cls, settings: Sequence[Setting], scores: Iterable[FoldScore], folds: Sequence[int]) -> "SearchResult":
+        by_fit = {(own.position, own.fold): own.score for own in scores}
+        return cls(settings, [[by_fit.get((at, fold)) for fold in folds] for at in range(len(settings))])
+
     @cached_property
     def mean_scores(self) -> list[float | None]:
-        return [None if None in scores else math.fsum(scores) / len(scores) for scores in self.fold_scores]
+        return [None if None in own else round(math.fsum(own) / len(own), SCORE_DECIMALS) for own in self.fold_scores]
 
     @cached_property
     def best(self) -> int | None:
         """The position of the setting with the highest mean score, the first in a tie."""
-        scored = {at: round(score, SCORE_DECIMALS) for at, score in enumerate(self.mean_scores) if score is not None}
+        scored = {at: score for at, score in enumerate(self.mean_scores) if score is not None}
         return max(scored, key=scored.get, default=None)
 
     @property
@@ -220,20 +241,24 @@ class CrossValidation:
     scorer: Scorer
     n_train: int
     n_test: int
+    fold_sizes: Sequence[int]
     profiles: Mapping[int | None, TrainingProfile]
     views: Mapping[tuple[int | None, int | str], _View]
     examples: DataFrame
 
-    def search(self, spec: ModelSpec, at_once: int = FITS_AT_ONCE) -> SearchResult:
-        """Score every setting on every fold, by accuracy or R-squared, and refit the best on all of them."""
+    def search(self, spec: ModelSpec, at_once: int = FITS_AT_ONCE, progress: Progress = Progress()) -> SearchResult:
+        """Score every setting on every fold, by accuracy or R-squared, and refit the best on all of them.
+
+        No fit that `progress` knows is repeated, and it hears of every batch of fits as that ends.
+        """
         if spec.stages:
-            return self._search_with_stages(spec, at_once)
+            return self._search_with_stages(spec, at_once, progress)
         settings, distinct = spec.settings(), {}
-        if len(settings) <= FEW_SETTINGS:
+        if len(settings) <= FEW_SETTINGS or spec.learner.refits_alongside:
             for setting in settings:
                 self._trial(setting, None, distinct)
-        scores, fits = self._fold_scores(spec.learner, settings, distinct, at_once)
-        result = SearchResult(settings, scores)
+        scores, fits = self._fold_scores(spec.learner, dict(enumerate(settings)), distinct, at_once, progress)
+        result = SearchResult.of(settings, [*progress.known, *scores], self._folds)
         if result.best is None:
             return result
         return replace(result, model=self._refitted(spec.learner, result.best_setting, distinct, fits))
@@ -251,14 +276,38 @@ class CrossValidation:
         return [fold for fold in self.profiles if fold is not None]
 
     def _fold_scores(
-        self, learner: Learner, settings: Sequence[Setting], distinct: dict[tuple, Trial], at_once: int
-    ) -> tuple[list[list[float | None]], dict[int, _Fit]]:
-        """The scores by setting and fold, and the fits of all trials, those already in `distinct` included."""
-        trials = [[self._trial(setting, fold, distinct) for fold in self._folds] for setting in settings]
-        batches = learner.batches(list(distinct.values()))
-        fitted = in_parallel(self.rows.sparkSession, lambda batch: self._fit(learner, batch), batches, at_once)
-        fits = {trial_id: fit for batch in fitted for trial_id, fit in batch.items()}
-        return [[fits[trial.id].score if trial and trial.id in fits else None for trial in row] for row in trials], fits
+        self,
+        learner: Learner,
+        settings: Mapping[int, Setting],
+        distinct: dict[tuple, Trial],
+        at_once: int,
+        progress: Progress,
+    ) -> tuple[list[FoldScore], dict[int, _Fit]]:
+        """The scores that are not yet known, and their fits. The trials already in `distinct` are fitted alongside."""
+        known, alongside = {own[:2] for own in progress.known}, {trial.id for trial in distinct.values()}
+        trials = {(at, fold): self._trial(settings[at], fold, distinct) for at in settings for fold in self._folds}
+        wanted = grouped((cell for cell in trials if cell not in known), lambda cell: trials[cell] and trials[cell].id)
+        scores, fits = [], {}
+
+        def finish(trial_ids: Iterable[int | None]) -> None:
+            found = [
+                FoldScore(at, fold, self.fold_sizes[fold], fits.get(trial_id, _Fit()).score)
+                for trial_id in trial_ids
+                for at, fold in wanted.get(trial_id, ())
+            ]
+            if found and progress.record:
+                progress.record(found)
+            scores.extend(found)
+
+        def fit(batch: Sequence[Trial]) -> None:
+            if any(trial.id in wanted for trial in batch):
+                fits.update(self._fit(learner, [trial for trial in batch if trial.id in wanted or trial.id in alongside]))
+                finish(trial.id for trial in batch)
+
+        finish([None])
+        # Batches are formed from all trials, so that a resumed search fits the same ones together as an unbroken one.
+        in_parallel(self.rows.sparkSession, fit, learner.batches(list(distinct.values())), at_once)
+        return scores, fits
 
     def _refitted(
         self, learner: Learner, setting: Setting, distinct: dict[tuple, Trial], fits: Mapping[int, _Fit]
@@ -271,22 +320,24 @@ class CrossValidation:
         selected = [self.features[at] for at in projection.positions]
         return TunedModel(selected, projection._replace(positions=np.arange(len(selected))), trial, fit.predictor)
 
-    def _search_with_stages(self, spec: ModelSpec, at_once: int) -> SearchResult:
+    def _search_with_stages(self, spec: ModelSpec, at_once: int, progress: Progress) -> SearchResult:
         """Settings that agree on the stages share each fold's fit of them, and all that is prepared after it."""
         settings = spec.settings()
         plain = [{key: value for key, value in setting.items() if "." not in key} for setting in settings]
         alike = grouped(range(len(settings)), lambda at: repr([settings[at][key] for key in spec.grid if "." in key]))
-        scores, learned = ([[None] * len(self._folds) for _ in settings] for _ in range(2))
+        scores, learned = list(progress.known), [[None] * len(self._folds) for _ in settings]
 
         def score(job: tuple[list[int], int]) -> None:
             positions, fold = job
-            with self._after_stages(spec, settings[positions[0]], fold) as (stages, prepared):
-                found, _ = prepared._fold_scores(spec.learner, [plain[at] for at in positions], {}, at_once=1)
-            for at, (own,) in zip(positions, found):
-                scores[at][fold], learned[at][fold] = own, stages
+            if set(positions) - {own.position for own in progress.known if own.fold == fold}:
+                with self._after_stages(spec, settings[positions[0]], fold) as (stages, prepared):
+                    own = {at: plain[at] for at in positions}
+                    scores.extend(prepared._fold_scores(spec.learner, own, {}, 1, progress)[0])
+                for at in positions:
+                    learned[at][fold] = stages
 
         in_parallel(self.rows.sparkSession, score, itertools.product(alike.values(), self._folds), at_once)
-        result = SearchResult(settings, scores, fold_stages=learned)
+        result = replace(SearchResult.of(settings, scores, self._folds), fold_stages=learned)
         if result.best is None:
             return result
         with self._after_stages(spec, result.best_setting, None) as (stages, prepared):
@@ -357,14 +408,11 @@ class CrossValidation:
         return self._fit(learner, trials[:middle]) | self._fit(learner, trials[middle:])
 
     def _fit_and_score(self, learner: Learner, trials: Sequence[Trial]) -> dict[int, _Fit]:
-        training, cost = self.examples.where("NOT held_out"), learner.row_cost(trials)
-        if cost is not None:
-            training = training.coalesce(partitions_for(self.n_train, cost, training.sparkSession))
         final_views = {view.id for view in self.views.values() if view.fold is None}
         on_folds = [trial for trial in trials if trial.view not in final_views]
 
         with short_lived_tables() if len(on_folds) == len(trials) else nullcontext():
-            predictor = learner.fit(training, trials)
+            predictor = learner.fit(self.examples.where("NOT held_out"), trials)
             final = (trial for trial in predictor.trials if trial.view in final_views)
             fits = {trial.id: _Fit(predictor=predictor.of_trials([trial])) for trial in final}
             if on_folds:
@@ -412,4 +460,5 @@ def cross_validation(
     views, n_train = _views_for(profiles, [spec for spec in specs if not spec.stages]), profiles[None].moments.n
     with cached(_examples(rows, views.values())) as examples:
         examples.count()
-        yield CrossValidation(rows, features, classification, scorer, n_train, n - n_train, profiles, views, examples)
+        sizes = n_train, n - n_train, [n_train - profiles[fold].moments.n for fold in range(folds)]
+        yield CrossValidation(rows, features, classification, scorer, *sizes, profiles, views, examples)

@@ -10,8 +10,11 @@ from hypothesis import strategies as st
 from pyspark.ml.classification import LogisticRegression
 
 from assayflow.errors import FitError
-from assayflow.learners.base import TASK_CELLS, as_examples, trials_of
+from assayflow.learners.base import Trial, as_examples, trials_of
+from assayflow.learners.binning import binned
+from assayflow.learners.blocks import Block
 from assayflow.learners.boosting import GradientBoosting
+from assayflow.learners.crowns import Crown
 from assayflow.learners.forest import ExtraTrees, RandomForest
 from assayflow.learners.growth import bootstrap_weights
 from assayflow.learners.knn import NearestNeighbours
@@ -20,7 +23,7 @@ from assayflow.learners.mllib import MllibLearner
 from assayflow.learners.newton import penalised_step
 from assayflow.learners.svr import SupportVectorRegression
 from assayflow.learners.trees import Trees
-from assayflow.operators.batches import aggregate_batches
+from assayflow.operators.batches import HeldTable, held_for_scans
 from assayflow.plans.baselines import HoldoutStudy
 from assayflow.queries import models
 from assayflow.queries.inputs import compounds
@@ -118,9 +121,8 @@ def test_boosting_shrinks_each_step_by_its_rate(spark):
     np.testing.assert_allclose(found, [label - 0.9**trees * (label - label.mean()) for trees in (1, 20)], atol=1e-9)
 
 
-@pytest.mark.parametrize("task_cells", [0, TASK_CELLS], ids=["by_scans", "in_tasks"])
 @pytest.mark.parametrize("classification", [False, True])
-def test_boosting_equals_the_textbook(spark, classification, task_cells):
+def test_boosting_equals_the_textbook(spark, classification):
     random = np.random.default_rng(22)
     x = random.integers(0, 8, (500, 4)).astype(float)
     label = x[:, 0] * np.sin(x[:, 1]) + x[:, 2] + random.normal(size=500)
@@ -132,21 +134,21 @@ def test_boosting_equals_the_textbook(spark, classification, task_cells):
         curvature = pd.Series(fitted * (1 - fitted)).groupby(steps).transform("mean") if classification else 1
         margin = margin + 0.1 * steps / np.asarray(curvature)
 
-    learner = GradientBoosting(classification, task_cells=task_cells)
+    learner = GradientBoosting(classification)
     (found,) = predictions(spark, learner, [{"trees": 12, "rate": 0.1, "depth": 3}], x, label)
     np.testing.assert_allclose(found, sigmoid(margin) if classification else margin, atol=1e-9)
 
 
 def test_boosting_survives_the_loss_of_its_cached_rows(spark, monkeypatch):
     x = np.random.default_rng(21).normal(size=(200, 3))
-    fit = [GradientBoosting(False, task_cells=0), [{"trees": 18, "rate": 0.2, "depth": 2}], x, x[:, 0] * x[:, 1]]
+    fit = [GradientBoosting(False), [{"trees": 18, "rate": 0.2, "depth": 2}], x, x[:, 0] * x[:, 1]]
     undisturbed = predictions(spark, *fit)
 
-    def after_losing_the_cache(*arguments):
-        spark.catalog.clearCache()
-        return aggregate_batches(*arguments)
+    def after_losing_the_cache(held, *arguments, aggregate=HeldTable.aggregate):
+        held.batches.unpersist(blocking=True)
+        return aggregate(held, *arguments)
 
-    monkeypatch.setattr("assayflow.learners.boosting.aggregate_batches", after_losing_the_cache)
+    monkeypatch.setattr(HeldTable, "aggregate", after_losing_the_cache)
     np.testing.assert_allclose(predictions(spark, *fit), undisturbed, atol=1e-12)
 
 
@@ -218,18 +220,80 @@ def test_a_bootstrapped_tree_equals_the_textbook_tree_of_its_resample(spark):
 
 
 @pytest.mark.parametrize("learner", [RandomForest(True), ExtraTrees()], ids=lambda value: type(value).__name__)
-def test_trees_are_the_same_whether_or_not_their_rows_fit_a_task(spark, learner):
+def test_trees_are_the_same_however_many_levels_are_summed_over_the_table(spark, learner):
     random = np.random.default_rng(24)
     x = random.uniform(size=(600, 5)) * [1, 1, 0, 0, 1]
     x[::6] = x[0]
     examples = examples_of(spark, x, x[:, 0] + x[:, 1] + random.normal(size=600) / 3 > 1)
     sizes = [{"trees": 3, "depth": None}, {"trees": 2, "depth": 1}, {"trees": 3, "depth": 5, "min_split": 30}]
     whole, divided = (each.fit(examples, trials_of(x.T, sizes)) for each in (learner, replace(learner, task_rows=250)))
-    assert divided.parts.where("stub >= 0").count() > 5
+    heights = [len(Trees.from_row(own.parts.where("bundle < 0").toArrow()).levels) for own in (whole, divided)]
+    assert 2 == heights[0] < heights[1]
     assert_same_rows(divided.predict(examples), whole.predict(examples).toArrow(), 0)
     np.testing.assert_allclose(divided.input_gains(whole.trials[2]), whole.input_gains(whole.trials[2]))
 
 
+@pytest.mark.parametrize("learner", [RandomForest(True), ExtraTrees()], ids=lambda value: type(value).__name__)
+def test_no_task_that_finishes_subtrees_gets_all_rows(spark, learner):
+    x = np.random.default_rng(27).normal(size=(300, 2))
+    fitted = learner.fit(examples_of(spark, x, x.prod(axis=1) > 0), trials_of(x.T, [{"trees": 40, "depth": None}]))
+    (grove,), top = fitted.groves, Trees.from_row(fitted.parts.where("bundle < 0").toArrow())
+    block = Block(0, np.arange(300), np.zeros(300), binned(x, fitted.edges[0]) if fitted.edges else x)
+    visits = list(Crown(top, grove).visits(block, *grove.pairs(block)))
+    assert (top.feature[:40] >= 0).all() and len(visits) == fitted.parts.count() - 1 <= 4
+    assert all(len(own["ids"]) < block.ids.nbytes for own in visits)
+
+
+@pytest.mark.parametrize(
+    ("learner", "setting"),
+    [
+        (GradientBoosting(True), {"trees": 2, "rate": 0.1, "depth": 2}),
+        (Logistic(), {"c": 1, "penalty": "l2"}),
+        (ExtraTrees(), {"trees": 2, "depth": 2}),
+    ],
+    ids=lambda value: type(value).__name__,
+)
+def test_even_few_rows_stay_partitioned(spark, monkeypatch, learner, setting):
+    x, partitions = np.random.default_rng(28).normal(size=(40, 2)), []
+
+    def counting(held, *arguments, aggregate=HeldTable.aggregate):
+        partitions.append(aggregate(held, lambda batch: 1, np.add))
+        return aggregate(held, *arguments)
+
+    monkeypatch.setattr(HeldTable, "aggregate", counting)
+    learner.fit(examples_of(spark, x, x[:, 0] > 0, partitions=1), trials_of(x.T, [setting]))
+    assert set(partitions) == {2}
+
+
+def test_the_sums_of_many_partitions_are_merged_in_their_order(spark):
+    with held_for_scans(spark.range(0, 40, numPartitions=7)) as held:
+        found = [held.aggregate(lambda batch: batch["id"].to_pylist(), list.__add__, fan_in) for fan_in in (2, 32)]
+    assert found[0] == found[1] and sorted(found[0]) == list(range(40))
+
+
+def test_ensembles_that_share_their_scans_equal_those_grown_alone(spark, small_batches):
+    x = np.random.default_rng(29).normal(size=(300, 3))
+    examples = examples_of(spark, x, x.sum(axis=1) > 0).selectExpr("int(row_id % 3) AS view", "row_id", "label", "x")
+    shapes = [(0, 3, 0.1, 2), (2, 3, 0.5, 2), (2, 3, 0.1, 2), (1, 2, 0.1, 3), (0, 1, 0.3, 1)]
+    trials = [Trial(at, view, width, {"trees": 2, "rate": rate, "depth": depth}) for at, (view, width, rate, depth) in enumerate(shapes)]
+    together = GradientBoosting(True).fit(examples, trials)
+    for trial in trials[1::2]:
+        alone = GradientBoosting(True).fit(examples, [trial]).predict(examples).toArrow()
+        assert_same_rows(together.of_trials([trial]).predict(examples), alone)
+
+
+def test_few_landmarks_stay_near_the_exact_kernel_solution(spark, data_root):
+    frame = brute.compounds(str(data_root / "sf0.1"))[["ic50", *brute.CORE]].dropna().query("0 < ic50 < 1001")
+    training, test = (side[:5000] for side in brute.split(frame))
+    x, unseen = (brute.scaler(training[brute.CORE])(side).to_numpy() for side in (training, test))
+    label, actual = np.log1p(training.ic50).to_numpy(), np.log1p(test.ic50)
+    kernel, beyond = (np.exp(-brute.distances(rows, x) ** 2 / (20 * x.var())) for rows in (x, unseen))
+    dual, intercept, _ = brute.support_vectors(kernel, label, 1, 0.1)
+    setting = {"c": 1, "epsilon": 0.1, "kernel": "rbf"}
+    (found,) = predictions(spark, SupportVectorRegression(), [setting], x, label, unseen)
+    assert brute.r_squared(actual, found) > brute.r_squared(actual, beyond @ dual + intercept) - 0.04
+
+
 def test_large_tables_get_fully_grown_trees(spark):
     random = np.random.default_rng(25)
     x, label = random.uniform(size=(100_000, 4)), random.integers(0, 2, 100_000)
