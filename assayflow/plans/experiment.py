@@ -20,7 +20,7 @@ from assayflow.operators.labels import class_balance
 from assayflow.operators.splits import IS_TEST
 from assayflow.plans.grids import ModelSpec
 from assayflow.plans.presets import STANDARD, CleaningPreset, clean
-from assayflow.plans.search import CrossValidation, SearchResult, as_scores, cross_validation
+from assayflow.plans.search import CrossValidation, Progress, SearchResult, as_scores, cross_validation
 from assayflow.plans.tasks import Task
 from assayflow.runtime import checkpointed, in_parallel, side_by_side, table_of_rows
 from assayflow.sources.reports import Reports
@@ -67,13 +67,14 @@ def run_experiments(
     reports: Reports,
     tsne: bool = False,
     on_finished: Callable[[Outcome], None] = lambda outcome: None,
+    progress: Callable[[Task, ModelSpec], Progress] = lambda task, spec: Progress(),
 ) -> tuple[DataFrame, list[Outcome]]:
     """Tune the task's models side by side on one split; return its summary and each model's outcome.
 
     Regression errors are on the ln(1 + target) scale. Classification predictions come with map
     coordinates, from principal components or, if asked, t-SNE. `on_finished` hears of each model once its
     predictions are stored, but of the last one only after the diagnostics of all: a caller that has heard
-    of every model knows that nothing is left to write.
+    of every model knows that nothing is left to write. `progress` lets each search carry on from recorded scores.
     """
     spark, reports = cleaned.sparkSession, reports.keyed(task=task.name)
     finished: list[Outcome] = []
@@ -86,7 +87,7 @@ def run_experiments(
             positives = coordinates.where(F.col(LABEL) == 1).count()
 
         def run(spec: ModelSpec) -> Outcome:
-            own, search = reports.keyed(model=spec.name), folds.search(spec)
+            own, search = reports.keyed(model=spec.name), folds.search(spec, progress=progress(task, spec))
             scores = as_scores(folds.test_predictions(search), task.is_classification)
             if task.is_classification:
                 scores = scores.join(coordinates.drop(LABEL), ROW_ID)

@@ -113,15 +113,6 @@ def quick(specs: Sequence[ModelSpec]) -> tuple[ModelSpec, ...]:
     return tuple(narrowed(spec) if spec.name in _QUICK_VALUES else spec for spec in specs)
 
 
-def with_one_preparation(specs: Sequence[ModelSpec]) -> tuple[ModelSpec, ...]:
-    """The same models with all settings of their own, the tree models on a single selection size and width."""
-    is_costly = (isinstance(spec.learner, RandomForest | ExtraTrees | GradientBoosting) for spec in specs)
-    return tuple(
-        spec.narrowed(**_QUICK_PREPARATION) if costly and spec.grid.keys() >= _QUICK_PREPARATION.keys() else spec
-        for spec, costly in zip(specs, is_costly)
-    )
-
-
 def named(specs: Sequence[ModelSpec], *names: str) -> tuple[ModelSpec, ...]:
     """The specs with the given names."""
     by_name = {spec.name: spec for spec in specs}

@@ -113,11 +113,14 @@ class TrainingProfile:
     scores: np.ndarray
     excluded: Sequence[int] = ()
 
+    def varied(self, min_variance: float = MIN_VARIANCE) -> np.ndarray:
+        """The positions of the features that pass the variance filter."""
+        varied = np.flatnonzero(np.diag(self.moments.scatter)[:-1] / max(self.moments.n, 1) > min_variance)
+        return varied[~np.isin(varied, self.excluded)]
+
     def projection(self, kept_features: int | str = KEPT_FEATURES, min_variance: float = MIN_VARIANCE) -> Projection:
         """The projection onto all components of the best `kept_features`, which may be "all"."""
-        varied = np.flatnonzero(np.diag(self.moments.scatter)[:-1] / max(self.moments.n, 1) > min_variance)
-        varied = varied[~np.isin(varied, self.excluded)]
-        if not len(varied):
+        if not len(varied := self.varied(min_variance)):
             raise FitError("no feature varies in the training rows")
         chosen = varied if kept_features == "all" else varied[best_positions(self.scores[varied], kept_features)]
         scaled = self.moments.of_columns(chosen).rescaled(self.medians[chosen], self.scales[chosen])
