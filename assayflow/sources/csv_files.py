@@ -1,38 +1,34 @@
-"""CSV files of assays as typed tables."""
+"""CSV files as typed tables. Quoted fields may span lines, and files of any size are read in parallel."""
 
 import re
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayflow.errors import InputError
-from assayflow.functions import numeric
 from assayflow.functions.columns import ROW_ID, quoted
-from assayflow.operators.joins import attach_summary
-from assayflow.runtime import checkpointed
-from assayflow.sources.export_lines import (
-    field_count,
-    header_names,
-    is_integer,
-    is_missing,
-    is_plain,
-    number,
-    numbers,
-    read_lines,
-    shapes,
-    trimmed,
-)
+from assayflow.functions.segments import offsets_of
+from assayflow.operators.batches import aggregate_batches, map_batches, merge_by_key
+from assayflow.runtime import stored
+from assayflow.sources.export_lines import MISSING_TOKENS
+from assayflow.sources.reports import Reports
+from assayflow.sources.text_files import WHITE_SPACE, Split, csv_records, plan_splits, split_table, splits_in
 
 # The plain names of an exported index: an empty header, "Unnamed: 0" or an explicit key.
 INDEX_NAMES = (ROW_ID, "c0", "unnamed_0", "")
-# One header may be spelled in this many ways among the files, in its punctuation and the name of its index.
-MOST_SPELLINGS = 256
+# The files of one load may have this many different headers.
+MOST_HEADERS = 256
 
-# What a field holds. An infinity is a number that cannot be used, so it is missing and not text.
-_MISSING, _WHOLE, _FRACTIONAL, _TEXT = range(4)
-_FIELD_KIND = f"""CASE
-    WHEN {number("field")} IS NOT NULL THEN if(length(field) < 16 AND {is_integer("field")}, {_WHOLE}, {_FRACTIONAL})
-    WHEN {is_missing("field")} OR field RLIKE '(?i)^[+-]?inf(inity)?$' THEN {_MISSING} ELSE {_TEXT} END"""
+# What a field holds, as bits. An infinity is a number that cannot be used, so it is missing and not text.
+_WHOLE, _FRACTIONAL, _TEXT = 1, 2, 4
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NO_VALUE = pa.array([*MISSING_TOKENS, *(sign + name for sign in ("", "+", "-") for name in ("inf", "infinity"))])
 
 
 def plain_name(header: str) -> str:
@@ -40,77 +36,149 @@ def plain_name(header: str) -> str:
     return re.sub(r"\W+", "_", header.lower()).strip("_")
 
 
-def read_numeric_csv(spark: SparkSession, path: str, text_as_missing: bool = False) -> DataFrame:
+class _Fields:
+    """Some records, cut or padded to a width, as `codes` by record and column into their distinct `texts`."""
+
+    def __init__(self, records: Sequence[list[str]], width: int):
+        even = [own if len(own) == width else (own + [""] * width)[:width] for own in records]
+        encoded = pa.array(even, pa.list_(pa.string())).flatten().dictionary_encode()
+        self.codes, self.texts = encoded.indices.to_numpy().reshape(-1, width), encoded.dictionary
+        # A quote after a space does not open its field, but still hides no number.
+        self._bare = pc.utf8_trim(self.texts, f'{WHITE_SPACE}"')
+        self._is_number = np.asarray(pc.match_substring_regex(self._bare, _DECIMAL))
+
+    def kinds(self) -> np.ndarray:
+        """The kinds of field that each column has."""
+        is_whole, is_missing = pc.match_substring_regex(self._bare, r"^[+-]?[0-9]{1,15}$"), pc.is_in(pc.utf8_lower(self._bare), _NO_VALUE)
+        kinds = np.select([np.asarray(is_whole), self._is_number, np.asarray(is_missing)], [_WHOLE, _FRACTIONAL, 0], _TEXT)
+        return np.bitwise_or.reduce(kinds[self.codes], axis=0)
+
+    def values(self) -> dict[str, pa.Array]:
+        """The distinct texts as each type. Only an empty text is a null string; all but finite numbers are null ones."""
+        numbers = pc.if_else(self._is_number, self._bare, None).cast(pa.float64())
+        return {
+            "string": pc.if_else(pc.equal(self.texts, ""), None, self.texts),
+            "double": pc.if_else(pc.is_finite(numbers), numbers, None),
+            "bigint": numbers.cast(pa.int64(), safe=False),
+        }
+
+
+class _Layout(NamedTuple):
+    """Of the files that have one header: the kinds of field by column, the first file, and one with a long record."""
+
+    kinds: np.ndarray
+    file: str
+    overfull: str | None = None
+
+    def merge(self, other: "_Layout") -> "_Layout":
+        return _Layout(self.kinds | other.kinds, min(self.file, other.file), self.overfull or other.overfull)
+
+
+def _layouts(spark: SparkSession, splits: Sequence[Split]) -> dict[tuple[str, ...], _Layout]:
+    """Look at every field, by the plain names of its header. Values that would land in no column or two are refused."""
+
+    def merge(left: dict, right: dict) -> dict:
+        return merge_by_key(_Layout.merge)(left, right) if len(left) <= MOST_HEADERS else left
+
+    def layout_of(split: Split) -> dict:
+        names = tuple(map(plain_name, split.header(csv_records)))
+        layout = _Layout(np.zeros(len(names), np.int64), split.name)
+        for _, records in split.batches(csv_records):
+            overfull = split.name if max(map(len, records)) > len(names) else None
+            layout = layout.merge(_Layout(_Fields(records, len(names)).kinds(), split.name, overfull))
+        return {names: layout}
+
+    def summarise(batch: pa.RecordBatch) -> dict:
+        return reduce(merge, map(layout_of, splits_in(batch)))
+
+    layouts = aggregate_batches(split_table(spark, splits), summarise, merge) or {}
+    if len(layouts) > MOST_HEADERS:
+        raise InputError(f"the files' headers differ in more than {MOST_HEADERS} ways")
+    for names, layout in layouts.items():
+        if layout.overfull:
+            raise InputError(f"{layout.overfull} has a record with more fields than its header")
+        if len(set(names)) < len(names):
+            raise InputError(f"column names of {layout.file} differ only in case or punctuation")
+    return dict(sorted(layouts.items(), key=lambda item: item[1].file))
+
+
+def _typed(spark: SparkSession, splits: Sequence[Split], types: Mapping[tuple[str, ...], str]) -> DataFrame:
+    """Each record's file, its numbers in that and in all files, and a column for each set of names in `types`."""
+    before = offsets_of([split.records for split in splits])
+
+    def read(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for split in splits_in(batch):
+            header = {plain_name(name): at for at, name in enumerate(split.header(csv_records))}
+            places = [next((header[name] for name in names if name in header), None) for names in types]
+            for first, records in split.batches(csv_records):
+                fields, numbers = _Fields(records, len(header)), first + np.arange(len(records))
+                values, absent = fields.values(), pa.nulls(len(records), pa.int32())
+                columns = [pa.repeat(split.name, len(records)), numbers, numbers - split.first + before[split.number]]
+                for at, kind in zip(places, types.values()):
+                    columns.append(values[kind].take(absent if at is None else fields.codes[:, at]))
+                yield pa.record_batch(columns, [f"c{at}" for at in range(len(columns))])
+
+    schema = ", ".join(f"c{at} {kind}" for at, kind in enumerate(["string", "bigint", "bigint", *types.values()]))
+    return map_batches(split_table(spark, splits), read, schema)
+
+
+def _numeric_type(kinds: int) -> str:
+    return "bigint" if kinds & ~_TEXT == _WHOLE else "double"
+
+
+def read_csv_files(
+    spark: SparkSession, path: str, text_columns: Sequence[str] = (), split_bytes: int | None = None
+) -> DataFrame:
+    """One row for each data record of a file or folder: `file_name`, `record_no` from 0 in it, and the fields.
+
+    Each file is read by its own header, and columns get plain names. One is text if `text_columns` names it or any
+    of its fields is, and is then kept untrimmed, null only where empty. The others are numbers, in which tokens such
+    as NA are null too. Blank lines are no records, and a short record lacks its last values. A file that ends inside
+    quotes, or has a record with more fields than its header, is refused. `split_bytes` never changes the result.
+    """
+    splits, kinds = plan_splits(spark, path, True, split_bytes), {}
+    for names, layout in _layouts(spark, splits).items():
+        kinds |= {name: kinds.get(name, 0) | own for name, own in zip(names, layout.kinds)}
+    kinds |= dict.fromkeys(map(plain_name, text_columns), _TEXT)
+    if reserved := kinds.keys() & {"file_name", "record_no"}:
+        raise InputError(f"columns cannot be named {', '.join(sorted(reserved))}")
+    types = {(name,): "string" if own & _TEXT else _numeric_type(own) for name, own in kinds.items()}
+    names = "file_name", "record_no", "_serial", *(name or "_c0" for name in kinds)
+    return _typed(spark, splits, types).toDF(*names).drop("_serial")
+
+
+def load_csv_files(spark: SparkSession, path: str, output_folder: str, text_columns: Sequence[str] = ()) -> DataFrame:
+    """Write what `read_csv_files` reads as `<output>/records`, in place of any earlier load, and return that table."""
+    return Reports(output_folder).write("records", read_csv_files(spark, path, text_columns))
+
+
+def read_numeric_csv(
+    spark: SparkSession, path: str, text_as_missing: bool = False, split_bytes: int | None = None
+) -> DataFrame:
     """Read CSV files with a common header into `row_id` and one numeric column per field.
 
     Columns of whole numbers become bigint and the others double; tokens such as NA become null.
     Other text is refused, unless `text_as_missing` is set. The exported index becomes `row_id` if
-    it is a usable key; otherwise rows are numbered in file order. Files whose headers differ and lines
+    it is a usable key; otherwise rows are numbered in file order. Files whose headers differ and records
     with more fields than their header are refused, since their values would land in the wrong columns.
     """
-    _check_layout(spark, path)
-    raw = spark.read.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=True)
-    headers = {plain_name(header): quoted(header) for header in raw.columns}
-    if len(headers) < len(raw.columns):
-        raise InputError(f"column names of {path} differ only in case or punctuation")
-    index = next((headers[name] for name in INDEX_NAMES if name in headers), "NULL")
-    names = [name for name in headers if name not in INDEX_NAMES]
-
-    parsed = checkpointed(
-        raw.selectExpr(
-            f"try_cast({index} AS bigint) AS {ROW_ID}",
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            f"array({', '.join(headers[name] for name in names)}) AS fields",
-        )
-        .withColumn("plain", F.expr(is_plain("replace(concat_ws('', fields), ',', ';')")))
-        .withColumn("numbers", F.expr(numbers("fields", "plain")))
-        .withColumn("shapes", F.expr(f"""if(plain, split({shapes("array_join(fields, ',', '')")}, ','), fields)"""))
-        .drop("fields", "plain")
-    )
-    types = _column_types(parsed, names, text_as_missing)
-    keyed = parsed if has_unique_key(parsed) else _numbered_in_file_order(parsed)
-    values = (numeric.finite(f"numbers[{at}]") for at in range(len(names)))
-    typed = (f"CAST({value} AS {types[name]}) AS {quoted(name)}" for value, name in zip(values, names))
-    return keyed.selectExpr(ROW_ID, *typed)
-
-
-def _check_layout(spark: SparkSession, path: str) -> None:
-    files = read_lines(spark, path).groupBy("file").agg(
-        F.min_by("line_text", "place").alias("header"), F.expr(f"max({field_count('line_text')}) AS widest")
-    )
-    layouts = files.withColumn("names", F.expr(header_names("header"))).groupBy("names")
-    examples = layouts.agg(F.min("file"), F.expr("min(if(widest > size(names), file, NULL))")).take(MOST_SPELLINGS + 1)
-    by_columns = {}
-    for names, file, with_long_line in examples:
-        if with_long_line:
-            raise InputError(f"{with_long_line} has a line with more fields than its header")
-        by_columns[tuple("" if name in INDEX_NAMES else name for name in map(plain_name, names))] = file
-    if len(by_columns) > 1 or len(examples) > MOST_SPELLINGS:
-        raise InputError(f"the files' headers differ, as in {' and '.join(sorted(by_columns.values())[:2])}")
+    splits, by_columns = plan_splits(spark, path, True, split_bytes), {}
+    for names, layout in _layouts(spark, splits).items():
+        names = tuple("" if name in INDEX_NAMES else name for name in names)
+        by_columns[names] = layout.merge(by_columns.get(names, layout))
+    if len(by_columns) > 1:
+        raise InputError(f"the files' headers differ, as in {' and '.join(own.file for own in by_columns.values())}")
+    kinds = {name: own for names, layout in by_columns.items() for name, own in zip(names, layout.kinds)}
+    is_index_whole = kinds.pop("", 0) == _WHOLE
+    if (with_text := [name for name, own in kinds.items() if own & _TEXT]) and not text_as_missing:
+        raise InputError(f"columns are not numeric: {', '.join(with_text)}")
+
+    types = {INDEX_NAMES: "bigint"} | {(name,): _numeric_type(own) for name, own in kinds.items()}
+    table = stored(_typed(spark, splits, types).toDF("_file", "_record", "_serial", ROW_ID, *kinds), "csv-records")
+    key = ROW_ID if is_index_whole and has_unique_key(table) else f"_serial AS {ROW_ID}"
+    return table.selectExpr(key, *map(quoted, kinds))
 
 
 def has_unique_key(df: DataFrame) -> bool:
     """Whether every row has a `row_id` of its own."""
     return df.agg(F.count("*") == F.count_distinct(ROW_ID)).first()[0]
-
-
-def _column_types(parsed: DataFrame, names: list[str], text_as_missing: bool) -> dict[str, str]:
-    """Each column's type, from the kinds of its fields."""
-    fields = parsed.selectExpr("posexplode(shapes) AS (at, field)").distinct()
-    kinds = fields.withColumn("field", F.expr(trimmed("field"))).selectExpr("at", _FIELD_KIND).distinct()
-    seen = {(names[at], kind) for at, kind in kinds.collect()}
-    with_text = [name for name in names if (name, _TEXT) in seen]
-    if with_text and not text_as_missing:
-        raise InputError(f"columns are not numeric: {', '.join(with_text)}")
-    counts = {name for name in names if (name, _WHOLE) in seen and (name, _FRACTIONAL) not in seen}
-    return {name: "bigint" if name in counts else "double" for name in names}
-
-
-def _numbered_in_file_order(parsed: DataFrame) -> DataFrame:
-    """Number rows from 0 by file and line, from one count per input split."""
-    splits = parsed.groupBy("file", "block").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
-    before = F.sum("size").over(Window.orderBy("file", "block")) - F.col("size")
-    shifts = splits.select("file", "block", (before - F.col("first")).alias("shift"))
-    return attach_summary(parsed, shifts, ["file", "block"]).withColumn(ROW_ID, F.col("serial") + F.col("shift"))

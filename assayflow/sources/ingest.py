@@ -1,40 +1,59 @@
 """Loading a batch of raw CSV exports into one typed table, each file by its own header."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayflow.errors import InputError
 from assayflow.functions.columns import ROW_ID
+from assayflow.operators.batches import map_batches
 from assayflow.operators.joins import attach_summary
+from assayflow.operators.ordering import running_totals
 from assayflow.runtime import short_lived_tables, stored
-from assayflow.sources import storage
-from assayflow.sources.export_lines import fields_of, header_names, is_missing, is_plain, numbers, read_lines
+from assayflow.sources.export_lines import fields_of, header_names, is_missing, is_plain, numbers
 from assayflow.sources.reports import Reports
 from assayflow.sources.schema import DESCRIPTORS, TARGETS
+from assayflow.sources.text_files import plain_lines, plan_splits, split_table, splits_in
+
+# The loaded lines of so many splits are added up by one task.
+SPLITS_PER_SLICE = 4096
 
 COLUMNS = (*TARGETS, *DESCRIPTORS)
 # What a header calls those columns, in lower case.
 HEADER_NAMES = ("ic50, mm", "cc50, mm", "si", *DESCRIPTORS)
 
 
-def _judged(lines: DataFrame) -> DataFrame:
+def _headers(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch({"split": batch["number"], "header": [split.header(plain_lines) for split in splits_in(batch)]})
+
+
+def _data_lines(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for split in splits_in(batch):
+        for first, lines in split.batches(plain_lines):
+            origin = {"split": pa.repeat(split.number, len(lines)), "file_name": pa.repeat(split.name, len(lines))}
+            yield pa.record_batch(origin | {"place": first + np.arange(len(lines)), "line_text": lines})
+
+
+def _judged(splits: DataFrame) -> DataFrame:
     """Each data line with its `status` and the `numbers` of the wanted columns, wherever its file has them."""
+    lines = map_batches(splits, _data_lines, "split long, file_name string, place long, line_text string")
     wanted = f"array{HEADER_NAMES}"
     places = f"transform({wanted}, name -> int(array_position(names, name)))"
     each_once = f"forall({wanted}, name -> size(array_remove(names, name)) = size(names) - 1)"
     headers = (
-        lines.groupBy("file")
-        .agg(F.min("place").alias("header_place"), F.min_by("line_text", "place").alias("header"))
+        map_batches(splits, _headers, "split long, header string")
         .withColumn("names", F.expr(header_names("header")))
-        .selectExpr("file", "header_place", "size(names) AS width", f"if({each_once}, {places}, NULL) AS places")
+        .selectExpr("split", "size(names) AS width", f"if({each_once}, {places}, NULL) AS places")
     )
     unreadable = f"(field, number) -> NOT coalesce(abs(number) < double('Infinity'), {is_missing('field')})"
     status = f"""CASE WHEN places IS NULL THEN 'bad_header' WHEN size(fields) > width THEN 'too_many_fields'
                       WHEN array_contains(zip_with(wanted, numbers, {unreadable}), true) THEN 'not_numeric'
                       ELSE 'loaded' END"""
     return (
-        attach_summary(lines, headers, ["file"], row_bytes=4 * len(COLUMNS) + 512)
-        .where("place > header_place")
+        attach_summary(lines, headers, ["split"], row_bytes=4 * len(COLUMNS) + 512)
         .withColumn("fields", F.expr(fields_of("line_text")))
         .withColumn("wanted", F.expr("transform(places, place -> get(fields, place - 1))"))
         .withColumn("numbers", F.expr(numbers("wanted", is_plain("line_text"))))
@@ -42,7 +61,17 @@ def _judged(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_exports(spark: SparkSession, input_folder: str, output_folder: str, strict: bool = False) -> DataFrame:
+def _numbered(lines: DataFrame, splits: int) -> DataFrame:
+    """Add `row_id`, from 0 by split and place."""
+    edges = list(map(float, range(SPLITS_PER_SLICE, splits, SPLITS_PER_SLICE)))
+    totals = running_totals(lines.groupBy("split").count(), [], "split", ["count"], edges)
+    placed = attach_summary(lines, totals.selectExpr("split", "running_count - count - 1 AS before"), ["split"])
+    return placed.withColumn(ROW_ID, F.col("before") + F.row_number().over(Window.partitionBy("split").orderBy("place")))
+
+
+def ingest_exports(
+    spark: SparkSession, input_folder: str, output_folder: str, strict: bool = False, split_bytes: int | None = None
+) -> DataFrame:
     """Write the good lines of all files under a folder as `<output>/assays`, and the others as `<output>/quarantine`.
 
     A file's first line that is not blank is its header, which must name each target and descriptor once, in any
@@ -50,15 +79,17 @@ def ingest_exports(spark: SparkSession, input_folder: str, output_folder: str, s
     `not_numeric`, whichever applies first. If `strict`, any such line refuses the whole load before anything is
     written. A rerun replaces both tables, and `assays` is ready for the other jobs.
 
+    No file is skipped for its name. Loaded lines are numbered from 0 as `row_id`, by file name in code-point order and
+    then by position, so neither ids nor splits into training and test rows depend on how the files were read.
+
     Returns one row for each data line: (file_name, status, ic50, cc50, si, molwt, n_missing).
     """
-    reports, folder = Reports(output_folder), storage.qualified(spark, input_folder)
-    path = F.regexp_replace(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), ":///", ":/")
+    reports, splits = Reports(output_folder), plan_splits(spark, input_folder, False, split_bytes)
     with short_lived_tables():
-        lines = stored(read_lines(spark, input_folder, recursiveFileLookup=True), "export-lines")
-        judged = _judged(lines).select(
-            F.col("place.serial").alias(ROW_ID),
-            F.replace(path, F.lit(f"{folder}/")).alias("file_name"),
+        judged = _judged(split_table(spark, splits)).select(
+            "split",
+            "place",
+            "file_name",
             "status",
             F.expr("if(status = 'loaded', numbers, NULL) AS numbers"),
             F.expr("if(status = 'loaded', NULL, line_text) AS line_text"),
@@ -68,7 +99,8 @@ def ingest_exports(spark: SparkSession, input_folder: str, output_folder: str, s
         if strict and (example := bad.first()):
             raise InputError(f"{bad.count()} lines are bad, such as one of {example.file_name}: {example.status}")
         typed = (f"numbers[{at}] AS {name}" for at, name in enumerate(COLUMNS))
-        assays = reports.write("assays", judged.where("status = 'loaded'").selectExpr(ROW_ID, "file_name", *typed))
+        numbered = _numbered(judged.where("status = 'loaded'"), len(splits))
+        assays = reports.write("assays", numbered.selectExpr(ROW_ID, "file_name", *typed))
         quarantine = reports.write("quarantine", bad)
 
     n_missing = f"{len(COLUMNS)} - size(array_compact(array({', '.join(COLUMNS)}))) AS n_missing"
