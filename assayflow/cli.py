@@ -9,20 +9,29 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from assayflow.errors import InputError
+from assayflow.functions.columns import ROW_ID
 from assayflow.learners.knn import NearestNeighbours
+from assayflow.operators.pivots import POWERS
+from assayflow.operators.wide_tables import WideTable
 from assayflow.plans import screening
 from assayflow.plans.experiment import run_task
 from assayflow.plans.exploration import explore
+from assayflow.plans.export_training import train_on_exports
 from assayflow.plans.grids import ModelSpec
-from assayflow.plans.presets import PRESETS, STANDARD
-from assayflow.plans.sweep import MODES, SWEEP_TASKS, run_sweep
+from assayflow.plans.paths import weight_paths
+from assayflow.plans.presets import PRESETS, STANDARD, clean
+from assayflow.plans.similarity import nearest_rows
+from assayflow.plans.sweep import MODES, SWEEP_TASKS, run_search, run_sweep
 from assayflow.plans.tasks import TASKS, Task
 from assayflow.plans.tuned_screening import screen_with_winners
+from assayflow.plans.wide_features import compressed_features, correlated_pairs
 from assayflow.queries.catalog import REPORTS
 from assayflow.runtime import build_session
+from assayflow.sources.csv_files import load_csv_files
 from assayflow.sources.ingest import ingest_exports
 from assayflow.sources.reports import Reports
-from assayflow.sources.tables import read_assays, read_candidates
+from assayflow.sources.schema import feature_columns
+from assayflow.sources.tables import checked, read_assays, read_candidates
 from assayflow.streaming import candidates, exports, monitoring
 from assayflow.streaming.runner import read_parquet_stream
 
@@ -74,6 +83,48 @@ def _sweep(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return results.orderBy("task", "model")
 
 
+def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    preset = PRESETS[options.cleaning]
+    scores = run_search(spark, options.input, options.output, options.tasks, preset, options.text_as_missing)
+    return Reports(options.output).write("all_scores", scores).where("is_best").orderBy("task", "model", "fold")
+
+
+def _train_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    rows = train_on_exports(spark, options.input, options.output, *options.tasks, PRESETS[options.cleaning])
+    return rows.groupBy("model", "role", "best_params").count().orderBy("model", "role")
+
+
+def _paths(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    cleaned, task = clean(read_assays(spark, options.input, options.text_as_missing)), TASKS[options.name]
+    paths = weight_paths(cleaned, task, "logistic" if task.is_classification else "svr", options.c)
+    return Reports(options.output).keyed(task=task.name).write("weight_paths", paths)
+
+
+def _neighbours(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    training = checked(spark.read.parquet(options.input), [ROW_ID])
+    queries = checked(spark.read.parquet(options.queries), [ROW_ID, *feature_columns(training)])
+    found = nearest_rows(training, queries, feature_columns(training), options.count, [options.metric])
+    return Reports(options.output).write("neighbours", found)
+
+
+def _wide_table(spark: SparkSession, path: str) -> WideTable:
+    table = checked(spark.read.parquet(path), required=())
+    return WideTable.of(table, feature_columns(table))
+
+
+def _correlate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return correlated_pairs(_wide_table(spark, options.input), options.output, options.threshold)
+
+
+def _compress(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    loadings = compressed_features(_wide_table(spark, options.input), options.output, options.components)
+    return loadings.select("component", "explained", "share").distinct().orderBy("component")
+
+
+def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return load_csv_files(spark, options.input, options.output, options.text).groupBy("file_name").count()
+
+
 def _train_screening(spark: SparkSession, options: argparse.Namespace) -> None:
     screening.save_screening_models(read_assays(spark, options.input, options.text_as_missing), options.output)
 
@@ -122,6 +173,9 @@ def build_parser() -> argparse.ArgumentParser:
     tuning.add_argument("--grid", type=json.loads, default={}, help='values by model, as {"ridge": {"alpha": [1, 10]}}')
     tuning.add_argument("--recall", type=float, default=1.0, help="below 1, knn may miss some true neighbours")
 
+    features = argparse.ArgumentParser(add_help=False)
+    features.add_argument("--input", required=True, help="a Parquet table; all but ids and targets are features")
+
     arriving = argparse.ArgumentParser(add_help=False)
     arriving.add_argument("--input", required=True, help="a folder in which Parquet files arrive")
     arriving.add_argument("--interval", help='keep polling, as "1 minute"; by default stop when caught up')
@@ -143,6 +197,25 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--tsne", action="store_true", help="map classified rows by t-SNE, not principal components")
     job = add_job("sweep", _sweep, "run every model on every task, resuming after a stop", assays, tuning)
     job.add_argument("mode", choices=MODES)
+    job = add_job("search", _search, "run a sweep and list every setting's score on every fold", assays, tuning)
+    job.add_argument("mode", choices=MODES)
+    job = add_job("train-exports", _train_exports, "ingest raw CSV exports and tune one task's models on them", tuning)
+    job.add_argument("name", choices=TASKS)
+    job.add_argument("--input", required=True, help="a folder of CSV files, each with its own header")
+    job = add_job("paths", _paths, "trace the weights of a task's linear model along penalty strengths", assays)
+    job.add_argument("name", choices=TASKS)
+    job.add_argument("--c", type=float, nargs="+", default=[0.01, 0.1, 1, 10], help="the larger, the less penalty")
+    job = add_job("neighbours", _neighbours, "find exactly the nearest rows of a table for each query row", features)
+    job.add_argument("--queries", required=True, help="a Parquet table with row_id and the same features")
+    job.add_argument("--count", type=int, default=9)
+    job.add_argument("--metric", choices=POWERS, default="euclidean")
+    job = add_job("correlate", _correlate, "correlate thousands of features and list the near duplicates", features)
+    job.add_argument("--threshold", type=float, default=0.95)
+    job = add_job("compress", _compress, "score rows on the leading components of thousands of features", features)
+    job.add_argument("--components", type=int, default=10)
+    job = add_job("load-csv", _load_csv, "load any CSV files, whose quoted fields may span lines, as a typed table")
+    job.add_argument("--input", required=True, help="a CSV file or a folder of them, each with a header")
+    job.add_argument("--text", nargs="+", default=[], metavar="COLUMN", help="keep these columns as text")
     add_job("train-screening", _train_screening, "save models for scoring unmeasured compounds", assays)
     job = add_job("screen", _screen, "predict activity, toxicity and selectivity of unmeasured compounds")
     job.add_argument("--input", required=True, help="candidates as a Parquet file or folder")
@@ -168,11 +241,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
     try:
-        if options.job == "task":
+        if options.job in ("task", "train-exports"):
             options.tasks = configured([TASKS[options.name]], options)
         elif options.job == "screen-best":
             options.tasks = configured([TASKS[name] for name in dict.fromkeys(options.names)], options)
-        elif options.job == "sweep":
+        elif options.job in ("sweep", "search"):
             options.tasks = configured([task for task in SWEEP_TASKS if options.mode in (task.kind, "all")], options)
     except ValueError as error:
         parser.error(str(error))
