@@ -24,8 +24,8 @@ from assayflow.llm.arrays import as_binaries, coded, from_binaries
 from assayflow.llm.texts import chunks
 from assayflow.operators.batches import settle_worker
 
-# A block is made of this much text, and a shard answers for the rows of so many blocks.
-BLOCK_BYTES, BLOCKS_PER_SHARD = 2**22, 2
+# A block is made of this much text, a shard answers for the rows of so many blocks, and a task for so many shards.
+BLOCK_BYTES, BLOCKS_PER_SHARD, SHARDS_PER_TASK = 2**22, 2, 4
 # A block's own data has a negative shard, and passes through unread.
 BUNDLES = "shard int, block long, rows binary"
 
@@ -53,10 +53,6 @@ def _firsts(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return codes, first, np.bincount(codes[~is_least], minlength=len(distinct)) > 0
 
 
-def _records(layout: np.dtype, columns: Rows) -> np.ndarray:
-    return np.rec.fromarrays([columns[name] for name in layout.names], layout).view(np.ndarray)
-
-
 def _packed(records: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return as_binaries(records.view(np.uint8), offsets * records.itemsize).cast(pa.binary())
 
@@ -69,7 +65,10 @@ def _unpacked(bundles: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarr
 
 @dataclass(frozen=True)
 class Exchange:
-    """A round trip of rows with these `fields` besides their key and id. Answers name the first holder's `told` ones."""
+    """A round trip of rows with these `fields` besides their key and id.
+
+    Rows come back with their first holder's id and `told` fields in place of their own.
+    """
 
     fields: dict[str, str]
     told: tuple[str, ...]
@@ -83,25 +82,24 @@ class Exchange:
         return cls(fields, told, max(math.ceil(size / BLOCK_BYTES / BLOCKS_PER_SHARD), cores))
 
     @property
-    def _question(self) -> np.dtype:
+    def _layout(self) -> np.dtype:
         return np.dtype([("key", "u8"), *self.fields.items(), ("count", "u4"), ("is_shared", "?"), ("doc_id", "i8")])
 
-    @property
-    def _answer(self) -> np.dtype:
-        source = [("source_doc_id", "i8"), *((f"source_{name}", self.fields[name]) for name in self.told)]
-        return np.dtype([("key", "u8"), *self.fields.items(), ("count", "u4"), *source])
+    def _dealt(self, bundles: DataFrame, column: str) -> DataFrame:
+        cores = bundles.sparkSession.sparkContext.defaultParallelism
+        return bundles.repartitionById(max(math.ceil(self.shards / SHARDS_PER_TASK), cores), column)
 
     def questions(self, block: int, kept: Any, rows: Rows) -> pa.Table:
         """A block as `BUNDLES`. It will get back whatever it has `kept`."""
         codes, first, is_shared = _firsts(rows["key"], rows["doc_id"])
         shard = (scrambled(rows["key"][first]) % self.shards).astype(np.min_scalar_type(self.shards))
-        order, follows = np.argsort(shard, kind="stable"), first[codes] != np.arange(len(codes))
-        sent = {name: column[first[order]] for name, column in rows.items()}
-        records = _records(self._question, sent | {"count": np.bincount(codes)[order], "is_shared": is_shared[order]})
+        order, followers = np.argsort(shard, kind="stable"), np.flatnonzero(first[codes] != np.arange(len(codes)))
+        columns = rows | {"count": np.bincount(codes)[codes], "is_shared": is_shared[codes]}
+        records = np.rec.fromarrays([columns[name] for name in self._layout.names], self._layout).take(first[order])
         runs = run_offsets(shard := shard[order].astype(np.int32))
-        staying = pickle.dumps((kept, {name: column[follows] for name, column in rows.items() if name != "doc_id"}))
+        staying = {name: rows[name][followers] for name in ("key", *self.fields) if name not in self.told}
         shards = np.append(shard[runs[:-1]], np.int32(-1 - block % self.shards))
-        bundles = pa.concat_arrays([_packed(records, runs), pa.array([staying])])
+        bundles = pa.concat_arrays([_packed(records, runs), pa.array([pickle.dumps((kept, staying))])])
         return pa.table({"shard": shards, "block": np.full(len(shards), block), "rows": bundles})
 
     def ask(self, texts: DataFrame, kernel: Callable[[pa.RecordBatch], tuple[Any, Rows]]) -> DataFrame:
@@ -121,28 +119,33 @@ class Exchange:
         def answer(bundles: pa.Table) -> pa.Table:
             if bundles["shard"][0].as_py() < 0:
                 return bundles
-            asked, offsets = _unpacked(bundles := bundles.sort_by("block"), self._question)
+            asked, offsets = _unpacked(bundles := bundles.sort_by("block"), self._layout)
             codes, first, is_shared = _firsts(asked["key"], asked["doc_id"].copy())
             is_shared[codes[asked["is_shared"]]] = True
             count, shared = np.bincount(codes, asked["count"]).clip(0, 2**32 - 1), np.flatnonzero(is_shared[codes])
-            columns = {name: asked[name][shared] for name in ("key", *self.fields)} | {"count": count[codes[shared]]}
-            columns |= {f"source_{name}": asked[name][first[codes[shared]]] for name in ("doc_id", *self.told)}
-            return bundles.set_column(2, "rows", _packed(_records(self._answer, columns), shared.searchsorted(offsets)))
+            answers, codes = asked.take(shared), codes[shared]
+            answers["count"], sources = count[codes], asked.take(first[codes])
+            for name in ("doc_id", *self.told):
+                answers[name] = sources[name]
+            return bundles.set_column(2, "rows", _packed(answers, shared.searchsorted(offsets)))
 
-        by_shard = questions.repartitionById(self.shards, "shard").groupBy("shard")
-        return by_shard.applyInArrow(answer, BUNDLES)
+        return self._dealt(questions, "shard").groupBy("shard").applyInArrow(answer, BUNDLES)
 
-    def at_home(self, answered: DataFrame, work: Callable[[Answers], pa.Table], schema: str) -> DataFrame:
+    def at_home(self, bundles: DataFrame, work: Callable[[Answers], pa.Table], schema: str) -> DataFrame:
         """Apply `work` to each block's answers, whose rows come in a fixed order."""
 
-        def unpack(bundles: pa.Table) -> pa.Table:
-            bundles = bundles.sort_by("shard")
-            (kept, followers), (found, _) = pickle.loads(bundles["rows"][0].as_py()), _unpacked(bundles[1:], self._answer)
-            leader = pc.index_in(followers["key"], pa.array(found["key"])).fill_null(-1).to_numpy()
-            rows = {name: np.append(found[name], column[leader >= 0]) for name, column in followers.items()}
-            told = np.append(np.arange(len(found)), leader[leader >= 0])
-            source = {name: found[f"source_{name}"][told] for name in ("doc_id", *self.told)}
-            return work(Answers(bundles["block"][0].as_py(), kept, rows, source, found["count"][told]))
-
-        homed = answered.withColumn("home", (F.col("block") % self.shards).cast("int"))
-        return homed.repartitionById(self.shards, "home").groupBy("home", "block").applyInArrow(unpack, schema)
+        def unpack(own: pa.Table) -> pa.Table:
+            own = own.sort_by("shard")
+            (kept, followers), (found, _) = pickle.loads(own["rows"][0].as_buffer()), _unpacked(own[1:], self._layout)
+            # Followers are far fewer than answers, so it is their keys that are put into a table.
+            codes, keys = coded(followers["key"])
+            leader = np.full(len(keys) + 1, -1)
+            leader[pc.index_in(found["key"].copy(), keys).fill_null(-1).to_numpy()] = np.arange(len(found))
+            (answered,) = np.nonzero(leader[codes] >= 0)
+            rows = {name: np.append(found[name], column[answered]) for name, column in followers.items()}
+            copies = found.take(leader[codes[answered]])
+            source = {name: np.append(found[name], copies[name]) for name in ("doc_id", "count", *self.told)}
+            return work(Answers(own["block"][0].as_py(), kept, rows, source, source.pop("count")))
+
+        homed = bundles.withColumn("home", (F.col("block") % self.shards).cast("int"))
+        return self._dealt(homed, "home").groupBy("home", "block").applyInArrow(unpack, schema)

@@ -35,8 +35,8 @@ _TEXT = ["doc_id", "digest"]
 # The subsequences of a window start at `first`, counted through its block, and at `extent` more shingles.
 # Their min-hash is that of the shingle `lead` after the first.
 _WINDOW = {"first": "i4", "extent": "i4", "lead": "i2", "function": "u1"}
-# A joint window also names its text's first `tile`, and the place of one of its min-hashes in that text.
-_JOINT_WINDOW = {"first": "i4", "extent": "i4", "tile": "i8", "centre": "i4"}
+# A joint window also names its text's first `tile`, and where in that text its leading min-hash lies.
+_JOINT_WINDOW = {"first": "i4", "extent": "i4", "lead": "i4", "tile": "i8", "centre": "i4"}
 # The starts from `first` to `last` are either verbatim those of `source_id`, or a tile with its partners.
 _STRETCH = "struct<first: long, last: long, source_id: long, tile: long, partners: array<long>>"
 _TILE = "doc_id long, digest long, tile long, partners array<long>, start long, text string"
@@ -58,6 +58,7 @@ def _windows(chunk: pa.RecordBatch, search: PassageSearch) -> tuple[Rows, Rows]:
 
     key, *columns = map(np.concatenate, zip(*found))
     texts = {name: chunk[name].to_numpy() for name in _TEXT} | {"offsets": shingles.offsets}
+    texts["tile"] = scrambled(stirred(texts["doc_id"].view(np.uint64)) + texts["digest"].view(np.uint64)).view(np.int64)
     rows = {name: column.astype(kind) for (name, kind), column in zip(_WINDOW.items(), columns)}
     return texts, rows | {"key": key, "doc_id": texts["doc_id"][_text_at(texts, rows["first"])]}
 
@@ -83,10 +84,10 @@ def _joint_windows(shared: Answers, search: PassageSearch) -> tuple[tuple[Rows,
     unsettled = np.flatnonzero((function < search.hashes) & (low <= high))
     members = unsettled[overlapping(function[unsettled], low[unsettled], high[unsettled], search.agreeing)]
     low, high, one = open_starts[low[members].max(axis=0)], open_starts[high[members].min(axis=0)], members[0]
-    first_tiles = scrambled(scrambled(texts["doc_id"].view(np.uint64)) + texts["digest"].view(np.uint64))
-    columns = low, high - low, first_tiles[text[one]], first[one] + lead[one] - texts["offsets"][text[one]]
+    text, centre = text[one], first[one] + lead[one]
+    columns = low, high - low, centre - low, texts["tile"][text], centre - texts["offsets"][text]
     rows = {name: column.astype(kind) for (name, kind), column in zip(_JOINT_WINDOW.items(), columns)}
-    return (texts, verbatim), rows | {"key": key[members].sum(axis=0), "doc_id": texts["doc_id"][text[one]]}
+    return (texts, verbatim), rows | {"key": key[members].sum(axis=0), "doc_id": texts["doc_id"][text]}
 
 
 def _candidate_tiles(shared: Answers, texts: Rows) -> dict:
@@ -105,7 +106,7 @@ def _candidate_tiles(shared: Answers, texts: Rows) -> dict:
 
     asks = np.flatnonzero((shared.source["doc_id"] < texts["doc_id"][text])[window])
     tile, source = tile[asks], shared.source["tile"][window[asks]]
-    shift = (shared.source["centre"] - shared.rows["centre"])[window[asks]]
+    shift = (shared.source["centre"] - first - shared.rows["lead"])[window[asks]]
     across = np.concatenate([source + np.maximum(end[tile] + shift, 0) // TILE_STARTS for end in (low, high)])
     codes, partners = coded(across)
     tile, code = np.divmod(np.unique(np.tile(tile, 2) << 32 | codes), 2**32)
@@ -114,7 +115,7 @@ def _candidate_tiles(shared: Answers, texts: Rows) -> dict:
         "first": origin + low,
         "last": origin + high,
         "source_id": pa.nulls(len(heads), pa.int64()),
-        "tile": shared.rows["tile"][window[heads]] + number[heads],
+        "tile": texts["tile"][text[window[heads]]] + number[heads],
         "partners": as_lists(partners.take(code), tile.searchsorted(np.arange(len(runs)))),
     }
 
@@ -191,21 +192,23 @@ def _hopeful(tiles: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _united(spans: DataFrame) -> DataFrame:
-    """Unite a text's spans of one kind that overlap or lie next to each other."""
+    """Unite a text's spans of one kind that overlap or touch, and drop the source spans that are within a repeat."""
     in_order = Window.partitionBy(*_TEXT, "is_source").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opened = spans.withColumn("opens", F.when(reached.isNull() | (F.col("start") > reached + 1), F.col("start")))
     islands = opened.withColumn("start", F.max("opens").over(in_order)).groupBy(*_TEXT, "is_source", "start")
-    return islands.agg(F.max("end").alias("end"), F.min("source_id").alias("source_id"))
+    united = islands.agg(F.max("end").alias("end"), F.min("source_id").alias("source_id"))
+    repeated = F.max(F.expr("if(is_source, -1, end)")).over(Window.partitionBy(*_TEXT).orderBy("start"))
+    return united.withColumn("repeated", repeated).where("NOT is_source OR repeated < end").drop("repeated")
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The passages that several documents have: `doc_id`, text `digest`, `is_source`, `start`, `end`, `source_id`.
 
     `start` and `end` count code points from 0, the end excluded. A span that `is_source` is what later documents
-    repeat. The others repeat documents with smaller ids, and `source_id` is the least of those they were verified
-    against. Spans of one kind never overlap. No verbatim repeat is missed, and no similar subsequence whose min-hashes
-    agree as `search` asks. Words lie between ASCII white space, and A-Z are lower-cased.
+    repeat, and no mere repeat itself. The others repeat documents with smaller ids, and `source_id` is the least of
+    those they were verified against. Spans of one kind never overlap. No verbatim repeat is missed, and no similar
+    subsequence whose min-hashes agree as `search` asks. Words lie between ASCII white space, and A-Z are lower-cased.
 
     Texts of any length are searched whole. Those that are null or shorter than a passage have none, and neither have
     rows without an id. Repeats inside one document, or between rows that share an id, do not count. Repeated rows are
@@ -223,7 +226,8 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     release(tiles)
 
     sides = matches.selectExpr("if(is_source, source_id, doc_id)", "if(is_source, source_digest, digest)", *span)
-    return _united(verbatim.union(sides).distinct().withColumn("is_source", F.expr("doc_id = source_id")))
+    spans = verbatim.union(sides).distinct().repartition(*_TEXT)
+    return _united(spans.withColumn("is_source", F.expr("doc_id = source_id")))
 
 
 def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:

@@ -103,13 +103,13 @@ def _asks_and_holders(tiles: DataFrame, matches: DataFrame, search: PassageSearc
 def later_matches(tiles: DataFrame, matches: DataFrame, search: PassageSearch) -> Iterator[DataFrame]:
     """More `verified` tables, which settle every wanted start that `matches` left open and that has a partner."""
     asks, holders = _asks_and_holders(tiles, matches, search)
-    hot = HotKeys.of(asks, "kind")
+    hot, involved = HotKeys.of(asks, "kind"), asks.select("tile").union(holders.select("partner")).distinct()
+    tiles = stored(tiles.select("tile", "doc_id", "digest", "start", "text").join(involved, "tile", "semi"), "open-tiles")
     for tier in itertools.takewhile(lambda _: not asks.isEmpty(), itertools.count()):
         met = look_up(asks.hint("merge"), holders.where(f"tier = {tier}"), "kind", hot=hot).where("source_id < doc_id")
         pairs = stored(met.groupBy("tile", "doc_id", "partner").agg(F.bit_or("starts").alias("wanted")), "tile-pairs")
-        askers = pairs.join(tiles.select("tile", "doc_id", "digest", "start", "text"), ["tile", "doc_id"])
-        yield (matches := verified(askers, tiles, HotKeys.of(pairs, "partner"), search))
+        yield (matches := verified(pairs.join(tiles, ["tile", "doc_id"]), tiles, HotKeys.of(pairs, "partner"), search))
         has_more = F.col("holders") > FIRST_TIER * TIER_GROWTH**tier
         answered, asks = asks, stored(_unsettled(asks.where(has_more), "starts", matches), "asks")
         release(pairs, answered)
-    release(asks, holders)
+    release(asks, holders, tiles)
