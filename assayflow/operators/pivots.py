@@ -46,14 +46,19 @@ def powered_distances(rows: np.ndarray, others: np.ndarray, power: int) -> np.nd
 
 
 def halved(points: np.ndarray, size: int) -> list[np.ndarray]:
-    """The positions of the points in groups of up to `size`, by halving them along their widest axis."""
+    """The positions of the points in groups of up to `size`, or of copies only, by halving along the widest axis.
+
+    Equal values stay together: a cut through the many zeros of a sparse input would part close neighbours.
+    """
     waiting, groups = [np.arange(len(points))], []
     while waiting:
-        if len(members := waiting.pop()) <= size:
+        inside = points[members := waiting.pop()]
+        if len(members) <= size or not (spread := (inside - inside[0]).var(axis=0)).any():
             groups.append(members)
-        else:
-            axis = points[members].var(axis=0).argmax()
-            waiting += np.array_split(members[np.argsort(points[members, axis], kind="stable")], 2)
+            continue
+        values = inside[:, spread.argmax()]
+        is_low = values <= min(np.median(values), values[values < values.max()].max())
+        waiting += [members[is_low], members[~is_low]]
     return groups
 
 
