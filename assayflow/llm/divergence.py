@@ -121,7 +121,7 @@ def _priced_block(members: pa.Table, cells: pa.Table, price: Price) -> pa.Table:
     counts[at], shares[at] = cells["count"].to_numpy(), cells["share"].to_numpy()
 
     low, high = (np.flatnonzero(pc.equal(members["panel"], members[side])) for side in ("low", "high"))
-    # Terms that neither panel has reach none of their blocks. The first block pays for all, and each takes its own back.
+    # Terms that neither panel has are in none of their blocks. The first pays for all, and each takes its own back.
     absent = members["n_terms"][0].as_py() * (members["block"][0].as_py() == 0) - len(terms)
     unused = (members["share"].to_numpy()[side] for side in (low, high))
     distances = absent * price(*np.meshgrid(*unused, indexing="ij")).astype(np.int64)

@@ -51,7 +51,8 @@ def _prefixes(tiles: DataFrame, starts: str, search: PassageSearch) -> DataFrame
         before = np.cumsum(is_new, axis=1, dtype=np.int16) - is_new
         size = before[:, -1] + is_new[:, -1]
         is_shared = is_new & (sets >= np.count_nonzero(common == 0))
-        row, place = np.nonzero(is_shared & (before <= (size * (1 + 1e-9 - search.similarity)).astype(np.int16)[:, None]))
+        most_before = (size * (1 + 1e-9 - search.similarity)).astype(np.int16)
+        row, place = np.nonzero(is_shared & (before <= most_before[:, None]))
 
         shape = len(chunk), len(order), search.length + 1, search.length, TILE_STARTS
         entries = tile[row], sets[row, place], size[row], before[row, place], start[row]
@@ -73,7 +74,8 @@ def _unsettled(rows: DataFrame, starts: str, matches: DataFrame) -> DataFrame:
     """The rows whose mask has starts that the matches have not settled, with just those."""
     settled = matches.groupBy("tile", "doc_id").agg(F.bit_or("settled").alias("settled"))
     joined = rows.join(settled.hint("merge"), ["tile", "doc_id"], "left")
-    return joined.withColumn(starts, F.expr(f"{starts} & ~coalesce(settled, 0)")).where(f"{starts} != 0").drop("settled")
+    rest = joined.withColumn(starts, F.expr(f"{starts} & ~coalesce(settled, 0)"))
+    return rest.where(f"{starts} != 0").drop("settled")
 
 
 def _asks_and_holders(tiles: DataFrame, matches: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
@@ -84,7 +86,8 @@ def _asks_and_holders(tiles: DataFrame, matches: DataFrame, search: PassageSearc
     summaries = F.count("*").alias("holders"), F.min("doc_id").alias("first_id")
     kinds = held.groupBy("token", "size", "left").agg(*summaries)
     # A token has no more kinds than there are pairs of a size and a rest.
-    met = look_up(wanted.hint("merge"), kinds.select("token", F.struct(kind, *kinds.columns[1:]).alias("other")), "token")
+    other = F.struct(kind, *kinds.columns[1:]).alias("other")
+    met = look_up(wanted.hint("merge"), kinds.select("token", other), "token")
     most = F.least("left", "other.left")
     possible = met.where(most / (F.expr("size + other.size") - most) >= search.similarity)
     asks = possible.where("other.first_id < doc_id").select("tile", "doc_id", "starts", "other.*")
@@ -95,7 +98,8 @@ def _asks_and_holders(tiles: DataFrame, matches: DataFrame, search: PassageSearc
     # A tile draws the same lot under all of its tokens, so the tiers of neighbouring tokens mostly coincide.
     turn = F.pmod(F.xxhash64("tile"), F.lit(2**40)) / 2**40 * F.col("holders") / FIRST_TIER
     tier = F.when((turn >= 1) & F.expr("doc_id > first_id"), F.floor(F.log(float(TIER_GROWTH), turn)) + 1).otherwise(0)
-    holders = stored(holders.select("kind", "tile", "doc_id", tier).toDF("kind", "partner", "source_id", "tier"), "tiers")
+    holders = holders.select("kind", "tile", "doc_id", tier).toDF("kind", "partner", "source_id", "tier")
+    holders = stored(holders, "tiers")
     release(held, wanted)
     return asks, holders
 
@@ -104,7 +108,7 @@ def later_matches(tiles: DataFrame, matches: DataFrame, search: PassageSearch) -
     """More `verified` tables, which settle every wanted start that `matches` left open and that has a partner."""
     asks, holders = _asks_and_holders(tiles, matches, search)
     hot, involved = HotKeys.of(asks, "kind"), asks.select("tile").union(holders.select("partner")).distinct()
-    tiles = stored(tiles.select("tile", "doc_id", "digest", "start", "text").join(involved, "tile", "semi"), "open-tiles")
+    tiles = stored(tiles.join(involved, "tile", "semi").drop("partners", "rarity", "held", "wanted"), "open-tiles")
     for tier in itertools.takewhile(lambda _: not asks.isEmpty(), itertools.count()):
         met = look_up(asks.hint("merge"), holders.where(f"tier = {tier}"), "kind", hot=hot).where("source_id < doc_id")
         pairs = stored(met.groupBy("tile", "doc_id", "partner").agg(F.bit_or("starts").alias("wanted")), "tile-pairs")

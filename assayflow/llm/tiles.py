@@ -87,7 +87,7 @@ def from_masks(masks: pa.Array) -> np.ndarray:
 
 
 class Occurrences:
-    """The shingles of some tiles. Each counts for the starts from `low` up to `high`, where it is the first of its kind.
+    """The shingles of some tiles. Each counts for the starts from `low` up to `high`, where it is no repeat.
 
     Equal shingles of one tile must have equal `codes`, which no other tile has.
     """

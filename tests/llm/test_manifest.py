@@ -54,7 +54,8 @@ def all_proofs(rows: list[tuple], arity: int) -> list[tuple]:
 
 
 def proofs_in(proved) -> Counter:
-    return Counter((*row[:4], tuple(row.proof)) for row in proved["doc_id", "leaf", "subroot", "root", "proof"].collect())
+    rows = proved.select("doc_id", "leaf", "subroot", "root", "proof").collect()
+    return Counter((*row[:4], tuple(row.proof)) for row in rows)
 
 
 @given(st.integers(1, 90), st.sets(st.integers(0, 89), min_size=1), st.integers(2, 8))
