@@ -61,7 +61,8 @@ def as_blocks(examples: DataFrame, edges: Mapping[int, np.ndarray] | None = None
     def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for view, rows in split_by(batch, "view"):
             x = to_matrix(rows["x"]) if edges is None else binned(to_matrix(rows["x"]), edges[view])
-            block, starts = Block(view, to_vector(rows[ROW_ID]), to_vector(rows[LABEL]), x), range(0, len(x), BLOCK_ROWS)
+            block = Block(view, to_vector(rows[ROW_ID]), to_vector(rows[LABEL]), x)
+            starts = range(0, len(x), BLOCK_ROWS)
             yield pa.RecordBatch.from_pylist([block.take(slice(at, at + BLOCK_ROWS)).as_row() for at in starts])
 
     return map_batches(examples, pack, BLOCKS)

@@ -153,7 +153,8 @@ class _Errand(NamedTuple):
 
     def histograms(self, slabs: Iterable[tuple]) -> np.ndarray:
         """The errors, the counts and under log-loss the curvatures, by counted node, input and bin."""
-        nodes, node_cells = len(self.views) if self.is_counted is None else len(self.is_counted) // 2, self.width * self.bins
+        nodes = len(self.views) if self.is_counted is None else len(self.is_counted) // 2
+        node_cells = self.width * self.bins
         sums = np.zeros((2 + self.logistic, nodes * node_cells))
         for views, bins, labels, state in slabs:
             (margin, node), (_, row) = self.caught_up(views, bins, *state), self.entries(views)

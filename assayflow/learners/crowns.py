@@ -64,7 +64,7 @@ class Grove(NamedTuple):
         return trees.repeat(len(block.ids)), np.tile(np.arange(len(block.ids)), len(trees))
 
     def weights(self, block: Block, numbers: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """By tree and row, or pair by pair if `ids` is a column. The least id is in every resample, so none is empty."""
+        """By tree and row, or pair by pair if `ids` is a column. Every resample has the least id, so none is empty."""
         if self.growth.random_cuts:
             return np.ones(np.broadcast_shapes((len(numbers), 1), ids.shape), np.int64)
         return np.maximum(bootstrap_weights(numbers, ids), ids == self.labels[block.view].first_id)
@@ -76,7 +76,7 @@ class Grove(NamedTuple):
         return NodeRows(block.x, block.labels, steps.astype(np.int64), row, weight, np.diff(run_offsets(node)))
 
     def visitors(self, visits: pa.Table) -> tuple[Block, np.ndarray, np.ndarray, np.ndarray]:
-        """The `VISITS` of one bundle as a block, the offsets of each visit's rows, and all pairs of a seat and a row."""
+        """One bundle's `VISITS` as a block, the offsets of each visit's rows, and all pairs of a seat and a row."""
         offsets = offsets_of([len(ids.as_buffer()) // 8 for ids in visits["ids"]])
         seats = (np.frombuffer(own, np.int32).reshape(2, -1) for own in visits["seats"].to_pylist())
         return self.block(visits), offsets, *np.hstack([own + [[0], [start]] for own, start in zip(seats, offsets)])
@@ -175,7 +175,8 @@ class Crown:
     def __init__(self, trees: Trees, grove: Grove):
         stubs = np.flatnonzero(trees.feature == STUB)
         root = trees.root[stubs]
-        kind = grove.views[root], trees.feature[root], trees.branch[stubs] == trees.children[root, 1], trees.level[stubs]
+        is_right = trees.branch[stubs] == trees.children[root, 1]
+        kind = grove.views[root], trees.feature[root], is_right, trees.level[stubs]
         stubs = stubs[order := np.lexsort(kind)]
         runs = run_offsets(*(key[order] for key in kind), offsets_of(trees.rows[stubs])[:-1] // PAIRS_AT_ONCE)
         self.trees, self.stubs = trees, [stubs[start:end] for start, end in pairwise(runs)]

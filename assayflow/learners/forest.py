@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayflow.functions.columns import LABEL, ROW_ID
+from assayflow.functions.matrices import split_by
 from assayflow.functions.segments import offsets_of, run_offsets
 from assayflow.learners.base import PREDICTIONS, Labels, Learner, TreePredictor, Trial, grouped, of_views, view_labels
 from assayflow.learners.binning import MOST_BINS, bin_edges
@@ -62,7 +63,7 @@ class ForestPredictor(TreePredictor):
             return table_of_rows(spark, [], PREDICTIONS)
         # Trees are added up as whole numbers of their trial's unit, so that the order of adding cannot matter.
         largest = {view: max(-own.least, own.greatest) for view, own in groves[0].labels.items()}
-        unit = {at: 2.0 ** (math.frexp(largest[view] * setting["trees"])[1] - 62) for at, view, _, setting in self.trials}
+        unit = {own.id: 2.0 ** (math.frexp(largest[own.view] * own.setting["trees"])[1] - 62) for own in self.trials}
 
         def send_on(visitors: pa.Table, number: int, trees: Trees) -> list[dict]:
             crown, found = Crown(trees, grove := groves[number]), []
@@ -76,7 +77,8 @@ class ForestPredictor(TreePredictor):
             """For each visit, a block whose `x` is what these trees add to each trial."""
             block, offsets, seat, row = groves[number].visitors(visitors)
             trials, order = by_inputs[block.view, (width := block.x.shape[1])], np.argsort(row)
-            ends, numbers = trees.ends(block.x, seat[order], row[order]), groves[number].numbers[trees.numbers[seat[order]]]
+            ends = trees.ends(block.x, seat[order], row[order])
+            numbers = groves[number].numbers[trees.numbers[seat[order]]]
             is_subtree, firsts = visitors["bundle"][0].as_py() != TOP, run_offsets(row[order])[:-1]
             values = {limits: trees.values(*limits, is_subtree)[ends] for limits in set(map(_limits, trials))}
             units = (np.rint(values[_limits(own)] / unit[own.id]) * (numbers < own.setting["trees"]) for own in trials)
@@ -99,7 +101,7 @@ class ForestPredictor(TreePredictor):
 
         blocks = as_blocks(of_views(examples, self.trials), self.edges)
         blocks = checkpointed(blocks.withColumn("block", F.monotonically_increasing_id()))
-        tops = [(view, number, TOP, trees) for view, width in by_inputs for number, trees in self._groves_of(view, width)]
+        tops = [(view, at, TOP, trees) for view, width in by_inputs for at, trees in self._groves_of(view, width)]
         hosts = table_of_rows(spark, tops, "view long, grove long, bundle long, trees long")
         at_crowns = blocks.join(F.broadcast(hosts), "view")
         visits = self._meet(at_crowns, "trees * length(ids) / 8", send_on, f"{VISITS}, grove long, block long")
@@ -117,7 +119,8 @@ class ForestPredictor(TreePredictor):
                 yield found.filter(wanted[number].views[tree] == trial.view)
 
         own = self.parts.where(F.col("grove").isin(list(wanted)))
-        splits = map_batches(own, gains, "tree long, feature int, gain double").where(f"tree < {trial.setting['trees']}")
+        splits = map_batches(own, gains, "tree long, feature int, gain double")
+        splits = splits.where(F.col("tree") < trial.setting["trees"])
         share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree")))
         shares = splits.groupBy("tree", "feature").agg(F.sum("gain").alias("gain")).withColumn("share", share)
         summed = dict(shares.groupBy("feature").sum("share").collect())
@@ -129,14 +132,17 @@ class ForestPredictor(TreePredictor):
         return [(number, count) for number, count in enumerate(trees) if count]
 
     def _meet(self, visits: DataFrame, pairs: str, work: Callable[..., list[dict]], schema: str) -> DataFrame:
-        """Apply `work(visitors, grove, trees)` in every visited part; in several tasks if they bring many `pairs`."""
+        """Apply `work(visitors, grove, trees)` by view in each visited part; in several tasks for many `pairs`."""
 
         def meet(visitors: pa.Table, part: pa.Table) -> pa.Table:
-            found = work(visitors, part["grove"][0].as_py(), Trees.from_row(part)) if visitors.num_rows else []
-            return pa.Table.from_pylist(found)
+            if not visitors.num_rows:
+                return pa.table({})
+            host, by_view = (part["grove"][0].as_py(), Trees.from_row(part)), split_by(visitors, "view")
+            return pa.Table.from_pylist([row for _, own in by_view for row in work(own, *host)])
 
         loads = checkpointed(visits.groupBy(*_PART).agg((F.expr(f"sum({pairs})") / self.task_rows).alias("load")))
-        (parts, load), cores = loads.agg(F.count("*"), F.sum("load")).first(), visits.sparkSession.sparkContext.defaultParallelism
+        parts, load = loads.agg(F.count("*"), F.sum("load")).first()
+        cores = visits.sparkSession.sparkContext.defaultParallelism
         visitors, hosts = (attach_summary(side, loads, _PART) for side in (visits, self.parts))
         visitors = visitors.withColumn("task", F.expr("pmod(xxhash64(block), ceil(load))"))
         hosts, keys = hosts.withColumn("task", F.expr("explode(sequence(0L, ceil(load) - 1))")), [*_PART, "task"]

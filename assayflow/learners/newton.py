@@ -231,7 +231,7 @@ def minima(
     objectives: Mapping[int, Objective],
     scan: Callable[[dict[int, Probe]], dict[int, np.ndarray]],
 ) -> dict[int, np.ndarray]:
-    """The best weights of each objective. One sets out from the one before it on its path, once that is near its end."""
+    """The best weights of each objective. It sets out from the one before it on its path, once that nears its end."""
     followers, descents, probes, found = {}, {}, {}, {}
 
     def start(at: int, probe: Probe) -> None:

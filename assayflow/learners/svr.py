@@ -105,7 +105,8 @@ class SupportVectorRegression(Learner):
             objectives[trial_id] = Objective(loss, setting["c"], 0.0, 1.0, start, self.tolerance)
         weights = descend(examples, feasible, objectives, max((own.n for own in moments.values()), default=0), bases)
         weights |= {at: np.append(basis.mixing @ weights[at][:-1], weights[at][-1]) for at, basis in bases.items()}
-        return LinearPredictor(feasible, weights, bases={at: replace(basis, mixing=None) for at, basis in bases.items()})
+        kernels = {at: replace(basis, mixing=None) for at, basis in bases.items()}
+        return LinearPredictor(feasible, weights, bases=kernels)
 
     def _bases(
         self, examples: DataFrame, trials: Sequence[Trial], moments: dict[int, Moments]

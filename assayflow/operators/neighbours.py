@@ -174,7 +174,8 @@ class NeighbourIndex:
         onward = StructType.fromDDL("x array<double>, radius double, visits array<struct<bucket: long, probe: long>>")
 
         def visit(visitors: pa.Table, bucket: _Bucket, power: int) -> pa.Table:
-            query, point, distance, work = bucket.best(k, to_matrix(visitors["x"]), to_vector(visitors["radius"]), power)
+            x, radius = to_matrix(visitors["x"]), to_vector(visitors["radius"])
+            query, point, distance, work = bucket.best(k, x, radius, power)
             if tally:
                 tally.add(work)
             sides = visitors.select(of_query.names).take(query), bucket.rows.select(of_point.names).take(point)
@@ -183,7 +184,7 @@ class NeighbourIndex:
         def set_out(visitors: pa.Table, bucket: _Bucket, power: int) -> pa.Table:
             """The best at home, and one more row for each query that says where it goes next."""
             pairs, layout = visit(visitors, bucket, power), layouts[visitors["space"][0].as_py()]
-            radius = to_vector(pairs["distance"])[k - 1 :: k] if len(bucket.rows) >= k else to_vector(visitors["radius"])
+            radius = to_vector(pairs["distance"][k - 1 :: k] if len(bucket.rows) >= k else visitors["radius"])
             visits = layout.visits(to_matrix(visitors["x"]), radius, power, visitors["bucket"][0].as_py())
             if tally:
                 tally.add(len(visitors) * len(layout.first_ids))
@@ -199,7 +200,8 @@ class NeighbourIndex:
         away = at_home.drop("probe").select(*queries.drop("probe").columns, "radius", F.inline("visits"))
         pairs = self._meet(away if probes is None else away.where(F.col("probe") <= probes), visit, pair)
         pairs = pairs.union(at_home.where("visits IS NULL").select(pair.names)).repartition("space", "query_id")
-        placed = pairs.withColumn("place", F.row_number().over(Window.partitionBy(*_SEARCH).orderBy("distance", ROW_ID)))
+        closest = Window.partitionBy(*_SEARCH).orderBy("distance", ROW_ID)
+        placed = pairs.withColumn("place", F.row_number().over(closest))
         return placed.where(F.col("place") <= k).drop("power")
 
     def _meet(self, visits: DataFrame, work: Callable[..., pa.Table], schema: StructType) -> DataFrame:
@@ -298,7 +300,9 @@ class _Bucket:
                     self._improve(queries, rows, members, power, best, distances)
         return best, distances, work
 
-    def _improve(self, queries: np.ndarray, rows: np.ndarray, members: np.ndarray, power: int, *held: np.ndarray) -> None:
+    def _improve(
+        self, queries: np.ndarray, rows: np.ndarray, members: np.ndarray, power: int, *held: np.ndarray
+    ) -> None:
         best, distances = held
         near = powered_distances(queries[rows], self.points[members], power) <= distances[rows, -1:] ** power
         (query, point), improved, k = np.nonzero(near), rows[near.any(axis=1)], best.shape[1]

@@ -42,7 +42,8 @@ def _tile_moments(block: np.ndarray, tiles: Iterable[tuple[slice, slice]]) -> It
     centred -= shift
     mean, squares, n = origin + shift, np.einsum("ij,ij->j", centred, centred), float(len(centred))
     for a, b in tiles:
-        moments = PairMoments(n, (mean[a, None], mean[b]), (squares[a, None], squares[b]), centred[:, a].T @ centred[:, b])
+        products = centred[:, a].T @ centred[:, b]
+        moments = PairMoments(n, (mean[a, None], mean[b]), (squares[a, None], squares[b]), products)
         yield _spelled_out(moments).merge(PairMoments.of(others[:, a], others[:, b])) if len(others) else moments
 
 
@@ -111,4 +112,5 @@ def tiled_correlations(table: WideTable, panel_features: int = PANEL_FEATURES) -
 def features_to_keep(duplicates: DataFrame, names: Iterable[str]) -> DataFrame:
     """The `position` and name of each `feature` that is not the later one of any of these pairs, in order."""
     features = table_of_rows(duplicates.sparkSession, enumerate(names), f"{POSITION} int, feature string")
-    return features.join(duplicates.select(F.col("position_b").alias(POSITION)).distinct(), POSITION, "anti").orderBy(POSITION)
+    later = duplicates.select(F.col("position_b").alias(POSITION)).distinct()
+    return features.join(later, POSITION, "anti").orderBy(POSITION)

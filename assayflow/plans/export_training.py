@@ -19,8 +19,8 @@ def train_on_exports(
 ) -> DataFrame:
     """Ingest the exports, tune the task's models on the loaded lines, and tell what became of each of those.
 
-    One row for each model and loaded line: `row_id`, `file_name`, its `role` (train, test, or dropped by cleaning or for
-    want of a label) and its `actual` label; the `model`; and for test rows its `best_params` and what it `predicted`.
+    One row for each model and loaded line: `row_id`, `file_name`, its `role` (train, test, or dropped in cleaning or
+    for want of a label) and `actual` label; the `model`; and for test rows its `best_params` and what it `predicted`.
     The output folder gets the tables of `ingest_exports`, the task's reports and these `roles`.
     """
     ingest_exports(spark, input_folder, output_folder)
@@ -32,7 +32,8 @@ def train_on_exports(
     labelled = holdout(task.packed(cleaned).rows.select(ROW_ID, LABEL))
     role = f"CASE {IS_TEST} WHEN true THEN 'test' WHEN false THEN 'train' ELSE 'dropped' END AS role"
     roles = loaded.select(ROW_ID, "file_name").join(labelled, ROW_ID, "left")
-    roles = reports.keyed(task=task.name).write("roles", roles.selectExpr(ROW_ID, "file_name", role, f"{LABEL} AS actual"))
+    roles = roles.selectExpr(ROW_ID, "file_name", role, f"{LABEL} AS actual")
+    roles = reports.keyed(task=task.name).write("roles", roles)
 
     def with_predictions(outcome: Outcome) -> DataFrame:
         predicted = F.col("probability" if task.is_classification else "predicted").alias("predicted")

@@ -33,7 +33,12 @@ class _PathModel(NamedTuple):
 
 PATH_MODELS = {
     "logistic": _PathModel(
-        Logistic(), True, {}, "penalty", ("l1", "l2"), f"log1p(exp(-abs(margin))) + greatest(margin, 0) - {LABEL} * margin"
+        Logistic(),
+        True,
+        {},
+        "penalty",
+        ("l1", "l2"),
+        f"log1p(exp(-abs(margin))) + greatest(margin, 0) - {LABEL} * margin",
     ),
     "svr": _PathModel(
         SupportVectorRegression(),

@@ -301,7 +301,7 @@ class CrossValidation:
 
         def fit(batch: Sequence[Trial]) -> None:
             if any(trial.id in wanted for trial in batch):
-                fits.update(self._fit(learner, [trial for trial in batch if trial.id in wanted or trial.id in alongside]))
+                fits.update(self._fit(learner, [own for own in batch if own.id in wanted or own.id in alongside]))
                 finish(trial.id for trial in batch)
 
         finish([None])

@@ -49,12 +49,13 @@ class _Fields:
 
     def kinds(self) -> np.ndarray:
         """The kinds of field that each column has."""
-        is_whole, is_missing = pc.match_substring_regex(self._bare, r"^[+-]?[0-9]{1,15}$"), pc.is_in(pc.utf8_lower(self._bare), _NO_VALUE)
-        kinds = np.select([np.asarray(is_whole), self._is_number, np.asarray(is_missing)], [_WHOLE, _FRACTIONAL, 0], _TEXT)
+        is_whole = np.asarray(pc.match_substring_regex(self._bare, r"^[+-]?[0-9]{1,15}$"))
+        is_missing = np.asarray(pc.is_in(pc.utf8_lower(self._bare), _NO_VALUE))
+        kinds = np.select([is_whole, self._is_number, is_missing], [_WHOLE, _FRACTIONAL, 0], _TEXT)
         return np.bitwise_or.reduce(kinds[self.codes], axis=0)
 
     def values(self) -> dict[str, pa.Array]:
-        """The distinct texts as each type. Only an empty text is a null string; all but finite numbers are null ones."""
+        """The distinct texts as each type: null strings where empty, and null numbers unless they are finite ones."""
         numbers = pc.if_else(self._is_number, self._bare, None).cast(pa.float64())
         return {
             "string": pc.if_else(pc.equal(self.texts, ""), None, self.texts),

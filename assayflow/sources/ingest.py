@@ -27,7 +27,7 @@ HEADER_NAMES = ("ic50, mm", "cc50, mm", "si", *DESCRIPTORS)
 
 
 def _headers(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    yield pa.record_batch({"split": batch["number"], "header": [split.header(plain_lines) for split in splits_in(batch)]})
+    yield pa.record_batch({"split": batch["number"], "header": [own.header(plain_lines) for own in splits_in(batch)]})
 
 
 def _data_lines(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -66,7 +66,8 @@ def _numbered(lines: DataFrame, splits: int) -> DataFrame:
     edges = list(map(float, range(SPLITS_PER_SLICE, splits, SPLITS_PER_SLICE)))
     totals = running_totals(lines.groupBy("split").count(), [], "split", ["count"], edges)
     placed = attach_summary(lines, totals.selectExpr("split", "running_count - count - 1 AS before"), ["split"])
-    return placed.withColumn(ROW_ID, F.col("before") + F.row_number().over(Window.partitionBy("split").orderBy("place")))
+    within = F.row_number().over(Window.partitionBy("split").orderBy("place"))
+    return placed.withColumn(ROW_ID, F.col("before") + within)
 
 
 def ingest_exports(

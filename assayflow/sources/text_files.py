@@ -194,6 +194,8 @@ def plan_splits(spark: SparkSession, path: str, quoting: bool, split_bytes: int
         ranges += [Split(number, name, uri, *span) for number, span in spans]
 
     def survey(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"number": batch["number"], "cases": [_outcomes(own, quoting) for own in splits_in(batch)]})
+        cases = [_outcomes(split, quoting) for split in splits_in(batch)]
+        yield pa.record_batch({"number": batch["number"], "cases": cases})
 
-    return chained(ranges, dict(map_batches(split_table(spark, ranges), survey, "number long, cases array<long>").collect()))
+    surveyed = map_batches(split_table(spark, ranges), survey, "number long, cases array<long>")
+    return chained(ranges, dict(surveyed.collect()))

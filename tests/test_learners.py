@@ -271,15 +271,21 @@ def test_the_sums_of_many_partitions_are_merged_in_their_order(spark):
     assert found[0] == found[1] and sorted(found[0]) == list(range(40))
 
 
-def test_ensembles_that_share_their_scans_equal_those_grown_alone(spark, small_batches):
+@pytest.mark.parametrize(
+    "learner", [GradientBoosting(True), RandomForest(True), ExtraTrees()], ids=lambda value: type(value).__name__
+)
+def test_ensembles_that_share_their_scans_equal_those_grown_alone(spark, small_batches, learner):
     x = np.random.default_rng(29).normal(size=(300, 3))
     examples = examples_of(spark, x, x.sum(axis=1) > 0).selectExpr("int(row_id % 3) AS view", "row_id", "label", "x")
     shapes = [(0, 3, 0.1, 2), (2, 3, 0.5, 2), (2, 3, 0.1, 2), (1, 2, 0.1, 3), (0, 1, 0.3, 1)]
-    trials = [Trial(at, view, width, {"trees": 2, "rate": rate, "depth": depth}) for at, (view, width, rate, depth) in enumerate(shapes)]
-    together = GradientBoosting(True).fit(examples, trials)
+    trials = [
+        Trial(at, view, width, {"trees": 2, "rate": rate, "depth": depth})
+        for at, (view, width, rate, depth) in enumerate(shapes)
+    ]
+    together = learner.fit(examples, trials).predict(examples)
     for trial in trials[1::2]:
-        alone = GradientBoosting(True).fit(examples, [trial]).predict(examples).toArrow()
-        assert_same_rows(together.of_trials([trial]).predict(examples), alone)
+        alone = learner.fit(examples, [trial]).predict(examples).toArrow()
+        assert_same_rows(together.where(together.trial == trial.id), alone)
 
 
 def test_few_landmarks_stay_near_the_exact_kernel_solution(spark, data_root):

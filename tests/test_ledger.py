@@ -51,14 +51,16 @@ def test_a_restart_repeats_no_fit_and_changes_no_row(spark, small_dir, tmp_path)
 
     resumed = run_search(spark, source, folder, task_of(learner := Interrupted(), *alphas))
     assert learner.fits == {1e6: 5, 1: 1}
-    assert_same_rows(resumed, run_search(spark, source, str(tmp_path / "unbroken"), task_of(learner, *alphas)).toArrow())
+    unbroken = run_search(spark, source, str(tmp_path / "unbroken"), task_of(learner, *alphas))
+    assert_same_rows(resumed, unbroken.toArrow())
     assert spark.read.parquet(f"{folder}/scores/changes/*").count() == resumed.count() == 8 * 5
 
     scores, (result,) = resumed.toPandas(), sweep_results(spark, folder).read().collect()
     assert sorted(set(scores.setting[scores.score.notna()])) == [1, 3, 7]
     assert set(scores.groupby("setting").n_rows.sum()) == {result.n_train} and result.test_score is not None
     assert scores.params[scores.is_best].tolist() == [result.best_params] * 5
-    assert scores.cv_score.dropna().tolist() == pytest.approx(scores.groupby("setting").score.transform("mean").dropna())
+    means = scores.groupby("setting").score.transform("mean")
+    assert scores.cv_score.dropna().tolist() == pytest.approx(means.dropna().tolist())
 
 
 def test_scores_are_reused_in_a_larger_grid_but_never_for_other_data(spark, small_dir, tmp_path):

@@ -39,7 +39,8 @@ def test_any_division_gives_the_records_of_the_csv_module(tmp_path_factory, piec
 def test_quoted_line_breaks_survive_in_files_that_are_read_in_many_splits(spark, tmp_path):
     dice, expected = random.Random(50), []
     for name, opener in (("_late.csv", open), ("assays.csv", open), (".packed.csv.gz", gzip.open)):
-        records = [(" " + "".join(dice.choices(PIECES, k=at % 90)) if at % 5 else None, at / 4, at) for at in range(120)]
+        remarks = (" " + "".join(dice.choices(PIECES, k=at % 90)) if at % 5 else None for at in range(120))
+        records = [(remark, at / 4, at) for at, remark in enumerate(remarks)]
         with opener(tmp_path / name, "wt", encoding="utf-8", newline="") as file:
             csv.writer(file).writerows([("Remark\non the assay", "IC50, mM", "fr_NH0"), *records])
         expected += [(name, at, *record) for at, record in enumerate(records)]

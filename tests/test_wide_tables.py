@@ -62,7 +62,8 @@ def test_each_pair_uses_the_rows_that_have_both(spark, monkeypatch, rows):
     monkeypatch.setattr(tiled_correlation, "BLOCK_CELLS", 40)
     monkeypatch.setattr(tiled_correlation, "FAN_IN", 2)
     random = np.random.default_rng(41)
-    x = random.normal(size=(90, 7)) * [1, 1e9, 0, 1, 1, 1, 1] + random.choice([0, np.nan, np.inf], (90, 7), p=[0.9, 0.07, 0.03])
+    x = random.normal(size=(90, 7)) * [1, 1e9, 0, 1, 1, 1, 1]
+    x += random.choice([0, np.nan, np.inf], x.shape, p=[0.9, 0.07, 0.03])
     table = table_of(spark, 5, **{f"x.{at}": column[:rows] for at, column in enumerate(x.T)})
     found = tiled_correlations(WideTable.of(table, table.columns[1:]), 3).orderBy("position_a", "position_b").toPandas()
     frame, upper = brute.finite(table.toPandas().iloc[:, 1:]), np.triu_indices(7, 1)
