@@ -223,6 +223,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     Texts and items that are null or shorter than a shingle match nothing, nor does a text shorter than the item.
     Repeated rows of either table count once. Null ids are reported as null.
+    Long texts count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     item_texts = benchmark.select(F.col("item_id").alias("owner"), whole_text().alias("text"))
     item_words = _split(item_texts, matching.shingle_words)

@@ -243,6 +243,7 @@ def score_documents(
 
     A null, empty or blank text is just the end token. Every row counts and is scored, whatever its id. Without
     training texts all scores are 0; without `tuning` texts all weights are one half.
+    Long texts count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")

@@ -87,6 +87,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, base_rules: Se
 
     A null or empty text has no words, no labels and the score 0. Each row is scanned alone and whole, so
     repeated rows and null ids just carry over.
+    Long texts count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     scanner, base_scanner = Scanner(rules), Scanner(base_rules)
     keywords, detections = scanner.keywords | base_scanner.keywords, pa.list_(pa.struct(_DETECTION.items()))

@@ -200,6 +200,7 @@ def line_report(docs: DataFrame, rule: Boilerplate = Boilerplate(), filter_bytes
 
     A null or empty text is one empty line, and stays as it is. A text that loses all lines becomes empty. Rows
     that share an id count as one document and are each rewritten. So do all rows without an id, which come last.
+    Long texts count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     judged, dropped = _with_dropped_lines(docs, rule, filter_bytes)
     return judged.select(

@@ -143,6 +143,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     `model_path` is read where this is called. Texts are not normalised. A character without a piece is spelled
     in byte pieces, or is the unknown piece if the model has none. A null or empty text has no ids. Each row is
     encoded alone and whole, without a shuffle, so repeated rows and null ids just carry over.
+    Long texts count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     model = per_worker(docs.sparkSession, Path(model_path).read_bytes(), PieceModel.from_proto)
 

@@ -185,6 +185,7 @@ def quality_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Words lie between ASCII white space and keep their case. Lines count if they have a word. A null, empty or
     blank text measures 0 throughout and so has too few words. A share that ties with its limit passes. Every row
     is judged alone and whole, so repeated rows and null ids just carry over.
+    Long texts count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     return _ledger(docs, document_id(), "doc_id", rules)
 

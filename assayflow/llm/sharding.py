@@ -48,6 +48,7 @@ def assign_shards(docs: DataFrame, shards: int, **carried: Column) -> DataFrame:
     Slots run from 0 without gaps in each shard, in an order that is shuffled by a hash of the id. They are
     numbered within slices, so no task sees a whole shard. Texts play no part, so copies spread like any other
     rows. Rows that share an id, or lack one, share a shard and get slots of their own, ordered by `carried`.
+    Long texts count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     shard, slices = shard_of_document(shards), max(SLICES // shards, 1)
     rows = docs.select(

@@ -71,6 +71,7 @@ def near_duplicate_groups(
     Null, empty and blank texts form one group. Repeated rows each get the same result row; different texts
     under one id are judged apart, and ordered by digest if they tie. A row without an id is grouped like any
     other, and is first only where no row has an id. `subtrie_leaves` bounds the work of one step, not the result.
+    Long texts count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 <= max_distance < 32:
         raise ValueError("shingles need a word, and the distance must lie between 0 and 31 bits")

@@ -153,6 +153,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     `tokenizer_path` is read where this is called. `folder` must hold no manifest yet, and executors must reach
     it through PyArrow. A null or empty text is just the end id. No text is split between files. Every row is
     written: those without an id come first, and rows that share one are ordered by a hash of their text.
+    Long texts count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     spark, folder = docs.sparkSession, storage.qualified(docs.sparkSession, folder)
     encoder = per_worker(spark, Path(tokenizer_path).read_text(encoding="utf-8"), CachingEncoder)

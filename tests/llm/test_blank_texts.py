@@ -12,6 +12,7 @@ def blank_dir(spark, tmp_path_factory) -> str:
     for rows in ([(1, None), (None, None), (2, "")], [(3, " \n\n")]):
         table(spark, rows, partitions=1).write.parquet(f"{folder}/documents.parquet", mode="append")
     spark.createDataFrame([(0, prose(20, 1))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(1, 0), (3, 1)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -28,6 +29,7 @@ def blank_dir(spark, tmp_path_factory) -> str:
         (queries.deduplicated_lines, 4),
         (queries.piece_ids, 4),
         (queries.shared_passages, 0),
+        (queries.quality_scores, 4),
     ],
     ids=lambda value: getattr(value, "__name__", value),
 )
