@@ -21,12 +21,20 @@ from assayflow.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the standard policy rejects, null and empty texts among them."""
+    """Drop the documents that the standard policy rejects, null and empty texts among them.
+
+    Repeated rows share their fate, and a measurement that ties with its limit passes.
+    Long texts count whole, other columns pass untouched whatever their names, and an empty table stays empty.
+    """
     return drop_low_quality(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, without the long lines that five or more share. `n_chars`, if present, follows the text."""
+    """Keep every document, without the long lines that five or more share. `n_chars`, if present, follows the text.
+
+    Null and empty texts stay as they are. Rows that share an id count as one document, and are each rewritten.
+    Long texts count whole, other columns pass untouched whatever their names, and an empty table stays empty.
+    """
     shortened = drop_repeated_lines(docs, BOILERPLATE)
     if "n_chars" not in docs.columns:
         return shortened
@@ -34,17 +42,29 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near duplicates. Texts without words are one group."""
+    """Keep one row, that with the smallest id, of each group of near duplicates. Texts without words are one group.
+
+    Null texts have no words, and of repeated rows one stays.
+    Long texts count whole, other columns pass untouched whatever their names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none, and stay."""
+    """Drop the documents that hold a benchmark item. Null and empty texts hold none, and stay.
+
+    Every row is judged by its own text, so repeated rows share their fate.
+    Long texts count whole, other columns pass untouched whatever their names, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its SentencePiece ids, checked by decoding them. Null and empty texts have none."""
+    """Give every row its SentencePiece ids, checked by decoding them. Null and empty texts have none.
+
+    Long texts are encoded whole and repeated rows each time. Other columns are ignored, whatever their names, and an
+    empty table gives no rows.
+    """
     return encode_documents(docs, tokenizer_path(PIECE_MODEL))
 
 
