@@ -12,7 +12,7 @@ STORED_TARGET_NAMES = {"ic50_mm": "ic50", "cc50_mm": "cc50"}
 CANDIDATE_ID = "candidate_id"
 
 # Columns that say which row this is, not what the compound is like.
-IDENTIFIERS = (ROW_ID, "compound_id", CANDIDATE_ID, "submitted_at", "file_name")
+IDENTIFIERS = (ROW_ID, "compound_id", CANDIDATE_ID, "submitted_at", "file_name", "record_no")
 
 
 def _numbered(prefix: str, count: int) -> list[str]:

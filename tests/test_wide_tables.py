@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from assayflow import cli
 from assayflow.errors import InputError
 from assayflow.functions.matrices import to_lists
 from assayflow.operators import subspace, tiled_correlation
@@ -102,3 +103,15 @@ def test_gaps_count_as_means_and_directions_without_variance_are_left_out(spark,
     assert learned.variances == pytest.approx([10 / 3])
     for few in (leading_components(wide.where(f"row_id < {rows}"), 3) for rows in (0, 1)):
         assert few.loading_table(spark).isEmpty() and few.scores(wide).count() == 4
+
+
+def test_the_command_line_loads_correlates_compresses_and_searches_any_table(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("row_id,a,b,c\n0,0,0,5\n1,1,2,5\n2,9,18,4\n3,3,6,1\n")
+    table, output = str(tmp_path / "records"), ["--output", str(tmp_path)]
+    cli.main(["load-csv", "--input", str(tmp_path / "in.csv"), *output])
+    for job in (["correlate"], ["compress"], ["neighbours", "--queries", table, "--count", "2"]):
+        cli.main([*job, "--input", table, *output])
+    assert pq.read_table(tmp_path / "kept_features")["feature"].to_pylist() == ["a", "c"]
+    assert pq.read_table(tmp_path / "scores").column_names == ["file_name", "record_no", "row_id", "pc1", "pc2"]
+    found = pq.read_table(tmp_path / "neighbours", filters=[("place", "=", 2)]).sort_by("row_id")
+    assert found["neighbour_id"].to_pylist() == [1, 0, 3, 1]
