@@ -14,8 +14,6 @@ from assayflow.llm import first_holders, passages, prefix_filter
 from assayflow.llm.compact_windows import compact_windows, overlapping
 from assayflow.llm.passages import PassageSearch, cut_repeated_passages, repeated_passages
 from assayflow.llm.tiles import Occurrences, Shingles, stirred, verified
-from assayflow.runtime import shared_folder
-from assayflow.sources import storage
 from tests.llm.corpus import bag, edited, kept_rows, lowered, odd_rows, prose, table
 
 PASSAGE, LONG, COMMON = prose(50, 1), prose(200, 2), prose(70, 3)
@@ -203,9 +201,9 @@ def test_near_repeats_among_variants_match_a_comparison_of_all_pairs(spark, at_s
     assert (len(missed), len(wrong)) == (0, 0), f"of {len(repeats)}"
 
 
-def test_work_on_a_family_of_variants_grows_with_its_size_and_leaves_only_results(spark, monkeypatch):
-    compared, folders = Counter(), f"{shared_folder(spark)}/assayflow/*"
-    earlier = set(storage.matching(spark, folders))
+def test_work_on_a_family_of_variants_grows_with_its_size_and_leaves_only_results(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("assayflow.runtime.shared_folder", lambda spark: str(tmp_path))
+    compared = Counter()
 
     def counting(askers, *others):
         compared[size] += askers.count()
@@ -217,7 +215,7 @@ def test_work_on_a_family_of_variants_grows_with_its_size_and_leaves_only_result
         repeated_passages(table(spark, list(enumerate(variants(size, 7)))))
     # Among all pairs, each variant would cost sixteen times as much.
     assert compared[1600] / 1600 < 3 * compared[100] / 100
-    assert all("-passages-" in folder for folder in set(storage.matching(spark, folders)) - earlier)
+    assert {own.name.rpartition("-")[0] for own in tmp_path.glob("*/*")} == {"verbatim-passages", "verified-passages"}
 
 
 def test_cutting_leaves_the_first_copy(spark):
