@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayflow.llm.bitmaps import Bitmap
+from assayflow.llm.scratch import stored
 from assayflow.llm.texts import document_id, text_digest
 
 BROADCAST_BYTES = 32 * 2**20
@@ -16,10 +18,14 @@ MOST_HOT_KEYS = 2**14
 MOST_SALTS = 2**16
 
 
+def is_small(table: DataFrame, row_bytes: Column | int) -> bool:
+    """Whether a table's measured size allows a broadcast."""
+    return (table.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Mark a table for broadcast if its measured size allows it, and for a shuffle join otherwise."""
-    size = table.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table.hint("merge")
+    return F.broadcast(table) if is_small(table, row_bytes) else table.hint("merge")
 
 
 @dataclass(frozen=True)
@@ -30,9 +36,9 @@ class HotKeys:
     by_salts: dict[int, list[int]]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, share: float = 1.0) -> "HotKeys":
-        """Count the keys of `rows`, which may be that `share` of the rows to be spread."""
-        counts = rows.groupBy(F.xxhash64(key)).agg((F.count("*") / share).alias("rows"))
+    def of(cls, rows: DataFrame, key: str, share: float = 1.0, weight: Column | int = 1) -> "HotKeys":
+        """Count the keys of `rows`, which may be that `share` of the rows to be spread, or each stand for `weight`."""
+        counts = rows.groupBy(F.xxhash64(key)).agg((F.sum(F.lit(weight)) / share).alias("rows"))
         by_salts: dict[int, list[int]] = {}
         for hashed, count in counts.where(F.col("rows") >= HOT_ROWS).orderBy(F.desc("rows")).take(MOST_HOT_KEYS):
             by_salts.setdefault(min(4 ** math.ceil(math.log(4 * count / HOT_ROWS, 4)), MOST_SALTS), []).append(hashed)
@@ -63,13 +69,28 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", hot
     return hot.salted(rows).join(copies, [key, "salt"], how).drop("salt")
 
 
+def joined(rows: DataFrame, table: DataFrame, key: str, row_bytes: Column | int = 64) -> DataFrame:
+    """An inner join that computes `rows` once: by broadcast if `table` proves small, and else as a `look_up`."""
+    if is_small(table, row_bytes):
+        return rows.join(F.broadcast(table), key)
+    return look_up(stored(rows, "joined-rows"), table.hint("merge"), key)
+
+
 def with_verdicts(docs: DataFrame, verdicts: DataFrame, row_bytes: Column | int = 64) -> tuple[DataFrame, str]:
     """Give each row of `docs` the `verdict` stored for its `doc_id` and text `digest`, or null.
 
+    Where the verdicts are too many to broadcast, a bitmap of their ids keeps the other rows out of the shuffle.
     Returns the table and the name of the new column, which is unlike any of the caller's.
     """
     name = f"verdict_{uuid.uuid4().hex}"
-    owner, digest = f"{name}_id", f"{name}_digest"
-    side = broadcast_if_small(verdicts, row_bytes).select("doc_id", "digest", "verdict").toDF(owner, digest, name)
+    owner, digest, bitmap, is_named = (f"{name}_{part}" for part in ("id", "digest", "bitmap", "named"))
+    side = verdicts.select("doc_id", "digest", "verdict").toDF(owner, digest, name)
     same_row = document_id().eqNullSafe(F.col(owner)) & (text_digest() == F.col(digest))
-    return docs.join(side, same_row, "left").drop(owner, digest), name
+    if is_small(verdicts, row_bytes):
+        return docs.join(F.broadcast(side), same_row, "left").drop(owner, digest), name
+
+    named = Bitmap.of(verdicts.select(F.xxhash64(document_id())))
+    marked = named.derive(docs, is_named, named.may_hold("xxhash64(bigint(doc_id))", bitmap), bitmap)
+    judged = marked.where(is_named).join(side.hint("merge"), same_row, "left").drop(owner, digest)
+    others = marked.where(~F.col(is_named)).withColumn(name, F.lit(None).cast(side.schema[name].dataType))
+    return judged.union(others).drop(is_named), name
