@@ -1,35 +1,35 @@
 """Removing lines that many documents share.
 
-A first scan fills two Bloom filters, of keys seen once and of keys seen again. In a second scan only the lines in
-the latter leave their task; they are counted by their exact text, so a false alarm costs time but never a line.
+A first scan fills two Bloom filters, of keys seen once and of keys seen again. They are cut by hash range into slices
+of a fixed size, each held by one task, so they grow with the corpus and false alarms stay equally rare. A slice counts
+only the hashes in its second filter.
 
-The filters have a greatest size, so a very large corpus raises many false alarms. The suspects' hashes are therefore
-counted first, and the text of a line is shuffled only if its hash may be frequent enough.
+In a second scan only the lines whose hash is frequent enough leave their task. They are counted by their exact text,
+so a false alarm costs time but never a line.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.functions.segments import offsets_of, run_offsets
-from assayflow.llm.arrays import as_lists, coded, owners
-from assayflow.llm.joins import look_up, with_verdicts
-from assayflow.llm.scratch import stored
+from assayflow.llm.arrays import as_lists, coded, from_lists, owners
+from assayflow.llm.joins import HotKeys, is_small, look_up, with_verdicts
+from assayflow.llm.scratch import release, stored
 from assayflow.llm.texts import chunks, document_id, hash_each, map_chunks, text_digest, texts_of, whole_text
 
 BITS_PER_LINE = 12
 BITS_PER_KEY = 4
-# No filter is larger. An overfull one suspects more lines, until every long line is counted exactly.
-FILTER_BYTES = 32 * 2**20
-# Filters are merged in slices of so many 64-bit words, each by a task of its own.
-SLICE_WORDS = 2**14
+# A slice of the filters takes about so many lines at most, and a task adds up as many before it sends them there.
+SLICE_LINES = 2**21
+# Filters are filled and asked with so many hashes at a time.
+STEP_HASHES = 2**16
 
 
 @dataclass(frozen=True)
@@ -70,10 +70,6 @@ class RepeatFilter:
         np.bitwise_or.at(self.twice, word[again], mask[again])
         np.bitwise_or.at(self.once, word, mask)
 
-    def merged(self, other: "RepeatFilter") -> "RepeatFilter":
-        """The filters of both sets of sightings together, in whatever order they are merged."""
-        return RepeatFilter(self.once | other.once, self.twice | other.twice | (self.once & other.once))
-
 
 def _bits_of(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each hash's word in a filter, and its bits there: one in every sixteen."""
@@ -99,78 +95,89 @@ def _keys(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, pa.Array, pa.Lis
     return text[heads], keys.take(heads).cast(pa.binary()), as_lists(numbers, runs)
 
 
-def _shared_filter(
-    rows: DataFrame,
-    hashes_of: Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]],
-    which: Literal["once", "twice"],
-    lines: int,
-    filter_bytes: int,
-) -> Broadcast:
-    """One of the two filters over the hashes of all rows, sized for so many `lines` and sent to every executor."""
-    words = max(min(lines * BITS_PER_LINE // 64, filter_bytes // 8), 1)
-
-    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = RepeatFilter.empty(words)
-        for hashes in hashes_of(batches):
-            seen.add(hashes)
-        for start in range(0, words, SLICE_WORDS):
-            once, twice = (bloom[start : start + SLICE_WORDS] for bloom in (seen.once, seen.twice))
-            if once.any():
-                yield pa.record_batch({"start": [start], "once": [once.tobytes()], "twice": [twice.tobytes()]})
-
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices: dict[int, RepeatFilter] = {}
-        for batch in batches:
-            for start, *blooms in zip(batch["start"].to_pylist(), batch["once"], batch["twice"]):
-                part = RepeatFilter(*(np.frombuffer(bloom.as_py(), np.uint64) for bloom in blooms))
-                slices[start] = slices[start].merged(part) if start in slices else part
-        for start, seen in slices.items():
-            yield pa.record_batch({"start": [start], "bits": [getattr(seen, which).tobytes()]})
-
-    partial = rows.mapInArrow(fill, "start long, once binary, twice binary")
-    bloom = np.zeros(words, np.uint64)
-    for start, bits in partial.repartition("start").mapInArrow(merge, "start long, bits binary").collect():
-        bloom[start : start + SLICE_WORDS] = np.frombuffer(bits, np.uint64)
-    return rows.sparkSession.sparkContext.broadcast(bloom)
-
-
-def suspected_lines(docs: DataFrame, min_chars: int, filter_bytes: int = FILTER_BYTES) -> DataFrame:
-    """`doc_id`, text `digest`, `key`, its `hash` and `lines` (from 0) for all keys of several rows, and a few more."""
-    texts = texts_of(docs, digest=text_digest())
-    n_lines = texts.agg(F.expr(r"sum(octet_length(text) - octet_length(replace(text, '\n')) + 1)")).first()[0] or 0
-
-    def key_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (hash_each(_keys(chunk["text"], min_chars)[1]) for chunk in chunks(batches))
-
-    twice = _shared_filter(texts.select("text"), key_hashes, "twice", n_lines, filter_bytes)
-
-    def suspect(chunk: pa.RecordBatch) -> dict:
-        text, keys, lines = _keys(chunk["text"], min_chars)
-        chosen = np.flatnonzero(may_hold(twice.value, hashes := hash_each(keys)))
+def _sightings(texts: DataFrame, min_chars: int, slices: int) -> DataFrame:
+    """For each `slice` of the filters, packs of `hashes` and the `rows` that have them. A hash is once in a pack."""
+    most_held = SLICE_LINES
+
+    def packs(held: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, rows = np.unique(np.concatenate(held), return_counts=True)
+        runs = run_offsets(owner := ((hashes >> 32) * slices >> 32).astype(np.int32))
+        lists = {"hashes": as_lists(hashes.view(np.int64), runs), "rows": as_lists(rows.astype(np.int32), runs)}
+        return pa.record_batch({"slice": owner[runs[:-1]]} | lists)
+
+    def sight(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for chunk in chunks(batches):
+            held.append(hash_each(_keys(chunk["text"], min_chars)[1]))
+            if (size := size + len(held[-1])) >= most_held:
+                yield packs(held)
+                held, size = [], 0
+        if size:
+            yield packs(held)
+
+    return texts.mapInArrow(sight, "slice int, hashes array<long>, rows array<int>")
+
+
+def suspected_hashes(docs: DataFrame, min_chars: int, bits_per_line: float = BITS_PER_LINE) -> DataFrame:
+    """The `hash` of every key that several rows have, and of about 1% of the others, with its number of `rows`."""
+    texts, n_lines = texts_of(docs).select("text"), r"octet_length(text) - octet_length(replace(text, '\n')) + 1"
+    long_lines = texts.agg(F.expr(f"sum(least({n_lines}, (octet_length(text) + 1) DIV {min_chars + 1}))")).first()[0]
+    slices = max(math.ceil((long_lines or 0) / SLICE_LINES), docs.sparkSession.sparkContext.defaultParallelism)
+
+    def sift(packs: pa.Table) -> pa.Table:
+        hashes, rows = from_lists(packs["hashes"])[0].view(np.uint64), from_lists(packs["rows"])[0]
+        seen = RepeatFilter.empty(max(math.ceil(len(hashes) * bits_per_line / 64), 1))
+        steps = [slice(start, start + STEP_HASHES) for start in range(0, len(hashes), STEP_HASHES)]
+        for some in steps:
+            seen.add(hashes[some].repeat(np.minimum(rows[some], 2)))
+        again = np.concatenate([may_hold(seen.twice, hashes[some]) for some in steps])
+        codes, suspects = coded(hashes[again].view(np.int64))
+        return pa.table({"hash": suspects, "rows": np.bincount(codes, rows[again]).astype(np.int64)})
+
+    by_slice = _sightings(texts, min_chars, slices).repartitionById(slices, "slice").groupBy("slice")
+    return by_slice.applyInArrow(sift, "hash long, rows long")
+
+
+def _lines_among(texts: DataFrame, min_chars: int, wanted: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """The lines of each chunk whose hash is among the sorted ones that are `wanted` there."""
+
+    def pick(chunk: pa.RecordBatch) -> dict:
+        (text, keys, lines), among = _keys(chunk["text"], min_chars), wanted(chunk)
+        hashes = hash_each(keys).view(np.int64)
+        chosen = np.flatnonzero(among.searchsorted(hashes, "right") > among.searchsorted(hashes))
         holders = {name: chunk[name].take(text[chosen]) for name in ("doc_id", "digest")}
-        return holders | {"key": keys.take(chosen), "hash": hashes[chosen].view(np.int64), "lines": lines.take(chosen)}
-
-    return map_chunks(texts, suspect, "doc_id long, digest long, key binary, hash long, lines array<int>")
+        return holders | {"key": keys.take(chosen), "lines": lines.take(chosen)}
 
+    return map_chunks(texts, pick, "doc_id long, digest long, key binary, lines array<int>")
 
-def _hashes(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["hash"].to_numpy().view(np.uint64)
 
+def suspected_lines(docs: DataFrame, suspects: DataFrame, min_chars: int) -> DataFrame:
+    """`doc_id`, text `digest`, `key` and `lines` (from 0) wherever a row has one of some `suspected_hashes`.
 
-def frequent_suspects(suspects: DataFrame, min_rows: int, filter_bytes: int = FILTER_BYTES) -> DataFrame:
-    """The `suspected_lines` whose hash has `min_rows` rows or more, and a few others. Only hashes are shuffled."""
-    frequent = stored(suspects.groupBy("hash").count().where(F.col("count") >= min_rows).select("hash"), "line-hashes")
-    bloom = _shared_filter(frequent, lambda batches: map(_hashes, batches), "once", frequent.count(), filter_bytes)
-
-    def sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.filter(may_hold(bloom.value, _hashes(batch))) for batch in batches)
-
-    return suspects.mapInArrow(sift, suspects.schema)
-
-
-def _with_dropped_lines(docs: DataFrame, rule: Boilerplate, filter_bytes: int) -> tuple[DataFrame, str]:
-    suspects = stored(suspected_lines(docs, rule.min_chars, filter_bytes), "suspected-lines")
-    suspects = stored(frequent_suspects(suspects, rule.min_documents, filter_bytes).drop("hash"), "frequent-lines")
+    Suspects that are too many to broadcast are joined to the rows' hashes, and each row is told its own.
+    """
+    texts = texts_of(docs, digest=text_digest())
+    if is_small(suspects, 8):
+        shipped = docs.sparkSession.sparkContext.broadcast(np.sort(suspects.select("hash").toArrow()["hash"]))
+        return _lines_among(texts, min_chars, lambda chunk: shipped.value)
+
+    def hash_lines(chunk: pa.RecordBatch) -> dict:
+        text, keys, _ = _keys(chunk["text"], min_chars)
+        holders = {name: chunk[name].take(text) for name in ("doc_id", "digest")}
+        return holders | {"hash": hash_each(keys).view(np.int64)}
+
+    held = map_chunks(texts, hash_lines, "doc_id long, digest long, hash long")
+    hot = HotKeys.of(suspects, "hash", weight=F.col("rows"))
+    by_row = look_up(held, suspects.select("hash").hint("merge"), "hash", hot=hot).groupBy("doc_id", "digest")
+    told = stored(by_row.agg(F.collect_set("hash").alias("verdict")), "held-suspects")
+    marked, own = with_verdicts(texts, told, 64 + 8 * F.size("verdict"))
+    return _lines_among(marked.where(F.isnotnull(own)), min_chars, lambda chunk: np.sort(from_lists(chunk[own])[0]))
+
+
+def _with_dropped_lines(docs: DataFrame, rule: Boilerplate, bits_per_line: float) -> tuple[DataFrame, str]:
+    counted = suspected_hashes(docs, rule.min_chars, bits_per_line)
+    frequent = stored(counted.where(F.col("rows") >= rule.min_documents), "line-hashes")
+    suspects = stored(suspected_lines(docs, frequent, rule.min_chars), "suspected-lines")
     confirmed = (
         suspects.select("key", "doc_id")
         .distinct()
@@ -180,6 +187,7 @@ def _with_dropped_lines(docs: DataFrame, rule: Boilerplate, filter_bytes: int) -
     )
     dropped = look_up(suspects, confirmed, "key").where("NOT doc_id <=> keeper").groupBy("doc_id", "digest")
     verdicts = stored(dropped.agg(F.flatten(F.collect_set("lines")).alias("verdict")), "dropped-lines")
+    release(frequent, suspects)
     return with_verdicts(docs, verdicts, 64 + 4 * F.size("verdict"))
 
 
@@ -195,14 +203,14 @@ def _without(dropped: str) -> Column:
     return F.when(F.isnull(dropped) | F.isnull("text"), F.col("text")).otherwise(shorter)
 
 
-def line_report(docs: DataFrame, rule: Boilerplate = Boilerplate(), filter_bytes: int = FILTER_BYTES) -> DataFrame:
+def line_report(docs: DataFrame, rule: Boilerplate = Boilerplate(), bits_per_line: float = BITS_PER_LINE) -> DataFrame:
     """For every row: `doc_id`, `n_lines` before dropping, `n_dropped`, and the `text` that is left.
 
     A null or empty text is one empty line, and stays as it is. A text that loses all lines becomes empty. Rows
     that share an id count as one document and are each rewritten. So do all rows without an id, which come last.
     Long texts count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
-    judged, dropped = _with_dropped_lines(docs, rule, filter_bytes)
+    judged, dropped = _with_dropped_lines(docs, rule, bits_per_line)
     return judged.select(
         document_id().alias("doc_id"),
         F.size(F.split(whole_text(), "\n")).cast("long").alias("n_lines"),
@@ -212,8 +220,8 @@ def line_report(docs: DataFrame, rule: Boilerplate = Boilerplate(), filter_bytes
 
 
 def drop_repeated_lines(
-    docs: DataFrame, rule: Boilerplate = Boilerplate(), filter_bytes: int = FILTER_BYTES
+    docs: DataFrame, rule: Boilerplate = Boilerplate(), bits_per_line: float = BITS_PER_LINE
 ) -> DataFrame:
     """All rows and columns, with `text` rewritten as in `line_report`."""
-    judged, dropped = _with_dropped_lines(docs, rule, filter_bytes)
+    judged, dropped = _with_dropped_lines(docs, rule, bits_per_line)
     return judged.withColumn("text", _without(dropped)).drop(dropped)

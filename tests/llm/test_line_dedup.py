@@ -1,5 +1,4 @@
 from collections import Counter, defaultdict
-from functools import reduce
 
 import numpy as np
 import pytest
@@ -43,36 +42,36 @@ def rewritten(rule: Boilerplate) -> Counter:
 
 @pytest.mark.parametrize("rule", [Boilerplate(descending=True), Boilerplate(min_chars=0, min_documents=2)])
 def test_the_report_matches_brute_force(spark, rule, monkeypatch):
-    monkeypatch.setattr(line_dedup, "SLICE_WORDS", 100)
+    monkeypatch.setattr(line_dedup, "SLICE_LINES", 300)
     assert bag(line_report(table(spark, ROWS), rule), "*") == rewritten(rule)
 
 
 def test_an_overfull_filter_drops_the_same_lines(spark, at_scale):
     docs, expected = table(spark, ROWS), Counter((row[0], row[3]) for row in rewritten(Boilerplate()).elements())
-    assert kept_rows(drop_repeated_lines(docs, filter_bytes=8), docs) == expected
+    assert kept_rows(drop_repeated_lines(docs, bits_per_line=0), docs) == expected
 
 
-def test_few_unique_lines_are_suspected(spark):
-    assert line_dedup.suspected_lines(table(spark, ROWS), 40).where("doc_id = 9006").count() < 0.03 * 3200
+@pytest.mark.parametrize("slices", [1, 16, 64])
+def test_few_unique_lines_are_suspected_however_many_slices_they_fill(spark, slices, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SLICE_LINES", 3200)
+    rows = [(at, "\n".join(f"{FOOTER} {at} {line}" for line in range(3200))) for at in range(slices)]
+    assert line_dedup.suspected_hashes(table(spark, rows), 40).count() < 0.03 * 3200 * slices
 
 
-def test_rare_lines_are_sifted_out_even_if_all_were_suspected(spark):
-    suspects = line_dedup.suspected_lines(table(spark, ROWS), 40, filter_bytes=8)
-    suspected, sifted = bag(suspects, "hash"), bag(line_dedup.frequent_suspects(suspects, min_rows=5), "hash")
-    frequent = Counter({key: rows for key, rows in suspected.items() if rows >= 5})
-    assert suspected.total() > 3200 and frequent and frequent <= sifted
-    assert (sifted - frequent).total() < 0.03 * 3200
+def test_rare_lines_are_sifted_out_even_if_all_were_suspected(spark, any_scale):
+    docs = table(spark, ROWS)
+    suspects = line_dedup.suspected_hashes(docs, 40, bits_per_line=0)
+    sifted = bag(line_dedup.suspected_lines(docs, suspects.where("rows >= 5"), 40), "key")
+    assert suspects.count() > 3200
+    assert sifted == {(lowered(FOOTER).strip().encode(),): 34, (RARE.encode(),): 5, (WIDE.encode(),): 6}
 
 
-def test_merged_filters_miss_no_repeat():
+def test_filters_miss_no_repeat_within_or_between_steps():
     dice = np.random.default_rng(0)
-    hashes = dice.integers(0, 2**64, 3000, np.uint64)
-    parts = []
-    for sightings in np.array_split(dice.permutation(np.concatenate([hashes, hashes[:500]])), 4):
-        parts.append(RepeatFilter.empty(700))
-        for some in np.array_split(sightings, 2):
-            parts[-1].add(some)
-    suspected = may_hold(reduce(RepeatFilter.merged, parts).twice, hashes)
+    hashes, seen = dice.integers(0, 2**64, 3000, np.uint64), RepeatFilter.empty(700)
+    for some in np.array_split(dice.permutation(np.concatenate([hashes, hashes[:500]])), 8):
+        seen.add(some)
+    suspected = may_hold(seen.twice, hashes)
     assert suspected[:500].all() and suspected[500:].mean() < 0.03
 
 
