@@ -2,7 +2,8 @@
 
 Every window of a document that is as long as some item has a SimHash. Multi-index hashing (Norouzi, Punjani and
 Fleet, 2012) finds all items of that length within a Hamming radius, and the weighted Jaccard similarity of the
-shingles decides. Documents are scanned once and never shuffled.
+shingles decides. Texts are never shuffled. Only distinct fingerprints meet the index, so the copies of a common item
+ask once, and shingles are fetched for the candidates alone.
 
 A window can only reach the similarity if most of its shingles occur somewhere in the benchmark. A bitmap of those
 shingles therefore spares nearly all windows their fingerprint, without changing the result. Such a window also has a
@@ -11,20 +12,18 @@ run of known shingles, so a document is cleared by looking up one shingle in eve
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import combinations, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.llm.joins import broadcast_if_small, with_verdicts
-from assayflow.llm.scratch import stored
+from assayflow.llm.bitmaps import Bitmap
+from assayflow.llm.joins import joined, with_verdicts
+from assayflow.llm.scratch import release, stored
 from assayflow.llm.texts import text_digest, texts_of, whole_text
 
-# The bitmap has two 64-bit words for each benchmark shingle, up to this many. A fuller one only spares fewer windows.
-MOST_BITMAP_WORDS = 2**19
-BITS_PER_SHINGLE = 4
-
 
 @dataclass(frozen=True)
 class Matching:
@@ -32,27 +31,34 @@ class Matching:
 
     The default radius holds about 95% of the windows that just reach the default similarity, and all verbatim ones.
     `blocks` trades the size of the index against the number of candidates, and never changes the result.
+    An item that is shorter than a shingle must occur verbatim. One with fewer than `least_words` is too common a
+    phrase to prove anything, and is ignored.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
     radius: int = 14
     blocks: int = 5
+    least_words: int = 3
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.similarity <= 1 or self.radius < 0 or not 2 <= self.blocks <= 64:
+        too_small = min(self.shingle_words, self.least_words) < 1 or self.radius < 0
+        if too_small or not 0 < self.similarity <= 1 or not 2 <= self.blocks <= 64:
             raise ValueError(f"impossible settings: {self}")
 
     @property
     def _least_share(self) -> float:
         return 2 * self.similarity / (1 + self.similarity) * (1 - 1e-9)
 
-    def least_shared(self, size: str) -> str:
-        """SQL for how many shingles two sequences of `size` shingles must share to be similar enough."""
-        return f"{size} * {self._least_share}D"
+    def least_shared(self, size: str, length: str) -> str:
+        """SQL for how many shingles an item of `size` and a window of `length` must share to be similar enough."""
+        return f"({size} + {length}) * {self._least_share / 2}D"
 
     def sure_run(self, sizes: Iterable[int]) -> int:
-        """Every match of one of these sizes has so many shared shingles in a row, wherever the others interrupt."""
+        """Every match of one of these sizes has so many shared shingles in a row, wherever the others interrupt.
+
+        A text that is shorter than its item has so few others that steps of this length meet a shared one too.
+        """
         return min(size // (size - math.ceil(size * self._least_share) + 1) for size in sizes)
 
     def block_spans(self) -> list[tuple[int, int]]:
@@ -105,10 +111,10 @@ def _once(expression: str, name: str) -> str:
     return f"explode(array({expression})) AS {name}"
 
 
-def _split(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Replace `text` by its `words`, for the rows (`owner`, `text`) that have enough for a shingle."""
+def _split(texts: DataFrame, least_words: int) -> DataFrame:
+    """Replace `text` by its `words`, for the rows (`owner`, `text`) that have so many at least."""
     words = texts.selectExpr("owner", _once(r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)", "words"))
-    return words.where(F.size("words") >= shingle_words)
+    return words.where(F.size("words") >= least_words)
 
 
 def _shingle_hashes(shingle_words: int, step: int = 1) -> str:
@@ -140,37 +146,43 @@ def _items(shingled: DataFrame, votes: _Votes) -> DataFrame:
     )
 
 
-def _block_index(items: DataFrame, matching: Matching) -> DataFrame:
-    """Every block value within the block radius of an item's own."""
+def _cells(rows: DataFrame, fingerprint: str, block_radius: int, matching: Matching) -> DataFrame:
+    """A row for each `block` and value within a radius of the row's own. Its `cell` has size, block and value."""
     flips = []
     for _, width in matching.block_spans():
-        chosen = (bits for errors in range(matching.block_radius + 1) for bits in combinations(range(width), errors))
+        chosen = (bits for errors in range(block_radius + 1) for bits in combinations(range(width), errors))
         flips.append(f"array({', '.join(f'{sum(1 << bit for bit in bits)}L' for bits in chosen)})")
-    kept = ("item", "size", "item_fingerprint")
-    blocks = items.selectExpr(*kept, f"posexplode({matching.block_values('item_fingerprint')}) AS (block, own)")
-    values = f"transform(array({', '.join(flips)})[block], flip -> own ^ flip)"
-    return blocks.selectExpr(*kept, "block", f"explode({values}) AS value")
+    blocks = rows.selectExpr("*", f"posexplode({matching.block_values(fingerprint)}) AS (block, own)")
+    flipped = blocks.selectExpr("*", f"explode(array({', '.join(flips)})[block]) AS flip")
+    return flipped.selectExpr(*rows.columns, "block", "shiftleft(64L * size + block, 32) | (own ^ flip) AS cell")
 
 
-def _is_known(items: DataFrame, shingle: str) -> str:
-    """SQL that is true for every shingle of the benchmark, and false for nearly all others: a blocked Bloom filter."""
-    words = min(2 * (items.agg(F.sum("size")).first()[0] or 1), MOST_BITMAP_WORDS)
-    word = f"CAST(pmod(shiftright({shingle}, {6 * BITS_PER_SHINGLE}), {words}) AS int)"
-    places = (f"CAST(shiftright({shingle}, {6 * at}) & 63 AS int)" for at in range(BITS_PER_SHINGLE))
-    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
-    shingles = items.selectExpr(f"explode(wanted) AS {shingle}")
-    filled = dict(shingles.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits})")).collect())
-    bitmap = ",".join(str(filled.get(at, 0)) for at in range(words))
-    return f"(({bits}) & ~CAST(split('{bitmap}', ',') AS array<bigint>)[{word}]) = 0"
+def _neighbours(prints: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """For each `print` (size, fingerprint), every `item` of that size within the radius, and its `distance`.
 
+    The side with fewer rows lists the block values near its own, and the other looks up its own.
+    """
+    sides = [(prints, "fingerprint"), (items.select("item", "size", "item_fingerprint"), "item_fingerprint")]
+    fewer, more = sorted(sides, key=lambda side: side[0].count())
+    index = _cells(*fewer, matching.block_radius, matching).drop("size", "block")
+    differences = matching.block_values("fingerprint ^ item_fingerprint")
+    met_before = f"exists(slice({differences}, 1, block), bits -> bit_count(bits) <= {matching.block_radius})"
+    return (
+        joined(_cells(*more, 0, matching), index, "cell")
+        .withColumn("distance", F.expr("bit_count(fingerprint ^ item_fingerprint)"))
+        .where(f"distance <= {matching.radius} AND NOT {met_before}")
+        .selectExpr("struct(size, fingerprint) AS print", "item", "distance")
+    )
 
-def _suspected(split: DataFrame, sizes: list[int], is_known: str, matching: Matching) -> DataFrame:
+
+def _suspected(split: DataFrame, sizes: list[int], known: Bitmap, matching: Matching) -> DataFrame:
     """The documents that may have the run of known shingles which every match has."""
     probed = split.selectExpr("*", _once(_shingle_hashes(matching.shingle_words, matching.sure_run(sizes)), "probes"))
-    return probed.where(f"exists(probes, shingle -> {is_known})").drop("probes")
+    marked = known.derive(probed, "is_suspect", f"exists(probes, shingle -> {known.may_hold('shingle')})")
+    return marked.where("is_suspect").select(split.columns)
 
 
-def _tiles(shingled: DataFrame, sizes: list[int], is_known: str, matching: Matching) -> DataFrame:
+def _tiles(shingled: DataFrame, sizes: list[int], known: Bitmap, matching: Matching) -> DataFrame:
     """Overlapping stretches of the documents that have enough known shingles for a window of one of their `sizes`.
 
     Sizes are classed by the next power of two, the `stride`. A tile is two strides long and answers for the
@@ -184,36 +196,87 @@ def _tiles(shingled: DataFrame, sizes: list[int], is_known: str, matching: Match
     def part(array: str) -> str:
         return f"slice({array}, origin + 1, 2 * class.stride - 1)"
 
-    enough = f"size(array_remove({part('known')}, 0Y)) >= {matching.least_shared('class.sizes[0]')}"
+    least = matching.least_shared("class.sizes[0]", "least(class.sizes[0], size(shingles))")
+    enough = f"size(array_remove({part('known')}, 0Y)) >= {least}"
     origins = f"filter(sequence(0, size(shingles) - 1, class.stride), origin -> {enough})"
     tile = f"""struct(origin AS origin, class.stride AS stride, class.sizes AS sizes,
                       {part('shingles')} AS shingles, {part('known')} AS known)"""
-    marked = shingled.selectExpr("*", _once(f"transform(shingles, shingle -> tinyint({is_known}))", "known"))
-    return marked.selectExpr(
+    marked = known.derive(shingled, "marks", f"transform(shingles, shingle -> tinyint({known.may_hold('shingle')}))")
+    return marked.selectExpr("owner", "shingles", _once("marks", "known")).selectExpr(
         "owner", f"inline(flatten(transform(array({listed}), class -> transform({origins}, origin -> {tile}))))"
     )
 
 
 def _windows(tiles: DataFrame, votes: _Votes, matching: Matching) -> DataFrame:
-    """The `start` in its tile, `size` and `fingerprint` of every window that has enough known shingles."""
+    """Each `tile` with its `shingles` and those `windows` that have enough known ones, if there are any.
+
+    A window has a `start` in its tile, a `length`, and a `print` of the item size that it asks for and its
+    fingerprint. It is as long as the item, unless it is a whole text that is shorter.
+    """
     known_before = "aggregate(known, array(0), (sums, one) -> array_append(sums, element_at(sums, -1) + one))"
-    enough = f"get(known_before, start + size) - known_before[start] >= {matching.least_shared('size')}"
+    length = "if(origin + start = 0, least(size, size(shingles)), size)"
+    enough = f"get(known_before, start + {length}) - known_before[start] >= {matching.least_shared('size', length)}"
+    span = f"struct(start AS start, {length} AS length, size AS size)"
     spans = f"""flatten(transform(sequence(0, least(stride, size(shingles)) - 1), start ->
-                    transform(filter(sizes, size -> {enough}), size -> struct(start AS start, size AS size))))"""
+                    transform(filter(sizes, size -> {enough}), size -> {span})))"""
     votes_before = f"""aggregate(shingles, array({votes.none()}), (sums, shingle) ->
                            array_append(sums, {votes.plus('element_at(sums, -1)', 'shingle')}))"""
-    fingerprint = votes.majority("votes[span.start]", "votes[span.start + span.size]", "span.size")
-    window = f"struct(span.start AS start, span.size AS size, {fingerprint} AS fingerprint)"
-    kept = ("owner", "origin", "shingles")
+    fingerprint = votes.majority("votes[span.start]", "votes[span.start + span.length]", "span.length")
+    window = f"""struct(span.start AS start, span.length AS length,
+                        struct(span.size AS size, {fingerprint} AS fingerprint) AS print)"""
     return (
         tiles.selectExpr("*", _once(known_before, "known_before"))
-        .selectExpr(*kept, _once(spans, "spans"))
+        .selectExpr("struct(owner, origin, stride) AS tile", "shingles", _once(spans, "spans"))
         .where("size(spans) > 0")
         .selectExpr("*", _once(votes_before, "votes"))
-        .selectExpr(*kept, f"inline(transform(spans, span -> {window}))")
+        .selectExpr("tile", "shingles", f"transform(spans, span -> {window}) AS windows")
     )
 
 
+def _best_windows(candidates: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Verify the `spans` of each tile and item, and keep the `best` that passes for each document and item."""
+    shared = """aggregate(repeats, size(array_intersect(seen, wanted)), (total, repeat) ->
+                    total + greatest(least(repeat.weight, length - size(array_remove(seen, repeat.shingle))) - 1, 0))"""
+    contents = items.select("item", "size", "wanted", "repeats")
+    return (
+        joined(candidates, contents, "item", 64 + 24 * F.size("wanted"))
+        .selectExpr("tile.*", "shingles", *contents.columns, "inline(spans)")
+        .selectExpr("*", _once("slice(shingles, start + 1, length)", "seen"))
+        .selectExpr("*", "origin + start AS first_word", _once(shared, "shared"))
+        .withColumn("similarity", F.expr("shared / (size + length - shared)"))
+        .where(F.col("similarity") >= matching.similarity)
+        .groupBy("owner", "item")
+        .agg(F.expr("min(struct(-similarity AS rank, first_word, length, distance, similarity)) AS best"))
+    )
+
+
+def _matches(texts: DataFrame, item_words: DataFrame, matching: Matching) -> DataFrame:
+    """The matches of items that have a shingle at least, from one scan of the texts."""
+    item_shingles = stored(_shingled(item_words, matching.shingle_words).distinct(), "item-shingles")
+    # There are fewer distinct sizes than the longest item has words.
+    sizes = [size for (size,) in item_shingles.select(F.size("shingles")).distinct().collect()] or [1]
+    votes = _Votes.for_items_up_to(max(sizes))
+    items = stored(_items(item_shingles, votes), "items")
+    known = Bitmap.of(items.select(F.explode("wanted")))
+
+    suspects = _suspected(_split(texts, matching.shingle_words), sizes, known, matching)
+    tiles = _tiles(_shingled(suspects, matching.shingle_words), sizes, known, matching)
+    tiles = stored(_windows(tiles, votes, matching).distinct(), "tiles")
+    windows = tiles.selectExpr("tile", "inline(windows)")
+    prints = stored(windows.select("print.*").distinct(), "window-prints")
+    near = stored(_neighbours(prints, items, matching), "near-items")
+    by_pair = joined(windows, near, "print").groupBy("tile", "item")
+    pairs = by_pair.agg(F.expr("collect_list(struct(start, length, distance)) AS spans"))
+    best = _best_windows(pairs.join(tiles.drop("windows").hint("merge"), "tile"), items, matching)
+
+    names = item_shingles.selectExpr("owner AS item_id", "xxhash64(shingles) AS item")
+    n_words = f"best.length + {matching.shingle_words - 1} AS n_words"
+    columns = ("owner.*", "item_id", "best.first_word", n_words, "best.distance", "best.similarity")
+    found = stored(joined(best, names, "item").selectExpr(*columns), "benchmark-matches")
+    release(item_shingles, items, known.table, tiles, prints, near)
+    return found
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each document and item (`item_id`, `text`) found in it, describing the best window.
 
@@ -221,54 +284,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
     `similarity`, the Jaccard similarity with each shingle weighted by its count. Words are runs of letters and
     digits, lower-cased, so punctuation and spacing hide nothing. Of equally good windows the first is named.
 
-    Texts and items that are null or shorter than a shingle match nothing, nor does a text shorter than the item.
+    A text that is shorter than an item is one window. An item that is shorter than a shingle is one shingle, and each
+    such length costs another scan. Null and empty texts and items match nothing.
     Repeated rows of either table count once. Null ids are reported as null.
     Long texts count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
-    item_texts = benchmark.select(F.col("item_id").alias("owner"), whole_text().alias("text"))
-    item_words = _split(item_texts, matching.shingle_words)
-    item_shingles = stored(_shingled(item_words, matching.shingle_words).distinct(), "item-shingles")
-    # There are fewer distinct sizes than the longest item has words.
-    sizes = [size for (size,) in item_shingles.select(F.size("shingles")).distinct().collect()] or [1]
-    votes = _Votes.for_items_up_to(max(sizes))
-    items = stored(_items(item_shingles, votes), "items")
-
     texts = texts_of(docs, digest=text_digest()).selectExpr("struct(doc_id, digest) AS owner", "text")
-    is_known = _is_known(items, "shingle")
-    suspects = _suspected(_split(texts, matching.shingle_words), sizes, is_known, matching)
-    tiles = _tiles(_shingled(suspects, matching.shingle_words), sizes, is_known, matching)
-    probes = _windows(tiles, votes, matching).selectExpr(
-        "*", f"posexplode({matching.block_values('fingerprint')}) AS (block, value)"
-    )
-    differences = matching.block_values("fingerprint ^ item_fingerprint")
-    met_before = f"exists(slice({differences}, 1, block), bits -> bit_count(bits) <= {matching.block_radius})"
-    candidates = (
-        probes.join(broadcast_if_small(_block_index(items, matching), 64), ["size", "block", "value"])
-        .withColumn("distance", F.expr("bit_count(fingerprint ^ item_fingerprint)"))
-        .where(f"distance <= {matching.radius} AND NOT {met_before}")
-        .selectExpr("*", _once("slice(shingles, start + 1, size)", "seen"))
-    )
-
-    shared = """aggregate(repeats, size(array_intersect(seen, wanted)), (total, repeat) ->
-                    total + greatest(least(repeat.weight, size - size(array_remove(seen, repeat.shingle))) - 1, 0))"""
-    contents = broadcast_if_small(items.select("item", "wanted", "repeats"), 64 + 24 * F.size("wanted"))
-    best = (
-        candidates.join(contents, "item")
-        .selectExpr("owner", "item", "size", "origin + start AS first_word", "distance", _once(shared, "shared"))
-        .withColumn("similarity", F.expr("shared / (2 * size - shared)"))
-        .where(F.col("similarity") >= matching.similarity)
-        .groupBy("owner", "item", "size")
-        .agg(F.expr("min(struct(-similarity AS rank, first_word, distance, similarity)) AS best"))
-    )
-    names = broadcast_if_small(item_shingles.selectExpr("owner AS item_id", "xxhash64(shingles) AS item"), 64)
-    return best.join(names, "item").selectExpr(
-        "owner.*",
-        "item_id",
-        "best.first_word",
-        f"size + {matching.shingle_words - 1} AS n_words",
-        "best.distance",
-        "best.similarity",
-    )
+    item_texts = benchmark.select(F.col("item_id").alias("owner"), whole_text().alias("text"))
+    words, width = _split(item_texts, matching.least_words), F.least(F.size("words"), F.lit(matching.shingle_words))
+    widths = sorted(own for (own,) in words.select(width).distinct().collect()) or [matching.shingle_words]
+    found = (_matches(texts, words.where(width == own), replace(matching, shingle_words=own)) for own in widths)
+    return reduce(DataFrame.union, found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 import regex
 import xxhash
 
-from assayflow.llm import decontamination
+from assayflow.llm import bitmaps, decontamination, joins
 from assayflow.llm.decontamination import Matching, benchmark_matches, drop_contaminated
+from assayflow.llm.scratch import stored
 from tests.llm.corpus import bag, edited, kept_rows, odd_rows, prose, table
 
 CHANT = "ra ta ta ra mi " * 8
@@ -22,13 +23,14 @@ ITEMS = [
     (8, None),
     (1, prose(14, 101)),
     (None, prose(20, 109)),
+    (10, "two words"),
 ]
 ROWS = [
     (1, ITEMS[0][1]),
     (2, f'{prose(90, 2)}: "{ITEMS[1][1].title().replace(" ", ",\n", 9)}" {prose(31, 3)}'),
     (3, f"{prose(127, 4)} {edited(ITEMS[2][1], 20, 90)} {ITEMS[0][1]}"),
     (4, f"{prose(15, 5)} {edited(ITEMS[1][1], 30)} {prose(9, 6)}"),
-    (5, f"{prose(15, 7)} {edited(ITEMS[1][1], 10, 20, 30, 40)} too few words"),
+    (5, f"{prose(15, 7)} {edited(ITEMS[1][1], 10, 20, 30, 40)} too few good words, two words"),
     (6, " ".join(ITEMS[2][1].split()[:70]) + " " + prose(100, 8)),
     (7, CHANT * 3),
     (8, "ra ta ta ra mi ra ta ta ra " + prose(60, 9)),
@@ -36,14 +38,18 @@ ROWS = [
     (9, prose(30, 11)),
     (1, ITEMS[0][1]),
     (None, f"{ITEMS[0][1]} {ITEMS[0][1]}"),
+    (10, ITEMS[1][1].rpartition(" ")[0]),
+    (11, edited(ITEMS[2][1], 70).split(" ", 6)[-1]),
+    (12, f"{prose(20, 12)} Too few, words!"),
+    (13, ITEMS[1][1].split(" ", 20)[-1]),
 ]
 
 
-def shingles_of(text: str | None) -> list[int]:
+def shingles_of(text: str | None, width: int) -> list[int]:
     words, hashes = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()), []
-    for at in range(len(words) - 4):
+    for at in range(len(words) - width + 1):
         value = 42
-        for word in words[at : at + 5]:
+        for word in words[at : at + width]:
             value = xxhash.xxh64_intdigest(word.encode(), value)
         hashes.append(value)
     return hashes
@@ -56,15 +62,17 @@ def simhash_bits(shingles: list[int]) -> np.ndarray:
 def every_window_against_every_item(matching: Matching, rows: list = ROWS, items: list = ITEMS) -> Counter:
     found = Counter()
     for doc_id, text in set(rows):
-        shingles = shingles_of(text)
-        for item_id, wanted in ((item_id, shingles_of(item)) for item_id, item in set(items)):
-            passing = []
-            for start in range(len(shingles) - len(wanted) + 1 if wanted else 0):
+        for item_id, item in set(items):
+            if (n_words := len(shingles_of(item, 1))) < matching.least_words:
+                continue
+            width, passing = min(n_words, 5), []
+            shingles, wanted = shingles_of(text, width), shingles_of(item, width)
+            for start in range(max(len(shingles) - len(wanted) + 1, 1) if shingles else 0):
                 seen = shingles[start : start + len(wanted)]
                 similarity = (Counter(seen) & Counter(wanted)).total() / (Counter(seen) | Counter(wanted)).total()
                 distance = int((simhash_bits(seen) != simhash_bits(wanted)).sum())
                 if similarity >= matching.similarity and distance <= matching.radius:
-                    passing.append((doc_id, item_id, start, len(wanted) + 4, distance, similarity))
+                    passing.append((doc_id, item_id, start, len(seen) + width - 1, distance, similarity))
             found.update(sorted(passing, key=lambda match: -match[-1])[:1])
     return found
 
@@ -85,7 +93,7 @@ def test_matches_equal_those_of_all_windows_and_items(spark, items, matching):
 
 
 def test_an_overfull_bitmap_changes_nothing(spark, items, monkeypatch, at_scale):
-    monkeypatch.setattr(decontamination, "MOST_BITMAP_WORDS", 1)
+    monkeypatch.setattr(bitmaps, "MOST_WORDS", 1)
     assert matches(table(spark, ROWS), items, Matching()) == every_window_against_every_item(Matching())
 
 
@@ -111,13 +119,43 @@ def test_edited_items_are_found_at_every_offset_from_the_probed_shingles(spark):
 
 def test_only_contaminated_rows_go(spark, items):
     docs = table(spark, ROWS + odd_rows())
-    clean = [ROWS[at] for at in (4, 5, 7, 9)]
+    clean = [ROWS[at] for at in (4, 5, 7, 9, 15)]
     assert kept_rows(drop_contaminated(docs, items), docs) == Counter(clean + odd_rows())
 
 
-def test_the_plan_runs_no_python(spark, items, capsys):
-    benchmark_matches(table(spark, ROWS), items).explain()
-    assert not regex.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
+def test_the_radius_loses_few_edited_or_shortened_items(spark):
+    sources = [(at, prose(50 + at, 200 + at)) for at in range(40)]
+    rows = [(at, f"{prose(5, at)} {edited(item, 10 + at)} {prose(3, at)}") for at, item in sources]
+    rows += [(100 + at, " ".join(item.split()[at % 3 : -1 - at % 7])) for at, item in sources]
+    benchmark = spark.createDataFrame(sources, "item_id long, text string")
+    similar = {match[:2] for match in every_window_against_every_item(Matching(radius=64), rows, sources)}
+    found = {match[:2] for match in matches(table(spark, rows), benchmark, Matching())}
+    assert len(similar) == len(rows) and found <= similar and len(found) >= 0.95 * len(similar)
+
+
+def test_a_common_item_is_found_in_all_its_holders_without_broadcasts(spark, at_scale):
+    sources = [(at, prose(50, 300 + at)) for at in range(3)]
+    rows = [(at, f"{prose(at % 7, at)} {edited(sources[at % 10 == 0][1], at)} {prose(4, at)}") for at in range(90)]
+    benchmark = spark.createDataFrame(sources, "item_id long, text string")
+    expected = every_window_against_every_item(Matching(), rows, sources)
+    assert expected.total() > 80 and matches(table(spark, rows * 2), benchmark, Matching()) == expected
+
+
+@pytest.mark.parametrize("size", [2**13, 2**13 + 1, 2**16])
+def test_counters_hold_the_votes_of_long_items(spark, size):
+    shingles = np.random.default_rng(size).integers(0, 2**64, size, np.uint64) | np.uint64(2**63 + 2**31 + 1)
+    shingled = spark.createDataFrame([(shingles.view(np.int64).tolist(),)], "shingles array<long>")
+    item = decontamination._items(shingled, decontamination._Votes.for_items_up_to(size)).first()
+    assert item.item_fingerprint == np.packbits(simhash_bits(shingles)).view(np.int64)[0]
+
+
+def test_plans_run_no_python_and_copy_the_bitmap_into_no_row(spark, items, capsys, monkeypatch):
+    for module in (bitmaps, decontamination, joins):
+        monkeypatch.setattr(module, "stored", lambda df, name: df.explain() or stored(df, name))
+    benchmark_matches(table(spark, ROWS), items.where("item_id = 2"))
+    plans = capsys.readouterr().out
+    assert not regex.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+    assert "Subquery" in plans and "AS bitmap" not in plans
 
 
 def test_empty_tables_match_nothing(spark, items):
