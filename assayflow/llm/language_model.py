@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.functions.segments import offsets_of, run_offsets, scrambled
-from assayflow.llm.arrays import as_lists, coded, from_lists, reduce_each
-from assayflow.llm.scratch import stored
+from assayflow.llm.arrays import as_lists, coded, from_lists, owners, reduce_each
+from assayflow.llm.scratch import release, stored
 from assayflow.llm.texts import Words, chunks, document_id, texts_of
 
 BLOCK_TOKENS = 2**20
@@ -41,7 +41,8 @@ BUCKETS = 64
 POOLS_PER_DOUBLING = 32
 MOST_STEPS, TOLERANCE = 1000, 1e-9
 
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+_SCORES = """doc_id long, held_out boolean, n_tokens long, n_known long,
+             base_score double, score double, unseen_score double"""
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ class Mixture:
     """What the model needs besides n-gram counts: the totals of the training texts, and `weights[n - 1][bucket]`."""
 
     texts: int
-    tokens: int
+    tokens: int | np.ndarray
     vocabulary: int
     weights: tuple[np.ndarray, ...] = ()
 
@@ -71,6 +72,14 @@ class Mixture:
             mixed += weights[bucket] * (estimate - mixed)
         return mixed
 
+    def scores(self, counts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Each text's log10 probability."""
+        return reduce_each(np.add, np.log10(self.probabilities(counts, offsets)), offsets, float)
+
+    def without_each(self, lengths: np.ndarray) -> "Mixture":
+        """The totals that each token of some training texts would meet if its own text were left out."""
+        return replace(self, texts=self.texts - 1, tokens=self.tokens - lengths.repeat(lengths))
+
 
 @dataclass(frozen=True)
 class ScoredCorpus:
@@ -194,6 +203,13 @@ def _token_counts(block: pa.Table, answers: pa.Table, *columns: str) -> np.ndarr
     return np.stack(counts, axis=1)
 
 
+def _own_counts(block: pa.Table, offsets: np.ndarray, orders: int) -> np.ndarray:
+    """For each order and token of a block, how often the n-gram that ends there occurs in the token's own text."""
+    text = scrambled(owners(offsets).astype(np.uint64))
+    places = (coded(hashes ^ text)[0] for hashes in itertools.islice(_ngrams(block), orders))
+    return np.stack([np.bincount(place)[place] for place in places])
+
+
 def _per_block(blocks: DataFrame, answers: DataFrame, work: Callable, schema: str) -> DataFrame:
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(work, schema)
 
@@ -224,6 +240,7 @@ def _tuned(blocks: DataFrame, answers: DataFrame, mixture: Mixture, orders: int)
         pooled = pools(mixture).toArrow()
         learned = learn_weights(*(pooled[name].to_numpy() for name in ("bucket", "ratio", "tokens")))
         mixture = replace(mixture, weights=(*mixture.weights, learned))
+    release(held_out)
     return mixture.weights
 
 
@@ -239,7 +256,8 @@ def score_documents(
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and then an end token. Scores have
     `doc_id`, `held_out`, `n_tokens`, `n_known` (seen in training), `base_score` (the log10 probability under
-    add-one unigrams) and `score` (under the model, with the counts of all training texts).
+    add-one unigrams), `score` (under the model, with the counts of all training texts) and `unseen_score`.
+    That one leaves out the row's own counts, so it ranks training and held-out rows on one scale.
 
     A null, empty or blank text is just the end token. Every row counts and is scored, whatever its id. Without
     training texts all scores are 0; without `tuning` texts all weights are one half.
@@ -264,13 +282,19 @@ def score_documents(
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         (counts,), (lengths, _) = _token_counts(block, answers, "counts"), from_lists(block["lengths"])
         offsets, add_one = offsets_of(lengths), (counts[0] + 1) / (mixture.tokens + mixture.vocabulary + 1)
+        is_held_out, seen = block["role"][0].as_py() == HELD_OUT, mixture.scores(counts, offsets)
+        if is_held_out:
+            unseen = seen
+        else:
+            unseen = mixture.without_each(lengths).scores(counts - _own_counts(block, offsets, order), offsets)
         columns = {
             "doc_id": pc.list_flatten(block["doc_ids"]),
-            "held_out": np.full(len(lengths), block["role"][0].as_py() == HELD_OUT),
+            "held_out": np.full(len(lengths), is_held_out),
             "n_tokens": lengths,
             "n_known": reduce_each(np.add, counts[0] > 0, offsets),
             "base_score": reduce_each(np.add, np.log10(add_one), offsets, float),
-            "score": reduce_each(np.add, np.log10(mixture.probabilities(counts, offsets)), offsets, float),
+            "score": seen,
+            "unseen_score": unseen,
         }
         return pa.table(columns)
 

@@ -51,8 +51,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under unigrams and under a trigram model, learned from six in seven."""
     scored = score_documents(_documents(spark, data_dir), held_out=F.expr("crc32(CAST(doc_id AS string)) % 7 = 2"))
-    train_tokens = f"{scored.mixture.tokens}L AS train_tokens"
-    return scored.scores.selectExpr("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    train_tokens, scores = f"{scored.mixture.tokens}L AS train_tokens", ("base_score", "score", "unseen_score")
+    return scored.scores.selectExpr("doc_id", "held_out", "n_tokens", "n_known", train_tokens, *scores)
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,10 +77,22 @@ def test_scores_match_brute_force(scored, model):
     both = scored.scores.collect(), expected
     found, expected = (sorted(rows, key=lambda row: (str(row[0]), row[2])) for rows in both)
     assert [row[:4] for row in found] == [row[:4] for row in expected]
-    np.testing.assert_allclose([row[4:] for row in found], [row[4:] for row in expected], rtol=1e-9)
+    np.testing.assert_allclose([row[4:6] for row in found], [row[4:] for row in expected], rtol=1e-9)
     assert (scored.mixture.tokens, scored.mixture.vocabulary) == (model.contexts[()], model.vocabulary)
 
 
+@pytest.mark.parametrize("doc_id", [0, 2, 6, 33, 9002, 9008])
+def test_unseen_scores_are_those_of_a_model_that_never_counted_the_row(scored, model, doc_id):
+    at = [own for own, _ in ROWS].index(doc_id)
+    others = Model([text for own, text in ROWS[:at] + ROWS[at + 1 :] if remainder(own) != 1], model.vocabulary)
+    expected = sum(math.log10(others.probability(event, scored.mixture.weights)) for event in events(ROWS[at][1]))
+    assert scored.scores.where(F.col("doc_id") == doc_id).collect()[0].unseen_score == pytest.approx(expected)
+
+
+def test_a_lone_training_text_is_unseen_under_the_uniform_distribution(spark):
+    assert scored_corpus(spark, [(0, "one two one")]).scores.first().unseen_score == pytest.approx(-4 * math.log10(4))
+
+
 def test_weights_are_those_of_the_tuning_texts_with_their_counts_deleted(scored, model):
     rest = Model([text for doc_id, text in ROWS if remainder(doc_id) not in (1, 2)], model.vocabulary)
     tuning, weights = [event for doc_id, text in ROWS if remainder(doc_id) == 2 for event in events(text)], []
