@@ -1,5 +1,6 @@
 """The license notices here are made up for the tests."""
 
+import random
 import re
 from collections import Counter
 
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from assayflow.llm.license_rules import BASE_RULES, HINT, LINK, NAME, RULES, Rule
+from assayflow.llm.license_rules import BASE_RULES, GRANT, HINT, LINK, NAME, RULES, Rule
 from assayflow.llm.licenses import Match, resolve, scan_licenses
 from tests.llm.corpus import bag, lowered, odd_rows, prose, table
 
@@ -55,16 +56,40 @@ def test_the_keyword_of_a_rule_hides_none_of_its_matches(matches):
     assert not [rule for rule, match in zip(RULES + BASE_RULES, matches) if rule.keyword not in match.split(" ")]
 
 
-@given(st.lists(st.tuples(st.integers(0, 12), st.integers(1, 5), st.sampled_from([HINT, NAME, LINK])), max_size=8))
-def test_resolution_matches_comparing_all_pairs(spans):
-    matches = [Match(at, at + n, place, Rule("", kind, "", ""), 1) for place, (at, n, kind) in enumerate(spans)]
-
+def resolved_by_all_pairs(matches: list[Match]) -> list[Match]:
     def rank(match: Match) -> tuple:
         return match.end - match.start, match.rule.evidence.priority, -match.place
 
     outer = [m for m in matches if not any(o.start <= m.start < m.end <= o.end and rank(o) > rank(m) for o in matches)]
     kept = [m for m in outer if not any(o.start < m.end and m.start < o.end and rank(o)[1] > rank(m)[1] for o in outer)]
-    assert resolve(matches) == sorted(kept, key=lambda match: match.start)
+    return sorted(kept, key=lambda match: match.start)
+
+
+@given(st.lists(st.tuples(st.integers(0, 12), st.integers(1, 5), st.sampled_from([HINT, NAME, LINK])), max_size=8))
+def test_resolution_matches_comparing_all_pairs(spans):
+    matches = [Match(at, at + n, place, Rule("", kind, "", ""), 1) for place, (at, n, kind) in enumerate(spans)]
+    assert resolve(matches) == resolved_by_all_pairs(matches)
+
+
+def detected_by_every_rule(text: str) -> list[tuple]:
+    spaced, matches = " ".join(["", *re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text)), ""]), []
+    for place, rule in enumerate(RULES):
+        for found in re.finditer(f" (?:{rule.pattern})(?= )", spaced):
+            grant = re.search(f" {GRANT}$", spaced[: found.start()])
+            start, end = (spaced.count(" ", 0, at) for at in found.span())
+            matches.append(Match(start, end, place, rule, not (grant and grant["denial"])))
+    kept = (match for match in resolved_by_all_pairs(matches) if match.rule.label and match.confidence)
+    return [(match.rule.label, match.rule.evidence.name, match.start, match.end - match.start) for match in kept]
+
+
+@settings(deadline=None, max_examples=3, suppress_health_check=list(HealthCheck))
+@given(st.tuples(*(st.from_regex(rule.pattern, fullmatch=True) for rule in RULES)))
+def test_the_scan_matches_running_every_rule_without_its_gate(spark, wordings):
+    dice, pieces = random.Random(0), [*wordings, *NOTICES, *(prose(2, seed) for seed in range(60))]
+    texts = [", ".join([wording.title(), *dice.sample(pieces, 4)]) for wording in wordings]
+    found = scan_licenses(table(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [[tuple(one)[:4] for one in row.detections] for row in found] == list(map(detected_by_every_rule, texts))
+    assert sum(len(row.detections) for row in found) > len(RULES)
 
 
 def test_odd_rows_and_many_notices_in_one_text(spark):
