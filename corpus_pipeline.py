@@ -3,9 +3,11 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <output folder>
 
 The data folder holds the tables `documents` and `benchmark`. Each stage is written as Parquet and read by the next.
+After a stop, the same command goes on with the first stage that was not finished.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from assayflow.llm.pieces import encode_documents
 from assayflow.llm.quality import drop_low_quality
 from assayflow.llm.queries import BOILERPLATE, PIECE_MODEL, tokenizer_path
 from assayflow.llm.simhash import drop_near_duplicates
+from assayflow.llm.stage_tables import StageTables
 from assayflow.runtime import build_session, new_run_folder
 from assayflow.sources.tables import read_table
 
@@ -78,14 +81,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`, each into a new `<output>/<stage>`, and return the last one's table.
+    """Apply all stages to `documents`, each into `<output>/<stage>`, and return the last one's table.
 
+    Stages that an earlier run on the same input has finished there are not repeated; see `StageTables`.
     Without `output`, the tables go to a new folder in the session's shared one.
     """
-    docs, output = read_table(spark, sf_dir, "documents"), output or new_run_folder(spark, "corpus")
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    tables = StageTables.of(output or new_run_folder(spark, "corpus"), docs, benchmark)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        docs = tables.once(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
