@@ -51,5 +51,23 @@ def test_the_ids_decode_to_what_was_kept(stages):
     assert bag(decoded, "doc_id", "text") == bag(stages["decontamination"], "doc_id", "text")
 
 
+def test_a_stopped_run_goes_on_with_the_unfinished_stage(spark, tmp_path, monkeypatch):
+    folder, calls = data_folder(spark, tmp_path, ROWS[:7]), []
+
+    def stage(name: str, condition: str) -> tuple:
+        return name, lambda spark, docs, folder: calls.append(name) or docs.where(condition)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a", "doc_id > 1"), stage("b", "1 / (doc_id - 12) > 0")])
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.run(spark, folder, f"{folder}/out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a", "doc_id > 1"), stage("b", "doc_id > 12")])
+    for _ in range(2):
+        assert bag(corpus_pipeline.run(spark, folder, f"{folder}/out"), "doc_id") == {(13,): 1, (14,): 1}
+    assert calls == ["a", "b", "b"]
+
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, data_folder(spark, tmp_path / "other", ROWS[:2]), f"{folder}/out")
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).isEmpty()
