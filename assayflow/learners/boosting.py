@@ -5,11 +5,12 @@ histograms of their errors are merged. Just the smaller of two siblings is count
 parent. MLlib's booster starts from a full-weight tree, gives log-loss leaves no Newton step, and scans for each fold
 and setting separately. Here hundreds of ensembles share each scan, and those of one shape advance as one *team*.
 
+Trees may have any depth. Only the nodes that exist take room, and a level that is too wide for one scan takes several.
+
 Rows keep no state between scans but what is stored with them from time to time, and replay the few levels since.
 So a lost executor costs no more than reading its partitions again.
 """
 
-import itertools
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayflow.functions.columns import LABEL
 from assayflow.functions.matrices import split_by, to_matrix, to_vector
-from assayflow.functions.segments import offsets_of, ranges
+from assayflow.functions.segments import offsets_of, ranges, run_offsets
 from assayflow.learners.base import BatchPredictor, Learner, TreePredictor, Trial, grouped, view_labels
 from assayflow.learners.binning import MOST_BINS, bin_edges, binned
 from assayflow.learners.blocks import spread
@@ -30,14 +31,18 @@ from assayflow.learners.linear import sigmoid
 from assayflow.operators.batches import HeldTable, fan_in_for, held_for_scans, map_batches, merge_by_key
 from assayflow.runtime import table_of_rows
 
-# The histograms of a level double with each one, and all of an ensemble's must fit a task.
-DEEPEST = 10
 # Ensembles share their scans while their histograms have about so many cells at most.
 CELLS_PER_BATCH = 2**21
+# In that sum, deeper trees count as this deep.
+PLANNED_DEPTH = 12
+# A scan counts at most so many cells for a team, or else one node.
+CELLS_PER_SCAN = 2**22
 # The rows' margins are stored anew after a scan for each input, within these limits. A replay then costs about a scan.
 FEWEST_SCANS_PER_CHECKPOINT, MOST_SCANS_PER_CHECKPOINT = 32, 100
 # No bin is above this one, so a node that is not split sends all its rows left.
 NOT_SPLIT = MOST_BINS - 1
+# Where rows wait that have reached a leaf. As an index it is the extra last entry of a move's arrays.
+RESTING = -1
 # A split must take more than rounding noise from each row's squared error.
 LEAST_GAIN = 1e-20
 
@@ -45,95 +50,165 @@ LEAST_GAIN = 1e-20
 _SLABS = "slab binary"
 
 
-class Ensemble(NamedTuple):
-    """Complete binary trees, by tree and node in heap order. A row goes right if its bin is above `last_left`."""
+class Nodes(NamedTuple):
+    """A row goes to a node's `left` child, or to the node after that one if its bin is above `last_left`.
+
+    A leaf is its own left child. `value` is what a node adds to the margin if it is a leaf.
+    """
 
-    start: float
-    logistic: bool
-    depth: int
     feature: np.ndarray
     last_left: np.ndarray
     gain: np.ndarray
-    leaves: np.ndarray
-    leaf_rows: np.ndarray
+    left: np.ndarray
+    rows: np.ndarray
+    value: np.ndarray
+
+
+class Ensemble(NamedTuple):
+    """The `nodes` of all trees, each tree's from its root on and before the next one's."""
+
+    start: float
+    logistic: bool
+    roots: np.ndarray
+    nodes: Nodes
 
     def margins(self, bins: np.ndarray) -> np.ndarray:
         """By tree and row, the margin once that tree has been added."""
-        trees, position = np.arange(len(self.leaves))[:, None], np.zeros(len(bins), np.intp)
-        for level in range(self.depth):
-            node = trees * self.feature.shape[1] + 2**level - 1 + position
-            position = 2 * position + (bins[np.arange(len(bins)), self.feature.take(node)] > self.last_left.take(node))
-        return self.start + np.cumsum(self.leaves[trees, position], axis=0)
+        nodes, node, rows = self.nodes, self.roots[:, None].repeat(len(bins), axis=1), np.arange(len(bins))
+        while ((left := nodes.left.take(node)) != node).any():
+            node = left + (bins[rows, nodes.feature.take(node)] > nodes.last_left.take(node))
+        return self.start + np.cumsum(nodes.value.take(node), axis=0)
+
+
+class _Move(NamedTuple):
+    """What the rows of a level do, by node. `steps` are by node and side, and None if no row reaches a leaf.
+
+    `left` is the number of the left child in the next level, and None if the trees end here.
+    """
+
+    feature: np.ndarray
+    last_left: np.ndarray
+    steps: np.ndarray | None
+    left: np.ndarray | None
+
+
+def _best_cuts(left: np.ndarray) -> tuple[np.ndarray, ...]:
+    """By node, from running histograms: the cell where the variance falls most, its gain, its sums and the node's."""
+    whole = left[:, :, -1:]
+    share = left[1] / np.maximum(whole[1], 1)
+    balance, excess = share * (whole[1] - left[1]), left[0] - share * whole[0]
+    # In single precision, cuts that part the rows alike tie however their errors were added up.
+    gains = (excess * excess / np.where(balance > 0, balance, np.inf)).astype(np.float32)
+    best = np.arange(len(gains)), gains.argmax(axis=1)
+    return best[1], gains[best], left[:, *best], whole[:, :, 0].copy()
 
 
 class _Team:
-    """Ensembles of one width and depth. A level's nodes are numbered through them all, so k has children 2k, 2k + 1."""
+    """Ensembles of one width and depth. A level's nodes are numbered through them all, siblings side by side."""
 
     def __init__(self, trials: Sequence[Trial], starts: Mapping[int, float], logistic: bool, bins: int):
         self.keys = sorted(set(map(_ensemble_key, trials)))
         self.views, (self.width, *_), self.rates, (self.depth, *_) = map(np.array, zip(*self.keys))
         self.starts, self.logistic, self.bins = np.array([starts[view] for view in self.views]), logistic, bins
-        self.scans = self.depth * max(trial.setting["trees"] for trial in trials)
-        # For each level so far: the features, the last bins on the left and, below a tree's last, the leaves' values.
-        self.moves, self._gains, self._leaf_rows = [], [], []
-        # Which nodes of the level have to be counted, and the running histograms of their parents. Roots have neither.
-        self.is_counted = self._parents = None
-
-    def task(self, since: int) -> "_Errand":
-        """What tasks need to know if their rows have made the moves before that one."""
-        return _Errand(self.views, self.width, self.bins, self.logistic, self.moves[since:], self.is_counted)
+        self.trees_to_grow = max(trial.setting["trees"] for trial in trials)
+        self._most_counted = max(CELLS_PER_SCAN // (self.width * bins), 1)
+        # The moves that the stored rows have not made yet.
+        self.moves: list[_Move] = []
+        # All nodes so far and their members, level by level.
+        self._levels, self._owners, self._roots, self._size = [], [], [], 0
+        self._open(np.arange(len(self.keys)), 0)
+
+    def _open(self, members: np.ndarray, level: int) -> None:
+        self._members, self._level, self._cuts, self._parents = members, level, [], None
+        self._counted = np.arange(min(self._most_counted, len(members)))
+
+    def task(self) -> "_Errand":
+        """What tasks need to know for the next scan."""
+        slots = np.full(len(self._members) + 1, -1)
+        slots[self._counted] = np.arange(len(self._counted))
+        counts_all = self._level == 0 and len(self._counted) == len(self._members)
+        return _Errand(self.views, self.width, self.bins, self.logistic, [*self.moves], None if counts_all else slots)
 
     def advance(self, counted: np.ndarray) -> None:
-        """Split a level where the variance of the errors falls most, given the histograms of all rows."""
+        """Find the cuts of some nodes from the histograms of all rows, and split the level once it has them all."""
         left = counted.reshape(-1, self.bins).cumsum(axis=1).reshape(len(counted), -1, self.width * self.bins)
         if self._parents is not None:
-            siblings = np.empty((len(left), len(self.is_counted), left.shape[2]))
-            siblings[:, self.is_counted], siblings[:, ~self.is_counted] = left, self._parents - left
+            siblings = np.empty((len(left), len(self._members), left.shape[2]))
+            siblings[:, self._counted], siblings[:, self._counted ^ 1] = left, self._parents - left
             left = siblings
-        whole = left[:, :, -1:]
-        share = left[1] / np.maximum(whole[1], 1)
-        balance, excess = share * (whole[1] - left[1]), left[0] - share * whole[0]
-        # In single precision, cuts that part the rows alike tie however their errors were added up.
-        gains = (excess * excess / np.where(balance > 0, balance, np.inf)).astype(np.float32)
-
-        best, whole = (np.arange(len(gains)), gains.argmax(axis=1)), whole[:, :, 0]
-        is_split = gains[best] > LEAST_GAIN * whole[1]
-        on_left = np.where(is_split, left[:, *best], whole)
-        self.is_counted, self._parents = ((2 * on_left[1] <= whole[1])[:, None] ^ [False, True]).ravel(), left
-        leaves = None
-        if (len(self.moves) + 1) % self.depth == 0:
-            sums = np.stack([on_left, whole - on_left], axis=2).reshape(len(whole), -1)
-            # Errors are divided by counts, or under log-loss by the curvatures that follow those.
-            divisor = np.where((sums[1] > 0) & (sums[-1] > 1e-150), sums[-1], np.inf)
-            leaves, self.is_counted, self._parents = self.rates.repeat(2**self.depth) * sums[0] / divisor, None, None
-            self._leaf_rows.append(sums[1].astype(np.int64))
-        feature, last_left = best[1] // self.bins * is_split, np.where(is_split, best[1] % self.bins, NOT_SPLIT)
-        self.moves.append((feature.astype(np.min_scalar_type(self.width)), last_left.astype(np.uint8), leaves))
-        self._gains.append(gains[best] * is_split)
+        self._cuts.append(_best_cuts(left))
+        if (done := sum(len(cuts[0]) for cuts in self._cuts)) < len(self._members):
+            self._counted = np.arange(done, min(done + self._most_counted, len(self._members)))
+        else:
+            self._split(left if len(self._cuts) == 1 else None)
+
+    def _split(self, histograms: np.ndarray | None) -> None:
+        cell, gain, on_left, whole = (np.concatenate(parts, axis=-1) for parts in zip(*self._cuts))
+        is_split = gain > LEAST_GAIN * whole[1]
+        feature, last_left = cell // self.bins * is_split, np.where(is_split, cell % self.bins, NOT_SPLIT)
+        child, own = np.where(is_split, 2 * is_split.cumsum() - 2, RESTING), np.arange(len(cell))
+        if self._level == 0:
+            self._roots.append(self._size + own)
+        cuts = feature, last_left, gain * is_split, np.where(is_split, len(own) + child, own)
+        level = self._record(self._members, whole, *cuts)
+        steps = np.append(level.value * ~is_split, 0).repeat(2)
+
+        members = self._members[is_split].repeat(2)
+        sums = np.stack([on_left, whole - on_left], axis=2)[:, is_split].reshape(len(whole), -1)
+        if is_last := self._level + 1 == self.depth or not len(members):
+            blank = np.zeros(len(members), int)
+            leaves = self._record(members, sums, blank, blank + NOT_SPLIT, blank, np.arange(len(members)))
+            steps[:-2][is_split.repeat(2)] = leaves.value
+            self.trees_to_grow -= 1
+            self._open(np.arange(len(self.keys)), 0)
+        else:
+            self._open(members, self._level + 1)
+            if histograms is not None and is_split.sum() <= self._most_counted:
+                self._counted = np.arange(0, len(members), 2) + (sums[1, ::2] > sums[1, 1::2])
+                self._parents = histograms if is_split.all() else histograms[:, is_split]
+        ways = np.append(level.feature, np.uint8(0)), np.append(level.last_left, np.uint8(NOT_SPLIT))
+        self.moves.append(_Move(*ways, steps if steps.any() else None, None if is_last else np.append(child, RESTING)))
+
+    def _record(self, members: np.ndarray, sums: np.ndarray, *cuts: np.ndarray) -> Nodes:
+        """File nodes by their sums, and their feature, last left bin, gain and left child counted from the first."""
+        feature, last_left, gain, left = cuts
+        # Errors are divided by counts, or under log-loss by the curvatures that follow those.
+        value = self.rates[members] * sums[0] / np.where((sums[1] > 0) & (sums[-1] > 1e-150), sums[-1], np.inf)
+        compact = feature.astype(np.min_scalar_type(self.width)), last_left.astype(np.uint8), gain.astype(np.float32)
+        self._levels.append(Nodes(*compact, self._size + left, sums[1].astype(np.int64), value))
+        self._owners.append(members)
+        self._size += len(members)
+        return self._levels[-1]
 
     def ensembles(self) -> dict[tuple, Ensemble]:
         """The finished members."""
-
-        def by_member(levels: Sequence[np.ndarray], per_tree: int) -> np.ndarray:
-            trees = itertools.batched((level.reshape(len(self.keys), -1) for level in levels), per_tree)
-            return np.stack([np.hstack(tree) for tree in trees], axis=1)
-
-        (feature, last_left, leaves), depth = zip(*self.moves), int(self.depth)
-        inner = [by_member(levels, depth) for levels in (feature, last_left, self._gains)]
-        outer = [by_member(levels, 1) for levels in (leaves[depth - 1 :: depth], self._leaf_rows)]
-        members = zip(self.keys, self.starts, *inner, *outer)
-        return {key: Ensemble(start, self.logistic, depth, *arrays) for key, start, *arrays in members}
+        owners, nodes = np.concatenate(self._owners), Nodes(*map(np.concatenate, zip(*self._levels)))
+        order, found = owners.argsort(kind="stable"), {}
+        by_member = np.split(order, run_offsets(owners[order])[1:-1])
+        for key, start, roots, own in zip(self.keys, self.starts, np.transpose(self._roots), by_member):
+            renumbered = own.searchsorted(nodes.left[own]).astype(np.int32)
+            picked = Nodes(*(column[own] for column in nodes))._replace(left=renumbered)
+            found[key] = Ensemble(start, self.logistic, own.searchsorted(roots), picked)
+        return found
 
 
 class _Errand(NamedTuple):
-    """A team as a task sees it. A slab has one entry for each member and row of that member's view."""
+    """A team as a task sees it. A slab has one entry for each member and row of that member's view.
+
+    `slots` gives each node its histogram, or -1 if it is not counted; it is None if all rows are, in their roots.
+    """
 
     views: np.ndarray
     width: int
     bins: int
     logistic: bool
-    moves: Sequence[tuple]
-    is_counted: np.ndarray | None
+    moves: Sequence[_Move]
+    slots: np.ndarray | None
+
+    @property
+    def nodes(self) -> int:
+        """How many nodes are counted."""
+        return len(self.views) if self.slots is None else int(self.slots.max()) + 1
 
     def entries(self, views: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each entry's member and row."""
@@ -145,22 +220,22 @@ class _Errand(NamedTuple):
         """Each entry's margin and node after the moves."""
         member, row = self.entries(views)
         row_start = row * bins.shape[1]
-        for feature, last_left, leaves in self.moves:
-            node = 2 * node + (bins.take(row_start + feature.take(node)) > last_left.take(node))
-            if leaves is not None:
-                margin, node = margin + leaves.take(node), member
+        for feature, last_left, steps, left in self.moves:
+            goes_right = bins.take(row_start + feature.take(node)) > last_left.take(node)
+            if steps is not None:
+                margin = margin + steps.take(2 * node + goes_right)
+            node = member if left is None else left.take(node) + goes_right
         return margin, node
 
     def histograms(self, slabs: Iterable[tuple]) -> np.ndarray:
         """The errors, the counts and under log-loss the curvatures, by counted node, input and bin."""
-        nodes = len(self.views) if self.is_counted is None else len(self.is_counted) // 2
-        node_cells = self.width * self.bins
+        nodes, node_cells = self.nodes, self.width * self.bins
         sums = np.zeros((2 + self.logistic, nodes * node_cells))
         for views, bins, labels, state in slabs:
             (margin, node), (_, row) = self.caught_up(views, bins, *state), self.entries(views)
-            if self.is_counted is not None:
-                chosen = np.flatnonzero(self.is_counted.take(node))
-                margin, node, row = margin[chosen], node[chosen] >> 1, row[chosen]
+            if self.slots is not None:
+                chosen = np.flatnonzero((slot := self.slots.take(node)) >= 0)
+                margin, node, row = margin[chosen], slot[chosen], row[chosen]
             first, fitted = node.min(initial=nodes), sigmoid(margin) if self.logistic else margin
             cells = (node[:, None] - first) * node_cells + np.arange(self.width) * self.bins
             cells += bins[:, : self.width][row]
@@ -195,39 +270,38 @@ class BoostedPredictor(BatchPredictor, TreePredictor):
         return [scores[trial.id] for trial in trials]
 
     def input_gains(self, trial: Trial) -> np.ndarray:
-        ensemble, trees = self.ensembles[_ensemble_key(trial)], trial.setting["trees"]
-        return np.bincount(ensemble.feature[:trees].ravel(), ensemble.gain[:trees].ravel(), trial.width)
+        _, _, roots, nodes = self.ensembles[_ensemble_key(trial)]
+        end = np.append(roots, len(nodes.gain))[trial.setting["trees"]]
+        return np.bincount(nodes.feature[:end], nodes.gain[:end], trial.width)
 
     def node_table(self, spark: SparkSession, trial_id: int, inputs: Sequence[str]) -> DataFrame:
         """A trial's model as (tree, node, feature, threshold, n, value); empty if it was not fitted.
 
         Tree 0 is the starting value. Roots are node 1, and rows up to the threshold go from node k to 2k, the
         others to 2k + 1. `n` counts training rows, and a row's margin is the sum of the values of its leaves.
+        These numbers fit trees of up to 30 levels.
         """
         rows = [row for trial in self.trials if trial.id == trial_id for row in self._nodes(trial, inputs)]
         return table_of_rows(spark, rows, "tree int, node int, feature string, threshold double, n long, value double")
 
     def _nodes(self, trial: Trial, inputs: Sequence[str]) -> Iterator[tuple]:
-        ensemble = self.ensembles[_ensemble_key(trial)]
-        yield 0, 1, None, None, ensemble.leaf_rows[0].sum(), ensemble.start
-        for tree in range(trial.setting["trees"]):
-            for node in (waiting := [1]):
-                span = 2**ensemble.depth >> node.bit_length() - 1
-                first_leaf = node * span - 2**ensemble.depth
-                rows = ensemble.leaf_rows[tree, first_leaf : first_leaf + span].sum()
-                if span == 1 or (last_left := ensemble.last_left[tree, node - 1]) == NOT_SPLIT:
-                    yield tree + 1, node, None, None, rows, ensemble.leaves[tree, first_leaf]
+        start, _, roots, nodes = self.ensembles[_ensemble_key(trial)]
+        yield 0, 1, None, None, nodes.rows[0], start
+        for tree, root in enumerate(roots[: trial.setting["trees"]], 1):
+            for number, at in (waiting := [(1, root)]):
+                if (left := nodes.left[at]) == at:
+                    yield tree, number, None, None, nodes.rows[at], nodes.value[at]
                 else:
-                    feature = ensemble.feature[tree, node - 1]
-                    yield tree + 1, node, inputs[feature], self.edges[trial.view][feature, last_left], rows, None
-                    waiting += [2 * node, 2 * node + 1]
+                    threshold = self.edges[trial.view][nodes.feature[at], nodes.last_left[at]]
+                    yield tree, number, inputs[nodes.feature[at]], threshold, nodes.rows[at], None
+                    waiting += [(2 * number, left), (2 * number + 1, left + 1)]
 
 
 @dataclass(frozen=True)
 class GradientBoosting(Learner):
     """Boosts from the mean label or its log-odds, with the settings `trees`, `rate` and `depth`.
 
-    Cuts lie between `bins` quantile bins.
+    A depth of None is unlimited. Cuts lie between `bins` quantile bins.
     """
 
     classification: bool
@@ -239,14 +313,16 @@ class GradientBoosting(Learner):
         found = []
         for depth, alike in grouped(trials, lambda trial: trial.setting["depth"]).items():
             ensembles = grouped(sorted(alike, key=lambda trial: trial.width), _ensemble_key)
-            cells = [width * self.bins * 2 ** min(depth or 0, DEEPEST) // 4 for _, width, _, _ in ensembles]
+            leaves = 2 ** min(depth or PLANNED_DEPTH, PLANNED_DEPTH)
+            cells = [width * self.bins * leaves // 4 for _, width, _, _ in ensembles]
             number = dict(zip(ensembles, offsets_of(cells) // CELLS_PER_BATCH))
             found += grouped(alike, lambda trial: number[_ensemble_key(trial)]).values()
         return found
 
     def fit(self, examples: DataFrame, trials: Sequence[Trial]) -> BoostedPredictor:
         for _, _, _, setting in trials:
-            if not (setting["trees"] >= 1 and setting["rate"] > 0 and 1 <= (setting["depth"] or 0) <= DEEPEST):
+            has_levels = setting["depth"] is None or setting["depth"] >= 1
+            if not (setting["trees"] >= 1 and setting["rate"] > 0 and has_levels):
                 raise ValueError(f"not a boosting setting: {dict(setting)}")
         labels = view_labels(examples, trials)
         starts = {
@@ -265,7 +341,7 @@ class GradientBoosting(Learner):
 
 
 def _slabs(examples: DataFrame, edges: Mapping[int, np.ndarray], teams: Sequence[_Team]) -> DataFrame:
-    errands, width = [(team.task(0), team.starts) for team in teams], max(team.width for team in teams)
+    errands, width = [(team.task(), team.starts) for team in teams], max(team.width for team in teams)
 
     def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         views, bins = to_vector(batch["view"]), np.zeros((len(batch), width), np.uint8)
@@ -278,11 +354,12 @@ def _slabs(examples: DataFrame, edges: Mapping[int, np.ndarray], teams: Sequence
     return map_batches(examples, pack, _SLABS)
 
 
-def _histograms(slabs: HeldTable, errands: Mapping[int, _Errand], numbers: int) -> dict[int, np.ndarray]:
+def _histograms(slabs: HeldTable, errands: Mapping[int, _Errand]) -> dict[int, np.ndarray]:
     def summarise(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
         own = [pickle.loads(slab.as_buffer()) for slab in batch["slab"]]
         return {at: errand.histograms((*rows, states[at]) for *rows, states in own) for at, errand in errands.items()}
 
+    numbers = sum(3 * errand.nodes * int(errand.width) * errand.bins for errand in errands.values())
     return slabs.aggregate(summarise, merge_by_key(np.add), fan_in_for(numbers))
 
 
@@ -298,17 +375,19 @@ def _caught_up(slabs: DataFrame, errands: Mapping[int, _Errand]) -> DataFrame:
 def _boost(slabs: DataFrame, teams: Sequence[_Team]) -> None:
     """Advance the teams until they are complete. At most two versions of the slabs exist at a time."""
 
-    def errands(since: int) -> dict[int, _Errand]:
-        return {at: team.task(since) for at, team in enumerate(teams) if len(team.moves) < team.scans}
+    def errands() -> dict[int, _Errand]:
+        return {at: team.task() for at, team in enumerate(teams) if team.trees_to_grow}
 
-    scans = max(team.scans for team in teams)
-    numbers = sum(len(team.keys) * int(team.width * team.bins << team.depth) for team in teams)
     interval = int(np.clip(teams[0].width, FEWEST_SCANS_PER_CHECKPOINT, MOST_SCANS_PER_CHECKPOINT))
     with ExitStack() as current:
-        for since in range(0, scans, interval):
+        while True:
             with current.pop_all():
                 held = current.enter_context(held_for_scans(slabs))
-            for _ in range(since, min(since + interval, scans)):
-                for at, sums in _histograms(held, errands(since), numbers).items():
+            for _ in range(interval):
+                for at, sums in _histograms(held, errands()).items():
                     teams[at].advance(sums)
-            slabs = _caught_up(held.table, errands(since))
+                if not any(team.trees_to_grow for team in teams):
+                    return
+            slabs = _caught_up(held.table, errands())
+            for team in teams:
+                team.moves.clear()

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.ml.classification import LogisticRegression
 
 from assayflow.errors import FitError
+from assayflow.learners import boosting
 from assayflow.learners.base import Trial, as_examples, trials_of
 from assayflow.learners.binning import binned
 from assayflow.learners.blocks import Block
@@ -139,6 +140,34 @@ def test_boosting_equals_the_textbook(spark, classification):
     np.testing.assert_allclose(found, sigmoid(margin) if classification else margin, atol=1e-9)
 
 
+@pytest.mark.parametrize(("depth", "nodes_a_scan"), [(12, 1000), (12, 9), (None, 1000)])
+def test_deep_boosting_equals_the_textbook_with_bounded_histograms(spark, monkeypatch, depth, nodes_a_scan):
+    random, cells = np.random.default_rng(30), []
+    x = np.column_stack([np.arange(160) % 16, random.integers(0, 8, 160)]).astype(float)
+    label = 3.0 ** x[:, 0] * (1 + random.normal(size=160) / 100) / 1000
+    margin = np.full(160, label.mean())
+    for _ in range(2):
+        margin = margin + 0.5 * brute.tree_fit(x, label - margin, depth or 160)
+    assert not np.allclose(brute.tree_fit(x, label, 12), brute.tree_fit(x, label, 160))
+
+    def measuring(team, counted, advance=boosting._Team.advance):
+        cells.append(counted.shape[1])
+        advance(team, counted)
+
+    monkeypatch.setattr(boosting._Team, "advance", measuring)
+    monkeypatch.setattr(boosting, "CELLS_PER_SCAN", nodes_a_scan * 2 * 32)
+    (found,) = predictions(spark, GradientBoosting(False), [{"trees": 2, "rate": 0.5, "depth": depth}], x, label)
+    np.testing.assert_allclose(found, margin, atol=1e-8)
+    assert max(cells) <= boosting.CELLS_PER_SCAN
+
+
+def test_boosted_trees_without_a_cut_are_single_leaves(spark):
+    x, trials = np.arange(6.0)[:, None], [Trial(0, 0, 1, {"trees": 2, "rate": 0.1, "depth": 40})]
+    fitted = GradientBoosting(False).fit(examples_of(spark, x, np.full(6, 3)), trials)
+    nodes = fitted.node_table(spark, 0, ["x0"]).select("tree", "node", "n", "value").collect()
+    assert list(map(tuple, nodes)) == [(0, 1, 6, 3), (1, 1, 6, 0), (2, 1, 6, 0)]
+
+
 def test_boosting_survives_the_loss_of_its_cached_rows(spark, monkeypatch):
     x = np.random.default_rng(21).normal(size=(200, 3))
     fit = [GradientBoosting(False), [{"trees": 18, "rate": 0.2, "depth": 2}], x, x[:, 0] * x[:, 1]]
