@@ -31,6 +31,8 @@ from assayflow.llm.scratch import release, stored
 from assayflow.llm.texts import Words, chunks, document_id, texts_of
 
 BLOCK_TOKENS = 2**20
+# A block's number has the partition that made it above these bits, and in them the tokens which that made before.
+OFFSET_BITS = 36
 # The token that ends a text and the context that begins one stand where the hash of a word would.
 END, START = 1, 2
 # What a text does for the model: give counts; give counts and tune the weights; nothing.
@@ -134,12 +136,14 @@ def _blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
     """Whole texts of one role, about `block_tokens` tokens to a row."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, waiting = itertools.count(TaskContext.get().partitionId() << 32), {}
+        number, waiting = TaskContext.get().partitionId() << OFFSET_BITS, {}
 
         def block(role: int) -> pa.RecordBatch:
+            nonlocal number
             ids, lengths, tokens = zip(*waiting.pop(role))
             ids, lengths, tokens = pa.concat_arrays(ids), np.concatenate(lengths), np.concatenate(tokens)
-            totals = {"block": [next(numbers)], "role": [role], "n_texts": [len(ids)], "n_tokens": [len(tokens)]}
+            totals = {"block": [number], "role": [role], "n_texts": [len(ids)], "n_tokens": [len(tokens)]}
+            number += len(tokens)
             lists = {"doc_ids": as_lists(ids, [0, len(ids)]), "lengths": as_lists(lengths, [0, len(ids)])}
             return pa.record_batch(totals | lists | _packed(tokens))
 
@@ -168,7 +172,7 @@ def _answers(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
             hashes, counts = np.unique(next(itertools.islice(_ngrams(block), order - 1, None)), return_counts=True)
-            shard = ((hashes >> 32) * shards >> 32).astype(np.int64)
+            shard = ((hashes >> 32) * shards >> 32).astype(np.int32)
             runs = run_offsets(shard)
             asker = {name: pa.repeat(block[name][0], len(runs) - 1) for name in ("block", "role")}
             counts *= block["role"][0].as_py() != HELD_OUT
@@ -187,9 +191,10 @@ def _answers(blocks: DataFrame, order: int, shards: int) -> DataFrame:
         }
         return pa.table({name: asked[name] for name in ("block", "role", "shard")} | answers)
 
-    address = "block long, role long, shard long"
-    asked = blocks.drop("doc_ids").mapInArrow(ask, f"{address}, hashes array<long>, counts array<int>").groupBy("shard")
-    answers = asked.applyInArrow(answer, f"{address}, counts array<long>, deleted array<long>, n_distinct long")
+    address = "block long, role long, shard int"
+    asked = blocks.drop("doc_ids").mapInArrow(ask, f"{address}, hashes array<long>, counts array<int>")
+    by_shard = asked.repartitionById(shards, "shard").groupBy("shard")
+    answers = by_shard.applyInArrow(answer, f"{address}, counts array<long>, deleted array<long>, n_distinct long")
     return answers.withColumn("order", F.lit(order))
 
 
@@ -211,7 +216,15 @@ def _own_counts(block: pa.Table, offsets: np.ndarray, orders: int) -> np.ndarray
 
 
 def _per_block(blocks: DataFrame, answers: DataFrame, work: Callable, schema: str) -> DataFrame:
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(work, schema)
+    """Give `work` each block with its answers. Blocks are dealt in turn, to as many tasks as their tokens call for."""
+    maker, offset = f"shiftright(block, {OFFSET_BITS})", f"(block & {2**OFFSET_BITS - 1})"
+    sizes = blocks.selectExpr("sum(n_tokens)", f"max({maker}) + 1").first()
+    tokens, makers = (size or 1 for size in sizes)
+    tasks = max(math.ceil(tokens / BLOCK_TOKENS), makers)
+    task = F.expr(f"int(pmod({maker} + {makers} * ({offset} DIV {BLOCK_TOKENS}), {tasks}))")
+    dealt = (rows.withColumn("task", task).repartitionById(tasks, "task") for rows in (blocks, answers))
+    left, right = (rows.groupBy("task", "block") for rows in dealt)
+    return left.cogroup(right).applyInArrow(work, schema)
 
 
 def _tuned(blocks: DataFrame, answers: DataFrame, mixture: Mixture, orders: int) -> tuple[np.ndarray, ...]:
