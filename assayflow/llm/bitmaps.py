@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assayflow.llm.scratch import stored
 
-# A bitmap has a 64-bit word for each hash, up to this many. A fuller one only lets more rows through.
+# A bitmap has two 64-bit words for each hash, up to this many. A fuller one only lets more rows through.
 MOST_WORDS = 2**21
 BITS_PER_HASH = 4
 PAGE_WORDS = 2**12
@@ -32,7 +32,7 @@ class Bitmap:
     @classmethod
     def of(cls, hashes: DataFrame) -> "Bitmap":
         """The bitmap of a table that has one column, of 64-bit hashes."""
-        words = min(max(hashes.count(), 1), MOST_WORDS)
+        words = min(max(2 * hashes.count(), 1), MOST_WORDS)
         marks = hashes.toDF("hash").selectExpr(f"{_word('hash', words)} AS word", f"{_bits('hash')} AS bits")
         blank = hashes.sparkSession.range(words).selectExpr("int(id)", "0L")
         filled = marks.union(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))

@@ -50,7 +50,7 @@ class Matching:
     def _least_share(self) -> float:
         return 2 * self.similarity / (1 + self.similarity) * (1 - 1e-9)
 
-    def least_shared(self, size: str, length: str) -> str:
+    def least_shared(self, length: str, size: str = "size") -> str:
         """SQL for how many shingles an item of `size` and a window of `length` must share to be similar enough."""
         return f"({size} + {length}) * {self._least_share / 2}D"
 
@@ -196,7 +196,7 @@ def _tiles(shingled: DataFrame, sizes: list[int], known: Bitmap, matching: Match
     def part(array: str) -> str:
         return f"slice({array}, origin + 1, 2 * class.stride - 1)"
 
-    least = matching.least_shared("class.sizes[0]", "least(class.sizes[0], size(shingles))")
+    least = matching.least_shared("least(class.sizes[0], size(shingles))", "class.sizes[0]")
     enough = f"size(array_remove({part('known')}, 0Y)) >= {least}"
     origins = f"filter(sequence(0, size(shingles) - 1, class.stride), origin -> {enough})"
     tile = f"""struct(origin AS origin, class.stride AS stride, class.sizes AS sizes,
@@ -214,11 +214,17 @@ def _windows(tiles: DataFrame, votes: _Votes, matching: Matching) -> DataFrame:
     fingerprint. It is as long as the item, unless it is a whole text that is shorter.
     """
     known_before = "aggregate(known, array(0), (sums, one) -> array_append(sums, element_at(sums, -1) + one))"
-    length = "if(origin + start = 0, least(size, size(shingles)), size)"
-    enough = f"get(known_before, start + {length}) - known_before[start] >= {matching.least_shared('size', length)}"
-    span = f"struct(start AS start, {length} AS length, size AS size)"
-    spans = f"""flatten(transform(sequence(0, least(stride, size(shingles)) - 1), start ->
-                    transform(filter(sizes, size -> {enough}), size -> {span})))"""
+
+    def spans_from(start: str, length: str, sizes: str) -> str:
+        enough = f"get(known_before, {start} + {length}) - known_before[{start}] >= {matching.least_shared(length)}"
+        span = f"struct({start} AS start, {length} AS length, size AS size)"
+        return f"transform(filter({sizes}, size -> {enough}), size -> {span})"
+
+    ahead = "known_before[least(start + stride, size(shingles))] - known_before[start]"
+    least = matching.least_shared("sizes[0]", "sizes[0]")
+    starts = f"filter(sequence(0, least(stride, size(shingles)) - 1), start -> {ahead} >= {least})"
+    whole = spans_from("0", "size(shingles)", "filter(sizes, size -> origin = 0 AND size > size(shingles))")
+    spans = f"concat({whole}, flatten(transform({starts}, start -> {spans_from('start', 'size', 'sizes')})))"
     votes_before = f"""aggregate(shingles, array({votes.none()}), (sums, shingle) ->
                            array_append(sums, {votes.plus('element_at(sums, -1)', 'shingle')}))"""
     fingerprint = votes.majority("votes[span.start]", "votes[span.start + span.length]", "span.length")
