@@ -47,14 +47,17 @@ def assign_shards(docs: DataFrame, shards: int, **carried: Column) -> DataFrame:
 
     Slots run from 0 without gaps in each shard, in an order that is shuffled by a hash of the id. They are
     numbered within slices, so no task sees a whole shard. Texts play no part, so copies spread like any other
-    rows. Rows that share an id, or lack one, share a shard and get slots of their own, ordered by `carried`.
+    rows. Rows that share an id share a shard and get slots of their own, ordered by `carried`. Rows without an id
+    share a shard too, and are dealt over its slices by `carried`.
     Long texts count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     shard, slices = shard_of_document(shards), max(SLICES // shards, 1)
+    row = F.struct(document_id().alias("doc_id"), *(value.alias(name) for name, value in carried.items()))
+    stand_in = F.when(document_id().isNull(), row)
     rows = docs.select(
-        F.struct(document_id().alias("doc_id"), *(value.alias(name) for name, value in carried.items())).alias("row"),
+        row.alias("row"),
         shard.alias("shard"),
-        F.pmod(F.xxhash64(F.lit("slot"), document_id()), F.lit(slices)).alias("slice"),
+        F.pmod(F.xxhash64(F.lit("slot"), document_id(), stand_in), F.lit(slices)).alias("slice"),
     )
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("slice")) - F.col("count")
     offsets = rows.groupBy("shard", "slice").count().select("shard", "slice", before.alias("before"))

@@ -42,6 +42,17 @@ def test_every_row_gets_its_shard_and_a_slot_without_gaps(spark, monkeypatch, sl
     assert sorted(row[2:] for row in found) == [(shard, slot) for shard in range(8) for slot in range(sizes[shard])]
 
 
+def test_rows_without_an_id_are_numbered_by_many_tasks(spark):
+    nameless = spark.range(2000).selectExpr("bigint(NULL) AS doc_id", "string(id) AS text")
+    spark.conf.set(merging := "spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        found = assign_shards(nameless, 8, text=F.col("text")).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(merging)
+    assert sorted((row.shard, row.slot) for row in found) == [(shard_of(None, 8), slot) for slot in range(2000)]
+    assert max(Counter(row.task for row in found).values()) < 500
+
+
 def test_a_new_shard_takes_only_its_share(spark):
     moved = bag(moves(spark.range(18_000).toDF("doc_id"), 8, 9), "shard", "grown_shard")
     assert moved.keys() == {(shard, 8) for shard in range(8)}
