@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayflow.runtime import short_lived_tables
 from assayflow.sources.storage import exists, matching, touch
 
 FINISHED, INPUT = "_FINISHED", "_INPUT-"
@@ -38,11 +39,13 @@ class StageTables:
         """The table of a stage, which is computed only if no earlier run has finished it.
 
         It lies in `<folder>/<name>`. If a stop has left a part of a table there, it goes to `<name>.2`, and so on.
+        The scratch tables that `compute` stores go once the stage is written, so those of several stages never add up.
         """
         for attempt in itertools.count(1):
             path = f"{self.folder}/{name}" + (f".{attempt}" if attempt > 1 else "")
             if not exists(self.spark, path):
-                compute().write.parquet(path)
+                with short_lived_tables():
+                    compute().write.parquet(path)
                 touch(self.spark, f"{path}/{FINISHED}")
             if exists(self.spark, f"{path}/{FINISHED}"):
                 return self.spark.read.parquet(path)

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from assayflow.llm.pieces import decode_documents
 from assayflow.llm.queries import PIECE_MODEL, tokenizer_path
+from assayflow.llm.scratch import stored
+from assayflow.llm.stage_tables import StageTables
+from assayflow.sources.storage import exists
 from tests.llm.corpus import bag, edited, odd_rows, prose, table
 
 FOOTER, ITEM, LONG = prose(12, 1), prose(30, 2), prose(3000, 3)
@@ -69,5 +72,18 @@ def test_a_stopped_run_goes_on_with_the_unfinished_stage(spark, tmp_path, monkey
         corpus_pipeline.run(spark, data_folder(spark, tmp_path / "other", ROWS[:2]), f"{folder}/out")
 
 
+def test_a_written_stage_frees_its_own_scratch_tables_and_no_others(spark, tmp_path):
+    earlier, files = stored(spark.range(5), "earlier"), []
+
+    def stage():
+        own = stored(earlier.where("id > 1"), "own")
+        files.extend(own.inputFiles())
+        return own
+
+    assert StageTables(spark, str(tmp_path)).once("stage", stage).count() == 3
+    assert files and not any(exists(spark, path) for path in files)
+    assert earlier.count() == 5
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).isEmpty()
