@@ -1,6 +1,7 @@
 """What every job needs from its session: shared storage, caching and concurrent actions."""
 
 import math
+import socket
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -41,6 +42,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Over TCP, a short task waits 40 ms for its Python worker to acknowledge a packet. A cluster is left to opt in, since
+# the temporary folders of its executors may have longer paths than a socket's can be.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"} if hasattr(socket, "AF_UNIX") else {}
+
 # Bounds on the numbers held by one partition of a table that is scanned again and again.
 SMALLEST_PARTITION_CELLS = 60_000
 LARGEST_PARTITION_CELLS = 16_000_000
@@ -49,9 +54,18 @@ _SHORT_LIVED: ContextVar[list[ScratchFolder]] = ContextVar("short_lived")
 _FOLDERS: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
+def _is_local(master: str | None) -> bool:
+    return (master or "").partition("[")[0] == "local"
+
+
+def session_settings(master: str | None = None) -> dict[str, str]:
+    """The settings that suit the library under that master, or under an unknown one."""
+    return SESSION_SETTINGS | (LOCAL_SETTINGS if _is_local(master) else {})
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, spark-submit or the Spark defaults choose it."""
-    builder = SparkSession.builder.appName("assayflow").config(map=SESSION_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("assayflow").config(map=session_settings(master) | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -63,7 +77,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="assayflow-")
     if context.getCheckpointDir() is None:
