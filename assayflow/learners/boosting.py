@@ -116,21 +116,33 @@ class _Team:
         self.moves: list[_Move] = []
         # All nodes so far and their members, level by level.
         self._levels, self._owners, self._roots, self._size = [], [], [], 0
+        # Every tree has the same rows in its root, so only the first one counts them.
+        self._root_counts: np.ndarray | None = None
         self._open(np.arange(len(self.keys)), 0)
 
     def _open(self, members: np.ndarray, level: int) -> None:
         self._members, self._level, self._cuts, self._parents = members, level, [], None
         self._counted = np.arange(min(self._most_counted, len(members)))
 
+    @property
+    def _at_all_roots(self) -> bool:
+        return self._level == 0 and len(self._counted) == len(self._members)
+
     def task(self) -> "_Errand":
         """What tasks need to know for the next scan."""
+        team = self.views, self.width, self.bins, self.logistic, [*self.moves]
+        if self._at_all_roots:
+            return _Errand(*team, None, self._root_counts is None)
         slots = np.full(len(self._members) + 1, -1)
         slots[self._counted] = np.arange(len(self._counted))
-        counts_all = self._level == 0 and len(self._counted) == len(self._members)
-        return _Errand(self.views, self.width, self.bins, self.logistic, [*self.moves], None if counts_all else slots)
+        return _Errand(*team, slots, True)
 
     def advance(self, counted: np.ndarray) -> None:
         """Find the cuts of some nodes from the histograms of all rows, and split the level once it has them all."""
+        if self._at_all_roots and self._root_counts is None:
+            self._root_counts = counted[1].copy()
+        elif self._at_all_roots:
+            counted = np.insert(counted, 1, self._root_counts, axis=0)
         left = counted.reshape(-1, self.bins).cumsum(axis=1).reshape(len(counted), -1, self.width * self.bins)
         if self._parents is not None:
             siblings = np.empty((len(left), len(self._members), left.shape[2]))
@@ -204,6 +216,7 @@ class _Errand(NamedTuple):
     logistic: bool
     moves: Sequence[_Move]
     slots: np.ndarray | None
+    needs_counts: bool
 
     @property
     def nodes(self) -> int:
@@ -228,9 +241,9 @@ class _Errand(NamedTuple):
         return margin, node
 
     def histograms(self, slabs: Iterable[tuple]) -> np.ndarray:
-        """The errors, the counts and under log-loss the curvatures, by counted node, input and bin."""
+        """The errors, the counts if needed and under log-loss the curvatures, by counted node, input and bin."""
         nodes, node_cells = self.nodes, self.width * self.bins
-        sums = np.zeros((2 + self.logistic, nodes * node_cells))
+        sums = np.zeros((1 + self.needs_counts + self.logistic, nodes * node_cells))
         for views, bins, labels, state in slabs:
             (margin, node), (_, row) = self.caught_up(views, bins, *state), self.entries(views)
             if self.slots is not None:
@@ -239,7 +252,8 @@ class _Errand(NamedTuple):
             first, fitted = node.min(initial=nodes), sigmoid(margin) if self.logistic else margin
             cells = (node[:, None] - first) * node_cells + np.arange(self.width) * self.bins
             cells += bins[:, : self.width][row]
-            for whole, term in zip(sums, (labels[row] - fitted, None, fitted * (1 - fitted))):
+            counts = [None] if self.needs_counts else []
+            for whole, term in zip(sums, (labels[row] - fitted, *counts, fitted * (1 - fitted))):
                 part = np.bincount(cells.ravel(), None if term is None else term.repeat(self.width))
                 whole[first * node_cells :][: len(part)] += part
         return sums

@@ -161,6 +161,19 @@ def test_deep_boosting_equals_the_textbook_with_bounded_histograms(spark, monkey
     assert max(cells) <= boosting.CELLS_PER_SCAN
 
 
+def test_boosting_counts_the_rows_of_its_roots_only_once(spark, monkeypatch):
+    x, kinds_of_sums = np.random.default_rng(31).normal(size=(80, 2)), []
+
+    def measuring(team, counted, advance=boosting._Team.advance):
+        kinds_of_sums.append(len(counted))
+        advance(team, counted)
+
+    monkeypatch.setattr(boosting._Team, "advance", measuring)
+    trials = trials_of(x.T, [{"trees": 3, "rate": 0.1, "depth": 2}])
+    GradientBoosting(False).fit(examples_of(spark, x, x.prod(axis=1)), trials)
+    assert kinds_of_sums == [2, 2, 1, 2, 1, 2]
+
+
 def test_boosted_trees_without_a_cut_are_single_leaves(spark):
     x, trials = np.arange(6.0)[:, None], [Trial(0, 0, 1, {"trees": 2, "rate": 0.1, "depth": 40})]
     fitted = GradientBoosting(False).fit(examples_of(spark, x, np.full(6, 3)), trials)
