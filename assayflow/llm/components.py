@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.llm.joins import HotKeys, look_up
-from assayflow.llm.scratch import stored
+from assayflow.llm.scratch import release, stored
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def component_labels(links: DataFrame) -> DataFrame:
 
     In each step every node takes the name of whichever of its neighbours, or itself, has the least hash, and
     nodes of one name merge. Any graph, even a chain, loses a fixed share of its nodes that way, so the number
-    of steps is logarithmic. A label is one of its component's nodes.
+    of steps is logarithmic. A label is one of its component's nodes. The links of at most two steps exist at a time.
     """
     edges, renamings = _both_ways(links), []
     for step in count():
@@ -29,9 +29,11 @@ def component_labels(links: DataFrame) -> DataFrame:
         choice = F.min_by(F.when(own < others, F.col("node")).otherwise(F.col("other")), F.least(own, others))
         names, hot = stored(edges.groupBy("node").agg(choice.alias("label")), "names"), HotKeys.of(edges, "node")
         renamings.append(names)
+        renamed = spent = edges
         for _ in ("node", "other"):
-            edges = look_up(edges, names, "node", hot=hot).selectExpr("other AS node", "label AS other")
-        edges = _both_ways(edges)
+            renamed = look_up(renamed, names, "node", hot=hot).selectExpr("other AS node", "label AS other")
+        edges = _both_ways(renamed)
+        release(spent)
 
     labels = renamings.pop() if renamings else edges.selectExpr("node", "other AS label")
     for names in reversed(renamings):
