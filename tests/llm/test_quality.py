@@ -1,4 +1,6 @@
+import string
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 
@@ -28,17 +30,32 @@ SPOILT = {
     "too_many_words": prose(100_001, 8),
 }
 CLEAN = [prose(50, 9), " ".join(WORDS[:15] + WORDS[20:50] + WORDS[:15]), f"{prose(90, 10)}\n\n \n\n{prose(9, 11)}"]
-ROWS = list(enumerate([*SPOILT.values(), *CLEAN])) + odd_rows()
+MIXED = " • ÉCOLE A1 42 …\r\n\t*Mixed a://b://c..\n-\nend... \n٣ x - y"
+ROWS = list(enumerate([*SPOILT.values(), *CLEAN, MIXED])) + odd_rows()
 
 
-def measured(text: str | None) -> tuple:
-    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+def measured(text: str) -> dict[str, int]:
+    words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
     triples = list(zip(words, words[1:], words[2:]))
     counts = Counter(triples)
     repeated = {at + step for at, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)}
-    symbols = sum(map((text or "").count, "#*$%&|<>"))
-    top = max(Counter(words).values(), default=0)
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), len(lines), top
+    return {
+        "n_words": len(words),
+        "word_chars": sum(map(len, words)),
+        "n_symbols": sum(map(text.count, "#*$%&|<>")),
+        "n_digits": sum(map(text.count, string.digits)),
+        "n_broken_chars": text.count("\ufffd"),
+        "n_letter_words": sum(any(map(str.isalpha, word)) for word in words),
+        "n_capital_words": sum(map(str.isupper, words)),
+        "n_links": sum("://" in word for word in words),
+        "longest_word": max(map(len, words), default=0),
+        "top_word_count": max(Counter(words).values(), default=0),
+        "n_repeat_words": len(repeated),
+        "n_lines": len(lines),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_bullet_lines": sum(words_of(line)[0].startswith(("-", "*", "•")) for line in lines),
+        "n_ellipsis_lines": sum(words_of(line)[-1].endswith(("...", "…")) for line in lines),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -47,8 +64,9 @@ def ledger(spark):
 
 
 def test_measurements_match_brute_force(ledger):
-    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "top_word_count")
-    assert bag(ledger, "doc_id", *names) == Counter((doc_id, *measured(text)) for doc_id, text in ROWS)
+    in_order = itemgetter(*quality.MEASUREMENTS)
+    expected = Counter((doc_id, *in_order(measured(text or ""))) for doc_id, text in ROWS)
+    assert bag(ledger, "doc_id", *quality.MEASUREMENTS) == expected
 
 
 def test_each_rule_catches_its_text_and_ties_pass(ledger):
