@@ -3,13 +3,17 @@
 A *grove* is many trees, of one or several views, that grow in the same scans. Its roots, and every node with more
 rows than a task can hold, are split by aggregates. They make its *crown*, which has a bounded size and ends in stubs.
 
-Stubs are *bundled*, and a row travels once to each bundle, with the list of the stubs that it reaches there. All stubs
-of a bundle lie on the same side of first cuts in the same input. So they share most of their rows, and the rows
-beyond those cuts never come.
+Stubs are *bundled* to be grown and stored, and bundles share a *site* to which a row travels once, marked with the
+trees in which it gets there. All stubs of a site lie on the same side of first cuts in the same input. So they share
+most of their rows, and the rows beyond those cuts never come. Sites are served in *waves* of a bounded size.
+
+A crown goes all the way down if its trees are so shallow that their sums are smaller than their rows.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import threading
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,10 +21,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from assayflow.functions.matrices import to_vector
-from assayflow.functions.segments import offsets_of, run_offsets
+from assayflow.functions.matrices import split_by, to_vector
+from assayflow.functions.segments import offsets_of, run_offsets, stable_order
 from assayflow.learners.base import Labels
 from assayflow.learners.blocks import BLOCKS, Block
 from assayflow.learners.growth import (
@@ -33,16 +36,31 @@ from assayflow.learners.growth import (
     root_keys,
 )
 from assayflow.learners.trees import STUB, TREE_COLUMNS, Trees
-from assayflow.operators.batches import HeldTable, fan_in_for, map_batches
-
-# How many (row, tree) pairs a task works on at a time.
-PAIRS_AT_ONCE = 2**17
+from assayflow.operators.batches import HeldTable, fan_in_for
+from assayflow.runtime import shuffles_cleaned, stored
+
+# How many (row, tree) pairs a task works on at a time, and what it may hold of one node.
+PAIRS_AT_ONCE, TASK_BYTES = 2**17, 2**26
+# How many pairs may come to one site, and how many nodes the bundles of one host may have.
+SITE_PAIRS = HOST_NODES = 2**21
+# What a wave may shuffle for each core. A wave keeps all cores busy, so few are under way at a time.
+WAVE_BYTES = 2**28
+WAVES_AT_ONCE = 2
+# Histograms travel in sheaves of 2 ** SHEAF_BITS cells, and a task adds up about so many sheaves.
+SHEAF_BITS, SHEAVES_PER_TASK = BIN_BITS + 6, 128
 # In place of a bundle's number: the part of a grove that is its crown.
 TOP = -1
 
 PARTS = f"grove long, bundle long, {TREE_COLUMNS}"
-# A block on its way to a bundle. `seats` pairs the roots there with the rows that reach them.
-VISITS = f"{BLOCKS}, bundle long, seats binary"
+# A block on its way to the bundles from `bundle` on. `marks` has a bit by row and tree, which is set for `pairs`.
+VISITS = f"{BLOCKS}, bundle long, marks binary, pairs long"
+
+_waves = threading.BoundedSemaphore(WAVES_AT_ONCE)
+
+
+def row_bytes(growth: Growth) -> int:
+    """The size of a row that travels: its id, its label, and its inputs or their bins."""
+    return 16 + growth.width * (8 if growth.random_cuts else 1)
 
 
 class Grove(NamedTuple):
@@ -56,7 +74,7 @@ class Grove(NamedTuple):
     def block(self, rows: pa.Table | pa.RecordBatch) -> Block:
         """Packed rows of one view, with just the inputs that these trees read."""
         block = Block.of(rows, float if self.growth.random_cuts else np.uint8)
-        return block._replace(x=np.ascontiguousarray(block.x[:, : self.growth.width]))
+        return block._replace(x=np.asfortranarray(block.x[:, : self.growth.width]))
 
     def pairs(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Every tree of the block's view with every row."""
@@ -69,36 +87,33 @@ class Grove(NamedTuple):
             return np.ones(np.broadcast_shapes((len(numbers), 1), ids.shape), np.int64)
         return np.maximum(bootstrap_weights(numbers, ids), ids == self.labels[block.view].first_id)
 
-    def node_rows(self, block: Block, node: np.ndarray, row: np.ndarray, weight: np.ndarray) -> NodeRows:
-        """The block's rows in nodes, from entries that are in order of node."""
+    def steps(self, block: Block) -> np.ndarray:
+        """The block's labels in whole steps of their view's range."""
         labels = self.labels[block.view]
-        steps = np.rint((block.labels - labels.least) / (labels.greatest - labels.least or 1) * LABEL_STEPS)
-        return NodeRows(block.x, block.labels, steps.astype(np.int64), row, weight, np.diff(run_offsets(node)))
-
-    def visitors(self, visits: pa.Table) -> tuple[Block, np.ndarray, np.ndarray, np.ndarray]:
-        """One bundle's `VISITS` as a block, the offsets of each visit's rows, and all pairs of a seat and a row."""
-        offsets = offsets_of([len(ids.as_buffer()) // 8 for ids in visits["ids"]])
-        seats = (np.frombuffer(own, np.int32).reshape(2, -1) for own in visits["seats"].to_pylist())
-        return self.block(visits), offsets, *np.hstack([own + [[0], [start]] for own, start in zip(seats, offsets)])
+        return np.rint((block.labels - labels.least) / (labels.greatest - labels.least or 1) * LABEL_STEPS).astype(int)
 
 
 @dataclass(frozen=True)
 class _CrownRows:
     """The rows of a crown's open nodes, spread over the cluster. It answers like `NodeRows`, by one scan each time.
 
-    Rows find their nodes by replaying the `moves` from the roots, so no state per row has to be kept or recovered.
+    Rows find their nodes by replaying the `moves` from the `roots` of those, so no state per row has to be kept or
+    recovered.
     """
 
     blocks: HeldTable
     grove: Grove
-    nodes: int
+    roots: np.ndarray
     moves: tuple = ()
 
     def only(self, is_kept: np.ndarray) -> "_CrownRows":
-        return replace(self, nodes=int(is_kept.sum()), moves=(*self.moves, (is_kept, None)))
+        if is_kept.all():
+            return self
+        renumbered = np.where(is_kept, is_kept.cumsum() - 1, -1)
+        return replace(self, roots=self.roots[is_kept], moves=(*self.moves, (renumbered, None)))
 
     def divided(self, feature: np.ndarray, cut: np.ndarray) -> "_CrownRows":
-        return replace(self, nodes=2 * self.nodes, moves=(*self.moves, (feature, cut)))
+        return replace(self, roots=np.tile(self.roots, 2), moves=(*self.moves, (feature, cut)))
 
     def totals(self) -> list[np.ndarray]:
         return self._merged(NodeRows.totals, [np.add] * 4 + [np.minimum, np.maximum])
@@ -111,50 +126,69 @@ class _CrownRows:
 
     def best_cuts(self, inputs: np.ndarray) -> list[np.ndarray]:
         """Histograms are summed and searched on the executors. Only each one's best cut comes back."""
-        located, nodes = self._locator(), self.nodes
+        located, tried, spark = self._locator(), inputs.shape[1], self.blocks.table.sparkSession
+        # Histograms are numbered tree after tree, so that the few trees counted at a time fill few sheaves.
+        place = stable_order(self.roots).argsort()
 
-        def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        def count(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
             for present, rows in located(batch):
+                found, first = [], place[present] * tried
                 for slot, (cells, weights, sums) in enumerate(rows.cells(inputs[present])):
-                    cells = (slot * nodes + present[cells >> BIN_BITS]) << BIN_BITS | cells % 2**BIN_BITS
-                    yield pa.record_batch({"cell": cells, "weight": np.diff(weights), "steps": np.diff(sums)})
-
-        def search(summed: pa.Table) -> pa.Table:
-            cells, *sums = map(to_vector, summed.sort_by("cell").select(["cell", "weight", "steps"]).columns)
-            merit, cut = best_bin_cuts(cells, *map(offsets_of, sums))
-            return pa.table({"histogram": np.unique(cells >> BIN_BITS), "merit": merit, "cut": cut})
-
-        counted = map_batches(self.blocks.table, count, "cell long, weight long, steps long")
-        summed = counted.groupBy("cell").agg(F.sum("weight").alias("weight"), F.sum("steps").alias("steps"))
-        sheaves = summed.withColumn("sheaf", F.shiftright("cell", BIN_BITS + 6)).groupBy("sheaf")
-        best = sheaves.applyInArrow(search, "histogram long, merit double, cut double").toArrow().sort_by("histogram")
-        return [to_vector(best[name]).reshape(-1, nodes).T for name in ("merit", "cut")]
+                    cells = (first[cells >> BIN_BITS] + slot) << BIN_BITS | cells % 2**BIN_BITS
+                    found.append(np.column_stack([cells, np.diff(weights), np.diff(sums)]))
+                counted = np.vstack(found)
+                counted = counted.take(stable_order(counted[:, 0] >> SHEAF_BITS), axis=0)
+                for start, end in pairwise(run_offsets(sheaf := counted[:, 0] >> SHEAF_BITS)):
+                    yield int(sheaf[start]), counted[start:end].tobytes()
+
+        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            summed = defaultdict(lambda: np.zeros((2, 2**SHEAF_BITS), np.int64))
+            for counted in (own for batch in batches for own in batch["counted"]):
+                cells, *sums = np.frombuffer(counted.as_py(), np.int64).reshape(-1, 3).T
+                for whole, part in zip(summed[cells[0] >> SHEAF_BITS], sums):
+                    whole[cells & 2**SHEAF_BITS - 1] += part
+            for sheaf, sums in summed.items():
+                cells = sheaf << SHEAF_BITS | (occupied := np.flatnonzero(sums[0]))
+                merit, cut = best_bin_cuts(cells, *map(offsets_of, sums[:, occupied]))
+                yield pa.record_batch({"histogram": np.unique(cells >> BIN_BITS), "merit": merit, "cut": cut})
+
+        sheaves = math.ceil(inputs.size * 2**BIN_BITS / 2**SHEAF_BITS)
+        tasks = max(min(sheaves, self.blocks.batches.getNumPartitions()), sheaves // SHEAVES_PER_TASK)
+        with shuffles_cleaned(spark):
+            dealt = self.blocks.mapped(count, "sheaf int, counted binary").repartitionById(tasks, "sheaf")
+            best = dealt.mapInArrow(search, "histogram long, merit double, cut double").toArrow().sort_by("histogram")
+        return [to_vector(best[name]).reshape(inputs.shape)[place] for name in ("merit", "cut")]
 
     def _locator(self) -> Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, NodeRows]]]:
-        """A function that gives, for a few trees at a time, the open nodes that a block reaches and its rows there."""
-        grove, moves = self.grove, self.moves
+        """A function that gives, for a few trees at a time, the open nodes that a batch reaches and its rows there."""
+        grove, moves, growing = self.grove, self.moves, np.unique(self.roots)
+
+        def replayed(block: Block, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            weights, values = grove.weights(block, grove.numbers[roots], block.ids), block.x.ravel("F")
+            tree, row = np.nonzero(weights)
+            node, weight = roots[tree], weights[tree, row]
+            for choice, cut in moves:
+                if cut is not None:
+                    node = node + len(cut) * (values.take(choice.take(node) * len(block.x) + row) > cut.take(node))
+                elif not (kept := (node := choice.take(node)) >= 0).all():
+                    node, row, weight = node[kept], row[kept], weight[kept]
+            return node[order := stable_order(node)], row[order], weight[order]
 
         def located(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, NodeRows]]:
-            for block in (grove.block(batch[at : at + 1]) for at in range(len(batch))):
-                trees, step = np.flatnonzero(grove.views == block.view), PAIRS_AT_ONCE // len(block.ids)
-                for roots in (trees[start : start + step] for start in range(0, len(trees), step)):
-                    weights = grove.weights(block, grove.numbers[roots], block.ids)
-                    tree, row = np.nonzero(weights)
-                    node, weight = roots[tree], weights[tree, row]
-                    for choice, cut in moves:
-                        if cut is not None:
-                            node = node + len(cut) * (block.x[row, choice[node]] > cut[node])
-                        elif not choice.all():
-                            kept = choice[node]
-                            node, row, weight = np.cumsum(choice)[node[kept]] - 1, row[kept], weight[kept]
-                    if len(order := np.argsort(node, kind="stable")):
-                        rows = grove.node_rows(block, node := node[order], row[order], weight[order])
-                        yield node[offsets_of(rows.sizes)[:-1]], rows
+            for view, packed in split_by(batch, "view"):
+                if not len(trees := growing[grove.views[growing] == view]):
+                    continue
+                steps = grove.steps(block := grove.block(packed))
+                for start in range(0, len(trees), step := max(PAIRS_AT_ONCE // len(steps), 1)):
+                    node, row, weight = replayed(block, trees[start : start + step])
+                    if len(node):
+                        runs = run_offsets(node)
+                        yield node[runs[:-1]], NodeRows(block.x, block.labels, steps, row, weight, np.diff(runs))
 
         return located
 
     def _merged(self, measure: Callable, merges: Sequence[np.ufunc], *by_node: np.ndarray) -> list[np.ndarray]:
-        located, shape = self._locator(), by_node[0].shape if by_node else (self.nodes,)
+        located, shape = self._locator(), by_node[0].shape if by_node else self.roots.shape
 
         def summarise(batch: pa.RecordBatch) -> list[np.ndarray]:
             found = [np.full(shape, {np.minimum: np.inf, np.maximum: -np.inf}.get(merge, 0.0)) for merge in merges]
@@ -169,62 +203,113 @@ class _CrownRows:
         return self.blocks.aggregate(summarise, merge_all, fan_in_for(len(merges) * math.prod(shape)))
 
 
+def _first_of_runs(*keys: np.ndarray) -> np.ndarray:
+    """For each entry, where its run of neighbours that agree in all keys begins."""
+    runs = run_offsets(*keys)
+    return runs[:-1].repeat(np.diff(runs))
+
+
 class Crown:
-    """A grove's top `trees`, with the `stubs` of each bundle, and by node the `bundle` and the `seat` there."""
+    """A grove's top `trees`, with the `stubs` of each bundle, and by node the `bundle` and the `seat` there.
+
+    A bundle grows at its `site`, and later answers for rows at its `host`. Both are named by their first bundle.
+    """
 
     def __init__(self, trees: Trees, grove: Grove):
         stubs = np.flatnonzero(trees.feature == STUB)
         root = trees.root[stubs]
         is_right = trees.branch[stubs] == trees.children[root, 1]
-        kind = grove.views[root], trees.feature[root], is_right, trees.level[stubs]
-        stubs = stubs[order := np.lexsort(kind)]
-        runs = run_offsets(*(key[order] for key in kind), offsets_of(trees.rows[stubs])[:-1] // PAIRS_AT_ONCE)
-        self.trees, self.stubs = trees, [stubs[start:end] for start, end in pairwise(runs)]
-        self.bundle, self.seat = np.full((2, len(trees.feature)), TOP)
+        kind = np.array([grove.views[root], trees.feature[root], is_right, trees.level[stubs]])
+        stubs, kind = stubs[order := np.lexsort(kind[::-1])], kind[:, order]
+        pairs = offsets_of(trees.rows[stubs])[:-1]
+        runs = run_offsets(*kind, pairs // (at_once := min(PAIRS_AT_ONCE, TASK_BYTES // row_bytes(grove.growth))))
+        self.trees, self.grove, self.stubs = trees, grove, [stubs[start:end] for start, end in pairwise(runs)]
+        self.bundle, self.seat = np.full((2, len(trees.feature)), TOP, np.int32)
         self.bundle[stubs] = np.arange(len(runs) - 1).repeat(np.diff(runs))
         self.seat[stubs] = np.arange(len(stubs)) - runs[self.bundle[stubs]]
 
-    def visits(self, block: Block, root: np.ndarray, row: np.ndarray) -> Iterator[dict]:
-        """The `VISITS` that pairs of a root and a row of the block lead to."""
-        ends = self.trees.ends(block.x, root, row)
-        order = np.argsort(self.bundle[ends], kind="stable")
+        # Just below the roots, the stubs of a kind lie within each other, so together they have the rows of one.
+        shared = pairs // np.where(kind[-1] == 1, SITE_PAIRS, at_once)
+        self.site = _first_of_runs(*kind[:, runs[:-1]], shared[runs[:-1]])
+        most_nodes = 2 * np.minimum(trees.rows[stubs], 2.0 ** np.minimum(grove.growth.depth - kind[-1], 64))
+        self.host = _first_of_runs(kind[0, runs[:-1]], offsets_of(most_nodes)[runs[:-1]] // HOST_NODES)
+
+    def visits(self, block: Block, root: np.ndarray, row: np.ndarray, to: np.ndarray | None = None) -> Iterator[dict]:
+        """The `VISITS` that pairs of a root and a row of the block lead to: at the sites, or as `to` says by bundle."""
+        if not self.stubs:
+            return
+        goal = np.append(self.site if to is None else to, TOP)[self.bundle[self.trees.ends(block.x, root, row)]]
+        own_trees, order = np.flatnonzero(self.grove.views == block.view), stable_order(goal - TOP)
+        goal, tree, row, width = goal[order], root[order] - own_trees[0], row[order], math.ceil(len(own_trees) / 8)
+        for span in (slice(*ends) for ends in pairwise(run_offsets(goal).tolist())):
+            if (bundle := int(goal[span.start])) != TOP:
+                comes = np.bincount(row[span], minlength=len(block.ids)) > 0
+                marks, bits = np.zeros(comes.sum() * width, np.uint8), (1 << (tree[span] & 7)).astype(np.uint8)
+                np.add.at(marks, (np.cumsum(comes)[row[span]] - 1) * width + (tree[span] >> 3), bits)
+                yield block.take(comes).as_row() | {"bundle": bundle, "marks": marks.tobytes(), "pairs": len(bits)}
+
+    def arrivals(self, block: Block, visits: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For the block that some `VISITS` make, each bundle with its pairs of a seat and a row, by seat and id."""
+        by_id, first = block.ids.argsort(), np.argmax(self.grove.views == block.view)
+        marks = np.frombuffer(b"".join(visits["marks"].to_pylist()), np.uint8).reshape(len(by_id), -1)[by_id].T.copy()
+        reached = {}
+        for tree in np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(marks, axis=1), bitorder="little")).tolist():
+            reached[first + tree] = by_id[marks[tree >> 3] & 1 << (tree & 7) > 0]
+        row = np.concatenate(list(reached.values()))
+        ends = self.trees.ends(block.x, np.repeat(list(reached), list(map(len, reached.values()))), row)
+        order = stable_order((offsets_of(list(map(len, self.stubs)))[self.bundle] + self.seat)[ends])
         ends, row = ends[order], row[order]
         for start, end in pairwise(run_offsets(self.bundle[ends])):
-            if (bundle := int(self.bundle[ends[start]])) != TOP:
-                comes = np.bincount(row[start:end], minlength=len(block.ids)) > 0
-                yield visit(block.take(comes), bundle, self.seat[ends[start:end]], np.cumsum(comes)[row[start:end]] - 1)
-
-
-def visit(block: Block, bundle: int, seat: np.ndarray, row: np.ndarray) -> dict:
-    """One row of `VISITS`."""
-    return block.as_row() | {"bundle": bundle, "seats": np.array([seat, row], np.int32).tobytes()}
-
-
-def grown(blocks: HeldTable, number: int, grove: Grove, task_rows: int) -> DataFrame:
-    """A grove as `PARTS`: its crown, down to nodes of at most `task_rows` rows, and each bundle of subtrees."""
-    spark, growth = blocks.table.sparkSession, grove.growth
-    at_roots = _CrownRows(blocks, grove, len(grove.numbers))
-    top, keys = growth.grow(at_roots, np.arange(at_roots.nodes), root_keys(grove.numbers), stub_rows=task_rows)
-    crown = Crown(top, grove)
-
-    def deal(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for block in (grove.block(batch[at : at + 1]) for at in range(len(batch))):
-            roots = np.flatnonzero(grove.views == block.view)
-            tree, row = np.nonzero(grove.weights(block, grove.numbers[roots], block.ids))
-            if visits := list(crown.visits(block, roots[tree], row)):
-                yield pa.RecordBatch.from_pylist(visits)
+            yield int(self.bundle[ends[start]]), self.seat[ends[start:end]], row[start:end]
+
+
+def grown(blocks: HeldTable, number: int, grove: Grove, stub_rows: int) -> tuple[Crown, list[DataFrame]]:
+    """A grove's crown, down to nodes of at most `stub_rows` rows, and tables of `PARTS`: the crown and each bundle."""
+    spark, roots = blocks.table.sparkSession, np.arange(len(grove.numbers))
+    top, keys = grove.growth.grow(_CrownRows(blocks, grove, roots), roots, root_keys(grove.numbers), 0, stub_rows)
+    crown, parts = Crown(top, grove), []
+    for wave in _waves_of(crown, WAVE_BYTES * spark.sparkContext.defaultParallelism):
+        with _waves, shuffles_cleaned(spark):
+            parts.append(stored(_subtrees(blocks, number, crown, keys, wave), "forest"))
+    own = spark.createDataFrame(pa.table({"grove": [number], "bundle": [TOP]} | top.as_row()))
+    return crown, [*parts, stored(own, "crown")]
+
+
+def _waves_of(crown: Crown, most_bytes: int) -> list[np.ndarray]:
+    """The bundles of each wave. A wave may always move as much as one view has, so waves are never very many."""
+    sites, pairs = run_offsets(crown.site), offsets_of([crown.trees.rows[stubs].sum() for stubs in crown.stubs])
+    view_rows = max(own.n for own in crown.grove.labels.values())
+    moved = offsets_of(np.diff(pairs[sites]).clip(max=view_rows))[:-1]
+    waves = run_offsets(moved // max(most_bytes // row_bytes(crown.grove.growth), view_rows))
+    return [np.arange(start, end) for start, end in pairwise(sites[waves])]
+
+
+def _subtrees(blocks: HeldTable, number: int, crown: Crown, keys: np.ndarray, wave: np.ndarray) -> DataFrame:
+    """The `PARTS` that the bundles of a wave grow into."""
+    grove, top, growing = crown.grove, crown.trees, np.unique(crown.trees.root[np.isin(crown.bundle, wave)])
+    sites, to = np.unique(crown.site[wave]), np.full(len(crown.site), TOP)
+    to[wave] = crown.site[wave]
+
+    def deal(batch: pa.RecordBatch) -> Iterator[dict]:
+        for at, view in enumerate(batch["view"].to_pylist()):
+            if len(roots := growing[grove.views[growing] == view]):
+                block = grove.block(batch[at : at + 1])
+                tree, row = np.nonzero(grove.weights(block, grove.numbers[roots], block.ids))
+                for visit in crown.visits(block, roots[tree], row, to):
+                    yield visit | {"turn": int(sites.searchsorted(visit["bundle"]))}
 
     def finish(visits: pa.Table) -> pa.Table:
-        (block, _, seat, row), stubs = grove.visitors(visits), crown.stubs[visits["bundle"][0].as_py()]
-        order, numbers = np.argsort(seat << 32 | block.ids.argsort().argsort()[row]), grove.numbers[top.tree[stubs]]
-        seat, row = seat[order], row[order]
-        rows = grove.node_rows(block, seat, row, grove.weights(block, numbers[seat], block.ids[row, None])[:, 0])
-        subtrees, _ = growth.grow(rows, top.tree[stubs], keys[stubs], top.level[stubs[0]].item())
-        return pa.table({"grove": [number], "bundle": visits["bundle"][:1]} | subtrees.as_row())
+        steps, found = grove.steps(block := grove.block(visits)), []
+        for bundle, seat, row in crown.arrivals(block, visits):
+            trees = top.tree[stubs := crown.stubs[bundle]]
+            weight = grove.weights(block, grove.numbers[trees][seat], block.ids[row, None])[:, 0]
+            rows = NodeRows(block.x, block.labels, steps, row, weight, np.bincount(seat))
+            subtrees, _ = grove.growth.grow(rows, trees, keys[stubs], top.level[stubs[0]].item())
+            found.append(pa.table({"grove": [number], "bundle": [bundle]} | subtrees.as_row()))
+        return pa.concat_tables(found)
 
     # An explicit count keeps adaptive execution from merging partitions that are small but costly.
-    pairs, cores = top.rows[top.feature == STUB].sum(), spark.sparkContext.defaultParallelism
-    partitions = max(math.ceil(pairs / PAIRS_AT_ONCE / 4), min(len(crown.stubs), cores), 1)
-    dealt = map_batches(blocks.table, deal, VISITS).withColumn("turn", F.col("bundle").cast("int"))
-    bundles = dealt.repartitionById(partitions, "turn").groupBy("turn").applyInArrow(finish, PARTS)
-    return bundles.union(spark.createDataFrame(pa.table({"grove": [number], "bundle": [TOP]} | top.as_row())))
+    pairs, cores = top.rows[np.isin(crown.bundle, wave)].sum(), blocks.batches.context.defaultParallelism
+    partitions = min(max(math.ceil(pairs / PAIRS_AT_ONCE / 2), cores), len(sites))
+    dealt = blocks.mapped(deal, f"{VISITS}, turn int")
+    return dealt.repartitionById(partitions, "turn").groupBy("turn").applyInArrow(finish, PARTS)

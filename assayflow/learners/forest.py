@@ -17,20 +17,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayflow.functions.columns import LABEL, ROW_ID
-from assayflow.functions.matrices import split_by
 from assayflow.functions.segments import offsets_of, run_offsets
 from assayflow.learners.base import PREDICTIONS, Labels, Learner, TreePredictor, Trial, grouped, of_views, view_labels
 from assayflow.learners.binning import MOST_BINS, bin_edges
 from assayflow.learners.blocks import BLOCKS, Block, as_blocks, spread
-from assayflow.learners.crowns import PAIRS_AT_ONCE, TOP, VISITS, Crown, Grove, grown, visit
+from assayflow.learners.crowns import SITE_PAIRS, TASK_BYTES, TOP, VISITS, Crown, Grove, grown, row_bytes
 from assayflow.learners.growth import Growth
 from assayflow.learners.trees import Trees
-from assayflow.operators.batches import held_for_scans, map_batches
-from assayflow.operators.joins import attach_summary
-from assayflow.runtime import checkpointed, in_parallel, stored, table_of_rows
+from assayflow.operators.batches import HELD_BYTES, held_for_scans, map_batches
+from assayflow.runtime import in_parallel, stored, table_of_rows
 
-# What a task may hold of one node, and what it needs for a row besides the inputs.
-TASK_BYTES, WORKING_BYTES = 2**26, 200
+# What a task needs for a row besides the inputs.
+WORKING_BYTES = 200
+# Moving so few bytes of rows is quicker than summing a forest level by level.
+FEW_BYTES = 2**28
 # How many nodes of a crown are open at once, and how many crowns grow at a time.
 OPEN_NODES = 2**14
 CROWNS_AT_ONCE = 4
@@ -44,18 +44,22 @@ def _limits(trial: Trial) -> tuple[int | None, int]:
 
 
 class ForestPredictor(TreePredictor):
-    """Forests as a table of `parts`. Rows visit the crown of each grove, and then the bundles it sends them to."""
+    """Forests as a table of `parts`. Rows visit the crown of each grove, and then the hosts it sends them to."""
 
     def __init__(
         self,
         trials: Sequence[Trial],
-        groves: Sequence[Grove],
+        crowns: Sequence[Crown],
         parts: DataFrame | None,
         edges: Mapping[int, np.ndarray] | None,
         task_rows: int,
     ):
         super().__init__(trials)
-        self.groves, self.parts, self.edges, self.task_rows = groves, parts, edges, task_rows
+        self.crowns, self.parts, self.edges, self.task_rows = crowns, parts, edges, task_rows
+
+    @property
+    def groves(self) -> list[Grove]:
+        return [crown.grove for crown in self.crowns]
 
     def predict(self, examples: DataFrame) -> DataFrame:
         spark, groves, by_inputs = examples.sparkSession, self.groves, grouped(self.trials, lambda trial: trial.inputs)
@@ -64,27 +68,44 @@ class ForestPredictor(TreePredictor):
         # Trees are added up as whole numbers of their trial's unit, so that the order of adding cannot matter.
         largest = {view: max(-own.least, own.greatest) for view, own in groves[0].labels.items()}
         unit = {own.id: 2.0 ** (math.frexp(largest[own.view] * own.setting["trees"])[1] - 62) for own in self.trials}
-
-        def send_on(visitors: pa.Table, number: int, trees: Trees) -> list[dict]:
-            crown, found = Crown(trees, grove := groves[number]), []
-            for at, serial in enumerate(visitors["block"].to_pylist()):
-                pairs = grove.pairs(block := grove.block(visitors[at : at + 1]))
-                visits = visit(block, TOP, *pairs), *crown.visits(block, *pairs)
-                found += [own | {"grove": number, "block": serial} for own in visits]
-            return found
-
-        def vote(visitors: pa.Table, number: int, trees: Trees) -> list[dict]:
-            """For each visit, a block whose `x` is what these trees add to each trial."""
-            block, offsets, seat, row = groves[number].visitors(visitors)
-            trials, order = by_inputs[block.view, (width := block.x.shape[1])], np.argsort(row)
-            ends = trees.ends(block.x, seat[order], row[order])
-            numbers = groves[number].numbers[trees.numbers[seat[order]]]
-            is_subtree, firsts = visitors["bundle"][0].as_py() != TOP, run_offsets(row[order])[:-1]
-            values = {limits: trees.values(*limits, is_subtree)[ends] for limits in set(map(_limits, trials))}
-            units = (np.rint(values[_limits(own)] / unit[own.id]) * (numbers < own.setting["trees"]) for own in trials)
-            votes = block._replace(x=np.column_stack([np.add.reduceat(own.astype(np.int64), firsts) for own in units]))
-            spans = zip(itertools.pairwise(offsets), visitors["block"].to_pylist())
-            return [votes.take(slice(*span)).as_row() | {"width": width, "block": serial} for span, serial in spans]
+        tops = [(view, number) for view, width in by_inputs for number in self._groves_of(view, width)]
+        crowns = {number: self.crowns[number] for _, number in tops}
+
+        def add_votes(votes: np.ndarray, block: Block, grove: Grove, trees: Trees, *pairs: np.ndarray) -> None:
+            """By trial and row, add what these trees give to pairs of a root and a row."""
+            trials, (root, row) = by_inputs[block.view, block.x.shape[1]], pairs
+            ends, numbers = trees.ends(block.x, root, row), grove.numbers[trees.numbers][root]
+            values = {limits: trees.values(*limits, trees.levels[0] > 0)[ends] for limits in set(map(_limits, trials))}
+            for summed, own in zip(votes, trials):
+                units = np.rint(values[_limits(own)] / unit[own.id]) * (numbers < own.setting["trees"])
+                np.add.at(summed, row, units.astype(np.int64))
+
+        def no_votes(block: Block) -> np.ndarray:
+            return np.zeros((len(by_inputs[block.view, block.x.shape[1]]), len(block.ids)), np.int64)
+
+        def send_on(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            """For each block and crown, the visits to the hosts, and one to the top whose `x` is the crown's votes."""
+            for at, (view, serial) in enumerate(zip(batch["view"].to_pylist(), batch["block"].to_pylist())):
+                for number, crown in ((number, crowns[number]) for own, number in tops if own == view):
+                    pairs = crown.grove.pairs(block := crown.grove.block(batch[at : at + 1]))
+                    add_votes(votes := no_votes(block), block, crown.grove, crown.trees, *pairs)
+                    voted = block._replace(x=votes.T).as_row() | {"bundle": TOP, "marks": b"", "pairs": 0}
+                    origin = {"grove": number, "width": block.x.shape[1], "block": serial}
+                    for visit in itertools.chain([voted], crown.visits(block, *pairs, crown.host)):
+                        yield pa.RecordBatch.from_pylist([visit | origin])
+
+        def vote(visitors: pa.Table, parts: pa.Table) -> Iterator[dict]:
+            """For each visit, a block whose `x` is what the host's trees add to each trial."""
+            crown, bundles = crowns[parts["grove"][0].as_py()], parts["bundle"].to_pylist()
+            part_of, pairs = {bundle: at for at, bundle in enumerate(bundles)}, offsets_of(visitors["pairs"].to_numpy())
+            for start, end in itertools.pairwise(run_offsets(pairs[:-1] // SITE_PAIRS)):
+                votes = no_votes(block := crown.grove.block(visits := visitors[start:end]))
+                for bundle, *arrived in crown.arrivals(block, visits):
+                    add_votes(votes, block, crown.grove, Trees.from_row(parts, part_of[bundle]), *arrived)
+                voted, width = block._replace(x=votes.T), block.x.shape[1]
+                spans = itertools.pairwise(offsets_of([len(ids.as_buffer()) // 8 for ids in visits["ids"]]))
+                for span, serial in zip(spans, visits["block"].to_pylist()):
+                    yield voted.take(slice(*span)).as_row() | {"width": width, "block": serial}
 
         def add_up(votes: pa.Table) -> pa.Table:
             block = Block.of(votes, np.int64)
@@ -100,17 +121,15 @@ class ForestPredictor(TreePredictor):
             return pa.table(columns)
 
         blocks = as_blocks(of_views(examples, self.trials), self.edges)
-        blocks = checkpointed(blocks.withColumn("block", F.monotonically_increasing_id()))
-        tops = [(view, at, TOP, trees) for view, width in by_inputs for at, trees in self._groves_of(view, width)]
-        hosts = table_of_rows(spark, tops, "view long, grove long, bundle long, trees long")
-        at_crowns = blocks.join(F.broadcast(hosts), "view")
-        visits = self._meet(at_crowns, "trees * length(ids) / 8", send_on, f"{VISITS}, grove long, block long")
-        votes = self._meet(stored(visits, "visits"), "length(seats) / 8", vote, f"{BLOCKS}, width long, block long")
+        blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+        visits = stored(map_batches(blocks, send_on, f"{VISITS}, grove long, width long, block long"), "visits")
+        votes = self._meet(visits.where(F.col("bundle") != TOP), vote, f"{BLOCKS}, width long, block long")
+        votes = votes.union(visits.where(F.col("bundle") == TOP).select(votes.columns))
         return votes.groupBy("block", "width").applyInArrow(add_up, PREDICTIONS)
 
     def input_gains(self, trial: Trial) -> np.ndarray:
         """Each input's share of a tree's row-weighted decrease in impurity, summed over the trial's trees."""
-        limits, wanted = _limits(trial), {number: self.groves[number] for number, _ in self._groves_of(*trial.inputs)}
+        limits, wanted = _limits(trial), {number: self.groves[number] for number in self._groves_of(*trial.inputs)}
 
         def gains(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             for row, number in enumerate(batch["grove"].to_pylist()):
@@ -126,40 +145,55 @@ class ForestPredictor(TreePredictor):
         summed = dict(shares.groupBy("feature").sum("share").collect())
         return np.array([summed.get(feature) or 0.0 for feature in range(trial.width)])
 
-    def _groves_of(self, view: int, width: int) -> list[tuple[int, int]]:
-        """The groves that have trees of one forest, and how many."""
-        trees = (np.count_nonzero(grove.views == view) * (grove.growth.width == width) for grove in self.groves)
-        return [(number, count) for number, count in enumerate(trees) if count]
-
-    def _meet(self, visits: DataFrame, pairs: str, work: Callable[..., list[dict]], schema: str) -> DataFrame:
-        """Apply `work(visitors, grove, trees)` by view in each visited part; in several tasks for many `pairs`."""
-
-        def meet(visitors: pa.Table, part: pa.Table) -> pa.Table:
-            if not visitors.num_rows:
-                return pa.table({})
-            host, by_view = (part["grove"][0].as_py(), Trees.from_row(part)), split_by(visitors, "view")
-            return pa.Table.from_pylist([row for _, own in by_view for row in work(own, *host)])
-
-        loads = checkpointed(visits.groupBy(*_PART).agg((F.expr(f"sum({pairs})") / self.task_rows).alias("load")))
-        parts, load = loads.agg(F.count("*"), F.sum("load")).first()
-        cores = visits.sparkSession.sparkContext.defaultParallelism
-        visitors, hosts = (attach_summary(side, loads, _PART) for side in (visits, self.parts))
-        visitors = visitors.withColumn("task", F.expr("pmod(xxhash64(block), ceil(load))"))
-        hosts, keys = hosts.withColumn("task", F.expr("explode(sequence(0L, ceil(load) - 1))")), [*_PART, "task"]
+    def _groves_of(self, view: int, width: int) -> list[int]:
+        """The groves that have trees of one forest."""
+        return [at for at, grove in enumerate(self.groves) if grove.growth.width == width and view in grove.views]
+
+    def _meet(self, visits: DataFrame, work: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
+        """Apply `work(visitors, parts)` at each visited host; in several tasks for many rows."""
+
+        def meet(visitors: pa.Table, parts: pa.Table) -> pa.Table:
+            return pa.Table.from_pylist(list(work(visitors, parts))) if visitors.num_rows else pa.table({})
+
+        spark, keys = visits.sparkSession, ["grove", "host", "task"]
+        loads = visits.groupBy(*_PART).agg(F.ceil(F.sum(F.length("ids")) / (8 * self.task_rows))).collect()
+        hosted = [
+            (number, bundle, host, tasks)
+            for number, host, tasks in loads
+            for bundle in np.flatnonzero(self.crowns[number].host == host)
+        ]
+        plans = (table_of_rows(spark, hosted, "grove long, bundle long, host long, tasks long") for _ in range(2))
+        visitors, hosts = (side.join(F.broadcast(plan), _PART) for side, plan in zip((visits, self.parts), plans))
+        visitors = visitors.withColumn("task", F.expr("pmod(xxhash64(block), tasks)"))
+        hosts = hosts.withColumn("task", F.expr("explode(sequence(0L, tasks - 1))"))
         # An explicit count keeps adaptive execution from merging partitions that are small but costly.
-        partitions = max(min(parts, cores), math.ceil((load or 0) * min(self.task_rows / PAIRS_AT_ONCE, 1) / 8), 1)
+        meetings = sum(tasks for *_, tasks in loads)
+        partitions = max(min(2 * meetings, spark.sparkContext.defaultParallelism), meetings // 4, 1)
         left, right = (side.repartition(partitions, *keys).groupBy(*keys) for side in (visitors, hosts))
         return left.cogroup(right).applyInArrow(meet, schema)
 
 
-def _groves(trials: Sequence[Trial], growth: Growth, labels: Mapping[int, Labels], task_rows: int) -> list[Grove]:
-    """The forests of one width, each as large as its largest trial, in groves whose crowns stay small."""
+def _is_summed(growth: Growth, trees: int, rows: int) -> bool:
+    """Whether whole trees had better grow from sums, as those of a batch are smaller than the copies of its rows."""
+    copies, input_bytes = min(trees, growth.width), 32 if growth.random_cuts else 24 * MOST_BINS
+    sums = trees * 2.0 ** min(growth.depth, 64) * growth.tried * input_bytes
+    return sums <= copies * HELD_BYTES and copies * rows * row_bytes(growth) > FEW_BYTES
+
+
+def _groves(
+    trials: Sequence[Trial], growth: Growth, labels: Mapping[int, Labels], task_rows: int
+) -> list[tuple[Grove, int]]:
+    """The forests of one width, each as large as its largest trial, in groves whose crowns stay small.
+
+    Each comes with the most rows of a stub, which is 0 if its crown goes all the way down.
+    """
     by_view = grouped(trials, lambda trial: trial.view)
     sizes = {view: max(trial.setting["trees"] for trial in sharing) for view, sharing in by_view.items()}
     views, numbers = np.array([(view, number) for view, trees in sizes.items() for number in range(trees)]).T
-    open_nodes = offsets_of([math.ceil(labels[view].n / task_rows) for view in views])
-    spans = itertools.pairwise(run_offsets(open_nodes[:-1] // OPEN_NODES))
-    return [Grove(growth, views[start:end], numbers[start:end], labels) for start, end in spans]
+    stub_rows = 0 if _is_summed(growth, max(sizes.values()), max(labels[view].n for view in sizes)) else task_rows
+    widest = [math.ceil(labels[view].n / stub_rows if stub_rows else 2 ** (growth.depth - 2)) for view in views]
+    spans = itertools.pairwise(run_offsets(offsets_of(widest)[:-1] // OPEN_NODES))
+    return [(Grove(growth, views[start:end], numbers[start:end], labels), stub_rows) for start, end in spans]
 
 
 def _fit_forests(
@@ -180,14 +214,14 @@ def _fit_forests(
     for width, sharing in grouped(trials, lambda trial: trial.width).items():
         growth = Growth(width, tried(width), max(trial.setting["depth"] or math.inf for trial in sharing), not bins)
         groves += _groves(sharing, growth, labels, task_rows)
-    rows, cost = max(own.n for own in labels.values()), max(len(grove.views) * grove.growth.tried for grove in groves)
+    rows, cost = max(own.n for own in labels.values()), max(len(own.views) * own.growth.tried for own, _ in groves)
     with held_for_scans(as_blocks(spread(examples, trials, rows, cost), edges)) as blocks:
 
-        def grow(number: int) -> DataFrame:
-            return stored(grown(blocks, number, groves[number], task_rows), "forest")
+        def grow(number: int) -> tuple[Crown, list[DataFrame]]:
+            return grown(blocks, number, *groves[number])
 
-        parts = in_parallel(examples.sparkSession, grow, range(len(groves)), CROWNS_AT_ONCE)
-    return ForestPredictor(trials, groves, reduce(DataFrame.union, parts), edges, task_rows)
+        crowns, parts = zip(*in_parallel(examples.sparkSession, grow, range(len(groves)), CROWNS_AT_ONCE))
+    return ForestPredictor(trials, crowns, reduce(DataFrame.union, itertools.chain(*parts)), edges, task_rows)
 
 
 class _Forests(Learner):

@@ -62,6 +62,7 @@ class NodeRows:
     """The rows of some nodes, node after node: `sizes` entries each of a `row` of the data and its `weight`.
 
     `steps` is the label in whole steps. Methods take a row of `inputs` for each node, and answer by node and input.
+    They are quickest if `x` is stored input after input.
     """
 
     x: np.ndarray
@@ -76,8 +77,12 @@ class NodeRows:
         return offsets_of(self.sizes)[:-1]
 
     def _values(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
-        row_start = self.row * self.x.shape[1]
-        return (self.x.take(row_start + drawn.repeat(self.sizes)) for drawn in inputs.T)
+        values, rows = self.x.ravel("F"), len(self.x)
+        for drawn in inputs.T:
+            if (drawn == drawn[0]).all():
+                yield values[drawn[0] * rows :].take(self.row)
+            else:
+                yield values.take(self.row + (drawn * rows).repeat(self.sizes))
 
     def totals(self) -> tuple[np.ndarray, ...]:
         """Each node's rows, weight, sum of steps, sum of labels, and least and greatest label."""
@@ -165,9 +170,15 @@ class Growth:
         return Trees(numbers, level + np.arange(len(grown)), np.array([len(own[0]) for own in grown]), *columns), keys
 
     def _draws(self, keys: np.ndarray) -> list[np.ndarray]:
-        """Each node's inputs in an order of its own, `tried` at a time."""
-        order = np.argsort(_chances(keys, np.arange(self.width)), axis=1)
-        return np.split(order, range(self.tried, self.width, self.tried), axis=1)
+        """Each node's inputs in an order of its own, `tried` at a time.
+
+        Random cuts take the first inputs that vary however they are handed out, so they get more each time.
+        """
+        order, ends = np.argsort(_chances(keys, np.arange(self.width)), axis=1), range(0, self.width, self.tried)
+        return np.split(order, [end for turn, end in enumerate(ends) if self._ends_a_draw(turn)], axis=1)
+
+    def _ends_a_draw(self, turn: int) -> bool:
+        return turn in (1, 2, 4) if self.random_cuts else turn > 0
 
     def _best_splits(self, rows: NodeRows, keys: np.ndarray, *_) -> tuple[np.ndarray, np.ndarray]:
         """The best cut of the drawn inputs. A node in which they are all constant draws again."""

@@ -52,6 +52,10 @@ class Trees:
         """The `TREE_COLUMNS` of one row."""
         return {name: [np.asarray(getattr(self, name), kind).tobytes()] for name, kind in _STORED_TYPES.items()}
 
+    def __getstate__(self) -> dict[str, np.ndarray]:
+        """What can be worked out again is not sent to tasks."""
+        return {name: getattr(self, name) for name in _STORED_TYPES}
+
     @cached_property
     def level(self) -> np.ndarray:
         """Each node's distance from the root of its whole tree."""
@@ -90,13 +94,13 @@ class Trees:
 
     def ends(self, x: np.ndarray, root: np.ndarray, row: np.ndarray) -> np.ndarray:
         """For pairs of a root and a row of `x`, the leaf or stub at which the row arrives."""
-        values, feature, children = np.ascontiguousarray(x).ravel(), self.feature.clip(0), self.children.ravel()
+        values, column, children = x.ravel("F"), self.feature.clip(0).astype(np.intp) * len(x), self.children.ravel()
         ends, moving = root.astype(np.intp), np.arange(len(root))
         while len(moving := moving[self.feature[ends[moving]] >= 0]):
-            at, row_start = ends[moving], row[moving] * x.shape[1]
+            at, own_row = ends[moving], row[moving]
             # Rows that have arrived stay where they are, so they need not be set aside after every step.
             for _ in range(min(len(self.levels) - 1, 5)):
-                at = children.take(2 * at + (values.take(row_start + feature.take(at)) > self.cut.take(at)))
+                at = children.take(2 * at + (values.take(own_row + column.take(at)) > self.cut.take(at)))
             ends[moving] = at
         return ends
 

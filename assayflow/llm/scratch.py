@@ -1,42 +1,14 @@
 """Intermediate tables that keep the peak use of the shuffle disks low."""
 
-import threading
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from assayflow import runtime
-from assayflow.runtime import release
-
-__all__ = ["release", "stored"]
-
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-_writers: Counter[SparkSession] = Counter()
-_counting = threading.Lock()
-
+from assayflow.runtime import SHUFFLE_CLEANUP_SETTING, release
 
-@contextmanager
-def _shuffles_cleaned(spark: SparkSession) -> Iterator[None]:
-    """Switch the cleanup on while any thread is in such a block, unless the session has a value of its own."""
-    with _counting:
-        if is_ours := spark in _writers or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None:
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-            _writers[spark] += 1
-    try:
-        yield
-    finally:
-        with _counting:
-            if is_ours:
-                _writers[spark] -= 1
-                if not _writers[spark]:
-                    del _writers[spark]
-                    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+__all__ = ["SHUFFLE_CLEANUP_SETTING", "release", "stored"]
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Store a table in the shared folder and release the shuffle files behind it, unless the session says otherwise."""
-    with _shuffles_cleaned(df.sparkSession):
+    with runtime.shuffles_cleaned(df.sparkSession):
         return runtime.stored(df, name)
