@@ -47,3 +47,12 @@ def test_many_bundles_share_the_journeys_of_their_rows(spark, monkeypatch):
     assert len(list(crown.visits(block, *crown.grove.pairs(block)))) == 4 and len(crown.stubs) > 20
     assert len(crowns._waves_of(crown, 0)) == 4 and len(set(crown.host)) == 2
     assert_same_rows(fitted.predict(unseen), expected, 0)
+
+
+@pytest.mark.parametrize("spec", named(CLASSIFIERS, "knn", "random_forest", "extra_trees"), ids=lambda spec: spec.name)
+def test_models_that_grow_with_the_rows_are_fitted_a_few_at_a_time(spec):
+    fits = [(view, setting) for view in range(20) for setting in spec.settings()[::28]]
+    trials = [Trial(at, view, 10, setting) for at, (view, setting) in enumerate(fits)]
+    assert spec.learner.portions(trials, 1000) == spec.learner.batches(trials)
+    portions = spec.learner.portions(trials, 10**6)
+    assert portions == list(base.grouped(trials, lambda trial: trial.view).values())
