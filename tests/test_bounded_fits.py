@@ -56,3 +56,24 @@ def test_models_that_grow_with_the_rows_are_fitted_a_few_at_a_time(spec):
     assert spec.learner.portions(trials, 1000) == spec.learner.batches(trials)
     portions = spec.learner.portions(trials, 10**6)
     assert portions == list(base.grouped(trials, lambda trial: trial.view).values())
+
+
+def test_searches_side_by_side_share_one_limit_on_their_fits(spark):
+    running, crowds = set(), []
+
+    class Lingering(Ridge):
+        def batches(self, trials):
+            return [[trial] for trial in trials]
+
+        def fit(self, examples, trials):
+            running.add(threading.get_ident())
+            time.sleep(0.5)
+            crowds.append(len(running))
+            running.remove(threading.get_ident())
+            raise ValueError("made-up failure, which spares the test any scoring")
+
+    specs = [ModelSpec(name, Lingering(), {"alpha": (1, 2, 3)}) for name in "pqr"]
+    packed = PackedTable.of(planted_table(spark), ["a", "b", "c"], keep=["row_id"])
+    with search.cross_validation(packed, specs, classification=False, scorer=by_correlation, folds=2) as folds:
+        in_parallel(spark, folds.search, specs, len(specs))
+    assert len(crowds) == 18 and 1 < max(crowds) <= search.FITS_IN_ALL
