@@ -115,3 +115,19 @@ def test_the_command_line_loads_correlates_compresses_and_searches_any_table(spa
     assert pq.read_table(tmp_path / "scores").column_names == ["file_name", "record_no", "row_id", "pc1", "pc2"]
     found = pq.read_table(tmp_path / "neighbours", filters=[("place", "=", 2)]).sort_by("row_id")
     assert found["neighbour_id"].to_pylist() == [1, 0, 3, 1]
+
+
+@pytest.mark.parametrize("band_pairs", [18, 1000])
+def test_a_task_sends_each_tile_once_however_many_blocks_it_has(spark, monkeypatch, band_pairs):
+    x, sent = np.random.default_rng(42).normal(size=(90, 7)) + 1000, spark.sparkContext.accumulator(0)
+
+    def counting(*arguments, partial=tiled_correlation._partial):
+        sent.add(1)
+        return partial(*arguments)
+
+    monkeypatch.setattr(tiled_correlation, "_partial", counting)
+    monkeypatch.setattr(tiled_correlation, "BLOCK_CELLS", 40)
+    monkeypatch.setattr(tiled_correlation, "BAND_PAIRS", band_pairs)
+    found = tiled_correlations(wide_table(spark, x), 3).toPandas().sort_values(["position_a", "position_b"])
+    np.testing.assert_allclose(found.r, np.corrcoef(x.T)[np.triu_indices(7, 1)], atol=1e-10)
+    assert sent.value == 6 * (min(3, spark.sparkContext.defaultParallelism) + 1)
