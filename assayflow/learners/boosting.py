@@ -45,8 +45,11 @@ NOT_SPLIT = MOST_BINS - 1
 RESTING = -1
 # A split must take more than rounding noise from each row's squared error.
 LEAST_GAIN = 1e-20
+# An input is sparse in a slab if at most this share of the rows lie outside its most common bin.
+SPARSE_SHARE = 0.4
 
-# A slab is a batch of examples in order of view: their views, bins and labels, and by team their margins and nodes.
+# A slab is a batch of examples in order of view: their views, their bins by input, their labels, their sparse inputs,
+# and by team their margins and nodes.
 _SLABS = "slab binary"
 
 
@@ -204,6 +207,33 @@ class _Team:
         return found
 
 
+class _Sparse(NamedTuple):
+    """A slab's sparse `inputs` with the `common` bin of each, and row by row the `sizes` many `cells` outside those."""
+
+    inputs: np.ndarray
+    common: np.ndarray
+    sizes: np.ndarray
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, bins: np.ndarray, count: int) -> "_Sparse":
+        common = np.array([np.bincount(column).argmax() for column in bins], np.uint8)
+        (inputs,) = np.nonzero((is_rare := bins != common[:, None]).mean(axis=1) <= SPARSE_SHARE)
+        row, at = np.nonzero(is_rare[inputs].T)
+        cells = (inputs[at] * count + bins[inputs[at], row]).astype(np.min_scalar_type(len(bins) * count))
+        return cls(inputs, common[inputs], np.bincount(row, minlength=bins.shape[1]).astype(cells.dtype), cells)
+
+    def add_to(self, sums: np.ndarray, node: np.ndarray, row: np.ndarray, terms: Sequence) -> None:
+        """Add entries to sums by term, node, input and bin. A common bin gets what the others leave of its node."""
+        sizes = self.sizes.take(row).astype(np.intp)
+        cells = (node * sums[0, 0].size).repeat(sizes) + self.cells.take(ranges(offsets_of(self.sizes)[row], sizes))
+        for whole, term in zip(sums, terms):
+            part = np.bincount(cells, None if term is None else term.repeat(sizes), whole.size).reshape(whole.shape)
+            rest = np.bincount(node, term, len(whole))[:, None] - part[:, self.inputs].sum(axis=2)
+            whole += part
+            whole[:, self.inputs, self.common] += rest
+
+
 class _Errand(NamedTuple):
     """A team as a task sees it. A slab has one entry for each member and row of that member's view.
 
@@ -232,9 +262,8 @@ class _Errand(NamedTuple):
     def caught_up(self, views: np.ndarray, bins: np.ndarray, margin: np.ndarray, node: np.ndarray) -> tuple:
         """Each entry's margin and node after the moves."""
         member, row = self.entries(views)
-        row_start = row * bins.shape[1]
         for feature, last_left, steps, left in self.moves:
-            goes_right = bins.take(row_start + feature.take(node)) > last_left.take(node)
+            goes_right = bins.take((feature.astype(np.intp) * len(views)).take(node) + row) > last_left.take(node)
             if steps is not None:
                 margin = margin + steps.take(2 * node + goes_right)
             node = member if left is None else left.take(node) + goes_right
@@ -242,21 +271,29 @@ class _Errand(NamedTuple):
 
     def histograms(self, slabs: Iterable[tuple]) -> np.ndarray:
         """The errors, the counts if needed and under log-loss the curvatures, by counted node, input and bin."""
-        nodes, node_cells = self.nodes, self.width * self.bins
-        sums = np.zeros((1 + self.needs_counts + self.logistic, nodes * node_cells))
-        for views, bins, labels, state in slabs:
+        sums = np.zeros((1 + self.needs_counts + self.logistic, self.nodes, self.width, self.bins))
+        for views, bins, labels, sparse, state in slabs:
             (margin, node), (_, row) = self.caught_up(views, bins, *state), self.entries(views)
             if self.slots is not None:
                 chosen = np.flatnonzero((slot := self.slots.take(node)) >= 0)
                 margin, node, row = margin[chosen], slot[chosen], row[chosen]
-            first, fitted = node.min(initial=nodes), sigmoid(margin) if self.logistic else margin
-            cells = (node[:, None] - first) * node_cells + np.arange(self.width) * self.bins
-            cells += bins[:, : self.width][row]
-            counts = [None] if self.needs_counts else []
-            for whole, term in zip(sums, (labels[row] - fitted, *counts, fitted * (1 - fitted))):
-                part = np.bincount(cells.ravel(), None if term is None else term.repeat(self.width))
-                whole[first * node_cells :][: len(part)] += part
-        return sums
+            if not len(node):
+                continue
+            fitted, counts = sigmoid(margin) if self.logistic else margin, [None] if self.needs_counts else []
+            terms, is_dense = (labels[row] - fitted, *counts, fitted * (1 - fitted)), np.ones(self.width, bool)
+            reached, node = sums[:, node.min() : node.max() + 1], node - node.min()
+            if self.width == len(bins) and len((sparse := _Sparse(*sparse)).inputs):
+                sparse.add_to(reached, node, row, terms)
+                is_dense[sparse.inputs] = False
+            # An input at a time, all that is counted stays in the processor's cache.
+            first_cell, shape = node * self.bins, (reached.shape[1], self.bins)
+            parts = np.empty((is_dense.sum(), len(sums), shape[0] * shape[1]))
+            for own, at in zip(parts, np.flatnonzero(is_dense)):
+                cells = first_cell + bins[at].take(row)
+                for part, term in zip(own, terms):
+                    part[:] = np.bincount(cells, term, len(part))
+            reached[:, :, is_dense] += parts.reshape(len(parts), len(sums), *shape).transpose(1, 2, 0, 3)
+        return sums.reshape(len(sums), -1)
 
 
 def _ensemble_key(trial: Trial) -> tuple:
@@ -358,12 +395,15 @@ def _slabs(examples: DataFrame, edges: Mapping[int, np.ndarray], teams: Sequence
     errands, width = [(team.task(), team.starts) for team in teams], max(team.width for team in teams)
 
     def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        views, bins = to_vector(batch["view"]), np.zeros((len(batch), width), np.uint8)
+        views, bins = to_vector(batch["view"]), np.zeros((width, len(batch)), np.uint8)
         for view, rows in split_by(batch, "view"):
             own = binned(to_matrix(rows["x"]), edges[view])
-            bins[views == view, : own.shape[1]] = own
+            bins[: own.shape[1], views == view] = own.T
         states = [(starts[member := errand.entries(views)[0]], member) for errand, starts in errands]
-        yield pa.record_batch({"slab": [pickle.dumps((views, bins, to_vector(batch[LABEL]), dict(enumerate(states))))]})
+        # A plain tuple can be read back by workers that do not have this module.
+        sparse = tuple(_Sparse.of(bins, errands[0][0].bins))
+        slab = views, bins, to_vector(batch[LABEL]), sparse, dict(enumerate(states))
+        yield pa.record_batch({"slab": [pickle.dumps(slab)]})
 
     return map_batches(examples, pack, _SLABS)
 
@@ -379,9 +419,9 @@ def _histograms(slabs: HeldTable, errands: Mapping[int, _Errand]) -> dict[int, n
 
 def _caught_up(slabs: DataFrame, errands: Mapping[int, _Errand]) -> DataFrame:
     def catch_up(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for views, bins, labels, states in (pickle.loads(slab.as_buffer()) for slab in batch["slab"]):
+        for views, bins, *rest, states in (pickle.loads(slab.as_buffer()) for slab in batch["slab"]):
             states = {at: errand.caught_up(views, bins, *states[at]) for at, errand in errands.items()}
-            yield pa.record_batch({"slab": [pickle.dumps((views, bins, labels, states))]})
+            yield pa.record_batch({"slab": [pickle.dumps((views, bins, *rest, states))]})
 
     return map_batches(slabs, catch_up, _SLABS)
 

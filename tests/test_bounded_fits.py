@@ -77,3 +77,15 @@ def test_searches_side_by_side_share_one_limit_on_their_fits(spark):
     with search.cross_validation(packed, specs, classification=False, scorer=by_correlation, folds=2) as folds:
         in_parallel(spark, folds.search, specs, len(specs))
     assert len(crowds) == 18 and 1 < max(crowds) <= search.FITS_IN_ALL
+
+
+@pytest.mark.parametrize("dense", [0, 3, 6])
+def test_boosting_gets_whole_histograms_from_the_rare_bins_of_sparse_inputs(dense):
+    random, zeros = np.random.default_rng(52), np.zeros(500, int)
+    bins, label = random.integers(0, 32, (6, 500), np.uint8), random.normal(size=500)
+    bins[dense:, 50:], node = 7, random.integers(0, 3, 500)
+    assert len((sparse := boosting._Sparse.of(bins, 32)).inputs) == 6 - dense and len(sparse.cells) <= 50 * (6 - dense)
+    errand = boosting._Errand(np.array([0]), 6, 32, False, [], np.array([1, -1, 0, -1]), True)
+    found = errand.histograms([(zeros, bins, label, sparse, (np.zeros(500), node))])
+    expected = [np.bincount(own, term * (node == at), 32) for term in (label, 1) for at in (2, 0) for own in bins]
+    np.testing.assert_allclose(found.ravel(), np.ravel(expected), atol=1e-12)
