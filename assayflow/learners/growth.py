@@ -18,6 +18,8 @@ from assayflow.operators.splits import SEED
 # Splits are scored on labels that are rounded to this many steps of their range. Leaves hold the true means.
 LABEL_STEPS = 2**24 - 1
 BIN_BITS = 8
+# Nodes with this many rows on average are quicker counted into all their bins than sorted.
+COUNTED_ROWS = 48
 # The chances of being drawn at most 0, 1, ... 14 times by a bootstrap, out of 2**53.
 _POISSON = (np.cumsum([math.exp(-1) / math.factorial(times) for times in range(15)]) * 2**53).astype(np.uint64)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -106,6 +108,19 @@ class NodeRows:
 
     def cells(self, inputs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each column of binned `inputs`, what `best_bin_cuts` needs, with the nodes as groups."""
+        is_crowded = len(self.row) >= COUNTED_ROWS * len(self.sizes)
+        return self._counted_cells(inputs) if is_crowded else self._sorted_cells(inputs)
+
+    def _counted_cells(self, inputs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        first_cell = np.arange(len(self.sizes)).repeat(self.sizes) << BIN_BITS
+        terms = self.weight.astype(float), (self.weight * self.steps[self.row]).astype(float)
+        for bins in self._values(inputs):
+            cell = first_cell + bins
+            weights, sums = (np.bincount(cell, term) for term in terms)
+            cells = np.flatnonzero(weights > 0)
+            yield cells, offsets_of(weights[cells]), offsets_of(sums[cells])
+
+    def _sorted_cells(self, inputs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         # With its weight and steps in the low half of the same number, a row is sorted without being looked up again.
         packed = np.arange(len(self.sizes)).repeat(self.sizes) << 32 + BIN_BITS
         packed |= self.weight << 28 | self.weight * self.steps[self.row]
@@ -184,12 +199,19 @@ class Growth:
         """The best cut of the drawn inputs. A node in which they are all constant draws again."""
         feature, cut, waiting = np.full(len(keys), LEAF), np.zeros(len(keys)), np.arange(len(keys))
         for drawn in self._draws(keys):
-            feature[waiting], cut[waiting] = _winners(drawn[waiting], *rows.best_cuts(drawn[waiting]))
+            feature[waiting], cut[waiting] = _winners(drawn[waiting], *self._best_cuts(rows, drawn[waiting]))
             if not (has_failed := feature[waiting] == LEAF).any():
                 break
             rows, waiting = rows.only(has_failed), waiting[has_failed]
         return feature, cut
 
+    def _best_cuts(self, rows: NodeRows, drawn: np.ndarray) -> list[np.ndarray]:
+        """Nodes that try all inputs go through them in the same order, which keeps each in the processor's cache."""
+        if self.tried < self.width:
+            return list(rows.best_cuts(drawn))
+        in_order = np.broadcast_to(np.arange(self.width), drawn.shape)
+        return [np.take_along_axis(found, drawn, axis=1) for found in rows.best_cuts(in_order)]
+
     def _random_splits(
         self, rows: NodeRows, keys: np.ndarray, weight: np.ndarray, steps: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -89,3 +89,13 @@ def test_boosting_gets_whole_histograms_from_the_rare_bins_of_sparse_inputs(dens
     found = errand.histograms([(zeros, bins, label, sparse, (np.zeros(500), node))])
     expected = [np.bincount(own, term * (node == at), 32) for term in (label, 1) for at in (2, 0) for own in bins]
     np.testing.assert_allclose(found.ravel(), np.ravel(expected), atol=1e-12)
+
+
+def test_crowded_nodes_get_the_same_histograms_without_sorting(monkeypatch):
+    random = np.random.default_rng(53)
+    x, steps = random.integers(0, 256, (600, 3), np.uint8), random.integers(0, growth.LABEL_STEPS, 600)
+    weights, sizes = random.integers(1, 15, 600), np.array([2, 598])
+    rows = growth.NodeRows(x, steps / 7, steps, random.permutation(600), weights, sizes)
+    expected = list(rows._sorted_cells(inputs := np.array([[0, 1, 2], [2, 1, 0]])))
+    monkeypatch.delattr(growth.NodeRows, "_sorted_cells")
+    np.testing.assert_equal(list(rows.cells(inputs)), expected)
