@@ -19,6 +19,9 @@ from assayflow.learners.base import (
 from assayflow.learners.newton import Basis, Objective, descend, penalised_step
 from assayflow.stages.linear import LinearModel
 
+# Rows are expanded into about so many features at a time to be scored.
+SCORED_FEATURES = 2**21
+
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(margin, -700)))
@@ -40,8 +43,9 @@ class LinearPredictor(BatchPredictor):
     def score(self, x: np.ndarray, trials: Sequence[Trial]) -> Iterable[np.ndarray]:
         for trial in trials:
             weights = self.weights[trial.id]
-            features = self.bases[trial.id](x) if trial.id in self.bases else x
-            margin = times(features, weights[:-1, None])[:, 0] + weights[-1]
+            basis, chunks = self.bases.get(trial.id, np.asarray), len(x) * len(weights) // SCORED_FEATURES + 1
+            sums = [times(basis(some), weights[:-1, None])[:, 0] for some in np.array_split(x, chunks)]
+            margin = np.concatenate(sums) + weights[-1]
             yield sigmoid(margin) if self.logistic else margin
 
     def stage(self, trial_id: int, inputs: Sequence[str], output: str) -> LinearModel:

@@ -34,6 +34,8 @@ FEATURES_PER_CHUNK = 2**19
 BLOCK_WEIGHTS = 512
 # Conjugate gradients stop once this share of a step's promise is left, or after so many products.
 RESIDUAL_SHARE, MOST_PRODUCTS = 1e-3, 200
+# Without blocks they stop once the last product has gained less than this share of what the average one did.
+GAIN_SHARE = 0.25
 # A fit is near its end, and a good start for the next on its path, with this share of its objective left to gain.
 NEAR = 0.2
 
@@ -99,6 +101,7 @@ class Objective:
     """c * the summed `loss` + l1 * sum(|w|) + l2 * sum(w^2) / 2, to be minimised to within `tolerance` of its size.
 
     `start` has the weights to begin with if no like fit offers better ones. The last is the unpenalised intercept.
+    Features with known `variances` are centred and nearly uncorrelated, so that no block of their Hessian is needed.
     """
 
     loss: Loss
@@ -107,6 +110,7 @@ class Objective:
     l2: float
     start: np.ndarray
     tolerance: float
+    variances: np.ndarray | None = None
 
     def __post_init__(self):
         if not self.c > 0:
@@ -199,11 +203,38 @@ class _Quadratic:
         return found
 
 
+class _NearlyDiagonal:
+    """An objective of uncorrelated features near a probe, from its gradient and the summed curvature of all rows."""
+
+    def __init__(self, objective: Objective, probe: Probe, sums: np.ndarray):
+        self.c, self.probe, self.l2 = objective.c, probe, np.append(np.full(len(probe.weights) - 1, objective.l2), 0.0)
+        self.gradient = self.c * sums[3:] + self.l2 * probe.weights
+        self.diagonal = self.c * sums[2] * np.append(objective.variances, 1.0) + self.l2
+
+    def slope(self, step: np.ndarray) -> float:
+        """What a step changes, without the curvature."""
+        return self.gradient @ step
+
+    def step(self) -> Scanning[np.ndarray]:
+        """Newton's step by conjugate gradients, as far as they pay (Nash and Sofer, 1990)."""
+        step, residual, direction, size, gained = np.zeros(len(self.gradient)), -self.gradient, 0.0, 1.0, 0.0
+        for products in range(1, MOST_PRODUCTS + 1):
+            if (left := residual @ (scaled := residual / self.diagonal)) <= RESIDUAL_SHARE * gained:
+                break
+            direction, size = scaled + left / size * direction, left
+            bent = self.c * (yield self.probe._replace(direction=direction)) + self.l2 * direction
+            stride = size / max(direction @ bent, DAMPING * size)
+            step, residual, gained = step + stride * direction, residual - stride * bent, gained + stride * size
+            if products * stride * size <= GAIN_SHARE * gained:
+                break
+        return step
+
+
 def _descent(objective: Objective, probe: Probe) -> Scanning[Probe]:
     """One trial's way from a first probe to its minimum."""
-    sums = yield probe
+    sums, near = (yield probe), _Quadratic if objective.variances is None else _NearlyDiagonal
     for _ in range(MOST_SCANS):
-        reached, model = objective.value(sums[0], probe.weights), _Quadratic(objective, probe, sums)
+        reached, model = objective.value(sums[0], probe.weights), near(objective, probe, sums)
         step = yield from model.step()
         slope, smoothing_cost, loss = model.slope(step), objective.c * sums[1], probe.loss
         if (gap := smoothing_cost - slope / 2) <= objective.tolerance * max(reached, 1e-6):
@@ -253,6 +284,13 @@ def minima(
     return found
 
 
+def paths_of(trials: Sequence[Trial]) -> list[list[int]]:
+    """The ids of trials that differ only in `c`, from the strongest penalty on."""
+    by_strength = sorted(trials, key=lambda trial: trial.setting["c"])
+    paths = grouped(by_strength, lambda trial: (trial.inputs, repr({**trial.setting, "c": None})))
+    return [[trial.id for trial in path] for path in paths.values()]
+
+
 def descend(
     examples: DataFrame,
     trials: Sequence[Trial],
@@ -266,13 +304,12 @@ def descend(
     """
     if not trials:
         return {}
-    bases, by_strength = bases or {}, sorted(trials, key=lambda trial: trial.setting["c"])
-    paths = grouped(by_strength, lambda trial: (trial.inputs, repr({**trial.setting, "c": None}))).values()
+    bases = bases or {}
     groups = grouped(trials, lambda trial: (trial.inputs, id(bases.get(trial.id)))).values()
     cost = sum(len(objective.start) for objective in objectives.values())
     with held_for_scans(as_blocks(spread(examples, trials, rows, cost))) as blocks:
         scan = functools.partial(_scan, blocks, groups, bases)
-        return minima([[trial.id for trial in path] for path in paths], objectives, scan)
+        return minima(paths_of(trials), objectives, scan)
 
 
 def _scan(

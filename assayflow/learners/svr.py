@@ -4,6 +4,7 @@ import itertools
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,8 @@ from assayflow.functions.matrices import split_by, to_matrix, to_vector
 from assayflow.functions.segments import scrambled
 from assayflow.learners.base import Learner, Trial, grouped, of_views, view_moments
 from assayflow.learners.linear import LinearPredictor
-from assayflow.learners.newton import Objective, descend
+from assayflow.learners.newton import BLOCK_WEIGHTS, Objective, descend
+from assayflow.learners.whitening import FEATURES_PER_CHUNK, Whitening, descend_whitened
 from assayflow.operators.batches import aggregate_batches, merge_by_key
 from assayflow.operators.moments import Moments
 
@@ -24,6 +26,8 @@ KERNEL_TRIALS_PER_BATCH = 9
 # Every task holds the square of the landmarks.
 FEWEST_LANDMARKS, MOST_LANDMARKS = 400, 4096
 KERNEL_RIDGE = 1e-8
+# A draw first weighs about this many rows for each point that it wants.
+FIRST_REACH = 16
 
 
 @dataclass(frozen=True)
@@ -62,6 +66,36 @@ class _GaussianBasis:
         kernel = np.exp(np.clip(exponent, -50, 0, out=exponent), out=exponent)
         return kernel if self.mixing is None else kernel @ self.mixing
 
+    def values(self, x: np.ndarray, kind: type) -> np.ndarray:
+        """The kernel values in the given precision, with the whole exponent from one product."""
+        rows = np.column_stack([x, (x * x).sum(axis=1), np.ones(len(x))])
+        exponent = (rows @ self._exponent_weights).astype(kind, copy=False)
+        return np.exp(np.clip(exponent, -50, 0, out=exponent), out=exponent)
+
+    @cached_property
+    def _exponent_weights(self) -> np.ndarray:
+        squares = (self.landmarks * self.landmarks).sum(axis=1)
+        return -self.gamma * np.vstack([-2 * self.landmarks.T, np.ones(len(squares)), squares])
+
+    def chunks(self, x: np.ndarray) -> list[np.ndarray]:
+        """The rows, so few at a time that their kernel values stay in the processor's cache."""
+        return np.array_split(x, len(x) * len(self.landmarks) // FEATURES_PER_CHUNK + 1)
+
+    def whitening(self, rows: int, sums: np.ndarray, squares: np.ndarray) -> Whitening:
+        """Like `whitened`, given each kernel value's sum and summed square over all rows.
+
+        Those tell how many rows a landmark stands for, which differs widely if it was drawn by leverage.
+        """
+        kernel = self(self.landmarks)
+        scale = np.sqrt(squares / np.einsum("ij,ij->j", kernel, kernel))
+        kernel[np.diag_indices(len(kernel))] += KERNEL_RIDGE
+        kernel *= scale
+        kernel *= scale[:, None]
+        sizes, mixing = np.linalg.eigh(kernel)
+        mixing *= scale[:, None]
+        mixing /= np.sqrt(sizes := sizes.clip(KERNEL_RIDGE * scale.min() ** 2))
+        return Whitening(self.values, mixing, sums @ mixing / rows, sizes / rows)
+
     def whitened(self, ridge: float) -> "_GaussianBasis":
         """Mixtures that are orthonormal under the kernel plus a ridge, and nearly uncorrelated over the rows."""
         sizes, directions = np.linalg.eigh(self(self.landmarks))
@@ -69,7 +103,7 @@ class _GaussianBasis:
 
     def leverage(self, x: np.ndarray) -> np.ndarray:
         """How much of each row whitened landmarks leave unexplained, which is its ridge leverage up to a factor."""
-        return np.maximum(1 - (self(x) ** 2).sum(axis=1), 1e-12)
+        return np.maximum(1 - np.concatenate([(self(some) ** 2).sum(axis=1) for some in self.chunks(x)]), 1e-12)
 
 
 @dataclass(frozen=True)
@@ -96,6 +130,9 @@ class SupportVectorRegression(Learner):
         moments = view_moments(examples, trials)
         feasible = [trial for trial in trials if trial.view in moments]
         bases = self._bases(examples, [trial for trial in feasible if trial.setting["kernel"] == "rbf"], moments)
+        # Beyond one block of the Hessian, mixing the kernel values of every row would cost more than all the rest.
+        large = [trial for trial in feasible if trial.id in bases and bases[trial.id].mixing is None]
+        whitenings = _whitenings(examples, large, bases, moments)
 
         objectives = {}
         for trial_id, view, width, setting in feasible:
@@ -103,8 +140,11 @@ class SupportVectorRegression(Learner):
             loss = _TubeLoss(setting["epsilon"], smoothing=np.sqrt(scatter[-1, -1] / n) / 2 or 1.0)
             start = np.append(np.zeros(len(bases[trial_id].landmarks) if trial_id in bases else width), mean[-1])
             objectives[trial_id] = Objective(loss, setting["c"], 0.0, 1.0, start, self.tolerance)
-        weights = descend(examples, feasible, objectives, max((own.n for own in moments.values()), default=0), bases)
-        weights |= {at: np.append(basis.mixing @ weights[at][:-1], weights[at][-1]) for at, basis in bases.items()}
+        objectives |= {own.id: replace(objectives[own.id], variances=whitenings[own.inputs].variances) for own in large}
+        small, rows = [own for own in feasible if own not in large], max((own.n for own in moments.values()), default=0)
+        weights = descend(examples, small, {trial.id: objectives[trial.id] for trial in small}, rows, bases)
+        weights |= {at: np.append(bases[at].mixing @ own[:-1], own[-1]) for at, own in weights.items() if at in bases}
+        weights |= descend_whitened(examples, large, objectives, rows, whitenings)
         kernels = {at: replace(basis, mixing=None) for at, basis in bases.items()}
         return LinearPredictor(feasible, weights, bases=kernels)
 
@@ -121,17 +161,61 @@ class SupportVectorRegression(Learner):
             counts[view, width] = self.landmarks or min(max(4 * math.isqrt(n), FEWEST_LANDMARKS), MOST_LANDMARKS)
 
         # A first, uniform draw tells roughly which rows the others cannot stand in for.
-        uniform = _drawn_points(examples, counts, dict.fromkeys(counts, lambda x: 1.0), seed=1)
+        rows = {key: moments[key[0]].n for key in counts}
+        uniform = _drawn_points(examples, rows, counts, dict.fromkeys(counts, lambda x: 1.0), seed=1)
         pilots = {key: _GaussianBasis(own, gammas[key]).whitened(math.sqrt(len(own))) for key, own in uniform.items()}
-        drawn = _drawn_points(examples, counts, {key: pilot.leverage for key, pilot in pilots.items()}, seed=2)
-        bases = {key: _GaussianBasis(own, gammas[key]).whitened(KERNEL_RIDGE) for key, own in drawn.items()}
+        drawn = _drawn_points(examples, rows, counts, {key: pilots.pop(key).leverage for key in uniform}, seed=2)
+        bases = {key: _GaussianBasis(own, gammas[key]) for key, own in drawn.items()}
+        bases |= {key: own.whitened(KERNEL_RIDGE) for key, own in bases.items() if len(own.landmarks) < BLOCK_WEIGHTS}
         return {trial.id: bases[trial.inputs] for trial in trials}
 
 
+def _whitenings(
+    examples: DataFrame, trials: Sequence[Trial], bases: Mapping[int, _GaussianBasis], moments: Mapping[int, Moments]
+) -> dict[tuple, Whitening]:
+    """By view and width, the whitening of the trials' landmarks, in one scan."""
+    if not (by_inputs := {trial.inputs: bases[trial.id] for trial in trials}):
+        return {}
+
+    def summarise(batch: pa.RecordBatch) -> dict[tuple, np.ndarray]:
+        found, by_view = {}, dict(split_by(batch, "view"))
+        for (view, width), basis in (each for each in by_inputs.items() if each[0][0] in by_view):
+            kernels = (basis.values(x, np.float32) for x in basis.chunks(to_matrix(by_view[view]["x"])[:, :width]))
+            found[view, width] = sum(np.array([own.sum(axis=0), (own * own).sum(axis=0)], float) for own in kernels)
+        return found
+
+    sums = aggregate_batches(of_views(examples, trials), summarise, merge_by_key(np.add))
+    return {key: basis.whitening(moments[key[0]].n, *sums[key]) for key, basis in by_inputs.items()}
+
+
 def _drawn_points(
-    examples: DataFrame, counts: Mapping[tuple, int], weights: Mapping[tuple, Callable], seed: int
+    examples: DataFrame,
+    rows: Mapping[tuple, int],
+    counts: Mapping[tuple, int],
+    weights: Mapping[tuple, Callable],
+    seed: int,
 ) -> dict[tuple, np.ndarray]:
-    """By view and width, so many distinct points in one scan, each row's chance being in proportion to its weight."""
+    """By view and width, so many distinct points, each row's chance being in proportion to its weight of at most 1.
+
+    Rows with the least draws win, and a weight can only raise a draw. So a first scan weighs just the rows with the
+    least of them, and a second one, if need be, all that could still beat the last winner.
+    """
+    reach = {key: FIRST_REACH * count / rows[key] for key, count in counts.items()}
+    found = _least_draws(examples, reach, counts, weights, seed)
+    last = {key: draws[-1] if len(draws) == counts[key] else math.inf for key, (draws, _) in found.items()}
+    if any(last[key] > reach[key] for key in counts):
+        found = _least_draws(examples, last, counts, weights, seed)
+    return {key: points for key, (_, points) in found.items()}
+
+
+def _least_draws(
+    examples: DataFrame,
+    reach: Mapping[tuple, float],
+    counts: Mapping[tuple, int],
+    weights: Mapping[tuple, Callable],
+    seed: int,
+) -> dict[tuple, tuple[np.ndarray, np.ndarray]]:
+    """So many least weighted draws and their distinct points, among the rows whose own draw is within `reach`."""
 
     def first(key: tuple, draws: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(draws)
@@ -143,8 +227,9 @@ def _drawn_points(
         for key in (key for key in counts if key[0] in by_view):
             x, ids = to_matrix(by_view[key[0]]["x"])[:, : key[1]], to_vector(by_view[key[0]][ROW_ID])
             chance = ((scrambled(scrambled(ids.view(np.uint64)) + seed) >> 11) + 1) / 2**53
-            found[key] = key, *first(key, -np.log(chance) / weights[key](x), x)
+            x = x[is_near := (draws := -np.log(chance)) <= reach[key]]
+            found[key] = key, *first(key, draws[is_near] / weights[key](x), x)
         return found
 
     merge = merge_by_key(lambda left, right: (left[0], *first(left[0], *map(np.concatenate, zip(left[1:], right[1:])))))
-    return {key: points for key, _, points in aggregate_batches(examples, summarise, merge).values()}
+    return {key: (draws, points) for key, draws, points in aggregate_batches(examples, summarise, merge).values()}

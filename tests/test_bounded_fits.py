@@ -99,3 +99,31 @@ def test_crowded_nodes_get_the_same_histograms_without_sorting(monkeypatch):
     expected = list(rows._sorted_cells(inputs := np.array([[0, 1, 2], [2, 1, 0]])))
     monkeypatch.delattr(growth.NodeRows, "_sorted_cells")
     np.testing.assert_equal(list(rows.cells(inputs)), expected)
+
+
+def test_many_landmarks_reach_the_same_minimum_by_sending_only_vectors(spark, monkeypatch):
+    x, sizes = (random := np.random.default_rng(54)).normal(size=(900, 4)), []
+    label, setting = np.sin(x[:, 0] * x[:, 1]) + random.normal(size=900), {"c": 0.1, "epsilon": 0.1, "kernel": "rbf"}
+
+    def minimum() -> float:
+        fitted = svr.SupportVectorRegression(landmarks=520).fit(examples_of(spark, x, label), trials_of(x.T, [setting]))
+        (predicted,), basis, weights = fitted.score(x, fitted.trials), fitted.bases[0], fitted.weights[0][:-1]
+        return 0.1 * (np.abs(predicted - label) - 0.1).clip(0).sum() + weights @ basis(basis.landmarks) @ weights / 2
+
+    def measuring(held, *arguments, aggregate=HeldTable.aggregate):
+        sizes.append((sums := aggregate(held, *arguments))[0].size)
+        return sums
+
+    monkeypatch.setattr(HeldTable, "aggregate", measuring)
+    found = minimum()
+    assert max(sizes) == 524
+    monkeypatch.setattr(svr, "BLOCK_WEIGHTS", 1000)
+    assert found == pytest.approx(minimum(), rel=2e-4)
+
+
+def test_landmarks_are_those_that_weighing_every_row_would_draw(spark, monkeypatch):
+    examples, drawn = examples_of(spark, np.random.default_rng(55).uniform(size=(500, 2)), np.zeros(500)), []
+    for reach in (0, 2, np.inf):
+        monkeypatch.setattr(svr, "FIRST_REACH", reach)
+        drawn.append(svr._drawn_points(examples, {(0, 2): 500}, {(0, 2): 10}, {(0, 2): lambda x: x[:, 0] ** 4}, 2))
+    np.testing.assert_equal(drawn[:2], drawn[2:] * 2)
