@@ -4,10 +4,12 @@ The covariance matrix is never formed. A scan multiplies it with a block of a fe
 products for each batch of rows. The best components within all directions so far follow from a small eigenproblem,
 and what they leave unexplained is the next block (Musco and Musco, 2015). Scans go on until that is small enough, so
 the error is known and not just expected. Sums grow with the features, not with their square.
+
+Every scan reads the table itself, of which no copy is made, so it must give the same rows each time.
 """
 
 import functools
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from assayflow.errors import FitError, InputError
-from assayflow.functions.matrices import to_matrix
-from assayflow.operators.batches import HeldTable, fan_in_for, held_for_scans, map_batches
+from assayflow.operators.batches import aggregate_batches, fan_in_for, map_batches
 from assayflow.operators.splits import SEED
-from assayflow.operators.wide_tables import VALUES, WideTable, row_blocks
+from assayflow.operators.wide_tables import VALUES, WideTable, for_sums, row_blocks, with_features
 from assayflow.runtime import table_of_columns
 from assayflow.stages.components import component_names
 
@@ -46,11 +47,12 @@ class LeadingComponents(NamedTuple):
         if absent := [name for name in self.names if name not in positions]:
             raise InputError(f"{len(absent)} features are missing, such as {absent[0]}")
         wanted, outputs = np.array([positions[name] for name in self.names]), component_names(len(loadings))
+        derive = table.derive
 
         def project(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            scores = loadings @ _centred(to_matrix(batch[VALUES]).take(wanted, axis=1), means).T
-            others = batch.drop_columns(VALUES)
-            yield pa.record_batch([*others.columns, *scores], [*others.schema.names, *outputs])
+            for rows, matrix in with_features(batch, derive):
+                scores, others = loadings @ _centred(matrix.take(wanted, axis=1), means).T, rows.drop_columns(VALUES)
+                yield pa.record_batch([*others.columns, *scores], [*others.schema.names, *outputs])
 
         fields = [*table.rows.drop(VALUES).schema, *(StructField(name, DoubleType()) for name in outputs)]
         return map_batches(table.rows, project, StructType(fields))
@@ -82,11 +84,17 @@ def _centred(matrix: np.ndarray, means: np.ndarray) -> np.ndarray:
     return centred
 
 
-def _matrices(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
-    return (np.frombuffer(block.as_buffer()).reshape(-1, width) for block in batch["block"])
+def _scan(table: WideTable, of_block: Callable, merge: Callable, numbers: int):
+    """Merge what `of_block` makes of the features of all rows, which is so many `numbers`; None without rows."""
+    derive = table.derive
+
+    def summarise(batch: pa.RecordBatch):
+        return functools.reduce(merge, map(of_block, row_blocks([batch], BLOCK_CELLS, derive)))
+
+    return aggregate_batches(table.rows, summarise, merge, fan_in_for(numbers + 1))
 
 
-def _feature_moments(blocks: HeldTable, width: int) -> tuple:
+def _feature_moments(table: WideTable, width: int) -> tuple:
     """The number of rows, and by feature the count, mean and centred sum of squares of its finite values."""
 
     def of_block(matrix: np.ndarray) -> tuple:
@@ -101,10 +109,7 @@ def _feature_moments(blocks: HeldTable, width: int) -> tuple:
         squares = left[3] + right[3] + step * step * left[1] * share
         return left[0] + right[0], left[1] + right[1], left[2] + step * share, squares
 
-    def summarise(batch: pa.RecordBatch) -> tuple:
-        return functools.reduce(merge, map(of_block, _matrices(batch, width)))
-
-    return blocks.aggregate(summarise, merge) or (0, *np.zeros((3, width)))
+    return _scan(table, of_block, merge, 3 * width) or (0, *np.zeros((3, width)))
 
 
 def leading_eigenpairs(
@@ -136,24 +141,19 @@ def leading_components(table: WideTable, count: int, tolerance: float = 2e-5) ->
     """
     if count < 1:
         raise ValueError(f"the number of components must be positive: {count}")
-    width = len(table.names)
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"block": [block.tobytes()]}) for block in row_blocks(batches, BLOCK_CELLS))
-
-    with held_for_scans(table.rows.select(VALUES).mapInArrow(pack, "block binary")) as blocks:
-        rows, _, means, squares = _feature_moments(blocks, width)
-        if not (total := float(squares.sum()) / max(rows - 1, 1)):
-            return LeadingComponents(table.names, means, np.empty((0, width)), np.empty(0), 0.0)
+    width, table = len(table.names), table._replace(rows=for_sums(table)[0])
+    rows, _, means, squares = _feature_moments(table, width)
+    if not (total := float(squares.sum()) / max(rows - 1, 1)):
+        return LeadingComponents(table.names, means, np.empty((0, width)), np.empty(0), 0.0)
 
-        def covariance_times(directions: np.ndarray) -> np.ndarray:
-            def summarise(batch: pa.RecordBatch) -> np.ndarray:
-                centred = (_centred(matrix, means) for matrix in _matrices(batch, width))
-                return sum(own.T @ (own @ directions) for own in centred)
+    def covariance_times(directions: np.ndarray) -> np.ndarray:
+        def of_block(matrix: np.ndarray) -> np.ndarray:
+            centred = _centred(matrix, means)
+            return centred.T @ (centred @ directions)
 
-            return blocks.aggregate(summarise, np.add, fan_in_for(directions.size + 1)) / (rows - 1)
+        return _scan(table, of_block, np.add, directions.size) / (rows - 1)
 
-        variances, vectors = leading_eigenpairs(covariance_times, width, count, tolerance, LEAST_SHARE * total)
+    variances, vectors = leading_eigenpairs(covariance_times, width, count, tolerance, LEAST_SHARE * total)
     loadings = vectors.T[is_real := variances >= LEAST_SHARE * total]
     signs = np.sign(np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1)[:, None], axis=1))
     return LeadingComponents(table.names, means, loadings * signs, variances[is_real], total)

@@ -10,7 +10,7 @@ import pytest
 from assayflow import cli
 from assayflow.errors import InputError
 from assayflow.functions.matrices import to_lists
-from assayflow.operators import subspace, tiled_correlation
+from assayflow.operators import batches, subspace, tiled_correlation
 from assayflow.operators.subspace import LeadingComponents, leading_components, leading_eigenpairs
 from assayflow.operators.tiled_correlation import tiled_correlations
 from assayflow.operators.wide_tables import VALUES, WideTable
@@ -131,3 +131,16 @@ def test_a_task_sends_each_tile_once_however_many_blocks_it_has(spark, monkeypat
     found = tiled_correlations(wide_table(spark, x), 3).toPandas().sort_values(["position_a", "position_b"])
     np.testing.assert_allclose(found.r, np.corrcoef(x.T)[np.triu_indices(7, 1)], atol=1e-10)
     assert sent.value == 6 * (min(3, spark.sparkContext.defaultParallelism) + 1)
+
+
+def test_components_need_no_copy_of_stored_or_derived_features(spark, monkeypatch):
+    def powers(x: np.ndarray) -> np.ndarray:
+        return np.hstack([x, x * x])
+
+    x = np.random.default_rng(43).normal(size=(900, 3)) * [1, 2, 3]
+    monkeypatch.delattr(batches, "stored")
+    whole, (project, variances) = wide_table(spark, powers(x)), brute.components(powers(x))
+    for table in (whole, WideTable(wide_table(spark, x).rows, whole.names, powers)):
+        np.testing.assert_allclose((learned := leading_components(table, 2)).variances, variances[:2])
+        scores = learned.scores(table).toPandas().set_index("row_id").sort_index()
+        np.testing.assert_allclose(scores, project(powers(x))[:, :2], atol=1e-8)
