@@ -417,13 +417,13 @@ def _histograms(slabs: HeldTable, errands: Mapping[int, _Errand]) -> dict[int, n
     return slabs.aggregate(summarise, merge_by_key(np.add), fan_in_for(numbers))
 
 
-def _caught_up(slabs: DataFrame, errands: Mapping[int, _Errand]) -> DataFrame:
-    def catch_up(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _caught_up(slabs: HeldTable, errands: Mapping[int, _Errand]) -> DataFrame:
+    def catch_up(batch: pa.RecordBatch) -> Iterator[tuple[bytes]]:
         for views, bins, *rest, states in (pickle.loads(slab.as_buffer()) for slab in batch["slab"]):
             states = {at: errand.caught_up(views, bins, *states[at]) for at, errand in errands.items()}
-            yield pa.record_batch({"slab": [pickle.dumps((views, bins, *rest, states))]})
+            yield (pickle.dumps((views, bins, *rest, states)),)
 
-    return map_batches(slabs, catch_up, _SLABS)
+    return slabs.mapped(catch_up, _SLABS)
 
 
 def _boost(slabs: DataFrame, teams: Sequence[_Team]) -> None:
@@ -442,6 +442,6 @@ def _boost(slabs: DataFrame, teams: Sequence[_Team]) -> None:
                     teams[at].advance(sums)
                 if not any(team.trees_to_grow for team in teams):
                     return
-            slabs = _caught_up(held.table, errands())
+            slabs = _caught_up(held, errands())
             for team in teams:
                 team.moves.clear()

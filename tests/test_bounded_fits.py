@@ -127,3 +127,14 @@ def test_landmarks_are_those_that_weighing_every_row_would_draw(spark, monkeypat
         monkeypatch.setattr(svr, "FIRST_REACH", reach)
         drawn.append(svr._drawn_points(examples, {(0, 2): 500}, {(0, 2): 10}, {(0, 2): lambda x: x[:, 0] ** 4}, 2))
     np.testing.assert_equal(drawn[:2], drawn[2:] * 2)
+
+
+def test_boosting_stores_its_margins_from_the_bounded_batches_that_it_holds(spark, monkeypatch):
+    def without_the_table(held, errands, caught_up=boosting._caught_up):
+        return caught_up(held._replace(table=held.table.limit(0)), errands)
+
+    monkeypatch.setattr(boosting, "_caught_up", without_the_table)
+    monkeypatch.setattr(boosting, "FEWEST_SCANS_PER_CHECKPOINT", 2)
+    x, setting = np.arange(20.0)[:, None] % 2, {"trees": 4, "rate": 0.5, "depth": 1}
+    (found,) = predictions(spark, boosting.GradientBoosting(False), [setting], x, x[:, 0])
+    np.testing.assert_allclose(found, x[:, 0] - (x[:, 0] - 0.5) / 16)
