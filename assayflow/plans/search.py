@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.errors import ArithmeticException, IllegalArgumentException, PythonException, SparkRuntimeException
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +63,9 @@ FITS_IN_ALL = 6
 # A grid this small refits every setting in the scans of its folds, which is quicker than a second series of scans.
 FEW_SETTINGS = 2
 
+# Up to so many features are picked from a row before it is sent to be projected.
+FEW_FEATURES = 64
+
 # Mean scores have this many decimals, so that equal accuracies tie however they are spread over the folds.
 SCORE_DECIMALS = 12
 
@@ -183,6 +186,11 @@ class _View:
     fold: int | None
     projection: Projection
 
+    def reading(self, positions: Sequence[int]) -> "_View":
+        """The same view of rows that have only the features at these ascending positions."""
+        own = np.searchsorted(positions, self.projection.positions)
+        return replace(self, projection=self.projection._replace(positions=own))
+
 
 class _Fit(NamedTuple):
     """What is kept of a trial: its score if a fold was held out, and otherwise its model."""
@@ -197,6 +205,9 @@ def _examples(rows: DataFrame, views: Iterable[_View]) -> DataFrame:
     Test rows, which have no fold, appear only in the views of all training rows.
     """
     views = list(views)
+    if 0 < len(read := sorted({at for view in views for at in view.projection.positions})) <= FEW_FEATURES:
+        rows = rows.withColumn(FEATURES, F.expr(f"array({', '.join(f'{FEATURES}[{at}]' for at in read)})"))
+        views = [view.reading(read) for view in views]
 
     def project(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         features, folds = to_matrix(batch[FEATURES]), to_vector(batch[FOLD].fill_null(-1))
@@ -341,16 +352,22 @@ class CrossValidation:
         alike = grouped(range(len(settings)), lambda at: repr([settings[at][key] for key in spec.grid if "." in key]))
         scores, learned = list(progress.known), [[None] * len(self._folds) for _ in settings]
 
-        def score(job: tuple[list[int], int]) -> None:
-            positions, fold = job
-            if set(positions) - {own.position for own in progress.known if own.fold == fold}:
-                with self._after_stages(spec, settings[positions[0]], fold) as (stages, prepared):
-                    own = {at: plain[at] for at in positions}
-                    scores.extend(prepared._fold_scores(spec.learner, own, {}, 1, progress)[0])
-                for at in positions:
-                    learned[at][fold] = stages
-
-        in_parallel(self.rows.sparkSession, score, itertools.product(alike.values(), self._folds), at_once)
+        def jobs_of(fold: int) -> list[tuple[list[int], int, Transformer | None]]:
+            known = {own.position for own in progress.known if own.fold == fold}
+            waiting = [positions for positions in alike.values() if set(positions) - known]
+            firsts = self._first_stages(spec, [settings[positions[0]] for positions in waiting], fold)
+            return [(positions, fold, firsts.get(at)) for at, positions in enumerate(waiting)]
+
+        def score(job: tuple[list[int], int, Transformer | None]) -> None:
+            positions, fold, first = job
+            with self._after_stages(spec, settings[positions[0]], fold, first) as (stages, prepared):
+                own = {at: plain[at] for at in positions}
+                scores.extend(prepared._fold_scores(spec.learner, own, {}, 1, progress)[0])
+            for at in positions:
+                learned[at][fold] = stages
+
+        jobs = in_parallel(self.rows.sparkSession, jobs_of, self._folds, at_once)
+        in_parallel(self.rows.sparkSession, score, itertools.chain(*jobs), at_once)
         result = replace(SearchResult.of(settings, scores, self._folds), fold_stages=learned)
         if result.best is None:
             return result
@@ -361,14 +378,31 @@ class CrossValidation:
     def _named_rows(self, condition: str) -> DataFrame:
         return PackedTable(self.rows.where(condition).drop(IS_TEST, FOLD), self.features).unpacked()
 
+    def _first_stages(self, spec: ModelSpec, settings: Sequence[Setting], fold: int) -> dict[int, Transformer]:
+        """By setting, the first stage as learned without one fold, if it has a way to learn several at once."""
+        name, stage = next(iter(spec.stages.items()))
+        if len(settings) < 2 or not isinstance(stage, Estimator) or type(stage).fitMultiple is Estimator.fitMultiple:
+            return {}
+        keys = {param: f"{name}.{param.name}" for param in stage.params}
+        values = [{param: setting[key] for param, key in keys.items() if key in setting} for setting in settings]
+        try:
+            return dict(stage.fitMultiple(self._named_rows(_training_set(fold)), values))
+        except Exception as error:
+            if not is_failed_fit(error):
+                raise
+            return {}
+
     @contextmanager
     def _after_stages(
-        self, spec: ModelSpec, setting: Setting, fold: int | None
+        self, spec: ModelSpec, setting: Setting, fold: int | None, first: Transformer | None = None
     ) -> Iterator[tuple[PipelineModel | None, "CrossValidation"]]:
         """The stages as learned without one fold, and that fold alone as they leave it: viewless if they fail."""
         prepared, stages, views = replace(self, profiles={fold: self.profiles[fold]}), None, {}
         try:
-            stages = spec.pipeline(setting).fit(self._named_rows(_training_set(fold)))
+            pipeline = spec.pipeline(setting)
+            if first is not None:
+                pipeline.setStages([first, *pipeline.getStages()[1:]])
+            stages = pipeline.fit(self._named_rows(_training_set(fold)))
         except Exception as error:
             if not is_failed_fit(error):
                 raise

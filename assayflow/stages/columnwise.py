@@ -5,6 +5,8 @@ scaler zeroes columns without an interquartile range, its variance is the sample
 ranks by p-values that underflow to a tie on large tables.
 """
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,6 +129,14 @@ class CorrelationFilter(_ColumnFilter):
         """Columns: feature, max_abs_r, dropped, first_match."""
         return near_duplicates(df, self.remaining_columns(df), self["threshold"])
 
+    def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, DropModel]]:
+        """One model for each set of parameters. The same correlations serve all thresholds."""
+        if type(self) is not CorrelationFilter or any(set(own) - {self.threshold} for own in paramMaps):
+            return super().fitMultiple(dataset, paramMaps)
+        closest = self.report(dataset).select("feature", "max_abs_r").dropna().collect()
+        limits = (self.copy(own)["threshold"] for own in paramMaps)
+        return enumerate([DropModel(dropped=sorted(name for name, r in closest if r > limit)) for limit in limits])
+
 
 class BestFeatures(_ColumnFilter):
     """Keeps the columns that say most about the label, each taken alone."""

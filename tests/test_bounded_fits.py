@@ -138,3 +138,20 @@ def test_boosting_stores_its_margins_from_the_bounded_batches_that_it_holds(spar
     x, setting = np.arange(20.0)[:, None] % 2, {"trees": 4, "rate": 0.5, "depth": 1}
     (found,) = predictions(spark, boosting.GradientBoosting(False), [setting], x, x[:, 0])
     np.testing.assert_allclose(found, x[:, 0] - (x[:, 0] - 0.5) / 16)
+
+
+def test_a_fold_is_correlated_once_for_all_thresholds(spark, monkeypatch):
+    a, noise, scans = *np.random.default_rng(56).normal(size=(2, 200)), []
+
+    def counting(*arguments, near_duplicates=columnwise.near_duplicates):
+        scans.append(arguments)
+        return near_duplicates(*arguments)
+
+    monkeypatch.setattr(columnwise, "near_duplicates", counting)
+    grid, stages = {"filter.threshold": (0.5, 0.99), "alpha": (1,)}, {"filter": columnwise.CorrelationFilter()}
+    packed = PackedTable.of(table_of(spark, a=a, b=a + noise / 2, label=a), ["a", "b"], keep=["row_id"])
+    spec = ModelSpec("m", Ridge(), grid, stages)
+    with search.cross_validation(packed, [spec], classification=False, scorer=by_correlation, folds=2) as folds:
+        learned = folds.search(spec).fold_stages
+    assert [[own.stages[0]["dropped"] for own in by_fold] for by_fold in learned] == [[["b"], ["b"]], [[], []]]
+    assert len(scans) == 3
