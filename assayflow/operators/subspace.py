@@ -147,11 +147,17 @@ def leading_components(table: WideTable, count: int, tolerance: float = 2e-5) ->
         return LeadingComponents(table.names, means, np.empty((0, width)), np.empty(0), 0.0)
 
     def covariance_times(directions: np.ndarray) -> np.ndarray:
+        # In the closure, the directions would stay in memory for as long as the scan's plan does.
+        shared = table.rows.sparkSession.sparkContext.broadcast(directions)
+
         def of_block(matrix: np.ndarray) -> np.ndarray:
             centred = _centred(matrix, means)
-            return centred.T @ (centred @ directions)
+            return centred.T @ (centred @ shared.value)
 
-        return _scan(table, of_block, np.add, directions.size) / (rows - 1)
+        try:
+            return _scan(table, of_block, np.add, directions.size) / (rows - 1)
+        finally:
+            shared.destroy()
 
     variances, vectors = leading_eigenpairs(covariance_times, width, count, tolerance, LEAST_SHARE * total)
     loadings = vectors.T[is_real := variances >= LEAST_SHARE * total]
