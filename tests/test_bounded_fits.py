@@ -155,3 +155,20 @@ def test_a_fold_is_correlated_once_for_all_thresholds(spark, monkeypatch):
         learned = folds.search(spec).fold_stages
     assert [[own.stages[0]["dropped"] for own in by_fold] for by_fold in learned] == [[["b"], ["b"]], [[], []]]
     assert len(scans) == 3
+
+
+@pytest.mark.parametrize("learner", [RandomForest(False, task_rows=120), ExtraTrees()], ids=["binned", "random"])
+def test_forests_that_are_only_scored_are_not_stored_and_predict_the_same(spark, monkeypatch, learner):
+    x, names = np.random.default_rng(57).normal(size=(300, 3)), set()
+    examples, unseen = examples_of(spark, x, x[:, 0] * x[:, 1] > 0), examples_of(spark, x[:4] + 0.1, np.ones(4))
+    settings = [{"trees": 9, "depth": None}, {"trees": 4, "depth": 1}, {"trees": 9, "depth": 4, "min_split": 30}]
+    trials = [*trials_of(x.T, settings), Trial(3, 0, 2, settings[0]), Trial(4, 1, 2, settings[0])]
+    expected = learner.fit(examples, trials).predict(unseen).toArrow()
+
+    def naming(df, name, *options, stored=crowns.stored):
+        names.add(name)
+        return stored(df, name, *options)
+
+    monkeypatch.setattr(crowns, "stored", naming)
+    assert_same_rows(learner.fit_predict(examples, trials, unseen), expected, 0)
+    assert len(expected) == 16 and names == {"votes"}
