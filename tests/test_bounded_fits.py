@@ -6,13 +6,14 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from assayflow.learners import base, boosting, crowns, forest, growth, svr
 from assayflow.learners.base import Trial, trials_of
 from assayflow.learners.blocks import Block
 from assayflow.learners.forest import ExtraTrees, RandomForest
 from assayflow.learners.linear import Ridge
-from assayflow.operators.batches import HeldTable
+from assayflow.operators.batches import HeldTable, fan_in_for, held_for_scans
 from assayflow.plans import search
 from assayflow.plans.grids import CLASSIFIERS, ModelSpec, named
 from assayflow.runtime import in_parallel
@@ -172,3 +173,17 @@ def test_forests_that_are_only_scored_are_not_stored_and_predict_the_same(spark,
     monkeypatch.setattr(crowns, "stored", naming)
     assert_same_rows(learner.fit_predict(examples, trials, unseen), expected, 0)
     assert len(expected) == 16 and names == {"votes"}
+
+
+def test_large_sums_are_merged_in_order_before_they_are_collected(spark, monkeypatch):
+    collected = []
+
+    def counting(rdd, collect=RDD.collect):
+        collected.append(len(states := collect(rdd)))
+        return states
+
+    monkeypatch.setattr(RDD, "collect", counting)
+    with held_for_scans(spark.range(1)) as held:
+        held = held._replace(batches=spark.sparkContext.parallelize("abcdef", 6))
+        assert held.aggregate(str.upper, str.__add__, fan_in_for(2**21)) == "ABCDEF"
+    assert collected == [1]
