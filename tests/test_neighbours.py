@@ -1,11 +1,14 @@
 """The neighbour join equals brute force across many cells, ties, hot points and outliers."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from assayflow.operators import embedding
 from assayflow.operators.embedding import MAP_COLUMNS, add_tsne_maps
 from assayflow.operators.neighbours import NeighbourIndex
 from assayflow.operators.pivots import POWERS, Cells
@@ -146,3 +149,26 @@ def test_an_approximate_search_finds_k_points_beside_a_lone_one(spark):
     points = np.vstack([line, [[0.5, 9.0], [0.2, -7.0]]])
     index = NeighbourIndex(located(spark, "row_id", {0: points}), 5, cell_points=500)
     assert index.nearly_nearest(located(spark, "query_id", {0: points[-500:]})).count() == 5 * 500
+
+
+def test_pushes_far_out_on_a_wide_map_are_right_without_holding_all_pairs():
+    random = np.random.default_rng(12)
+    places, centres = ((300 + 5 * random.normal(size=(rows, 3))).astype(np.float32) for rows in (400, 10_000))
+    counts, variances = random.uniform(1, 3, (2, 10_000)).astype(np.float32)
+    tracemalloc.start()
+    push, mass = embedding._repulsion(places, centres, counts, variances)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    closeness = 1 / (1 + variances + ((offsets := places[:, None].astype(float) - centres) ** 2).sum(axis=2))
+    np.testing.assert_allclose(push, np.einsum("ij,ijk->ik", counts * closeness**2, offsets), atol=1e-3)
+    assert mass == pytest.approx((closeness @ counts).mean(), rel=1e-5) and peak < 400 * 10_000
+
+
+def test_the_links_of_a_patch_travel_as_one_row(spark):
+    pulls = [(1, 2, 0.5), (2, 1, 0.25), (2, 7, 0.75)]
+    affinities = spark.createDataFrame(pulls, "source long, row_id long, affinity float")
+    homes = spark.createDataFrame([(1, 1), (2, 1), (7, 7)], "row_id long, home long")
+    packed = embedding._links(affinities, homes, 2).toArrow().sort_by("patch")
+    assert packed["seen"].to_pylist() == [[1, 2, 7], [2, 7]]
+    expected = [True, True, False], [2, 3], [0, 1, 0, 1, 2], [0, 0.375, 0.375, 0, 0.375]
+    assert tuple(part.tolist() for part in embedding._Patch.of(packed)) == expected
