@@ -13,6 +13,7 @@ from assayflow.learners.base import Trial, trials_of
 from assayflow.learners.blocks import Block
 from assayflow.learners.forest import ExtraTrees, RandomForest
 from assayflow.learners.linear import Ridge
+from assayflow.learners.trees import STUB, Trees
 from assayflow.operators.batches import HeldTable, fan_in_for, held_for_scans
 from assayflow.plans import search
 from assayflow.plans.grids import CLASSIFIERS, ModelSpec, named
@@ -187,3 +188,11 @@ def test_large_sums_are_merged_in_order_before_they_are_collected(spark, monkeyp
         held = held._replace(batches=spark.sparkContext.parallelize("abcdef", 6))
         assert held.aggregate(str.upper, str.__add__, fan_in_for(2**21)) == "ABCDEF"
     assert collected == [1]
+
+
+def test_costly_trees_that_all_begin_with_the_same_cut_are_spread_over_many_tasks():
+    numbers, rows, zeros = np.arange(100), np.repeat([100_000, 50_000, 50_000], 100), np.zeros(300, int)
+    top = Trees(numbers, np.arange(2), np.array([100, 200]), np.repeat([0, STUB, STUB], 100), zeros, rows, rows, zeros)
+    groves = (crowns.Grove(growth.Growth(210, tried, np.inf, False), zeros[:100], numbers, {}) for tried in (14, 210))
+    cheap, costly = (len(set(crowns.Crown(top, grove).site)) for grove in groves)
+    assert cheap <= 6 and costly >= 60
