@@ -5,6 +5,7 @@ import time
 import tracemalloc
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark import RDD
 
@@ -196,3 +197,11 @@ def test_costly_trees_that_all_begin_with_the_same_cut_are_spread_over_many_task
     groves = (crowns.Grove(growth.Growth(210, tried, np.inf, False), zeros[:100], numbers, {}) for tried in (14, 210))
     cheap, costly = (len(set(crowns.Crown(top, grove).site)) for grove in groves)
     assert cheap <= 6 and costly >= 60
+
+
+def test_a_stored_forest_is_read_back_a_bundle_at_a_time(spark):
+    x, label = np.random.default_rng(58).normal(size=(2, 3000, 1))
+    fitted = ExtraTrees().fit(examples_of(spark, x, label[:, 0] > 0), trials_of(x.T, [{"trees": 200, "depth": None}]))
+    files = [pq.read_metadata(path.removeprefix("file://")) for path in fitted.parts.inputFiles()]
+    sizes = [file.row_group(at).total_byte_size for file in files for at in range(file.num_row_groups)]
+    assert sum(sizes) > 20e6 and max(sizes) < 8e6
