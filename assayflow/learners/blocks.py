@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from assayflow.functions.columns import LABEL, ROW_ID
 from assayflow.functions.matrices import split_by, to_matrix, to_vector
@@ -19,6 +20,9 @@ BLOCK_ROWS = 4096
 # The sums that a partition sends are as large as its rows would be at about this number of them.
 FEWEST_PARTITION_ROWS = 2000
 
+# The edges of the bins, by view.
+Edges = Mapping[int, np.ndarray]
+
 
 class Block(NamedTuple):
     """Some examples of one view. `x` holds their inputs, or the bins of those."""
@@ -44,23 +48,43 @@ class Block(NamedTuple):
         return {"view": self.view, "ids": self.ids.tobytes(), "labels": self.labels.tobytes(), "x": self.x.tobytes()}
 
 
-def spread(examples: DataFrame, trials: Sequence[Trial], rows: int, row_cost: int) -> DataFrame:
+def spread(
+    examples: DataFrame, trials: Sequence[Trial], rows: int, row_cost: int, edges: Edges | None = None
+) -> DataFrame:
     """The trials' examples, dealt by id over at least two partitions, in an order that does not depend on the input's.
 
     A view has up to so many `rows`, and a scan computes about `row_cost` numbers for a row in all views together.
+    With `edges`, the inputs are replaced by their bins before they move.
     """
     partitions = min(partitions_for(rows, row_cost, examples.sparkSession), rows // FEWEST_PARTITION_ROWS)
     narrow = f"slice(x, 1, {max(trial.width for trial in trials)}) AS x"
-    dealt = of_views(examples, trials).selectExpr("view", ROW_ID, LABEL, narrow).repartition(max(partitions, 2), ROW_ID)
+    own = of_views(examples, trials).selectExpr("view", ROW_ID, LABEL, narrow)
+    dealt = (own if edges is None else _with_bins(own, edges)).repartition(max(partitions, 2), ROW_ID)
     return dealt.sortWithinPartitions("view", ROW_ID)
 
 
-def as_blocks(examples: DataFrame, edges: Mapping[int, np.ndarray] | None = None) -> DataFrame:
-    """Examples as `BLOCKS`, with one byte for each input if there are bin `edges` by view."""
+def _with_bins(examples: DataFrame, edges: Edges) -> DataFrame:
+    def shrink(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for view, rows in split_by(batch, "view"):
+            bins = [own.tobytes() for own in binned(to_matrix(rows["x"]), edges[view])]
+            yield rows.drop_columns("x").append_column("x", pa.array(bins, pa.binary()))
+
+    return map_batches(examples, shrink, StructType(list(examples.drop("x").schema)).add("x", "binary"))
+
+
+def inputs_of(rows: pa.RecordBatch) -> np.ndarray:
+    """By row, the inputs of some examples, or their bins if they were `spread` with edges."""
+    if isinstance(x := rows["x"], pa.BinaryArray | pa.LargeBinaryArray):
+        return np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1)
+    return to_matrix(x)
+
+
+def as_blocks(examples: DataFrame, edges: Edges | None = None) -> DataFrame:
+    """Examples as `BLOCKS`, with one byte for each input if they are binned already or there are bin `edges`."""
 
     def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for view, rows in split_by(batch, "view"):
-            x = to_matrix(rows["x"]) if edges is None else binned(to_matrix(rows["x"]), edges[view])
+            x = inputs_of(rows) if edges is None else binned(to_matrix(rows["x"]), edges[view])
             block = Block(view, to_vector(rows[ROW_ID]), to_vector(rows[LABEL]), x)
             starts = range(0, len(x), BLOCK_ROWS)
             yield pa.RecordBatch.from_pylist([block.take(slice(at, at + BLOCK_ROWS)).as_row() for at in starts])

@@ -148,13 +148,13 @@ class _CrownRows:
                 counted = np.vstack(found)
                 counted = counted.take(stable_order(counted[:, 0] >> SHEAF_BITS), axis=0)
                 for start, end in pairwise(run_offsets(sheaf := counted[:, 0] >> SHEAF_BITS)):
-                    yield int(sheaf[start]), counted[start:end].tobytes()
+                    yield int(sheaf[start]), _packed_cells(counted[start:end])
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             summed = defaultdict(lambda: np.zeros((2, 2**SHEAF_BITS), np.int64))
-            for counted in (own for batch in batches for own in batch["counted"]):
-                cells, *sums = np.frombuffer(counted.as_py(), np.int64).reshape(-1, 3).T
-                for whole, part in zip(summed[cells[0] >> SHEAF_BITS], sums):
+            for sheaf, counted in (own for batch in batches for own in zip(*batch.to_pydict().values())):
+                cells, *sums = _unpacked_cells(counted)
+                for whole, part in zip(summed[sheaf], sums):
                     whole[cells & 2**SHEAF_BITS - 1] += part
             for sheaf, sums in summed.items():
                 cells = sheaf << SHEAF_BITS | (occupied := np.flatnonzero(sums[0]))
@@ -212,6 +212,27 @@ class _CrownRows:
         return self.blocks.aggregate(summarise, merge_all, fan_in_for(len(merges) * math.prod(shape)))
 
 
+def _packed_cells(counted: np.ndarray) -> bytes:
+    """Rows of a cell, its weight and its sum, column after column and each in the narrowest type that holds it.
+
+    Cells travel as the gaps between them within a sheaf, and sums as multiples of their greatest common divisor.
+    """
+    cells, weights, sums = counted.T
+    unit = int(np.gcd.reduce(sums)) or 1
+    columns = np.diff(cells, prepend=0) % 2**SHEAF_BITS, weights, sums // unit
+    narrow = [column.astype(np.min_scalar_type(column.max())) for column in columns]
+    return b"".join([np.array([unit, *(column.itemsize for column in narrow)], np.int64), *narrow])
+
+
+def _unpacked_cells(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cells, up to whole sheaves, with their weights and sums."""
+    unit, *sizes = (head := np.frombuffer(packed, np.int64, 4)).tolist()
+    n = (len(packed) - head.nbytes) // sum(sizes)
+    columns = (np.frombuffer(packed, f"u{size}", n, head.nbytes + n * at) for size, at in zip(sizes, offsets_of(sizes)))
+    gaps, weights, multiples = (column.astype(np.int64) for column in columns)
+    return gaps.cumsum(), weights, multiples * unit
+
+
 def _first_of_runs(*keys: np.ndarray) -> np.ndarray:
     """For each entry, where its run of neighbours that agree in all keys begins."""
     runs = run_offsets(*keys)

@@ -241,7 +241,7 @@ def _planting(
         growth = Growth(width, tried(width), max(trial.setting["depth"] or math.inf for trial in sharing), not bins)
         groves += _groves(sharing, growth, labels, task_rows)
     rows, cost = max(own.n for own in labels.values()), max(len(own.views) * own.growth.tried for own, _ in groves)
-    return _Planting(trials, groves, as_blocks(spread(examples, trials, rows, cost), edges), edges, task_rows)
+    return _Planting(trials, groves, as_blocks(spread(examples, trials, rows, cost, edges)), edges, task_rows)
 
 
 class _Forests(Learner):

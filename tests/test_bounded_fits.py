@@ -11,7 +11,7 @@ from pyspark import RDD
 
 from assayflow.learners import base, boosting, crowns, forest, growth, svr
 from assayflow.learners.base import Trial, trials_of
-from assayflow.learners.blocks import Block
+from assayflow.learners.blocks import Block, as_blocks, spread
 from assayflow.learners.forest import ExtraTrees, RandomForest
 from assayflow.learners.linear import Ridge
 from assayflow.learners.trees import STUB, Trees
@@ -205,3 +205,21 @@ def test_a_stored_forest_is_read_back_a_bundle_at_a_time(spark):
     files = [pq.read_metadata(path.removeprefix("file://")) for path in fitted.parts.inputFiles()]
     sizes = [file.row_group(at).total_byte_size for file in files for at in range(file.num_row_groups)]
     assert sum(sizes) > 20e6 and max(sizes) < 8e6
+
+
+def test_rows_are_binned_before_they_move_and_make_the_same_blocks(spark):
+    x, edges = np.random.default_rng(59).normal(size=(200, 5)), {0: np.tile(np.linspace(-1, 1, 255), (5, 1))}
+    examples, trials = examples_of(spark, x, x[:, 0]), trials_of(x.T, [{}])
+    dealt = spread(examples, trials, 200, 1, edges)
+    assert {len(row.x) for row in dealt.collect()} == {5} and dict(dealt.dtypes)["x"] == "binary"
+    assert as_blocks(dealt).collect() == as_blocks(spread(examples, trials, 200, 1), edges).collect()
+
+
+@pytest.mark.parametrize(("unit", "most", "cell_bytes"), [(growth.LABEL_STEPS, 200, 4), (0, 200, 4), (1, 2**40, 18)])
+def test_histograms_travel_whole_in_a_few_bytes_a_cell(unit, most, cell_bytes):
+    cells = (random := np.random.default_rng(60)).permutation(sheaf := 2**crowns.SHEAF_BITS)[:1000]
+    weights, sums = random.integers(1, most, (2, 1000)) * [[1], [unit]]
+    packed = crowns._packed_cells(np.column_stack([3 * sheaf + cells, weights, sums]))
+    found, *others = crowns._unpacked_cells(packed)
+    np.testing.assert_equal([found % sheaf, *others], [cells, weights, sums])
+    assert len(packed) == 32 + 1000 * cell_bytes
