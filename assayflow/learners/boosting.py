@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from assayflow.functions.columns import LABEL
-from assayflow.functions.matrices import split_by, to_matrix, to_vector
+from assayflow.functions.matrices import split_by, to_vector
 from assayflow.functions.segments import offsets_of, ranges, run_offsets
 from assayflow.learners.base import BatchPredictor, Learner, TreePredictor, Trial, grouped, view_labels
 from assayflow.learners.binning import MOST_BINS, bin_edges, binned
-from assayflow.learners.blocks import spread
+from assayflow.learners.blocks import inputs_of, spread
 from assayflow.learners.linear import sigmoid
 from assayflow.operators.batches import HeldTable, fan_in_for, held_for_scans, map_batches, merge_by_key
 from assayflow.runtime import table_of_rows
@@ -234,6 +234,25 @@ class _Sparse(NamedTuple):
             whole[:, self.inputs, self.common] += rest
 
 
+def _dense_sums(columns: Sequence[np.ndarray], node: np.ndarray, terms: Sequence, count: int) -> np.ndarray:
+    """Sums by term, node, input and bin, given each input's bins by entry. A second term of None counts entries.
+
+    An input at a time, all that is counted stays in the processor's cache. The errors and the curvatures are added
+    in one pass, as the two parts of complex numbers.
+    """
+    first_cell, size, paired = node * count, (node.max() + 1) * count, np.zeros(len(node), complex)
+    summed = [at for at, term in enumerate(terms) if term is not None]
+    for at, part in zip(summed, (paired.real, paired.imag)):
+        part[:] = terms[at]
+    pairs, sums = np.zeros((len(columns), size), complex), np.empty((len(terms), len(columns), size))
+    for at, column in enumerate(columns):
+        np.add.at(pairs[at], cells := first_cell + column if size > count else column.astype(np.intp), paired)
+        if len(summed) < len(terms):
+            sums[1, at] = np.bincount(cells, minlength=size)
+    sums[summed] = (pairs.real, pairs.imag)[: len(summed)]
+    return sums.reshape(len(terms), len(columns), size // count, count).swapaxes(1, 2)
+
+
 class _Errand(NamedTuple):
     """A team as a task sees it. A slab has one entry for each member and row of that member's view.
 
@@ -285,14 +304,10 @@ class _Errand(NamedTuple):
             if self.width == len(bins) and len((sparse := _Sparse(*sparse)).inputs):
                 sparse.add_to(reached, node, row, terms)
                 is_dense[sparse.inputs] = False
-            # An input at a time, all that is counted stays in the processor's cache.
-            first_cell, shape = node * self.bins, (reached.shape[1], self.bins)
-            parts = np.empty((is_dense.sum(), len(sums), shape[0] * shape[1]))
-            for own, at in zip(parts, np.flatnonzero(is_dense)):
-                cells = first_cell + bins[at].take(row)
-                for part, term in zip(own, terms):
-                    part[:] = np.bincount(cells, term, len(part))
-            reached[:, :, is_dense] += parts.reshape(len(parts), len(sums), *shape).transpose(1, 2, 0, 3)
+            dense = (bins[at] for at in np.flatnonzero(is_dense))
+            if not np.array_equal(row, np.arange(len(views))):
+                dense = (column.take(row, mode="clip") for column in dense)
+            reached[:, :, is_dense] += _dense_sums(list(dense), node, terms[: len(sums)], self.bins)
         return sums.reshape(len(sums), -1)
 
 
@@ -387,17 +402,17 @@ class GradientBoosting(Learner):
         teams = [_Team(alike, starts, self.classification, self.bins) for alike in shapes]
         rows, cost = max(own.n for own in labels.values()), sum(int(team.width) * len(team.keys) for team in teams)
         edges = bin_edges(examples, trials, self.bins)
-        _boost(_slabs(spread(examples, trials, rows, cost // 4 + 1), edges, teams), teams)
+        _boost(_slabs(spread(examples, trials, rows, cost // 4 + 1, edges), teams), teams)
         return BoostedPredictor(trials, edges, {key: own for team in teams for key, own in team.ensembles().items()})
 
 
-def _slabs(examples: DataFrame, edges: Mapping[int, np.ndarray], teams: Sequence[_Team]) -> DataFrame:
+def _slabs(examples: DataFrame, teams: Sequence[_Team]) -> DataFrame:
     errands, width = [(team.task(), team.starts) for team in teams], max(team.width for team in teams)
 
     def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         views, bins = to_vector(batch["view"]), np.zeros((width, len(batch)), np.uint8)
         for view, rows in split_by(batch, "view"):
-            own = binned(to_matrix(rows["x"]), edges[view])
+            own = inputs_of(rows)
             bins[: own.shape[1], views == view] = own.T
         states = [(starts[member := errand.entries(views)[0]], member) for errand, starts in errands]
         # A plain tuple can be read back by workers that do not have this module.

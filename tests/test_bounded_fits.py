@@ -223,3 +223,20 @@ def test_histograms_travel_whole_in_a_few_bytes_a_cell(unit, most, cell_bytes):
     found, *others = crowns._unpacked_cells(packed)
     np.testing.assert_equal([found % sheaf, *others], [cells, weights, sums])
     assert len(packed) == 32 + 1000 * cell_bytes
+
+
+@pytest.mark.parametrize(("nodes", "kept"), [(1, [0]), (1, [0, 2]), (3, [0, 1]), (3, [0, 1, 2])])
+def test_errors_and_curvatures_added_in_one_pass_equal_those_added_apart(nodes, kept):
+    random = np.random.default_rng(61)
+    bins, node = random.integers(0, 32, (4, 500), np.uint8), random.integers(0, nodes, 500)
+    terms = [None if at == 1 else random.normal(size=500) for at in kept]
+    expected = [[np.bincount(32 * node + own, term, 32 * nodes).reshape(-1, 32) for own in bins] for term in terms]
+    np.testing.assert_equal(boosting._dense_sums(bins, node, terms, 32), np.swapaxes(expected, 1, 2))
+
+
+def test_views_of_different_widths_are_boosted_together(spark):
+    x, setting = np.arange(20.0)[:, None] % [2, 3, 5], {"trees": 1, "rate": 1, "depth": 1}
+    wide = examples_of(spark, x, x[:, 0])
+    examples = wide.union(wide.selectExpr("1 AS view", "row_id", "label", "slice(x, 1, 1) AS x"))
+    fitted = boosting.GradientBoosting(False).fit(examples, [Trial(0, 0, 3, setting), Trial(1, 1, 1, setting)])
+    assert len(found := fitted.predict(examples).toPandas()) == 40 and (found.prediction == found.label).all()
