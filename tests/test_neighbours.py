@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from assayflow.operators import embedding
 from assayflow.operators.embedding import MAP_COLUMNS, add_tsne_maps
 from assayflow.operators.neighbours import NeighbourIndex
-from assayflow.operators.pivots import POWERS, Cells
+from assayflow.operators.pivots import POWERS, Cells, least_manhattan
 from assayflow.plans.similarity import nearest_rows
 from assayflow.queries import preparation
 from tests import brute_force as brute
@@ -172,3 +172,15 @@ def test_the_links_of_a_patch_travel_as_one_row(spark):
     assert packed["seen"].to_pylist() == [[1, 2, 7], [2, 7]]
     expected = [True, True, False], [2, 3], [0, 1, 0, 1, 2], [0, 0.375, 0.375, 0, 0.375]
     assert tuple(part.tolist() for part in embedding._Patch.of(packed)) == expected
+
+
+@settings(deadline=None, database=None)
+@given(st.integers(0, 10_000), st.sampled_from([0, 1]), st.sampled_from([0, 1e9]))
+def test_no_point_is_nearer_than_its_least_manhattan_distance(seed, space, offset):
+    points, queries = np.split(awkward_points(np.random.default_rng(seed), 90)[space] ** 3 + offset, [60])
+    assert (least_manhattan(queries, points) <= brute.distances(queries, points, 1)).all()
+
+
+def test_the_least_manhattan_distances_to_a_close_group_are_nearly_the_true_ones():
+    points, queries = np.random.default_rng(13).normal(size=(2, 50, 20)) * [[[0.1]], [[1]]]
+    assert (least_manhattan(queries, points) / brute.distances(queries, points, 1)).mean() > 0.98
