@@ -1,10 +1,14 @@
 """What a search takes of the memory and the disk that it shares with others."""
 
+from dataclasses import replace
+
 import pytest
 
 from assayflow.learners.linear import Ridge
-from assayflow.plans import search
+from assayflow.plans import search, tuned_screening
 from assayflow.plans.grids import ModelSpec
+from assayflow.plans.tasks import Task
+from assayflow.sources.reports import Reports
 from assayflow.stages.preparation import PackedTable, by_correlation
 from tests.test_jobs import planted_table
 
@@ -30,3 +34,18 @@ def test_rows_are_prepared_without_inferring_filters_unless_the_caller_asks_for_
     monkeypatch.setattr(search, "checkpointed", noting)
     with two_folds(session, RIDGE):
         assert seen == {own or "false"} and session.conf.get(INFERENCE, None) == own
+
+
+def test_screening_refits_models_from_the_best_down_until_one_succeeds(spark, monkeypatch, tmp_path):
+    refitted = []
+
+    def failing_at_first(folds, learner, setting, *known, refit=search.CrossValidation._refitted):
+        refitted.append(setting["alpha"])
+        return refit(folds, learner, setting, *known) if len(refitted) > 1 else None
+
+    monkeypatch.setattr(search.CrossValidation, "_refitted", failing_at_first)
+    specs = [replace(RIDGE, name=name, grid={"alpha": (best, 1e5, 1e6)}) for name, best in zip("pqr", (1e4, 100, 1))]
+    assays = planted_table(spark).selectExpr("row_id", "a", "b", "c", "expm1(label + 10) AS ic50")
+    spec, result = tuned_screening._winner(assays, Task("t", "ic50", lambda rows: rows, specs), Reports(str(tmp_path)))
+    assert refitted == [1, 100] and spec.name == "q" and result.model
+    assert spark.read.parquet(str(tmp_path / "best_setting")).count() == 3
