@@ -1,10 +1,15 @@
 """What a search takes of the memory and the disk that it shares with others."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 
+from assayflow.learners.base import Trial
+from assayflow.learners.boosting import GradientBoosting
 from assayflow.learners.linear import Ridge
+from assayflow.operators.batches import fan_in_for, held_for_scans
 from assayflow.plans import search, tuned_screening
 from assayflow.plans.grids import ModelSpec
 from assayflow.plans.tasks import Task
@@ -49,3 +54,21 @@ def test_screening_refits_models_from_the_best_down_until_one_succeeds(spark, mo
     spec, result = tuned_screening._winner(assays, Task("t", "ic50", lambda rows: rows, specs), Reports(str(tmp_path)))
     assert refitted == [1, 100] and spec.name == "q" and result.model
     assert spark.read.parquet(str(tmp_path / "best_setting")).count() == 3
+
+
+def test_boosters_of_many_rows_keep_their_margins_a_few_at_a_time():
+    learner, setting = GradientBoosting(True), {"trees": 100, "rate": 0.1, "depth": 3}
+    trials = [Trial(view, view, 5, setting) for view in range(140)]
+    assert learner.portions(trials, 1000) == [trials]
+    portions = learner.portions(trials, 10**6)
+    assert sum(portions, []) == trials and max(map(len, portions)) < 20
+
+
+def test_a_scan_with_large_sums_leaves_no_shuffle_files(spark):
+    def shuffle_files() -> set[Path]:
+        return set(Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*"))
+
+    with held_for_scans(spark.range(1)) as held:
+        held, before = held._replace(batches=spark.sparkContext.parallelize("abcdef", 6)), shuffle_files()
+        assert held.aggregate(str.upper, str.__add__, fan_in_for(2**21)) == "ABCDEF"
+        assert shuffle_files() <= before
