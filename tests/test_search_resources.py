@@ -1,18 +1,21 @@
 """What a search takes of the memory and the disk that it shares with others."""
 
+import threading
+import time
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark import SparkFiles
 
-from assayflow.learners.base import Trial
+from assayflow.learners.base import PORTION_BYTES, Trial
 from assayflow.learners.boosting import GradientBoosting
 from assayflow.learners.linear import Ridge
 from assayflow.operators.batches import fan_in_for, held_for_scans
 from assayflow.plans import search, tuned_screening
 from assayflow.plans.grids import ModelSpec
 from assayflow.plans.tasks import Task
+from assayflow.runtime import in_parallel
 from assayflow.sources.reports import Reports
 from assayflow.stages.preparation import PackedTable, by_correlation
 from tests.test_jobs import planted_table
@@ -72,3 +75,24 @@ def test_a_scan_with_large_sums_leaves_no_shuffle_files(spark):
         held, before = held._replace(batches=spark.sparkContext.parallelize("abcdef", 6)), shuffle_files()
         assert held.aggregate(str.upper, str.__add__, fan_in_for(2**21)) == "ABCDEF"
         assert shuffle_files() <= before
+
+
+@pytest.mark.parametrize(("portions", "at_once"), [(1, 2), (5, 1)])
+def test_searches_side_by_side_share_one_allowance_of_disk(spark, portions, at_once):
+    running, crowds = set(), []
+
+    class Bulky(Ridge):
+        def stored_bytes(self, trials):
+            return portions * PORTION_BYTES // folds.n_train
+
+        def fit(self, examples, trials):
+            running.add(threading.get_ident())
+            time.sleep(0.1)
+            crowds.append(len(running))
+            running.remove(threading.get_ident())
+            raise ValueError("made-up failure, which spares the test any scoring")
+
+    specs = [replace(RIDGE, name=name, learner=Bulky()) for name in "pq"]
+    with two_folds(spark, *specs) as folds:
+        in_parallel(spark, folds.search, specs, len(specs))
+    assert len(crowds) == 20 and max(crowds) == at_once
